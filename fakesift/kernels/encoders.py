@@ -1,0 +1,79 @@
+"""Trainable text and image encoders in front of a :class:`~fakesift.kernels.network.Network`."""
+
+import numpy as np
+import pyarrow as pa
+
+from fakesift.kernels.arrays import offsets_of, to_matrix
+from fakesift.kernels.distortions import Distorter
+from fakesift.kernels.network import Network, mini_batches
+from fakesift.kernels.tensors import TensorSpec, load
+from fakesift.kernels.words import mean_embeddings
+
+_SCORING_ROWS = 512
+
+
+class EncoderNetwork:
+    """Reads rows of ``tabular`` values, subword ``token_ids`` and photo ``file_bytes``.
+
+    Text is the mean of its token embeddings. A photo is cut into a grid of patches that one bank of ``filters`` reads,
+    which is a convolution with the patch size as its stride. Both start from the given values and are trained with the
+    ``classifier``. Training rows also carry the ``draws`` that augment their photo.
+    """
+
+    def __init__(
+        self, classifier: Network, token_ids: np.ndarray, embeddings: np.ndarray, spec: TensorSpec, filters: np.ndarray
+    ):
+        self._classifier, self._token_ids, self._spec = classifier, token_ids, spec
+        self._embeddings, self._filters, self._patch = embeddings, filters.reshape(len(filters), -1), filters.shape[-1]
+        self._distorter = None
+        self.n_weights = classifier.n_weights + embeddings.size + filters.size
+
+    def initial_weights(self, seed: int, log_odds: float) -> np.ndarray:
+        """The pretrained encoders, followed by a fresh classifier."""
+        parts = [self._embeddings.ravel(), self._filters.ravel(), self._classifier.initial_weights(seed, log_odds)]
+        return np.concatenate(parts, dtype=np.float32)
+
+    def parts(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Views of the embeddings, the filters and the classifier's weights within a flat vector."""
+        embeddings, filters, classifier = np.split(weights, np.cumsum([self._embeddings.size, self._filters.size]))
+        return embeddings.reshape(self._embeddings.shape), filters.reshape(self._filters.shape), classifier
+
+    def logits(self, weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        """The logit of each row, from its photo as it is."""
+        found = [np.empty(0)]
+        for rows in mini_batches([batch], _SCORING_ROWS):
+            patches = self._patches([self._spec.tensor(pixels) for _, pixels in load(rows["file_bytes"])])
+            found.append(self._classifier.forward(self.parts(weights)[2], self._encode(weights, rows, patches))[0])
+        return np.concatenate(found)
+
+    def gradient(self, weights: np.ndarray, batch: pa.RecordBatch, random: np.random.Generator) -> np.ndarray:
+        """The gradient of a mini-batch's mean cross-entropy, through the classifier and both encoders."""
+        self._distorter = self._distorter or Distorter(self._spec)
+        patches = self._patches([tensor for _, tensor in self._distorter.tensors(batch["file_bytes"], batch["draws"])])
+        inputs, labels = self._encode(weights, batch, patches), batch["label"].to_numpy()
+        gradient = np.zeros_like(weights)
+        for_embeddings, for_filters, for_classifier = self.parts(gradient)
+        for_classifier[:], errors = self._classifier.backward(self.parts(weights)[2], inputs, labels, random)
+        text_errors, image_errors = np.hsplit(errors, [for_embeddings.shape[1]])
+
+        offsets, pieces = self._pieces(batch)
+        lengths = np.diff(offsets)
+        for dimension, shares in enumerate(text_errors.T / lengths):
+            for_embeddings[:, dimension] = np.bincount(pieces, np.repeat(shares, lengths), len(for_embeddings))
+        for_filters[:] = image_errors.reshape(-1, len(for_filters)).T @ patches.reshape(-1, patches.shape[2])
+        return gradient
+
+    def _encode(self, weights: np.ndarray, batch: pa.RecordBatch, patches: np.ndarray) -> np.ndarray:
+        embeddings, filters, _ = self.parts(weights)
+        tabular = to_matrix(batch["tabular"], self._classifier.n_tabular)
+        image = (patches @ filters.T).reshape(batch.num_rows, -1)
+        return np.hstack([tabular, mean_embeddings(*self._pieces(batch), embeddings), image])
+
+    def _pieces(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ids = batch["token_ids"]
+        return offsets_of(ids), np.searchsorted(self._token_ids, ids.flatten().to_numpy())
+
+    def _patches(self, tensors: list[np.ndarray]) -> np.ndarray:
+        cells = self._spec.side // self._patch
+        blocks = np.stack(tensors).reshape(-1, 3, cells, self._patch, cells, self._patch)
+        return blocks.transpose(0, 2, 4, 1, 3, 5).reshape(len(tensors), cells * cells, -1)

@@ -1,0 +1,103 @@
+"""A small dense network with one logit, and the AdamW steps that one task takes on its share of the rows.
+
+All weights live in one flat vector, which is what tasks receive, update and hand back for averaging.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+
+from fakesift.kernels.arrays import row_products, to_matrix
+
+
+class Network:
+    """The first ``n_tabular`` inputs pass through a branch of ReLU layers, then meet the other inputs in the head."""
+
+    def __init__(self, n_inputs: int, n_tabular: int, branch: Sequence[int], head: Sequence[int], dropout: float):
+        self.n_inputs, self.n_tabular, self._dropout, self._n_branch = n_inputs, n_tabular, dropout, len(branch)
+        branch_sizes = [n_tabular, *branch]
+        self._shapes = [*pairwise(branch_sizes), *pairwise([branch_sizes[-1] + n_inputs - n_tabular, *head, 1])]
+        self.n_weights = sum((n_in + 1) * n_out for n_in, n_out in self._shapes)
+
+    def initial_weights(self, seed: int, log_odds: float) -> np.ndarray:
+        """Random hidden layers (He et al., 2015) under an output that starts at the label's ``log_odds``."""
+        random, weights = np.random.default_rng(seed), np.zeros(self.n_weights, np.float32)
+        for matrix, _ in self._layers(weights)[:-1]:
+            matrix[:] = random.normal(0, (2 / max(len(matrix), 1)) ** 0.5, matrix.shape)
+        weights[-1] = log_odds
+        return weights
+
+    def logits(self, weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        """The logit of each row of ``features``."""
+        return self.forward(weights, to_matrix(batch["features"], self.n_inputs))[0]
+
+    def gradient(self, weights: np.ndarray, batch: pa.RecordBatch, random: np.random.Generator) -> np.ndarray:
+        """The gradient of the mean cross-entropy of a mini-batch of ``features`` and ``label``."""
+        return self.backward(weights, to_matrix(batch["features"], self.n_inputs), batch["label"].to_numpy(), random)[0]
+
+    def forward(self, weights: np.ndarray, inputs: np.ndarray, random=None) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The logits and what each layer read. With a ``random`` generator, the last hidden layer gets dropout."""
+        # Standardized counters have outliers hundreds of deviations out. This tames them and leaves small values be.
+        inputs = np.arcsinh(inputs).astype(weights.dtype)
+        layers, product = self._layers(weights), row_products if random is None else np.matmul
+        values, read = inputs[:, : self.n_tabular], []
+        for depth, (matrix, bias) in enumerate(layers):
+            if depth:
+                values = np.maximum(values, 0)
+            if depth == self._n_branch:
+                values = np.hstack([values, inputs[:, self.n_tabular :]])
+            if depth == len(layers) - 1 and random is not None:
+                values = values * (random.random(values.shape, np.float32) >= self._dropout) / (1 - self._dropout)
+            read.append(values)
+            values = product(values, matrix) + bias
+        return values[:, 0], read
+
+    def backward(self, weights, inputs, labels, random) -> tuple[np.ndarray, np.ndarray]:
+        """The mean cross-entropy's gradient for the weights, and for the inputs after the tabular ones."""
+        logits, read = self.forward(weights, inputs, random)
+        error = ((0.5 + np.tanh(logits / 2) / 2 - labels) / len(labels)).astype(weights.dtype)[:, None]
+        gradient = np.empty_like(weights)
+        layers, slopes = self._layers(weights), self._layers(gradient)
+        for depth in reversed(range(len(layers))):
+            np.matmul(read[depth].T, error, out=slopes[depth][0])
+            error.sum(axis=0, out=slopes[depth][1])
+            error = error @ layers[depth][0].T
+            if depth == len(layers) - 1:
+                error /= 1 - self._dropout
+            if depth == self._n_branch:
+                error, input_error = np.hsplit(error, [error.shape[1] - self.n_inputs + self.n_tabular])
+            error = error * (read[depth][:, : error.shape[1]] > 0)
+        return gradient, input_error / np.hypot(1, inputs[:, self.n_tabular :])
+
+    def _layers(self, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        layers, start = [], 0
+        for n_in, n_out in self._shapes:
+            block = weights[start : start + (n_in + 1) * n_out].reshape(n_in + 1, n_out)
+            layers.append((block[:-1], block[-1]))
+            start += block.size
+        return layers
+
+
+def mini_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Recut Arrow batches into batches of ``size`` rows. The short last one stays."""
+    rest = None
+    for batch in batches:
+        rest = pa.concat_batches([rest, batch]) if rest else batch
+        while rest.num_rows >= size:
+            yield rest.slice(0, size)
+            rest = rest.slice(size)
+    if rest:
+        yield rest
+
+
+def adamw_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float, weight_decay: float) -> None:
+    """Update the weights and their two moment estimates, the rows of ``state`` (Loshchilov and Hutter, 2019)."""
+    weights, mean, square = state
+    mean += 0.1 * (gradient - mean)
+    square += 0.001 * (gradient * gradient - square)
+    # Without a floor, the mean gradient of an idle weight decays into subnormal numbers, which are very slow.
+    mean *= np.abs(mean) > 1e-20
+    weights *= 1 - learning_rate * weight_decay
+    weights -= learning_rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)

@@ -1,0 +1,40 @@
+"""Summing one NumPy vector per task across the cluster."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# No task, and no caller, ever receives more vectors than this.
+FAN_IN = 64
+_SCHEMA = "part bigint, vector binary"
+
+
+def sum_over_partitions(
+    frame: DataFrame, n_partitions: int, summarize: Callable[[int, Iterator[pa.RecordBatch]], np.ndarray]
+) -> np.ndarray:
+    """The sum of ``summarize(partition number, its batches)`` over the ``n_partitions`` partitions of ``frame``.
+
+    The vectors are added in a tree of fixed shape, so the sum has the same bits whichever task finishes first.
+    """
+
+    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        yield pa.record_batch({"part": [part], "vector": [summarize(part, batches).astype(np.float64).tobytes()]})
+
+    def add(parts: pa.Table) -> np.ndarray:
+        return sum(np.frombuffer(vector.as_buffer()) for vector in parts.sort_by("part")["vector"])
+
+    def add_branch(parts: pa.Table) -> pa.Table:
+        return pa.table({"part": parts["branch"][:1], "vector": [add(parts).tobytes()]})
+
+    vectors = frame.mapInArrow(summarize_partition, _SCHEMA)
+    while n_partitions > FAN_IN:
+        n_partitions = math.ceil(n_partitions / FAN_IN)
+        branches = vectors.withColumn("branch", F.expr(f"part DIV {FAN_IN}")).groupBy("branch")
+        vectors = branches.applyInArrow(add_branch, _SCHEMA)
+    return add(vectors.toArrow())

@@ -1,0 +1,82 @@
+"""A Parquet table that takes appends and upserts as numbered increments, each stored exactly once."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fakesift.sources import storage
+from fakesift.sources.frames import small_frame
+
+COMMIT_MARKER = "_COMMITTED"
+COMPACT_EVERY = 32
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+class MergeTable:
+    """Each increment is a folder, and a read combines them with ``fold``, which leaves one row per key.
+
+    An upsert thus costs as much as its increment, not as much as the table. Every so often the folded table is
+    written whole, so that reads stay short. Without a ``fold`` the table only appends. It takes one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None):
+        self._spark, self._path, self._schema, self._fold = spark, path, schema, fold
+        self._owned = storage.OwnedPaths(spark)
+
+    def write(self, rows: DataFrame, number: int | None = None) -> None:
+        """Store ``rows`` as increment ``number``, by default the next. Writing the last one again replaces it."""
+        if number is None:
+            number = max((_number(name) + 1 for name in self._committed()), default=0)
+        self._commit(rows, f"{number:012d}-delta")
+        committed = self._committed()
+        current = _since_last_whole(committed)
+        if self._fold and len(current) > COMPACT_EVERY:
+            self._commit(self._scan(current), f"{number:012d}-whole")
+            # The folders just folded may still have readers, so they stay until the next compaction.
+            for name in committed[: -len(current)]:
+                self._owned.release(f"{self._path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether any increment has been stored."""
+        return bool(self._committed())
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` an increment. Half-written increments are invisible."""
+        names = _since_last_whole([name for name in self._committed() if before is None or _number(name) < before])
+        if not names:
+            return small_frame(self._spark, [], self._schema)
+        return self._scan(names) if len(names) == 1 else self._folded(self._scan(names))
+
+    def _commit(self, rows: DataFrame, name: str) -> None:
+        folder = self._owned.claim(f"{self._path}/{name}")
+        self._folded(rows).write.mode("overwrite").parquet(folder)
+        storage.write_bytes(self._spark, f"{folder}/{COMMIT_MARKER}", b"")
+
+    def _committed(self) -> list[str]:
+        return storage.folders_holding(self._spark, self._path, COMMIT_MARKER)
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{name}" for name in names])
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return (self._fold(rows) if self._fold else rows).selectExpr(*StructType.fromDDL(self._schema).names)
+
+
+def latest_revision(*key: str) -> Fold:
+    """The fold for tables whose rows are replaced whole: per ``key``, the row with the highest ``revision``."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "revision").alias("row")).select("row.*")
+
+    return fold
+
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])
+
+
+def _since_last_whole(names: list[str]) -> list[str]:
+    return names[max((position for position, name in enumerate(names) if name.endswith("whole")), default=0) :]
