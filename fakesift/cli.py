@@ -2,28 +2,36 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from fakesift.models.config import TrainingConfig
-from fakesift.plans import embeddings, ingestion, preprocessing, samples, scoring, training
+from fakesift.models.config import DEFAULT_CONFIG
+from fakesift.plans import dictionary, embeddings, ingestion, preprocessing, samples, scoring, training
 from fakesift.plans.catalog import INPUT_NAMES, Catalog
 from fakesift.session import cluster_session
 from fakesift.sources import storage
 from fakesift.sources.scratch import scratch_scope, store_table
 from fakesift.streaming import edits, exports, monitoring
 
+PREPROCESSING_JOBS = {
+    "both": preprocessing.preprocess_both,
+    "train": preprocessing.preprocess_labelled,
+    "test": preprocessing.preprocess_unlabelled,
+    "exports": preprocessing.preprocess_exports,
+}
 STREAMS = {
     "exports": exports.ExportIngest,
     "photo-readiness": edits.PhotoReadiness,
     "runs": monitoring.RunMonitor,
     "quality": monitoring.HourlyQuality,
 }
-STREAMS_WITH_STATE = {"encoder": exports.EncoderUpdate, "evidence": edits.EditEvidence, "verdicts": edits.EditVerdicts}
+STREAMS_WITH_STATE = {"encoder": exports.EncoderUpdate, "evidence": edits.EditEvidence}
 _LOCATIONS = {
     "state": "folder of the saved preprocessor",
     "run": "folder of the training run",
+    "checkpoint": "a checkpoint of the run; by default its best",
     "output": "folder for the result; earlier output is replaced",
     "folder": "folder for the stream's progress and tables",
 }
@@ -34,15 +42,14 @@ def ingest(catalog: Catalog, options: argparse.Namespace) -> None:
     ingestion.ingest_exports(catalog.exports(), options.output)
 
 
+def build_dictionary(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Write a word_parses table by running a morphological analyser over the listings' distinct words."""
+    store_table(dictionary.build_word_parses(catalog, pkgutil.resolve_name(options.analyser)), options.output)
+
+
 def preprocess(catalog: Catalog, options: argparse.Namespace) -> None:
     """Turn listings into feature tables, fitting the preprocessor on the labelled ones."""
-    jobs = {
-        "both": preprocessing.preprocess_both,
-        "train": preprocessing.preprocess_labelled,
-        "test": preprocessing.preprocess_unlabelled,
-        "exports": preprocessing.preprocess_exports,
-    }
-    jobs[options.source](catalog, options.state, options.output)
+    PREPROCESSING_JOBS[options.source](catalog, options.state, options.output)
 
 
 def export_samples(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -59,29 +66,31 @@ def embed(catalog: Catalog, options: argparse.Namespace) -> None:
 def train(catalog: Catalog, options: argparse.Namespace) -> None:
     """Train the multimodal classifier, or resume a stopped run."""
     saved = storage.read_json(catalog.spark, options.config) if options.config else {}
-    config = TrainingConfig().updated(saved).overridden(options.overrides)
+    config = DEFAULT_CONFIG.updated(saved).overridden(options.overrides)
     training.train(catalog, options.run, config, options.resume)
 
 
 def predict(catalog: Catalog, options: argparse.Namespace) -> None:
-    """Write verdicts from a training run's best checkpoint."""
+    """Write a training run's verdicts on its held-out listings and on the unlabelled ones."""
     training.score_with_run(catalog, options.run, options.output)
 
 
 def evaluate(catalog: Catalog, options: argparse.Namespace) -> None:
-    """Report the loss and scores of a stored head (--head-weights) on the labelled listings."""
-    scoring.evaluate_labelled(catalog, options.state).show()
+    """Report a model's loss and scores on the labelled listings."""
+    scoring.evaluate_labelled(catalog, _scorer(catalog, options)).show()
 
 
 def score(catalog: Catalog, options: argparse.Namespace) -> None:
-    """Write the verdicts of a stored head (--head-weights) on the unlabelled listings."""
-    store_table(scoring.score_unlabelled(catalog, options.state), options.output)
+    """Write a model's verdicts on the unlabelled listings."""
+    store_table(scoring.score_unlabelled(catalog, _scorer(catalog, options)), options.output)
 
 
 def stream(catalog: Catalog, options: argparse.Namespace) -> None:
     """Run a streaming job, going on from its saved progress."""
     if options.job in STREAMS:
         job = STREAMS[options.job](catalog, options.folder)
+    elif options.job == "verdicts":
+        job = edits.EditVerdicts(catalog, options.folder, _scorer(catalog, options))
     elif options.state:
         job = STREAMS_WITH_STATE[options.job](catalog, options.folder, options.state)
     else:
@@ -94,12 +103,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fakesift", description="Find counterfeit marketplace listings.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(action, *locations: str) -> argparse.ArgumentParser:
+    def add(action: Callable, *locations: str, takes_model: bool = False) -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for location in locations:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        if takes_model:
+            model = command.add_argument_group("model", "Either a training run, or a preprocessor and head_weights.")
+            for location in ("run", "checkpoint", "state"):
+                model.add_argument(f"--{location}", help=_LOCATIONS[location])
         inputs = command.add_argument_group("inputs", "Each is read from DATA/<name>.parquet unless it is given here.")
         inputs.add_argument("--data")
         for table in INPUT_NAMES:
@@ -107,8 +120,10 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(ingest, "output")
+    command = add(build_dictionary, "output")
+    command.add_argument("--analyser", required=True, metavar="MODULE:FUNCTION", help="returns the analyser")
     command = add(preprocess, "state", "output")
-    command.add_argument("--source", choices=["both", "train", "test", "exports"], default="both")
+    command.add_argument("--source", choices=PREPROCESSING_JOBS, default="both")
     command = add(export_samples, "state", "output")
     command.add_argument("--side", choices=["train", "test"], default="train")
     command = add(embed, "output")
@@ -120,11 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--config", help="JSON file of training settings")
     command.add_argument("--resume", metavar="CHECKPOINT")
     add(predict, "run", "output")
-    add(evaluate, "state")
-    add(score, "state", "output")
-    command = add(stream, "folder")
-    command.add_argument("job", choices=[*STREAMS, *STREAMS_WITH_STATE])
-    command.add_argument("--state", help=_LOCATIONS["state"])
+    add(evaluate, takes_model=True)
+    add(score, "output", takes_model=True)
+    command = add(stream, "folder", takes_model=True)
+    command.add_argument("job", choices=[*STREAMS, *STREAMS_WITH_STATE, "verdicts"])
     command.add_argument("--interval", help="such as '1 minute'; without it the job stops once it has caught up")
     return parser
 
@@ -138,3 +152,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     locations = {name: getattr(options, name) for name in INPUT_NAMES if getattr(options, name)}
     with scratch_scope(spark):
         options.action(Catalog(spark, options.data, **locations), options)
+
+
+def _scorer(catalog: Catalog, options: argparse.Namespace) -> scoring.Scorer:
+    if options.run:
+        return scoring.Scorer.from_run(catalog, options.run, options.checkpoint)
+    if options.state:
+        return scoring.Scorer.from_head(catalog, options.state)
+    raise SystemExit("name the model with --run or --state")

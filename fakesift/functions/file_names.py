@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 PHOTO_EXTENSION = ".png"
 
+_STEM_AND_EXTENSION = r"(?s)^(\.*+[^.].*)\.[^.]*+\z"
+_NUMBER_AND_EXTENSION = r"^(?:0|-?[1-9][0-9]*+)(?:\.[^.]*+)?\z"
+
 
 def stem(file_name: Column | str) -> Column:
     """The name without its last extension. Dots at the start of a name begin no extension."""
-    return F.regexp_replace(file_name, r"(?s)^(\.*+[^.].*)\.[^.]*+\z", "$1")
+    return F.regexp_replace(file_name, _STEM_AND_EXTENSION, "$1")
 
 
 def has_photo_name(file_name: str) -> Column:
@@ -18,6 +21,5 @@ def has_photo_name(file_name: str) -> Column:
 
 def named_item(file_name: Column | str) -> Column:
     """The product whose id, as plain decimal text, is the file's stem. ``007.png`` names none."""
-    text = stem(file_name)
-    item_id = text.try_cast("bigint")
-    return F.when(item_id.cast("string") == text, item_id)
+    number = F.substring_index(file_name, ".", 1).try_cast("bigint")
+    return F.when(F.rlike(file_name, F.lit(_NUMBER_AND_EXTENSION)), number)

@@ -8,7 +8,9 @@ from fakesift.schema import MISSING_TEXT
 # What counts as a tag, an entity and a word. Letters outside the Russian and English alphabets separate words.
 TAG = "<[^>]+>"
 ENTITY = "&[a-zA-Z0-9#]+;"
-WORD = "[a-zа-яё0-9]+"
+ALPHABET = "a-zа-яё0-9"
+WORD = f"[{ALPHABET}]+"
+BETWEEN_WORDS = f"[^{ALPHABET}]+"
 
 # The model's input is "<description> [SEP] <name>", and it has learnt to read an empty text as "nan".
 SEPARATOR = " [SEP] "
@@ -22,20 +24,19 @@ def or_missing(text: Column | str) -> Column:
 
 def strip_markup(text: Column | str) -> Column:
     """Replace every tag and entity with one space and change nothing else. Null gives the empty string."""
-    closed, rest = _split_after_last_tag(text)
-    return F.concat(F.regexp_replace(closed, f"{TAG}|{ENTITY}", " "), F.regexp_replace(rest, ENTITY, " "))
+    untagged = _without_tags(text)
+    return F.when(F.contains(text, F.lit("&")), F.regexp_replace(untagged, ENTITY, " ")).otherwise(untagged)
 
 
 def count_tags(text: Column | str) -> Column:
     """How many tags :func:`strip_markup` replaces."""
     closed, _ = _split_after_last_tag(text)
-    return F.regexp_count(closed, F.lit(TAG))
+    return F.zeroifnull(F.regexp_count(closed, F.lit(TAG)))
 
 
 def count_entities(text: Column | str) -> Column:
     """How many entities :func:`strip_markup` replaces, which leaves out those inside tags."""
-    closed, rest = _split_after_last_tag(text)
-    return F.regexp_count(F.concat(F.regexp_replace(closed, TAG, " "), rest), F.lit(ENTITY))
+    return F.when(F.contains(text, F.lit("&")), F.regexp_count(_without_tags(text), F.lit(ENTITY))).otherwise(0)
 
 
 def words(text: Column | str, word: str = WORD) -> Column:
@@ -48,6 +49,11 @@ def words_outside_markup(text: Column | str) -> Column:
     return words(strip_markup(text))
 
 
+def listing_words() -> Column:
+    """The lower-cased words of a raw listing's name and description together."""
+    return F.concat(words_outside_markup("name_rus"), words_outside_markup("description"))
+
+
 def normalize_name(text: Column | str, word: str = WORD) -> Column:
     """One plain spelling of a brand or similar name: its lower-cased words, joined by single spaces."""
     return F.array_join(words(text, word), " ")
@@ -63,9 +69,15 @@ def model_text(*cleaned: Column | str, empty_text: str = EMPTY_TEXT) -> Column:
     return F.concat_ws(SEPARATOR, *[F.coalesce(F.nullif(text, F.lit("")), F.lit(empty_text)) for text in cleaned])
 
 
+def _without_tags(text: Column | str) -> Column:
+    # Most texts hold no markup, and looking for one character is far cheaper than running a pattern.
+    closed, rest = _split_after_last_tag(text)
+    untagged = F.concat(F.regexp_replace(closed, TAG, " "), rest)
+    return F.when(F.contains(text, F.lit(">")), untagged).otherwise(F.coalesce(text, F.lit("")))
+
+
 def _split_after_last_tag(text: Column | str) -> tuple[Column, Column]:
     # No tag can start after the last ">". Searching there anyway takes quadratic time on a text full of "<".
-    filled = F.coalesce(text, F.lit(""))
-    rest = F.substring_index(filled, ">", -1)
-    closed = F.substring(filled.cast("binary"), 1, F.octet_length(filled) - F.octet_length(rest))
-    return closed.cast("string"), rest
+    content = (F.col(text) if isinstance(text, str) else text).cast("binary")
+    rest = F.substring_index(text, ">", -1)
+    return F.substring(content, 1, F.octet_length(text) - F.octet_length(rest)).cast("string"), rest

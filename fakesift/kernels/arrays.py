@@ -20,12 +20,20 @@ def to_lists(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def to_matrix(lists: pa.Array, width: int, dtype=np.float64) -> np.ndarray:
-    """A column of lists of one length as a matrix with a row per list."""
-    found = np.diff(offsets_of(lists))
+def to_packed(lists: pa.Array) -> pa.Array:
+    """Each list of numbers as the bytes of its doubles."""
+    values, offsets = lists.flatten().to_numpy().astype(np.float64), 8 * offsets_of(lists).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """A column of lists of one length, plain or packed, as a matrix of doubles with a row per list."""
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False))).reshape(len(vectors), width)
+    found = np.diff(offsets_of(vectors))
     if (found != width).any():
         raise ValueError(f"expected {width} values per row but found {found[found != width][0]}")
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False).reshape(len(lists), width)
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(vectors), width)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -37,3 +45,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 def row_products(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``rows @ weights`` taken row by row, so that equal rows give equal bits wherever they stand in a batch."""
     return np.matmul(rows[:, None, :], weights)[:, 0]
+
+
+def reuse_freed_memory() -> None:
+    """Call before a loop that makes and drops arrays of a few megabytes, which is otherwise mostly page faults.
+
+    Once glibc has seen a block of some size freed, it keeps smaller ones for reuse and stops returning them.
+    """
+    np.empty(30 << 20, np.uint8)

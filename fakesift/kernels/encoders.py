@@ -1,19 +1,21 @@
 """Trainable text and image encoders in front of a :class:`~fakesift.kernels.network.Network`."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
 from fakesift.kernels.arrays import offsets_of, to_matrix
 from fakesift.kernels.distortions import Distorter
 from fakesift.kernels.network import Network, mini_batches
-from fakesift.kernels.tensors import TensorSpec, load
+from fakesift.kernels.tensors import TensorSpec
 from fakesift.kernels.words import mean_embeddings
 
 _SCORING_ROWS = 512
 
 
 class EncoderNetwork:
-    """Reads rows of ``tabular`` values, subword ``token_ids`` and photo ``file_bytes``.
+    """Reads rows of ``tabular`` values, subword ``token_ids`` and a photo ``thumbnail`` of the side of ``spec``.
 
     Text is the mean of its token embeddings. A photo is cut into a grid of patches that one bank of ``filters`` reads,
     which is a convolution with the patch size as its stride. Both start from the given values and are trained with the
@@ -38,18 +40,20 @@ class EncoderNetwork:
         embeddings, filters, classifier = np.split(weights, np.cumsum([self._embeddings.size, self._filters.size]))
         return embeddings.reshape(self._embeddings.shape), filters.reshape(self._filters.shape), classifier
 
-    def logits(self, weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    def logits(self, weights: np.ndarray, batch: pa.RecordBatch, product: Callable = np.matmul) -> np.ndarray:
         """The logit of each row, from its photo as it is."""
         found = [np.empty(0)]
         for rows in mini_batches([batch], _SCORING_ROWS):
-            patches = self._patches([self._spec.tensor(pixels) for _, pixels in load(rows["file_bytes"])])
-            found.append(self._classifier.forward(self.parts(weights)[2], self._encode(weights, rows, patches))[0])
+            patches = self._patches(self._spec.normalize(self._thumbnails(rows).astype(np.float32)))
+            inputs = self._encode(weights, rows, patches)
+            found.append(self._classifier.forward(self.parts(weights)[2], inputs, product=product)[0])
         return np.concatenate(found)
 
     def gradient(self, weights: np.ndarray, batch: pa.RecordBatch, random: np.random.Generator) -> np.ndarray:
         """The gradient of a mini-batch's mean cross-entropy, through the classifier and both encoders."""
         self._distorter = self._distorter or Distorter(self._spec)
-        patches = self._patches([tensor for _, tensor in self._distorter.tensors(batch["file_bytes"], batch["draws"])])
+        pixels, draws = self._thumbnails(batch).transpose(0, 2, 3, 1), batch["draws"].to_pylist()
+        patches = self._patches(np.stack(list(map(self._distorter.tensor, pixels, draws))))
         inputs, labels = self._encode(weights, batch, patches), batch["label"].to_numpy()
         gradient = np.zeros_like(weights)
         for_embeddings, for_filters, for_classifier = self.parts(gradient)
@@ -73,7 +77,11 @@ class EncoderNetwork:
         ids = batch["token_ids"]
         return offsets_of(ids), np.searchsorted(self._token_ids, ids.flatten().to_numpy())
 
-    def _patches(self, tensors: list[np.ndarray]) -> np.ndarray:
+    def _thumbnails(self, batch: pa.RecordBatch) -> np.ndarray:
+        content = b"".join(batch["thumbnail"].to_pylist())
+        return np.frombuffer(content, np.uint8).reshape(-1, 3, self._spec.side, self._spec.side)
+
+    def _patches(self, tensors: np.ndarray) -> np.ndarray:
         cells = self._spec.side // self._patch
-        blocks = np.stack(tensors).reshape(-1, 3, cells, self._patch, cells, self._patch)
+        blocks = tensors.reshape(-1, 3, cells, self._patch, cells, self._patch)
         return blocks.transpose(0, 2, 4, 1, 3, 5).reshape(len(tensors), cells * cells, -1)

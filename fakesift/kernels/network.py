@@ -3,13 +3,16 @@
 All weights live in one flat vector, which is what tasks receive, update and hand back for averaging.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from fakesift.kernels.arrays import row_products, to_matrix
+from fakesift.kernels.arrays import to_matrix
+
+# The usual settings of Adam.
+MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
 
 class Network:
@@ -29,19 +32,23 @@ class Network:
         weights[-1] = log_odds
         return weights
 
-    def logits(self, weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        """The logit of each row of ``features``."""
-        return self.forward(weights, to_matrix(batch["features"], self.n_inputs))[0]
+    def logits(self, weights: np.ndarray, batch: pa.RecordBatch, product: Callable = np.matmul) -> np.ndarray:
+        """The logit of each row of ``features``, with ``product`` multiplying rows by a layer's matrix."""
+        return self.forward(weights, to_matrix(batch["features"], self.n_inputs), product=product)[0]
 
     def gradient(self, weights: np.ndarray, batch: pa.RecordBatch, random: np.random.Generator) -> np.ndarray:
         """The gradient of the mean cross-entropy of a mini-batch of ``features`` and ``label``."""
         return self.backward(weights, to_matrix(batch["features"], self.n_inputs), batch["label"].to_numpy(), random)[0]
 
-    def forward(self, weights: np.ndarray, inputs: np.ndarray, random=None) -> tuple[np.ndarray, list[np.ndarray]]:
+    def forward(
+        self,
+        weights: np.ndarray,
+        inputs: np.ndarray,
+        random: np.random.Generator | None = None,
+        product: Callable = np.matmul,
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
         """The logits and what each layer read. With a ``random`` generator, the last hidden layer gets dropout."""
-        # Standardized counters have outliers hundreds of deviations out. This tames them and leaves small values be.
-        inputs = np.arcsinh(inputs).astype(weights.dtype)
-        layers, product = self._layers(weights), row_products if random is None else np.matmul
+        inputs, layers = _tamed(inputs).astype(weights.dtype), self._layers(weights)
         values, read = inputs[:, : self.n_tabular], []
         for depth, (matrix, bias) in enumerate(layers):
             if depth:
@@ -54,22 +61,26 @@ class Network:
             values = product(values, matrix) + bias
         return values[:, 0], read
 
-    def backward(self, weights, inputs, labels, random) -> tuple[np.ndarray, np.ndarray]:
+    def backward(
+        self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The mean cross-entropy's gradient for the weights, and for the inputs after the tabular ones."""
         logits, read = self.forward(weights, inputs, random)
         error = ((0.5 + np.tanh(logits / 2) / 2 - labels) / len(labels)).astype(weights.dtype)[:, None]
         gradient = np.empty_like(weights)
         layers, slopes = self._layers(weights), self._layers(gradient)
         for depth in reversed(range(len(layers))):
-            np.matmul(read[depth].T, error, out=slopes[depth][0])
-            error.sum(axis=0, out=slopes[depth][1])
-            error = error @ layers[depth][0].T
+            (matrix, _), (matrix_slope, bias_slope) = layers[depth], slopes[depth]
+            np.matmul(read[depth].T, error, out=matrix_slope)
+            error.sum(axis=0, out=bias_slope)
+            error = error @ matrix.T
             if depth == len(layers) - 1:
                 error /= 1 - self._dropout
             if depth == self._n_branch:
-                error, input_error = np.hsplit(error, [error.shape[1] - self.n_inputs + self.n_tabular])
+                from_branch = len(matrix) - (self.n_inputs - self.n_tabular)
+                error, input_error = error[:, :from_branch], error[:, from_branch:]
             error = error * (read[depth][:, : error.shape[1]] > 0)
-        return gradient, input_error / np.hypot(1, inputs[:, self.n_tabular :])
+        return gradient, input_error / np.sqrt(1 + inputs[:, self.n_tabular :] ** 2)
 
     def _layers(self, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         layers, start = [], 0
@@ -95,9 +106,15 @@ def mini_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
 def adamw_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float, weight_decay: float) -> None:
     """Update the weights and their two moment estimates, the rows of ``state`` (Loshchilov and Hutter, 2019)."""
     weights, mean, square = state
-    mean += 0.1 * (gradient - mean)
-    square += 0.001 * (gradient * gradient - square)
+    mean += (1 - MEAN_DECAY) * (gradient - mean)
+    square += (1 - SQUARE_DECAY) * (gradient * gradient - square)
     # Without a floor, the mean gradient of an idle weight decays into subnormal numbers, which are very slow.
     mean *= np.abs(mean) > 1e-20
     weights *= 1 - learning_rate * weight_decay
-    weights -= learning_rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    weights -= learning_rate / (1 - MEAN_DECAY**step) * mean / (np.sqrt(square / (1 - SQUARE_DECAY**step)) + EPSILON)
+
+
+def _tamed(inputs: np.ndarray) -> np.ndarray:
+    """The inverse hyperbolic sine, which leaves small values be and pulls in outliers hundreds of deviations out."""
+    size = np.minimum(np.abs(inputs), 1e150)
+    return np.copysign(np.log(size + np.sqrt(size * size + 1)), inputs)

@@ -1,6 +1,9 @@
 """An ONNX model that is loaded where it is first used."""
 
 import numpy as np
+import pyarrow as pa
+
+from fakesift.kernels.arrays import offsets_of
 
 
 class OnnxModel:
@@ -21,5 +24,14 @@ class OnnxModel:
             options.intra_op_num_threads = options.inter_op_num_threads = 1
             self._session = onnxruntime.InferenceSession(self._content.value, options, ["CPUExecutionProvider"])
         names = [wanted.name for wanted in self._session.get_inputs()]
-        given = {**dict(zip(names, in_order)), **by_name}
+        given = {**dict(zip(names, in_order, strict=False)), **by_name}
         return self._session.run(None, {name: given[name] for name in names})[0]
+
+
+def padded_inputs(token_ids: pa.Array, padding_id: int) -> dict[str, np.ndarray]:
+    """What a transformer reads for lists of token ids, padded to the longest of them."""
+    lengths = np.diff(offsets_of(token_ids))
+    mask = np.arange(lengths.max()) < lengths[:, None]
+    ids = np.full(mask.shape, padding_id, np.int64)
+    ids[mask] = token_ids.flatten().to_numpy()
+    return {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from fakesift.kernels.arrays import starts
+
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of each colour type: grey, RGB, palette, grey with alpha, RGBA.
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -69,44 +71,54 @@ def _finish(scans: list[_Scan | None]) -> list[np.ndarray | None]:
         if scan is not None:
             height, width, _ = scan.samples.shape
             similar[height.bit_length(), width.bit_length()].append(index)
-    images = [None] * len(scans)
+    images, predictions = [None] * len(scans), _prediction_table() if similar else None
     for indices in similar.values():
-        for index, samples in zip(indices, _unfilter([scans[index] for index in indices])):
+        for index, samples in zip(indices, _unfilter([scans[index] for index in indices], predictions), strict=True):
             images[index] = _to_rgb(samples, scans[index].palette)
     return images
 
 
-def _unfilter(scans: list[_Scan]) -> list[np.ndarray]:
+def _prediction_table() -> np.ndarray:
+    """What each row filter predicts from a sample's left and upper neighbours, all relative to the upper-left one."""
+    steps = np.arange(-255, 256, dtype=np.int16)
+    left, up = np.meshgrid(steps, steps, indexing="ij")
+    off_left, off_up, off_corner = abs(up), abs(left), abs(left + up)
+    paeth = np.where(off_left <= np.minimum(off_up, off_corner), left, up * (off_up <= off_corner))
+    return np.stack([0 * left, left, up, (left + up) >> 1, paeth]).astype(np.uint8)
+
+
+def _unfilter(scans: list[_Scan], predictions: np.ndarray) -> list[np.ndarray]:
     """Undo the row filters of many images together, with every channel of every image as one lane.
 
     A pixel depends only on its left, upper and upper-left neighbours, so a whole anti-diagonal is restored per step.
     """
     shapes = np.array([scan.samples.shape for scan in scans])
     height, width = shapes[:, :2].max(axis=0).tolist()
-    lanes = np.concatenate([[0], shapes[:, 2].cumsum()]).tolist()
-    canvas = np.zeros((height + 1, width + 1, lanes[-1]), np.uint8)
-    filters = np.zeros((height + 1, lanes[-1]), np.uint8)
-    views = [canvas[1 : h + 1, 1 : w + 1, lane : lane + c] for (h, w, c), lane in zip(shapes.tolist(), lanes)]
-    for scan, view, lane in zip(scans, views, lanes):
-        view[:] = scan.samples
-        filters[1 : len(view) + 1, lane : lane + view.shape[2]] = scan.filters[:, None]
-
-    uses = np.stack([filters == kind for kind in (1, 2, 3, 4)]).astype(np.int16)
-    flat = canvas.reshape(-1, lanes[-1])
-    for diagonal in range(2, height + width + 1):
-        top, bottom = max(1, diagonal - width), min(height, diagonal - 1)
-        first, last = top * width + diagonal, bottom * width + diagonal + 1
-        left, up, corner = (flat[first - by : last - by : width].astype(np.int16) for by in (1, width + 1, width + 2))
-        off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        nearest = corner + (off_up <= off_corner) * (up - corner)
-        nearest += (off_left <= np.minimum(off_up, off_corner)) * (left - nearest)
-        use = uses[:, top : bottom + 1]
-        predicted = use[0] * left + use[1] * up + use[2] * ((left + up) >> 1) + use[3] * nearest
-        flat[first:last:width] += predicted.astype(np.uint8)
+    *first_lanes, n_lanes = starts(shapes[:, 2]).tolist()
+    # With one spare column, the pixels of an anti-diagonal lie exactly ``width`` apart.
+    canvas, filters = np.zeros((height, width + 1, n_lanes), np.uint8), np.zeros((height, n_lanes), np.int32)
+    views = []
+    for scan, (rows, columns, channels), lane in zip(scans, shapes.tolist(), first_lanes, strict=True):
+        views.append(canvas[:rows, :columns, lane : lane + channels])
+        views[-1][:] = scan.samples
+        filters[:rows, lane : lane + channels] = scan.filters[:, None]
+
+    pixels, span = canvas.reshape(-1, n_lanes), predictions.shape[2]
+    centres, is_filtered = (filters * span + 255) * span + 255, (filters > 0).astype(np.uint8)
+    previous, before_previous = np.zeros((2, height + 1, n_lanes), np.int32)
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        left, up, corner = previous[top + 1 : bottom + 1], previous[top:bottom], before_previous[top:bottom]
+        restored = predictions.take(centres[top:bottom] + (left - corner) * span + (up - corner))
+        restored += corner.astype(np.uint8) * is_filtered[top:bottom]
+        stored = pixels[diagonal + top * width : diagonal + bottom * width : width]
+        restored += stored
+        stored[:] = before_previous[top + 1 : bottom + 1] = restored
+        previous, before_previous = before_previous, previous
     return views
 
 
 def _to_rgb(samples: np.ndarray, palette: np.ndarray | None) -> np.ndarray | None:
     if palette is not None:
         return palette[samples[:, :, 0]] if samples.max() < len(palette) else None
-    return np.ascontiguousarray(samples[:, :, :3]) if samples.shape[2] >= 3 else samples[:, :, :1].repeat(3, axis=2)
+    return samples[:, :, :3] if samples.shape[2] >= 3 else samples[:, :, :1].repeat(3, axis=2)

@@ -4,13 +4,13 @@ Resizing is linear: a channel becomes ``A @ pixels @ B.T``. Means over a tensor
 through the same matrices, with the same result as building all of its values first.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from fakesift.kernels import png
-from fakesift.kernels.arrays import from_matrix
+from fakesift.kernels.arrays import from_matrix, reuse_freed_memory
 
 # A missing or unreadable photo is black. One pixel resizes to the same tensor as any other black image.
 BLACK = np.zeros((1, 1, 3), np.uint8)
@@ -18,6 +18,7 @@ BLACK = np.zeros((1, 1, 3), np.uint8)
 
 def load(files: pa.Array) -> Iterator[tuple[bool, np.ndarray]]:
     """For each file of a binary column: whether it could be decoded, and its pixels or black."""
+    reuse_freed_memory()
     for pixels in png.decode(content.as_py() for content in files):
         yield (False, BLACK) if pixels is None else (True, pixels)
 
@@ -38,14 +39,7 @@ def taps(source: int, target: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def resize(planes: np.ndarray, side: int) -> np.ndarray:
     """Channels-first floating-point planes resized to a square."""
-    lower, upper, weight = taps(planes.shape[2], side)
-    planes = planes[:, :, lower] + (planes[:, :, upper] - planes[:, :, lower]) * weight.astype(planes.dtype)
-    planes = np.ascontiguousarray(planes)
-    lower, _, weight = taps(planes.shape[1], side)
-    resized = np.diff(planes, axis=1, append=planes[:, -1:]).take(lower, axis=1)
-    resized *= weight.astype(planes.dtype)[:, None]
-    resized += planes.take(lower, axis=1)
-    return resized
+    return _resize_axis(_resize_axis(planes, side, axis=2), side, axis=1)
 
 
 def summarize_tensor(tensor: np.ndarray) -> np.ndarray:
@@ -55,18 +49,6 @@ def summarize_tensor(tensor: np.ndarray) -> np.ndarray:
     return np.stack([sums[0] / side**2, sums[1] / side**2, tensor[:, side // 4, 3 * side // 4]])
 
 
-def in_chunks(items: Iterable, size: int) -> Iterator[list]:
-    """``items`` in lists of at most ``size``, so that only so many full tensors exist at once."""
-    chunk = []
-    for item in items:
-        chunk.append(item)
-        if len(chunk) == size:
-            yield chunk
-            chunk = []
-    if chunk:
-        yield chunk
-
-
 class TensorSpec:
     """A model's image input: squares of ``side`` pixels whose channels are ``(x / 255 - mean) / deviation``.
 
@@ -103,7 +85,8 @@ class TensorSpec:
         planes = self.normalize(planes_of(pixels))
         means = self._pooling(height, 1)[0] @ planes @ self._pooling(width, 1)[0]
         squares = np.einsum("chw,chw->c", planes, self._overlap(height) @ planes @ self._overlap(width))
-        row, column = self._pooling(height, self.side)[self.side // 4], self._pooling(width, self.side)[3 * self.side // 4]
+        row = self._pooling(height, self.side)[self.side // 4]
+        column = self._pooling(width, self.side)[3 * self.side // 4]
         return np.array([means, squares, row @ planes @ column])
 
     def _pooling(self, source: int, cells: int) -> np.ndarray:
@@ -127,3 +110,14 @@ class TensorSpec:
 def planes_of(pixels: np.ndarray, dtype=np.float64) -> np.ndarray:
     """A channels-first floating-point copy of height x width x 3 pixels."""
     return pixels.transpose(2, 0, 1).astype(dtype, order="C")
+
+
+def _resize_axis(planes: np.ndarray, side: int, axis: int) -> np.ndarray:
+    if planes.shape[axis] == side:
+        return planes
+    lower, upper, weight = taps(planes.shape[axis], side)
+    resized, rise = planes.take(lower, axis), planes.take(upper, axis)
+    rise -= resized
+    rise *= weight.astype(planes.dtype).reshape((side, 1) if axis == 1 else side)
+    resized += rise
+    return resized

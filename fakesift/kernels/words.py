@@ -7,13 +7,17 @@ import pyarrow.compute as pc
 from fakesift.kernels.arrays import offsets_of, starts, to_lists
 
 
-def replace_words(words: pa.Array, tokens: pa.Array, replacements: pa.Array) -> pa.Array:
-    """Replace each word by its first entry in ``tokens``, drop it if that is empty, and join each list by spaces."""
-    flat = words.flatten()
-    replaced = pc.coalesce(replacements.take(pc.index_in(flat, value_set=tokens)), flat)
-    kept = pc.not_equal(replaced, "")
-    offsets = starts(kept.to_numpy(zero_copy_only=False))[offsets_of(words)]
-    return pc.binary_join(to_lists(offsets, replaced.filter(kept).cast(pa.string())), " ")
+def replace_words(texts: pa.Array, between_words: str, tokens: pa.Array, replacements: pa.Array) -> pa.Array:
+    """Each text's words, replaced by their first entry in ``tokens`` or dropped if that is empty, joined by spaces.
+
+    Texts are first cut at spaces, so that the pattern ``between_words`` and the lookup see each distinct part once.
+    """
+    parts = pc.split_pattern(texts, " ")
+    distinct = parts.flatten().dictionary_encode()
+    words = pc.split_pattern_regex(distinct.dictionary, between_words)
+    found = replacements.take(pc.index_in(words.flatten(), value_set=tokens))
+    replaced = _join_non_empty(pc.coalesce(found, words.flatten()), offsets_of(words))
+    return _join_non_empty(replaced.take(distinct.indices), offsets_of(parts))
 
 
 def cut_into_pieces(texts: pa.Array, wordpiece) -> pa.ListArray:
@@ -39,3 +43,9 @@ def mean_embeddings(offsets: np.ndarray, pieces: np.ndarray, embeddings: np.ndar
     """The mean embedding of each non-empty run of pieces, one dimension at a time to keep memory flat."""
     sums = [np.add.reduceat(dimension[pieces], offsets[:-1]) for dimension in np.ascontiguousarray(embeddings.T)]
     return np.stack(sums, axis=1) / np.diff(offsets)[:, None]
+
+
+def _join_non_empty(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    is_kept = pc.not_equal(words, "")
+    kept_offsets = starts(is_kept.to_numpy(zero_copy_only=False))[offsets]
+    return pc.binary_join(to_lists(kept_offsets, words.filter(is_kept).cast(pa.string())), " ")

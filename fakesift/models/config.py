@@ -18,7 +18,8 @@ MONITORS = {
 }
 
 # A checkpoint's examples and weights fix the model settings, whereas a resumed run may change the optimizer's.
-MODEL_SETTINGS = ("seed", "valid_share", "modalities", "tune_encoders", "branch_units", "head_units")
+ENCODER_SETTINGS = ("modalities", "text_encoder", "image_encoder", "tune_encoders")
+MODEL_SETTINGS = ("seed", "valid_share", *ENCODER_SETTINGS, "branch_units", "head_units")
 OPTIMIZER_SETTINGS = ("batch_size", "learning_rate", "learning_rate_decay", "weight_decay", "dropout", "replicas")
 
 
@@ -26,15 +27,22 @@ OPTIMIZER_SETTINGS = ("batch_size", "learning_rate", "learning_rate_decay", "wei
 class TrainingConfig:
     """What to train and how.
 
-    ``tune_encoders`` trains the text and image encoders along with the classifier, on augmented photos.
-    ``learning_rate_decay`` multiplies the rate after every epoch. ``replicas`` is the number of tasks that train side
-    by side, by default chosen from the number of rows. ``monitor`` picks the best epoch, or is ``off``; ``save_topk``
-    is how many of the best checkpoints stay (all unless positive); ``early_stop`` is the patience in epochs.
+    Attributes:
+        text_encoder, image_encoder: ONNX files of pretrained encoders, to use in place of the built-in ones.
+        tune_encoders: train the built-in encoders along with the classifier, on augmented photos.
+        branch_units, head_units: the layer sizes of the tabular branch, and of the head that reads all modalities.
+        learning_rate_decay: multiplies the learning rate after every epoch.
+        replicas: the number of tasks that train side by side, by default chosen from the number of rows.
+        monitor: what picks the best epoch, or ``off``.
+        save_topk: how many of the best checkpoints stay; all unless positive.
+        early_stop: the patience, in epochs without improvement.
     """
 
     seed: int = DEFAULT_SEED
     valid_share: float = VALID_SHARE
     modalities: tuple[str, ...] = MODALITIES
+    text_encoder: str = ""
+    image_encoder: str = ""
     tune_encoders: bool = False
     branch_units: tuple[int, ...] = (128, 64)
     head_units: tuple[int, ...] = (256,)
@@ -56,6 +64,8 @@ class TrainingConfig:
             raise ValueError(f"modalities must be some of {', '.join(MODALITIES)}")
         if self.tune_encoders and set(self.modalities) != set(MODALITIES):
             raise ValueError("tuning the encoders needs all modalities")
+        if self.tune_encoders and (self.text_encoder or self.image_encoder):
+            raise ValueError("ONNX encoders are frozen and cannot be tuned")
         if not 0 < self.valid_share < 1 or not 0 <= self.dropout < 1:
             raise ValueError("valid_share and dropout must be proper fractions")
         if not self.head_units or min(self.epochs, self.batch_size, *self.branch_units, *self.head_units) < 1:
@@ -79,3 +89,6 @@ class TrainingConfig:
     def differences(self, other: "TrainingConfig", names: Iterable[str]) -> list[str]:
         """Those of ``names`` on which the two configurations disagree."""
         return [name for name in names if getattr(self, name) != getattr(other, name)]
+
+
+DEFAULT_CONFIG = TrainingConfig()

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fakesift.kernels.arrays import to_matrix
-from fakesift.models.reduction import sum_over_partitions
+from fakesift.models.passes import packed, size_and_log_odds, sum_over_partitions
 from fakesift.schema import LABEL
 from fakesift.sources import storage
+from fakesift.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -89,22 +90,15 @@ def fit_logistic(examples: DataFrame, width: int, settings: Sequence[tuple[range
     """Fit one model per pair of feature positions and positive penalty, on rows of ``features`` and label.
 
     Each minimizes the mean cross-entropy plus ``penalty / 2`` times its squared weights; the intercept is free.
-    ``examples`` is read once per pass, so it should be a stored table.
     """
-    n_rows, n_positive = examples.agg(F.count("*"), F.sum(LABEL)).first()
-    if not n_rows:
-        raise ValueError("there are no rows to train on")
-    log_odds = np.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
+    n_rows, log_odds = size_and_log_odds(examples)
     searches = [_Search(width, inputs, penalty, log_odds) for inputs, penalty in settings]
-    rows = examples.select("features", LABEL)
-    n_partitions = rows.rdd.getNumPartitions()
-    for _ in range(MAX_PASSES):
-        active = [search for search in searches if not search.converged]
-        if not active:
-            break
-        trials = [(search.positions, search.trial) for search in active]
-        for search, sums in zip(active, _loss_derivatives(rows, n_partitions, width, trials), strict=True):
-            search.advance(sums / n_rows)
+    with cached(examples.select(packed("features").alias("features"), LABEL)) as rows:
+        n_partitions = rows.rdd.getNumPartitions()
+        while active := [search for search in searches if not search.converged and search.passes < MAX_PASSES]:
+            trials = [(search.positions, search.trial) for search in active]
+            for search, sums in zip(active, _loss_derivatives(rows, n_partitions, width, trials), strict=True):
+                search.advance(sums / n_rows)
     for search in searches:
         level, outcome = (logging.INFO, "converged") if search.converged else (logging.WARNING, "did not converge")
         logger.log(level, "Logistic fit with penalty %g %s in %d passes", search.penalty, outcome, search.passes)

@@ -1,4 +1,4 @@
-"""Summing one NumPy vector per task across the cluster."""
+"""What iterative fits share: cheap repeated passes over the examples, and summing one vector per task."""
 
 import math
 from collections.abc import Callable, Iterator
@@ -6,14 +6,30 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fakesift.kernels.arrays import to_packed
+from fakesift.schema import LABEL
+
 # No task, and no caller, ever receives more vectors than this.
 FAN_IN = 64
 _SCHEMA = "part bigint, vector binary"
 
 
+def size_and_log_odds(examples: DataFrame) -> tuple[int, float]:
+    """The number of rows, and the logit of their label rate, which stays finite if only one label occurs."""
+    n_rows, n_positive = examples.agg(F.count("*"), F.sum(LABEL)).first()
+    if not n_rows:
+        raise ValueError("there are no rows to train on")
+    return n_rows, math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
+
+
+def packed(vectors: str) -> Column:
+    """A column of vectors as raw bytes, which every later pass hands to Python whole and not number by number."""
+    return F.arrow_udf(to_packed, "binary")(vectors)
+
+
 def sum_over_partitions(
     frame: DataFrame, n_partitions: int, summarize: Callable[[int, Iterator[pa.RecordBatch]], np.ndarray]
 ) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Running a caller's pretrained encoders, exported to ONNX, over whole tables. Needs ``onnxruntime`` on executors."""
 
-from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fakesift.kernels import tensors
 from fakesift.kernels.arrays import from_matrix, offsets_of
-from fakesift.kernels.onnx_models import OnnxModel
+from fakesift.kernels.onnx_models import OnnxModel, padded_inputs
 from fakesift.kernels.tensors import TensorSpec
 from fakesift.operators.photos import MODEL_INPUT, PhotoDescription
 from fakesift.sources import storage
@@ -30,32 +30,29 @@ def first_token_state(model: OnnxModel, token_ids: Column, padding_id: int) -> C
     length run together and are padded only to their longest, which the mask makes equivalent to full padding.
     """
 
-    def padded_runs(lists: pa.Array, order: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
-        for start in range(0, len(order), TEXTS_PER_RUN):
-            texts = lists.take(order[start : start + TEXTS_PER_RUN])
-            lengths = np.diff(offsets_of(texts))
-            mask = np.arange(lengths.max()) < lengths[:, None]
-            ids = np.full(mask.shape, padding_id, np.int64)
-            ids[mask] = texts.flatten().to_numpy()
-            yield {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-
     @F.arrow_udf("array<float>")
     def encode_texts(lists: pa.Array) -> pa.Array:
         order = np.argsort(np.diff(offsets_of(lists)), kind="stable")
-        states = np.concatenate([model.run(**inputs)[:, 0].astype(np.float32) for inputs in padded_runs(lists, order)])
+        runs = (padded_inputs(lists.take(list(rows)), padding_id) for rows in batched(order, TEXTS_PER_RUN))
+        states = np.concatenate([model.run(**inputs)[:, 0].astype(np.float32) for inputs in runs])
         return from_matrix(states[np.argsort(order)])
 
     return encode_texts(token_ids)
 
 
+def state_width(model: OnnxModel, padding_id: int) -> int:
+    """How many values :func:`first_token_state` gives."""
+    return model.run(**padded_inputs(pa.array([[padding_id]]), padding_id)).shape[2]
+
+
 def pooled_image_features(model: OnnxModel, spec: TensorSpec = MODEL_INPUT) -> PhotoDescription:
-    """``image_ok`` and the ``embedding`` of a network whose one input is a batch of channels-first tensors."""
+    """``image_ok`` and the ``image_vector`` of a network whose one input is a batch of channels-first tensors."""
 
     def encode_photos(files: pa.Array) -> pa.Array:
         rows = []
-        for chunk in tensors.in_chunks(tensors.load(files), PHOTOS_PER_RUN):
+        for chunk in batched(tensors.load(files), PHOTOS_PER_RUN):
             pooled = model.run(np.stack([spec.tensor(pixels) for _, pixels in chunk])).astype(np.float32)
             rows += zip([is_ok for is_ok, _ in chunk], pooled, strict=True)
-        return tensors.flagged_vectors(rows, ["embedding"], rows[0][1].size)
+        return tensors.flagged_vectors(rows, ["image_vector"], rows[0][1].size)
 
-    return PhotoDescription("image_ok boolean, embedding array<float>", encode_photos)
+    return PhotoDescription("image_ok boolean, image_vector array<float>", encode_photos)

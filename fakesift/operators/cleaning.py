@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fakesift.functions.text import words_outside_markup
+from fakesift.functions.text import BETWEEN_WORDS, strip_markup, words_outside_markup
 from fakesift.kernels.words import replace_words
 from fakesift.operators.partitioning import lookup
 from fakesift.sources.frames import fetch_if_small, fetch_small
@@ -43,15 +43,16 @@ class TextCleaner:
     def clean(self, frame: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
         """Add, under each key of ``columns``, the cleaned form of its text. A null text gives the empty string.
 
-        With a dictionary small enough to broadcast, nothing is shuffled.
+        A dictionary small enough to broadcast is applied batch by batch in Arrow, and nothing is shuffled; Spark's own
+        map lookup is a linear search. A larger one is joined to the words.
         """
-        words = {name: words_outside_markup(text) for name, text in columns.items()}
-        if self._broadcast_lookup is not None:
-            return frame.withColumns({name: self._broadcast_lookup(listed) for name, listed in words.items()})
-        cleaned = frame.withColumns({f"_digest_{name}": _digest(text) for name, text in columns.items()})
+        lemmatize = self._broadcast_lookup
+        if lemmatize is not None:
+            return frame.withColumns({name: lemmatize(F.lower(strip_markup(text))) for name, text in columns.items()})
+        cleaned = keyed = frame.withColumns({f"_digest_{name}": _digest(text) for name, text in columns.items()})
         for name, text in columns.items():
             texts = self._clean_by_join(frame, text).toDF(f"_digest_{name}", "_cleaned")
-            cleaned = lookup(cleaned, texts, f"_digest_{name}")
+            cleaned = lookup(cleaned, texts, f"_digest_{name}", census=keyed)
             cleaned = cleaned.withColumn(name, F.expr("coalesce(_cleaned, '')")).drop("_cleaned", f"_digest_{name}")
         return cleaned
 
@@ -65,8 +66,8 @@ class TextCleaner:
         shared = self._parses.sparkSession.sparkContext.broadcast(entries)
 
         @F.arrow_udf("string")
-        def lemmatize(words: pa.Array) -> pa.Array:
-            return replace_words(words, *shared.value)
+        def lemmatize(texts: pa.Array) -> pa.Array:
+            return replace_words(texts, BETWEEN_WORDS, *shared.value)
 
         return lemmatize
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fakesift.functions.text import normalize_name, or_missing
-from fakesift.operators.partitioning import lookup, measured
+from fakesift.operators.partitioning import lookup
 from fakesift.schema import CATEGORY, LABEL
 from fakesift.sources import storage
 from fakesift.sources.scratch import store_table
@@ -17,6 +17,7 @@ SMOOTHING = 20.0
 COUNTS_SCHEMA = "field string, key_value string, n bigint, n_counterfeit bigint"
 FIELDS = ("brand", "seller", "category")
 ENCODED_COLUMNS = tuple(f"{field}_te" for field in FIELDS)
+_BYTES_BESIDE_KEY = 24
 
 
 def listing_keys() -> dict[str, Column]:
@@ -41,57 +42,64 @@ def sum_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("field", "key_value").agg(*totals)
 
 
-def smoothed_rate(n_counterfeit: str, n: str, prior: Column, smoothing: float = SMOOTHING) -> Column:
-    """A key's counterfeit rate, pulled towards ``prior`` the more the fewer listings it has."""
-    return (F.col(n_counterfeit) + smoothing * prior) / (F.col(n) + smoothing)
+def smoothed_rate(n_counterfeit: str, n: str, prior: str, smoothing: float = SMOOTHING) -> Column:
+    """A key's counterfeit rate, pulled towards the prior the more the fewer listings it has. Takes column names."""
+    return F.expr(f"({n_counterfeit} + double({smoothing}) * {prior}) / ({n} + double({smoothing}))")
 
 
 @dataclass(frozen=True)
 class TargetEncoder:
-    """Counts per key, kept as a table because sellers and brands grow with the data."""
+    """Counts per key, kept as a table because sellers and brands grow with the data.
+
+    ``field_bytes`` is the size of each field's keys and rates, which decides whether they are broadcast.
+    """
 
     counts: DataFrame
     prior: float | None
+    field_bytes: dict[str, int]
     smoothing: float = SMOOTHING
 
     @classmethod
     def from_counts(cls, counts: DataFrame, smoothing: float = SMOOTHING) -> "TargetEncoder":
         """The encoder for stored counts. Every field counts every listing once, so all of them share the prior."""
-        return cls(counts, counts.agg(F.expr("sum(n_counterfeit) / sum(n)")).first()[0], smoothing)
+        prior = F.expr("sum(n_counterfeit) / sum(n) AS prior")
+        n_bytes = F.expr(f"sum(octet_length(key_value) + {_BYTES_BESIDE_KEY}) AS n_bytes")
+        fields = counts.groupBy("field").agg(prior, n_bytes).collect()
+        return cls(counts, fields[0].prior if fields else None, {row.field: row.n_bytes for row in fields}, smoothing)
 
     @classmethod
     def fit(
         cls, labelled: DataFrame, path: str, keys: Mapping[str, Column] | None = None, smoothing: float = SMOOTHING
     ) -> "TargetEncoder":
         """Fit, save to ``path``, and return the saved encoder."""
-        spark, keys = labelled.sparkSession, keys or listing_keys()
         fitted = cls.from_counts(store_table(count_keys(labelled, keys), f"{path}/counts"), smoothing)
-        settings = {"fields": list(keys), "prior": fitted.prior, "smoothing": smoothing}
-        storage.write_json(spark, f"{path}/encoder.json", settings)
-        return cls.load(spark, path)
+        settings = {"prior": fitted.prior, "field_bytes": fitted.field_bytes, "smoothing": smoothing}
+        storage.write_json(labelled.sparkSession, f"{path}/encoder.json", settings)
+        return cls.load(labelled.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TargetEncoder":
         """The encoder saved at ``path``."""
         settings = storage.read_json(spark, f"{path}/encoder.json")
-        return cls(spark.read.schema(COUNTS_SCHEMA).parquet(f"{path}/counts"), settings["prior"], settings["smoothing"])
+        return cls(spark.read.schema(COUNTS_SCHEMA).parquet(f"{path}/counts"), **settings)
 
     def encodings(self) -> DataFrame:
         """The counts with the ``prior`` and each key's ``encoded`` rate."""
-        encoded = smoothed_rate("n_counterfeit", "n", self._prior(), self.smoothing)
-        return self.counts.withColumns({"prior": self._prior(), "encoded": encoded})
+        encoded = smoothed_rate("n_counterfeit", "n", "prior", self.smoothing)
+        return self.counts.withColumn("prior", self._prior()).withColumn("encoded", encoded)
 
     def transform(self, listings: DataFrame, keys: Mapping[str, Column] | None = None) -> DataFrame:
         """Add ``<field>_te`` and ``<field>_seen`` for each field. A key that training never saw gets the prior."""
         keys, encodings, prior = keys or listing_keys(), self.encodings(), self._prior()
-        encoded = listings.withColumns({f"_{field}": key for field, key in keys.items()})
-        added = {}
+        encoded = keyed = listings.withColumns({f"_{field}": key for field, key in keys.items()})
+        added, helpers = {}, []
         for field in keys:
-            rates = encodings.where(F.col("field") == field).select("key_value", "encoded")
-            encoded = lookup(encoded, measured(rates.toDF(f"_{field}", f"_{field}_rate")), f"_{field}")
-            added[f"{field}_te"] = F.coalesce(f"_{field}_rate", prior)
-            added[f"{field}_seen"] = F.isnotnull(f"_{field}_rate")
-        return encoded.withColumns(added).drop(*[f"_{field}{suffix}" for field in keys for suffix in ("", "_rate")])
+            key, rate = f"_{field}", f"_{field}_rate"
+            rates = encodings.where(f"field = '{field}'").selectExpr(f"key_value AS {key}", f"encoded AS {rate}")
+            encoded = lookup(encoded, rates, key, table_bytes=self.field_bytes.get(field, 0), census=keyed)
+            added |= {f"{field}_te": F.coalesce(rate, prior), f"{field}_seen": F.isnotnull(rate)}
+            helpers += [key, rate]
+        return encoded.withColumns(added).drop(*helpers)
 
     def _prior(self) -> Column:
         return F.lit(self.prior).cast("double")

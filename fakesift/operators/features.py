@@ -10,7 +10,7 @@ from fakesift.functions.text import normalize_name, or_missing
 from fakesift.operators.cleaning import TextCleaner
 from fakesift.operators.ordering import exact_medians
 from fakesift.operators.partitioning import lookup, measured
-from fakesift.schema import CATEGORY, MISSING_TEXT, PRICE, measure_columns, quoted, require_columns
+from fakesift.schema import CATEGORY, MISSING_TEXT, PRICE, measure_columns, quoted, replace_columns, require_columns
 
 SENTINEL_COLUMNS = ("brand_name", CATEGORY, "description")
 # In a measure whose name holds one of these, no value means no activity. "price_discounted" holds "count".
@@ -40,7 +40,7 @@ def fill_missing(listings: DataFrame, zero_fragments: Sequence[str] = ZERO_FILL_
     for name in measure_columns(listings):
         value = f"nanvl({quoted(name)}, NULL)" if types[name] in ("float", "double") else quoted(name)
         filled[name] = f"coalesce({value}, 0)" if any(part in name for part in zero_fragments) else value
-    return listings.selectExpr(*[f"{filled.get(name, quoted(name))} AS {quoted(name)}" for name in types])
+    return replace_columns(listings, filled)
 
 
 def derive_row_features(listings: DataFrame, cleaner: TextCleaner, flags_before_fill: bool = False) -> DataFrame:
@@ -65,6 +65,11 @@ def derive_row_features(listings: DataFrame, cleaner: TextCleaner, flags_before_
     )
 
 
+def derive_features(listings: DataFrame, cleaner: TextCleaner, medians: DataFrame) -> DataFrame:
+    """Fill and clean listings, and add all derived features. Prices are compared with the category ``medians``."""
+    return derive_row_features(with_price_ratio(listings, medians).drop("price", "category_median"), cleaner)
+
+
 def category_medians(listings: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Each ``category`` and its exact ``category_median`` price. ``n_rows`` is an upper bound, if one is known."""
     return measured(exact_medians(_priced(listings), "category", "price", n_rows).toDF("category", "category_median"))

@@ -1,25 +1,40 @@
-"""Finding brand spellings within two edits of a more common brand, exactly and without comparing all pairs."""
+"""Finding brand spellings within two edits of a more common brand, exactly and without comparing all pairs.
 
-from pyspark.sql import DataFrame
+Two edits leave one third of a brand intact, so brands are first matched by their thirds. That is cheap, but a third
+that very many brands share would pair them all. Those brands are matched by their deletion variants instead, which
+costs more per brand and nothing per pair.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fakesift.functions.text import normalize_name
-from fakesift.operators.partitioning import spread
+from fakesift.operators.partitioning import core_count, lookup, measured, spread
 from fakesift.schema import LABEL
 from fakesift.sources.scratch import materialize
 
 MIN_LENGTH = 5
-# A brand has about length**2 / 2 deletion variants. Longer ones than this are matched through their thirds.
-MAX_VARIANT_LENGTH = 64
+# A third that more brands than this share is crowded.
+MAX_RIVALS_PER_THIRD = 100
 
+_OWN_COLUMNS = ("brand", "n_listings", "n_counterfeit")
+# Sorts the most common brand first, then by code point.
 _RIVAL = "named_struct('rank', -n_listings, 'brand', brand)"
+# Which third of a rival may be intact, how far it has then moved, and how much shorter the rival can be
+# (Li, Deng, Wang and Feng, 2011).
+_ALIGNMENTS = [
+    (third, shift, shift + later_growth)
+    for third in range(3)
+    for shift in range(-third, third + 1)
+    for later_growth in range(third - 2, 3 - third)
+]
 
 
 def brand_counts(labelled: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Listings and counterfeits per normalized brand that is long enough for two edits to be a resemblance."""
-    brands = labelled.select(normalize_name("brand_name").alias("brand"), LABEL)
-    counts = [F.expr("count(*) AS n_listings"), F.expr(f"sum({LABEL}) AS n_counterfeit")]
-    return brands.where(f"length(brand) >= {min_length}").groupBy("brand").agg(*counts)
+    brands = labelled.groupBy(normalize_name("brand_name").alias("brand"))
+    counts = brands.agg(F.expr("count(*) AS n_listings"), F.expr(f"sum({LABEL}) AS n_counterfeit"))
+    return counts.where(f"length(brand) >= {min_length}")
 
 
 def find_lookalikes(counts: DataFrame) -> DataFrame:
@@ -27,19 +42,44 @@ def find_lookalikes(counts: DataFrame) -> DataFrame:
 
     Of several, the one with the most listings wins, then the closest, then the first by code point.
     """
-    brands = spread(materialize(counts, "brands"))
-    short = brands.where(f"length(brand) <= {MAX_VARIANT_LENGTH}")
-    long = brands.where(f"length(brand) >= {MAX_VARIANT_LENGTH - 1}")
+    found = _rivals_by_thirds(materialize(counts, "brands"))
+    is_crowded = F.size("rivals") > MAX_RIVALS_PER_THIRD
+    crowded = found.where(is_crowded).select(*_OWN_COLUMNS).repartition(core_count(counts), "brand").distinct()
     return (
-        _rivals_by_deletion(short)
-        .unionByName(_rivals_by_thirds(long))
+        found.where(~is_crowded)
+        .select(*_OWN_COLUMNS, F.explode("rivals").alias("rival"))
+        .unionByName(_rivals_by_deletion(crowded))
         .where("-rival.rank > n_listings")
         .withColumn("distance", F.levenshtein("brand", "rival.brand", 2))
         .where("distance >= 0")
-        .groupBy("brand", "n_listings", "n_counterfeit")
+        .groupBy(*_OWN_COLUMNS)
         .agg(F.expr("min((rival.rank, distance, rival.brand)) AS best"))
-        .selectExpr("* EXCEPT (best)", "best.brand AS resembles", "best.distance", "-best.rank AS resembles_listings")
+        .selectExpr(*_OWN_COLUMNS, "best.brand AS resembles", "best.distance", "-best.rank AS resembles_listings")
+    )
+
+
+def _rivals_by_thirds(brands: DataFrame) -> DataFrame:
+    """Per brand and alignment, the ``rivals`` that have that third; one more than the maximum marks it as crowded."""
+    size = F.length("brand")
+    index = (
+        brands.where("n_listings > 1")
+        .withColumn("third", F.expr("explode(array(0, 1, 2))"))
+        .select(_third_key(size, F.lit(0)), F.expr(_RIVAL).alias("rival"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("rival")))
+        .where(F.col("place") <= MAX_RIVALS_PER_THIRD + 1)
+        .groupBy("key")
+        .agg(F.collect_list("rival").alias("rivals"))
     )
+    alignments = F.expr(f"inline(array({', '.join(map(str, _ALIGNMENTS))})) AS (third, shift, growth)")
+    key = _third_key(size - F.col("growth"), F.col("shift"))
+    probes = spread(brands).select("*", alignments).select(*_OWN_COLUMNS, key)
+    return lookup(probes, measured(index), "key", "inner", spread_by="brand")
+
+
+def _third_key(rival_size: Column, shift: Column) -> Column:
+    """Identifies the part of ``brand`` that lies ``shift`` places after a ``third`` of a rival of this size."""
+    start, end = F.floor(F.col("third") * rival_size / 3), F.floor((F.col("third") + 1) * rival_size / 3)
+    return F.xxhash64(rival_size, "third", F.substring("brand", 1 + start + shift, end - start)).alias("key")
 
 
 def _rivals_by_deletion(brands: DataFrame) -> DataFrame:
@@ -54,25 +94,9 @@ def _rivals_by_deletion(brands: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, greatest(later - 1, 0))) AS earlier")
         .selectExpr("*", f"{_without(_without('brand', 'later'), 'earlier')} AS rest")
     )
-    leaders = variants.where("n_listings > 1").groupBy("rest", "earlier", "later").agg(F.expr(f"min({_RIVAL}) AS rival"))
-    return variants.drop("earlier", "later").join(leaders.select("rest", "rival").hint("merge"), "rest").drop("rest")
-
-
-def _rivals_by_thirds(brands: DataFrame) -> DataFrame:
-    """Two edits leave one third of a brand intact, moved by two places at most (Li, Deng, Wang and Feng, 2011)."""
-    key = "xxhash64(size, third, substring(brand, 1 + third * (size DIV 3) + {shift}, size DIV 3))"
-    thirds = brands.selectExpr("*", "explode(array(0, 1, 2)) AS third")
-    rivals = (
-        thirds.where("n_listings > 1")
-        .withColumn("size", F.length("brand"))
-        .selectExpr(f"{key.format(shift=0)} AS key", f"{_RIVAL} AS rival")
-    )
-    probes = (
-        thirds.selectExpr("*", "explode(sequence(length(brand) - 2, length(brand) + 2)) AS size")
-        .selectExpr("*", "explode(sequence(-2, 2)) AS shift")
-        .selectExpr("brand", "n_listings", "n_counterfeit", f"{key.format(shift='shift')} AS key")
-    )
-    return probes.join(rivals.hint("merge"), "key").drop("key")
+    alignments = variants.where("n_listings > 1").groupBy("rest", "earlier", "later")
+    leaders = alignments.agg(F.expr(f"min({_RIVAL}) AS rival")).select("rest", "rival")
+    return variants.join(leaders.hint("merge"), "rest").select(*_OWN_COLUMNS, "rival")
 
 
 def _without(text: str, position: str) -> str:

@@ -42,7 +42,8 @@ def with_decisions(predictions: DataFrame) -> DataFrame:
         "threshold_class": logits.threshold_class(),
         "probability": logits.probability(),
     }
-    return predictions.withColumns({name: F.when(logits.is_finite("logit"), value) for name, value in decisions.items()})
+    is_finite = logits.is_finite("logit")
+    return predictions.withColumns({name: F.when(is_finite, value) for name, value in decisions.items()})
 
 
 def classification_scores(

@@ -6,11 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from fakesift.operators.moments import Moments, column_moments
-from fakesift.schema import numeric_columns, quoted
+from fakesift.schema import numeric_columns, quoted, replace_columns
 from fakesift.sources.frames import small_frame
 
 logger = logging.getLogger(__name__)
@@ -28,8 +27,10 @@ class StorageType(NamedTuple):
     high: float = float("inf")
 
 
-# Spark has no half-precision type, so such values are rounded to their 11 significant bits and held as floats.
-_HALF_SPACING = "pow(2, greatest(floor(log2(abs({0}))), -14) - 10)"
+# Spark has no half-precision type, so such values are rounded and held as floats. Normal ones keep 11 of a double's 53
+# bits, by Veltkamp's splitting (Dekker, 1971); subnormal ones are multiples of 2**-24.
+_SPLIT = "{0} * (pow(2, 42) + 1)"
+_NEAREST_HALF = f"IF(abs({{0}}) < pow(2, -14), rint({{0}} * pow(2, 24)) * pow(2, -24), {_SPLIT} - ({_SPLIT} - {{0}}))"
 _FLOAT32_MAX = float(np.finfo(np.float32).max)
 
 INTEGER_TYPES = (
@@ -39,7 +40,7 @@ INTEGER_TYPES = (
     StorageType("int64", 8, "bigint({0})"),
 )
 FLOAT_TYPES = (
-    StorageType("float16", 2, f"float(rint(nanvl({{0}}, NULL) / {_HALF_SPACING}) * {_HALF_SPACING})", -65504, 65504),
+    StorageType("float16", 2, f"float(nanvl({_NEAREST_HALF}, NULL))", -65504, 65504),
     StorageType("float32", 4, "float(nanvl({0}, NULL))", -_FLOAT32_MAX, _FLOAT32_MAX),
     StorageType("float64", 8, "double(nanvl({0}, NULL))"),
 )
@@ -64,10 +65,11 @@ class StoragePlan:
         return cls(moments, types)
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        """``frame`` with its numeric columns converted and everything else untouched."""
-        return frame.withColumns(
-            {name: F.expr(kind.conversion.format(quoted(name))) for name, kind in self.types.items()}
-        )
+        """``frame`` with its numeric columns converted and everything else untouched. The saving is logged."""
+        before, after = self.bytes_before_and_after()
+        saved = 100 * (before - after) / max(before, 1)
+        logger.info("Narrowed numeric columns from %d to %d bytes (%.1f%% saved)", before, after, saved)
+        return replace_columns(frame, {name: kind.conversion.format(quoted(name)) for name, kind in self.types.items()})
 
     def bytes_before_and_after(self) -> tuple[int, int]:
         """The size of the numeric columns at full width, and in their chosen types."""
@@ -86,12 +88,3 @@ class StoragePlan:
             "bytes_before bigint, bytes_after bigint, saved_percent double"
         )
         return small_frame(spark, rows, schema)
-
-
-def narrow(frame: DataFrame) -> DataFrame:
-    """``frame`` in its narrowest types. The saving is logged."""
-    plan = StoragePlan.fit(frame)
-    before, after = plan.bytes_before_and_after()
-    saved = 100 * (before - after) / max(before, 1)
-    logger.info("Narrowed numeric columns from %d to %d bytes (%.1f%% saved)", before, after, saved)
-    return plan.apply(frame)

@@ -5,18 +5,20 @@ every slice its starting offset, and a window inside the slice does the rest. Th
 of the work; they never change a result.
 """
 
-import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fakesift.operators.partitioning import lookup, measured
-
 # The rows that one window should sort. Slices grow beyond it only when there are MAX_SLICES of them.
-SLICE_ROWS = 250_000
+SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
+SLICE = "_slice"
+# Spark's own median holds all of a group's values in one task, so it is used only on tables up to this size.
+MAX_PLAIN_MEDIAN_ROWS = 500_000
 
 
 def slice_count(n_rows: int) -> int:
@@ -24,77 +26,81 @@ def slice_count(n_rows: int) -> int:
     return min(max(math.ceil(n_rows / SLICE_ROWS), 1), MAX_SLICES)
 
 
-def value_slices(frame: DataFrame, value: Column, n_rows: int | None = None) -> Column | None:
-    """A slice number that rises with ``value``, cut at its quantiles in ``frame``; ``None`` if one slice will do.
-
-    Equal values share a slice, so collapse them into one weighted row before taking running totals.
-    """
-    n_slices = slice_count(frame.count() if n_rows is None else n_rows)
-    if n_slices == 1:
-        return None
-    number = value.cast("double")
-    shares = _double_array([position / n_slices for position in range(1, n_slices)])
-    quantiles = frame.agg(F.percentile_approx(number, shares, max(4 * n_slices, 100))).first()[0]
-    cuts = sorted(set(quantiles or [0.0]))
-    cut_array = _double_array(cuts)
-    strides = F.array(*[F.lit(1 << power) for power in reversed(range(len(cuts).bit_length()))])
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cut_array, passed + stride - 1) < number, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), bisect)
-
-
-def hash_slices(hashed: Column, n_rows: int) -> Column | None:
-    """Like :func:`value_slices` for a uniform 64-bit hash, whose top bits cut it evenly without a pass over it."""
-    bits = (slice_count(n_rows) - 1).bit_length()
-    return F.shiftright(hashed, 64 - bits) if bits else None
-
-
-def running_totals(
-    frame: DataFrame, by: Sequence[str], order: Column, totals: Mapping[str, Column], slices: Column | None
-) -> DataFrame:
-    """Add, for each entry of ``totals``, its sum over the group's rows up to and including the current one.
-
-    ``order`` must be unique within a group, the ``by`` columns must not be null, and ``slices`` must come from
-    :func:`value_slices` or :func:`hash_slices` of ``order``.
-    """
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    if slices is None:
-        whole_group = Window.partitionBy(*by).orderBy(order).rowsBetween(*so_far)
-        return frame.withColumns({name: F.sum(term).over(whole_group) for name, term in totals.items()})
-
-    sliced = frame.withColumn("_slice", slices)
-    slice_key = [*by, "_slice"]
-    offset_of = {name: f"_before_{name}" for name in totals}
-    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*slice_key)
-        .agg(*[F.sum(term).alias(offset_of[name]) for name, term in totals.items()])
-        .withColumns({offset: F.zeroifnull(F.sum(offset).over(earlier_slices)) for offset in offset_of.values()})
-    )
-    own_slice = Window.partitionBy(*slice_key).orderBy(order).rowsBetween(*so_far)
-    running = {name: F.col(offset_of[name]) + F.sum(term).over(own_slice) for name, term in totals.items()}
-    return sliced.join(offsets, slice_key).withColumns(running).drop("_slice", *offset_of.values())
+@dataclass(frozen=True)
+class Ordering:
+    """A sort ``key``, and a function that adds a slice number rising with it; ``None`` where one slice will do."""
+
+    key: Column
+    with_slices: Callable[[DataFrame], DataFrame] | None = None
+
+    @classmethod
+    def by_value(cls, key: Column, frame: DataFrame, n_rows: int | None = None, min_slices: int = 1) -> "Ordering":
+        """Cut at the quantiles of a numeric ``key`` in ``frame``, which has at most ``n_rows`` rows if that is given.
+
+        Equal values share a slice, so collapse them into one weighted row before taking running totals.
+        """
+        n_slices = max(slice_count(frame.count() if n_rows is None else n_rows), min_slices)
+        if n_slices == 1:
+            return cls(key)
+        number = key.cast("double").alias("_number")
+        shares = [position / n_slices for position in range(1, n_slices)]
+        quantiles = frame.select(number).approxQuantile("_number", shares, 1 / (8 * n_slices))
+        splits = sorted({-math.inf, 0.0, *quantiles, math.inf})
+        buckets = Bucketizer(splits=splits, inputCol="_number", outputCol=SLICE)
+
+        def with_slices(rows: DataFrame) -> DataFrame:
+            # A slice number that cannot be null spares the join a filter that would compute it a second time.
+            sliced = buckets.transform(rows.select("*", number))
+            return sliced.withColumn(SLICE, F.expr(f"zeroifnull(int({SLICE}))")).drop("_number")
+
+        return cls(key, with_slices)
+
+    @classmethod
+    def by_hash(cls, key: Column, n_rows: int) -> "Ordering":
+        """Cut a uniform 64-bit ``key`` by its top bits, which is even without a pass over the rows."""
+        bits = (slice_count(n_rows) - 1).bit_length()
+        return cls(key, lambda rows: rows.withColumn(SLICE, F.shiftright(key, 64 - bits))) if bits else cls(key)
+
+    def running_totals(
+        self,
+        frame: DataFrame,
+        by: Sequence[str],
+        so_far: Mapping[str, Column],
+        overall: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Add sums over the group: of each ``so_far`` term through the current row, and of each ``overall`` term.
+
+        The key must be unique within a group, and the ``by`` columns must not be null.
+        """
+        overall = overall or {}
+        group, through_here = Window.partitionBy(*by), (Window.unboundedPreceding, Window.currentRow)
+        if self.with_slices is None:
+            in_group = group.orderBy(self.key).rowsBetween(*through_here)
+            running = {name: F.sum(term).over(in_group) for name, term in so_far.items()}
+            return frame.withColumns(running | {name: F.sum(term).over(group) for name, term in overall.items()})
+
+        sliced = self.with_slices(frame)
+        earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = (
+            sliced.groupBy(*by, SLICE)
+            .agg(*[F.sum(term).alias(name) for name, term in {**so_far, **overall}.items()])
+            .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_slices)) for name in so_far})
+            .withColumns({name: F.sum(name).over(group) for name in overall})
+        )
+        in_slice = Window.partitionBy(*by, SLICE).orderBy(self.key).rowsBetween(*through_here)
+        running = {name: F.col(name) + F.sum(term).over(in_slice) for name, term in so_far.items()}
+        return sliced.join(offsets, [*by, SLICE]).withColumns(running).drop(SLICE)
 
 
 def exact_medians(frame: DataFrame, key: str, value: str, n_rows: int | None = None) -> DataFrame:
     """``key`` and the ``median`` of its values; for an even count, the mean of the middle two.
 
-    Neither column may be missing. Spark's own median holds all of a group's values in one task, so it is used only
-    when the whole table is no larger than a slice.
+    Neither column may be missing. ``n_rows`` is an upper bound on the table's size, if one is known.
     """
-    slices = value_slices(frame, F.col(value), n_rows)
-    if slices is None:
+    n_rows = frame.count() if n_rows is None else n_rows
+    if n_rows <= MAX_PLAIN_MEDIAN_ROWS:
         return frame.groupBy(key).agg(F.median(value).alias("median"))
-    counts = frame.groupBy(key, value).agg(F.expr("count(*) AS _n"))
-    sizes = counts.groupBy(key).agg(F.expr("sum(_n) AS _size"))
-    ranked = running_totals(counts, [key], F.col(value), {"_through": F.col("_n")}, slices)
-    middle = lookup(ranked, measured(sizes), key, spread_by=value).where(
-        "_size BETWEEN 2 * (_through - _n) AND 2 * _through"
-    )
+    ordering, repeats = Ordering.by_value(F.col(value), frame, n_rows), F.col("count")
+    ranked = ordering.running_totals(frame.groupBy(key, value).count(), [key], {"_last": repeats}, {"_size": repeats})
+    middle = ranked.where("_size BETWEEN 2 * (_last - count) AND 2 * _last")
     return middle.groupBy(key).agg(F.avg(value).alias("median"))
-
-
-def _double_array(values: Sequence[float]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<double>")

@@ -5,20 +5,27 @@ from pyspark.sql import functions as F
 
 from fakesift.sources.scratch import materialize
 
-# A join key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 250_000
+# A join key gets one salt per this many rows, but no more than a few per shuffle partition.
+HOT_KEY_ROWS = 2_000
+SALTS_PER_PARTITION = 4
 # Bounds the broadcast list of hot keys. Any key beyond it holds under 1/100,000 of the rows and joins unsalted.
 MAX_HOT_KEYS = 100_000
 
 
+def core_count(frame: DataFrame) -> int:
+    """How many tasks the cluster behind ``frame`` runs at once."""
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's size estimate: the file size for a stored table, and a pessimistic one after filters and joins."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
+def fits_broadcast(frame: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether ``frame``, of ``n_bytes`` if that is known, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = estimated_bytes(frame) if n_bytes is None else n_bytes
+    return size <= _sql_settings(frame).autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -27,36 +34,65 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of an input of a few small files, ahead of costly per-row work.
+    """Give every core a share of an input of a few files, ahead of costly per-row work.
 
-    An input that already splits into enough tasks is returned as it is, so large tables are never shuffled for this.
+    A table that already splits into enough tasks is returned as it is, so large tables are never shuffled for this.
+    A stream is always spread, because any of its increments may be a single file.
     """
+    cores = core_count(frame)
     if frame.isStreaming:
-        return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+        return frame.repartition(cores)
     is_small = estimated_bytes(frame) < cores * _sql_settings(frame).filesMaxPartitionBytes()
     return frame.repartition(cores) if is_small and len(frame._jdf.inputFiles()) < cores else frame
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", spread_by: str = "id") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    spread_by: str = "id",
+    table_bytes: int | None = None,
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per ``key``.
 
-    A table that passes the size check is broadcast, and ``rows`` stay where they are. Otherwise both sides are
-    shuffled, and the rows of each hot key are salted by ``spread_by`` over as many tasks as they need.
+    A table that passes the size check is broadcast, and ``rows`` stay where they are. Give ``table_bytes`` for a
+    table whose size Spark cannot tell from its files.
+
+    Otherwise both sides are shuffled, and the rows of each hot key are salted by ``spread_by`` over many tasks. Hot
+    keys are found by a pass over the key column of ``rows``, or of a ``census`` that has the same keys for less work.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, table_bytes):
         return rows.join(F.broadcast(table), key, how)
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .agg(F.expr(f"ceil(count(*) / {HOT_KEY_ROWS}) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), key)
-        .limit(MAX_HOT_KEYS)
-    )
+    hot_keys = _hot_keys(rows if census is None else census, key)
+    if hot_keys is None:
+        return rows.join(table.hint("merge"), key, how)
     salts = F.expr("coalesce(_salts, 1)")
     salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = table.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def sharing_key(rows: DataFrame, others: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``. It may repeat any number of times on either side."""
+    return lookup(rows, measured(others.select(key).distinct()), key, "left_semi", spread_by=spread_by)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys that need more than one salt, with their number of ``_salts``; ``None`` if there are none."""
+    max_salts = SALTS_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
+    hottest = (
+        rows.groupBy(key)
+        .count()
+        .where(f"count > {HOT_KEY_ROWS}")
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select(key, F.expr(f"least(ceil(count / {HOT_KEY_ROWS}), {max_salts}) AS _salts"))
+    )
+    found = hottest.toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema)) if found.num_rows else None
 
 
 def _sql_settings(frame: DataFrame):

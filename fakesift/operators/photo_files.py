@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.functions.file_names import PHOTO_EXTENSION, has_photo_name, named_item, stem
-from fakesift.operators.partitioning import lookup
+from fakesift.operators.partitioning import lookup, measured, sharing_key
+from fakesift.schema import quoted
 
 logger = logging.getLogger(__name__)
 
@@ -30,8 +31,13 @@ def keep_photographed(listings: DataFrame, files: DataFrame, strict: bool = Fals
             raise FileNotFoundError("the photo folder is absent or empty")
         logger.warning("The photo folder is absent or empty; keeping every listing")
         return listings
-    items = files.select(named_item("file_name").alias("item_id")).distinct()
-    return lookup(listings, items, "item_id", how="left_semi").select(*listings.columns)
+    kept = lookup(listings, _items_with_a_file(files), "item_id", how="left_semi")
+    return kept.selectExpr(*map(quoted, listings.columns))
+
+
+def without_photo_file(listings: DataFrame, files: DataFrame) -> DataFrame:
+    """The listings whose product has no file at all, which no model will ever score."""
+    return lookup(listings, _items_with_a_file(files), "item_id", how="left_anti")
 
 
 def audit_photo_filter(listings: DataFrame, files: DataFrame) -> DataFrame:
@@ -63,11 +69,14 @@ def audit_photo_filter(listings: DataFrame, files: DataFrame) -> DataFrame:
 def files_of(listings: DataFrame, files: DataFrame) -> DataFrame:
     """The files that belong to ``listings``, so that a few listings do not have a whole folder decoded."""
     named = files.withColumn("item_id", named_item("file_name"))
-    items = listings.select("item_id").distinct()
-    return lookup(named, items, "item_id", how="left_semi", spread_by="file_name").drop("item_id")
+    return sharing_key(named, listings, "item_id", spread_by="file_name").drop("item_id")
 
 
 def item_photos(files: DataFrame) -> DataFrame:
-    """The files named exactly ``<item_id>.png``, with that ``item_id`` in place of the name. An item has one at most."""
+    """The files named exactly ``<item_id>.png``, at most one per item, with that ``item_id`` in place of the name."""
     named = files.where(F.endswith("file_name", F.lit(PHOTO_EXTENSION))).withColumn("item_id", named_item("file_name"))
     return named.where("item_id IS NOT NULL").drop("file_name")
+
+
+def _items_with_a_file(files: DataFrame) -> DataFrame:
+    return measured(files.select(named_item("file_name").alias("item_id")).distinct())

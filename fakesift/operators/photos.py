@@ -5,11 +5,14 @@ read, and only that result is joined to the listings (:func:`describe_photos`).
 as a full tensor, is built after the join (:func:`with_photo_bytes`), a few rows at a time.
 """
 
+import base64
 import hashlib
 import json
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +56,15 @@ class PhotoDescription:
         """The struct for each file of a binary column."""
         return F.arrow_udf(self.describe, self.schema)(file_bytes)
 
-    def of_absent_file(self) -> Column:
-        """The struct for a listing without a photo, as a constant."""
-        (values,) = self.describe(pa.nulls(1, pa.binary())).to_pylist()
-        return F.from_json(F.lit(json.dumps(values)), self.schema)
+    @cached_property
+    def of_black(self) -> pa.Array:
+        """The one struct that every listing without a photo gets. All photos' structs are as large as this one."""
+        return self.describe(pa.nulls(1, pa.binary()))
+
+    def black_literal(self) -> Column:
+        """:attr:`of_black` as a constant column."""
+        text = json.dumps(self.of_black[0].as_py(), default=lambda content: base64.b64encode(content).decode())
+        return F.from_json(F.lit(text), self.schema)
 
 
 def pixel_digest() -> PhotoDescription:
@@ -66,6 +74,7 @@ def pixel_digest() -> PhotoDescription:
     struct = pa.struct({**fields, "pixels_md5": pa.string()})
 
     def digest(is_ok: bool, pixels: np.ndarray) -> tuple:
+        pixels = np.ascontiguousarray(pixels)
         totals = np.einsum("hwc->c", pixels, dtype=np.int64).tolist()
         return is_ok, *pixels.shape[:2], *totals, hashlib.md5(pixels, usedforsecurity=False).hexdigest()
 
@@ -97,15 +106,26 @@ def grid_features(spec: TensorSpec = MODEL_INPUT, cells: int = GRID_CELLS) -> Ph
     return PhotoDescription("image_ok boolean, image_vector array<double>", pool_photos)
 
 
-def describe_photos(listings: DataFrame, files: DataFrame, description: PhotoDescription) -> DataFrame:
-    """Add the fields of ``description`` for each listing's photo, and its ``status``: ok, missing or unreadable.
+def thumbnails(side: int) -> PhotoDescription:
+    """``image_ok`` and ``thumbnail``: the photo resized to a square, as the bytes of its three channels in turn."""
+    struct = pa.struct({"image_ok": pa.bool_(), "thumbnail": pa.binary()})
 
-    The photo's ``file_bytes`` are added too. They pass through the join only if the caller goes on to use them.
-    """
-    described = spread(item_photos(files)).select("item_id", "file_bytes", description.of().alias("_photo"))
+    def shrink(pixels: np.ndarray) -> bytes:
+        return np.rint(tensors.resize(tensors.planes_of(pixels, np.float32), side)).astype(np.uint8).tobytes()
+
+    def shrink_photos(files: pa.Array) -> pa.Array:
+        return pa.array([(is_ok, shrink(pixels)) for is_ok, pixels in tensors.load(files)], struct)
+
+    return PhotoDescription("image_ok boolean, thumbnail binary", shrink_photos)
+
+
+def describe_photos(listings: DataFrame, files: DataFrame, description: PhotoDescription) -> DataFrame:
+    """Add the fields of ``description`` for each listing's photo, and its ``status``: ok, missing or unreadable."""
+    described = spread(item_photos(files)).select("item_id", description.of().alias("_photo"))
+    joined = lookup(listings, described, "item_id", table_bytes=files.count() * description.of_black.nbytes)
     status = "CASE WHEN _photo IS NULL THEN 'missing' WHEN _photo.image_ok THEN 'ok' ELSE 'unreadable' END"
-    completed = {"status": F.expr(status), "_photo": F.coalesce("_photo", description.of_absent_file())}
-    return lookup(listings, described, "item_id").withColumns(completed).select("*", "_photo.*").drop("_photo")
+    completed = {"status": F.expr(status), "_photo": F.coalesce("_photo", description.black_literal())}
+    return joined.withColumns(completed).selectExpr("* EXCEPT (_photo)", "_photo.*")
 
 
 def describe_readable_files(files: DataFrame, description: PhotoDescription) -> DataFrame:
@@ -128,7 +148,7 @@ def rgb_pixels(file_bytes: Column | str = "file_bytes") -> Column:
     def decode_photos(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         black = (False, PLACEHOLDER_SIDE, PLACEHOLDER_SIDE, bytes(3 * PLACEHOLDER_SIDE**2))
         for files in batches:
-            for chunk in tensors.in_chunks(tensors.load(files), TENSORS_PER_BATCH):
+            for chunk in batched(tensors.load(files), TENSORS_PER_BATCH):
                 rows = [(True, *pixels.shape[:2], pixels.tobytes()) if is_ok else black for is_ok, pixels in chunk]
                 yield pa.array(rows, struct)
 
@@ -141,7 +161,7 @@ def image_tensor(file_bytes: Column | str = "file_bytes", spec: TensorSpec = MOD
     @F.arrow_udf("array<float>")
     def build_tensors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for files in batches:
-            for chunk in tensors.in_chunks(tensors.load(files), TENSORS_PER_BATCH):
+            for chunk in batched(tensors.load(files), TENSORS_PER_BATCH):
                 yield from_matrix(np.stack([spec.tensor(pixels).ravel() for _, pixels in chunk]))
 
     return build_tensors(file_bytes)

@@ -5,22 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fakesift.operators.ordering import running_totals, value_slices
+from fakesift.operators.ordering import Ordering
 from fakesift.schema import LABEL
 
 
-def ranking_scores(predictions: DataFrame, by: Sequence[str], n_rows: int | None = None) -> DataFrame:
+def ranking_scores(predictions: DataFrame, by: Sequence[str], census: DataFrame | None = None) -> DataFrame:
     """Per group, the exact area under the ROC curve and the average precision; ties count half and whole.
 
     Both follow from running class counts over the distinct logits, highest first, so no pairs are formed and no
-    group is sorted in one task. ``n_rows`` is an upper bound on the table's size, if one is known.
+    group is sorted in one task. A ``census`` is a table with about the same logits that is cheaper to read.
     """
-    highest_first = -F.col("logit")
+    highest_first = Ordering.by_value(-F.col("logit"), predictions if census is None else census)
     levels = predictions.groupBy(*by, "logit").agg(
         F.expr(f"count_if({LABEL} = 1) AS counterfeit"), F.expr(f"count_if({LABEL} = 0) AS genuine")
     )
     totals = {"counterfeit_so_far": F.col("counterfeit"), "genuine_so_far": F.col("genuine")}
-    ranked = running_totals(levels, by, highest_first, totals, value_slices(predictions, highest_first, n_rows))
+    ranked = highest_first.running_totals(levels, by, totals)
     pairs_in_order = "sum(genuine * (counterfeit_so_far - counterfeit / 2))"
     precisions = "sum(counterfeit * (counterfeit_so_far / (counterfeit_so_far + genuine_so_far)))"
     return ranked.groupBy(*by).agg(

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fakesift.functions.logits import is_finite
-from fakesift.operators.ordering import running_totals, value_slices
+from fakesift.operators.ordering import Ordering
+from fakesift.operators.partitioning import lookup
 
 METRICS = ("loss", "accuracy", "precision", "recall", "f1")
 PHASES = ("train", "valid")
@@ -26,11 +27,22 @@ def latest_steps(log: DataFrame) -> DataFrame:
     )
 
 
+def collapse_other_series(log: DataFrame, is_wanted: str) -> DataFrame:
+    """Give all rows that fail ``is_wanted`` one blank series and step, as they only show that their epoch exists.
+
+    Each map task of :func:`latest_steps` then folds them into one row per epoch, so they are hardly shuffled at all.
+    """
+    blanks = {"phase": "''", "metric": "''", "step": "0"}
+    return log.withColumns({name: F.expr(f"IF({is_wanted}, {name}, {blank})") for name, blank in blanks.items()})
+
+
 def running_means(log: DataFrame) -> DataFrame:
     """For each step with a finite value, the weighted mean of its metric so far in its epoch and phase."""
     entries = latest_steps(log).where(is_finite("metric_value"))
-    totals = {"total_n": F.col("n"), "total": F.expr("metric_value * n")}
-    summed = running_totals(entries, SERIES, F.col("step"), totals, value_slices(log, F.col("step")))
+    # No series has more steps than lie between the lowest and the highest, however large the log is.
+    (longest_series,) = log.agg(F.expr("bigint(least(count(*), double(max(step)) - min(step) + 1))")).first()
+    by_step = Ordering.by_value(F.col("step"), log.select("step").distinct(), longest_series)
+    summed = by_step.running_totals(entries, SERIES, {"total_n": F.col("n"), "total": F.expr("metric_value * n")})
     return summed.selectExpr(*SERIES, "step", "total_n", "total / total_n AS running_mean")
 
 
@@ -62,12 +74,14 @@ def monitored_scores(log: DataFrame, settings: DataFrame) -> DataFrame:
     ``monitor_mode`` is ``off`` for a run that monitors nothing, or something it never logged. ``cost`` is the score
     signed so that lower is better. The run's ``early_stop`` and ``save_topk`` settings come along.
     """
-    series = "concat(metric, '/', phase)"
-    mode = f"CASE monitor WHEN concat('min ', {series}) THEN 1 WHEN concat('max ', {series}) THEN -1 END"
+    series = "concat(nullif(metric, ''), '/', phase)"
+    direction = f"CASE monitor WHEN concat('min ', {series}) THEN 1 WHEN concat('max ', {series}) THEN -1 END"
+    settings = settings.select("run_id", "monitor", "early_stop", "save_topk")
+    monitored = collapse_other_series(lookup(log, settings, "run_id", spread_by="step"), f"{direction} IS NOT NULL")
     epochs = (
-        epoch_means(log)
-        .join(settings.select("run_id", "monitor", "early_stop", "save_topk"), "run_id", "left")
-        .withColumn("direction", F.expr(mode))
+        epoch_means(monitored)
+        .join(settings, "run_id", "left")
+        .withColumn("direction", F.expr(direction))
         .groupBy("run_id", "epoch", "early_stop", "save_topk")
         .agg(F.expr("max(direction) AS direction"), F.expr("max(IF(direction IS NULL, NULL, mean)) AS score"))
     )
@@ -130,12 +144,13 @@ def validation_progress(log: DataFrame, patience: int = PATIENCE) -> DataFrame:
 def compare_settings(log: DataFrame, settings: DataFrame) -> DataFrame:
     """Per learning rate, weight decay and batch size: the mean and the lowest of its runs' best validation losses."""
     losses = epoch_means(log.where(IS_VALID_LOSS)).where("mean IS NOT NULL")
-    best_of_run = losses.groupBy("run_id").agg(F.expr("min((mean, run_id, epoch)) AS best"))
+    best = F.expr("min((mean AS best_loss, run_id AS best_run_id, epoch AS best_epoch)) AS best")
+    best_of_run = losses.groupBy("run_id").agg(best)
     return (
         best_of_run.join(settings, "run_id")
         .groupBy("learning_rate", F.expr("coalesce(nanvl(weight_decay, NULL), 0) AS weight_decay"), "batch_size")
-        .agg(F.expr("count(*) AS n_runs"), F.expr("avg(best.mean) AS mean_best_loss"), F.expr("min(best) AS best"))
-        .selectExpr("* EXCEPT (best)", "best.mean AS best_loss", "best.run_id AS best_run_id", "best.epoch AS best_epoch")
+        .agg(F.expr("count(*) AS n_runs"), F.expr("avg(best.best_loss) AS mean_best_loss"), F.expr("min(best) AS best"))
+        .selectExpr("* EXCEPT (best)", "best.*")
     )
 
 

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fakesift.functions.chance import DEFAULT_SEED, seeded_hash
-from fakesift.operators import ordering
+from fakesift.operators.ordering import Ordering, slice_count
+from fakesift.operators.partitioning import core_count
 from fakesift.schema import LABEL
 from fakesift.sources.frames import fetch_small
+from fakesift.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
 TRAIN, VALID = "train", "valid"
+IS_TRAIN, IS_VALID = f"split = '{TRAIN}'", f"split = '{VALID}'"
 VALID_SHARE = 0.1
 BATCH_SIZE = 64
 MAX_LABELS = 100
@@ -39,11 +42,11 @@ class StratifiedSplit:
         """Find the cut-offs that hold out exactly ``ceil(valid_share * N)`` rows, whose ids must be unique."""
         if not 0 <= valid_share <= 1:
             raise ValueError(f"the validation share must lie between 0 and 1, not {valid_share}")
-        draws = labelled.select(LABEL, _draw(seed).alias("draw"))
-        counted = fetch_small(draws.groupBy(LABEL).count(), MAX_LABELS, "the set of labels").to_pylist()
-        sizes = {row[LABEL]: row["count"] for row in counted}
-        quotas = validation_quotas(sizes, valid_share)
-        cutoffs = _draws_at_ranks(draws, {label: quota for label, quota in quotas.items() if quota}, sizes)
+        with cached(labelled.select(LABEL, _draw(seed).alias("draw"))) as draws:
+            counted = fetch_small(draws.groupBy(LABEL).count(), MAX_LABELS, "the set of labels").to_pylist()
+            sizes = {row[LABEL]: row["count"] for row in counted}
+            quotas = validation_quotas(sizes, valid_share)
+            cutoffs = _draws_at_ranks(draws, {label: quota for label, quota in quotas.items() if quota}, sizes)
         n_valid = sum(quotas.values())
         n_train = sum(sizes.values()) - n_valid
         logger.info("Split into %d training and %d validation listings", n_train, n_valid)
@@ -67,21 +70,21 @@ def validation_quotas(sizes: dict[int, int], valid_share: float) -> dict[int, in
 
 def ordered_batches(frame: DataFrame, batch_size: int = BATCH_SIZE, n_rows: int | None = None) -> DataFrame:
     """Add ``epoch`` 0, ``row_no`` and ``batch_no`` in the order of the unique ``id``, as evaluation reads rows."""
-    slices = ordering.value_slices(frame, F.col("id"), n_rows)
-    return _batched(frame.withColumn("epoch", F.lit(0)), F.col("id"), slices, batch_size)
+    # The whole table is one group here, so every core gets a slice however small it is.
+    by_id = Ordering.by_value(F.col("id"), frame, n_rows, min_slices=core_count(frame))
+    return _batched(frame.withColumn("epoch", F.lit(0)), by_id, batch_size)
 
 
 def shuffled_batches(
     frame: DataFrame, epochs: int, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED, n_rows: int | None = None
 ) -> DataFrame:
     """One row per input row and ``epoch`` from 1, with ``row_no`` and ``batch_no`` in that epoch's own random order."""
-    order = seeded_hash(seed, "shuffle", "epoch", "id")
-    slices = ordering.hash_slices(order, frame.count() if n_rows is None else n_rows)
-    return _batched(frame.withColumn("epoch", F.expr(f"explode(sequence(1, {epochs}))")), order, slices, batch_size)
+    order = Ordering.by_hash(seeded_hash(seed, "shuffle", "epoch", "id"), frame.count() if n_rows is None else n_rows)
+    return _batched(frame.withColumn("epoch", F.expr(f"explode(sequence(1, {epochs}))")), order, batch_size)
 
 
-def _batched(frame: DataFrame, order: Column, slices: Column | None, batch_size: int) -> DataFrame:
-    ranked = ordering.running_totals(frame, ["epoch"], order, {"_place": F.lit(1)}, slices)
+def _batched(frame: DataFrame, order: Ordering, batch_size: int) -> DataFrame:
+    ranked = order.running_totals(frame, ["epoch"], {"_place": F.lit(1)})
     return ranked.selectExpr("* EXCEPT (_place)", "_place - 1 AS row_no", f"(_place - 1) DIV {batch_size} AS batch_no")
 
 
@@ -103,7 +106,7 @@ def _draws_at_ranks(draws: DataFrame, ranks: dict[int, int], sizes: dict[int, in
     if not ranks:
         return {}
     ranks, sizes, shift = dict(ranks), dict(sizes), 64
-    while max(sizes.values()) > ordering.SLICE_ROWS and shift > 0:
+    while slice_count(max(sizes.values())) > 1 and shift > 0:
         shift = max(shift - _BITS_PER_PASS, 0)
         bucket = F.shiftright("draw", shift)
         chosen, sizes = {}, {}

@@ -45,6 +45,8 @@ class SubwordTokenizer:
     @property
     def embeddings(self) -> np.ndarray:
         """One embedding per piece, in the order of :attr:`token_ids`."""
+        if "embedding" not in self._table.column_names:
+            raise ValueError("the subword vocabulary has no embeddings, so texts need a pretrained encoder")
         column = self._table["embedding"].combine_chunks()
         return arrays.to_matrix(column, len(column[0]))
 

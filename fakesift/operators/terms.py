@@ -35,9 +35,8 @@ def lemma_table(counts: DataFrame, stop_words: DataFrame, word_parses: DataFrame
     return (
         totals.join(stop_words.selectExpr("word AS token"), "token", "left_anti")
         .join(likeliest_lemmas(word_parses), "token", "left")
-        .selectExpr(
-            "token", "coalesce(lemma, token) AS lemma", "lemma IS NOT NULL AS in_dictionary", "occurrences", "n_listings"
-        )
+        .withColumns({"lemma": F.coalesce("lemma", "token"), "in_dictionary": F.isnotnull("lemma")})
+        .select("token", "lemma", "in_dictionary", "occurrences", "n_listings")
     )
 
 

@@ -1,5 +1,6 @@
 """Where a job's inputs lie."""
 
+import logging
 import posixpath
 from functools import cached_property
 
@@ -10,8 +11,11 @@ from fakesift.operators.cleaning import TextCleaner
 from fakesift.operators.subwords import SubwordTokenizer
 from fakesift.operators.validation import typed_or_fail
 from fakesift.schema import LISTING_TYPES, TABLE_SCHEMAS
-from fakesift.sources import csv_files
+from fakesift.sources import csv_files, word_lists
 from fakesift.sources.photo_folders import read_photo_folder
+from fakesift.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 INPUT_NAMES = ("train_listings", "test_listings", "train_photos", "test_photos", "exports", *TABLE_SCHEMAS)
 
@@ -21,7 +25,10 @@ class Catalog:
 
     ``train_listings`` and ``test_listings`` may be located at CSV files (a path ending in ``.csv``).
     ``train_photos`` and ``test_photos`` name plain photo folders to use in place of the ``image_files`` table, and
-    ``exports`` names a folder of CSV files to use in place of the ``listing_files`` table.
+    ``exports`` names a folder of CSV files to use in place of the ``listing_files`` table. ``subword_vocab`` may be
+    located at a pretrained model's ``vocab.txt`` or ``tokenizer.json``.
+
+    A catalog serves one job: it loads the listings and the language resources once and keeps them for all steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **locations: str):
@@ -31,14 +38,13 @@ class Catalog:
         self.spark = spark
         self._folder = folder
         self._locations = locations
+        self._listings: dict[str, DataFrame] = {}
 
     def location(self, name: str) -> str:
         """The path of the input called ``name``."""
-        if name in self._locations:
-            return self._locations[name]
-        if self._folder is None:
+        if not self._is_given(name):
             raise ValueError(f"no location is given for {name}")
-        return posixpath.join(self._folder, f"{name}.parquet")
+        return self._locations.get(name) or posixpath.join(self._folder, f"{name}.parquet")
 
     def table(self, name: str, streaming: bool = False) -> DataFrame:
         """A Parquet table with its declared schema, whole or as a stream of its files."""
@@ -51,11 +57,9 @@ class Catalog:
 
     def listings(self, side: str) -> DataFrame:
         """The ``train`` or ``test`` listings with the columns they really have, so that absent ones are noticed."""
-        path = self.location(f"{side}_listings")
-        if not path.rstrip("/").endswith(".csv"):
-            return self.spark.read.parquet(path)
-        types = {name: LISTING_TYPES.get(name, "string") for name in csv_files.header_names(self.spark, path)}
-        return typed_or_fail(csv_files.records_from_folder(self.spark, path, len(types)), types)
+        if side not in self._listings:
+            self._listings[side] = self._read_listings(self.location(f"{side}_listings"))
+        return self._listings[side]
 
     def photos(self, side: str, streaming: bool = False) -> DataFrame:
         """The files of the ``train`` or ``test`` photo folder."""
@@ -71,10 +75,29 @@ class Catalog:
 
     @cached_property
     def cleaner(self) -> TextCleaner:
-        """The text cleaner for the stop words and the dictionary, loaded once for all steps of a job."""
-        return TextCleaner(self.table("stop_words"), self.table("word_parses"))
+        """The text cleaner. Spark's own stop words stand in if none are located, and a dictionary is optional."""
+        has_stop_words = self._is_given("stop_words")
+        stop_words = self.table("stop_words") if has_stop_words else word_lists.default_stop_words(self.spark)
+        if self._is_given("word_parses"):
+            return TextCleaner(stop_words, self.table("word_parses"))
+        logger.warning("No dictionary is given, so words are not reduced to their lemmas")
+        return TextCleaner(stop_words)
 
     @cached_property
     def tokenizer(self) -> SubwordTokenizer:
-        """The tokenizer for the subword vocabulary, loaded once for all steps of a job."""
+        """The tokenizer for the subword vocabulary."""
+        path = self.location("subword_vocab")
+        if path.endswith(word_lists.VOCABULARY_EXTENSIONS):
+            return SubwordTokenizer(word_lists.read_vocabulary_file(self.spark, path))
         return SubwordTokenizer(self.table("subword_vocab"))
+
+    def _is_given(self, name: str) -> bool:
+        return name in self._locations or self._folder is not None
+
+    def _read_listings(self, path: str) -> DataFrame:
+        if not path.rstrip("/").endswith(".csv"):
+            return self.spark.read.parquet(path)
+        # Jobs pass over the listings several times, so CSV is parsed once and stored in columns.
+        types = {name: LISTING_TYPES.get(name, "string") for name in csv_files.header_names(self.spark, path)}
+        records = csv_files.records_from_folder(self.spark, path, len(types))
+        return materialize(typed_or_fail(records, types), "listings")

@@ -20,5 +20,5 @@ def embed_texts(catalog: Catalog, model_path: str, side: str = "train") -> DataF
 def embed_photos(catalog: Catalog, model_path: str, side: str = "train") -> DataFrame:
     """``id``, ``image_ok`` and ``embedding``: the network's pooled output, computed once per photo file."""
     description = pooled_image_features(load_onnx(catalog.spark, model_path))
-    listings = catalog.listings(side).select("id", "item_id")
-    return describe_photos(listings, catalog.photos(side), description).select("id", "image_ok", "embedding")
+    described = describe_photos(catalog.listings(side).select("id", "item_id"), catalog.photos(side), description)
+    return described.selectExpr("id", "image_ok", "image_vector AS embedding")

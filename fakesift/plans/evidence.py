@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from fakesift.functions.signals import KEYWORDS
 from fakesift.operators.encoding import TargetEncoder, listing_keys, smoothed_rate
-from fakesift.operators.features import PRICE_RATIO, category_medians, derive_row_features, with_price_ratio
+from fakesift.operators.features import PRICE_RATIO, derive_row_features
 from fakesift.operators.moments import column_at_position, stacked_values
 from fakesift.operators.partitioning import spread
 from fakesift.operators.photo_files import keep_photographed
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.preprocessing import prepare_side
+from fakesift.plans.preprocessing import derived_features_of, photographed
 from fakesift.schema import LABEL
 
 SIGNALS = ("brand_in_name_score", *KEYWORDS, "has_fake_returns")
@@ -23,8 +23,7 @@ def listing_evidence(catalog: Catalog, state: str) -> DataFrame:
     """
     seller = {"seller": listing_keys()["seller"]}
     encoder = TargetEncoder.fit(keep_photographed(catalog.listings("train"), catalog.photos("train")), state, seller)
-    prepared = prepare_side(catalog, "test")
-    evidence = encoder.transform(with_price_ratio(prepared, category_medians(prepared)), seller)
+    evidence = encoder.transform(derived_features_of(catalog, "test"), seller)
     return evidence.select("id", PRICE_RATIO, *SIGNALS, "seller_te")
 
 
@@ -41,14 +40,14 @@ def seller_risks(catalog: Catalog) -> DataFrame:
         "n_fake_returns": "has_fake_returns = 1",
     }
     counts = both.groupBy("seller").agg(*[F.expr(f"count_if({test}) AS {n}") for n, test in (history | signs).items()])
-    rate = smoothed_rate("n_counterfeit", "n_labelled", labelled.agg(F.avg(LABEL)).scalar())
-    return counts.select("seller", *history, rate.alias("seller_te"), *signs)
+    rate = smoothed_rate("n_counterfeit", "n_labelled", "prior").alias("seller_te")
+    return counts.withColumn("prior", labelled.agg(F.avg(LABEL)).scalar()).select("seller", *history, rate, *signs)
 
 
-def signal_lifts(prepared: DataFrame) -> DataFrame:
-    """Per signal and value in prepared labelled listings: the counterfeit rate, and its ratio to the overall rate."""
+def signal_lifts(catalog: Catalog) -> DataFrame:
+    """Per signal and value: the counterfeit rate of labelled listings with a photo, and its lift over their mean."""
     counts = (
-        stacked_values(prepared, SIGNALS, LABEL)
+        stacked_values(derive_row_features(photographed(catalog, "train"), catalog.cleaner), SIGNALS, LABEL)
         .groupBy(column_at_position(SIGNALS).alias("signal_name"), F.expr("value AS signal_value"))
         .agg(F.expr("count(*) AS n_listings"), F.expr(f"sum({LABEL}) AS n_counterfeit"))
     )

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from fakesift.functions import logits
 from fakesift.models.bag_of_words import fit_text_model, listing_terms, text_probabilities
-from fakesift.models.checkpoints import Checkpoint, RunFolder
+from fakesift.models.checkpoints import RunFolder
 from fakesift.models.config import TrainingConfig
 from fakesift.models.linear import LinearModel, fit_logistic
 from fakesift.models.neural import NetworkTrainer
 from fakesift.operators.partitioning import spread
 from fakesift.operators.ranking import ranking_scores
-from fakesift.operators.splitting import StratifiedSplit
+from fakesift.operators.splitting import IS_TRAIN, IS_VALID, StratifiedSplit
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.preprocessing import Preprocessor, labelled_features, prepare_side
-from fakesift.plans.samples import FeatureFusion
-from fakesift.plans.training import DEFAULT_CONFIG, IS_TRAIN, IS_VALID, Classifier, split_examples
+from fakesift.plans.fusion import FeatureFusion
+from fakesift.plans.preprocessing import Preprocessor, features_of, labelled_features
+from fakesift.plans.scoring import Scorer
+from fakesift.plans.training import split_examples
 from fakesift.schema import LABEL
 from fakesift.sources import storage
 from fakesift.sources.frames import small_frame
@@ -36,33 +37,31 @@ TABULAR_NETWORK = TrainingConfig(
 
 def logistic_baseline(catalog: Catalog, folder: str, penalty: float = PENALTY) -> DataFrame:
     """Fit and save a linear model of the tabular features, and give each unlabelled listing its ``probability``."""
-    spark, fusion = catalog.spark, FeatureFusion(None, ["tabular"])
+    spark, fusion = catalog.spark, FeatureFusion(catalog, TrainingConfig(modalities=("tabular",)))
     state, model_path = f"{folder}/preprocessor", f"{folder}/model.json"
-    features = labelled_features(catalog, state)
-    examples = materialize(fusion.transform(features, catalog.photos("train"), LABEL), "examples")
+    examples = fusion.transform(labelled_features(catalog, state), catalog.photos("train"), LABEL)
     if examples.agg(F.expr(f"max({LABEL}) - min({LABEL})")).first()[0] != 1:
         logger.warning("Training lacks one of the two labels, so there is no model to score with")
         return small_frame(spark, [], "id bigint, probability double")
     (model,) = fit_logistic(examples, fusion.width, [(range(fusion.width), penalty)])
     model.save(spark, model_path)
 
-    preprocessor, model = Preprocessor.load(spark, state), LinearModel.load(spark, model_path)
-    features = preprocessor.transform(prepare_side(catalog, "test"), own_medians=True)
+    features, model = features_of(catalog, "test", Preprocessor.load(spark, state)), LinearModel.load(spark, model_path)
     scored = fusion.transform(features, catalog.photos("test"), "id").withColumn("logit", model.logit())
     return scored.select("id", logits.probability().alias("probability"))
 
 
 def tabular_network(catalog: Catalog, folder: str, config: TrainingConfig = TABULAR_NETWORK) -> DataFrame:
     """Train a network for a fixed number of epochs, never looking at the held-out listings, and score those."""
-    spark, run, classifier = catalog.spark, RunFolder(catalog.spark, folder), Classifier(catalog, config)
-    examples = split_examples(catalog, run, classifier, config)
-    with NetworkTrainer(classifier.network, examples.where(IS_TRAIN), classifier.inputs, config) as trainer:
+    run, fusion = RunFolder(catalog.spark, folder), FeatureFusion(catalog, config)
+    examples = split_examples(catalog, run, fusion)
+    with NetworkTrainer(fusion.network(), examples, fusion.inputs, config) as trainer:
         checkpoint = trainer.untrained()
         for epoch in range(1, config.epochs + 1):
             checkpoint = trainer.train_epoch(checkpoint, epoch)
-    storage.write_bytes(spark, run.best, checkpoint.to_bytes())
-    scored = examples.where(IS_VALID).select("id", LABEL, classifier.logit(Checkpoint.load(spark, run.best)))
-    return scored.select("id", LABEL, logits.probability().alias("probability"))
+    storage.write_bytes(catalog.spark, run.best, checkpoint.to_bytes())
+    scored = Scorer.from_run(catalog, folder).verdicts(examples.where(IS_VALID), "id", LABEL)
+    return scored.select("id", LABEL, "probability")
 
 
 def text_baseline(catalog: Catalog, folder: str) -> DataFrame:
@@ -78,8 +77,8 @@ def text_baseline(catalog: Catalog, folder: str) -> DataFrame:
 
 def compare_modalities(catalog: Catalog, folder: str, penalty: float = PENALTY) -> DataFrame:
     """Held-out probabilities of a linear model per modality and of one on all. Loss and ROC area are reported."""
-    fusion = FeatureFusion(catalog.tokenizer)
-    examples = split_examples(catalog, RunFolder(catalog.spark, folder), fusion, DEFAULT_CONFIG)
+    fusion = FeatureFusion(catalog)
+    examples = split_examples(catalog, RunFolder(catalog.spark, folder), fusion)
     inputs = {**fusion.positions, "fused": range(fusion.width)}
     models = fit_logistic(examples.where(IS_TRAIN), fusion.width, [(used, penalty) for used in inputs.values()])
     scored = _held_out_logits(examples, "modality", dict(zip(inputs, models, strict=True)))
@@ -94,8 +93,8 @@ def compare_modalities(catalog: Catalog, folder: str, penalty: float = PENALTY)
 
 def sweep_penalties(catalog: Catalog, folder: str, penalties: Sequence[float] = PENALTIES) -> DataFrame:
     """Held-out logits of a fused linear model per penalty. The one with the lowest validation loss is saved."""
-    spark, run, fusion = catalog.spark, RunFolder(catalog.spark, folder), FeatureFusion(catalog.tokenizer)
-    examples = split_examples(catalog, run, fusion, DEFAULT_CONFIG)
+    spark, run, fusion = catalog.spark, RunFolder(catalog.spark, folder), FeatureFusion(catalog)
+    examples = split_examples(catalog, run, fusion)
     fitted = fit_logistic(examples.where(IS_TRAIN), fusion.width, [(range(fusion.width), value) for value in penalties])
     models = {float(model.penalty): model for model in fitted}
     scored = _held_out_logits(examples, "penalty", models)
@@ -103,7 +102,7 @@ def sweep_penalties(catalog: Catalog, folder: str, penalties: Sequence[float] =
     losses = _mean_losses(scored, "penalty")
     best = min(losses, key=lambda penalty: (losses[penalty], -penalty))
     models[best].save(spark, f"{folder}/model.json")
-    split = {name: getattr(DEFAULT_CONFIG, name) for name in ("seed", "valid_share", "modalities")}
+    split = {name: getattr(fusion.config, name) for name in ("seed", "valid_share", "modalities")}
     storage.write_json(spark, run.config, {**split, "penalty": best, "valid_loss": losses[best]})
     loss_of = F.create_map(*[F.lit(number) for pair in losses.items() for number in pair])
     return scored.withColumns({"valid_loss": loss_of[F.col("penalty")], "is_best": F.col("penalty") == best})

@@ -1,5 +1,7 @@
 """Bringing listings into stored tables: CSV exports, the feed of edits, and statistics that follow new exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ class ListingTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{ddl(UNLABELLED_TYPES)}, update_id bigint, updated_at timestamp, was_loaded boolean"
-        self._table = MergeTable(spark, path, schema, lambda rows: newest_versions(rows, was_loaded=F.max("was_loaded")))
+        self._table = MergeTable(spark, path, schema, partial(newest_versions, was_loaded=F.max("was_loaded")))
 
     def load(self, listings: DataFrame) -> None:
         """Store the listings that predate the feed. Any update is newer than these."""

@@ -7,20 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fakesift.operators.cleaning import TextCleaner
 from fakesift.operators.encoding import ENCODED_COLUMNS, TargetEncoder
-from fakesift.operators.features import (
-    DERIVED_FEATURES,
-    MEDIANS_SCHEMA,
-    category_medians,
-    derive_row_features,
-    with_price_ratio,
-)
-from fakesift.operators.narrowing import narrow
+from fakesift.operators.features import DERIVED_FEATURES, MEDIANS_SCHEMA, category_medians, derive_features
+from fakesift.operators.narrowing import StoragePlan
 from fakesift.operators.partitioning import spread
 from fakesift.operators.photo_files import keep_photographed
 from fakesift.operators.scaling import Scaler, scaled_name
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.ingestion import ingest_exports
-from fakesift.schema import LABEL, LISTING_TYPES, MEASURES, UNLABELLED_TYPES, require_columns
+from fakesift.schema import CATEGORY, LABEL, LISTING_TYPES, MEASURES, PRICE, UNLABELLED_TYPES, require_columns
 from fakesift.sources.csv_files import write_csv
 from fakesift.sources.scratch import materialize, store_table
 
@@ -28,85 +22,117 @@ logger = logging.getLogger(__name__)
 
 NUMERIC_FEATURES = (*MEASURES, *DERIVED_FEATURES)
 TABULAR_FEATURES = (*map(scaled_name, NUMERIC_FEATURES), *ENCODED_COLUMNS)
-CLEANED_TEXTS = ("name_rus", "description")
 _PASSED_THROUGH = ("id", "name_rus", "item_id", LABEL, "description")
 
 
+@dataclass(frozen=True)
+class KeyStatistics:
+    """What training knows per category, brand and seller: median prices and counterfeit rates."""
+
+    medians: DataFrame
+    encoder: TargetEncoder
+
+    @classmethod
+    def fit(cls, labelled: DataFrame, path: str, training_rows: str = "true") -> "KeyStatistics":
+        """Fit and save to ``path``. Rates come from the ``training_rows``; medians use no label and see all rows."""
+        medians = store_table(category_medians(labelled), f"{path}/medians")
+        return cls(medians, TargetEncoder.fit(labelled.where(training_rows), path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KeyStatistics":
+        """The statistics saved at ``path``, on their own or as part of a :class:`Preprocessor`."""
+        encoder = TargetEncoder.load(spark, path)
+        return cls(spark.read.schema(MEDIANS_SCHEMA).parquet(f"{path}/medians"), encoder)
+
+    def transform(self, listings: DataFrame, cleaner: TextCleaner, medians: DataFrame | None = None) -> DataFrame:
+        """Raw ``listings`` filled and cleaned, with their derived features and encodings; nothing is scaled."""
+        return self.encoder.transform(derive_features(listings, cleaner, self.medians if medians is None else medians))
+
+
 @dataclass(frozen=True)
 class Preprocessor:
-    """What training fixes for all later listings: the scaler, the target encoder and the category median prices."""
+    """Everything that training fixes for all later listings."""
 
+    statistics: KeyStatistics
     scaler: Scaler
-    encoder: TargetEncoder
-    medians: DataFrame
 
     @classmethod
-    def fit(cls, prepared: DataFrame, path: str, training_rows: str = "true") -> "Preprocessor":
-        """Fit on stored :func:`prepare` output, save to ``path``, and return what was saved.
+    def fit(cls, labelled: DataFrame, cleaner: TextCleaner, path: str) -> "Preprocessor":
+        """Fit on raw labelled listings, save to ``path``, and return what was saved."""
+        derived = derive_features(labelled, cleaner, _fit_on_key_columns(labelled, path).medians)
+        Scaler.fit(derived, NUMERIC_FEATURES).save(labelled.sparkSession, path)
+        return cls.load(labelled.sparkSession, path)
+
+    @staticmethod
+    def fit_transform(labelled: DataFrame, cleaner: TextCleaner, path: str, training_rows: str = "true") -> DataFrame:
+        """Fit on the ``training_rows``, save to ``path``, and return the features of all rows.
 
-        Scaler and encoder see only the rows for which ``training_rows`` holds. The medians use no label and see all.
+        The rows are stored just before scaling, so their texts are cleaned and their keys looked up only once.
         """
-        spark = prepared.sparkSession
-        medians = store_table(category_medians(prepared), f"{path}/medians")
-        TargetEncoder.fit(prepared.where(training_rows), path)
-        Scaler.fit(with_price_ratio(prepared.where(training_rows), medians), NUMERIC_FEATURES).save(spark, path)
-        return cls.load(spark, path)
+        statistics = _fit_on_key_columns(labelled, path, training_rows)
+        unscaled = materialize(statistics.transform(labelled, cleaner), "unscaled")
+        scaler = Scaler.fit(unscaled.where(training_rows), NUMERIC_FEATURES)
+        scaler.save(labelled.sparkSession, path)
+        return scaler.transform(unscaled)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
         """The preprocessor saved at ``path``. Fails if there is none."""
-        scaler, encoder = Scaler.load(spark, path), TargetEncoder.load(spark, path)
-        return cls(scaler, encoder, spark.read.schema(MEDIANS_SCHEMA).parquet(f"{path}/medians"))
+        return cls(scaler=Scaler.load(spark, path), statistics=KeyStatistics.load(spark, path))
 
-    def transform(self, prepared: DataFrame, own_medians: bool = False) -> DataFrame:
-        """Add the scaled and encoded features to :func:`prepare` output.
+    def transform(self, listings: DataFrame, cleaner: TextCleaner, medians: DataFrame | None = None) -> DataFrame:
+        """The features of raw ``listings``. Prices are compared with ``medians``, by default those of training."""
+        return self.scaler.transform(self.statistics.transform(listings, cleaner, medians))
 
-        With ``own_medians``, prices are compared within ``prepared`` and not with training, which suits a whole
-        table from a later time. A stream has no whole, and keeps the frozen medians.
-        """
-        priced = with_price_ratio(prepared, category_medians(prepared) if own_medians else self.medians)
-        return self.scaler.transform(self.encoder.transform(priced))
 
+def photographed(catalog: Catalog, side: str) -> DataFrame:
+    """The catalog's ``train`` or ``test`` listings that have a file in the matching photo folder."""
+    listings = catalog.listings(side)
+    require_columns(listings, LISTING_TYPES if side == "train" else UNLABELLED_TYPES, f"{side}_listings")
+    return keep_photographed(spread(listings), catalog.photos(side))
 
-def prepare(listings: DataFrame, photos: DataFrame, cleaner: TextCleaner) -> DataFrame:
-    """Keep the listings that have a photo file; fill and clean them, and derive their own features."""
-    return derive_row_features(keep_photographed(spread(listings), photos), cleaner)
 
+def with_own_medians(catalog: Catalog, side: str) -> tuple[DataFrame, DataFrame]:
+    """The :func:`photographed` listings and their own category medians.
 
-def prepare_side(catalog: Catalog, side: str) -> DataFrame:
-    """:func:`prepare` the catalog's ``train`` or ``test`` listings with the matching photo folder."""
-    listings = catalog.listings(side)
-    require_columns(listings, LISTING_TYPES if side == "train" else UNLABELLED_TYPES, f"{side}_listings")
-    return prepare(listings, catalog.photos(side), catalog.cleaner)
+    Prices drift, so a whole table from a later time is compared with itself. A stream has no whole, and keeps the
+    medians of training.
+    """
+    listings = photographed(catalog, side)
+    return listings, category_medians(listings, n_rows=catalog.listings(side).count())
+
+
+def derived_features_of(catalog: Catalog, side: str) -> DataFrame:
+    """The :func:`photographed` listings with every feature that needs no fitted state."""
+    listings, medians = with_own_medians(catalog, side)
+    return derive_features(listings, catalog.cleaner, medians)
 
 
-def feature_table(transformed: DataFrame) -> DataFrame:
-    """The keys, cleaned texts and model features of :meth:`Preprocessor.transform` output."""
-    present = set(transformed.columns)
-    return transformed.selectExpr(*[name for name in _PASSED_THROUGH if name in present], *TABULAR_FEATURES)
+def features_of(catalog: Catalog, side: str, preprocessor: Preprocessor) -> DataFrame:
+    """The :func:`photographed` listings with all their features under a saved ``preprocessor``."""
+    listings, medians = with_own_medians(catalog, side)
+    return preprocessor.transform(listings, catalog.cleaner, medians)
 
 
 def fit_preprocessor(catalog: Catalog, state: str) -> Preprocessor:
     """Fit and save the preprocessor alone, for jobs that need no training features."""
-    return Preprocessor.fit(materialize(prepare_side(catalog, "train").drop(*CLEANED_TEXTS), "prepared"), state)
+    return Preprocessor.fit(photographed(catalog, "train"), catalog.cleaner, state)
 
 
 def labelled_features(catalog: Catalog, state: str) -> DataFrame:
-    """Fit and save the preprocessor, and return the feature table of the labelled listings without exporting it."""
-    return _fit_transform(materialize(prepare_side(catalog, "train"), "prepared"), state)
+    """Fit and save the preprocessor, and return the features of the labelled listings without exporting them."""
+    return Preprocessor.fit_transform(photographed(catalog, "train"), catalog.cleaner, state)
 
 
 def preprocess_labelled(catalog: Catalog, state: str, output: str) -> DataFrame:
     """Save the preprocessor to ``state`` and the narrowed features to ``output`` as CSV; return them unnarrowed."""
-    prepared = _store_and_report(catalog.listings("train"), prepare_side(catalog, "train"))
-    return _export(_fit_transform(prepared, state), output)
+    return _export(catalog.listings("train"), labelled_features(catalog, state), output)
 
 
 def preprocess_unlabelled(catalog: Catalog, state: str, output: str) -> DataFrame:
     """Like :func:`preprocess_labelled` for the unlabelled listings, with the preprocessor saved at ``state``."""
-    preprocessor = Preprocessor.load(catalog.spark, state)
-    prepared = _store_and_report(catalog.listings("test"), prepare_side(catalog, "test"))
-    return _export(feature_table(preprocessor.transform(prepared, own_medians=True)), output)
+    features = features_of(catalog, "test", Preprocessor.load(catalog.spark, state))
+    return _export(catalog.listings("test"), materialize(_model_columns(features), "features"), output)
 
 
 def preprocess_both(catalog: Catalog, state: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -118,21 +144,25 @@ def preprocess_both(catalog: Catalog, state: str, output: str) -> tuple[DataFram
 def preprocess_exports(catalog: Catalog, state: str, output: str) -> DataFrame:
     """Like :func:`preprocess_labelled` from CSV exports; ``output`` gets features, typed listings and quarantine."""
     listings = ingest_exports(catalog.exports(), output).drop("file_name")
-    prepared = _store_and_report(listings, prepare(listings, catalog.photos("train"), catalog.cleaner))
-    return _export(_fit_transform(prepared, state), f"{output}/features")
+    features = Preprocessor.fit_transform(keep_photographed(listings, catalog.photos("train")), catalog.cleaner, state)
+    return _export(listings, features, f"{output}/features")
 
 
-def _fit_transform(prepared: DataFrame, state: str) -> DataFrame:
-    return feature_table(Preprocessor.fit(prepared, state).transform(prepared))
+def _fit_on_key_columns(labelled: DataFrame, path: str, training_rows: str = "true") -> KeyStatistics:
+    """The statistics take several passes, so the few columns that they read are stored first."""
+    keys = labelled.selectExpr(LABEL, "brand_name", "seller_id", CATEGORY, PRICE, f"{training_rows} AS is_training")
+    return KeyStatistics.fit(materialize(keys, "keys"), path, "is_training")
 
 
-def _store_and_report(listings: DataFrame, prepared: DataFrame) -> DataFrame:
-    stored = materialize(prepared, "prepared")
-    n_read, n_kept = listings.count(), stored.count()
-    logger.info("Read %d listings, removed %d for lack of a photo, kept %d", n_read, n_read - n_kept, n_kept)
-    return stored
+def _model_columns(features: DataFrame) -> DataFrame:
+    present = set(features.columns)
+    return features.selectExpr(*[name for name in _PASSED_THROUGH if name in present], *TABULAR_FEATURES)
 
 
-def _export(features: DataFrame, output: str) -> DataFrame:
-    write_csv(narrow(features), output)
-    return features
+def _export(listings: DataFrame, features: DataFrame, output: str) -> DataFrame:
+    table = _model_columns(features)
+    storage_plan = StoragePlan.fit(table)
+    n_read, n_kept = listings.count(), storage_plan.moments["id"].n_rows
+    logger.info("Read %d listings, removed %d for lack of a photo, kept %d", n_read, n_read - n_kept, n_kept)
+    write_csv(storage_plan.apply(table), output)
+    return table

@@ -1,62 +1,96 @@
-"""Applying a saved preprocessor and a stored classifier head: verdicts for new listings, metrics for labelled ones."""
+"""Applying a saved model: verdicts for new listings, metrics for labelled ones."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from fakesift.functions import logits
+from fakesift.models.checkpoints import Checkpoint, RunFolder
 from fakesift.models.head import StoredHead
-from fakesift.operators.metrics import SCORES, classification_scores, row_weighted_means
+from fakesift.models.neural import network_logit
+from fakesift.operators.metrics import classification_scores, row_weighted_means
+from fakesift.operators.photo_files import files_of, keep_photographed
 from fakesift.operators.splitting import BATCH_SIZE, ordered_batches
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.preprocessing import Preprocessor, prepare_side
-from fakesift.plans.samples import FeatureFusion
-from fakesift.schema import LABEL
+from fakesift.plans.fusion import FeatureFusion, fusion_for
+from fakesift.plans.preprocessing import Preprocessor, features_of
+from fakesift.schema import LABEL, ddl
 from fakesift.sources.frames import small_frame
 from fakesift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 
-class HeadScorer:
-    """The preprocessor saved at ``state`` and the catalog's ``head_weights``. Fails at once unless the two fit."""
+@dataclass(frozen=True)
+class Scorer:
+    """A saved preprocessor and the classifier that reads its features. Loading fails at once unless the two fit."""
 
-    def __init__(self, catalog: Catalog, state: str):
-        self._preprocessor = Preprocessor.load(catalog.spark, state)
-        self._head = StoredHead(catalog.table("head_weights"))
-        self._fusion = FeatureFusion(catalog.tokenizer)
-        self._head.check_width(self._fusion.width)
+    preprocessor: Preprocessor
+    fusion: FeatureFusion
+    logit: Column
 
-    def score(self, prepared: DataFrame, files: DataFrame, *keep: str, own_medians: bool = False) -> DataFrame:
-        """The ``keep`` columns of prepared listings with their ``logit``, ``probability`` and ``is_counterfeit``."""
-        fused = self._fusion.transform(self._preprocessor.transform(prepared, own_medians), files, *keep)
-        return with_verdict(fused.select(*keep, self._head.logit().alias("logit")))
+    @classmethod
+    def from_head(cls, catalog: Catalog, state: str) -> "Scorer":
+        """The preprocessor saved at ``state`` with the catalog's ``head_weights``, which were trained elsewhere."""
+        preprocessor, fusion = Preprocessor.load(catalog.spark, state), FeatureFusion(catalog)
+        head = StoredHead(catalog.table("head_weights"))
+        head.check_width(fusion.width)
+        return cls(preprocessor, fusion, head.logit())
 
+    @classmethod
+    def from_run(cls, catalog: Catalog, folder: str, checkpoint_path: str | None = None) -> "Scorer":
+        """The preprocessor of the training run in ``folder`` with one of its checkpoints, by default the best."""
+        run = RunFolder(catalog.spark, folder)
+        checkpoint = Checkpoint.load(catalog.spark, checkpoint_path or run.best)
+        fusion = fusion_for(catalog, checkpoint.config)
+        network = fusion.network()
+        if len(checkpoint.weights) != network.n_weights:
+            raise ValueError("the checkpoint was trained on inputs of another width")
+        logit = network_logit(network, checkpoint.weights, fusion.inputs)
+        return cls(Preprocessor.load(catalog.spark, run.preprocessor), fusion, logit)
 
-def with_verdict(scored: DataFrame) -> DataFrame:
-    """Add the ``probability`` of counterfeit, and ``is_counterfeit`` where that is the likelier class."""
-    return scored.withColumns({"probability": logits.probability(), "is_counterfeit": logits.threshold_class()})
+    def score(self, features: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
+        """:meth:`verdicts` for the preprocessor's ``features`` and the photo ``files``."""
+        return self.verdicts(self.fusion.transform(features, files, *keep), *keep)
 
+    def verdicts(self, fused: DataFrame, *keep: str) -> DataFrame:
+        """The ``keep`` columns of fused rows with their ``logit``, ``probability`` and ``is_counterfeit``."""
+        scored = fused.select(*keep, self.logit.alias("logit"))
+        return scored.withColumns({"probability": logits.probability(), "is_counterfeit": logits.threshold_class()})
 
-def score_unlabelled(catalog: Catalog, state: str) -> DataFrame:
+
+def score_unlabelled(catalog: Catalog, scorer: Scorer) -> DataFrame:
     """A verdict for every unlabelled listing that has a photo file, with its product, seller and category."""
-    scorer, prepared = HeadScorer(catalog, state), prepare_side(catalog, "test")
-    return scorer.score(prepared, catalog.photos("test"), "id", "item_id", "seller_id", "category", own_medians=True)
+    features = features_of(catalog, "test", scorer.preprocessor)
+    return scorer.score(features, catalog.photos("test"), "id", "item_id", "seller_id", "category")
 
 
 def evaluate_labelled(
-    catalog: Catalog, state: str, prepared: DataFrame | None = None, batch_size: int = BATCH_SIZE
+    catalog: Catalog, scorer: Scorer, features: DataFrame | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Score labelled listings in batches by id, and log and return the batches' mean metrics under each rule.
+    """Score the labelled listings in batches by id, and log and return the batches' mean metrics under each rule.
 
-    The listings are the catalog's, unless they are given already ``prepared``.
+    A caller who already has their ``features`` can pass them in.
     """
-    scorer = HeadScorer(catalog, state)
-    prepared = prepare_side(catalog, "train") if prepared is None else prepared
-    scored = scorer.score(prepared, catalog.photos("train"), "id", LABEL).select("id", LABEL, "logit")
+    features = features_of(catalog, "train", scorer.preprocessor) if features is None else features
+    scored = scorer.score(features, catalog.photos("train"), "id", LABEL).select("id", LABEL, "logit")
     batches = classification_scores(ordered_batches(materialize(scored, "scored"), batch_size), ["batch_no"])
-    results = sorted(row_weighted_means(batches, ["rule"]).collect())
+    return _logged(row_weighted_means(batches, ["rule"]))
+
+
+def evaluate_new_listings(catalog: Catalog, scorer: Scorer, labelled: DataFrame) -> DataFrame:
+    """Log and return the metrics on stored ``labelled`` listings that came after training, under each rule.
+
+    They are judged as a deployed model would see them, against the medians of training. Ids may repeat.
+    """
+    files = catalog.photos("train")
+    features = scorer.preprocessor.transform(keep_photographed(labelled, files), catalog.cleaner)
+    return _logged(classification_scores(scorer.score(features, files_of(labelled, files), LABEL), []))
+
+
+def _logged(metrics_by_rule: DataFrame) -> DataFrame:
+    results = sorted(metrics_by_rule.collect())
     for result in results:
         logger.info("Evaluation: %s", result.asDict())
-    schema = "rule string, n_rows bigint, " + ", ".join(f"{name} double" for name in ("loss", *SCORES))
-    return small_frame(catalog.spark, results, schema)
+    return small_frame(metrics_by_rule.sparkSession, results, ddl(dict(metrics_by_rule.dtypes)))

@@ -7,9 +7,11 @@ from fakesift.models.config import TrainingConfig
 from fakesift.operators.ranking import most_suspicious
 from fakesift.plans import experiments, scoring, training
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.preprocessing import Preprocessor, fit_preprocessor, prepare_side
+from fakesift.plans.ingestion import ingest_exports
+from fakesift.plans.preprocessing import fit_preprocessor, labelled_features
+from fakesift.plans.scoring import Scorer
 from fakesift.sources.frames import small_frame
-from fakesift.sources.scratch import materialize, scratch_folder
+from fakesift.sources.scratch import scratch_folder
 
 QUEUE_LENGTH = 20
 FINE_TUNING = TrainingConfig(tune_encoders=True, epochs=3)
@@ -29,9 +31,15 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored head's loss and batch-averaged scores on the labelled listings, under both decision rules."""
     catalog, state = Catalog(spark, data_dir), scratch_folder(spark, "preprocessor")
-    prepared = materialize(prepare_side(catalog, "train"), "prepared")
-    Preprocessor.fit(prepared, state)
-    return scoring.evaluate_labelled(catalog, state, prepared)
+    features = labelled_features(catalog, state)
+    return scoring.evaluate_labelled(catalog, Scorer.from_head(catalog, state), features)
+
+
+def evaluate_on_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored head's loss and scores on the newly labelled CSV exports, whose labels no fitted state has seen."""
+    catalog = Catalog(spark, data_dir)
+    exported = ingest_exports(catalog.exports(), scratch_folder(spark, "ingest"))
+    return scoring.evaluate_new_listings(catalog, _head_scorer(catalog), exported)
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +98,11 @@ def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    catalog, state = Catalog(spark, data_dir), scratch_folder(spark, "preprocessor")
+    catalog = Catalog(spark, data_dir)
+    return scoring.score_unlabelled(catalog, _head_scorer(catalog))
+
+
+def _head_scorer(catalog: Catalog) -> Scorer:
+    state = scratch_folder(catalog.spark, "preprocessor")
     fit_preprocessor(catalog, state)
-    return scoring.score_unlabelled(catalog, state)
+    return Scorer.from_head(catalog, state)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fakesift.functions import signals
+from fakesift.models.config import DEFAULT_CONFIG
 from fakesift.operators import features
 from fakesift.operators.encoding import ENCODED_COLUMNS, FIELDS, TargetEncoder
-from fakesift.operators.photos import report_failed_photos
 from fakesift.operators.scaling import Scaler, scaled_name
-from fakesift.operators.splitting import StratifiedSplit, ordered_batches, shuffled_batches
+from fakesift.operators.splitting import IS_TRAIN, StratifiedSplit, ordered_batches, shuffled_batches
 from fakesift.plans import preprocessing
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.samples import DEFAULT_ROLES, FeatureFusion, assemble_samples
-from fakesift.plans.training import DEFAULT_CONFIG, IS_TRAIN
+from fakesift.plans.fusion import FeatureFusion
+from fakesift.plans.samples import DEFAULT_ROLES, assemble_samples
 from fakesift.schema import LABEL
 from fakesift.sources.scratch import scratch_folder
 
@@ -43,9 +43,8 @@ def approx_category_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled listings that have a photo, cleaned, with their eleven unscaled risk features."""
-    prepared = preprocessing.prepare_side(Catalog(spark, data_dir), "train")
-    priced = features.with_price_ratio(prepared, features.category_medians(prepared))
-    return priced.select("id", "name_rus", "description", "brand_name", "category", *features.DERIVED_FEATURES)
+    derived = preprocessing.derived_features_of(Catalog(spark, data_dir), "train")
+    return derived.select("id", "name_rus", "description", "brand_name", "category", *features.DERIVED_FEATURES)
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +125,12 @@ def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled listing's model sample, with channel means shown in place of its image tensor."""
     catalog = Catalog(spark, data_dir)
     table = preprocessing.labelled_features(catalog, scratch_folder(spark, "preprocessor"))
-    shown = report_failed_photos(assemble_samples(table, catalog.photos("train"), catalog.tokenizer).drop("image"))
-    return shown.select("id", "image_ok", "channel_means", "input_ids", "attention_mask", "tabular", "label")
+    samples = assemble_samples(table, catalog.photos("train"), catalog.tokenizer)
+    return samples.select("id", "image_ok", "channel_means", "input_ids", "attention_mask", "tabular", "label")
 
 
 def fuse_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled listing's tabular, text and image features as the one vector that a classifier head reads."""
     catalog = Catalog(spark, data_dir)
     table = preprocessing.labelled_features(catalog, scratch_folder(spark, "preprocessor"))
-    return FeatureFusion(catalog.tokenizer).transform(table, catalog.photos("train"), "id", LABEL)
+    return FeatureFusion(catalog).transform(table, catalog.photos("train"), "id", LABEL)

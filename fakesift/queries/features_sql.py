@@ -2,7 +2,7 @@
 
 from fakesift.operators.features import DERIVED_FEATURES
 from fakesift.plans.preprocessing import NUMERIC_FEATURES, TABULAR_FEATURES
-from fakesift.queries.ingestion_sql import ACCEPTED_RECORDS, cells, each, scale
+from fakesift.queries.ingestion_sql import ACCEPTED_RECORDS, NUMBER, cells, each, scale
 from fakesift.queries.photos_sql import photographed
 from fakesift.queries.text_sql import CATEGORY, FILLED_BRAND, brand_score, cleaned, flags
 from fakesift.schema import MEASURES
@@ -10,15 +10,15 @@ from fakesift.schema import MEASURES
 KEYS = {"brand": FILLED_BRAND, "seller": "coalesce(seller_id::VARCHAR, 'nan')", "category": CATEGORY}
 _AGES = ("item_time_alive", "seller_time_alive")
 _FIT = f"IF(min({{0}}) = max({{0}}), min({{0}}), avg({{0}})) AS {{0}}_mean, {scale('{0}')} AS {{0}}_scale"
-_SCALED = "(IF(isnan({0}), NULL, {0}::DOUBLE) - {0}_mean) / {0}_scale AS {0}_scaled"
+_SCALED = "(" + NUMBER + " - {0}_mean) / {0}_scale AS {0}_scaled"
 
 
 def _filled(listings: str) -> str:
     return f"""
         SELECT * REPLACE (
             {each("coalesce({0}, '__MISSING__') AS {0}", ["brand_name", "description", "commercial_type_name4"])},
-            {each("coalesce(IF(isnan({0}), NULL, {0}), 0) AS {0}", [name for name in MEASURES if name not in _AGES])},
-            {each("IF(isnan({0}), NULL, {0}) AS {0}", _AGES)})
+            {each("coalesce(" + NUMBER + ", 0) AS {0}", [name for name in MEASURES if name not in _AGES])},
+            {each(NUMBER + " AS {0}", _AGES)})
         FROM {listings}"""
 
 
@@ -71,10 +71,10 @@ KEPT_TRAIN, KEPT_TEST = photographed("train_listings", "train"), photographed("t
 
 FILLED_LISTINGS = _filled("train_listings")
 
-PRESENCE_FLAGS = """
-    SELECT id, coalesce(NOT isnan(rating_1_count), false)::INT AS has_ratings,
+PRESENCE_FLAGS = f"""
+    SELECT id, ({NUMBER.format("rating_1_count")} IS NOT NULL)::INT AS has_ratings,
         (brand_name IS NOT NULL)::INT AS has_brand,
-        coalesce(IF(isnan(item_count_fake_returns90), NULL, item_count_fake_returns90) > 0, false)::INT AS has_fake_returns
+        coalesce({NUMBER.format("item_count_fake_returns90")} > 0, false)::INT AS has_fake_returns
     FROM train_listings"""
 
 PRICE_RATIOS = f"""
@@ -92,7 +92,7 @@ SCALER_STATISTICS = f"""
 
 STANDARDIZED_MEASURES = f"""
     WITH fit AS (
-        SELECT {each(_FIT, MEASURES)} FROM (SELECT {each("IF(isnan({0}), NULL, {0}) AS {0}", MEASURES)} FROM train_listings))
+        SELECT {each(_FIT, MEASURES)} FROM (SELECT {each(NUMBER + " AS {0}", MEASURES)} FROM train_listings))
     SELECT id, {each(_SCALED, MEASURES)} FROM test_listings, fit"""
 
 TARGET_ENCODINGS = encodings("train_listings")

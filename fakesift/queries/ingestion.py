@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fakesift.operators.narrowing import StoragePlan, narrow
+from fakesift.operators.narrowing import StoragePlan
 from fakesift.operators.partitioning import spread
 from fakesift.operators.validation import infer_types, outcome_counts, validate
 from fakesift.plans.catalog import Catalog
@@ -43,7 +43,8 @@ def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrow_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of the labelled listings as they read back after being stored in their narrowest types."""
     listings = Catalog(spark, data_dir).listings("train")
-    stored, types = store_table(narrow(listings), scratch_folder(spark, "narrowed")), dict(listings.dtypes)
+    narrowed = StoragePlan.fit(listings).apply(spread(listings))
+    stored, types = store_table(narrowed, scratch_folder(spark, "narrowed")), dict(listings.dtypes)
     return stored.selectExpr(*[f"CAST({name} AS {types[name]})" for name in numeric_columns(listings)])
 
 

@@ -3,6 +3,9 @@
 from fakesift.schema import IDS, LABEL, LISTING_TYPES, MEASURES, TEXTS, UNLABELLED_TYPES
 from fakesift.sources.csv_files import MISSING_MARKERS
 
+# Column {0} with NaN reading null. It goes through text, or DuckDB would rule out NaN from a file's statistics.
+NUMBER = "nullif({0}::VARCHAR::DOUBLE, 'NaN')"
+
 
 def each(template: str, names, separator: str = ", ") -> str:
     """``template`` once per name, with the name in place of ``{0}``."""
@@ -11,7 +14,7 @@ def each(template: str, names, separator: str = ", ") -> str:
 
 def cells(table: str, columns=MEASURES) -> str:
     """One row per ``measure`` and row of ``table``, with its ``value``; NaN reads null."""
-    entries = each("{{'measure': '{0}', 'value': IF(isnan({0}), NULL, {0}::DOUBLE)}}", columns)
+    entries = each("{{'measure': '{0}', 'value': " + NUMBER + "}}", columns)
     return f"SELECT unnest([{entries}], recursive := true) FROM {table}"
 
 
@@ -73,7 +76,7 @@ INFERRED_TYPES = f"""
 
 EXPORTED_LISTINGS = f"""
     SELECT id, item_id, seller_id, resolution, {each(f"IF({{0}} IN {MISSING_MARKERS}, NULL, {{0}}) AS {{0}}", TEXTS)},
-        {each("IF(isnan({0}), NULL, {0}) AS {0}", MEASURES)}
+        {each(NUMBER + " AS {0}", MEASURES)}
     FROM train_listings"""
 
 STORAGE_TYPES = f"""
@@ -95,7 +98,7 @@ STORAGE_TYPES = f"""
     FROM widths"""
 
 _HALF_SPACING = "pow(2, floor(log2(greatest(abs({0}), pow(2, -14)))) - 10)"
-_NARROWED = f"""IF(isnan({{0}}), NULL, CASE (SELECT storage_type FROM types WHERE column_name = '{{0}}')
+_NARROWED = f"""IF({NUMBER} IS NULL, NULL, CASE (SELECT storage_type FROM types WHERE column_name = '{{0}}')
     WHEN 'float16' THEN round_even({{0}} / {_HALF_SPACING}, 0) * {_HALF_SPACING}
     WHEN 'float32' THEN TRY_CAST({{0}} AS FLOAT)::DOUBLE
     ELSE {{0}} END) AS {{0}}"""

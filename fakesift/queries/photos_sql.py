@@ -35,4 +35,8 @@ FILE_STEMS = f"""
 
 PHOTOGRAPHED_LISTINGS = f"SELECT id, item_id, resolution FROM {photographed('train_listings', 'train')}"
 
+LISTINGS_WITHOUT_A_FILE = f"""
+    SELECT id, item_id, seller_id FROM test_listings
+    WHERE item_id::VARCHAR NOT IN (SELECT stem FROM {_files("test")})"""
+
 PHOTO_FILTER_AUDIT = f"{_audit('train')} UNION ALL {_audit('test')}"

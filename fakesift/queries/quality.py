@@ -52,14 +52,15 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact area under the ROC curve and average precision."""
-    predictions = _predictions(spark, data_dir)
-    return ranking_scores(metrics.usable_predictions(predictions), RUN, predictions.count())
+    deliveries = _predictions(spark, data_dir).where(metrics.is_usable())
+    return ranking_scores(metrics.delivered_once(deliveries), RUN, census=deliveries)
 
 
 def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which product categories each run misses counterfeits or flags genuine listings."""
     categories = Catalog(spark, data_dir).listings("train").select("id", or_missing(CATEGORY).alias("category"))
-    placed = lookup(_usable(spark, data_dir), categories, "id", spread_by="run_id")
+    deliveries = _predictions(spark, data_dir)
+    placed = lookup(metrics.usable_predictions(deliveries), categories, "id", spread_by="run_id", census=deliveries)
     return metrics.counterfeit_errors(placed.fillna(UNKNOWN_LISTING, ["category"]), [*RUN, "category"])
 
 

@@ -26,10 +26,11 @@ def _scores(group: str, prediction: str) -> str:
 
 def _batch_means(averaging: str, weight: str, logged: str) -> str:
     names = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
+    means = [f"sum({name} * {weight}) FILTER ({logged}) / sum({weight}) FILTER ({logged}) AS {name}" for name in names]
     return f"""
         SELECT run_id, '{averaging}' AS averaging, count(*) FILTER ({logged}) AS n_batches,
             sum(loss * {weight}) / sum({weight}) AS loss,
-            {", ".join(f"sum({n} * {weight}) FILTER ({logged}) / sum({weight}) FILTER ({logged}) AS {n}" for n in names)}
+            {", ".join(means)}
         FROM batches GROUP BY run_id"""
 
 

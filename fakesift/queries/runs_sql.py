@@ -1,6 +1,7 @@
 """The results of :mod:`fakesift.queries.runs`, stated in DuckDB SQL."""
 
 from fakesift.operators.runs import METRICS, PHASES
+from fakesift.queries.ingestion_sql import NUMBER
 
 _LATEST_STEPS = """(
     FROM batch_metrics
@@ -72,7 +73,7 @@ SETTINGS_RANKING = f"""
     WITH best AS (
         SELECT run_id, epoch, loss_valid FROM ({EPOCH_RESULTS}) WHERE loss_valid IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY loss_valid, epoch) = 1)
-    SELECT learning_rate, coalesce(IF(isnan(weight_decay), NULL, weight_decay), 0) AS weight_decay, batch_size, count(*) AS n_runs,
+    SELECT learning_rate, coalesce({NUMBER.format("weight_decay")}, 0) AS weight_decay, batch_size, count(*) AS n_runs,
         avg(loss_valid) AS mean_best_loss, min(loss_valid) AS best_loss,
         first(run_id ORDER BY loss_valid, run_id) AS best_run_id, first(epoch ORDER BY loss_valid, run_id) AS best_epoch
     FROM best JOIN training_runs USING (run_id)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fakesift.operators.encoding import TargetEncoder
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.preprocessing import fit_preprocessor
+from fakesift.plans.preprocessing import KeyStatistics, fit_preprocessor
 from fakesift.sources.scratch import scratch_folder
-from fakesift.streaming.edits import EditEvidence, EditVerdicts, PhotoReadiness, freeze_statistics
+from fakesift.streaming.edits import EditEvidence, EditVerdicts, PhotoReadiness
 from fakesift.streaming.exports import EncoderUpdate, ExportIngest
 from fakesift.streaming.monitoring import HourlyQuality, RunMonitor
 
@@ -26,7 +26,7 @@ def stream_target_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listing_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence for every arriving edit, against statistics frozen on the labelled listings."""
     catalog, state = Catalog(spark, data_dir), scratch_folder(spark, "statistics")
-    freeze_statistics(catalog.listings("train"), state)
+    KeyStatistics.fit(catalog.listings("train"), state)
     return EditEvidence(catalog, scratch_folder(spark, "stream"), state).catch_up()
 
 

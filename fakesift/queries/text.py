@@ -46,8 +46,7 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_lemma_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct word of the listings with its lemma and frequency, which shows the dictionary's gaps."""
     catalog = Catalog(spark, data_dir)
-    words = F.concat(text.words_outside_markup("name_rus"), text.words_outside_markup("description"))
-    counts = term_counts(spread(catalog.listings("train")), words)
+    counts = term_counts(spread(catalog.listings("train")), text.listing_words())
     return lemma_table(counts, catalog.table("stop_words"), catalog.table("word_parses"))
 
 

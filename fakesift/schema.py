@@ -1,6 +1,6 @@
 """The listing columns, their roles, and the declared schemas of all input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -80,6 +80,11 @@ def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> Non
         raise ValueError(f"{table} lacks the required column(s): {', '.join(absent)}")
 
 
+def replace_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Put SQL ``expressions`` in the place of columns. On a wide table this plans far faster than ``withColumns``."""
+    return frame.selectExpr(*[f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in frame.columns])
+
+
 def numeric_columns(frame: DataFrame) -> list[str]:
     """Every numeric column, in table order."""
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]

@@ -6,12 +6,14 @@ already null. :mod:`fakesift.operators.validation` turns records into typed rows
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from fakesift.operators.ordering import SLICE, Ordering
 from fakesift.operators.partitioning import spread
-from fakesift.schema import quoted
+from fakesift.schema import quoted, replace_columns
 
 # Field values that mean "no value", as spreadsheets, databases and data-frame libraries write them.
 MISSING_MARKERS = (
@@ -21,6 +23,10 @@ MISSING_MARKERS = (
     *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
 _MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+_BYTE_ORDER_MARK = "\ufeff"
+
+# The largest file that one task parses alone.
+MAX_WHOLE_FILE_BYTES = 256 << 20
 
 # Without charToEscapeQuoteEscaping the parser takes NUL for an escape character and drops it.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
@@ -32,22 +38,17 @@ _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace ``path`` with headed CSV files. Null and NaN become empty fields; text is never trimmed."""
-    columns = [
-        f"nanvl({quoted(name)}, CAST(NULL AS {kind})) AS {quoted(name)}" if kind in ("float", "double") else quoted(name)
-        for name, kind in frame.dtypes
-    ]
+    floats = {name: kind for name, kind in frame.dtypes if kind in ("float", "double")}
+    written = replace_columns(frame, {name: f"nanvl({quoted(name)}, {kind}(NULL))" for name, kind in floats.items()})
     verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
-    frame.selectExpr(*columns).write.mode("overwrite").options(**_DIALECT, **verbatim).csv(path)
+    written.write.mode("overwrite").options(**_DIALECT, **verbatim).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote. A record that does not fit ``schema`` fails the job."""
     frame = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
-    columns = [
-        f"{_unless_marker(quoted(name))} AS {quoted(name)}" if kind == "string" else quoted(name)
-        for name, kind in frame.dtypes
-    ]
-    return frame.selectExpr(*columns)
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    return replace_columns(frame, {name: _unless_marker(quoted(name)) for name in texts})
 
 
 def records_from_texts(files: DataFrame) -> DataFrame:
@@ -56,48 +57,90 @@ def records_from_texts(files: DataFrame) -> DataFrame:
     A file without records gives one row whose ``record`` and ``fields`` are null, so that no file goes unreported.
     Files are cut into records first, which lets the records of one large file be parsed by many tasks.
     """
-    body = F.expr("IF(startswith(csv_text, '﻿'), substring(csv_text, 2), csv_text)")
-    lines = files.select("file_name", F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("lines"))
-    records = spread(lines.selectExpr("file_name", "explode_outer(slice(lines, 2, size(lines))) AS record"))
-    raw_fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD), 1)
-    unquoted = """IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
-    return _null_markers(records.withColumn("fields", raw_fields), f"transform(fields, f -> {unquoted})")
+    body = F.expr(f"IF(startswith(csv_text, '{_BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)")
+    lines = spread(files).select("file_name", F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("lines"))
+    records = lines.selectExpr("file_name", "explode_outer(slice(lines, 2, size(lines))) AS record")
+    return _with_fields(spread(records))
 
 
 def records_from_folder(spark: SparkSession, path: str, width: int, streaming: bool = False) -> DataFrame:
     """The records of the CSV files at ``path``, which should have ``width`` fields each.
 
-    Spark's reader streams each file, so a file may be of any size. A record of another width keeps its raw text
-    and gets no fields.
+    Quoted line breaks make Spark's reader give each file to one task. A batch that holds a file too large for that is
+    read line by line instead, which splits anywhere but costs a shuffle.
     """
+    if streaming:
+        return _parse_whole_files(spark.readStream, path, width)
+    if spark.read.format("binaryFile").load(path).where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty():
+        return _parse_whole_files(spark.read, path, width)
+    return _with_fields(_records_from_lines(spark, path))
+
+
+def header_names(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the CSV files at ``path``, in lower snake case: ``ItemID`` reads ``item_id``."""
+    columns = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+    return [re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip()).lower() for name in columns]
+
+
+def source_file_name() -> Column:
+    """The name of the file that a row was read from, without the URI escapes that Spark reports it with."""
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+
+
+def _parse_whole_files(reader: DataFrameReader | DataStreamReader, path: str, width: int) -> DataFrame:
+    """A record of another width keeps its raw text and gets no fields."""
     names = [f"field_{position}" for position in range(width)]
-    reader = spark.readStream if streaming else spark.read
     parsed = (
         reader.schema(", ".join(f"{name} string" for name in [*names, "misshapen"]))
         .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="misshapen")
         .csv(path)
     )
-    # Records are split at LF so that quoted line breaks stay as they are. That leaves the CR of a CRLF behind.
-    fields = F.array(*names[:-1], F.regexp_replace(names[-1], r"\r\z", ""))
-    is_blank = F.expr(r"misshapen IS NOT NULL AND btrim(misshapen, '\r\n') = ''")
+    fields = F.when(F.isnull("misshapen"), F.array(*names[:-1], _without_final_return(names[-1]))).otherwise(F.array())
     record = F.coalesce(F.btrim("misshapen", F.lit("\r\n")), F.to_csv(F.struct(*names), {"escape": '"'}))
-    content = F.struct(
-        record.alias("record"), F.when(F.isnull("misshapen"), fields).otherwise(F.array()).alias("fields")
-    )
+    content = F.struct(record.alias("record"), fields.alias("fields"))
     # Generating the row, unlike filtering it, keeps every column in the scan, which counts fields only then.
-    rows = parsed.select(source_file_name(), F.inline(F.when(~is_blank, F.array(content))))
-    return _null_markers(rows, "fields")
+    has_content = F.expr(r"misshapen IS NULL OR btrim(misshapen, '\r\n') != ''")
+    return _null_markers(parsed.select(source_file_name(), F.inline(F.when(has_content, F.array(content)))), "fields")
 
 
-def header_names(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the CSV files at ``path``, in lower snake case: ``ItemID`` reads ``item_id``."""
-    columns = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-    return [re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip()).lower() for name in columns]
+def _records_from_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and each ``record`` after the header, put together from lines that many tasks read.
 
+    A record that spans lines opens and closes with a line that has an odd number of quotes. The running count of such
+    lines in the file therefore tells which record each line belongs to.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        source_file_name(),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "value",
+        F.monotonically_increasing_id().alias("line_no"),
+        F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS is_odd"""),
+    )
+    has_content = F.expr(r"value NOT IN ('', '\r')")
+    file_order = Ordering(F.col("line_no"), lambda rows: rows.withColumn(SLICE, F.col("file_block_start")))
+    so_far = {"odd_lines": F.col("is_odd"), "filled_lines": has_content.cast("int")}
+    body = file_order.running_totals(lines, ["file_path"], so_far).where("filled_lines > 1")
+
+    is_whole = F.expr("is_odd = 0 AND odd_lines % 2 = 0")
+    rejoined = (
+        body.where(~is_whole)
+        .groupBy("file_name", "file_path", F.expr("(odd_lines + 1) DIV 2"))
+        .agg(F.expr(r"array_join(sort_array(collect_list((file_block_start, line_no, value))).value, '\n') AS value"))
+    )
+    records = body.where(is_whole & has_content).unionByName(rejoined, allowMissingColumns=True)
+    return records.select("file_name", _without_final_return("value").alias("record"))
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from, without the URI escapes that Spark reports it with."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    raw_fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD), 1)
+    unquoted = """IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
+    return _null_markers(records.withColumn("fields", raw_fields), f"transform(fields, f -> {unquoted})")
+
+
+def _without_final_return(text: str) -> Column:
+    # Records are split at LF so that quoted line breaks stay as they are. That leaves the CR of a CRLF behind.
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def _unless_marker(value: str) -> str:

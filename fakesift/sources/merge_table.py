@@ -43,12 +43,16 @@ class MergeTable:
         """Whether any increment has been stored."""
         return bool(self._committed())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` an increment. Half-written increments are invisible."""
+    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` an increment. Half-written increments are invisible.
+
+        ``only`` picks whole keys out of the stored rows ahead of the fold, so that no other key is shuffled.
+        """
         names = _since_last_whole([name for name in self._committed() if before is None or _number(name) < before])
         if not names:
             return small_frame(self._spark, [], self._schema)
-        return self._scan(names) if len(names) == 1 else self._folded(self._scan(names))
+        rows = only(self._scan(names)) if only else self._scan(names)
+        return rows if len(names) == 1 else self._folded(rows)
 
     def _commit(self, rows: DataFrame, name: str) -> None:
         folder = self._owned.claim(f"{self._path}/{name}")

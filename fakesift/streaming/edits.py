@@ -4,39 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.functions.signals import KEYWORDS
-from fakesift.operators.encoding import ENCODED_COLUMNS, TargetEncoder
-from fakesift.operators.features import (
-    MEDIANS_SCHEMA,
-    PRICE_RATIO,
-    category_medians,
-    derive_row_features,
-    with_price_ratio,
-)
-from fakesift.operators.partitioning import lookup, spread
+from fakesift.operators.encoding import ENCODED_COLUMNS
+from fakesift.operators.features import PRICE_RATIO
+from fakesift.operators.partitioning import lookup, measured, sharing_key, spread
 from fakesift.operators.photo_files import files_of, item_photos
 from fakesift.operators.versions import newest_versions
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.scoring import HeadScorer
+from fakesift.plans.preprocessing import KeyStatistics
+from fakesift.plans.scoring import Scorer
 from fakesift.schema import ddl
-from fakesift.sources.scratch import materialize, store_table
+from fakesift.sources.scratch import materialize
 from fakesift.streaming.job import StreamJob
 
 MAX_PHOTO_WAIT_SECONDS = 24 * 60 * 60
 
 
-def freeze_statistics(labelled: DataFrame, state: str) -> None:
-    """Save the category medians and target encodings that :class:`EditEvidence` compares edits with."""
-    store_table(category_medians(labelled), f"{state}/medians")
-    TargetEncoder.fit(labelled, state)
-
-
 class EditEvidence(StreamJob):
-    """Appends the evidence for every edit, once. ``state`` holds frozen statistics or a saved preprocessor."""
+    """Appends the evidence for every edit, once, against the :class:`KeyStatistics` saved at ``state``."""
 
     def __init__(self, catalog: Catalog, folder: str, state: str):
         super().__init__(catalog, folder)
-        self._encoder = TargetEncoder.load(catalog.spark, state)
-        self._medians = catalog.spark.read.schema(MEDIANS_SCHEMA).parquet(f"{state}/medians")
+        self._statistics = KeyStatistics.load(catalog.spark, state)
         columns = {
             **dict.fromkeys(["update_id", "id"], "bigint"),
             **dict.fromkeys([PRICE_RATIO, "brand_in_name_score"], "double"),
@@ -49,8 +37,7 @@ class EditEvidence(StreamJob):
         return self.catalog.table("listing_updates", streaming=True).dropDuplicates(["update_id"])
 
     def store(self, increment: DataFrame, number: int) -> None:
-        derived = derive_row_features(materialize(increment, "edits"), self.catalog.cleaner)
-        self.evidence.write(self._encoder.transform(with_price_ratio(derived, self._medians)), number)
+        self.evidence.write(self._statistics.transform(materialize(increment, "edits"), self.catalog.cleaner), number)
 
     def result(self) -> DataFrame:
         """One row per message."""
@@ -58,11 +45,11 @@ class EditEvidence(StreamJob):
 
 
 class EditVerdicts(StreamJob):
-    """Keeps the verdict on each listing's newest version, with the preprocessor at ``state`` and the stored head."""
+    """Keeps a saved model's verdict on each listing's newest version. A late older version replaces nothing."""
 
-    def __init__(self, catalog: Catalog, folder: str, state: str):
+    def __init__(self, catalog: Catalog, folder: str, scorer: Scorer):
         super().__init__(catalog, folder)
-        self._scorer = HeadScorer(catalog, state)
+        self._scorer = scorer
         schema = (
             "id bigint, update_id bigint, updated_at timestamp, logit double, probability double, is_counterfeit int"
         )
@@ -73,9 +60,9 @@ class EditVerdicts(StreamJob):
 
     def store(self, increment: DataFrame, number: int) -> None:
         edits = materialize(newest_versions(increment), "edits")
-        prepared = derive_row_features(spread(edits), self.catalog.cleaner)
+        features = self._scorer.preprocessor.transform(spread(edits), self.catalog.cleaner)
         files = files_of(edits, self.catalog.photos("test"))
-        self.verdicts.write(self._scorer.score(prepared, files, "id", "update_id", "updated_at"), number)
+        self.verdicts.write(self._scorer.score(features, files, "id", "update_id", "updated_at"), number)
 
     def result(self) -> DataFrame:
         """One verdict per listing."""
@@ -106,12 +93,14 @@ class PhotoReadiness(StreamJob):
         return edits.unionByName(photos, allowMissingColumns=True)
 
     def store(self, increment: DataFrame, number: int) -> None:
-        new_photos = self._first_arrivals(increment.where("update_id IS NULL"))
-        self.arrivals.write(new_photos, number)
-        waiting = self.outcomes.read(before=number).where("modified_at IS NULL").select(*self._EDIT)
-        served = lookup(waiting, new_photos, "item_id", how="inner", spread_by="update_id")
+        new_photos = measured(self._first_arrivals(increment.where("update_id IS NULL")))
         new_edits = increment.where("update_id IS NOT NULL").select(*self._EDIT).distinct()
-        matched = lookup(new_edits, self.arrivals.read(), "item_id", spread_by="update_id")
+        self.arrivals.write(new_photos, number)
+
+        known_photos = self.arrivals.read(only=lambda stored: sharing_key(stored, new_edits, "item_id", "modified_at"))
+        matched = lookup(new_edits, known_photos, "item_id", spread_by="update_id")
+        waiting = self.outcomes.read(number, lambda stored: sharing_key(stored, new_photos, "item_id", "update_id"))
+        served = lookup(waiting.select(*self._EDIT), new_photos, "item_id", "inner", spread_by="update_id")
         self.outcomes.write(matched.unionByName(served), number)
 
     def result(self) -> DataFrame:

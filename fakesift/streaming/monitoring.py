@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fakesift.functions import logits
 from fakesift.operators.metrics import delivered_once, is_usable
-from fakesift.operators.partitioning import lookup, measured
-from fakesift.operators.runs import IS_VALID_LOSS, PATIENCE, latest_steps, validation_progress
+from fakesift.operators.partitioning import sharing_key
+from fakesift.operators.runs import IS_VALID_LOSS, PATIENCE, collapse_other_series, latest_steps, validation_progress
 from fakesift.plans.catalog import Catalog
 from fakesift.schema import LABEL, TABLE_SCHEMAS
 from fakesift.sources.merge_table import latest_revision
@@ -27,15 +27,11 @@ class RunMonitor(StreamJob):
         self.statuses = self.table("statuses", schema, latest_revision("run_id"))
 
     def source(self) -> DataFrame:
-        # Any other series only shows that its epoch exists, so all of them collapse into one step per epoch.
-        blanks = {"phase": "''", "metric": "''", "step": "0"}
-        collapsed = {name: F.expr(f"IF({IS_VALID_LOSS}, {name}, {blank})") for name, blank in blanks.items()}
-        return self.catalog.table("batch_metrics", streaming=True).withColumns(collapsed)
+        return collapse_other_series(self.catalog.table("batch_metrics", streaming=True), IS_VALID_LOSS)
 
     def store(self, increment: DataFrame, number: int) -> None:
         self.steps.write(increment, number)
-        touched = measured(increment.select("run_id").distinct())
-        steps = lookup(self.steps.read(), touched, "run_id", how="left_semi", spread_by="step")
+        steps = self.steps.read(only=lambda stored: sharing_key(stored, increment, "run_id", spread_by="step"))
         statuses = validation_progress(steps, self._patience)
         self.statuses.write(statuses.selectExpr("*", f"{number}L AS revision"), number)
 

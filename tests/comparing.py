@@ -41,7 +41,8 @@ def assert_same_rows(found: list[dict], expected: list[dict], tolerance: float =
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    kinds = [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
+    return list(zip(table.column_names, kinds, strict=True))
 
 
 def _order(row: dict) -> tuple:

@@ -2,15 +2,17 @@ import os
 
 import pytest
 
-from fakesift.models import reduction
-from fakesift.operators import cleaning, ordering, partitioning
+from fakesift.models import passes
+from fakesift.operators import cleaning, lookalikes, ordering, partitioning
 from fakesift.session import local_session
 from tests import odd_market
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+    # On small tables, the JVM's optimizing compiler costs more time than it saves.
+    quick_start = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+    session = local_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), **quick_start})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -40,9 +42,11 @@ def odd_dir(tmp_path_factory):
 def as_if_huge(spark, monkeypatch):
     """Lower every size limit, so that small tables take the sliced, salted and joined routes of huge ones."""
     monkeypatch.setattr(ordering, "SLICE_ROWS", 7)
+    monkeypatch.setattr(ordering, "MAX_PLAIN_MEDIAN_ROWS", 7)
+    monkeypatch.setattr(lookalikes, "MAX_RIVALS_PER_THIRD", 1)
     monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(cleaning, "MAX_BROADCAST_ENTRIES", 2)
-    monkeypatch.setattr(reduction, "FAN_IN", 2)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

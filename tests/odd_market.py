@@ -18,18 +18,24 @@ NAN, INF = float("nan"), float("inf")
 START = datetime(2025, 3, 1, tzinfo=UTC)
 SCHEMAS = {**TABLE_SCHEMAS, "train_listings": ddl(LISTING_TYPES), "test_listings": ddl(UNLABELLED_TYPES)}
 ARROW_TYPES = {
-    **{"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary()},
-    **{"timestamp": pa.timestamp("us", "UTC"), "array<float>": pa.list_(pa.float32())},
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<float>": pa.list_(pa.float32()),
 }
 
-NAMES = [None, "", "  ", "Sonix TV", "СУМКИ для Котон", "the", "NA", "к", "Größe 42 İstanbul", "soniks<b>pro", "missing"]
+NAMES = [None, "", "  ", "Sonix TV", "СУМКИ для Котон", "the", "NA", "к", "Größe 42 İstanbul", "soniks<b>pro"]
+NAMES += ["missing"]
 BRANDS = [None, "", "***", "Sonix", "SONIX.", "Soniks", "Sonyx", "Котон", "Кoтон", "кот", "lg", "null", "a b c d e"]
 CATEGORIES = [None, "", "Сумка", "сумка", "Сумка ", "__MISSING__", "TV, \"smart\"", *["Чехол"] * 4]
 DESCRIPTIONS = [
     *(None, "", "N/A", " padded ", "x < 5 > y", "<> a <b\nclass='x'>и</b> c < d", "back\\slash \\\" end\\"),
     *("<li><b>Вес</b> 0.5&nbsp;кг<li>для the МФУ", "<a href='?a&amp;b'>&#38;&;&lt;", "<script>копии</script>"),
     *("Точные КОПИИ и реплики", "аналоговый, несовместимый", "ко<i>пия кoпия", "всё все был", "nul\x00\"\r\nline\rend"),
-    *("emoji 😀 zero​width ﻿ ￿ й й", "x" * 101 + " " + "ab" * 50, "K &K; объём"),
+    *("emoji 😀 zero\u200bwidth \ufeff \uffff й й", "x" * 101 + " " + "ab" * 50, "K &K; объём"),
     "сумки для " * 700 + "<" * 3000 + " реплики",
 ]
 NUMBERS = ["1.5", " 2 ", "+3", "-.5", "4.", "1e3", "-0.0", "0", "", "NA", "nan", "#N/A N/A"]
@@ -64,8 +70,11 @@ def export(chance: random.Random, n_records: int, line_end: str) -> str:
         fields = [*list(listing(chance, chance.randint(1, 40)).values())[:8], *chance.choices(NUMBERS, k=37)]
         damage = [(0, ""), (1, "1.0"), (2, "9" * 19), (3, "2"), (3, "9" * 12), (3, " +1 "), (3, "NULL")]
         if chance.random() < 0.4:
-            position, fields[position] = chance.choice([*damage, *[(chance.randint(20, 44), bad) for bad in BAD_NUMBERS]])
-        records += chance.choice([[fields]] * 8 + [[fields, fields], [fields[:-1]], [[*fields, ""]], [[], fields], [[" "]]])
+            damage += [(chance.randint(20, 44), bad) for bad in BAD_NUMBERS]
+            position, value = chance.choice(damage)
+            fields[position] = value
+        misshapen = [[fields, fields], [fields[:-1]], [[*fields, ""]], [[], fields], [[" "]]]
+        records += chance.choice([[fields]] * 8 + misshapen)
     lines = []
     for record in records:
         text = io.StringIO()
@@ -76,8 +85,8 @@ def export(chance: random.Random, n_records: int, line_end: str) -> str:
 
 def _exports(chance: random.Random) -> list[dict]:
     resent = export(chance, 40, "\n") + "\n"
-    texts = ["", "﻿", export(chance, 0, "\n"), resent, resent, export(chance, 30, "\n")]
-    texts += ["﻿" + export(chance, 40, "\r\n") + "\r\n\r\n", "\n" + export(chance, 3, "\n")]
+    texts = ["", "\ufeff", export(chance, 0, "\n"), resent, resent, export(chance, 30, "\n")]
+    texts += ["\ufeff" + export(chance, 40, "\r\n") + "\r\n\r\n", "\n" + export(chance, 3, "\n")]
     return [{"file_name": f"export {n}+.csv", "received_at": START, "csv_text": text} for n, text in enumerate(texts)]
 
 
@@ -116,7 +125,7 @@ def _metric_log(chance: random.Random) -> list[dict]:
     values = [0.25, 0.5, 0.5, 0.75, 1.0, None, NAN, INF]
     log = [
         {
-            **{"run_id": run, "epoch": epoch, "phase": phase, "step": 3 * step, "metric": metric},
+            **{"run_id": run, "epoch": epoch, "phase": phase, "step": 30 * step, "metric": metric},
             **{"metric_value": NAN if run == 9 else chance.choice(values), "n": chance.choice([1, 3, 64])},
             "logged_at": START + timedelta(hours=attempt),
         }
@@ -163,7 +172,7 @@ def _predictions(chance: random.Random) -> list[dict]:
 
 
 def tables() -> dict[str, list[dict]]:
-    chance, weights = random.Random(0), np.random.default_rng(3).normal(0, 0.3, (6, 133)).tolist()
+    chance, units = random.Random(0), np.random.default_rng(3).normal(0, 0.3, (6, 133)).tolist()
     stop_words = [("для", "ru"), ("и", "ru"), ("все", "ru"), ("быть", "ru"), ("a", "ru"), ("a", "en"), ("the", "en")]
     parses = [("копии", 2, "копить"), ("копии", 1, "копия"), ("реплики", 0, "реплика"), ("сумки", -1, "сумка")]
     parses += [("сумка", 5, "сумочка"), ("был", 0, "быть"), ("для", 0, "длить")]
@@ -176,7 +185,9 @@ def tables() -> dict[str, list[dict]]:
         "stop_words": [{"word": word, "lang": lang} for word, lang in [*stop_words, ("it's", "en")]],
         "word_parses": [{"token": token, "parse_rank": rank, "lemma": lemma} for token, rank, lemma in parses],
         "subword_vocab": _vocabulary(),
-        "head_weights": [{"unit_id": n, "weights": w[2:], "bias": w[0], "out_weight": w[1]} for n, w in enumerate(weights)],
+        "head_weights": [
+            {"unit_id": n, "weights": unit[2:], "bias": unit[0], "out_weight": unit[1]} for n, unit in enumerate(units)
+        ],
         "training_runs": _settings(),
         "batch_metrics": _metric_log(chance),
         "run_predictions": _predictions(chance),

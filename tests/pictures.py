@@ -26,7 +26,8 @@ def encode(samples: np.ndarray, colour: int = 2, filters=(0, 1, 2, 3, 4), palett
     data, above = bytearray(), [0] * (width * step)
     for number, row in enumerate(samples.reshape(height, -1).tolist()):
         kind = filters[number % len(filters)]
-        data += bytes([kind, *[(value - _prediction(kind, row, above, at, step)) % 256 for at, value in enumerate(row)]])
+        data.append(kind)
+        data.extend((value - _prediction(kind, row, above, at, step)) % 256 for at, value in enumerate(row))
         above = row
     packed = zlib.compress(bytes(data))
     parts = [chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0))]

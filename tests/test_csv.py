@@ -10,6 +10,7 @@ from fakesift.plans.catalog import Catalog
 from fakesift.plans.ingestion import ListingTable, RollingScaler, ingest_exports
 from fakesift.queries import ingestion_sql
 from fakesift.schema import LISTING_TYPES
+from fakesift.sources import csv_files
 from fakesift.sources.csv_files import MISSING_MARKERS, write_csv
 from tests import odd_market
 from tests.comparing import assert_matches_sql
@@ -29,13 +30,32 @@ def export_folder(tmp_path):
 def test_fields_equal_those_of_the_standard_library_reader(spark, odd_dir):
     expected = Counter()
     for export in EXPORTS:
-        lines = csv.reader(io.StringIO(export["csv_text"].removeprefix("﻿"), newline=""))
+        lines = csv.reader(io.StringIO(export["csv_text"].removeprefix("\ufeff"), newline=""))
         for fields in [line for line in lines if line][1:]:
             expected[export["file_name"], *[None if field in MISSING_MARKERS else field for field in fields]] += 1
     records = Catalog(spark, odd_dir).exports().where("fields IS NOT NULL").collect()
     assert Counter((record.file_name, *record.fields) for record in records) == expected
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def either_reader(request, spark, monkeypatch):
+    if request.param == "split files":
+        monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 0)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3001")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.usefixtures("either_reader")
+def test_a_quoted_field_may_span_many_lines_and_blocks(spark, tmp_path):
+    texts = ['a,"b"\r\n\n' * 2000, "plain", "\n", 'x\n"']
+    with open(tmp_path / "long.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "first", "second"), *[(n, text, text) for n, text in enumerate(texts)]])
+    records = csv_files.records_from_folder(spark, str(tmp_path), 3).collect()
+    assert sorted(record.fields for record in records) == [[str(n), text, text] for n, text in enumerate(texts)]
+
+
+@pytest.mark.usefixtures("either_reader")
 def test_a_folder_of_files_reads_like_a_table_of_texts(spark, odd_dir, export_folder):
     checked = validate(Catalog(spark, exports=export_folder).exports())
     assert_matches_sql(accepted_rows(checked), ingestion_sql.ACCEPTED_RECORDS, odd_dir)
@@ -46,7 +66,8 @@ def test_a_folder_of_files_reads_like_a_table_of_texts(spark, odd_dir, export_fo
 def test_ingesting_again_replaces_the_table_and_the_quarantine(spark, odd_dir, tmp_path):
     records = Catalog(spark, odd_dir).exports()
     ingest_exports(records, str(tmp_path))
-    listings, quarantine = ingest_exports(records, str(tmp_path)), spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    listings = ingest_exports(records, str(tmp_path))
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").collect()
     assert listings.count() + len(quarantine) == records.where("record IS NOT NULL").count()
     assert {row.reason for row in quarantine} == {"field_count", "missing_key", "bad_number", "bad_label"}
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fakesift.operators.ordering import exact_medians, value_slices
+from fakesift.operators.ordering import SLICE, Ordering, exact_medians
 from fakesift.operators.partitioning import lookup
 from fakesift.operators.splitting import StratifiedSplit, validation_quotas
 from fakesift.queries import features, features_sql
@@ -38,7 +38,8 @@ def test_medians_are_exact(spark):
 @pytest.mark.usefixtures("as_if_huge")
 def test_slices_are_even_however_the_values_cluster(spark):
     rows = spark.range(700).selectExpr("IF(id < 600, 1 + id * 1e-12, exp(id - 600)) AS x")
-    sizes = [row[1] for row in rows.groupBy(value_slices(rows, F.col("x"))).count().collect()]
+    sliced = Ordering.by_value(F.col("x"), rows).with_slices(rows)
+    sizes = [row[1] for row in sliced.groupBy(SLICE).count().collect()]
     assert len(sizes) >= 90 and max(sizes) <= 14
 
 

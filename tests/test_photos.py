@@ -58,7 +58,8 @@ def test_any_batch_of_photos_decodes_like_one_by_one(shapes):
 
 def test_decoding_returns_the_pixels_that_were_encoded(monkeypatch):
     monkeypatch.setattr(png, "CHUNK_BYTES", 500)
-    originals = [np.random.default_rng(side).choice([0, 1, 2, 255], (side, 9, 3)).astype(np.uint8) for side in range(1, 20)]
+    levels = np.array([0, 1, 2, 255], np.uint8)
+    originals = [np.random.default_rng(side).choice(levels, (side, 9, 3)) for side in range(1, 20)]
     for found, original in zip(png.decode(map(pictures.encode, originals)), originals, strict=True):
         np.testing.assert_array_equal(found, original)
 
@@ -119,6 +120,15 @@ def test_callers_get_full_pixels_and_tensors(spark, odd_dir):
         np.testing.assert_allclose(tensor.values.to_numpy(), pictures.model_tensor(content).ravel(), atol=1e-5)
 
 
+def test_thumbnails_are_the_resized_photos(spark, odd_dir):
+    catalog = Catalog(spark, odd_dir)
+    found = by_key(photos.describe_photos(catalog.listings("train"), catalog.photos("train"), photos.thumbnails(6)))
+    for row in listing_photos(odd_dir):
+        pixels = pictures.decode(row["file_bytes"])
+        expected = np.zeros(3 * 6 * 6) if pixels is None else pictures.resized(pixels, 6).ravel()
+        np.testing.assert_allclose(list(found[row["id"]]["thumbnail"]), expected, atol=0.501)
+
+
 def test_a_plain_folder_serves_as_the_photo_source(spark, tmp_path):
     (tmp_path / "1.png").write_bytes(pictures.random_photo(np.random.default_rng(0), 4, 5))
     (tmp_path / "2.jpg").write_bytes(b"x")

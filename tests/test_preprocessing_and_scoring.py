@@ -8,7 +8,7 @@ from fakesift.operators.features import derive_row_features
 from fakesift.plans import preprocessing, scoring
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.samples import ColumnRoles, samples_of
-from fakesift.queries import classifiers, features, features_sql, text_sql
+from fakesift.queries import classifiers, features, features_sql, ingestion_sql, text_sql
 from tests import odd_market, pictures
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, rows_of, run_sql
 from tests.verdicts import fused_features, head_logits, verdict
@@ -60,7 +60,8 @@ def test_presence_flags_can_precede_filling(spark, odd_dir):
 def test_samples_hold_tokens_tabular_values_and_the_photo(spark, odd_dir):
     expected = f"""
         SELECT id, input_ids, attention_mask, tabular, label, file_bytes
-        FROM ({features_sql.TABULAR_VECTORS}) JOIN ({text_sql.TOKEN_SEQUENCES}) USING (id) JOIN train_listings USING (id)
+        FROM ({features_sql.TABULAR_VECTORS}) JOIN ({text_sql.TOKEN_SEQUENCES}) USING (id)
+        JOIN train_listings USING (id)
         LEFT JOIN (FROM image_files WHERE folder = 'train') ON file_name = item_id || '.png'"""
     rows = []
     for row in run_sql(expected, odd_dir).to_pylist():
@@ -123,6 +124,16 @@ def test_evaluation_averages_batches_by_their_size(spark, small_dir):
     assert sorted(map(tuple, classifiers.evaluate_checkpoint(spark, small_dir).collect())) == expected
 
 
+def test_exported_copies_of_the_training_listings_evaluate_like_them(spark, odd_dir, tmp_path):
+    records = run_sql(ingestion_sql.ACCEPTED_RECORDS, odd_dir).to_pylist()
+    folder = odd_market.write(tmp_path, train_listings=[{**record, "id": n} for n, record in enumerate(records)])
+    by_id = head_logits(folder, labelled_features(folder))
+    logits, labels = np.array([(logit, records[key]["resolution"]) for key, logit in by_id.items()]).T
+    found = by_key(classifiers.evaluate_on_exports(spark, folder), "rule")["threshold"]
+    expected = [len(labels), np.logaddexp(0, (1 - 2 * labels) * logits).mean(), ((logits > 0) == labels).mean()]
+    assert [found["n_rows"], found["loss"], found["accuracy"]] == pytest.approx(expected)
+
+
 def test_no_listings_give_no_evaluation(spark, tmp_path):
     assert classifiers.evaluate_checkpoint(spark, odd_market.write(tmp_path, train_listings=[])).collect() == []
 
@@ -130,4 +141,4 @@ def test_no_listings_give_no_evaluation(spark, tmp_path):
 def test_a_head_of_another_width_is_refused(spark, state, tmp_path):
     narrow_head = [{"unit_id": 0, "weights": [1.0] * 130, "bias": 0.0, "out_weight": 1.0}]
     with pytest.raises(ValueError, match="reads 130 inputs, but the features have 131"):
-        scoring.score_unlabelled(Catalog(spark, odd_market.write(tmp_path, head_weights=narrow_head)), state)
+        scoring.Scorer.from_head(Catalog(spark, odd_market.write(tmp_path, head_weights=narrow_head)), state)

@@ -58,6 +58,7 @@ SQL_OF = {
     features.tabular_vectors: features_sql.TABULAR_VECTORS,
     photos.image_stems: photos_sql.FILE_STEMS,
     photos.listings_with_images: photos_sql.PHOTOGRAPHED_LISTINGS,
+    photos.listings_without_images: photos_sql.LISTINGS_WITHOUT_A_FILE,
     photos.image_filter_audit: photos_sql.PHOTO_FILTER_AUDIT,
     quality.decide_classes: quality_sql.DECIDED_CLASSES,
     quality.classification_metrics: quality_sql.CLASSIFICATION_SCORES,
@@ -90,6 +91,7 @@ SQL_OF = {
 SIZE_DEPENDENT = [
     text.clean_listing_text,
     text.text_tfidf,
+    text.lookalike_brands,
     features.price_vs_category_median,
     features.target_encode_test,
     features.preprocess_csv_files,
@@ -97,6 +99,7 @@ SIZE_DEPENDENT = [
     quality.ranking_quality,
     quality.metrics_by_category,
     runs.running_metric_means,
+    runs.improved_epochs,
     reports.train_test_drift,
     streams.stream_image_readiness,
     streams.stream_run_monitor,

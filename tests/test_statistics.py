@@ -132,7 +132,9 @@ def test_distinct_estimates_are_close(spark, folder):
     exact = f"""
         SELECT IF(category IS NULL, 'total', 'category') AS grain, coalesce(category, '') AS name, count(*),
             count(DISTINCT seller_id), count(DISTINCT nullif(brand, '')), count(DISTINCT item_id)
-        FROM (SELECT *, {text_sql.CATEGORY} AS category, {text_sql.normalized("brand_name")} AS brand FROM train_listings)
+        FROM (
+            SELECT *, {text_sql.CATEGORY} AS category, {text_sql.normalized("brand_name")} AS brand
+            FROM train_listings)
         GROUP BY ROLLUP (category)"""
     expected = {(grain, name): rest for grain, name, *rest in map(dict.values, run_sql(exact, folder).to_pylist())}
     found = {row[:2]: row[2:] for row in reports.approx_key_counts(spark, folder).collect()}

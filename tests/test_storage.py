@@ -11,7 +11,10 @@ from fakesift.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 def totals_table(spark, path):
-    return MergeTable(spark, str(path), "key int, n bigint", lambda rows: rows.groupBy("key").agg(F.expr("sum(n) AS n")))
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.expr("sum(n) AS n"))
+
+    return MergeTable(spark, str(path), "key int, n bigint", add_up)
 
 
 def one_row(spark, n):

@@ -5,9 +5,10 @@ from pyspark.errors import StreamingQueryException
 
 from fakesift import cli
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.preprocessing import fit_preprocessor
+from fakesift.plans.preprocessing import KeyStatistics, fit_preprocessor
+from fakesift.plans.scoring import Scorer
 from fakesift.queries import features_sql, ingestion_sql, streams_sql
-from fakesift.streaming.edits import EditEvidence, EditVerdicts, PhotoReadiness, freeze_statistics
+from fakesift.streaming.edits import EditEvidence, EditVerdicts, PhotoReadiness
 from fakesift.streaming.exports import EncoderUpdate, ExportIngest
 from fakesift.streaming.monitoring import HourlyQuality, RunMonitor
 from tests import odd_market
@@ -20,7 +21,7 @@ TABLES = odd_market.tables()
 @pytest.fixture(scope="module")
 def statistics(spark, odd_dir, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("statistics"))
-    freeze_statistics(Catalog(spark, odd_dir).listings("train"), path)
+    KeyStatistics.fit(Catalog(spark, odd_dir).listings("train"), path)
     return path
 
 
@@ -77,8 +78,9 @@ def test_hourly_quality(run_with_a_crash, odd_dir):
 
 
 def test_edit_verdicts_use_the_newest_version_and_frozen_medians(spark, run_with_a_crash, odd_dir, tmp_path):
-    fit_preprocessor(Catalog(spark, odd_dir), f"{tmp_path}/state")
-    result = run_with_a_crash(EditVerdicts, ["listing_updates"], f"{tmp_path}/state")
+    catalog, state = Catalog(spark, odd_dir), f"{tmp_path}/state"
+    fit_preprocessor(catalog, state)
+    result = run_with_a_crash(EditVerdicts, ["listing_updates"], Scorer.from_head(catalog, state))
     newest = "(SELECT DISTINCT ON (id) * FROM listing_updates ORDER BY id, updated_at DESC, update_id DESC)"
     frozen = f"""(
         SELECT * REPLACE (price_discounted / nullif(frozen + 1, 0) AS price_vs_cat_median)

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fakesift.functions import signals, text
+from fakesift.operators import lookalikes
 from fakesift.operators.cleaning import TextCleaner
-from fakesift.operators.lookalikes import MAX_VARIANT_LENGTH, find_lookalikes
 from fakesift.operators.subwords import SubwordTokenizer
 from fakesift.operators.terms import TermWeights, term_counts
 from fakesift.sources.frames import small_frame
@@ -81,8 +81,10 @@ def edit_distance(left: str, right: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("length, n_brands", [(6, 250), (MAX_VARIANT_LENGTH, 45), (MAX_VARIANT_LENGTH + 20, 35)])
-def test_lookalikes_match_a_comparison_of_all_pairs(spark, length, n_brands):
+@pytest.mark.parametrize("crowded_above", [0, 8, 900])
+@pytest.mark.parametrize("length, n_brands", [(6, 250), (64, 45), (84, 35)])
+def test_lookalikes_match_a_comparison_of_all_pairs(spark, monkeypatch, length, n_brands, crowded_above):
+    monkeypatch.setattr(lookalikes, "MAX_RIVALS_PER_THIRD", crowded_above)
     chance = random.Random(length)
     names = ["".join(chance.choices("abя", k=length))]
     while len(set(names)) < n_brands:
@@ -101,4 +103,4 @@ def test_lookalikes_match_a_comparison_of_all_pairs(spark, length, n_brands):
     rows = [(brand, n, 0) for brand, n in counts.items()]
     brands = small_frame(spark, rows, "brand string, n_listings bigint, n_counterfeit bigint")
     assert len(expected) > 10
-    assert_same_rows(rows_of(find_lookalikes(brands)), expected)
+    assert_same_rows(rows_of(lookalikes.find_lookalikes(brands)), expected)

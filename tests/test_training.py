@@ -10,8 +10,10 @@ import pytest
 from fakesift import cli
 from fakesift.models.checkpoints import Checkpoint, RunFolder
 from fakesift.models.config import TrainingConfig
-from fakesift.plans import training
+from fakesift.models.neural import NetworkTrainer
+from fakesift.plans import scoring, training
 from fakesift.plans.catalog import Catalog
+from fakesift.plans.fusion import fusion_for
 from fakesift.plans.preprocessing import TABULAR_FEATURES
 from fakesift.queries import classifiers, features_sql
 from tests import odd_market
@@ -60,6 +62,25 @@ def test_the_reloaded_best_model_scores_like_the_trained_one(spark, odd_dir, qui
     assert loss == pytest.approx(min(record["loss_valid"] for record in finished.history))
 
 
+def test_any_checkpoint_of_a_run_can_be_evaluated(spark, odd_dir, quick_run):
+    (run, finished), catalog = quick_run, Catalog(spark, odd_dir)
+    last = finished.history[-1]
+    expected = np.average([last["loss_train"], last["loss_valid"]], weights=[last["n_train"], last["n_valid"]])
+    metrics = scoring.evaluate_labelled(catalog, scoring.Scorer.from_run(catalog, run.path, run.latest))
+    assert [row.loss for row in metrics.collect()] == pytest.approx([expected, expected])
+
+
+def test_losing_the_cached_rows_changes_no_weight(spark, odd_dir, quick_run):
+    run, finished = quick_run
+    fusion = fusion_for(Catalog(spark, odd_dir), QUICK)
+    with NetworkTrainer(fusion.network(), spark.read.parquet(run.examples), fusion.inputs, QUICK) as trainer:
+        checkpoint = trainer.untrained()
+        for epoch in range(1, QUICK.epochs + 1):
+            checkpoint = trainer.train_epoch(checkpoint, epoch)
+            spark.catalog.clearCache()
+    np.testing.assert_array_equal(checkpoint.state, finished.state)
+
+
 def test_a_resumed_run_ends_exactly_like_an_unbroken_one(spark, odd_dir, quick_run, tmp_path, caplog):
     run = RunFolder(spark, str(tmp_path))
     training.train(Catalog(spark, odd_dir), run.path, QUICK, stop_after=2)
@@ -112,8 +133,9 @@ def test_fine_tuning_moves_both_encoders_and_beats_the_label_rate(spark, large_d
     catalog = Catalog(spark, large_dir)
     finished = training.train(catalog, str(tmp_path), classifiers.FINE_TUNING)
     assert min(record["loss_valid"] for record in finished.history) < 0.85 * constant_loss(large_dir)
-    network = training.Classifier(catalog, finished.config).network
-    for before, after in zip(network.parts(network.initial_weights(0, 0)), network.parts(finished.weights), strict=True):
+    network = fusion_for(catalog, finished.config).network()
+    untrained = network.initial_weights(finished.config.seed, 0)
+    for before, after in zip(network.parts(untrained), network.parts(finished.weights), strict=True):
         assert np.abs(after - before).max() > 1e-3
 
 
