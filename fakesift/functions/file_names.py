@@ -14,11 +14,6 @@ def stem(file_name: Column | str) -> Column:
     return F.regexp_replace(file_name, _STEM_AND_EXTENSION, "$1")
 
 
-def has_photo_name(file_name: str) -> Column:
-    """Whether the file is named exactly as the loader expects: its stem and lower-case ``.png``."""
-    return F.col(file_name) == F.concat(stem(file_name), F.lit(PHOTO_EXTENSION))
-
-
 def named_item(file_name: Column | str) -> Column:
     """The product whose id, as plain decimal text, is the file's stem. ``007.png`` names none."""
     number = F.substring_index(file_name, ".", 1).try_cast("bigint")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fakesift.functions.text import BETWEEN_WORDS, strip_markup, words_outside_markup
 from fakesift.kernels.words import replace_words
-from fakesift.operators.partitioning import lookup
+from fakesift.operators.partitioning import lookup, measured
 from fakesift.sources.frames import fetch_if_small, fetch_small
 
 # The largest dictionary that is handed to every task, about 50 MB. A larger one is joined.
@@ -51,7 +51,7 @@ class TextCleaner:
             return frame.withColumns({name: lemmatize(F.lower(strip_markup(text))) for name, text in columns.items()})
         cleaned = keyed = frame.withColumns({f"_digest_{name}": _digest(text) for name, text in columns.items()})
         for name, text in columns.items():
-            texts = self._clean_by_join(frame, text).toDF(f"_digest_{name}", "_cleaned")
+            texts = measured(self._clean_by_join(frame, text).toDF(f"_digest_{name}", "_cleaned"))
             cleaned = lookup(cleaned, texts, f"_digest_{name}", census=keyed)
             cleaned = cleaned.withColumn(name, F.expr("coalesce(_cleaned, '')")).drop("_cleaned", f"_digest_{name}")
         return cleaned

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fakesift.functions.file_names import PHOTO_EXTENSION, has_photo_name, named_item, stem
+from fakesift.functions.file_names import PHOTO_EXTENSION, named_item, stem
 from fakesift.operators.partitioning import lookup, measured, sharing_key
 from fakesift.schema import quoted
 
@@ -15,9 +15,8 @@ logger = logging.getLogger(__name__)
 
 def file_stems(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct ``stem`` with its number of files, and whether the loader would find one of them."""
-    return files.groupBy(*by, stem("file_name").alias("stem")).agg(
-        F.expr("count(*) AS n_files"), F.bool_or(has_photo_name("file_name")).alias("has_png")
-    )
+    has_png = F.expr(f"bool_or(file_name = concat(stem, '{PHOTO_EXTENSION}')) AS has_png")
+    return files.withColumn("stem", stem("file_name")).groupBy(*by, "stem").agg(F.expr("count(*) AS n_files"), has_png)
 
 
 def keep_photographed(listings: DataFrame, files: DataFrame, strict: bool = False) -> DataFrame:

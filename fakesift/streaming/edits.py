@@ -34,10 +34,13 @@ class EditEvidence(StreamJob):
         self.evidence = self.table("evidence", ddl(columns))
 
     def source(self) -> DataFrame:
-        return self.catalog.table("listing_updates", streaming=True).dropDuplicates(["update_id"])
+        return self.catalog.table("listing_updates", streaming=True)
 
     def store(self, increment: DataFrame, number: int) -> None:
-        self.evidence.write(self._statistics.transform(materialize(increment, "edits"), self.catalog.cleaner), number)
+        # Unlike a stream's own de-duplication, this collapses the copies of a message before they are shuffled.
+        unseen = increment.dropDuplicates(["update_id"]).join(self.evidence.read(before=number), "update_id", "anti")
+        edits = spread(materialize(unseen, "edits"))
+        self.evidence.write(self._statistics.transform(edits, self.catalog.cleaner), number)
 
     def result(self) -> DataFrame:
         """One row per message."""

@@ -14,12 +14,6 @@ from fakesift.sources.frames import small_frame
 from tests.comparing import assert_matches_sql
 
 
-@pytest.fixture(params=["small", "huge"])
-def either_size(request):
-    if request.param == "huge":
-        request.getfixturevalue("as_if_huge")
-
-
 def held_out(labelled, **options) -> set[tuple[int, int]]:
     split = StratifiedSplit.fit(labelled, **options).transform(labelled)
     return {(row.id, row.resolution) for row in split.where("split = 'valid'").collect()}
