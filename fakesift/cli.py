@@ -54,7 +54,8 @@ def preprocess(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def export_samples(catalog: Catalog, options: argparse.Namespace) -> None:
     """Write full model samples, image tensors included, for training elsewhere."""
-    store_table(samples.samples_of(catalog, options.state, options.side), options.output)
+    roles = samples.ColumnRoles(**(storage.read_json(catalog.spark, options.roles) if options.roles else {}))
+    store_table(samples.samples_of(catalog, options.state, options.side, roles), options.output)
 
 
 def embed(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -98,6 +99,13 @@ def stream(catalog: Catalog, options: argparse.Namespace) -> None:
     job.start(options.interval).awaitTermination()
 
 
+def query(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Write the result of a ready-made query on the tables in the data folder."""
+    if not options.data:
+        raise SystemExit("a ready-made query needs --data")
+    store_table(pkgutil.resolve_name(f"fakesift.queries.{options.name}")(catalog.spark, options.data), options.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="fakesift", description="Find counterfeit marketplace listings.")
@@ -126,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--source", choices=PREPROCESSING_JOBS, default="both")
     command = add(export_samples, "state", "output")
     command.add_argument("--side", choices=["train", "test"], default="train")
+    command.add_argument("--roles", help="JSON file that names the key, item, label, texts and tabular columns")
     command = add(embed, "output")
     command.add_argument("modality", choices=["text", "image"])
     command.add_argument("--model", required=True, help="the ONNX file")
@@ -140,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(stream, "folder", takes_model=True)
     command.add_argument("job", choices=[*STREAMS, *STREAMS_WITH_STATE, "verdicts"])
     command.add_argument("--interval", help="such as '1 minute'; without it the job stops once it has caught up")
+    add(query, "output").add_argument("name", help="such as quality.ranking_quality")
     return parser
 
 

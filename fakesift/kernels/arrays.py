@@ -22,7 +22,8 @@ def to_lists(offsets: np.ndarray, values) -> pa.ListArray:
 
 def to_packed(lists: pa.Array) -> pa.Array:
     """Each list of numbers as the bytes of its doubles."""
-    values, offsets = lists.flatten().to_numpy().astype(np.float64), 8 * offsets_of(lists).astype(np.int32)
+    values = lists.flatten().to_numpy().astype(np.float64)
+    offsets = 8 * offsets_of(lists).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 

@@ -25,8 +25,12 @@ class EncoderNetwork:
     def __init__(
         self, classifier: Network, token_ids: np.ndarray, embeddings: np.ndarray, spec: TensorSpec, filters: np.ndarray
     ):
-        self._classifier, self._token_ids, self._spec = classifier, token_ids, spec
-        self._embeddings, self._filters, self._patch = embeddings, filters.reshape(len(filters), -1), filters.shape[-1]
+        self._classifier = classifier
+        self._token_ids = token_ids
+        self._spec = spec
+        self._embeddings = embeddings
+        self._filters = filters.reshape(len(filters), -1)
+        self._patch = filters.shape[-1]
         self._distorter = None
         self.n_weights = classifier.n_weights + embeddings.size + filters.size
 
@@ -52,9 +56,11 @@ class EncoderNetwork:
     def gradient(self, weights: np.ndarray, batch: pa.RecordBatch, random: np.random.Generator) -> np.ndarray:
         """The gradient of a mini-batch's mean cross-entropy, through the classifier and both encoders."""
         self._distorter = self._distorter or Distorter(self._spec)
-        pixels, draws = self._thumbnails(batch).transpose(0, 2, 3, 1), batch["draws"].to_pylist()
+        pixels = self._thumbnails(batch).transpose(0, 2, 3, 1)
+        draws = batch["draws"].to_pylist()
         patches = self._patches(np.stack(list(map(self._distorter.tensor, pixels, draws))))
-        inputs, labels = self._encode(weights, batch, patches), batch["label"].to_numpy()
+        inputs = self._encode(weights, batch, patches)
+        labels = batch["label"].to_numpy()
         gradient = np.zeros_like(weights)
         for_embeddings, for_filters, for_classifier = self.parts(gradient)
         for_classifier[:], errors = self._classifier.backward(self.parts(weights)[2], inputs, labels, random)

@@ -12,21 +12,27 @@ import pyarrow as pa
 from fakesift.kernels.arrays import to_matrix
 
 # The usual settings of Adam.
-MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
+MEAN_DECAY = 0.9
+SQUARE_DECAY = 0.999
+EPSILON = 1e-8
 
 
 class Network:
     """The first ``n_tabular`` inputs pass through a branch of ReLU layers, then meet the other inputs in the head."""
 
     def __init__(self, n_inputs: int, n_tabular: int, branch: Sequence[int], head: Sequence[int], dropout: float):
-        self.n_inputs, self.n_tabular, self._dropout, self._n_branch = n_inputs, n_tabular, dropout, len(branch)
+        self.n_inputs = n_inputs
+        self.n_tabular = n_tabular
+        self._dropout = dropout
+        self._n_branch = len(branch)
         branch_sizes = [n_tabular, *branch]
         self._shapes = [*pairwise(branch_sizes), *pairwise([branch_sizes[-1] + n_inputs - n_tabular, *head, 1])]
         self.n_weights = sum((n_in + 1) * n_out for n_in, n_out in self._shapes)
 
     def initial_weights(self, seed: int, log_odds: float) -> np.ndarray:
         """Random hidden layers (He et al., 2015) under an output that starts at the label's ``log_odds``."""
-        random, weights = np.random.default_rng(seed), np.zeros(self.n_weights, np.float32)
+        random = np.random.default_rng(seed)
+        weights = np.zeros(self.n_weights, np.float32)
         for matrix, _ in self._layers(weights)[:-1]:
             matrix[:] = random.normal(0, (2 / max(len(matrix), 1)) ** 0.5, matrix.shape)
         weights[-1] = log_odds
@@ -48,7 +54,8 @@ class Network:
         product: Callable = np.matmul,
     ) -> tuple[np.ndarray, list[np.ndarray]]:
         """The logits and what each layer read. With a ``random`` generator, the last hidden layer gets dropout."""
-        inputs, layers = _tamed(inputs).astype(weights.dtype), self._layers(weights)
+        inputs = _tamed(inputs).astype(weights.dtype)
+        layers = self._layers(weights)
         values, read = inputs[:, : self.n_tabular], []
         for depth, (matrix, bias) in enumerate(layers):
             if depth:
@@ -68,9 +75,11 @@ class Network:
         logits, read = self.forward(weights, inputs, random)
         error = ((0.5 + np.tanh(logits / 2) / 2 - labels) / len(labels)).astype(weights.dtype)[:, None]
         gradient = np.empty_like(weights)
-        layers, slopes = self._layers(weights), self._layers(gradient)
+        layers = self._layers(weights)
+        slopes = self._layers(gradient)
         for depth in reversed(range(len(layers))):
-            (matrix, _), (matrix_slope, bias_slope) = layers[depth], slopes[depth]
+            (matrix, _) = layers[depth]
+            (matrix_slope, bias_slope) = slopes[depth]
             np.matmul(read[depth].T, error, out=matrix_slope)
             error.sum(axis=0, out=bias_slope)
             error = error @ matrix.T

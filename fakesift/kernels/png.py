@@ -71,7 +71,8 @@ def _finish(scans: list[_Scan | None]) -> list[np.ndarray | None]:
         if scan is not None:
             height, width, _ = scan.samples.shape
             similar[height.bit_length(), width.bit_length()].append(index)
-    images, predictions = [None] * len(scans), _prediction_table() if similar else None
+    images = [None] * len(scans)
+    predictions = _prediction_table() if similar else None
     for indices in similar.values():
         for index, samples in zip(indices, _unfilter([scans[index] for index in indices], predictions), strict=True):
             images[index] = _to_rgb(samples, scans[index].palette)
@@ -82,7 +83,9 @@ def _prediction_table() -> np.ndarray:
     """What each row filter predicts from a sample's left and upper neighbours, all relative to the upper-left one."""
     steps = np.arange(-255, 256, dtype=np.int16)
     left, up = np.meshgrid(steps, steps, indexing="ij")
-    off_left, off_up, off_corner = abs(up), abs(left), abs(left + up)
+    off_left = abs(up)
+    off_up = abs(left)
+    off_corner = abs(left + up)
     paeth = np.where(off_left <= np.minimum(off_up, off_corner), left, up * (off_up <= off_corner))
     return np.stack([0 * left, left, up, (left + up) >> 1, paeth]).astype(np.uint8)
 
@@ -96,19 +99,25 @@ def _unfilter(scans: list[_Scan], predictions: np.ndarray) -> list[np.ndarray]:
     height, width = shapes[:, :2].max(axis=0).tolist()
     *first_lanes, n_lanes = starts(shapes[:, 2]).tolist()
     # With one spare column, the pixels of an anti-diagonal lie exactly ``width`` apart.
-    canvas, filters = np.zeros((height, width + 1, n_lanes), np.uint8), np.zeros((height, n_lanes), np.int32)
+    canvas = np.zeros((height, width + 1, n_lanes), np.uint8)
+    filters = np.zeros((height, n_lanes), np.int32)
     views = []
     for scan, (rows, columns, channels), lane in zip(scans, shapes.tolist(), first_lanes, strict=True):
         views.append(canvas[:rows, :columns, lane : lane + channels])
         views[-1][:] = scan.samples
         filters[:rows, lane : lane + channels] = scan.filters[:, None]
 
-    pixels, span = canvas.reshape(-1, n_lanes), predictions.shape[2]
-    centres, is_filtered = (filters * span + 255) * span + 255, (filters > 0).astype(np.uint8)
+    pixels = canvas.reshape(-1, n_lanes)
+    span = predictions.shape[2]
+    centres = (filters * span + 255) * span + 255
+    is_filtered = (filters > 0).astype(np.uint8)
     previous, before_previous = np.zeros((2, height + 1, n_lanes), np.int32)
     for diagonal in range(height + width - 1):
-        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        left, up, corner = previous[top + 1 : bottom + 1], previous[top:bottom], before_previous[top:bottom]
+        top = max(0, diagonal - width + 1)
+        bottom = min(height, diagonal + 1)
+        left = previous[top + 1 : bottom + 1]
+        up = previous[top:bottom]
+        corner = before_previous[top:bottom]
         restored = predictions.take(centres[top:bottom] + (left - corner) * span + (up - corner))
         restored += corner.astype(np.uint8) * is_filtered[top:bottom]
         stored = pixels[diagonal + top * width : diagonal + bottom * width : width]

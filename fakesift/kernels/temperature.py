@@ -28,12 +28,14 @@ def best_temperatures(wrong_by: np.ndarray, samples: np.ndarray) -> tuple[np.nda
         linear = wrong_by * np.log(MAX_TEMPERATURE) * MAX_TEMPERATURE**position
         return linear + chebyshev.chebval(position, curve_slope, tensor=False)
 
-    low, high = np.full(len(samples), -1.0), np.full(len(samples), 1.0)
+    low = np.full(len(samples), -1.0)
+    high = np.full(len(samples), 1.0)
     at_limit = [(wrong_by == 0) | (slope(high) <= 0), slope(low) >= 0]
     for _ in range(_BISECTIONS):
         middle = (low + high) / 2
         rising = slope(middle) > 0
-        low, high = np.where(rising, low, middle), np.where(rising, middle, high)
+        low = np.where(rising, low, middle)
+        high = np.where(rising, middle, high)
 
     sharpness = np.select(at_limit, [MAX_TEMPERATURE, 1 / MAX_TEMPERATURE], MAX_TEMPERATURE**low)
     smooth = np.select(at_limit, [samples[:, -1], samples[:, 0]], chebyshev.chebval(low, curve, tensor=False))

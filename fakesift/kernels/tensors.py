@@ -93,7 +93,8 @@ class TensorSpec:
         """The matrix that resizes an axis of ``source`` pixels and averages the result over ``cells`` equal runs."""
         if (source, cells) not in self._poolings:
             lower, upper, weight = taps(source, self.side)
-            matrix, outputs = np.zeros((self.side, source)), np.arange(self.side)
+            matrix = np.zeros((self.side, source))
+            outputs = np.arange(self.side)
             matrix[outputs, lower] = 1 - weight
             matrix[outputs, upper] += weight
             self._poolings[source, cells] = matrix.reshape(cells, -1, source).mean(axis=1)
@@ -116,7 +117,8 @@ def _resize_axis(planes: np.ndarray, side: int, axis: int) -> np.ndarray:
     if planes.shape[axis] == side:
         return planes
     lower, upper, weight = taps(planes.shape[axis], side)
-    resized, rise = planes.take(lower, axis), planes.take(upper, axis)
+    resized = planes.take(lower, axis)
+    rise = planes.take(upper, axis)
     rise -= resized
     rise *= weight.astype(planes.dtype).reshape((side, 1) if axis == 1 else side)
     resized += rise

@@ -34,7 +34,8 @@ def frame_pieces(pieces: pa.ListArray, length: int, opening: int, closing: int)
     body = pc.list_slice(pieces, 0, length - 2)
     offsets = starts(np.diff(offsets_of(body)) + 2)
     framed = np.full(offsets[-1], -1, np.intp)
-    framed[offsets[:-1]], framed[offsets[1:] - 1] = opening, closing
+    framed[offsets[:-1]] = opening
+    framed[offsets[1:] - 1] = closing
     framed[framed < 0] = body.flatten().to_numpy()
     return offsets, framed
 

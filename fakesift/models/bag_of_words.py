@@ -22,6 +22,8 @@ def listing_terms(name: str = "name_clean", description: str = "description_clea
 
 def fit_text_model(examples: DataFrame, penalty: float = PENALTY) -> PipelineModel:
     """Fit a vocabulary, TF-IDF weights and a logistic regression on rows of ``terms`` and label."""
+    if examples.isEmpty():
+        raise ValueError("there are no rows to train on")
     stages = [
         CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True),
         IDF(inputCol="counts", outputCol="weights"),

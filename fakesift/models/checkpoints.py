@@ -30,7 +30,8 @@ class Checkpoint:
     def load(cls, spark: SparkSession, path: str) -> "Checkpoint":
         """The checkpoint saved at ``path``."""
         with np.load(io.BytesIO(storage.read_bytes(spark, path))) as archive:
-            state, notes = archive["state"], json.loads(archive["notes"].item())
+            state = archive["state"]
+            notes = json.loads(archive["notes"].item())
         return cls(TrainingConfig().updated(notes["config"]), state, notes["steps"], tuple(notes["history"]))
 
     def to_bytes(self) -> bytes:

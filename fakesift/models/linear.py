@@ -61,7 +61,9 @@ class _Search:
         self.ridge = np.where(self.positions < width, penalty, 0.0)
         self.accepted = np.where(self.positions < width, 0.0, log_odds)
         self.step = np.zeros_like(self.accepted)
-        self.objective, self.converged, self.passes = np.inf, False, 0
+        self.objective = np.inf
+        self.converged = False
+        self.passes = 0
 
     @property
     def trial(self) -> np.ndarray:
@@ -77,7 +79,9 @@ class _Search:
             return
         gradient = means[1 : size + 1] + self.ridge * trial
         hessian = means[size + 1 :].reshape(size, size) + np.diag(self.ridge)
-        self.accepted, self.objective, self.step = trial, objective, -np.linalg.solve(hessian, gradient)
+        self.accepted = trial
+        self.objective = objective
+        self.step = -np.linalg.solve(hessian, gradient)
         self.converged = bool(-gradient @ self.step / 2 < TOLERANCE)
 
     def model(self) -> LinearModel:
@@ -121,7 +125,8 @@ def _loss_derivatives(
                 inputs = design[:, positions]
                 margins = signs * (inputs @ coefficients)
                 losses = np.logaddexp(0, -margins)
-                right, wrong = np.exp(-losses), np.exp(-losses - margins)
+                right = np.exp(-losses)
+                wrong = np.exp(-losses - margins)
                 weighted = inputs * np.sqrt(right * wrong)[:, None]
                 parts += [[losses.sum()], -(signs * wrong) @ inputs, (weighted.T @ weighted).ravel()]
             totals += np.concatenate(parts)

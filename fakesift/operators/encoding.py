@@ -90,7 +90,9 @@ class TargetEncoder:
 
     def transform(self, listings: DataFrame, keys: Mapping[str, Column] | None = None) -> DataFrame:
         """Add ``<field>_te`` and ``<field>_seen`` for each field. A key that training never saw gets the prior."""
-        keys, encodings, prior = keys or listing_keys(), self.encodings(), self._prior()
+        keys = keys or listing_keys()
+        encodings = self.encodings()
+        prior = self._prior()
         encoded = keyed = listings.withColumns({f"_{field}": key for field, key in keys.items()})
         added, helpers = {}, []
         for field in keys:

@@ -78,7 +78,8 @@ def _rivals_by_thirds(brands: DataFrame) -> DataFrame:
 
 def _third_key(rival_size: Column, shift: Column) -> Column:
     """Identifies the part of ``brand`` that lies ``shift`` places after a ``third`` of a rival of this size."""
-    start, end = F.floor(F.col("third") * rival_size / 3), F.floor((F.col("third") + 1) * rival_size / 3)
+    start = F.floor(F.col("third") * rival_size / 3)
+    end = F.floor((F.col("third") + 1) * rival_size / 3)
     return F.xxhash64(rival_size, "third", F.substring("brand", 1 + start + shift, end - start)).alias("key")
 
 

@@ -39,12 +39,16 @@ class Moments:
 
     def merge(self, other: "Moments") -> "Moments":
         """The statistics of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
-        n_rows, n = self.n_rows + other.n_rows, self.n + other.n
+        n_rows = self.n_rows + other.n_rows
+        n = self.n + other.n
         if self.n == 0 or other.n == 0:
             return replace(self if self.n else other, n_rows=n_rows)
-        mine, theirs, gap = self.n / n, other.n / n, other.centre - self.centre
+        mine = self.n / n
+        theirs = other.n / n
+        gap = other.centre - self.centre
         variance = mine * self.variance + theirs * other.variance + mine * theirs * gap * gap
-        low, high = min(self.low, other.low), max(self.high, other.high)
+        low = min(self.low, other.low)
+        high = max(self.high, other.high)
         return Moments(n_rows, n, self.centre + theirs * gap, variance, low, high)
 
 

@@ -73,7 +73,8 @@ class Ordering:
         The key must be unique within a group, and the ``by`` columns must not be null.
         """
         overall = overall or {}
-        group, through_here = Window.partitionBy(*by), (Window.unboundedPreceding, Window.currentRow)
+        group = Window.partitionBy(*by)
+        through_here = (Window.unboundedPreceding, Window.currentRow)
         if self.with_slices is None:
             in_group = group.orderBy(self.key).rowsBetween(*through_here)
             running = {name: F.sum(term).over(in_group) for name, term in so_far.items()}
@@ -100,7 +101,8 @@ def exact_medians(frame: DataFrame, key: str, value: str, n_rows: int | None = N
     n_rows = frame.count() if n_rows is None else n_rows
     if n_rows <= MAX_PLAIN_MEDIAN_ROWS:
         return frame.groupBy(key).agg(F.median(value).alias("median"))
-    ordering, repeats = Ordering.by_value(F.col(value), frame, n_rows), F.col("count")
+    ordering = Ordering.by_value(F.col(value), frame, n_rows)
+    repeats = F.col("count")
     ranked = ordering.running_totals(frame.groupBy(key, value).count(), [key], {"_last": repeats}, {"_size": repeats})
     middle = ranked.where("_size BETWEEN 2 * (_last - count) AND 2 * _last")
     return middle.groupBy(key).agg(F.avg(value).alias("median"))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from fakesift.sources.scratch import materialize
 
-# A join key gets one salt per this many rows, but no more than a few per shuffle partition.
+# The rows of a join are cut into this many equal parts per shuffle partition, of at least HOT_KEY_ROWS rows each.
+# A key that fills more than one part is hot, and gets a salt for each part that it fills.
+PARTS_PER_PARTITION = 8
 HOT_KEY_ROWS = 2_000
-SALTS_PER_PARTITION = 4
-# Bounds the broadcast list of hot keys. Any key beyond it holds under 1/100,000 of the rows and joins unsalted.
-MAX_HOT_KEYS = 100_000
+# A smaller share of a compressed input is not worth a task of its own.
+MIN_TASK_BYTES = 32 << 10
 
 
 def core_count(frame: DataFrame) -> int:
@@ -33,17 +34,20 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, "lookup")
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, is_uneven: bool = False) -> DataFrame:
     """Give every core a share of an input of a few files, ahead of costly per-row work.
 
-    A table that already splits into enough tasks is returned as it is, so large tables are never shuffled for this.
+    A table that already splits into enough tasks is not shuffled for this, unless those tasks are known to be uneven.
     A stream is always spread, because any of its increments may be a single file.
     """
     cores = core_count(frame)
     if frame.isStreaming:
         return frame.repartition(cores)
-    is_small = estimated_bytes(frame) < cores * _sql_settings(frame).filesMaxPartitionBytes()
-    return frame.repartition(cores) if is_small and len(frame._jdf.inputFiles()) < cores else frame
+    n_bytes = estimated_bytes(frame)
+    if n_bytes >= cores * _sql_settings(frame).filesMaxPartitionBytes() or _file_count(frame) >= cores:
+        return frame.hint("rebalance") if is_uneven else frame
+    n_tasks = min(cores, n_bytes // MIN_TASK_BYTES)
+    return frame.repartition(n_tasks) if n_tasks > 1 else frame
 
 
 def lookup(
@@ -70,7 +74,9 @@ def lookup(
     if hot_keys is None:
         return rows.join(table.hint("merge"), key, how)
     salts = F.expr("coalesce(_salts, 1)")
-    salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    # The partition number parts even exact copies of a row, and unlike a random number it is the same on a retry.
+    draw = F.xxhash64(spread_by, F.spark_partition_id())
+    salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(draw, salts))
     copies = table.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")
 
@@ -81,18 +87,18 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: str, spread_by: str) ->
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys that need more than one salt, with their number of ``_salts``; ``None`` if there are none."""
-    max_salts = SALTS_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
-    hottest = (
-        rows.groupBy(key)
-        .count()
-        .where(f"count > {HOT_KEY_ROWS}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(key, F.expr(f"least(ceil(count / {HOT_KEY_ROWS}), {max_salts}) AS _salts"))
-    )
-    found = hottest.toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema)) if found.num_rows else None
+    """The hot keys with their number of ``_salts``, or ``None``. They are fewer than the parts, whatever the data."""
+    n_parts = PARTS_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
+    counts = rows.groupBy(key).count()
+    part_rows = counts.agg(F.expr(f"greatest(sum(count) / {n_parts}, {HOT_KEY_ROWS})")).scalar()
+    hot = counts.select(key, F.ceil(F.col("count") / part_rows).alias("_salts")).where("_salts > 1")
+    found = hot.toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)) if found.num_rows else None
+
+
+def _file_count(frame: DataFrame) -> int:
+    # DataFrame.inputFiles would fetch the names into Python one by one.
+    return len(frame._jdf.inputFiles())
 
 
 def _sql_settings(frame: DataFrame):

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from fakesift.functions.file_names import PHOTO_EXTENSION, named_item, stem
 from fakesift.operators.partitioning import lookup, measured, sharing_key
 from fakesift.schema import quoted
+from fakesift.sources.frames import fetch_if_small
 
 logger = logging.getLogger(__name__)
 
+MAX_NAMES_IN_FILTER = 10_000
+
 
 def file_stems(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct ``stem`` with its number of files, and whether the loader would find one of them."""
@@ -65,10 +68,16 @@ def audit_photo_filter(listings: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def files_of(listings: DataFrame, files: DataFrame) -> DataFrame:
-    """The files that belong to ``listings``, so that a few listings do not have a whole folder decoded."""
-    named = files.withColumn("item_id", named_item("file_name"))
-    return sharing_key(named, listings, "item_id", spread_by="file_name").drop("item_id")
+def photos_of(listings: DataFrame, files: DataFrame) -> DataFrame:
+    """The photo files of ``listings``, so that a few listings do not have a whole folder decoded.
+
+    A short list of names becomes a filter on the scan, which then need not even read the other files.
+    """
+    names = listings.selectExpr(f"concat(bigint(item_id), '{PHOTO_EXTENSION}') AS file_name")
+    few = fetch_if_small(names.distinct(), MAX_NAMES_IN_FILTER)
+    if not few:
+        return sharing_key(files, names, "file_name", spread_by="modified_at")
+    return files.where(f"file_name IN ({', '.join(map(repr, few['file_name'].to_pylist()))})")
 
 
 def item_photos(files: DataFrame) -> DataFrame:

@@ -23,19 +23,22 @@ from fakesift.functions.file_names import PHOTO_EXTENSION
 from fakesift.kernels import tensors
 from fakesift.kernels.arrays import from_matrix
 from fakesift.kernels.tensors import TensorSpec
-from fakesift.operators.partitioning import lookup, spread
+from fakesift.operators.partitioning import fits_broadcast, lookup, spread
 from fakesift.operators.photo_files import item_photos
+from fakesift.sources.frames import arrow_schema
 from fakesift.sources.scratch import scratch_folder, store_table
 
 logger = logging.getLogger(__name__)
 
 # The ImageNet statistics of red, green and blue, with which pretrained image models expect their input normalized.
-CHANNEL_MEANS, CHANNEL_DEVIATIONS = (0.485, 0.456, 0.406), (0.229, 0.224, 0.225)
+CHANNEL_MEANS = (0.485, 0.456, 0.406)
+CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
 MODEL_INPUT = TensorSpec(384, CHANNEL_MEANS, CHANNEL_DEVIATIONS)
 SERVING_INPUT = TensorSpec(200)
 PLACEHOLDER_SIDE = 384
 GRID_CELLS = 4
 
+_SIZE_SCHEMA = "image_ok boolean, height int, width int"
 SUMMARY_FIELDS = ("channel_means", "channel_mean_squares", "probe")
 SUMMARY_SCHEMA = "image_ok boolean, " + ", ".join(f"{name} array<double>" for name in SUMMARY_FIELDS)
 # Full tensors cross from Python to the JVM this many at a time, about 28 MB.
@@ -69,9 +72,8 @@ class PhotoDescription:
 
 def pixel_digest() -> PhotoDescription:
     """``image_ok``, the size, each channel's sum and the MD5 of the RGB bytes."""
-    sums = ["red_sum", "green_sum", "blue_sum"]
-    fields = {"image_ok": pa.bool_(), "height": pa.int32(), "width": pa.int32(), **dict.fromkeys(sums, pa.int64())}
-    struct = pa.struct({**fields, "pixels_md5": pa.string()})
+    schema = f"{_SIZE_SCHEMA}, red_sum bigint, green_sum bigint, blue_sum bigint, pixels_md5 string"
+    struct = pa.struct(arrow_schema(schema))
 
     def digest(is_ok: bool, pixels: np.ndarray) -> tuple:
         pixels = np.ascontiguousarray(pixels)
@@ -82,7 +84,6 @@ def pixel_digest() -> PhotoDescription:
         black = digest(False, np.zeros((PLACEHOLDER_SIDE, PLACEHOLDER_SIDE, 3), np.uint8))
         return pa.array([digest(True, pixels) if is_ok else black for is_ok, pixels in tensors.load(files)], struct)
 
-    schema = f"image_ok boolean, height int, width int, {' bigint, '.join(sums)} bigint, pixels_md5 string"
     return PhotoDescription(schema, digest_pixels)
 
 
@@ -108,7 +109,8 @@ def grid_features(spec: TensorSpec = MODEL_INPUT, cells: int = GRID_CELLS) -> Ph
 
 def thumbnails(side: int) -> PhotoDescription:
     """``image_ok`` and ``thumbnail``: the photo resized to a square, as the bytes of its three channels in turn."""
-    struct = pa.struct({"image_ok": pa.bool_(), "thumbnail": pa.binary()})
+    schema = "image_ok boolean, thumbnail binary"
+    struct = pa.struct(arrow_schema(schema))
 
     def shrink(pixels: np.ndarray) -> bytes:
         return np.rint(tensors.resize(tensors.planes_of(pixels, np.float32), side)).astype(np.uint8).tobytes()
@@ -116,7 +118,7 @@ def thumbnails(side: int) -> PhotoDescription:
     def shrink_photos(files: pa.Array) -> pa.Array:
         return pa.array([(is_ok, shrink(pixels)) for is_ok, pixels in tensors.load(files)], struct)
 
-    return PhotoDescription("image_ok boolean, thumbnail binary", shrink_photos)
+    return PhotoDescription(schema, shrink_photos)
 
 
 def describe_photos(listings: DataFrame, files: DataFrame, description: PhotoDescription) -> DataFrame:
@@ -137,14 +139,18 @@ def describe_readable_files(files: DataFrame, description: PhotoDescription) ->
 
 def with_photo_bytes(listings: DataFrame, files: DataFrame) -> DataFrame:
     """Add the still compressed ``file_bytes`` of each listing's photo; null if it has none."""
-    return lookup(listings, item_photos(files).select("item_id", "file_bytes"), "item_id")
+    photos = item_photos(files).select("item_id", "file_bytes")
+    # Parquet stores a stock photo once for all its copies, so a table that looks small is weighed before a broadcast.
+    n_bytes = photos.agg(F.sum(F.octet_length("file_bytes"))).first()[0] if fits_broadcast(photos) else None
+    return lookup(listings, photos, "item_id", table_bytes=n_bytes)
 
 
 def rgb_pixels(file_bytes: Column | str = "file_bytes") -> Column:
     """A struct of ``image_ok``, ``height``, ``width`` and the RGB bytes of all ``pixels``, rows from the top."""
-    struct = pa.struct({"image_ok": pa.bool_(), "height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()})
+    schema = f"{_SIZE_SCHEMA}, pixels binary"
+    struct = pa.struct(arrow_schema(schema))
 
-    @F.arrow_udf("image_ok boolean, height int, width int, pixels binary")
+    @F.arrow_udf(schema)
     def decode_photos(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         black = (False, PLACEHOLDER_SIDE, PLACEHOLDER_SIDE, bytes(3 * PLACEHOLDER_SIDE**2))
         for files in batches:

@@ -18,7 +18,8 @@ from fakesift.sources.scratch import cached
 logger = logging.getLogger(__name__)
 
 TRAIN, VALID = "train", "valid"
-IS_TRAIN, IS_VALID = f"split = '{TRAIN}'", f"split = '{VALID}'"
+IS_TRAIN = f"split = '{TRAIN}'"
+IS_VALID = f"split = '{VALID}'"
 VALID_SHARE = 0.1
 BATCH_SIZE = 64
 MAX_LABELS = 100
@@ -105,7 +106,9 @@ def _draws_at_ranks(draws: DataFrame, ranks: dict[int, int], sizes: dict[int, in
     """
     if not ranks:
         return {}
-    ranks, sizes, shift = dict(ranks), dict(sizes), 64
+    ranks = dict(ranks)
+    sizes = dict(sizes)
+    shift = 64
     while slice_count(max(sizes.values())) > 1 and shift > 0:
         shift = max(shift - _BITS_PER_PASS, 0)
         bucket = F.shiftright("draw", shift)

@@ -11,7 +11,10 @@ from fakesift.sources.frames import fetch_small
 
 SEQUENCE_LENGTH = 512
 MAX_WORD_LENGTH = 100
-PADDING, UNKNOWN, OPENING, CLOSING = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
+PADDING = "[PAD]"
+UNKNOWN = "[UNK]"
+OPENING = "[CLS]"
+CLOSING = "[SEP]"
 
 # A vocabulary is part of a model and does not grow with the data. The largest published ones have some 500,000 pieces.
 MAX_PIECES = 1_000_000
@@ -52,7 +55,8 @@ class SubwordTokenizer:
 
     def unpadded_ids(self, text: Column) -> Column:
         """The ids of the opening piece, as many of the text's pieces as fit, and the closing piece."""
-        sequences, token_ids = self._sequencer(), self._context.broadcast(self.token_ids)
+        sequences = self._sequencer()
+        token_ids = self._context.broadcast(self.token_ids)
 
         @F.arrow_udf("array<bigint>")
         def subword_ids(texts: pa.Array) -> pa.Array:
@@ -73,7 +77,8 @@ class SubwordTokenizer:
 
     def piece_counts(self, text: Column) -> Column:
         """A struct of ``n_pieces`` and ``n_unknown`` in the whole text, before truncation."""
-        wordpiece, unknown = self._wordpiece, self._row_of[UNKNOWN]
+        wordpiece = self._wordpiece
+        unknown = self._row_of[UNKNOWN]
 
         @F.arrow_udf("n_pieces bigint, n_unknown bigint")
         def count_pieces(texts: pa.Array) -> pa.Array:
@@ -86,7 +91,8 @@ class SubwordTokenizer:
 
     def mean_embedding(self, text: Column) -> Column:
         """A struct of ``n_tokens`` and ``text_vector``, the mean embedding of the positions the model attends to."""
-        sequences, embeddings = self._sequencer(), self._context.broadcast(self.embeddings)
+        sequences = self._sequencer()
+        embeddings = self._context.broadcast(self.embeddings)
 
         @F.arrow_udf("n_tokens int, text_vector array<double>")
         def embed_text(texts: pa.Array) -> pa.Array:
@@ -98,7 +104,8 @@ class SubwordTokenizer:
 
     def _sequencer(self):
         wordpiece, length = self._wordpiece, self.length
-        opening, closing = self._row_of[OPENING], self._row_of[CLOSING]
+        opening = self._row_of[OPENING]
+        closing = self._row_of[CLOSING]
         return lambda texts: words.frame_pieces(words.cut_into_pieces(texts, wordpiece.value), length, opening, closing)
 
 

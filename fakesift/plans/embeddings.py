@@ -12,7 +12,8 @@ from fakesift.plans.samples import with_model_text
 
 def embed_texts(catalog: Catalog, model_path: str, side: str = "train") -> DataFrame:
     """``id`` and ``embedding``: the transformer's first-token state for each listing's cleaned, tokenized text."""
-    model, tokenizer = load_onnx(catalog.spark, model_path), catalog.tokenizer
+    model = load_onnx(catalog.spark, model_path)
+    tokenizer = catalog.tokenizer
     state = first_token_state(model, tokenizer.unpadded_ids(F.col("model_text")), tokenizer.padding_id)
     return with_model_text(spread(catalog.listings(side)), catalog.cleaner).select("id", state.alias("embedding"))
 

@@ -29,7 +29,8 @@ def listing_evidence(catalog: Catalog, state: str) -> DataFrame:
 
 def seller_risks(catalog: Catalog) -> DataFrame:
     """Per seller: the counterfeit history in labelled listings beside the warning signs in unlabelled ones."""
-    labelled, seller = catalog.listings("train"), listing_keys()["seller"].alias("seller")
+    labelled = catalog.listings("train")
+    seller = listing_keys()["seller"].alias("seller")
     unlabelled = derive_row_features(spread(catalog.listings("test")), catalog.cleaner)
     both = labelled.select(seller, LABEL).unionByName(unlabelled.select(seller, *SIGNALS), allowMissingColumns=True)
     history = {"n_labelled": f"{LABEL} IS NOT NULL", "n_counterfeit": f"{LABEL} = 1"}
@@ -51,6 +52,7 @@ def signal_lifts(catalog: Catalog) -> DataFrame:
         .groupBy(column_at_position(SIGNALS).alias("signal_name"), F.expr("value AS signal_value"))
         .agg(F.expr("count(*) AS n_listings"), F.expr(f"sum({LABEL}) AS n_counterfeit"))
     )
-    signal, rate = Window.partitionBy("signal_name"), F.expr("n_counterfeit / n_listings")
+    signal = Window.partitionBy("signal_name")
+    rate = F.expr("n_counterfeit / n_listings")
     overall = F.sum("n_counterfeit").over(signal) / F.sum("n_listings").over(signal)
     return counts.withColumns({"counterfeit_rate": rate, "lift": F.try_divide(rate, overall)})

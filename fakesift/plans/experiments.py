@@ -37,8 +37,10 @@ TABULAR_NETWORK = TrainingConfig(
 
 def logistic_baseline(catalog: Catalog, folder: str, penalty: float = PENALTY) -> DataFrame:
     """Fit and save a linear model of the tabular features, and give each unlabelled listing its ``probability``."""
-    spark, fusion = catalog.spark, FeatureFusion(catalog, TrainingConfig(modalities=("tabular",)))
-    state, model_path = f"{folder}/preprocessor", f"{folder}/model.json"
+    spark = catalog.spark
+    fusion = FeatureFusion(catalog, TrainingConfig(modalities=("tabular",)))
+    state = f"{folder}/preprocessor"
+    model_path = f"{folder}/model.json"
     examples = fusion.transform(labelled_features(catalog, state), catalog.photos("train"), LABEL)
     if examples.agg(F.expr(f"max({LABEL}) - min({LABEL})")).first()[0] != 1:
         logger.warning("Training lacks one of the two labels, so there is no model to score with")
@@ -46,14 +48,16 @@ def logistic_baseline(catalog: Catalog, folder: str, penalty: float = PENALTY) -
     (model,) = fit_logistic(examples, fusion.width, [(range(fusion.width), penalty)])
     model.save(spark, model_path)
 
-    features, model = features_of(catalog, "test", Preprocessor.load(spark, state)), LinearModel.load(spark, model_path)
+    features = features_of(catalog, "test", Preprocessor.load(spark, state))
+    model = LinearModel.load(spark, model_path)
     scored = fusion.transform(features, catalog.photos("test"), "id").withColumn("logit", model.logit())
     return scored.select("id", logits.probability().alias("probability"))
 
 
 def tabular_network(catalog: Catalog, folder: str, config: TrainingConfig = TABULAR_NETWORK) -> DataFrame:
     """Train a network for a fixed number of epochs, never looking at the held-out listings, and score those."""
-    run, fusion = RunFolder(catalog.spark, folder), FeatureFusion(catalog, config)
+    run = RunFolder(catalog.spark, folder)
+    fusion = FeatureFusion(catalog, config)
     examples = split_examples(catalog, run, fusion)
     with NetworkTrainer(fusion.network(), examples, fusion.inputs, config) as trainer:
         checkpoint = trainer.untrained()
@@ -93,7 +97,9 @@ def compare_modalities(catalog: Catalog, folder: str, penalty: float = PENALTY)
 
 def sweep_penalties(catalog: Catalog, folder: str, penalties: Sequence[float] = PENALTIES) -> DataFrame:
     """Held-out logits of a fused linear model per penalty. The one with the lowest validation loss is saved."""
-    spark, run, fusion = catalog.spark, RunFolder(catalog.spark, folder), FeatureFusion(catalog)
+    spark = catalog.spark
+    run = RunFolder(catalog.spark, folder)
+    fusion = FeatureFusion(catalog)
     examples = split_examples(catalog, run, fusion)
     fitted = fit_logistic(examples.where(IS_TRAIN), fusion.width, [(range(fusion.width), value) for value in penalties])
     models = {float(model.penalty): model for model in fitted}

@@ -58,7 +58,8 @@ class FeatureFusion:
 
     def network(self) -> Network:
         """The configured network for the rows of :meth:`transform`."""
-        n_tabular, config = len(self.positions.get("tabular", ())), self.config
+        n_tabular = len(self.positions.get("tabular", ()))
+        config = self.config
         return Network(self.width, n_tabular, config.branch_units, config.head_units, config.dropout)
 
     def _reserve(self, modality: str, width: int) -> None:
@@ -102,7 +103,8 @@ def _text_encoder(catalog: Catalog, model_path: str) -> tuple[int, Callable[[Col
     tokenizer = catalog.tokenizer
     if not model_path:
         return tokenizer.embeddings.shape[1], lambda text: tokenizer.mean_embedding(text)["text_vector"]
-    model, padding_id = pretrained.load_onnx(catalog.spark, model_path), tokenizer.padding_id
+    model = pretrained.load_onnx(catalog.spark, model_path)
+    padding_id = tokenizer.padding_id
     width = pretrained.state_width(model, padding_id)
     return width, lambda text: pretrained.first_token_state(model, tokenizer.unpadded_ids(text), padding_id)
 

@@ -71,7 +71,8 @@ class RollingScaler:
 
     def refresh(self, records: DataFrame) -> Scaler:
         """Merge the accepted records of every file whose name has not been merged before."""
-        before, version = self.current(), self._next_version()
+        before = self.current()
+        version = self._next_version()
         ledgers = [f"{earlier}/files" for earlier in self._versions()[1:]]
         if ledgers:
             merged = self._spark.read.schema("file_name string").parquet(*ledgers)

@@ -163,7 +163,8 @@ def _model_columns(features: DataFrame) -> DataFrame:
 def _export(listings: DataFrame, features: DataFrame, output: str) -> DataFrame:
     table = _model_columns(features)
     storage_plan = StoragePlan.fit(table)
-    n_read, n_kept = listings.count(), storage_plan.moments["id"].n_rows
+    n_read = listings.count()
+    n_kept = storage_plan.moments["id"].n_rows
     logger.info("Read %d listings, removed %d for lack of a photo, kept %d", n_read, n_read - n_kept, n_kept)
     write_csv(storage_plan.apply(table), output)
     return table

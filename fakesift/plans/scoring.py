@@ -10,7 +10,7 @@ from fakesift.models.checkpoints import Checkpoint, RunFolder
 from fakesift.models.head import StoredHead
 from fakesift.models.neural import network_logit
 from fakesift.operators.metrics import classification_scores, row_weighted_means
-from fakesift.operators.photo_files import files_of, keep_photographed
+from fakesift.operators.photo_files import keep_photographed, photos_of
 from fakesift.operators.splitting import BATCH_SIZE, ordered_batches
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.fusion import FeatureFusion, fusion_for
@@ -33,7 +33,8 @@ class Scorer:
     @classmethod
     def from_head(cls, catalog: Catalog, state: str) -> "Scorer":
         """The preprocessor saved at ``state`` with the catalog's ``head_weights``, which were trained elsewhere."""
-        preprocessor, fusion = Preprocessor.load(catalog.spark, state), FeatureFusion(catalog)
+        preprocessor = Preprocessor.load(catalog.spark, state)
+        fusion = FeatureFusion(catalog)
         head = StoredHead(catalog.table("head_weights"))
         head.check_width(fusion.width)
         return cls(preprocessor, fusion, head.logit())
@@ -86,7 +87,7 @@ def evaluate_new_listings(catalog: Catalog, scorer: Scorer, labelled: DataFrame)
     """
     files = catalog.photos("train")
     features = scorer.preprocessor.transform(keep_photographed(labelled, files), catalog.cleaner)
-    return _logged(classification_scores(scorer.score(features, files_of(labelled, files), LABEL), []))
+    return _logged(classification_scores(scorer.score(features, photos_of(labelled, files), LABEL), []))
 
 
 def _logged(metrics_by_rule: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored head's loss and batch-averaged scores on the labelled listings, under both decision rules."""
-    catalog, state = Catalog(spark, data_dir), scratch_folder(spark, "preprocessor")
+    catalog = Catalog(spark, data_dir)
+    state = scratch_folder(spark, "preprocessor")
     features = labelled_features(catalog, state)
     return scoring.evaluate_labelled(catalog, Scorer.from_head(catalog, state), features)
 
@@ -52,7 +53,8 @@ def resume_training(spark: SparkSession, data_dir: str, stop_after: int = 4) ->
     folder = scratch_folder(spark, "run")
     training.train(Catalog(spark, data_dir), folder, stop_after=stop_after)
     finished = training.train(Catalog(spark, data_dir), folder, resume=RunFolder(spark, folder).latest)
-    fields, best = ("epoch", "attempt", "n_train", "n_valid", "loss_train", "loss_valid"), finished.ranking()[0]
+    fields = ("epoch", "attempt", "n_train", "n_valid", "loss_train", "loss_valid")
+    best = finished.ranking()[0]
     return small_frame(
         spark,
         [(*[record[name] for name in fields], record["epoch"] == best) for record in finished.history],

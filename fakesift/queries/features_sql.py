@@ -67,7 +67,8 @@ def feature_table(fitted_on: str, applied_to: str, label: str) -> str:
         FROM {applied_to}, fit"""
 
 
-KEPT_TRAIN, KEPT_TEST = photographed("train_listings", "train"), photographed("test_listings", "test")
+KEPT_TRAIN = photographed("train_listings", "train")
+KEPT_TEST = photographed("test_listings", "test")
 
 FILLED_LISTINGS = _filled("train_listings")
 

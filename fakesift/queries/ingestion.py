@@ -30,7 +30,8 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled listings as they read back after being written to headed CSV."""
-    listings, folder = Catalog(spark, data_dir).listings("train"), scratch_folder(spark, "export")
+    listings = Catalog(spark, data_dir).listings("train")
+    folder = scratch_folder(spark, "export")
     write_csv(spread(listings), folder)
     return read_csv(spark, folder, listings.schema)
 
@@ -44,13 +45,15 @@ def narrow_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of the labelled listings as they read back after being stored in their narrowest types."""
     listings = Catalog(spark, data_dir).listings("train")
     narrowed = StoragePlan.fit(listings).apply(spread(listings))
-    stored, types = store_table(narrowed, scratch_folder(spark, "narrowed")), dict(listings.dtypes)
+    stored = store_table(narrowed, scratch_folder(spark, "narrowed"))
+    types = dict(listings.dtypes)
     return stored.selectExpr(*[f"CAST({name} AS {types[name]})" for name in numeric_columns(listings)])
 
 
 def upsert_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of unlabelled listings after the feed of edits has been merged into it."""
-    catalog, table = Catalog(spark, data_dir), ListingTable(spark, scratch_folder(spark, "listings"))
+    catalog = Catalog(spark, data_dir)
+    table = ListingTable(spark, scratch_folder(spark, "listings"))
     table.load(catalog.listings("test"))
     table.merge(catalog.table("listing_updates"))
     return table.read()
@@ -58,7 +61,8 @@ def upsert_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_scaler_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaler statistics of the labelled listings after the CSV exports have been merged into them."""
-    catalog, scaler = Catalog(spark, data_dir), RollingScaler(spark, scratch_folder(spark, "scaler"))
+    catalog = Catalog(spark, data_dir)
+    scaler = RollingScaler(spark, scratch_folder(spark, "scaler"))
     before = scaler.start(catalog.listings("train")).moments
     after = scaler.refresh(catalog.exports()).moments
     rows = [(name, before[name].n, now.n - before[name].n, now.centre, now.scale) for name, now in after.items()]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fakesift.operators.encoding import TargetEncoder
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.preprocessing import KeyStatistics, fit_preprocessor
+from fakesift.plans.scoring import Scorer
 from fakesift.sources.scratch import scratch_folder
 from fakesift.streaming.edits import EditEvidence, EditVerdicts, PhotoReadiness
 from fakesift.streaming.exports import EncoderUpdate, ExportIngest
@@ -18,23 +19,26 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_target_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counterfeit rates of the labelled listings after the arriving exports have been counted in."""
-    catalog, state = Catalog(spark, data_dir), scratch_folder(spark, "encoder")
+    catalog = Catalog(spark, data_dir)
+    state = scratch_folder(spark, "encoder")
     TargetEncoder.fit(catalog.listings("train"), state)
     return EncoderUpdate(catalog, scratch_folder(spark, "stream"), state).catch_up()
 
 
 def stream_listing_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence for every arriving edit, against statistics frozen on the labelled listings."""
-    catalog, state = Catalog(spark, data_dir), scratch_folder(spark, "statistics")
+    catalog = Catalog(spark, data_dir)
+    state = scratch_folder(spark, "statistics")
     KeyStatistics.fit(catalog.listings("train"), state)
     return EditEvidence(catalog, scratch_folder(spark, "stream"), state).catch_up()
 
 
 def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored head's verdict on the newest version of every edited listing."""
-    catalog, state = Catalog(spark, data_dir), scratch_folder(spark, "preprocessor")
+    catalog = Catalog(spark, data_dir)
+    state = scratch_folder(spark, "preprocessor")
     fit_preprocessor(catalog, state)
-    return EditVerdicts(catalog, scratch_folder(spark, "stream"), state).catch_up()
+    return EditVerdicts(catalog, scratch_folder(spark, "stream"), Scorer.from_head(catalog, state)).catch_up()
 
 
 def stream_image_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def records_from_texts(files: DataFrame) -> DataFrame:
     body = F.expr(f"IF(startswith(csv_text, '{_BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)")
     lines = spread(files).select("file_name", F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("lines"))
     records = lines.selectExpr("file_name", "explode_outer(slice(lines, 2, size(lines))) AS record")
-    return _with_fields(spread(records))
+    return _with_fields(spread(records, is_uneven=True))
 
 
 def records_from_folder(spark: SparkSession, path: str, width: int, streaming: bool = False) -> DataFrame:

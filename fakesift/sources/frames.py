@@ -8,11 +8,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """A Spark schema string in Arrow's terms."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A report of a few rows as a DataFrame. Going through Arrow spares it a Python job on every use."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    fields = arrow_schema(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
 
 
 def fetch_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:

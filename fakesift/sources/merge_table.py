@@ -23,7 +23,10 @@ class MergeTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None):
-        self._spark, self._path, self._schema, self._fold = spark, path, schema, fold
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._fold = fold
         self._owned = storage.OwnedPaths(spark)
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
@@ -31,13 +34,8 @@ class MergeTable:
         if number is None:
             number = max((_number(name) + 1 for name in self._committed()), default=0)
         self._commit(rows, f"{number:012d}-delta")
-        committed = self._committed()
-        current = _since_last_whole(committed)
-        if self._fold and len(current) > COMPACT_EVERY:
-            self._commit(self._scan(current), f"{number:012d}-whole")
-            # The folders just folded may still have readers, so they stay until the next compaction.
-            for name in committed[: -len(current)]:
-                self._owned.release(f"{self._path}/{name}")
+        if self._fold:
+            self._compact_if_due(number)
 
     def exists(self) -> bool:
         """Whether any increment has been stored."""
@@ -54,6 +52,15 @@ class MergeTable:
         rows = only(self._scan(names)) if only else self._scan(names)
         return rows if len(names) == 1 else self._folded(rows)
 
+    def _compact_if_due(self, number: int) -> None:
+        committed = self._committed()
+        current = _since_last_whole(committed)
+        if len(current) > COMPACT_EVERY:
+            self._commit(self._scan(current), f"{number:012d}-whole")
+            # The folders just folded may still have readers, so they stay until the next compaction.
+            for name in committed[: -len(current)]:
+                self._owned.release(f"{self._path}/{name}")
+
     def _commit(self, rows: DataFrame, name: str) -> None:
         folder = self._owned.claim(f"{self._path}/{name}")
         self._folded(rows).write.mode("overwrite").parquet(folder)

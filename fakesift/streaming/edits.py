@@ -7,7 +7,7 @@ from fakesift.functions.signals import KEYWORDS
 from fakesift.operators.encoding import ENCODED_COLUMNS
 from fakesift.operators.features import PRICE_RATIO
 from fakesift.operators.partitioning import lookup, measured, sharing_key, spread
-from fakesift.operators.photo_files import files_of, item_photos
+from fakesift.operators.photo_files import item_photos, photos_of
 from fakesift.operators.versions import newest_versions
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.preprocessing import KeyStatistics
@@ -34,12 +34,11 @@ class EditEvidence(StreamJob):
         self.evidence = self.table("evidence", ddl(columns))
 
     def source(self) -> DataFrame:
-        return self.catalog.table("listing_updates", streaming=True)
+        return self.catalog.table("listing_updates", streaming=True).dropDuplicates(["update_id"])
 
     def store(self, increment: DataFrame, number: int) -> None:
-        # Unlike a stream's own de-duplication, this collapses the copies of a message before they are shuffled.
-        unseen = increment.dropDuplicates(["update_id"]).join(self.evidence.read(before=number), "update_id", "anti")
-        edits = spread(materialize(unseen, "edits"))
+        # Lookups may pass over the edits more than once, and each pass would load the stream's state again.
+        edits = materialize(increment, "edits")
         self.evidence.write(self._statistics.transform(edits, self.catalog.cleaner), number)
 
     def result(self) -> DataFrame:
@@ -64,7 +63,7 @@ class EditVerdicts(StreamJob):
     def store(self, increment: DataFrame, number: int) -> None:
         edits = materialize(newest_versions(increment), "edits")
         features = self._scorer.preprocessor.transform(spread(edits), self.catalog.cleaner)
-        files = files_of(edits, self.catalog.photos("test"))
+        files = photos_of(edits, self.catalog.photos("test"))
         self.verdicts.write(self._scorer.score(features, files, "id", "update_id", "updated_at"), number)
 
     def result(self) -> DataFrame:

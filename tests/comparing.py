@@ -27,7 +27,8 @@ def by_key(rows, key: str = "id") -> dict:
 
 
 def assert_matches_sql(frame, sql: str, folder: str) -> None:
-    found, expected = frame.toArrow(), run_sql(sql, folder)
+    found = frame.toArrow()
+    expected = run_sql(sql, folder)
     assert _columns(found) == _columns(expected)
     assert_same_rows(found.to_pylist(), expected.to_pylist())
 

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from fakesift.models import passes
-from fakesift.operators import cleaning, lookalikes, ordering, partitioning
+from fakesift.operators import cleaning, lookalikes, ordering, partitioning, photo_files
 from fakesift.session import local_session
 from tests import odd_market
 
@@ -45,6 +45,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_PLAIN_MEDIAN_ROWS", 7)
     monkeypatch.setattr(lookalikes, "MAX_RIVALS_PER_THIRD", 1)
     monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(partitioning, "MIN_TASK_BYTES", 1)
+    monkeypatch.setattr(photo_files, "MAX_NAMES_IN_FILTER", 2)
     monkeypatch.setattr(cleaning, "MAX_BROADCAST_ENTRIES", 2)
     monkeypatch.setattr(passes, "FAN_IN", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -91,7 +91,8 @@ def _exports(chance: random.Random) -> list[dict]:
 
 
 def _updates(chance: random.Random) -> list[dict]:
-    day, tick = timedelta(days=1), timedelta(microseconds=1)
+    day = timedelta(days=1)
+    tick = timedelta(microseconds=1)
     moments = [START + shift for shift in (-day - tick, -day, -1_500_000 * tick, -tick, 0 * day, 9 * day)]
     updates = [
         {"update_id": number, "updated_at": chance.choice(moments), **listing(chance, chance.randint(30, 50), False)}
@@ -172,7 +173,8 @@ def _predictions(chance: random.Random) -> list[dict]:
 
 
 def tables() -> dict[str, list[dict]]:
-    chance, units = random.Random(0), np.random.default_rng(3).normal(0, 0.3, (6, 133)).tolist()
+    chance = random.Random(0)
+    units = np.random.default_rng(3).normal(0, 0.3, (6, 133)).tolist()
     stop_words = [("для", "ru"), ("и", "ru"), ("все", "ru"), ("быть", "ru"), ("a", "ru"), ("a", "en"), ("the", "en")]
     parses = [("копии", 2, "копить"), ("копии", 1, "копия"), ("реплики", 0, "реплика"), ("сумки", -1, "сумка")]
     parses += [("сумка", 5, "сумочка"), ("был", 0, "быть"), ("для", 0, "длить")]

@@ -5,7 +5,8 @@ import zlib
 
 import numpy as np
 
-MEANS, DEVIATIONS = np.array([0.485, 0.456, 0.406]), np.array([0.229, 0.224, 0.225])
+MEANS = np.array([0.485, 0.456, 0.406])
+DEVIATIONS = np.array([0.229, 0.224, 0.225])
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 

@@ -106,7 +106,8 @@ def test_the_feed_may_be_merged_in_pieces_in_any_order_and_twice(spark, odd_dir,
 
 
 def test_a_file_is_merged_into_the_scaler_only_once(spark, odd_dir, tmp_path):
-    catalog, scaler = Catalog(spark, odd_dir), RollingScaler(spark, str(tmp_path))
+    catalog = Catalog(spark, odd_dir)
+    scaler = RollingScaler(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         scaler.refresh(catalog.exports())
     scaler.start(catalog.listings("train"))

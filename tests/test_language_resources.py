@@ -27,7 +27,8 @@ def test_a_dictionary_is_built_from_the_distinct_words_of_both_tables(spark, tmp
         "train_listings": [{"id": 1, "name_rus": "Bags <b>bags</b>", "description": None}],
         "test_listings": [{"id": 2, "name_rus": "", "description": "bags, caps"}],
     }
-    folder, path = odd_market.write(tmp_path, **listings), f"{tmp_path}/parses"
+    folder = odd_market.write(tmp_path, **listings)
+    path = f"{tmp_path}/parses"
     parses = build_word_parses(Catalog(spark, folder), lambda: lambda word: [word.removesuffix("s"), word])
     expected = [("bags", 0, "bag"), ("bags", 1, "bags"), ("caps", 0, "cap"), ("caps", 1, "caps")]
     assert sorted(parses.collect()) == expected

@@ -42,7 +42,8 @@ def test_slices_are_even_however_the_values_cluster(spark):
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = spark.range(300).selectExpr("CASE WHEN id < 100 THEN 1 WHEN id < 250 THEN id DIV 4 END AS key", "id")
     table = spark.range(50).selectExpr("id AS key", "-id AS value")
-    found, expected = lookup(rows, table, "key", how), rows.join(table, "key", how)
+    found = lookup(rows, table, "key", how)
+    expected = rows.join(table, "key", how)
     assert found.orderBy("id").collect() == expected.orderBy("id").collect()
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from fakesift.functions.file_names import stem
 from fakesift.kernels import distortions, png
 from fakesift.operators import augmentation, photos
-from fakesift.operators.photo_files import keep_photographed
+from fakesift.operators.photo_files import keep_photographed, photos_of
 from fakesift.plans.catalog import Catalog
 from fakesift.queries import photos as queries
 from fakesift.sources.frames import small_frame
@@ -84,7 +84,8 @@ def test_loaded_pixels(spark, folder, caplog):
         status = "missing" if row["file_name"] is None else "unreadable" if decoded is None else "ok"
         pixels = np.zeros((384, 384, 3), np.uint8) if decoded is None else decoded
         sums = dict(zip(["red_sum", "green_sum", "blue_sum"], pixels.sum(axis=(0, 1)).tolist(), strict=True))
-        size, digest = {"height": pixels.shape[0], "width": pixels.shape[1]}, hashlib.md5(pixels.tobytes()).hexdigest()
+        size = {"height": pixels.shape[0], "width": pixels.shape[1]}
+        digest = hashlib.md5(pixels.tobytes()).hexdigest()
         expected.append({"id": row["id"], "status": status, **size, **sums, "pixels_md5": digest})
     assert_same_rows(rows_of(queries.load_listing_images(spark, folder)), expected)
     assert f"{sum(row['status'] == 'missing' for row in expected)} listings is missing" in caplog.text
@@ -140,6 +141,13 @@ def test_a_plain_folder_serves_as_the_photo_source(spark, tmp_path):
     assert "3 +%.png" in {row.file_name for row in files.collect()}
 
 
+@pytest.mark.usefixtures("either_size")
+def test_the_photos_of_some_listings(spark, odd_dir):
+    listings = small_frame(spark, zip([7, 7, -1, 20, 23, 16]), "item_id bigint")
+    found = photos_of(listings, Catalog(spark, odd_dir).photos("test")).collect()
+    assert sorted(row.file_name for row in found) == ["-1.png", "16.png", "7.png"]
+
+
 def test_an_absent_photo_folder_removes_nothing(spark, tmp_path, caplog):
     files = Catalog(spark, train_photos=f"{tmp_path}/absent").photos("train")
     listings = spark.range(5).selectExpr("id", "id AS item_id")

@@ -31,10 +31,10 @@ def test_large_groups_are_ordered_slice_by_slice(spark, odd_dir, query):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
-def test_text_is_cleaned_and_tokenized_without_a_shuffle_once_the_input_splits(spark, small_dir):
+def test_text_is_cleaned_and_tokenized_without_a_shuffle_once_the_input_splits(spark, sample_dir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     try:
-        plan = plan_of(text.tokenize_listings(spark, small_dir))
+        plan = plan_of(text.tokenize_listings(spark, sample_dir))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert "ArrowEvalPython" in plan and not re.search("Exchange|BatchEvalPython", plan)
@@ -56,7 +56,8 @@ def test_photo_descriptions_are_broadcast_by_their_own_size_and_not_that_of_the_
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    describe, files = grid_features().describe, pa.array([b"not a photo"])
+    describe = grid_features().describe
+    files = pa.array([b"not a photo"])
     script = "import pickle, sys; run, rows = pickle.load(sys.stdin.buffer); pickle.dump(run(rows), sys.stdout.buffer)"
     task = cloudpickle.dumps((describe, files))
     answer = subprocess.run([sys.executable, "-I", "-c", script], input=task, cwd=tmp_path, capture_output=True)

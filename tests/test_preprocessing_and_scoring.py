@@ -114,8 +114,10 @@ def test_evaluation_averages_batches_by_their_size(spark, small_dir):
     for rule, classes in {"round": np.rint(logits), "threshold": logits > 0}.items():
         accuracy = precision = f1 = 0.0
         for batch, label in [(slice(start, start + 64), y) for start in range(0, len(labels), 64) for y in (0, 1)]:
-            actual, predicted = labels[batch] == label, classes[batch] == label
-            hits, share = (actual & predicted).sum(), actual.sum() / len(labels)
+            actual = labels[batch] == label
+            predicted = classes[batch] == label
+            hits = (actual & predicted).sum()
+            share = actual.sum() / len(labels)
             accuracy += hits / len(labels)
             precision += share * (hits / predicted.sum() if predicted.any() else 1)
             f1 += share * 2 * hits / max(actual.sum() + predicted.sum(), 1)

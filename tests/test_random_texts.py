@@ -71,7 +71,8 @@ def test_written_csv_reads_back_here_and_elsewhere(spark, tmp_path):
 
 
 def test_csv_written_elsewhere_is_parsed(spark):
-    texts, file = strings_of(PUNCTUATION, longest=5), io.StringIO()
+    texts = strings_of(PUNCTUATION, longest=5)
+    file = io.StringIO()
     csv.writer(file).writerows([["first", "id", "last"], *[[x, n, x] for n, x in enumerate(texts)]])
     records = records_from_texts(small_frame(spark, [("a.csv", file.getvalue())], "file_name string, csv_text string"))
     values = [None if value in MISSING_MARKERS else value for value in texts]

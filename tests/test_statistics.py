@@ -36,7 +36,8 @@ def test_scaling_by_hand(spark):
 
 @given(st.lists(st.integers(-1000, 1000).map(float)), st.lists(st.integers(-1000, 1000).map(float)))
 def test_merged_moments_equal_a_fresh_fit(first, second):
-    merged, fresh = moments_of(first).merge(moments_of(second)), moments_of(first + second)
+    merged = moments_of(first).merge(moments_of(second))
+    fresh = moments_of(first + second)
     assert (merged.n, merged.centre, merged.scale) == pytest.approx((fresh.n, fresh.centre, fresh.scale), abs=1e-9)
 
 
@@ -100,7 +101,9 @@ def test_temperatures_match_a_search_over_the_rows(spark, folder):
     found = by_key(quality.fit_temperature(spark, folder), "run_id")
     assert len(found) == groups.num_rows
     for group in groups.to_pylist():
-        margins, low, high = np.array(group["m"]), 0.05, 20.0
+        margins = np.array(group["m"])
+        low = 0.05
+        high = 20.0
         for _ in range(80):
             middle = (low + high) / 2
             too_cool = margins @ np.exp(-np.logaddexp(0, margins / middle)) < 0

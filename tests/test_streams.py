@@ -7,7 +7,7 @@ from fakesift import cli
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.preprocessing import KeyStatistics, fit_preprocessor
 from fakesift.plans.scoring import Scorer
-from fakesift.queries import features_sql, ingestion_sql, streams_sql
+from fakesift.queries import features_sql, ingestion_sql, streams, streams_sql
 from fakesift.streaming.edits import EditEvidence, EditVerdicts, PhotoReadiness
 from fakesift.streaming.exports import EncoderUpdate, ExportIngest
 from fakesift.streaming.monitoring import HourlyQuality, RunMonitor
@@ -77,23 +77,33 @@ def test_hourly_quality(run_with_a_crash, odd_dir):
     assert_matches_sql(run_with_a_crash(HourlyQuality, ["run_predictions"]), streams_sql.HOURLY_QUALITY, odd_dir)
 
 
-def test_edit_verdicts_use_the_newest_version_and_frozen_medians(spark, run_with_a_crash, odd_dir, tmp_path):
-    catalog, state = Catalog(spark, odd_dir), f"{tmp_path}/state"
-    fit_preprocessor(catalog, state)
-    result = run_with_a_crash(EditVerdicts, ["listing_updates"], Scorer.from_head(catalog, state))
+def newest_verdicts(folder: str) -> list[dict]:
     newest = "(SELECT DISTINCT ON (id) * FROM listing_updates ORDER BY id, updated_at DESC, update_id DESC)"
     frozen = f"""(
         SELECT * REPLACE (price_discounted / nullif(frozen + 1, 0) AS price_vs_cat_median)
         FROM ({features_sql.derived(newest)})
         LEFT JOIN (SELECT category, median(price_discounted) AS frozen FROM training GROUP BY 1) USING (category))"""
     features = features_sql.feature_table(features_sql.KEPT_TRAIN, frozen, "")
-    logits = head_logits(odd_dir, fused_features(odd_dir, features, newest, "test"))
-    versions = run_sql(f"SELECT id, update_id FROM {newest}", odd_dir).to_pylist()
-    assert_same_rows(rows_of(result), [{**version, **verdict(logits[version["id"]])} for version in versions])
+    logits = head_logits(folder, fused_features(folder, features, newest, "test"))
+    versions = run_sql(f"SELECT id, update_id FROM {newest}", folder).to_pylist()
+    return [{**version, **verdict(logits[version["id"]])} for version in versions]
+
+
+def test_edit_verdicts_use_the_newest_version_and_frozen_medians(spark, run_with_a_crash, odd_dir, tmp_path):
+    catalog = Catalog(spark, odd_dir)
+    state = f"{tmp_path}/state"
+    fit_preprocessor(catalog, state)
+    result = run_with_a_crash(EditVerdicts, ["listing_updates"], Scorer.from_head(catalog, state))
+    assert_same_rows(rows_of(result), newest_verdicts(odd_dir))
+
+
+def test_edit_verdicts_on_the_sample_tables(spark, small_dir):
+    assert_same_rows(rows_of(streams.stream_score_updates(spark, small_dir)), newest_verdicts(small_dir))
 
 
 def test_the_command_ingests_a_folder_of_arriving_files(spark, odd_dir, tmp_path):
-    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    inbox = tmp_path / "inbox"
+    folder = str(tmp_path / "job")
     inbox.mkdir()
     for part in (0, 1):
         for export in TABLES["listing_files"][part::2]:

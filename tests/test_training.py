@@ -63,7 +63,8 @@ def test_the_reloaded_best_model_scores_like_the_trained_one(spark, odd_dir, qui
 
 
 def test_any_checkpoint_of_a_run_can_be_evaluated(spark, odd_dir, quick_run):
-    (run, finished), catalog = quick_run, Catalog(spark, odd_dir)
+    (run, finished) = quick_run
+    catalog = Catalog(spark, odd_dir)
     last = finished.history[-1]
     expected = np.average([last["loss_train"], last["loss_valid"]], weights=[last["n_train"], last["n_valid"]])
     metrics = scoring.evaluate_labelled(catalog, scoring.Scorer.from_run(catalog, run.path, run.latest))
@@ -111,7 +112,8 @@ def test_validation_labels_influence_no_weight(spark, odd_dir, quick_run, tmp_pa
 
 def test_training_beats_the_label_rate_and_resumes_to_the_same_losses(spark, large_dir):
     epochs = classifiers.train_classifier(spark, large_dir).toPandas()
-    valid, n_kept = epochs[epochs.phase == "valid"], count(features_sql.KEPT_TRAIN, large_dir)
+    valid = epochs[epochs.phase == "valid"]
+    n_kept = count(features_sql.KEPT_TRAIN, large_dir)
     assert list(valid.epoch) == list(range(1, 11)) and set(valid.n_rows) == {math.ceil(n_kept / 10)}
     assert set(epochs.groupby("epoch").n_rows.sum()) == {n_kept}
     assert valid.loss.min() < 0.85 * constant_loss(large_dir)
@@ -144,8 +146,10 @@ def test_the_linear_model_is_the_exact_minimizer(spark, sample_dir):
         table = run_sql(sql, sample_dir).to_pandas().sort_values("id")
         return table, np.column_stack([table[list(TABULAR_FEATURES)].fillna(0), np.ones(len(table))])
 
-    (labelled, inputs), (_, new_inputs) = design(features_sql.TRAIN_FEATURES), design(features_sql.TEST_FEATURES)
-    weights, ridge = np.zeros(52), np.diag([0.001] * 51 + [0])
+    (labelled, inputs) = design(features_sql.TRAIN_FEATURES)
+    (_, new_inputs) = design(features_sql.TEST_FEATURES)
+    weights = np.zeros(52)
+    ridge = np.diag([0.001] * 51 + [0])
     step = np.linalg.inv(inputs.T @ inputs / (4 * len(inputs)) + ridge)
     for _ in range(5000):
         errors = 1 / (1 + np.exp(-inputs @ weights)) - labelled.resolution.to_numpy()
