@@ -8,11 +8,15 @@ of the work; they never change a result.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fakesift.operators.partitioning import core_count
+from fakesift.sources.frames import small_frame
+
 # The rows that one window should sort. Slices grow beyond it only when there are MAX_SLICES of them.
 SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
@@ -93,6 +97,20 @@ class Ordering:
         return sliced.join(offsets, [*by, SLICE]).withColumns(running).drop(SLICE)
 
 
+def with_row_numbers(frame: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
+    """Add ``row_no``, from 0 through the whole table in the order of a unique numeric ``key``.
+
+    Every core gets a slice however small the table is. Only the slices' sizes leave the cluster.
+    """
+    ordering = Ordering.by_value(F.col(key), frame, n_rows, min_slices=max(core_count(frame), 2))
+    sliced = ordering.with_slices(frame)
+    sizes = dict(sorted(sliced.groupBy(SLICE).count().collect()))
+    first_rows = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+    offsets = small_frame(frame.sparkSession, first_rows, f"{SLICE} int, row_no bigint")
+    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(key)) - 1
+    return sliced.join(F.broadcast(offsets), SLICE).withColumn("row_no", F.col("row_no") + in_slice).drop(SLICE)
+
+
 def exact_medians(frame: DataFrame, key: str, value: str, n_rows: int | None = None) -> DataFrame:
     """``key`` and the ``median`` of its values; for an even count, the mean of the middle two.
 

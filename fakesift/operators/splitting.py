@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fakesift.functions.chance import DEFAULT_SEED, seeded_hash
-from fakesift.operators.ordering import Ordering, slice_count
-from fakesift.operators.partitioning import core_count
+from fakesift.operators.ordering import Ordering, slice_count, with_row_numbers
 from fakesift.schema import LABEL
 from fakesift.sources.frames import fetch_small
 from fakesift.sources.scratch import cached
@@ -70,10 +69,8 @@ def validation_quotas(sizes: dict[int, int], valid_share: float) -> dict[int, in
 
 
 def ordered_batches(frame: DataFrame, batch_size: int = BATCH_SIZE, n_rows: int | None = None) -> DataFrame:
-    """Add ``epoch`` 0, ``row_no`` and ``batch_no`` in the order of the unique ``id``, as evaluation reads rows."""
-    # The whole table is one group here, so every core gets a slice however small it is.
-    by_id = Ordering.by_value(F.col("id"), frame, n_rows, min_slices=core_count(frame))
-    return _batched(frame.withColumn("epoch", F.lit(0)), by_id, batch_size)
+    """Add ``row_no`` and ``batch_no`` in the order of the unique ``id``, as evaluation reads rows."""
+    return with_row_numbers(frame, "id", n_rows).selectExpr("*", f"row_no DIV {batch_size} AS batch_no")
 
 
 def shuffled_batches(
@@ -81,11 +78,8 @@ def shuffled_batches(
 ) -> DataFrame:
     """One row per input row and ``epoch`` from 1, with ``row_no`` and ``batch_no`` in that epoch's own random order."""
     order = Ordering.by_hash(seeded_hash(seed, "shuffle", "epoch", "id"), frame.count() if n_rows is None else n_rows)
-    return _batched(frame.withColumn("epoch", F.expr(f"explode(sequence(1, {epochs}))")), order, batch_size)
-
-
-def _batched(frame: DataFrame, order: Ordering, batch_size: int) -> DataFrame:
-    ranked = order.running_totals(frame, ["epoch"], {"_place": F.lit(1)})
+    repeated = frame.withColumn("epoch", F.expr(f"explode(sequence(1, {epochs}))"))
+    ranked = order.running_totals(repeated, ["epoch"], {"_place": F.lit(1)})
     return ranked.selectExpr("* EXCEPT (_place)", "_place - 1 AS row_no", f"(_place - 1) DIV {batch_size} AS batch_no")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fakesift.operators.cleaning import likeliest_lemmas
 from fakesift.operators.partitioning import lookup
 from fakesift.sources import storage
+from fakesift.sources.scratch import store_table
 
 
 def term_counts(frame: DataFrame, words: Column, key: str = "id") -> DataFrame:
@@ -50,7 +51,7 @@ class TermWeights:
     @classmethod
     def fit(cls, counts: DataFrame, n_documents: int, path: str) -> "TermWeights":
         """Fit on :func:`term_counts` of ``n_documents`` rows, empty ones included, and save to ``path``."""
-        counts.groupBy("term").agg(F.expr("count(*) AS df")).write.mode("overwrite").parquet(f"{path}/frequencies")
+        store_table(counts.groupBy("term").agg(F.expr("count(*) AS df")), f"{path}/frequencies")
         storage.write_json(counts.sparkSession, f"{path}/corpus.json", {"n_documents": n_documents})
         return cls.load(counts.sparkSession, path)
 

@@ -62,10 +62,16 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
 
 
 def typed_or_fail(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The typed columns of records that are all expected to be valid. The first bad one fails the job."""
+    """The typed columns of records that are all expected to be valid. The first bad one fails the job.
+
+    An integer may end in ``.0`` here, as data-frame libraries write it once its column has a missing value.
+    """
+    integers = ", ".join(str(position) for position, kind in enumerate(types.values()) if kind in _INTEGER_TYPES)
+    has_point = f"array_contains(CAST(array({integers}) AS array<int>), position) AND endswith(f, '.0')"
+    fields = F.expr(f"transform(fields, (f, position) -> IF({has_point}, left(f, length(f) - 2), f))")
     complaint = "concat('bad record (', outcome, ') in ', file_name, ': ', record)"
-    checked = validate(records, types).where(f"assert_true(outcome = '{ACCEPTED}', {complaint}) IS NULL")
-    return checked.selectExpr(*_typed_columns(types))
+    checked = validate(records.withColumn("fields", fields), types)
+    return checked.where(f"assert_true(outcome = '{ACCEPTED}', {complaint}) IS NULL").selectExpr(*_typed_columns(types))
 
 
 def outcome_counts(checked: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ class Catalog:
     def exports(self, streaming: bool = False) -> DataFrame:
         """The records of the labelled CSV exports."""
         if "exports" in self._locations:
-            return csv_files.records_from_folder(self.spark, self._locations["exports"], len(LISTING_TYPES), streaming)
+            return csv_files.records_from_folder(self.spark, self.location("exports"), list(LISTING_TYPES), streaming)
         return csv_files.records_from_texts(self.table("listing_files", streaming))
 
     @cached_property
@@ -98,6 +98,7 @@ class Catalog:
         if not path.rstrip("/").endswith(".csv"):
             return self.spark.read.parquet(path)
         # Jobs pass over the listings several times, so CSV is parsed once and stored in columns.
-        types = {name: LISTING_TYPES.get(name, "string") for name in csv_files.header_names(self.spark, path)}
-        records = csv_files.records_from_folder(self.spark, path, len(types))
+        header = csv_files.read_header(self.spark, path)
+        types = {name: LISTING_TYPES.get(name, "string") for name in map(csv_files.snake_case, header)}
+        records = csv_files.records_from_folder(self.spark, path, header)
         return materialize(typed_or_fail(records, types), "listings")

@@ -93,7 +93,8 @@ def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = Catalog(spark, data_dir).listings("train").select("id")
     n_rows = ids.count()
     training = shuffled_batches(ids, DEFAULT_CONFIG.epochs, n_rows=n_rows)
-    return ordered_batches(ids, n_rows=n_rows).unionByName(training).select("epoch", "id", "row_no", "batch_no")
+    evaluation = ordered_batches(ids, n_rows=n_rows).selectExpr("*", "0 AS epoch")
+    return evaluation.unionByName(training).select("epoch", "id", "row_no", "batch_no")
 
 
 def preprocess_train(spark: SparkSession, data_dir: str) -> DataFrame:

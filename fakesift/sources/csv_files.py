@@ -5,6 +5,7 @@ already null. :mod:`fakesift.operators.validation` turns records into typed rows
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from fakesift.operators.ordering import SLICE, Ordering
 from fakesift.operators.partitioning import spread
-from fakesift.schema import quoted, replace_columns
+from fakesift.schema import ddl, quoted, replace_columns
+from fakesift.sources.storage import require_replaceable
 
 # Field values that mean "no value", as spreadsheets, databases and data-frame libraries write them.
 MISSING_MARKERS = (
@@ -38,6 +40,7 @@ _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace ``path`` with headed CSV files. Null and NaN become empty fields; text is never trimmed."""
+    require_replaceable(frame.sparkSession, path)
     floats = {name: kind for name, kind in frame.dtypes if kind in ("float", "double")}
     written = replace_columns(frame, {name: f"nanvl({quoted(name)}, {kind}(NULL))" for name, kind in floats.items()})
     verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
@@ -63,23 +66,27 @@ def records_from_texts(files: DataFrame) -> DataFrame:
     return _with_fields(spread(records, is_uneven=True))
 
 
-def records_from_folder(spark: SparkSession, path: str, width: int, streaming: bool = False) -> DataFrame:
-    """The records of the CSV files at ``path``, which should have ``width`` fields each.
+def records_from_folder(spark: SparkSession, path: str, header: Sequence[str], streaming: bool = False) -> DataFrame:
+    """The records of the CSV files at ``path``, which should have one field per name in ``header``.
 
     Quoted line breaks make Spark's reader give each file to one task. A batch that holds a file too large for that is
     read line by line instead, which splits anywhere but costs a shuffle.
     """
     if streaming:
-        return _parse_whole_files(spark.readStream, path, width)
+        return _parse_whole_files(spark.readStream, path, header)
     if spark.read.format("binaryFile").load(path).where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty():
-        return _parse_whole_files(spark.read, path, width)
+        return _parse_whole_files(spark.read, path, header)
     return _with_fields(_records_from_lines(spark, path))
 
 
-def header_names(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the CSV files at ``path``, in lower snake case: ``ItemID`` reads ``item_id``."""
-    columns = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-    return [re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip()).lower() for name in columns]
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the CSV files at ``path``, as they are written."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+
+
+def snake_case(name: str) -> str:
+    """A header's column name in lower snake case: ``ItemID`` reads ``item_id``."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip()).lower()
 
 
 def source_file_name() -> Column:
@@ -87,11 +94,11 @@ def source_file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
 
-def _parse_whole_files(reader: DataFrameReader | DataStreamReader, path: str, width: int) -> DataFrame:
+def _parse_whole_files(reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str]) -> DataFrame:
     """A record of another width keeps its raw text and gets no fields."""
-    names = [f"field_{position}" for position in range(width)]
+    names = [quoted(name) for name in header]
     parsed = (
-        reader.schema(", ".join(f"{name} string" for name in [*names, "misshapen"]))
+        reader.schema(ddl(dict.fromkeys([*header, "misshapen"], "string")))
         .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="misshapen")
         .csv(path)
     )

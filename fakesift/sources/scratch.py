@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fakesift.sources.storage import OwnedPaths
+from fakesift.sources.storage import OwnedPaths, require_replaceable
 
 _scope: ContextVar[OwnedPaths | None] = ContextVar("scratch_scope", default=None)
 
@@ -43,6 +43,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def store_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as Parquet, replacing earlier output, and return the stored copy."""
+    require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

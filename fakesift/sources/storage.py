@@ -19,6 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds anything but an earlier table, so that a mistyped output location destroys nothing."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        written_by_spark = file_system.globStatus(location.suffix("/{part-*,_*,.*.crc}")) or []
+        if len(file_system.listStatus(location)) > len(written_by_spark):
+            raise FileExistsError(f"{path} holds files that are no earlier output, so it is not replaced")
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """Names of the folders directly under ``parent`` that hold ``file_name``, sorted."""
     file_system, pattern = locate(spark, f"{parent}/*/{file_name}")

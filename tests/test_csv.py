@@ -51,7 +51,7 @@ def test_a_quoted_field_may_span_many_lines_and_blocks(spark, tmp_path):
     texts = ['a,"b"\r\n\n' * 2000, "plain", "\n", 'x\n"']
     with open(tmp_path / "long.csv", "w", newline="") as file:
         csv.writer(file).writerows([("id", "first", "second"), *[(n, text, text) for n, text in enumerate(texts)]])
-    records = csv_files.records_from_folder(spark, str(tmp_path), 3).collect()
+    records = csv_files.records_from_folder(spark, str(tmp_path), ["id", "first", "second"]).collect()
     assert sorted(record.fields for record in records) == [[str(n), text, text] for n, text in enumerate(texts)]
 
 
@@ -82,11 +82,11 @@ def test_exported_listings_serve_as_input(spark, odd_dir, tmp_path):
 
 def test_listing_columns_are_found_by_header_in_any_order_and_case(spark, tmp_path):
     path = tmp_path / "listings.csv"
-    path.write_bytes(b'\xef\xbb\xbfGmvTotal90,ItemID,id,CommercialTypeName4\r\nNA,7,1,"a\r\nb"\r\n2.5,8,2,c\r\n')
+    path.write_bytes(b'\xef\xbb\xbfGmvTotal90,ItemID,id,CommercialTypeName4\r\nNA,7,1,"a\r\nb"\r\n2.5,8.0,2,3.0\r\n')
     rows = Catalog(spark, test_listings=str(path)).listings("test").collect()
     assert [row.asDict() for row in rows] == [
         {"gmv_total90": None, "item_id": 7, "id": 1, "commercial_type_name4": "a\r\nb"},
-        {"gmv_total90": 2.5, "item_id": 8, "id": 2, "commercial_type_name4": "c"},
+        {"gmv_total90": 2.5, "item_id": 8, "id": 2, "commercial_type_name4": "3.0"},
     ]
 
 

@@ -24,11 +24,9 @@ def plan_of(frame) -> str:
 )
 def test_large_groups_are_ordered_slice_by_slice(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
-    gathered_in_one_task = re.findall(r"SinglePartition.*\n(.*)", plan)
-    assert all(re.search(r"HashAggregate\(keys=\[[^]]*_slice", source) for source in gathered_in_one_task)
     ordered_windows = [line for line in plan.splitlines() if "Window [" in line and "NULLS" in line]
     assert ordered_windows and all("_slice" in line for line in ordered_windows)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
+    assert not re.search("SinglePartition|CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
 def test_text_is_cleaned_and_tokenized_without_a_shuffle_once_the_input_splits(spark, sample_dir):

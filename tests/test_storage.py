@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fakesift.sources import merge_table, storage
+from fakesift.sources.csv_files import write_csv
 from fakesift.sources.frames import fetch_if_small, fetch_small
 from fakesift.sources.merge_table import MergeTable
-from fakesift.sources.scratch import materialize, scratch_folder, scratch_scope
+from fakesift.sources.scratch import materialize, scratch_folder, scratch_scope, store_table
 
 
 def totals_table(spark, path):
@@ -47,6 +48,19 @@ def test_a_path_that_was_already_there_is_never_removed(spark, tmp_path):
     assert tmp_path.exists()
 
 
+@pytest.mark.parametrize("write", [store_table, write_csv])
+def test_output_replaces_earlier_output_and_nothing_else(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(1).coalesce(1), str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) == 1
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
