@@ -10,7 +10,8 @@ from fakesift.functions.text import normalize_name, or_missing
 from fakesift.operators.cleaning import TextCleaner
 from fakesift.operators.ordering import exact_medians
 from fakesift.operators.partitioning import lookup, measured
-from fakesift.schema import CATEGORY, MISSING_TEXT, PRICE, measure_columns, quoted, replace_columns, require_columns
+from fakesift.operators.wide_tables import with_many_columns
+from fakesift.schema import CATEGORY, MISSING_TEXT, PRICE, measure_columns, quoted, require_columns
 
 SENTINEL_COLUMNS = ("brand_name", CATEGORY, "description")
 # In a measure whose name holds one of these, no value means no activity. "price_discounted" holds "count".
@@ -40,7 +41,7 @@ def fill_missing(listings: DataFrame, zero_fragments: Sequence[str] = ZERO_FILL_
     for name in measure_columns(listings):
         value = f"nanvl({quoted(name)}, NULL)" if types[name] in ("float", "double") else quoted(name)
         filled[name] = f"coalesce({value}, 0)" if any(part in name for part in zero_fragments) else value
-    return replace_columns(listings, filled)
+    return with_many_columns(listings, filled)
 
 
 def derive_row_features(listings: DataFrame, cleaner: TextCleaner, flags_before_fill: bool = False) -> DataFrame:

@@ -37,6 +37,13 @@ class Moments:
         """The share of rows without a value."""
         return (self.n_rows - self.n) / self.n_rows if self.n_rows else None
 
+    def standardized(self) -> "Moments":
+        """The statistics of the same values once :attr:`centre` is taken off and :attr:`scale` divided out."""
+        if self.n == 0:
+            return self
+        low, high = ((value - self.centre) / self.scale for value in (self.low, self.high))
+        return replace(self, mean=0.0, variance=self.variance / self.scale**2, low=low, high=high)
+
     def merge(self, other: "Moments") -> "Moments":
         """The statistics of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         n_rows = self.n_rows + other.n_rows

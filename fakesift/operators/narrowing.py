@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
 from fakesift.operators.moments import Moments, column_moments
-from fakesift.schema import numeric_columns, quoted, replace_columns
+from fakesift.operators.wide_tables import with_many_columns
+from fakesift.schema import numeric_columns, quoted
 from fakesift.sources.frames import small_frame
 
 logger = logging.getLogger(__name__)
@@ -54,9 +55,10 @@ class StoragePlan:
     types: dict[str, StorageType]
 
     @classmethod
-    def fit(cls, frame: DataFrame) -> "StoragePlan":
-        """Profile ``frame`` in one pass. Integers stay integers, and floats stay floats even if they are whole."""
-        moments = column_moments(frame, numeric_columns(frame))
+    def fit(cls, frame: DataFrame, known: dict[str, Moments] | None = None) -> "StoragePlan":
+        """Profile, in one pass, the columns whose statistics are not ``known``. Whole floats stay floats."""
+        known = known or {}
+        moments = column_moments(frame, [name for name in numeric_columns(frame) if name not in known]) | known
         types = {}
         for name, found in moments.items():
             family = INTEGER_TYPES if isinstance(frame.schema[name].dataType, IntegralType) else FLOAT_TYPES
@@ -69,7 +71,8 @@ class StoragePlan:
         before, after = self.bytes_before_and_after()
         saved = 100 * (before - after) / max(before, 1)
         logger.info("Narrowed numeric columns from %d to %d bytes (%.1f%% saved)", before, after, saved)
-        return replace_columns(frame, {name: kind.conversion.format(quoted(name)) for name, kind in self.types.items()})
+        conversions = {name: kind.conversion.format(quoted(name)) for name, kind in self.types.items()}
+        return with_many_columns(frame, conversions, fuse=False)
 
     def bytes_before_and_after(self) -> tuple[int, int]:
         """The size of the numeric columns at full width, and in their chosen types."""

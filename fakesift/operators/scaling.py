@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fakesift.operators.moments import Moments, column_moments
+from fakesift.operators.wide_tables import with_many_columns
 from fakesift.schema import measure_columns, quoted, require_columns
 from fakesift.sources import storage
 from fakesift.sources.frames import small_frame
@@ -47,8 +48,12 @@ class Scaler:
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``<column>_scaled`` for each fitted column; null if the value is missing or training had none."""
         require_columns(frame, self.moments, "the table to standardize")
-        scaled = [f"{_standardized(name, fit)} AS {quoted(scaled_name(name))}" for name, fit in self.moments.items()]
-        return frame.selectExpr("*", *scaled)
+        scaled = {scaled_name(name): _standardized(name, moments) for name, moments in self.moments.items()}
+        return with_many_columns(frame, scaled, fuse=False)
+
+    def scaled_moments(self) -> dict[str, Moments]:
+        """The statistics of the training rows after :meth:`transform`, without a pass over them."""
+        return {scaled_name(name): moments.standardized() for name, moments in self.moments.items()}
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per column: ``measure``, ``n``, ``mean`` and ``scale``."""

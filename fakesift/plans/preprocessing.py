@@ -126,7 +126,7 @@ def labelled_features(catalog: Catalog, state: str) -> DataFrame:
 
 def preprocess_labelled(catalog: Catalog, state: str, output: str) -> DataFrame:
     """Save the preprocessor to ``state`` and the narrowed features to ``output`` as CSV; return them unnarrowed."""
-    return _export(catalog.listings("train"), labelled_features(catalog, state), output)
+    return _export(catalog.listings("train"), labelled_features(catalog, state), output, fitted_state=state)
 
 
 def preprocess_unlabelled(catalog: Catalog, state: str, output: str) -> DataFrame:
@@ -145,7 +145,7 @@ def preprocess_exports(catalog: Catalog, state: str, output: str) -> DataFrame:
     """Like :func:`preprocess_labelled` from CSV exports; ``output`` gets features, typed listings and quarantine."""
     listings = ingest_exports(catalog.exports(), output).drop("file_name")
     features = Preprocessor.fit_transform(keep_photographed(listings, catalog.photos("train")), catalog.cleaner, state)
-    return _export(listings, features, f"{output}/features")
+    return _export(listings, features, f"{output}/features", fitted_state=state)
 
 
 def _fit_on_key_columns(labelled: DataFrame, path: str, training_rows: str = "true") -> KeyStatistics:
@@ -160,9 +160,11 @@ def _model_columns(features: DataFrame) -> DataFrame:
     return features.selectExpr(*[name for name in _PASSED_THROUGH if name in present], *TABULAR_FEATURES)
 
 
-def _export(listings: DataFrame, features: DataFrame, output: str) -> DataFrame:
+def _export(listings: DataFrame, features: DataFrame, output: str, fitted_state: str | None = None) -> DataFrame:
+    """If these very rows gave the ``fitted_state``, its scaler already knows the ranges that narrowing needs."""
     table = _model_columns(features)
-    storage_plan = StoragePlan.fit(table)
+    known = Scaler.load(table.sparkSession, fitted_state).scaled_moments() if fitted_state else None
+    storage_plan = StoragePlan.fit(table, known)
     n_read = listings.count()
     n_kept = storage_plan.moments["id"].n_rows
     logger.info("Read %d listings, removed %d for lack of a photo, kept %d", n_read, n_read - n_kept, n_kept)

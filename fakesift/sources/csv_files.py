@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from fakesift.operators.ordering import SLICE, Ordering
 from fakesift.operators.partitioning import spread
-from fakesift.schema import ddl, quoted, replace_columns
+from fakesift.operators.wide_tables import with_many_columns
+from fakesift.schema import ddl, quoted
 from fakesift.sources.storage import require_replaceable
 
 # Field values that mean "no value", as spreadsheets, databases and data-frame libraries write them.
@@ -42,7 +43,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
     """Replace ``path`` with headed CSV files. Null and NaN become empty fields; text is never trimmed."""
     require_replaceable(frame.sparkSession, path)
     floats = {name: kind for name, kind in frame.dtypes if kind in ("float", "double")}
-    written = replace_columns(frame, {name: f"nanvl({quoted(name)}, {kind}(NULL))" for name, kind in floats.items()})
+    written = with_many_columns(frame, {name: f"nanvl({quoted(name)}, {kind}(NULL))" for name, kind in floats.items()})
     verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
     written.write.mode("overwrite").options(**_DIALECT, **verbatim).csv(path)
 
@@ -51,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """Read back what :func:`write_csv` wrote. A record that does not fit ``schema`` fails the job."""
     frame = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
     texts = [name for name, kind in frame.dtypes if kind == "string"]
-    return replace_columns(frame, {name: _unless_marker(quoted(name)) for name in texts})
+    return with_many_columns(frame, {name: _unless_marker(quoted(name)) for name in texts})
 
 
 def records_from_texts(files: DataFrame) -> DataFrame:

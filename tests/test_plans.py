@@ -9,9 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from fakesift.operators.narrowing import StoragePlan
 from fakesift.operators.photos import describe_photos, grid_features, thumbnails
+from fakesift.operators.scaling import Scaler
 from fakesift.plans.catalog import Catalog
 from fakesift.queries import features, photos, quality, reports, runs, text
+from fakesift.sources.scratch import store_table
 
 
 def plan_of(frame) -> str:
@@ -38,6 +41,13 @@ def test_text_is_cleaned_and_tokenized_without_a_shuffle_once_the_input_splits(s
     assert "ArrowEvalPython" in plan and not re.search("Exchange|BatchEvalPython", plan)
 
 
+def test_wide_projections_stay_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    wide = store_table(spark.range(9).selectExpr(*[f"id / {n} AS x{n}" for n in range(1, 55)]), str(tmp_path))
+    scaled = Scaler.fit(wide).transform(wide).drop(*wide.columns)
+    StoragePlan.fit(scaled).apply(scaled).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_only_the_needed_columns_are_read(spark, odd_dir):
     assert "description" not in plan_of(text.brand_name_match(spark, odd_dir))
     plan = plan_of(photos.listings_with_images(spark, odd_dir))

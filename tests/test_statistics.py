@@ -1,4 +1,5 @@
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -7,9 +8,10 @@ from hypothesis import strategies as st
 
 from fakesift.operators import metrics, runs
 from fakesift.operators.calibration import calibration_bins
-from fakesift.operators.moments import Moments
+from fakesift.operators.moments import Moments, column_moments
 from fakesift.operators.narrowing import StoragePlan
 from fakesift.operators.scaling import Scaler
+from fakesift.plans.catalog import Catalog
 from fakesift.queries import features, quality, reports, text_sql
 from fakesift.schema import MEASURES
 from fakesift.sources.frames import small_frame
@@ -34,6 +36,14 @@ def test_scaling_by_hand(spark):
     assert [row[3:] for row in rows] == [(pytest.approx(1.5**0.5), 0.0, None), (None, 2.0, None)]
 
 
+def test_the_scaler_knows_the_statistics_of_its_own_output(spark, odd_dir):
+    listings = Catalog(spark, odd_dir).listings("train")
+    scaler = Scaler.fit(listings)
+    predicted = scaler.scaled_moments()
+    for name, found in column_moments(scaler.transform(listings), list(predicted)).items():
+        assert astuple(found) == pytest.approx(astuple(predicted[name]))
+
+
 @given(st.lists(st.integers(-1000, 1000).map(float)), st.lists(st.integers(-1000, 1000).map(float)))
 def test_merged_moments_equal_a_fresh_fit(first, second):
     merged = moments_of(first).merge(moments_of(second))
