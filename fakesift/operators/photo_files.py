@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.functions.file_names import PHOTO_EXTENSION, named_item, stem
-from fakesift.operators.partitioning import lookup, measured, sharing_key
+from fakesift.operators.partitioning import fits_broadcast, lookup, measured, sharing_key
 from fakesift.schema import quoted
 from fakesift.sources.frames import fetch_if_small
 
@@ -87,4 +87,6 @@ def item_photos(files: DataFrame) -> DataFrame:
 
 
 def _items_with_a_file(files: DataFrame) -> DataFrame:
-    return measured(files.select(named_item("file_name").alias("item_id")).distinct())
+    items = files.select(named_item("file_name").alias("item_id"))
+    # A test for membership does not mind repeats, so a short list is spared the shuffle that would remove them.
+    return items if fits_broadcast(items) else measured(items.distinct())

@@ -16,7 +16,7 @@ from fakesift.plans.catalog import Catalog
 from fakesift.plans.ingestion import ingest_exports
 from fakesift.schema import CATEGORY, LABEL, LISTING_TYPES, MEASURES, PRICE, UNLABELLED_TYPES, require_columns
 from fakesift.sources.csv_files import write_csv
-from fakesift.sources.scratch import materialize, scratch_scope, store_table
+from fakesift.sources.scratch import cached, materialize, store_table
 
 logger = logging.getLogger(__name__)
 
@@ -149,10 +149,10 @@ def preprocess_exports(catalog: Catalog, state: str, output: str) -> DataFrame:
 
 
 def _fit_on_key_columns(labelled: DataFrame, path: str, training_rows: str = "true") -> KeyStatistics:
-    """The statistics take several passes, so the few columns that they read are stored first."""
+    """The statistics take several passes, so the few columns that they read are cached."""
     keys = labelled.selectExpr(LABEL, "brand_name", "seller_id", CATEGORY, PRICE, f"{training_rows} AS is_training")
-    with scratch_scope(labelled.sparkSession):
-        return KeyStatistics.fit(materialize(keys, "keys"), path, "is_training")
+    with cached(keys):
+        return KeyStatistics.fit(keys, path, "is_training")
 
 
 def _model_columns(features: DataFrame) -> DataFrame:

@@ -12,10 +12,19 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise every stream starts Python workers and compiles generated classes of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    # Batch jobs want throughput from the JVM, not short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 # Streams remember every key they have seen, which outgrows the executors' heaps.
 CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,8 +41,8 @@ def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session with one shuffle partition per core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": "8g"}
-    return _session({**local, **(settings or {})})
+    parallelism = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return _session({**LOCAL_SETTINGS, **parallelism, **(settings or {})})
 
 
 def _session(settings: Mapping[str, str]) -> SparkSession:
