@@ -1,6 +1,6 @@
 """Cleaning listing texts: strip markup, split into words, drop stop words, reduce to lemmas."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 import pyarrow as pa
@@ -57,7 +57,8 @@ class TextCleaner:
         return cleaned
 
     @cached_property
-    def _broadcast_lookup(self):
+    def _broadcast_lookup(self) -> Callable[[Column], Column] | None:
+        """The function from lower-case plain text to its lemmas, or ``None`` if the dictionary is too large."""
         parses = fetch_if_small(self._parses, MAX_BROADCAST_ENTRIES)
         if parses is None:
             return None

@@ -21,8 +21,13 @@ from fakesift.sources.frames import small_frame
 SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
 SLICE = "_slice"
-# Spark's own median holds all of a group's values in one task, so it is used only on tables up to this size.
-MAX_PLAIN_MEDIAN_ROWS = 500_000
+# Up to this many bare numbers, one task sorts them sooner than the passes that slicing takes.
+ONE_TASK_VALUES = 500_000
+
+
+def fits_one_task(n_values: int) -> bool:
+    """Whether a column of ``n_values`` numbers is too short to be worth slicing."""
+    return n_values <= ONE_TASK_VALUES
 
 
 def slice_count(n_rows: int) -> int:
@@ -114,10 +119,11 @@ def with_row_numbers(frame: DataFrame, key: str, n_rows: int | None = None) -> D
 def exact_medians(frame: DataFrame, key: str, value: str, n_rows: int | None = None) -> DataFrame:
     """``key`` and the ``median`` of its values; for an even count, the mean of the middle two.
 
-    Neither column may be missing. ``n_rows`` is an upper bound on the table's size, if one is known.
+    Neither column may be missing. ``n_rows`` is an upper bound on the table's size, if one is known. Spark's own
+    median holds all of a group's values in one task, so it is used only if the whole table fits one.
     """
     n_rows = frame.count() if n_rows is None else n_rows
-    if n_rows <= MAX_PLAIN_MEDIAN_ROWS:
+    if fits_one_task(n_rows):
         return frame.groupBy(key).agg(F.median(value).alias("median"))
     ordering = Ordering.by_value(F.col(value), frame, n_rows)
     repeats = F.col("count")

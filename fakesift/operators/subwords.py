@@ -1,5 +1,7 @@
 """Turning model texts into subword ids, attention masks and mean embeddings, without a shuffle."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -102,7 +104,8 @@ class SubwordTokenizer:
 
         return embed_text(text)
 
-    def _sequencer(self):
+    def _sequencer(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """The function from texts to their framed pieces. It refers to no part of ``self``, so tasks can take it."""
         wordpiece, length = self._wordpiece, self.length
         opening = self._row_of[OPENING]
         closing = self._row_of[CLOSING]

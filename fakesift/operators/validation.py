@@ -1,6 +1,6 @@
 """Checking CSV records against the declared listing schema, and typing the ones that pass."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,10 @@ def _is_finite_number(field: str) -> str:
     return f"({field} RLIKE r'{shape}' AND abs(try_cast({field} AS double)) < double('inf'))"
 
 
-def _fields(types: Mapping[str, str], wanted) -> str:
-    chosen = [f"fields[{position}]" for position, column in enumerate(types.items()) if wanted(*column)]
-    return f"array({', '.join(chosen)})"
+def _fields(types: Mapping[str, str], names: Collection[str] = (), kinds: Collection[str] = ()) -> str:
+    """SQL for the array of a record's fields that belong to the given column ``names`` or ``kinds``."""
+    positions = [position for position, (name, kind) in enumerate(types.items()) if name in names or kind in kinds]
+    return f"array({', '.join(f'fields[{position}]' for position in positions)})"
 
 
 def validate(records: DataFrame, types: Mapping[str, str] = LISTING_TYPES) -> DataFrame:
@@ -34,10 +35,10 @@ def validate(records: DataFrame, types: Mapping[str, str] = LISTING_TYPES) -> Da
 
     The rules are ``field_count``, ``missing_key``, ``bad_number`` and ``bad_label``, in that order.
     """
-    required = _fields(types, lambda name, _: name in REQUIRED)
-    integers = _fields(types, lambda _, kind: kind in _INTEGER_TYPES)
-    measures = _fields(types, lambda _, kind: kind == "double")
-    labels = _fields(types, lambda name, _: name == LABEL)
+    required = _fields(types, names=REQUIRED)
+    integers = _fields(types, kinds=_INTEGER_TYPES)
+    measures = _fields(types, kinds=["double"])
+    labels = _fields(types, names=[LABEL])
     outcome = f"""CASE
         WHEN fields IS NULL THEN '{NO_RECORDS}'
         WHEN size(fields) != {len(types)} THEN 'field_count'

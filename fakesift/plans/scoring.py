@@ -83,7 +83,7 @@ def evaluate_labelled(
 def evaluate_new_listings(catalog: Catalog, scorer: Scorer, labelled: DataFrame) -> DataFrame:
     """Log and return the metrics on stored ``labelled`` listings that came after training, under each rule.
 
-    They are judged as a deployed model would see them, against the medians of training. Ids may repeat.
+    They are scored as a deployed model would see them, against the medians of training. Ids may repeat.
     """
     files = catalog.photos("train")
     features = scorer.preprocessor.transform(keep_photographed(labelled, files), catalog.cleaner)

@@ -10,9 +10,7 @@ from tests import odd_market
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # On small tables, the JVM's optimizing compiler costs more time than it saves.
-    quick_start = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
-    session = local_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), **quick_start})
+    session = local_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -42,7 +40,7 @@ def odd_dir(tmp_path_factory):
 def as_if_huge(spark, monkeypatch):
     """Lower every size limit, so that small tables take the sliced, salted and joined routes of huge ones."""
     monkeypatch.setattr(ordering, "SLICE_ROWS", 7)
-    monkeypatch.setattr(ordering, "MAX_PLAIN_MEDIAN_ROWS", 7)
+    monkeypatch.setattr(ordering, "ONE_TASK_VALUES", 7)
     monkeypatch.setattr(lookalikes, "MAX_RIVALS_PER_THIRD", 1)
     monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(partitioning, "MIN_TASK_BYTES", 1)

@@ -54,6 +54,13 @@ def test_only_the_needed_columns_are_read(spark, odd_dir):
     assert "file_bytes" not in plan and "EqualTo(folder,train)" in plan
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_salted_join_still_reads_only_the_needed_columns(spark, odd_dir):
+    scans = features.price_vs_category_median(spark, odd_dir)._jdf.queryExecution().sparkPlan().collectLeaves()
+    read = scans.mkString()
+    assert "price_discounted" in read and "name_rus" not in read
+
+
 def test_photo_descriptions_are_broadcast_by_their_own_size_and_not_that_of_the_files(spark, odd_dir):
     catalog = Catalog(spark, odd_dir)
     small, large = (
