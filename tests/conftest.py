@@ -8,6 +8,12 @@ from fakesift.session import local_session
 from tests import odd_market
 
 
+def pytest_collection_modifyitems(items):
+    for item in items:
+        if {"sample_dir", "large_dir", "as_if_huge"} & set(item.fixturenames):
+            item.add_marker(pytest.mark.slow)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})

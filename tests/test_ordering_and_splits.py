@@ -77,6 +77,13 @@ def test_the_split_is_exact_and_independent_of_layout(spark, request):
     assert held_out(labelled) == chosen
 
 
+def test_the_listings_are_split_by_their_labels_quotas(spark, odd_dir):
+    rows = features.stratified_split(spark, odd_dir).toPandas()
+    assert len(rows) == rows.id.nunique() == 130 and set(rows.split) == {"train", "valid"}
+    held_out_labels = rows.resolution[rows.split == "valid"]
+    assert len(held_out_labels) == 13 and abs(held_out_labels.sum() - rows.resolution.sum() / 10) <= 0.5
+
+
 def test_encodings_come_from_the_training_side_alone(spark, odd_dir):
     encoded = features.split_then_encode(spark, odd_dir)
     valid = tuple(row.id for row in encoded.where("split = 'valid'").collect())

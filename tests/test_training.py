@@ -34,6 +34,11 @@ def roc_area(rows) -> float:
     return (rows.probability.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
+def held_out_loss(verdicts) -> float:
+    held_out = verdicts[verdicts.source == "valid"]
+    return -np.log(np.where(held_out.resolution == 1, held_out.probability, 1 - held_out.probability)).mean()
+
+
 def constant_loss(folder: str) -> float:
     rate = run_sql(f"SELECT avg(resolution) FROM {features_sql.KEPT_TRAIN}", folder)[0][0].as_py()
     return -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
@@ -57,8 +62,7 @@ def test_a_run_keeps_its_settings_results_and_best_checkpoints(spark, odd_dir, q
 def test_the_reloaded_best_model_scores_like_the_trained_one(spark, odd_dir, quick_run, tmp_path):
     run, finished = quick_run
     cli.main(["predict", "--data", odd_dir, "--run", run.path, "--output", str(tmp_path)])
-    held_out = spark.read.parquet(str(tmp_path)).where("source = 'valid'").toPandas()
-    loss = -np.log(np.where(held_out.resolution == 1, held_out.probability, 1 - held_out.probability)).mean()
+    loss = held_out_loss(spark.read.parquet(str(tmp_path)).toPandas())
     assert loss == pytest.approx(min(record["loss_valid"] for record in finished.history))
 
 
@@ -141,6 +145,15 @@ def test_fine_tuning_moves_both_encoders_and_beats_the_label_rate(spark, large_d
         assert np.abs(after - before).max() > 1e-3
 
 
+def test_a_fine_tuned_run_is_repeatable_and_scores_after_reloading(spark, odd_dir, tmp_path):
+    epochs = classifiers.finetune_multimodal_network(spark, odd_dir)
+    best = epochs.where("is_best AND phase = 'valid'").first()
+    run, output = f"{tmp_path}/run", f"{tmp_path}/out"
+    verdicts = training.train_then_score(Catalog(spark, odd_dir), run, output, classifiers.FINE_TUNING).toPandas()
+    assert verdicts.probability.between(0, 1).all()
+    assert held_out_loss(verdicts) == pytest.approx(best.loss, rel=1e-5)
+
+
 def test_the_linear_model_is_the_exact_minimizer(spark, sample_dir):
     def design(sql):
         table = run_sql(sql, sample_dir).to_pandas().sort_values("id")
