@@ -52,7 +52,7 @@ class TextCleaner:
         cleaned = keyed = frame.withColumns({f"_digest_{name}": _digest(text) for name, text in columns.items()})
         for name, text in columns.items():
             texts = measured(self._clean_by_join(frame, text).toDF(f"_digest_{name}", "_cleaned"))
-            cleaned = lookup(cleaned, texts, f"_digest_{name}", census=keyed)
+            cleaned = lookup(cleaned, texts, f"_digest_{name}", counts=keyed.groupBy(f"_digest_{name}").count())
             cleaned = cleaned.withColumn(name, F.expr("coalesce(_cleaned, '')")).drop("_cleaned", f"_digest_{name}")
         return cleaned
 

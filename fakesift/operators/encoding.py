@@ -98,7 +98,8 @@ class TargetEncoder:
         for field in keys:
             key, rate = f"_{field}", f"_{field}_rate"
             rates = encodings.where(f"field = '{field}'").selectExpr(f"key_value AS {key}", f"encoded AS {rate}")
-            encoded = lookup(encoded, rates, key, table_bytes=self.field_bytes.get(field, 0), census=keyed)
+            n_bytes = self.field_bytes.get(field, 0)
+            encoded = lookup(encoded, rates, key, table_bytes=n_bytes, counts=keyed.groupBy(key).count())
             added |= {f"{field}_te": F.coalesce(rate, prior), f"{field}_seen": F.isnotnull(rate)}
             helpers += [key, rate]
         return encoded.withColumns(added).drop(*helpers)

@@ -1,5 +1,8 @@
 """Size checks, and joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from fakesift.sources.scratch import materialize
 # The rows of a join are cut into this many equal parts per shuffle partition, of at least HOT_KEY_ROWS rows each.
 # A key that fills more than one part is hot, and gets a salt for each part that it fills.
 PARTS_PER_PARTITION = 8
-HOT_KEY_ROWS = 2_000
+HOT_KEY_ROWS = 100
 # A smaller share of a compressed input is not worth a task of its own.
 MIN_TASK_BYTES = 32 << 10
 
@@ -18,15 +21,22 @@ def core_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def task_count(frame: DataFrame, n_bytes: float = 0) -> int:
+    """The session's shuffle partitions, or more if each would get more of ``n_bytes`` than a task reads of a file."""
+    configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(n_bytes / _size_setting(frame, "spark.sql.files.maxPartitionBytes")))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's size estimate: the file size for a stored table, and a pessimistic one after filters and joins."""
+    # The public interface only prints this figure, in ``explain("cost")``.
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(frame: DataFrame, n_bytes: int | None = None) -> bool:
     """Whether ``frame``, of ``n_bytes`` if that is known, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = estimated_bytes(frame) if n_bytes is None else n_bytes
-    return size <= _sql_settings(frame).autoBroadcastJoinThreshold()
+    return size <= _size_setting(frame, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -44,7 +54,7 @@ def spread(frame: DataFrame, is_uneven: bool = False) -> DataFrame:
     if frame.isStreaming:
         return frame.repartition(cores)
     n_bytes = estimated_bytes(frame)
-    if n_bytes >= cores * _sql_settings(frame).filesMaxPartitionBytes() or _file_count(frame) >= cores:
+    if n_bytes >= cores * _size_setting(frame, "spark.sql.files.maxPartitionBytes") or len(frame.inputFiles()) >= cores:
         return frame.hint("rebalance") if is_uneven else frame
     n_tasks = min(cores, n_bytes // MIN_TASK_BYTES)
     return frame.repartition(n_tasks) if n_tasks > 1 else frame
@@ -58,7 +68,7 @@ def lookup(
     *,
     spread_by: str = "id",
     table_bytes: int | None = None,
-    census: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per ``key``.
 
@@ -66,19 +76,23 @@ def lookup(
     table whose size Spark cannot tell from its files.
 
     Otherwise both sides are shuffled, and the rows of each hot key are salted by ``spread_by`` over many tasks. Hot
-    keys are found by a pass over the key column of ``rows``, or of a ``census`` that has the same keys for less work.
+    keys are found by a pass over the key column of ``rows``, unless ``counts`` has each ``key`` and its ``count`` for
+    less work. Those counts only steer the balance, so they may come from similar rows.
     """
     if fits_broadcast(table, table_bytes):
         return rows.join(F.broadcast(table), key, how)
-    hot_keys = _hot_keys(rows if census is None else census, key)
-    if hot_keys is None:
-        return rows.join(table.hint("merge"), key, how)
-    salts = F.expr("coalesce(_salts, 1)")
-    # The partition number parts even exact copies of a row, and unlike a random number it is the same on a retry.
-    draw = F.xxhash64(spread_by, F.spark_partition_id())
-    salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(draw, salts))
-    copies = table.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")
+    hot_keys = _hot_keys(rows.groupBy(key).count() if counts is None else counts, key)
+    on = [key]
+    if hot_keys is not None:
+        salts = F.expr("coalesce(_salts, 1)")
+        # The partition number parts even exact copies of a row, and unlike a random number it is the same on a retry.
+        one_salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        rows = rows.join(hot_keys, key, "left").withColumn("_salt", one_salt).drop("_salts")
+        table = table.join(hot_keys, key, "left").withColumn("_salt", every_salt).drop("_salts")
+        on.append("_salt")
+    # Where Spark's own estimate is not to be trusted, it must not decide on a broadcast either.
+    return rows.join(table if table_bytes is None else table.hint("merge"), on, how).drop("_salt")
 
 
 def sharing_key(rows: DataFrame, others: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -86,20 +100,16 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: str, spread_by: str) ->
     return lookup(rows, measured(others.select(key).distinct()), key, "left_semi", spread_by=spread_by)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def _hot_keys(counts: DataFrame, key: str) -> DataFrame | None:
     """The hot keys with their number of ``_salts``, or ``None``. They are fewer than the parts, whatever the data."""
-    n_parts = PARTS_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
-    counts = rows.groupBy(key).count()
+    n_parts = PARTS_PER_PARTITION * task_count(counts)
     part_rows = counts.agg(F.expr(f"greatest(sum(count) / {n_parts}, {HOT_KEY_ROWS})")).scalar()
     hot = counts.select(key, F.ceil(F.col("count") / part_rows).alias("_salts")).where("_salts > 1")
     found = hot.toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)) if found.num_rows else None
-
-
-def _file_count(frame: DataFrame) -> int:
-    # DataFrame.inputFiles would fetch the names into Python one by one.
-    return len(frame._jdf.inputFiles())
+    return F.broadcast(counts.sparkSession.createDataFrame(found, hot.schema)) if found.num_rows else None
 
 
-def _sql_settings(frame: DataFrame):
-    return frame.sparkSession._jsparkSession.sessionState().conf()
+def _size_setting(frame: DataFrame, name: str) -> int:
+    """A setting such as ``10MB``, ``256k`` or ``-1``, in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", frame.sparkSession.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

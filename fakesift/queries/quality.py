@@ -60,7 +60,8 @@ def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which product categories each run misses counterfeits or flags genuine listings."""
     categories = Catalog(spark, data_dir).listings("train").select("id", or_missing(CATEGORY).alias("category"))
     deliveries = _predictions(spark, data_dir)
-    placed = lookup(metrics.usable_predictions(deliveries), categories, "id", spread_by="run_id", census=deliveries)
+    counts = deliveries.groupBy("id").count()
+    placed = lookup(metrics.usable_predictions(deliveries), categories, "id", spread_by="run_id", counts=counts)
     return metrics.counterfeit_errors(placed.fillna(UNKNOWN_LISTING, ["category"]), [*RUN, "category"])
 
 

@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+MAX_FILE_BYTES = 1 << 30
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
@@ -34,11 +36,13 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or [])
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of one small file."""
+def read_bytes(spark: SparkSession, path: str, max_bytes: int = MAX_FILE_BYTES) -> bytes:
+    """The content of one small file. Fails if it proves to have more than ``max_bytes``."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"nothing is saved at {path}")
+    if file_system.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} has more than {max_bytes:,} bytes")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())
