@@ -8,7 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from fakesift.models.config import DEFAULT_CONFIG
-from fakesift.plans import dictionary, embeddings, ingestion, preprocessing, samples, scoring, training
+from fakesift.operators.photos import report_failed_photos
+from fakesift.operators.roles import ColumnRoles
+from fakesift.plans import dictionary, embeddings, ingestion, photo_ingestion, preprocessing, samples, scoring, training
 from fakesift.plans.catalog import INPUT_NAMES, Catalog
 from fakesift.session import cluster_session
 from fakesift.sources import storage
@@ -28,6 +30,9 @@ STREAMS = {
     "quality": monitoring.HourlyQuality,
 }
 STREAMS_WITH_STATE = {"encoder": exports.EncoderUpdate, "evidence": edits.EditEvidence}
+_BATCH_SETTINGS = {"valid_share": float, "batch_size": int, "epochs": int, "seed": int}
+_ROLES_HELP = "JSON file that names the key, item, label, texts and tabular columns"
+_ENCODER_HELP = "an ONNX file, or the name of a row of pretrained_encoders"
 _LOCATIONS = {
     "state": "folder of the saved preprocessor",
     "run": "folder of the training run",
@@ -42,9 +47,18 @@ def ingest(catalog: Catalog, options: argparse.Namespace) -> None:
     ingestion.ingest_exports(catalog.exports(), options.output)
 
 
+def ingest_photos(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Write an image_files table of everything in the photo folders."""
+    directories = {side: path for side in ("train", "test") if (path := getattr(options, f"{side}_photos"))}
+    if not directories:
+        raise SystemExit("name a folder with --train-photos or --test-photos")
+    photo_ingestion.ingest_photos(catalog.spark, directories, options.output)
+
+
 def build_dictionary(catalog: Catalog, options: argparse.Namespace) -> None:
-    """Write a word_parses table by running a morphological analyser over the listings' distinct words."""
-    store_table(dictionary.build_word_parses(catalog, pkgutil.resolve_name(options.analyser)), options.output)
+    """Write a word_parses table for the listings' distinct words, by suffix rules or a morphological analyser."""
+    make_analyser = options.analyser and pkgutil.resolve_name(options.analyser)
+    store_table(dictionary.build_word_parses(catalog, make_analyser), options.output)
 
 
 def preprocess(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -54,21 +68,38 @@ def preprocess(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def export_samples(catalog: Catalog, options: argparse.Namespace) -> None:
     """Write full model samples, image tensors included, for training elsewhere."""
-    roles = samples.ColumnRoles(**(storage.read_json(catalog.spark, options.roles) if options.roles else {}))
-    store_table(samples.samples_of(catalog, options.state, options.side, roles), options.output)
+    assembled = samples.samples_of(catalog, options.state, options.side, _roles(catalog, options))
+    report_failed_photos(assembled, options.output)
+
+
+def export_batches(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Write plain validation samples and augmented training samples by epoch and batch, for training elsewhere."""
+    preprocessor = preprocessing.Preprocessor.load(catalog.spark, options.state)
+    features = preprocessing.features_of(catalog, "train", preprocessor)
+    settings = {name: getattr(options, name) for name in _BATCH_SETTINGS}
+    samples.export_batches(catalog, features, options.output, _roles(catalog, options), **settings)
 
 
 def embed(catalog: Catalog, options: argparse.Namespace) -> None:
     """Encode every listing's text or photo with a pretrained ONNX model."""
     job = embeddings.embed_texts if options.modality == "text" else embeddings.embed_photos
-    store_table(job(catalog, options.model, options.side), options.output)
+    store_table(job(catalog, options.model or options.modality, options.side), options.output)
+
+
+def store_embeddings(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Store both embeddings of the unlabelled listings, or bring an earlier store up to date with their edits."""
+    store = embeddings.EmbeddingStore(catalog, options.text_encoder, options.image_encoder)
+    if options.earlier:
+        store.refresh(options.earlier, catalog.table("listing_updates"), options.output)
+    else:
+        store.build(catalog.listings("test"), options.output)
 
 
 def train(catalog: Catalog, options: argparse.Namespace) -> None:
     """Train the multimodal classifier, or resume a stopped run."""
     saved = storage.read_json(catalog.spark, options.config) if options.config else {}
     config = DEFAULT_CONFIG.updated(saved).overridden(options.overrides)
-    training.train(catalog, options.run, config, options.resume)
+    training.train(catalog, options.run, config, options.resume, feature_table=options.features)
 
 
 def predict(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -128,20 +159,30 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(ingest, "output")
+    add(ingest_photos, "output")
     command = add(build_dictionary, "output")
-    command.add_argument("--analyser", required=True, metavar="MODULE:FUNCTION", help="returns the analyser")
+    command.add_argument("--analyser", metavar="MODULE:FUNCTION", help="returns the analyser")
     command = add(preprocess, "state", "output")
     command.add_argument("--source", choices=PREPROCESSING_JOBS, default="both")
     command = add(export_samples, "state", "output")
     command.add_argument("--side", choices=["train", "test"], default="train")
-    command.add_argument("--roles", help="JSON file that names the key, item, label, texts and tabular columns")
+    command.add_argument("--roles", help=_ROLES_HELP)
+    command = add(export_batches, "state", "output")
+    command.add_argument("--roles", help=_ROLES_HELP)
+    for name, kind in _BATCH_SETTINGS.items():
+        command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=getattr(DEFAULT_CONFIG, name))
+    command = add(store_embeddings, "output")
+    command.add_argument("--earlier", help="folder of the store to start from")
+    for modality in ("text", "image"):
+        command.add_argument(f"--{modality}-encoder", default=modality, help=_ENCODER_HELP)
     command = add(embed, "output")
     command.add_argument("modality", choices=["text", "image"])
-    command.add_argument("--model", required=True, help="the ONNX file")
+    command.add_argument("--model", help=_ENCODER_HELP)
     command.add_argument("--side", choices=["train", "test"], default="train")
     command = add(train, "run")
     command.add_argument("overrides", nargs="*", metavar="SETTING=VALUE")
     command.add_argument("--config", help="JSON file of training settings")
+    command.add_argument("--features", help="folder of a feature table that preprocess saved, to train on")
     command.add_argument("--resume", metavar="CHECKPOINT")
     add(predict, "run", "output")
     add(evaluate, takes_model=True)
@@ -164,9 +205,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(Catalog(spark, options.data, **locations), options)
 
 
+def _roles(catalog: Catalog, options: argparse.Namespace) -> ColumnRoles:
+    return ColumnRoles(**(storage.read_json(catalog.spark, options.roles) if options.roles else {}))
+
+
 def _scorer(catalog: Catalog, options: argparse.Namespace) -> scoring.Scorer:
     if options.run:
-        return scoring.Scorer.from_run(catalog, options.run, options.checkpoint)
+        return scoring.Scorer.from_run(catalog, options.run, options.checkpoint, options.state)
     if options.state:
         return scoring.Scorer.from_head(catalog, options.state)
     raise SystemExit("name the model with --run or --state")

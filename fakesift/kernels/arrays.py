@@ -20,17 +20,8 @@ def to_lists(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def to_packed(lists: pa.Array) -> pa.Array:
-    """Each list of numbers as the bytes of its doubles."""
-    values = lists.flatten().to_numpy().astype(np.float64)
-    offsets = 8 * offsets_of(lists).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """A column of lists of one length, plain or packed, as a matrix of doubles with a row per list."""
-    if vectors.type in (pa.binary(), pa.large_binary()):
-        return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False))).reshape(len(vectors), width)
+    """A column of lists of one length as a matrix of doubles with a row per list."""
     found = np.diff(offsets_of(vectors))
     if (found != width).any():
         raise ValueError(f"expected {width} values per row but found {found[found != width][0]}")

@@ -1,8 +1,4 @@
-"""Bilinear resizing and normalizing of photos, and summaries of the resulting tensors.
-
-Resizing is linear: a channel becomes ``A @ pixels @ B.T``. Means over a tensor can therefore be taken from the photo
-through the same matrices, with the same result as building all of its values first.
-"""
+"""Bilinear resizing and normalizing of photos, and summaries of the resulting tensors."""
 
 from collections.abc import Iterator, Sequence
 
@@ -60,7 +56,6 @@ class TensorSpec:
         self._offset = 255 * np.reshape(means, (3, 1, 1)) if means else np.zeros((3, 1, 1))
         self._gain = 1 / (255 * np.reshape(deviations, (3, 1, 1))) if deviations else np.ones((3, 1, 1))
         self._poolings: dict[tuple[int, int], np.ndarray] = {}
-        self._overlaps: dict[int, np.ndarray] = {}
 
     def normalize(self, planes: np.ndarray) -> np.ndarray:
         """Normalize channels-first planes of values from 0 to 255, in place."""
@@ -68,27 +63,15 @@ class TensorSpec:
         planes *= self._gain.astype(planes.dtype)
         return planes
 
-    def tensor(self, pixels: np.ndarray, dtype=np.float32) -> np.ndarray:
-        """The full 3 x side x side tensor of a photo."""
-        return resize(self.normalize(planes_of(pixels, dtype)), self.side)
+    def tensor(self, pixels: np.ndarray) -> np.ndarray:
+        """The full 3 x side x side tensor of a photo, in single precision."""
+        return resize(self.normalize(planes_of(pixels, np.float32)), self.side)
 
     def grid_means(self, pixels: np.ndarray, cells: int) -> np.ndarray:
-        """The tensor's means over a grid of ``cells`` x ``cells`` equal blocks per channel."""
+        """The tensor's means over a grid of ``cells`` x ``cells`` equal blocks per channel, as one linear map."""
         rows, columns = (self._pooling(size, cells) for size in pixels.shape[:2])
         return self.normalize(rows @ planes_of(pixels) @ columns.T)
 
-    def summary(self, pixels: np.ndarray) -> np.ndarray:
-        """:func:`summarize_tensor` of the photo's tensor, which is built only where that is the cheaper way."""
-        height, width, _ = pixels.shape
-        if max(height, width) > self.side // 2:
-            return summarize_tensor(self.tensor(pixels, np.float64))
-        planes = self.normalize(planes_of(pixels))
-        means = self._pooling(height, 1)[0] @ planes @ self._pooling(width, 1)[0]
-        squares = np.einsum("chw,chw->c", planes, self._overlap(height) @ planes @ self._overlap(width))
-        row = self._pooling(height, self.side)[self.side // 4]
-        column = self._pooling(width, self.side)[3 * self.side // 4]
-        return np.array([means, squares, row @ planes @ column])
-
     def _pooling(self, source: int, cells: int) -> np.ndarray:
         """The matrix that resizes an axis of ``source`` pixels and averages the result over ``cells`` equal runs."""
         if (source, cells) not in self._poolings:
@@ -100,13 +83,6 @@ class TensorSpec:
             self._poolings[source, cells] = matrix.reshape(cells, -1, source).mean(axis=1)
         return self._poolings[source, cells]
 
-    def _overlap(self, source: int) -> np.ndarray:
-        """How much each pair of source pixels meets in the outputs of one axis, on average."""
-        if source not in self._overlaps:
-            matrix = self._pooling(source, self.side)
-            self._overlaps[source] = matrix.T @ matrix / self.side
-        return self._overlaps[source]
-
 
 def planes_of(pixels: np.ndarray, dtype=np.float64) -> np.ndarray:
     """A channels-first floating-point copy of height x width x 3 pixels."""

@@ -1,18 +1,22 @@
 """A classifier that sees nothing but a listing's cleaned name and description."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fakesift.functions.text import split_cleaned
-from fakesift.schema import LABEL
+from fakesift.models.linear import logistic_regression, report_convergence
+from fakesift.operators.terms import TermWeights, term_counts
+from fakesift.sources.scratch import materialize
 
-# The model's size. Words outside its vocabulary, like words seen in a single listing, carry no weight.
-VOCABULARY_SIZE = 1 << 18
+# Every term is hashed to one of this many weights, so the model has a fixed size and yet leaves out no word.
+HASHED_WEIGHTS = 1 << 18
 PENALTY = 0.0003
+TOLERANCE = 1e-4
 
 
 def listing_terms(name: str = "name_clean", description: str = "description_clean") -> Column:
@@ -20,19 +24,48 @@ def listing_terms(name: str = "name_clean", description: str = "description_clea
     return split_cleaned(F.concat_ws(" ", name, description))
 
 
-def fit_text_model(examples: DataFrame, penalty: float = PENALTY) -> PipelineModel:
-    """Fit a vocabulary, TF-IDF weights and a logistic regression on rows of ``terms`` and label."""
-    if examples.isEmpty():
-        raise ValueError("there are no rows to train on")
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        LogisticRegression(labelCol=LABEL, regParam=penalty, standardization=False, maxIter=30, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+@dataclass(frozen=True)
+class TextModel:
+    """The whole training vocabulary as a table, and a logistic regression on hashed TF-IDF vectors."""
+
+    vocabulary: TermWeights
+    pipeline: PipelineModel
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, path: str, penalty: float = PENALTY, n_weights: int = HASHED_WEIGHTS
+    ) -> "TextModel":
+        """Fit on rows of ``id``, ``terms`` and label, save to ``path``, and return what was saved.
+
+        If no row has a term, the model predicts the label rate.
+        """
+        n_rows = examples.count()
+        if not n_rows:
+            raise ValueError("there are no rows to train on")
+        stages = [
+            HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_weights, binary=True),
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+            logistic_regression(penalty, TOLERANCE),
+        ]
+        pipeline = Pipeline(stages=stages).fit(examples)
+        report_convergence(pipeline.stages[-1])
+        pipeline.save(f"{path}/pipeline")
+        TermWeights.fit(term_counts(examples, F.col("terms")), n_rows, f"{path}/vocabulary")
+        return cls.load(examples.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TextModel":
+        """The model saved at ``path``."""
+        return cls(TermWeights.load(spark, f"{path}/vocabulary"), PipelineModel.load(f"{path}/pipeline"))
 
+    def probabilities(self, listings: DataFrame) -> DataFrame:
+        """Rows of a unique ``id`` with the ``probability`` of counterfeit in place of their ``terms``.
 
-def text_probabilities(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """``listings`` with the model's ``probability`` of counterfeit for their ``terms``."""
-    return model.transform(listings).select(*listings.columns, vector_to_array("probability")[1].alias("probability"))
+        A word outside the vocabulary counts for nothing, where hashing would lend it the weight of some other word.
+        """
+        seen = self.vocabulary.transform(materialize(term_counts(listings, F.col("terms")), "terms")).where("df > 0")
+        others = listings.drop("terms")
+        known = others.join(seen.groupBy("id").agg(F.collect_list("term").alias("terms")), "id", "left")
+        scored = self.pipeline.transform(known.withColumn("terms", F.coalesce("terms", F.array())))
+        return scored.select(*others.columns, vector_to_array("probability")[1].alias("probability"))

@@ -4,7 +4,7 @@ import csv
 import io
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -17,28 +17,26 @@ from fakesift.sources import storage
 class Checkpoint:
     """Everything that is needed to score with a model or to go on training it.
 
-    The rows of ``state`` are the weights and the optimizer's two moment estimates after ``steps`` updates.
-    ``history`` holds one record of metrics per finished epoch.
+    ``history`` holds one record per finished epoch: its metrics, and the ``slot`` that it was kept in, if any.
     """
 
     config: TrainingConfig
-    state: np.ndarray
-    steps: int = 0
+    weights: np.ndarray | None = None
     history: tuple[dict, ...] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Checkpoint":
         """The checkpoint saved at ``path``."""
         with np.load(io.BytesIO(storage.read_bytes(spark, path))) as archive:
-            state = archive["state"]
+            weights = archive["weights"]
             notes = json.loads(archive["notes"].item())
-        return cls(TrainingConfig().updated(notes["config"]), state, notes["steps"], tuple(notes["history"]))
+        return cls(TrainingConfig().updated(notes["config"]), weights, tuple(notes["history"]))
 
     def to_bytes(self) -> bytes:
         """A NumPy archive that holds no pickled objects, so loading one runs no code."""
-        notes = {"config": asdict(self.config), "epoch": self.epoch, "steps": self.steps, "history": self.history}
+        notes = {"config": asdict(self.config), "epoch": self.epoch, "history": self.history}
         buffer = io.BytesIO()
-        np.savez(buffer, state=self.state, notes=json.dumps(notes))
+        np.savez(buffer, weights=self.weights, notes=json.dumps(notes))
         return buffer.getvalue()
 
     @property
@@ -46,10 +44,14 @@ class Checkpoint:
         """The last finished epoch, or 0."""
         return len(self.history)
 
-    @property
-    def weights(self) -> np.ndarray:
-        """The model's flat weight vector."""
-        return self.state[0]
+    def after_epoch(self, weights: np.ndarray, results: dict) -> "Checkpoint":
+        """The next checkpoint. If it is worth keeping, it takes the slot of the one that it outranks, or a new one."""
+        record = {"epoch": self.epoch + 1, **results, "slot": None}
+        following = replace(self, weights=weights, history=(*self.history, record))
+        if following.epoch in (kept := following.kept_epochs()):
+            taken = {following.history[epoch - 1]["slot"] for epoch in kept}
+            record["slot"] = min(set(range(1, len(kept) + 1)) - taken)
+        return following
 
     def ranking(self) -> list[int]:
         """The finished epochs, best first. The earlier wins a tie; without a monitor, the later is better."""
@@ -80,25 +82,23 @@ class RunFolder:
         self.epoch_results = f"{path}/epoch_results.csv"
         self.best = f"{path}/checkpoints/best.npz"
         self.latest = f"{path}/checkpoints/latest.npz"
-        self._owned = storage.OwnedPaths(spark)
 
-    def checkpoint(self, epoch: int) -> str:
-        """The path of one epoch's checkpoint."""
-        return f"{self.path}/checkpoints/epoch_{epoch:04d}.npz"
+    def kept(self, slot: int) -> str:
+        """The path of one of the best checkpoints. The epoch results say which epoch was last given that slot."""
+        return f"{self.path}/checkpoints/kept_{slot}.npz"
 
     def record(self, checkpoint: Checkpoint) -> None:
-        """Save a finished epoch, and drop those of this attempt's own checkpoints that are no longer among the best.
+        """Save a finished epoch. There are only as many slots as checkpoints to keep, however often a run resumes.
 
         ``latest`` is written last, so a run resumed from it repeats an interrupted save in full.
         """
         content = checkpoint.to_bytes()
-        storage.write_bytes(self.spark, self._owned.claim(self.checkpoint(checkpoint.epoch)), content)
+        if slot := checkpoint.history[-1]["slot"]:
+            storage.write_bytes(self.spark, self.kept(slot), content)
         if checkpoint.ranking()[0] == checkpoint.epoch:
             storage.write_bytes(self.spark, self.best, content)
         storage.write_bytes(self.spark, self.epoch_results, _as_csv(checkpoint.history))
         storage.write_bytes(self.spark, self.latest, content)
-        for epoch in set(checkpoint.ranking()) - set(checkpoint.kept_epochs()):
-            self._owned.release(self.checkpoint(epoch))
 
 
 def _as_csv(records: tuple[dict, ...]) -> bytes:

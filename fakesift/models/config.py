@@ -6,6 +6,7 @@ from dataclasses import dataclass, fields, replace
 from typing import Any
 
 from fakesift.functions.chance import DEFAULT_SEED
+from fakesift.operators.roles import DEFAULT_ROLES, ColumnRoles
 from fakesift.operators.runs import METRICS, PATIENCE, PHASES
 from fakesift.operators.splitting import BATCH_SIZE, VALID_SHARE
 
@@ -18,9 +19,9 @@ MONITORS = {
 }
 
 # A checkpoint's examples and weights fix the model settings, whereas a resumed run may change the optimizer's.
-ENCODER_SETTINGS = ("modalities", "text_encoder", "image_encoder", "tune_encoders")
-MODEL_SETTINGS = ("seed", "valid_share", *ENCODER_SETTINGS, "branch_units", "head_units")
-OPTIMIZER_SETTINGS = ("batch_size", "learning_rate", "learning_rate_decay", "weight_decay", "dropout", "replicas")
+INPUT_SETTINGS = ("label", "item", "texts", "tabular", "modalities", "text_encoder", "image_encoder")
+MODEL_SETTINGS = ("seed", "valid_share", *INPUT_SETTINGS, "hidden_units")
+OPTIMIZER_SETTINGS = ("batch_size", "steps_per_epoch")
 
 
 @dataclass(frozen=True)
@@ -28,11 +29,12 @@ class TrainingConfig:
     """What to train and how.
 
     Attributes:
-        text_encoder, image_encoder: ONNX files of pretrained encoders, to use in place of the built-in ones.
-        tune_encoders: train the built-in encoders along with the classifier, on augmented photos.
-        branch_units, head_units: the layer sizes of the tabular branch, and of the head that reads all modalities.
-        learning_rate_decay: multiplies the learning rate after every epoch.
-        replicas: the number of tasks that train side by side, by default chosen from the number of rows.
+        label, item: the columns of a saved feature table that hold the label and the product that names the photo.
+        texts, tabular: the columns that the model reads, in order. Without ``tabular``, all scaled and encoded ones.
+        text_encoder, image_encoder: pretrained encoders to use in place of the built-in ones, each an ONNX file or
+            the name of a row of ``pretrained_encoders``.
+        hidden_units: the sizes of the network's hidden layers.
+        steps_per_epoch: how often the optimizer steps, each time by all training rows, between two checkpoints.
         monitor: what picks the best epoch, or ``off``.
         save_topk: how many of the best checkpoints stay; all unless positive.
         early_stop: the patience, in epochs without improvement.
@@ -40,19 +42,17 @@ class TrainingConfig:
 
     seed: int = DEFAULT_SEED
     valid_share: float = VALID_SHARE
+    label: str = DEFAULT_ROLES.label
+    item: str = DEFAULT_ROLES.item
+    texts: tuple[str, ...] = DEFAULT_ROLES.texts
+    tabular: tuple[str, ...] = ()
     modalities: tuple[str, ...] = MODALITIES
     text_encoder: str = ""
     image_encoder: str = ""
-    tune_encoders: bool = False
-    branch_units: tuple[int, ...] = (128, 64)
-    head_units: tuple[int, ...] = (256,)
-    dropout: float = 0.5
+    hidden_units: tuple[int, ...] = (64,)
     epochs: int = 10
+    steps_per_epoch: int = 6
     batch_size: int = BATCH_SIZE
-    learning_rate: float = 0.002
-    learning_rate_decay: float = 0.8
-    weight_decay: float = 0.1
-    replicas: int | None = None
     monitor: str = "min loss/valid"
     save_topk: int = 7
     early_stop: int = PATIENCE
@@ -62,14 +62,19 @@ class TrainingConfig:
             raise ValueError(f"monitor must be 'off' or read like 'min loss/valid', not {self.monitor!r}")
         if not self.modalities or not set(self.modalities) <= set(MODALITIES):
             raise ValueError(f"modalities must be some of {', '.join(MODALITIES)}")
-        if self.tune_encoders and set(self.modalities) != set(MODALITIES):
-            raise ValueError("tuning the encoders needs all modalities")
-        if self.tune_encoders and (self.text_encoder or self.image_encoder):
-            raise ValueError("ONNX encoders are frozen and cannot be tuned")
-        if not 0 < self.valid_share < 1 or not 0 <= self.dropout < 1:
-            raise ValueError("valid_share and dropout must be proper fractions")
-        if not self.head_units or min(self.epochs, self.batch_size, *self.branch_units, *self.head_units) < 1:
-            raise ValueError("epochs, batch_size and layer sizes must be positive, and the head needs a layer")
+        if not 0 < self.valid_share < 1:
+            raise ValueError("valid_share must be a proper fraction")
+        if min(self.epochs, self.steps_per_epoch, self.batch_size, *self.hidden_units) < 1:
+            raise ValueError("epochs, steps_per_epoch, batch_size and layer sizes must be positive")
+
+    @property
+    def roles(self) -> ColumnRoles:
+        """The columns that this configuration names."""
+        return ColumnRoles(item=self.item, label=self.label, texts=self.texts, tabular=self.tabular)
+
+    def resolved(self, available: Iterable[str]) -> "TrainingConfig":
+        """A copy that lists its tabular columns: its own choice, or else all that are ``available``."""
+        return replace(self, tabular=self.tabular or tuple(available))
 
     def updated(self, settings: Mapping[str, Any]) -> "TrainingConfig":
         """A copy with ``settings`` in place of its own. An unknown name is an error."""
@@ -79,7 +84,7 @@ class TrainingConfig:
         return replace(self, **{key: tuple(item) if isinstance(item, list) else item for key, item in settings.items()})
 
     def overridden(self, assignments: Iterable[str]) -> "TrainingConfig":
-        """A copy changed by command-line assignments such as ``epochs=3`` or ``head_units=[64,32]``."""
+        """A copy changed by command-line assignments such as ``epochs=3`` or ``hidden_units=[64,32]``."""
         settings = {}
         for assignment in assignments:
             name, _, text = assignment.partition("=")

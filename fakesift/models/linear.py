@@ -1,29 +1,25 @@
-"""L2-penalized logistic regression on dense features, by Newton's method.
-
-With a hundred or so features the exact Hessian is cheap to aggregate, and about ten passes over the data reach the
-minimum that L-BFGS needs hundreds for. Several models share each pass.
-"""
+"""L2-penalized logistic regression on dense features, fitted by MLlib and applied as a column expression."""
 
 import logging
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fakesift.kernels.arrays import to_matrix
-from fakesift.models.passes import packed, size_and_log_odds, sum_over_partitions
 from fakesift.schema import LABEL
 from fakesift.sources import storage
 from fakesift.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
-MAX_PASSES = 100
-# Converged once a full Newton step promises to lower the objective by less than this.
-TOLERANCE = 1e-11
+MAX_ITERATIONS = 2_000
+# A fit has converged once the objective falls by less than this share of itself over the latest iterations.
+TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -34,7 +30,7 @@ class LinearModel:
     weights: list[float]
     penalty: float
     converged: bool
-    passes: int
+    iterations: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
@@ -52,84 +48,41 @@ class LinearModel:
         return F.expr(f"aggregate({products}, {self.intercept!r}D, (total, product) -> total + product)")
 
 
-class _Search:
-    """The state of one model's damped Newton iteration. Position ``width`` of a full vector is the intercept."""
-
-    def __init__(self, width: int, inputs: range, penalty: float, log_odds: float):
-        self.width, self.penalty = width, penalty
-        self.positions = np.array([*inputs, width])
-        self.ridge = np.where(self.positions < width, penalty, 0.0)
-        self.accepted = np.where(self.positions < width, 0.0, log_odds)
-        self.step = np.zeros_like(self.accepted)
-        self.objective = np.inf
-        self.converged = False
-        self.passes = 0
-
-    @property
-    def trial(self) -> np.ndarray:
-        return self.accepted + self.step
-
-    def advance(self, means: np.ndarray) -> None:
-        """Move on, given the mean loss, gradient and Hessian at :attr:`trial`. A step that overshot is shortened."""
-        self.passes += 1
-        trial, size = self.trial, len(self.positions)
-        objective = means[0] + self.ridge @ trial**2 / 2
-        if objective > self.objective:
-            self.step /= 3
-            return
-        gradient = means[1 : size + 1] + self.ridge * trial
-        hessian = means[size + 1 :].reshape(size, size) + np.diag(self.ridge)
-        self.accepted = trial
-        self.objective = objective
-        self.step = -np.linalg.solve(hessian, gradient)
-        self.converged = bool(-gradient @ self.step / 2 < TOLERANCE)
-
-    def model(self) -> LinearModel:
-        full = np.zeros(self.width + 1)
-        full[self.positions] = self.trial if self.converged else self.accepted
-        return LinearModel(float(full[-1]), full[:-1].tolist(), self.penalty, self.converged, self.passes)
-
-
-def fit_logistic(examples: DataFrame, width: int, settings: Sequence[tuple[range, float]]) -> list[LinearModel]:
-    """Fit one model per pair of feature positions and positive penalty, on rows of ``features`` and label.
-
-    Each minimizes the mean cross-entropy plus ``penalty / 2`` times its squared weights; the intercept is free.
+def logistic_regression(penalty: float, tolerance: float = TOLERANCE) -> LogisticRegression:
+    """Minimizes the mean cross-entropy plus ``penalty / 2`` times the squared weights; the intercept is free."""
+    return LogisticRegression(
+        labelCol=LABEL, regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=tolerance
+    )
+
+
+def report_convergence(model: LogisticRegressionModel) -> bool:
+    """Log and return whether a fresh fit converged before it ran out of iterations."""
+    iterations = model.summary.totalIterations
+    converged = iterations < MAX_ITERATIONS
+    level, outcome = (logging.INFO, "converged") if converged else (logging.WARNING, "did not converge")
+    logger.log(level, "Logistic fit with penalty %g %s in %d iterations", model.getRegParam(), outcome, iterations)
+    return converged
+
+
+def fit_logistic(
+    examples: DataFrame, width: int, settings: Sequence[tuple[range, float]], tolerance: float = TOLERANCE
+) -> list[LinearModel]:
+    """Fit one model per pair of feature positions and penalty, side by side, on rows of ``features`` and label.
+
+    If only one label occurs there is no minimum, and every model predicts the smoothed label rate.
     """
-    n_rows, log_odds = size_and_log_odds(examples)
-    searches = [_Search(width, inputs, penalty, log_odds) for inputs, penalty in settings]
-    with cached(examples.select(packed("features").alias("features"), LABEL)) as rows:
-        n_partitions = rows.rdd.getNumPartitions()
-        while active := [search for search in searches if not search.converged and search.passes < MAX_PASSES]:
-            trials = [(search.positions, search.trial) for search in active]
-            for search, sums in zip(active, _loss_derivatives(rows, n_partitions, width, trials), strict=True):
-                search.advance(sums / n_rows)
-    for search in searches:
-        level, outcome = (logging.INFO, "converged") if search.converged else (logging.WARNING, "did not converge")
-        logger.log(level, "Logistic fit with penalty %g %s in %d passes", search.penalty, outcome, search.passes)
-    return [search.model() for search in searches]
-
-
-def _loss_derivatives(
-    rows: DataFrame, n_partitions: int, width: int, trials: list[tuple[np.ndarray, np.ndarray]]
-) -> list[np.ndarray]:
-    """For each trial, the loss, its gradient and its Hessian, summed over all rows and laid end to end."""
-    sizes = [1 + len(positions) + len(positions) ** 2 for positions, _ in trials]
-
-    def summarize(_: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(sum(sizes))
-        for batch in batches:
-            design = np.column_stack([to_matrix(batch["features"], width), np.ones(batch.num_rows)])
-            signs = 2.0 * batch[LABEL].to_numpy() - 1
-            parts = []
-            for positions, coefficients in trials:
-                inputs = design[:, positions]
-                margins = signs * (inputs @ coefficients)
-                losses = np.logaddexp(0, -margins)
-                right = np.exp(-losses)
-                wrong = np.exp(-losses - margins)
-                weighted = inputs * np.sqrt(right * wrong)[:, None]
-                parts += [[losses.sum()], -(signs * wrong) @ inputs, (weighted.T @ weighted).ravel()]
-            totals += np.concatenate(parts)
-        return totals
-
-    return np.split(sum_over_partitions(rows, n_partitions, summarize), np.cumsum(sizes)[:-1])
+
+    def fit(inputs: range, penalty: float) -> LinearModel:
+        vectors = rows.withColumn("features", array_to_vector(F.slice("features", inputs.start + 1, len(inputs))))
+        model = logistic_regression(penalty, tolerance).fit(vectors)
+        weights = [0.0] * inputs.start + model.coefficients.toArray().tolist() + [0.0] * (width - inputs.stop)
+        return LinearModel(model.intercept, weights, penalty, report_convergence(model), model.summary.totalIterations)
+
+    with cached(examples.select("features", LABEL)) as rows, ThreadPoolExecutor(len(settings)) as pool:
+        n_rows, n_positive = rows.agg(F.count("*"), F.sum(LABEL)).first()
+        if not n_rows:
+            raise ValueError("there are no rows to train on")
+        if n_positive in (0, n_rows):
+            log_odds = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
+            return [LinearModel(log_odds, [0.0] * width, penalty, False, 0) for _, penalty in settings]
+        return list(pool.map(lambda setting: fit(*setting), settings))

@@ -4,7 +4,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fakesift.kernels import tensors
@@ -14,13 +14,23 @@ from fakesift.kernels.tensors import TensorSpec
 from fakesift.operators.photos import MODEL_INPUT, PhotoDescription
 from fakesift.sources import storage
 
+MAX_MODEL_BYTES = 512 << 20
 TEXTS_PER_RUN = 32
 PHOTOS_PER_RUN = 4
 
 
 def load_onnx(spark: SparkSession, path: str) -> OnnxModel:
-    """Hand the model file at ``path`` to all executors. The format itself limits such a file to 2 GB."""
-    return OnnxModel(spark.sparkContext.broadcast(storage.read_bytes(spark, path)))
+    """Hand the model file at ``path`` to all executors. Fails if it is too large for that."""
+    return OnnxModel(spark.sparkContext.broadcast(storage.read_bytes(spark, path, MAX_MODEL_BYTES)))
+
+
+def stored_onnx(encoders: DataFrame, name: str) -> OnnxModel:
+    """Like :func:`load_onnx` for the ``onnx_bytes`` of the row whose ``encoder`` is ``name``."""
+    fitting = encoders.where((F.col("encoder") == name) & (F.length("onnx_bytes") <= MAX_MODEL_BYTES))
+    row = fitting.select("onnx_bytes").first()
+    if row is None:
+        raise ValueError(f"there is no pretrained encoder {name!r} of at most {MAX_MODEL_BYTES:,} bytes")
+    return OnnxModel(encoders.sparkSession.sparkContext.broadcast(bytes(row.onnx_bytes)))
 
 
 def first_token_state(model: OnnxModel, token_ids: Column, padding_id: int) -> Column:

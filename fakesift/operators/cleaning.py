@@ -60,6 +60,9 @@ class TextCleaner:
     def _broadcast_lookup(self) -> Callable[[Column], Column] | None:
         """The function from lower-case plain text to its lemmas, or ``None`` if the dictionary is too large."""
         parses = fetch_if_small(self._parses, MAX_BROADCAST_ENTRIES)
+        if parses is None:
+            likeliest = likeliest_lemmas(self._parses).withColumn("parse_rank", F.lit(0))
+            parses = fetch_if_small(likeliest, MAX_BROADCAST_ENTRIES)
         if parses is None:
             return None
         parses = parses.sort_by("parse_rank")

@@ -1,13 +1,13 @@
 """Smoothed target encoding of brand, seller and category (Micci-Barreca, 2001)."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fakesift.functions.text import normalize_name, or_missing
-from fakesift.operators.partitioning import lookup
+from fakesift.operators.partitioning import Dimension, lookup_all
 from fakesift.schema import CATEGORY, LABEL
 from fakesift.sources import storage
 from fakesift.sources.scratch import store_table
@@ -88,21 +88,28 @@ class TargetEncoder:
         encoded = smoothed_rate("n_counterfeit", "n", "prior", self.smoothing)
         return self.counts.withColumn("prior", self._prior()).withColumn("encoded", encoded)
 
-    def transform(self, listings: DataFrame, keys: Mapping[str, Column] | None = None) -> DataFrame:
-        """Add ``<field>_te`` and ``<field>_seen`` for each field. A key that training never saw gets the prior."""
+    def key_counts(self, field: str) -> DataFrame:
+        """Each key of a field, under the field's name, with its ``count`` of training listings."""
+        return self.counts.where(F.col("field") == field).select("key_value", "n").toDF(field, "count")
+
+    def transform(
+        self, listings: DataFrame, keys: Mapping[str, Column] | None = None, along_with: Sequence[Dimension] = ()
+    ) -> DataFrame:
+        """Add ``<field>_te`` and ``<field>_seen`` for each field. A key that training never saw gets the prior.
+
+        Dimensions given ``along_with`` the fields are looked up in the same pass over the listings.
+        """
         keys = keys or listing_keys()
         encodings = self.encodings()
-        prior = self._prior()
-        encoded = keyed = listings.withColumns({f"_{field}": key for field, key in keys.items()})
-        added, helpers = {}, []
+        dimensions, added, helpers = list(along_with), {}, []
         for field in keys:
             key, rate = f"_{field}", f"_{field}_rate"
             rates = encodings.where(f"field = '{field}'").selectExpr(f"key_value AS {key}", f"encoded AS {rate}")
-            n_bytes = self.field_bytes.get(field, 0)
-            encoded = lookup(encoded, rates, key, table_bytes=n_bytes, counts=keyed.groupBy(key).count())
-            added |= {f"{field}_te": F.coalesce(rate, prior), f"{field}_seen": F.isnotnull(rate)}
+            dimensions.append(Dimension(rates, key, self.field_bytes.get(field, 0)))
+            added |= {f"{field}_te": F.coalesce(rate, self._prior()), f"{field}_seen": F.isnotnull(rate)}
             helpers += [key, rate]
-        return encoded.withColumns(added).drop(*helpers)
+        keyed = listings.withColumns({f"_{field}": key for field, key in keys.items()})
+        return lookup_all(keyed, dimensions).withColumns(added).drop(*helpers)
 
     def _prior(self) -> Column:
         return F.lit(self.prior).cast("double")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fakesift.functions import signals
 from fakesift.functions.text import normalize_name, or_missing
 from fakesift.operators.cleaning import TextCleaner
+from fakesift.operators.encoding import TargetEncoder
 from fakesift.operators.ordering import exact_medians
-from fakesift.operators.partitioning import lookup, measured
+from fakesift.operators.partitioning import Dimension, lookup, measured
 from fakesift.operators.wide_tables import with_many_columns
 from fakesift.schema import CATEGORY, MISSING_TEXT, PRICE, measure_columns, quoted, require_columns
 
@@ -29,6 +30,9 @@ DERIVED_FEATURES = (
     "has_fake_returns",
 )
 
+# The measures that derived features are made from. A listing table may lack any other, and may have more.
+NEEDED_MEASURES = (PRICE, "rating_1_count", "item_count_fake_returns90")
+
 MEDIANS_SCHEMA = "category string, category_median double"
 # An approximate median is off by at most one part in this many of its category's listings.
 MEDIAN_ACCURACY = 1_000
@@ -66,9 +70,9 @@ def derive_row_features(listings: DataFrame, cleaner: TextCleaner, flags_before_
     )
 
 
-def derive_features(listings: DataFrame, cleaner: TextCleaner, medians: DataFrame) -> DataFrame:
-    """Fill and clean listings, and add all derived features. Prices are compared with the category ``medians``."""
-    return derive_row_features(with_price_ratio(listings, medians).drop("price", "category_median"), cleaner)
+def derive_features(priced: DataFrame, cleaner: TextCleaner) -> DataFrame:
+    """Fill and clean listings that have been through :func:`with_price_ratio`, and add the other derived features."""
+    return derive_row_features(priced.drop("price", "category_median"), cleaner)
 
 
 def category_medians(listings: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -82,10 +86,19 @@ def approximate_category_medians(listings: DataFrame, accuracy: int = MEDIAN_ACC
     return measured(_priced(listings).groupBy("category").agg(median))
 
 
-def with_price_ratio(listings: DataFrame, medians: DataFrame) -> DataFrame:
-    """Add the filled ``category`` and ``price``, the ``category_median`` and the price's ratio to it."""
-    ratio = signals.price_ratio("price", F.col("category_median"))
-    return lookup(_priced(listings), medians, "category").withColumn(PRICE_RATIO, ratio)
+def with_price_ratio(
+    listings: DataFrame, medians: DataFrame, encoder: TargetEncoder | None = None, counts: DataFrame | None = None
+) -> DataFrame:
+    """Add the filled ``category`` and ``price``, the ``category_median`` and the price's ratio to it.
+
+    The rates of an ``encoder`` are looked up in the same pass. Without one, known ``counts`` of the categories spare
+    the lookup a pass over the listings.
+    """
+    if encoder is None:
+        joined = lookup(_priced(listings), medians, "category", counts=counts)
+    else:
+        joined = encoder.transform(_priced(listings), along_with=[Dimension(medians, "category")])
+    return joined.withColumn(PRICE_RATIO, signals.price_ratio("price", F.col("category_median")))
 
 
 def pack_columns(frame: DataFrame, columns: Sequence[str], element_type: str, missing: float) -> Column:

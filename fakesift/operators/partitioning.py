@@ -2,6 +2,8 @@
 
 import math
 import re
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +18,23 @@ HOT_KEY_ROWS = 100
 MIN_TASK_BYTES = 32 << 10
 
 
+class Dimension(NamedTuple):
+    """A ``table`` with one row per ``key``, and its size if Spark cannot tell that from its files."""
+
+    table: DataFrame
+    key: str
+    n_bytes: int | None = None
+
+
 def core_count(frame: DataFrame) -> int:
     """How many tasks the cluster behind ``frame`` runs at once."""
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def task_count(frame: DataFrame, n_bytes: float = 0) -> int:
-    """The session's shuffle partitions, or more if each would get more of ``n_bytes`` than a task reads of a file."""
-    configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, math.ceil(n_bytes / _size_setting(frame, "spark.sql.files.maxPartitionBytes")))
+def task_count(frame: DataFrame, n_bytes: float = 0, at_least: int | None = None) -> int:
+    """So many tasks that each gets as much of ``n_bytes`` as of a file, and ``at_least`` the shuffle partitions."""
+    at_least = at_least or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(at_least, math.ceil(n_bytes / _size_setting(frame, "spark.sql.files.maxPartitionBytes")))
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -95,6 +105,29 @@ def lookup(
     return rows.join(table if table_bytes is None else table.hint("merge"), on, how).drop("_salt")
 
 
+def lookup_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """A left :func:`lookup` of each dimension, for which wide ``rows`` with an ``id`` are shuffled at most once.
+
+    If several dimensions are too large to broadcast, the rows' keys are stored on their own. Those are counted and
+    joined, and what they gather is attached to the wide rows in one join.
+    """
+    large = [dimension for dimension in dimensions if not fits_broadcast(dimension.table, dimension.n_bytes)]
+    keys = [dimension.key for dimension in large]
+    if len(large) > 1:
+        rows = rows.withColumn("_keys", F.struct("id", *keys))
+        gathered = narrow = materialize(rows.groupBy("_keys").count(), "keys").select("*", "_keys.*")
+        for table, key, n_bytes in large:
+            counts = narrow.groupBy(key).agg(F.sum("count").alias("count"))
+            gathered = lookup(gathered, table, key, table_bytes=n_bytes, counts=counts)
+        rows = lookup(rows, gathered.drop("id", "count", *keys), "_keys", counts=narrow).drop("_keys")
+    elif large:
+        rows = lookup(rows, large[0].table, keys[0], table_bytes=large[0].n_bytes)
+    for table, key, _ in dimensions:
+        if key not in keys:
+            rows = rows.join(F.broadcast(table), key, "left")
+    return rows
+
+
 def sharing_key(rows: DataFrame, others: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``others``. It may repeat any number of times on either side."""
     return lookup(rows, measured(others.select(key).distinct()), key, "left_semi", spread_by=spread_by)

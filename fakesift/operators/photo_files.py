@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.functions.file_names import PHOTO_EXTENSION, named_item, stem
-from fakesift.operators.partitioning import fits_broadcast, lookup, measured, sharing_key
+from fakesift.operators.partitioning import fits_broadcast, lookup, measured, sharing_key, spread
 from fakesift.schema import quoted
 from fakesift.sources.frames import fetch_if_small
 
@@ -22,26 +22,34 @@ def file_stems(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return files.withColumn("stem", stem("file_name")).groupBy(*by, "stem").agg(F.expr("count(*) AS n_files"), has_png)
 
 
-def keep_photographed(listings: DataFrame, files: DataFrame, strict: bool = False) -> DataFrame:
+def keep_photographed(listings: DataFrame, files: DataFrame, strict: bool = False, balance: bool = False) -> DataFrame:
     """The listings whose product has a file of any extension.
 
     A folder without files more likely means a wrong path than no photos, so it removes nothing and logs a warning,
-    or fails if ``strict``.
+    or fails if ``strict``. ``balance`` gives every core a share of the result, unless the join shuffles it anyway.
     """
-    if files.isEmpty():
+    if files.select("file_name").isEmpty():
         if strict:
             raise FileNotFoundError("the photo folder is absent or empty")
         logger.warning("The photo folder is absent or empty; keeping every listing")
-        return listings
-    kept = lookup(listings, _items_with_a_file(files), "item_id", how="left_semi")
+        return spread(listings) if balance else listings
+    items = _items_with_a_file(files)
+    kept = lookup(spread(listings) if balance and fits_broadcast(items) else listings, items, "item_id", "left_semi")
     return kept.selectExpr(*map(quoted, listings.columns))
 
 
 def without_photo_file(listings: DataFrame, files: DataFrame) -> DataFrame:
-    """The listings whose product has no file at all, which no model will ever score."""
+    """The listings that :func:`keep_photographed` removes, and so none if the folder is absent or empty."""
+    if files.select("file_name").isEmpty():
+        return listings.limit(0)
     return lookup(listings, _items_with_a_file(files), "item_id", how="left_anti")
 
 
+def item_counts(listings: DataFrame) -> DataFrame:
+    """Each ``item_id`` with its ``count`` of listings: which photos are needed, and which of them are hot."""
+    return measured(listings.groupBy("item_id").count())
+
+
 def audit_photo_filter(listings: DataFrame, files: DataFrame) -> DataFrame:
     """One row that accounts for :func:`keep_photographed`: listings dropped, left without a PNG, and unused files."""
     tallies = listings.selectExpr("item_id", "1 AS listings", "0 AS files", "false AS has_png").union(

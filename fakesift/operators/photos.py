@@ -24,7 +24,7 @@ from fakesift.kernels import tensors
 from fakesift.kernels.arrays import from_matrix
 from fakesift.kernels.tensors import TensorSpec
 from fakesift.operators.partitioning import fits_broadcast, lookup, spread
-from fakesift.operators.photo_files import item_photos
+from fakesift.operators.photo_files import item_counts, item_photos
 from fakesift.sources.frames import arrow_schema
 from fakesift.sources.scratch import scratch_folder, store_table
 
@@ -41,8 +41,8 @@ GRID_CELLS = 4
 _SIZE_SCHEMA = "image_ok boolean, height int, width int"
 SUMMARY_FIELDS = ("channel_means", "channel_mean_squares", "probe")
 SUMMARY_SCHEMA = "image_ok boolean, " + ", ".join(f"{name} array<double>" for name in SUMMARY_FIELDS)
-# Full tensors cross from Python to the JVM this many at a time, about 28 MB.
-TENSORS_PER_BATCH = 16
+# Full tensors cross from Python to the JVM this many at a time, about 7 MB.
+TENSORS_PER_BATCH = 4
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def tensor_summary(spec: TensorSpec = MODEL_INPUT) -> PhotoDescription:
     """``image_ok`` and, per channel of the photo's tensor, its mean, its mean square and one probed value."""
 
     def summarize_photos(files: pa.Array) -> pa.Array:
-        summaries = [(is_ok, spec.summary(pixels)) for is_ok, pixels in tensors.load(files)]
+        summaries = [(is_ok, tensors.summarize_tensor(spec.tensor(pixels))) for is_ok, pixels in tensors.load(files)]
         return tensors.flagged_vectors(summaries, SUMMARY_FIELDS, 3)
 
     return PhotoDescription(SUMMARY_SCHEMA, summarize_photos)
@@ -107,24 +107,19 @@ def grid_features(spec: TensorSpec = MODEL_INPUT, cells: int = GRID_CELLS) -> Ph
     return PhotoDescription("image_ok boolean, image_vector array<double>", pool_photos)
 
 
-def thumbnails(side: int) -> PhotoDescription:
-    """``image_ok`` and ``thumbnail``: the photo resized to a square, as the bytes of its three channels in turn."""
-    schema = "image_ok boolean, thumbnail binary"
-    struct = pa.struct(arrow_schema(schema))
-
-    def shrink(pixels: np.ndarray) -> bytes:
-        return np.rint(tensors.resize(tensors.planes_of(pixels, np.float32), side)).astype(np.uint8).tobytes()
-
-    def shrink_photos(files: pa.Array) -> pa.Array:
-        return pa.array([(is_ok, shrink(pixels)) for is_ok, pixels in tensors.load(files)], struct)
+def describe_photos(
+    listings: DataFrame, files: DataFrame, description: PhotoDescription, items: DataFrame | None = None
+) -> DataFrame:
+    """Add the fields of ``description`` for each listing's photo, and its ``status``: ok, missing or unreadable.
 
-    return PhotoDescription(schema, shrink_photos)
-
-
-def describe_photos(listings: DataFrame, files: DataFrame, description: PhotoDescription) -> DataFrame:
-    """Add the fields of ``description`` for each listing's photo, and its ``status``: ok, missing or unreadable."""
-    described = spread(item_photos(files)).select("item_id", description.of().alias("_photo"))
-    joined = lookup(listings, described, "item_id", table_bytes=files.count() * description.of_black.nbytes)
+    Only photos that some listing uses are decoded. If ``listings`` are costly to compute, give the ``items``: the
+    :func:`item_counts` of the raw listings that they come from.
+    """
+    items = item_counts(listings) if items is None else items
+    used = spread(item_photos(files)).join(items, "item_id", "left_semi")
+    described = used.select("item_id", description.of().alias("_photo"))
+    n_bytes = files.count() * description.of_black.nbytes
+    joined = lookup(listings, described, "item_id", table_bytes=n_bytes, counts=items)
     status = "CASE WHEN _photo IS NULL THEN 'missing' WHEN _photo.image_ok THEN 'ok' ELSE 'unreadable' END"
     completed = {"status": F.expr(status), "_photo": F.coalesce("_photo", description.black_literal())}
     return joined.withColumns(completed).selectExpr("* EXCEPT (_photo)", "_photo.*")
@@ -138,8 +133,8 @@ def describe_readable_files(files: DataFrame, description: PhotoDescription) ->
 
 
 def with_photo_bytes(listings: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the still compressed ``file_bytes`` of each listing's photo; null if it has none."""
-    photos = item_photos(files).select("item_id", "file_bytes")
+    """Add the still compressed ``file_bytes`` of each listing's photo and ``has_file``; both null if it has none."""
+    photos = item_photos(files).selectExpr("item_id", "file_bytes", "true AS has_file")
     # Parquet stores a stock photo once for all its copies, so a table that looks small is weighed before a broadcast.
     n_bytes = photos.agg(F.sum(F.octet_length("file_bytes"))).first()[0] if fits_broadcast(photos) else None
     return lookup(listings, photos, "item_id", table_bytes=n_bytes)
@@ -173,9 +168,9 @@ def image_tensor(file_bytes: Column | str = "file_bytes", spec: TensorSpec = MOD
     return build_tensors(file_bytes)
 
 
-def report_failed_photos(described: DataFrame) -> DataFrame:
+def report_failed_photos(described: DataFrame, path: str | None = None) -> DataFrame:
     """Store rows that carry a photo ``status``, log how many got the black image and why, and return them as stored."""
-    path = scratch_folder(described.sparkSession, "photos")
+    path = path or scratch_folder(described.sparkSession, "photos")
     stored = store_table(described, path)
     for status, count in sorted(stored.where("status != 'ok'").groupBy("status").count().collect()):
         logger.warning("The photo of %d listings is %s and was replaced by black; see %s", count, status, path)

@@ -127,11 +127,15 @@ def checkpoints_to_keep(scores: DataFrame) -> DataFrame:
     return placed.where("coalesce(save_topk, 0) <= 0 OR place <= save_topk").select("run_id", "epoch", "place", "score")
 
 
-def validation_progress(log: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Per run: its best validation loss, the earliest epoch with it, and whether it has stalled since."""
-    loss = F.expr(f"max(IF({IS_VALID_LOSS}, mean, NULL)) AS loss")
+def validation_losses(log: DataFrame) -> DataFrame:
+    """Per run and logged epoch, its mean validation ``loss``, if it has one."""
+    return epoch_means(log).groupBy("run_id", "epoch").agg(F.expr(f"max(IF({IS_VALID_LOSS}, mean, NULL)) AS loss"))
+
+
+def validation_progress(losses: DataFrame, patience: int = PATIENCE) -> DataFrame:
+    """Per run: the best of its :func:`validation_losses`, the earliest epoch with it, and whether it has stalled."""
     best = "min(IF(loss IS NULL, NULL, (loss, epoch))) OVER (PARTITION BY run_id) AS best"
-    epochs = epoch_means(log).groupBy("run_id", "epoch").agg(loss).selectExpr("*", best)
+    epochs = losses.selectExpr("*", best)
     progress = epochs.groupBy("run_id").agg(
         F.expr("max(epoch) AS last_epoch"),
         F.expr("max(best.epoch) AS best_epoch"),

@@ -31,7 +31,7 @@ def _fields(types: Mapping[str, str], names: Collection[str] = (), kinds: Collec
 
 
 def validate(records: DataFrame, types: Mapping[str, str] = LISTING_TYPES) -> DataFrame:
-    """Add ``outcome``: ``accepted``, ``no_records`` for the row of an empty file, or the first rule that is broken.
+    """Add ``outcome``: ``accepted``, ``no_records`` for a row that only names its file, or the first broken rule.
 
     The rules are ``field_count``, ``missing_key``, ``bad_number`` and ``bad_label``, in that order.
     """
@@ -71,13 +71,15 @@ def typed_or_fail(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     has_point = f"array_contains(CAST(array({integers}) AS array<int>), position) AND endswith(f, '.0')"
     fields = F.expr(f"transform(fields, (f, position) -> IF({has_point}, left(f, length(f) - 2), f))")
     complaint = "concat('bad record (', outcome, ') in ', file_name, ': ', record)"
-    checked = validate(records.withColumn("fields", fields), types)
+    checked = validate(records.where("record IS NOT NULL").withColumn("fields", fields), types)
     return checked.where(f"assert_true(outcome = '{ACCEPTED}', {complaint}) IS NULL").selectExpr(*_typed_columns(types))
 
 
 def outcome_counts(checked: DataFrame) -> DataFrame:
-    """The number of records per file and outcome."""
-    return checked.groupBy("file_name", "outcome").agg(F.expr(f"count_if(outcome != '{NO_RECORDS}') AS n_records"))
+    """The number of records per file and outcome. ``no_records`` remains only for a file that has nothing else."""
+    counts = checked.groupBy("file_name", "outcome").agg(F.expr(f"count_if(outcome != '{NO_RECORDS}') AS n_records"))
+    in_file = F.expr("sum(n_records) OVER (PARTITION BY file_name)")
+    return counts.withColumn("in_file", in_file).where("n_records > 0 OR in_file = 0").drop("in_file")
 
 
 def infer_types(records: DataFrame, names: list[str]) -> DataFrame:

@@ -7,12 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fakesift.kernels.onnx_models import OnnxModel
+from fakesift.models.pretrained import load_onnx, stored_onnx
 from fakesift.operators.cleaning import TextCleaner
 from fakesift.operators.subwords import SubwordTokenizer
-from fakesift.operators.validation import typed_or_fail
+from fakesift.operators.validation import infer_types, typed_or_fail
 from fakesift.schema import LISTING_TYPES, TABLE_SCHEMAS
 from fakesift.sources import csv_files, word_lists
-from fakesift.sources.photo_folders import read_photo_folder
+from fakesift.sources.file_streams import stream_reader
+from fakesift.sources.photo_folders import read_photo_folder, stream_photo_folder
 from fakesift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -23,12 +26,13 @@ INPUT_NAMES = ("train_listings", "test_listings", "train_photos", "test_photos",
 class Catalog:
     """Finds each input at ``<folder>/<name>.parquet``, unless it is given a location of its own.
 
-    ``train_listings`` and ``test_listings`` may be located at CSV files (a path ending in ``.csv``).
+    ``train_listings`` and ``test_listings`` may be located at CSV files (a path ending in ``.csv``), in which
+    further columns get the type that their values have.
     ``train_photos`` and ``test_photos`` name plain photo folders to use in place of the ``image_files`` table, and
     ``exports`` names a folder of CSV files to use in place of the ``listing_files`` table. ``subword_vocab`` may be
     located at a pretrained model's ``vocab.txt`` or ``tokenizer.json``.
 
-    A catalog serves one job: it loads the listings and the language resources once and keeps them for all steps.
+    A catalog serves one job: it loads listings, file names and language resources once and keeps them for all steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **locations: str):
@@ -39,6 +43,13 @@ class Catalog:
         self._folder = folder
         self._locations = locations
         self._listings: dict[str, DataFrame] = {}
+        self._photo_folders: dict[str, DataFrame] = {}
+
+    def with_listings(self, **sides: DataFrame) -> "Catalog":
+        """A new catalog of the same locations that has the ``train`` or ``test`` listings given here, if any."""
+        catalog = Catalog(self.spark, self._folder, **self._locations)
+        catalog._listings = dict(sides)
+        return catalog
 
     def location(self, name: str) -> str:
         """The path of the input called ``name``."""
@@ -53,7 +64,7 @@ class Catalog:
             return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
         # A file stream takes a plain path for a folder. As a pattern, the path may also name a single file.
         parent, leaf = posixpath.split(path.rstrip("/"))
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(posixpath.join(parent, f"{{{leaf}}}"))
+        return stream_reader(self.spark).schema(TABLE_SCHEMAS[name]).parquet(posixpath.join(parent, f"{{{leaf}}}"))
 
     def listings(self, side: str) -> DataFrame:
         """The ``train`` or ``test`` listings with the columns they really have, so that absent ones are noticed."""
@@ -64,7 +75,12 @@ class Catalog:
     def photos(self, side: str, streaming: bool = False) -> DataFrame:
         """The files of the ``train`` or ``test`` photo folder."""
         if f"{side}_photos" in self._locations:
-            return read_photo_folder(self.spark, self._locations[f"{side}_photos"], streaming)
+            path = self._locations[f"{side}_photos"]
+            if streaming:
+                return stream_photo_folder(self.spark, path)
+            if path not in self._photo_folders:
+                self._photo_folders[path] = read_photo_folder(self.spark, path)
+            return self._photo_folders[path]
         return self.table("image_files", streaming).where(F.col("folder") == side).drop("folder")
 
     def exports(self, streaming: bool = False) -> DataFrame:
@@ -73,15 +89,28 @@ class Catalog:
             return csv_files.records_from_folder(self.spark, self.location("exports"), list(LISTING_TYPES), streaming)
         return csv_files.records_from_texts(self.table("listing_files", streaming))
 
+    def export_names(self) -> DataFrame | None:
+        """The ``file_name`` of everything in the ``exports`` folder, if the exports lie in one."""
+        return csv_files.file_names(self.spark, self.location("exports")) if "exports" in self._locations else None
+
+    def encoder(self, name: str) -> OnnxModel:
+        """A pretrained network: a file if the name ends in ``.onnx``, or else a row of ``pretrained_encoders``."""
+        if name.endswith(".onnx"):
+            return load_onnx(self.spark, name)
+        return stored_onnx(self.table("pretrained_encoders"), name)
+
+    @cached_property
+    def stop_words(self) -> DataFrame:
+        """The words to drop. Spark's own lists stand in if none are located."""
+        return self.table("stop_words") if self._is_given("stop_words") else word_lists.default_stop_words(self.spark)
+
     @cached_property
     def cleaner(self) -> TextCleaner:
-        """The text cleaner. Spark's own stop words stand in if none are located, and a dictionary is optional."""
-        has_stop_words = self._is_given("stop_words")
-        stop_words = self.table("stop_words") if has_stop_words else word_lists.default_stop_words(self.spark)
+        """The text cleaner, for which a dictionary is optional."""
         if self._is_given("word_parses"):
-            return TextCleaner(stop_words, self.table("word_parses"))
+            return TextCleaner(self.stop_words, self.table("word_parses"))
         logger.warning("No dictionary is given, so words are not reduced to their lemmas")
-        return TextCleaner(stop_words)
+        return TextCleaner(self.stop_words)
 
     @cached_property
     def tokenizer(self) -> SubwordTokenizer:
@@ -99,6 +128,9 @@ class Catalog:
             return self.spark.read.parquet(path)
         # Jobs pass over the listings several times, so CSV is parsed once and stored in columns.
         header = csv_files.read_header(self.spark, path)
-        types = {name: LISTING_TYPES.get(name, "string") for name in map(csv_files.snake_case, header)}
+        names = [csv_files.snake_case(name) for name in header]
         records = csv_files.records_from_folder(self.spark, path, header)
-        return materialize(typed_or_fail(records, types), "listings")
+        types = LISTING_TYPES
+        if not set(names) <= set(types):
+            types = dict(infer_types(records, names).select("column_name", "inferred_type").collect()) | types
+        return materialize(typed_or_fail(records, {name: types[name] for name in names}), "listings")

@@ -1,9 +1,9 @@
-"""Building the morphological dictionary with a caller's analyser, which sees each distinct word only once."""
+"""Building the morphological dictionary, with suffix rules or a caller's analyser, from each distinct word once."""
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fakesift.functions.text import listing_words
@@ -14,18 +14,50 @@ from fakesift.plans.catalog import Catalog
 Analyser = Callable[[str], Iterable[str]]
 
 
-def build_word_parses(catalog: Catalog, make_analyser: Callable[[], Analyser]) -> DataFrame:
-    """A ``word_parses`` table that covers every word of the labelled and the unlabelled listings.
+def build_word_parses(catalog: Catalog, make_analyser: Callable[[], Analyser] | None = None) -> DataFrame:
+    """A ``word_parses`` table that covers every word of the labelled and the unlabelled listings but the stop words.
 
-    ``make_analyser`` is called once per task, so it may load a large model.
+    ``make_analyser`` is called once per task, so it may load a large model; without it, the catalog's
+    ``suffix_rules`` are applied. A word that gets no lemma stands for itself, with ``by_rule`` false.
     """
+    train, test = (spread(catalog.listings(side)).select(F.explode(listing_words())) for side in ("train", "test"))
+    tokens = train.union(test).toDF("token").distinct()
+    tokens = tokens.join(catalog.stop_words.selectExpr("word AS token"), "token", "left_anti")
+    if make_analyser:
+        parses = _analysed(tokens, make_analyser)
+    else:
+        parses = apply_suffix_rules(tokens, catalog.table("suffix_rules"))
+    return parses.selectExpr(
+        "token", "nvl(parse_rank, 0) AS parse_rank", "nvl(lemma, token) AS lemma", "lemma IS NOT NULL AS by_rule"
+    )
+
+
+def apply_suffix_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``token`` with its distinct ``lemma`` values by ``parse_rank``, or with a null one if no rule fits.
 
+    A rule puts its ``replacement`` in the place of an ``ending`` that at least ``min_stem`` characters precede. Longer
+    endings come first, then the higher ``frequency``, then the lemma. Each word meets only the rules for its endings.
+    """
+    longest = rules.agg(F.max(F.length("ending"))).first()[0] or 1
+    endings = f"transform(sequence(1, least(length(token), {longest})), n -> right(token, n))"
+    stem = "left(token, length(token) - length(ending))"
+    preference = "(-length(ending), frequency IS NULL, ~frequency)"
+    lemmas = (
+        tokens.withColumn("ending", F.explode(F.expr(endings)))
+        .join(rules, "ending", "left")
+        .groupBy("token", F.expr(f"if(length({stem}) >= min_stem, {stem} || replacement, NULL) AS lemma"))
+        .agg(F.expr(f"min({preference}) AS preference"))
+    )
+    rank = F.row_number().over(Window.partitionBy("token").orderBy(F.isnull("lemma"), "preference", "lemma")) - 1
+    return lemmas.withColumn("parse_rank", rank).where("lemma IS NOT NULL OR parse_rank = 0").drop("preference")
+
+
+def _analysed(tokens: DataFrame, make_analyser: Callable[[], Analyser]) -> DataFrame:
     @F.arrow_udf("array<string>")
     def base_forms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         analyse = make_analyser()
         for words in batches:
             yield pa.array([list(analyse(word)) for word in words.to_pylist()], pa.list_(pa.string()))
 
-    train, test = (spread(catalog.listings(side)).select(F.explode(listing_words())) for side in ("train", "test"))
-    tokens = train.union(test).toDF("token").distinct()
-    return tokens.select("token", F.posexplode(base_forms("token")).alias("parse_rank", "lemma"))
+    lemmas = F.array_distinct(base_forms("token"))
+    return tokens.select("token", F.posexplode_outer(lemmas).alias("parse_rank", "lemma"))

@@ -1,25 +1,87 @@
-"""Encoding listing texts and photos with a caller's pretrained networks, exported to ONNX."""
+"""Encoding listing texts and photos with pretrained networks, and keeping a store of those embeddings current.
+
+An encoder is named by its ONNX file or by its row in the catalog's ``pretrained_encoders``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fakesift.models.pretrained import first_token_state, load_onnx, pooled_image_features
+from fakesift.models.pretrained import first_token_state, pooled_image_features
 from fakesift.operators.partitioning import spread
 from fakesift.operators.photos import describe_photos
+from fakesift.operators.versions import newest_versions
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.samples import with_model_text
+from fakesift.sources.scratch import materialize, store_table
+
+_STORED = ("id", "item_id", "image_ok", "text_embedding", "image_embedding", "text_refreshed", "image_refreshed")
+# What the store remembers of each row's origin, so that a refresh can tell what has changed.
+PROVENANCE = ("tokens_digest", "updated_at", "update_id")
 
 
-def embed_texts(catalog: Catalog, model_path: str, side: str = "train") -> DataFrame:
+def embed_texts(catalog: Catalog, encoder: str = "text", side: str = "train") -> DataFrame:
     """``id`` and ``embedding``: the transformer's first-token state for each listing's cleaned, tokenized text."""
-    model = load_onnx(catalog.spark, model_path)
-    tokenizer = catalog.tokenizer
-    state = first_token_state(model, tokenizer.unpadded_ids(F.col("model_text")), tokenizer.padding_id)
-    return with_model_text(spread(catalog.listings(side)), catalog.cleaner).select("id", state.alias("embedding"))
+    state = first_token_state(catalog.encoder(encoder), F.col("token_ids"), catalog.tokenizer.padding_id)
+    return _tokenized(catalog, catalog.listings(side)).select("id", state.alias("embedding"))
 
 
-def embed_photos(catalog: Catalog, model_path: str, side: str = "train") -> DataFrame:
+def embed_photos(catalog: Catalog, encoder: str = "image", side: str = "train") -> DataFrame:
     """``id``, ``image_ok`` and ``embedding``: the network's pooled output, computed once per photo file."""
-    description = pooled_image_features(load_onnx(catalog.spark, model_path))
+    description = pooled_image_features(catalog.encoder(encoder))
     described = describe_photos(catalog.listings(side).select("id", "item_id"), catalog.photos(side), description)
     return described.selectExpr("id", "image_ok", "image_vector AS embedding")
+
+
+class EmbeddingStore:
+    """Both embeddings of the current version of every unlabelled listing. Fails at once if an encoder is absent."""
+
+    def __init__(self, catalog: Catalog, text_encoder: str = "text", image_encoder: str = "image"):
+        self._catalog = catalog
+        self._text = first_token_state(catalog.encoder(text_encoder), F.col("token_ids"), catalog.tokenizer.padding_id)
+        self._photo = pooled_image_features(catalog.encoder(image_encoder))
+
+    def build(self, listings: DataFrame, path: str) -> DataFrame:
+        """Encode all ``listings``, which count as older than any update, and replace ``path`` with the store."""
+        unversioned = listings.selectExpr("*", "timestamp(NULL) AS updated_at", "bigint(NULL) AS update_id")
+        inputs = materialize(self._inputs(unversioned), "inputs")
+        rows = inputs.selectExpr("*", "true AS text_refreshed", "true AS image_refreshed")
+        encoded = self._with_photos(rows).withColumn("text_embedding", self._text)
+        return store_table(encoded.select(*_STORED, *PROVENANCE), path)
+
+    def refresh(self, earlier_path: str, updates: DataFrame, path: str) -> DataFrame:
+        """Replace ``path`` with the store at ``earlier_path`` after ``updates``, which may be late or repeated.
+
+        A text is encoded again only if its token ids have changed, and a photo only if the product has.
+        """
+        stored = self._catalog.spark.read.parquet(earlier_path)
+        before = stored.select("id", F.struct("item_id", *PROVENANCE).alias("old"))
+        edits = self._inputs(materialize(newest_versions(updates), "edits")).join(before, "id", "left")
+        is_newer = "old IS NULL OR (updated_at, update_id) > (old.updated_at, old.update_id)"
+        changes = edits.where(is_newer).selectExpr(
+            "* EXCEPT (old)",
+            "NOT tokens_digest <=> old.tokens_digest AS text_refreshed",
+            "NOT item_id <=> old.item_id AS image_refreshed",
+        )
+        changes = materialize(changes, "changes")
+        texts = spread(changes.where("text_refreshed")).select("id", self._text.alias("text_embedding"))
+        items = changes.where("image_refreshed").select("id", "item_id")
+        fresh = changes.join(texts, "id", "left").join(self._with_photos(items).drop("item_id"), "id", "left")
+
+        untouched = stored.withColumns(dict.fromkeys(["text_refreshed", "image_refreshed"], F.lit(False)))
+        both = untouched.alias("old").join(fresh.alias("new"), "id", "full")
+        newest = [f"coalesce(new.{name}, old.{name}) AS {name}" for name in (*_STORED[1:], *PROVENANCE)]
+        return store_table(both.selectExpr("id", *newest), path)
+
+    def _inputs(self, versions: DataFrame) -> DataFrame:
+        digest = F.unhex(F.sha2(F.array_join("token_ids", ","), 256))
+        tokenized = _tokenized(self._catalog, versions).withColumn("tokens_digest", digest)
+        return tokenized.select("id", "item_id", "token_ids", *PROVENANCE)
+
+    def _with_photos(self, rows: DataFrame) -> DataFrame:
+        described = describe_photos(rows, self._catalog.photos("test"), self._photo)
+        return described.withColumnRenamed("image_vector", "image_embedding")
+
+
+def _tokenized(catalog: Catalog, listings: DataFrame) -> DataFrame:
+    with_text = with_model_text(spread(listings), catalog.cleaner)
+    return with_text.withColumn("token_ids", catalog.tokenizer.unpadded_ids(F.col("model_text")))

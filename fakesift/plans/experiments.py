@@ -3,14 +3,13 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.functions import logits
-from fakesift.models.bag_of_words import fit_text_model, listing_terms, text_probabilities
-from fakesift.models.checkpoints import RunFolder
-from fakesift.models.config import TrainingConfig
+from fakesift.models.bag_of_words import TextModel, listing_terms
+from fakesift.models.checkpoints import Checkpoint, RunFolder
+from fakesift.models.config import DEFAULT_CONFIG, TrainingConfig
 from fakesift.models.linear import LinearModel, fit_logistic
 from fakesift.models.neural import NetworkTrainer
 from fakesift.operators.partitioning import spread
@@ -18,7 +17,7 @@ from fakesift.operators.ranking import ranking_scores
 from fakesift.operators.splitting import IS_TRAIN, IS_VALID, StratifiedSplit
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.fusion import FeatureFusion
-from fakesift.plans.preprocessing import Preprocessor, features_of, labelled_features
+from fakesift.plans.preprocessing import Preprocessor, features_of, labelled_features, tabular_features_of
 from fakesift.plans.scoring import Scorer
 from fakesift.plans.training import split_examples
 from fakesift.schema import LABEL
@@ -30,22 +29,22 @@ logger = logging.getLogger(__name__)
 
 PENALTY = 0.001
 PENALTIES = (0.000001, 0.0001, 0.01, 1.0)
-TABULAR_NETWORK = TrainingConfig(
-    modalities=("tabular",), branch_units=(), head_units=(128, 64), dropout=0.2, epochs=6, monitor="off"
-)
+# The baseline's probabilities are meant to be those of the exact minimum, so it is fitted as far as doubles go.
+EXACT_TOLERANCE = 1e-15
+TABULAR_NETWORK = TrainingConfig(modalities=("tabular",), hidden_units=(128, 64), epochs=1, steps_per_epoch=40)
 
 
 def logistic_baseline(catalog: Catalog, folder: str, penalty: float = PENALTY) -> DataFrame:
     """Fit and save a linear model of the tabular features, and give each unlabelled listing its ``probability``."""
     spark = catalog.spark
-    fusion = FeatureFusion(catalog, TrainingConfig(modalities=("tabular",)))
+    fusion = _fusion(catalog, TrainingConfig(modalities=("tabular",)))
     state = f"{folder}/preprocessor"
     model_path = f"{folder}/model.json"
     examples = fusion.transform(labelled_features(catalog, state), catalog.photos("train"), LABEL)
     if examples.agg(F.expr(f"max({LABEL}) - min({LABEL})")).first()[0] != 1:
         logger.warning("Training lacks one of the two labels, so there is no model to score with")
         return small_frame(spark, [], "id bigint, probability double")
-    (model,) = fit_logistic(examples, fusion.width, [(range(fusion.width), penalty)])
+    (model,) = fit_logistic(examples, fusion.width, [(range(fusion.width), penalty)], EXACT_TOLERANCE)
     model.save(spark, model_path)
 
     features = features_of(catalog, "test", Preprocessor.load(spark, state))
@@ -57,13 +56,13 @@ def logistic_baseline(catalog: Catalog, folder: str, penalty: float = PENALTY) -
 def tabular_network(catalog: Catalog, folder: str, config: TrainingConfig = TABULAR_NETWORK) -> DataFrame:
     """Train a network for a fixed number of epochs, never looking at the held-out listings, and score those."""
     run = RunFolder(catalog.spark, folder)
-    fusion = FeatureFusion(catalog, config)
+    fusion = _fusion(catalog, config)
     examples = split_examples(catalog, run, fusion)
-    with NetworkTrainer(fusion.network(), examples, fusion.inputs, config) as trainer:
-        checkpoint = trainer.untrained()
-        for epoch in range(1, config.epochs + 1):
-            checkpoint = trainer.train_epoch(checkpoint, epoch)
-    storage.write_bytes(catalog.spark, run.best, checkpoint.to_bytes())
+    weights = None
+    with NetworkTrainer(examples.where(IS_TRAIN), fusion.width, config) as trainer:
+        for _ in range(config.epochs):
+            weights = trainer.train_epoch(weights).weights.toArray()
+    storage.write_bytes(catalog.spark, run.best, Checkpoint(fusion.config, weights).to_bytes())
     scored = Scorer.from_run(catalog, folder).verdicts(examples.where(IS_VALID), "id", LABEL)
     return scored.select("id", LABEL, "probability")
 
@@ -74,14 +73,13 @@ def text_baseline(catalog: Catalog, folder: str) -> DataFrame:
     texts = {"name_clean": "name_rus", "description_clean": "description"}
     cleaned = catalog.cleaner.clean(StratifiedSplit.fit(listings).transform(spread(listings)), texts)
     examples = materialize(cleaned.select("id", LABEL, "split", listing_terms().alias("terms")), "examples")
-    fit_text_model(examples.where(IS_TRAIN)).save(f"{folder}/model")
-    scored = text_probabilities(PipelineModel.load(f"{folder}/model"), examples.where(IS_VALID))
+    scored = TextModel.fit(examples.where(IS_TRAIN), f"{folder}/model").probabilities(examples.where(IS_VALID))
     return scored.select("id", LABEL, "probability")
 
 
 def compare_modalities(catalog: Catalog, folder: str, penalty: float = PENALTY) -> DataFrame:
     """Held-out probabilities of a linear model per modality and of one on all. Loss and ROC area are reported."""
-    fusion = FeatureFusion(catalog)
+    fusion = _fusion(catalog)
     examples = split_examples(catalog, RunFolder(catalog.spark, folder), fusion)
     inputs = {**fusion.positions, "fused": range(fusion.width)}
     models = fit_logistic(examples.where(IS_TRAIN), fusion.width, [(used, penalty) for used in inputs.values()])
@@ -99,7 +97,7 @@ def sweep_penalties(catalog: Catalog, folder: str, penalties: Sequence[float] =
     """Held-out logits of a fused linear model per penalty. The one with the lowest validation loss is saved."""
     spark = catalog.spark
     run = RunFolder(catalog.spark, folder)
-    fusion = FeatureFusion(catalog)
+    fusion = _fusion(catalog)
     examples = split_examples(catalog, run, fusion)
     fitted = fit_logistic(examples.where(IS_TRAIN), fusion.width, [(range(fusion.width), value) for value in penalties])
     models = {float(model.penalty): model for model in fitted}
@@ -108,12 +106,16 @@ def sweep_penalties(catalog: Catalog, folder: str, penalties: Sequence[float] =
     losses = _mean_losses(scored, "penalty")
     best = min(losses, key=lambda penalty: (losses[penalty], -penalty))
     models[best].save(spark, f"{folder}/model.json")
-    split = {name: getattr(fusion.config, name) for name in ("seed", "valid_share", "modalities")}
+    split = {name: getattr(fusion.config, name) for name in ("seed", "valid_share", "modalities", "tabular")}
     storage.write_json(spark, run.config, {**split, "penalty": best, "valid_loss": losses[best]})
     loss_of = F.create_map(*[F.lit(number) for pair in losses.items() for number in pair])
     return scored.withColumns({"valid_loss": loss_of[F.col("penalty")], "is_best": F.col("penalty") == best})
 
 
+def _fusion(catalog: Catalog, config: TrainingConfig = DEFAULT_CONFIG) -> FeatureFusion:
+    return FeatureFusion(catalog, config.resolved(tabular_features_of(catalog)))
+
+
 def _held_out_logits(examples: DataFrame, name: str, models: dict) -> DataFrame:
     outputs = [F.struct(F.lit(key).alias(name), model.logit().alias("logit")) for key, model in models.items()]
     scored = examples.where(IS_VALID).select("id", LABEL, F.inline(F.array(*outputs)))

@@ -2,41 +2,30 @@
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fakesift.kernels.encoders import EncoderNetwork
-from fakesift.kernels.network import Network
-from fakesift.kernels.tensors import TensorSpec
 from fakesift.models import pretrained
 from fakesift.models.config import DEFAULT_CONFIG, TrainingConfig
 from fakesift.operators import photos
 from fakesift.operators.features import pack_columns
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.preprocessing import TABULAR_FEATURES
-from fakesift.plans.samples import DEFAULT_ROLES
-
-# The side of the patches that the trainable image encoder reads, one per grid cell.
-PATCH_SIDE = 8
-THUMBNAIL_SIDE = photos.GRID_CELLS * PATCH_SIDE
 
 
 class FeatureFusion:
-    """Fuses the configured modalities with frozen encoders.
+    """Fuses the configured modalities and columns; without a list of tabular columns, the usual features.
 
-    Unless the configuration names pretrained ones, a text is its mean token embedding and a photo its grid means.
+    Unless the configuration names pretrained encoders, a text is its mean token embedding and a photo its grid means.
     ``positions`` tells where each modality lies among the ``width`` values.
     """
 
-    inputs = ("features",)
-
     def __init__(self, catalog: Catalog, config: TrainingConfig = DEFAULT_CONFIG):
-        self.config = config
+        self.config = config = config.resolved(TABULAR_FEATURES)
         self.positions: dict[str, range] = {}
         self.width = 0
         if "tabular" in config.modalities:
-            self._reserve("tabular", len(TABULAR_FEATURES))
+            self._reserve("tabular", len(config.tabular))
         if "text" in config.modalities:
             text_width, self._encode_text = _text_encoder(catalog, config.text_encoder)
             self._reserve("text", text_width)
@@ -44,72 +33,36 @@ class FeatureFusion:
             self._image_encoder = _image_encoder(catalog, config.image_encoder)
             self._reserve("image", len(self._image_encoder.of_black[0]["image_vector"]))
 
-    def transform(self, features: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
-        """The ``keep`` columns of a feature table and its fused ``features``, in which nothing is missing."""
+    def transform(self, features: DataFrame, files: DataFrame, *keep: str, items: DataFrame | None = None) -> DataFrame:
+        """The ``keep`` columns of a feature table and its fused ``features``, in which nothing is missing.
+
+        Unless the feature table is a stored one, give the ``items`` that :func:`describe_photos` asks for.
+        """
         vectors = []
         if "tabular" in self.positions:
-            vectors.append(_tabular_vector(features).alias("tabular_vector"))
+            vectors.append(pack_columns(features, self.config.tabular, "double", 0.0).alias("tabular_vector"))
         if "text" in self.positions:
-            vectors.append(self._encode_text(DEFAULT_ROLES.text()).alias("text_vector"))
+            vectors.append(self._encode_text(self.config.roles.text()).alias("text_vector"))
         rows = features.select(*dict.fromkeys(["id", "item_id", *keep]), *vectors)
         if "image" in self.positions:
-            rows = photos.describe_photos(rows, files, self._image_encoder)
+            rows = photos.describe_photos(rows, files, self._image_encoder, items)
         return rows.select(*keep, F.concat(*[f"{modality}_vector" for modality in self.positions]).alias("features"))
 
-    def network(self) -> Network:
-        """The configured network for the rows of :meth:`transform`."""
-        n_tabular = len(self.positions.get("tabular", ()))
-        config = self.config
-        return Network(self.width, n_tabular, config.branch_units, config.head_units, config.dropout)
-
     def _reserve(self, modality: str, width: int) -> None:
         self.positions[modality] = range(self.width, self.width + width)
         self.width += width
 
 
-class TrainableFusion(FeatureFusion):
-    """Leaves texts as token ids and photos as thumbnails, for a network that trains its own encoders."""
-
-    inputs = ("tabular", "token_ids", "thumbnail")
-
-    def __init__(self, catalog: Catalog, config: TrainingConfig):
-        super().__init__(catalog, config)
-        self._tokenizer = catalog.tokenizer
-
-    def transform(self, features: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
-        """The ``keep`` columns of a feature table and the network's raw ``inputs``."""
-        raw = {"tabular": _tabular_vector(features), "token_ids": self._tokenizer.unpadded_ids(DEFAULT_ROLES.text())}
-        described = photos.describe_photos(features.withColumns(raw), files, photos.thumbnails(THUMBNAIL_SIDE))
-        return described.select(*keep, *self.inputs)
-
-    def network(self) -> EncoderNetwork:
-        """Each image filter starts as one channel's patch mean, so that training begins from the frozen encoders."""
-        filters = np.multiply.outer(np.eye(3), np.full((PATCH_SIDE, PATCH_SIDE), PATCH_SIDE**-2))
-        spec = TensorSpec(THUMBNAIL_SIDE, photos.CHANNEL_MEANS, photos.CHANNEL_DEVIATIONS)
-        return EncoderNetwork(super().network(), self._tokenizer.token_ids, self._tokenizer.embeddings, spec, filters)
-
-
-def fusion_for(catalog: Catalog, config: TrainingConfig) -> FeatureFusion:
-    """The kind of fusion that ``config`` asks for."""
-    return TrainableFusion(catalog, config) if config.tune_encoders else FeatureFusion(catalog, config)
-
-
-def _tabular_vector(features: DataFrame) -> Column:
-    return pack_columns(features, TABULAR_FEATURES, "double", 0.0)
-
-
-def _text_encoder(catalog: Catalog, model_path: str) -> tuple[int, Callable[[Column], Column]]:
+def _text_encoder(catalog: Catalog, encoder: str) -> tuple[int, Callable[[Column], Column]]:
     """The width of a text's vector, and the function that gives it."""
     tokenizer = catalog.tokenizer
-    if not model_path:
+    if not encoder:
         return tokenizer.embeddings.shape[1], lambda text: tokenizer.mean_embedding(text)["text_vector"]
-    model = pretrained.load_onnx(catalog.spark, model_path)
+    model = catalog.encoder(encoder)
     padding_id = tokenizer.padding_id
     width = pretrained.state_width(model, padding_id)
     return width, lambda text: pretrained.first_token_state(model, tokenizer.unpadded_ids(text), padding_id)
 
 
-def _image_encoder(catalog: Catalog, model_path: str) -> photos.PhotoDescription:
-    if not model_path:
-        return photos.grid_features()
-    return pretrained.pooled_image_features(pretrained.load_onnx(catalog.spark, model_path))
+def _image_encoder(catalog: Catalog, encoder: str) -> photos.PhotoDescription:
+    return pretrained.pooled_image_features(catalog.encoder(encoder)) if encoder else photos.grid_features()

@@ -7,19 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fakesift.operators.cleaning import TextCleaner
 from fakesift.operators.encoding import ENCODED_COLUMNS, TargetEncoder
-from fakesift.operators.features import DERIVED_FEATURES, MEDIANS_SCHEMA, category_medians, derive_features
+from fakesift.operators.features import (
+    DERIVED_FEATURES,
+    MEDIANS_SCHEMA,
+    NEEDED_MEASURES,
+    category_medians,
+    derive_features,
+    with_price_ratio,
+)
 from fakesift.operators.narrowing import StoragePlan
-from fakesift.operators.partitioning import spread
 from fakesift.operators.photo_files import keep_photographed
+from fakesift.operators.roles import ColumnRoles, feature_columns
 from fakesift.operators.scaling import Scaler, scaled_name
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.ingestion import ingest_exports
-from fakesift.schema import CATEGORY, LABEL, LISTING_TYPES, MEASURES, PRICE, UNLABELLED_TYPES, require_columns
-from fakesift.sources.csv_files import write_csv
+from fakesift.schema import CATEGORY, IDS, LABEL, MEASURES, PRICE, TEXTS, ddl, measure_columns, quoted, require_columns
+from fakesift.sources.csv_files import read_csv, read_header, write_csv
 from fakesift.sources.scratch import cached, materialize, store_table
 
 logger = logging.getLogger(__name__)
 
+# The features of listings that have just the usual measures.
 NUMERIC_FEATURES = (*MEASURES, *DERIVED_FEATURES)
 TABULAR_FEATURES = (*map(scaled_name, NUMERIC_FEATURES), *ENCODED_COLUMNS)
 _PASSED_THROUGH = ("id", "name_rus", "item_id", LABEL, "description")
@@ -46,21 +54,32 @@ class KeyStatistics:
 
     def transform(self, listings: DataFrame, cleaner: TextCleaner, medians: DataFrame | None = None) -> DataFrame:
         """Raw ``listings`` filled and cleaned, with their derived features and encodings; nothing is scaled."""
-        return self.encoder.transform(derive_features(listings, cleaner, self.medians if medians is None else medians))
+        priced = with_price_ratio(listings, self.medians if medians is None else medians, self.encoder)
+        return derive_features(priced, cleaner)
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Everything that training fixes for all later listings."""
+    """Everything that training fixes for all later listings.
+
+    That includes which columns are features: every measure that the training table has, and the derived ones.
+    """
 
     statistics: KeyStatistics
     scaler: Scaler
 
+    @property
+    def tabular_features(self) -> tuple[str, ...]:
+        """The scaled and encoded columns that :meth:`transform` adds."""
+        return (*map(scaled_name, self.scaler.moments), *ENCODED_COLUMNS)
+
     @classmethod
     def fit(cls, labelled: DataFrame, cleaner: TextCleaner, path: str) -> "Preprocessor":
         """Fit on raw labelled listings, save to ``path``, and return what was saved."""
-        derived = derive_features(labelled, cleaner, _fit_on_key_columns(labelled, path).medians)
-        Scaler.fit(derived, NUMERIC_FEATURES).save(labelled.sparkSession, path)
+        statistics = _fit_on_key_columns(labelled, path)
+        priced = with_price_ratio(labelled, statistics.medians, counts=statistics.encoder.key_counts("category"))
+        derived = derive_features(priced, cleaner)
+        Scaler.fit(derived, _numeric_features(labelled)).save(labelled.sparkSession, path)
         return cls.load(labelled.sparkSession, path)
 
     @staticmethod
@@ -71,7 +90,7 @@ class Preprocessor:
         """
         statistics = _fit_on_key_columns(labelled, path, training_rows)
         unscaled = materialize(statistics.transform(labelled, cleaner), "unscaled")
-        scaler = Scaler.fit(unscaled.where(training_rows), NUMERIC_FEATURES)
+        scaler = Scaler.fit(unscaled.where(training_rows), _numeric_features(labelled))
         scaler.save(labelled.sparkSession, path)
         return scaler.transform(unscaled)
 
@@ -88,8 +107,9 @@ class Preprocessor:
 def photographed(catalog: Catalog, side: str) -> DataFrame:
     """The catalog's ``train`` or ``test`` listings that have a file in the matching photo folder."""
     listings = catalog.listings(side)
-    require_columns(listings, LISTING_TYPES if side == "train" else UNLABELLED_TYPES, f"{side}_listings")
-    return keep_photographed(spread(listings), catalog.photos(side))
+    needed = [*IDS, *TEXTS, *NEEDED_MEASURES]
+    require_columns(listings, [*needed, LABEL] if side == "train" else needed, f"{side}_listings")
+    return keep_photographed(listings, catalog.photos(side), balance=True)
 
 
 def with_own_medians(catalog: Catalog, side: str) -> tuple[DataFrame, DataFrame]:
@@ -105,7 +125,7 @@ def with_own_medians(catalog: Catalog, side: str) -> tuple[DataFrame, DataFrame]
 def derived_features_of(catalog: Catalog, side: str) -> DataFrame:
     """The :func:`photographed` listings with every feature that needs no fitted state."""
     listings, medians = with_own_medians(catalog, side)
-    return derive_features(listings, catalog.cleaner, medians)
+    return derive_features(with_price_ratio(listings, medians), catalog.cleaner)
 
 
 def features_of(catalog: Catalog, side: str, preprocessor: Preprocessor) -> DataFrame:
@@ -114,6 +134,21 @@ def features_of(catalog: Catalog, side: str, preprocessor: Preprocessor) -> Data
     return preprocessor.transform(listings, catalog.cleaner, medians)
 
 
+def tabular_features_of(catalog: Catalog) -> tuple[str, ...]:
+    """The scaled and encoded columns that a preprocessor fitted on the catalog's labelled listings will add."""
+    return (*map(scaled_name, _numeric_features(catalog.listings("train"))), *ENCODED_COLUMNS)
+
+
+def read_feature_table(spark: SparkSession, path: str, roles: ColumnRoles) -> DataFrame:
+    """The CSV that preprocessing wrote to ``path``, with the columns that ``roles`` name and all features typed."""
+    header = read_header(spark, path)
+    numbers = feature_columns(header) + list(roles.tabular or ())
+    types = dict.fromkeys(numbers, "double") | {roles.key: "bigint", roles.item: "bigint", roles.label: "int"}
+    table = read_csv(spark, path, ddl({name: types.get(name, "string") for name in header}))
+    roles.check(table)
+    return table
+
+
 def fit_preprocessor(catalog: Catalog, state: str) -> Preprocessor:
     """Fit and save the preprocessor alone, for jobs that need no training features."""
     return Preprocessor.fit(photographed(catalog, "train"), catalog.cleaner, state)
@@ -155,9 +190,14 @@ def _fit_on_key_columns(labelled: DataFrame, path: str, training_rows: str = "tr
         return KeyStatistics.fit(keys, path, "is_training")
 
 
+def _numeric_features(labelled: DataFrame) -> list[str]:
+    return [*(name for name in measure_columns(labelled) if name not in DERIVED_FEATURES), *DERIVED_FEATURES]
+
+
 def _model_columns(features: DataFrame) -> DataFrame:
     present = set(features.columns)
-    return features.selectExpr(*[name for name in _PASSED_THROUGH if name in present], *TABULAR_FEATURES)
+    passed_through = [name for name in _PASSED_THROUGH if name in present]
+    return features.selectExpr(*passed_through, *map(quoted, feature_columns(features.columns)))
 
 
 def _export(listings: DataFrame, features: DataFrame, output: str, fitted_state: str | None = None) -> DataFrame:

@@ -1,19 +1,22 @@
 """Applying a saved model: verdicts for new listings, metrics for labelled ones."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from fakesift.functions import logits
+from fakesift.models import neural
 from fakesift.models.checkpoints import Checkpoint, RunFolder
+from fakesift.models.config import DEFAULT_CONFIG
 from fakesift.models.head import StoredHead
-from fakesift.models.neural import network_logit
 from fakesift.operators.metrics import classification_scores, row_weighted_means
-from fakesift.operators.photo_files import keep_photographed, photos_of
+from fakesift.operators.photo_files import item_counts, keep_photographed, photos_of
 from fakesift.operators.splitting import BATCH_SIZE, ordered_batches
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.fusion import FeatureFusion, fusion_for
+from fakesift.plans.fusion import FeatureFusion
 from fakesift.plans.preprocessing import Preprocessor, features_of
 from fakesift.schema import LABEL, ddl
 from fakesift.sources.frames import small_frame
@@ -28,43 +31,47 @@ class Scorer:
 
     preprocessor: Preprocessor
     fusion: FeatureFusion
-    logit: Column
+    with_logits: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def from_head(cls, catalog: Catalog, state: str) -> "Scorer":
         """The preprocessor saved at ``state`` with the catalog's ``head_weights``, which were trained elsewhere."""
         preprocessor = Preprocessor.load(catalog.spark, state)
-        fusion = FeatureFusion(catalog)
+        fusion = FeatureFusion(catalog, DEFAULT_CONFIG.resolved(preprocessor.tabular_features))
         head = StoredHead(catalog.table("head_weights"))
         head.check_width(fusion.width)
-        return cls(preprocessor, fusion, head.logit())
+        return cls(preprocessor, fusion, lambda fused: fused.withColumn("logit", head.logit()))
 
     @classmethod
-    def from_run(cls, catalog: Catalog, folder: str, checkpoint_path: str | None = None) -> "Scorer":
-        """The preprocessor of the training run in ``folder`` with one of its checkpoints, by default the best."""
+    def from_run(
+        cls, catalog: Catalog, folder: str, checkpoint_path: str | None = None, state: str | None = None
+    ) -> "Scorer":
+        """One of the checkpoints of the training run in ``folder``, by default the best, with the run's preprocessor.
+
+        A run that read a saved feature table has none of its own, and needs the ``state`` that made the table.
+        """
         run = RunFolder(catalog.spark, folder)
         checkpoint = Checkpoint.load(catalog.spark, checkpoint_path or run.best)
-        fusion = fusion_for(catalog, checkpoint.config)
-        network = fusion.network()
-        if len(checkpoint.weights) != network.n_weights:
-            raise ValueError("the checkpoint was trained on inputs of another width")
-        logit = network_logit(network, checkpoint.weights, fusion.inputs)
-        return cls(Preprocessor.load(catalog.spark, run.preprocessor), fusion, logit)
+        fusion = FeatureFusion(catalog, checkpoint.config)
+        network = neural.network_with(catalog.spark, fusion.width, checkpoint.config.hidden_units, checkpoint.weights)
+        preprocessor = Preprocessor.load(catalog.spark, state or run.preprocessor)
+        return cls(preprocessor, fusion, partial(neural.with_logits, network))
 
-    def score(self, features: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
-        """:meth:`verdicts` for the preprocessor's ``features`` and the photo ``files``."""
-        return self.verdicts(self.fusion.transform(features, files, *keep), *keep)
+    def score(self, features: DataFrame, files: DataFrame, *keep: str, items: DataFrame | None = None) -> DataFrame:
+        """:meth:`verdicts` for what :meth:`FeatureFusion.transform` makes of the same arguments."""
+        return self.verdicts(self.fusion.transform(features, files, *keep, items=items), *keep)
 
     def verdicts(self, fused: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns of fused rows with their ``logit``, ``probability`` and ``is_counterfeit``."""
-        scored = fused.select(*keep, self.logit.alias("logit"))
+        scored = self.with_logits(fused).select(*keep, "logit")
         return scored.withColumns({"probability": logits.probability(), "is_counterfeit": logits.threshold_class()})
 
 
 def score_unlabelled(catalog: Catalog, scorer: Scorer) -> DataFrame:
     """A verdict for every unlabelled listing that has a photo file, with its product, seller and category."""
     features = features_of(catalog, "test", scorer.preprocessor)
-    return scorer.score(features, catalog.photos("test"), "id", "item_id", "seller_id", "category")
+    items = item_counts(catalog.listings("test"))
+    return scorer.score(features, catalog.photos("test"), "id", "item_id", "seller_id", "category", items=items)
 
 
 def evaluate_labelled(
@@ -75,7 +82,8 @@ def evaluate_labelled(
     A caller who already has their ``features`` can pass them in.
     """
     features = features_of(catalog, "train", scorer.preprocessor) if features is None else features
-    scored = scorer.score(features, catalog.photos("train"), "id", LABEL).select("id", LABEL, "logit")
+    items = item_counts(catalog.listings("train"))
+    scored = scorer.score(features, catalog.photos("train"), "id", LABEL, items=items).select("id", LABEL, "logit")
     batches = classification_scores(ordered_batches(materialize(scored, "scored"), batch_size), ["batch_no"])
     return _logged(row_weighted_means(batches, ["rule"]))
 
@@ -87,7 +95,8 @@ def evaluate_new_listings(catalog: Catalog, scorer: Scorer, labelled: DataFrame)
     """
     files = catalog.photos("train")
     features = scorer.preprocessor.transform(keep_photographed(labelled, files), catalog.cleaner)
-    return _logged(classification_scores(scorer.score(features, photos_of(labelled, files), LABEL), []))
+    scored = scorer.score(features, photos_of(labelled, files), LABEL, items=item_counts(labelled))
+    return _logged(classification_scores(scored, []))
 
 
 def _logged(metrics_by_rule: DataFrame) -> DataFrame:

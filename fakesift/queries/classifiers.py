@@ -1,20 +1,32 @@
 """Queries that train classifiers or score listings with one."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fakesift.models.checkpoints import RunFolder
 from fakesift.models.config import TrainingConfig
 from fakesift.operators.ranking import most_suspicious
+from fakesift.operators.splitting import IS_VALID
 from fakesift.plans import experiments, scoring, training
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.ingestion import ingest_exports
-from fakesift.plans.preprocessing import fit_preprocessor, labelled_features
+from fakesift.plans.preprocessing import fit_preprocessor, labelled_features, preprocess_labelled
 from fakesift.plans.scoring import Scorer
+from fakesift.schema import LABEL
 from fakesift.sources.frames import small_frame
 from fakesift.sources.scratch import scratch_folder
 
 QUEUE_LENGTH = 20
-FINE_TUNING = TrainingConfig(tune_encoders=True, epochs=3)
+WITH_PRETRAINED_ENCODERS = TrainingConfig(text_encoder="text", image_encoder="image")
+COLUMN_CHOICES = {
+    "full": TrainingConfig(),
+    "short": TrainingConfig(
+        tabular=("seller_te", "price_vs_cat_median_scaled", "item_time_alive_scaled", "has_fake_returns_scaled"),
+        texts=("name_rus",),
+    ),
+}
 
 
 def score_test_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +80,30 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_then_score(Catalog(spark, data_dir), folder, f"{folder}/verdicts")
 
 
-def finetune_multimodal_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The epoch metrics of a run that trains the text and image encoders along with the classifier."""
-    finished = training.train(Catalog(spark, data_dir), scratch_folder(spark, "run"), FINE_TUNING)
+def train_with_pretrained_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The epoch metrics of a classifier that reads the pretrained networks' embeddings of texts and photos."""
+    finished = training.train(Catalog(spark, data_dir), scratch_folder(spark, "run"), WITH_PRETRAINED_ENCODERS)
     return training.epoch_report(spark, finished)
 
 
+def train_from_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out inputs and probabilities of classifiers trained on all and on a few columns of the saved features."""
+    catalog = Catalog(spark, data_dir)
+    folder = scratch_folder(spark, "runs")
+    state, feature_table = f"{folder}/state", f"{folder}/features"
+    preprocess_labelled(catalog, state, feature_table)
+
+    def held_out(name: str) -> DataFrame:
+        run = RunFolder(spark, f"{folder}/{name}")
+        config = training.train(catalog, run.path, COLUMN_CHOICES[name], feature_table=feature_table).config
+        tabular = F.slice("features", 1, len(config.tabular)).cast("array<float>")
+        rows = spark.read.parquet(run.examples).where(IS_VALID).withColumns({"config": F.lit(name), "tabular": tabular})
+        scorer = Scorer.from_run(catalog, run.path, state=state)
+        return scorer.verdicts(rows, "config", "id", LABEL, "tabular").drop("logit", "is_counterfeit")
+
+    return reduce(DataFrame.union, map(held_out, COLUMN_CHOICES))
+
+
 def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabelled listing's chance of counterfeit under a linear model of the tabular features."""
     return experiments.logistic_baseline(Catalog(spark, data_dir), scratch_folder(spark, "logistic"))

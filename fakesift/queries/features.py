@@ -6,12 +6,14 @@ from fakesift.functions import signals
 from fakesift.models.config import DEFAULT_CONFIG
 from fakesift.operators import features
 from fakesift.operators.encoding import ENCODED_COLUMNS, FIELDS, TargetEncoder
+from fakesift.operators.photos import report_failed_photos
+from fakesift.operators.roles import DEFAULT_ROLES
 from fakesift.operators.scaling import Scaler, scaled_name
 from fakesift.operators.splitting import IS_TRAIN, StratifiedSplit, ordered_batches, shuffled_batches
 from fakesift.plans import preprocessing
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.fusion import FeatureFusion
-from fakesift.plans.samples import DEFAULT_ROLES, assemble_samples
+from fakesift.plans.samples import assemble_samples, export_batches
 from fakesift.schema import LABEL
 from fakesift.sources.scratch import scratch_folder
 
@@ -126,10 +128,17 @@ def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled listing's model sample, with channel means shown in place of its image tensor."""
     catalog = Catalog(spark, data_dir)
     table = preprocessing.labelled_features(catalog, scratch_folder(spark, "preprocessor"))
-    samples = assemble_samples(table, catalog.photos("train"), catalog.tokenizer)
+    samples = report_failed_photos(assemble_samples(table, catalog.photos("train"), catalog.tokenizer).drop("image"))
     return samples.select("id", "image_ok", "channel_means", "input_ids", "attention_mask", "tabular", "label")
 
 
+def training_sample_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain validation samples and ten reshuffled, augmented epochs of training samples, summarized, by batch."""
+    catalog = Catalog(spark, data_dir)
+    table = preprocessing.labelled_features(catalog, scratch_folder(spark, "preprocessor"))
+    return export_batches(catalog, table, scratch_folder(spark, "batches"), full_samples=False)
+
+
 def fuse_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled listing's tabular, text and image features as the one vector that a classifier head reads."""
     catalog = Catalog(spark, data_dir)

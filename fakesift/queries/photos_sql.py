@@ -37,6 +37,6 @@ PHOTOGRAPHED_LISTINGS = f"SELECT id, item_id, resolution FROM {photographed('tra
 
 LISTINGS_WITHOUT_A_FILE = f"""
     SELECT id, item_id, seller_id FROM test_listings
-    WHERE item_id::VARCHAR NOT IN (SELECT stem FROM {_files("test")})"""
+    WHERE id NOT IN (SELECT id FROM {photographed("test_listings", "test")})"""
 
 PHOTO_FILTER_AUDIT = f"{_audit('train')} UNION ALL {_audit('test')}"

@@ -10,10 +10,11 @@ from fakesift.operators.lookalikes import brand_counts, find_lookalikes
 from fakesift.operators.partitioning import spread
 from fakesift.operators.subwords import truncation_summary
 from fakesift.operators.terms import TermWeights, lemma_table, term_counts
+from fakesift.plans import dictionary
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.samples import with_model_text
 from fakesift.schema import CATEGORY
-from fakesift.sources.scratch import materialize, scratch_folder
+from fakesift.sources.scratch import materialize, scratch_folder, store_table
 
 
 def normalize_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,11 @@ def corpus_lemma_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return lemma_table(counts, catalog.table("stop_words"), catalog.table("word_parses"))
 
 
+def build_word_parses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dictionary of lemmas that the suffix rules give for every distinct word of all listings."""
+    return store_table(dictionary.build_word_parses(Catalog(spark, data_dir)), scratch_folder(spark, "word-parses"))
+
+
 def clean_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name and description without markup or stop words, and lemmatized."""
     return _cleaned(Catalog(spark, data_dir)).select("id", "name_clean", "description_clean")

@@ -83,6 +83,20 @@ CORPUS_LEMMAS = f"""
     WHERE token NOT IN {_STOP_WORDS}
     GROUP BY token, found.lemma"""
 
+PARSES_BY_SUFFIX = f"""
+    WITH tokens AS (
+        SELECT DISTINCT unnest({_words(_plain("text"))}) AS token
+        FROM (SELECT unnest([name_rus, description]) AS text FROM train_listings
+              UNION ALL SELECT unnest([name_rus, description]) FROM test_listings)),
+    fits AS (
+        SELECT token, token[: length(token) - length(ending)] || replacement AS base,
+            row_number() OVER (PARTITION BY token ORDER BY -length(ending), frequency DESC NULLS LAST, base) AS place
+        FROM tokens LEFT JOIN suffix_rules ON ends_with(token, ending) AND length(token) - length(ending) >= min_stem
+        WHERE token NOT IN {_STOP_WORDS})
+    SELECT token, (row_number() OVER (PARTITION BY token ORDER BY min(place)) - 1)::INT AS parse_rank,
+        coalesce(base, token) AS lemma, base IS NOT NULL AS by_rule
+    FROM fits GROUP BY token, base"""
+
 CLEANED_TEXTS = f"""
     SELECT id, {cleaned("name_rus")} AS name_clean, {cleaned("description")} AS description_clean
     FROM train_listings"""

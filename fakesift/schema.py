@@ -60,6 +60,8 @@ TABLE_SCHEMAS = {
     "word_parses": "token string, parse_rank int, lemma string",
     "subword_vocab": "piece string, token_id bigint, embedding array<float>",
     "head_weights": "unit_id bigint, weights array<float>, bias double, out_weight double",
+    "suffix_rules": "ending string, replacement string, min_stem int, frequency bigint",
+    "pretrained_encoders": "encoder string, width int, onnx_bytes binary",
     "training_runs": (
         "run_id bigint, started_at timestamp, epochs int, batch_size int, learning_rate double, "
         "weight_decay double, logging_step int, monitor string, save_topk int, early_stop int"
@@ -86,5 +88,6 @@ def numeric_columns(frame: DataFrame) -> list[str]:
 
 
 def measure_columns(frame: DataFrame) -> list[str]:
-    """The numeric columns that describe a listing, which leaves out its ids and its label."""
-    return [name for name in numeric_columns(frame) if name not in (*IDS, LABEL)]
+    """The numeric columns that describe a listing, so not its ids or label: the usual ones, then others by name."""
+    found = set(numeric_columns(frame)) - {*IDS, LABEL}
+    return [*(name for name in MEASURES if name in found), *sorted(found - set(MEASURES))]

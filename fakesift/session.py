@@ -25,18 +25,10 @@ LOCAL_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# Streams remember every key they have seen, which outgrows the executors' heaps.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master, memory and parallelism come from ``spark-submit``."""
-    return _session({**CLUSTER_SETTINGS, **(settings or {})})
+    return _session(settings or {})
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -6,16 +6,17 @@ already null. :mod:`fakesift.operators.validation` turns records into typed rows
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from fakesift.operators.ordering import SLICE, Ordering
 from fakesift.operators.partitioning import spread
 from fakesift.operators.wide_tables import with_many_columns
 from fakesift.schema import ddl, quoted
+from fakesift.sources.file_streams import stream_reader
+from fakesift.sources.frames import small_frame
 from fakesift.sources.storage import require_replaceable
 
 # Field values that mean "no value", as spreadsheets, databases and data-frame libraries write them.
@@ -28,14 +29,12 @@ MISSING_MARKERS = (
 _MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 _BYTE_ORDER_MARK = "\ufeff"
 
-# The largest file that one task parses alone.
-MAX_WHOLE_FILE_BYTES = 256 << 20
-
 # Without charToEscapeQuoteEscaping the parser takes NUL for an escape character and drops it.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
-# Possessive quantifiers keep both patterns linear, and off the stack, on very long fields.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
+# As in Spark's reader, a quote opens a field only at its start and is an ordinary character anywhere else. Possessive
+# quantifiers keep both patterns linear, and off the stack, on very long fields.
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|\r(?!\n)|")++'
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
 
@@ -70,14 +69,32 @@ def records_from_texts(files: DataFrame) -> DataFrame:
 def records_from_folder(spark: SparkSession, path: str, header: Sequence[str], streaming: bool = False) -> DataFrame:
     """The records of the CSV files at ``path``, which should have one field per name in ``header``.
 
-    Quoted line breaks make Spark's reader give each file to one task. A batch that holds a file too large for that is
-    read line by line instead, which splits anywhere but costs a shuffle.
+    Spark's reader streams each file, of any size, through one task, since only a pass from the start can tell which
+    line breaks are quoted. The records are then dealt out evenly for the costlier checking. A record of another width
+    keeps its raw text and gets no fields. Unless ``streaming``, every file also gets one row whose ``record`` and
+    ``fields`` are null, so that no file goes unreported.
     """
-    if streaming:
-        return _parse_whole_files(spark.readStream, path, header)
-    if spark.read.format("binaryFile").load(path).where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty():
-        return _parse_whole_files(spark.read, path, header)
-    return _with_fields(_records_from_lines(spark, path))
+    names = [quoted(name) for name in header]
+    parsed = (
+        (stream_reader(spark) if streaming else spark.read)
+        .schema(ddl(dict.fromkeys([*header, "misshapen"], "string")))
+        .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="misshapen")
+        .csv(path)
+    )
+    fields = F.when(F.isnull("misshapen"), F.array(*names[:-1], _without_final_return(names[-1]))).otherwise(F.array())
+    record = F.coalesce(F.btrim("misshapen", F.lit("\r\n")), F.to_csv(F.struct(*names), {"escape": '"'}))
+    content = F.struct(record.alias("record"), fields.alias("fields"))
+    # Generating the row, unlike filtering it, keeps every column in the scan, which counts fields only then.
+    has_content = F.expr(r"misshapen IS NULL OR btrim(misshapen, '\r\n') != ''")
+    records = parsed.select(source_file_name(), F.inline(F.when(has_content, F.array(content))))
+    records = _null_markers(spread(records, is_uneven=True), "fields")
+    return records if streaming else records.unionByName(file_names(spark, path), allowMissingColumns=True)
+
+
+def file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of everything that Spark has listed at ``path``, empty files included."""
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in spark.read.text(path).inputFiles()]
+    return small_frame(spark, names, "file_name string")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -95,51 +112,6 @@ def source_file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
 
-def _parse_whole_files(reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str]) -> DataFrame:
-    """A record of another width keeps its raw text and gets no fields."""
-    names = [quoted(name) for name in header]
-    parsed = (
-        reader.schema(ddl(dict.fromkeys([*header, "misshapen"], "string")))
-        .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="misshapen")
-        .csv(path)
-    )
-    fields = F.when(F.isnull("misshapen"), F.array(*names[:-1], _without_final_return(names[-1]))).otherwise(F.array())
-    record = F.coalesce(F.btrim("misshapen", F.lit("\r\n")), F.to_csv(F.struct(*names), {"escape": '"'}))
-    content = F.struct(record.alias("record"), fields.alias("fields"))
-    # Generating the row, unlike filtering it, keeps every column in the scan, which counts fields only then.
-    has_content = F.expr(r"misshapen IS NULL OR btrim(misshapen, '\r\n') != ''")
-    return _null_markers(parsed.select(source_file_name(), F.inline(F.when(has_content, F.array(content)))), "fields")
-
-
-def _records_from_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and each ``record`` after the header, put together from lines that many tasks read.
-
-    A record that spans lines opens and closes with a line that has an odd number of quotes. The running count of such
-    lines in the file therefore tells which record each line belongs to.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        source_file_name(),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "value",
-        F.monotonically_increasing_id().alias("line_no"),
-        F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS is_odd"""),
-    )
-    has_content = F.expr(r"value NOT IN ('', '\r')")
-    file_order = Ordering(F.col("line_no"), lambda rows: rows.withColumn(SLICE, F.col("file_block_start")))
-    so_far = {"odd_lines": F.col("is_odd"), "filled_lines": has_content.cast("int")}
-    body = file_order.running_totals(lines, ["file_path"], so_far).where("filled_lines > 1")
-
-    is_whole = F.expr("is_odd = 0 AND odd_lines % 2 = 0")
-    rejoined = (
-        body.where(~is_whole)
-        .groupBy("file_name", "file_path", F.expr("(odd_lines + 1) DIV 2"))
-        .agg(F.expr(r"array_join(sort_array(collect_list((file_block_start, line_no, value))).value, '\n') AS value"))
-    )
-    records = body.where(is_whole & has_content).unionByName(rejoined, allowMissingColumns=True)
-    return records.select("file_name", _without_final_return("value").alias("record"))
-
-
 def _with_fields(records: DataFrame) -> DataFrame:
     raw_fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD), 1)
     unquoted = """IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +10,8 @@ from fakesift.sources import storage
 from fakesift.sources.frames import small_frame
 
 COMMIT_MARKER = "_COMMITTED"
-COMPACT_EVERY = 32
+COMPACT_EVERY = 16
+BUCKETS = 16
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -18,63 +19,93 @@ Fold = Callable[[DataFrame], DataFrame]
 class MergeTable:
     """Each increment is a folder, and a read combines them with ``fold``, which leaves one row per key.
 
-    An upsert thus costs as much as its increment, not as much as the table. Every so often the folded table is
-    written whole, so that reads stay short. Without a ``fold`` the table only appends. It takes one writer at a time.
+    An upsert thus costs as much as its increment, not as much as the table. Every ``COMPACT_EVERY`` folders of one
+    size are merged into one, so their number grows with the logarithm of the history. Without a ``fold`` the table
+    only appends. With a ``bucket_key``, a read can skip other keys' files. The table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None, bucket_key: str | None = None
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._fold = fold
+        self._bucket_key = bucket_key
         self._owned = storage.OwnedPaths(spark)
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
-        """Store ``rows`` as increment ``number``, by default the next. Writing the last one again replaces it."""
+        """Store ``rows`` as increment ``number``, by default the next. Writing the last one again changes nothing."""
+        committed = self._committed()
         if number is None:
-            number = max((_number(name) + 1 for name in self._committed()), default=0)
-        self._commit(rows, f"{number:012d}-delta")
-        if self._fold:
-            self._compact_if_due(number)
+            number = max((span.stop for span in committed), default=0)
+        if range(number, number + 1) in committed:
+            # A replayed stream saves its own state only if its rows are read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._commit(rows, range(number, number + 1))
+        size = 1
+        while (number + 1) % (size * COMPACT_EVERY) == 0:
+            size *= COMPACT_EVERY
+        merged = range(number + 1 - size, number + 1)
+        if size > 1 and merged not in committed:
+            # The folders about to be merged may still have readers, so only those of earlier merges go now.
+            for folder in self.superseded():
+                self._owned.release(folder)
+            self._commit(self._scan([span for span in _current(self._committed()) if span.start in merged]), merged)
 
     def exists(self) -> bool:
         """Whether any increment has been stored."""
         return bool(self._committed())
 
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` an increment. Half-written increments are invisible.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` an increment. Half-written increments are invisible."""
+        spans = _current(self._committed(), before)
+        return self._scan(spans) if len(spans) == 1 else self._folded(self._scan(spans))
+
+    def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, for the rows that match one of ``keys`` in its columns, the bucket key among them.
 
-        ``only`` picks whole keys out of the stored rows ahead of the fold, so that no other key is shuffled.
+        Only the buckets of those keys are read, and other keys are dropped ahead of the fold.
         """
-        names = _since_last_whole([name for name in self._committed() if before is None or _number(name) < before])
-        if not names:
-            return small_frame(self._spark, [], self._schema)
-        rows = only(self._scan(names)) if only else self._scan(names)
-        return rows if len(names) == 1 else self._folded(rows)
+        buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        stored = self._scan(_current(self._committed(), before), buckets)
+        return self._folded(stored.join(keys, keys.columns, "left_semi"))
 
-    def _compact_if_due(self, number: int) -> None:
+    def superseded(self) -> list[str]:
+        """The folders that a merge has replaced. A writer removes only those that it made itself."""
         committed = self._committed()
-        current = _since_last_whole(committed)
-        if len(current) > COMPACT_EVERY:
-            self._commit(self._scan(current), f"{number:012d}-whole")
-            # The folders just folded may still have readers, so they stay until the next compaction.
-            for name in committed[: -len(current)]:
-                self._owned.release(f"{self._path}/{name}")
-
-    def _commit(self, rows: DataFrame, name: str) -> None:
-        folder = self._owned.claim(f"{self._path}/{name}")
-        self._folded(rows).write.mode("overwrite").parquet(folder)
+        return sorted(map(self._folder, set(committed) - set(_current(committed))))
+
+    def _commit(self, rows: DataFrame, span: range) -> None:
+        folder, folded = self._owned.claim(self._folder(span)), self._folded(rows)
+        if self._bucket_key:
+            folded = folded.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        folded.write.parquet(folder, "overwrite", partitionBy="bucket" if self._bucket_key else None)
         storage.write_bytes(self._spark, f"{folder}/{COMMIT_MARKER}", b"")
 
-    def _committed(self) -> list[str]:
-        return storage.folders_holding(self._spark, self._path, COMMIT_MARKER)
+    def _committed(self) -> list[range]:
+        names = storage.folders_holding(self._spark, self._path, COMMIT_MARKER)
+        return [range(int(first), int(last) + 1) for first, last in (name.split("-") for name in names)]
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{name}" for name in names])
+    def _scan(self, spans: list[range], buckets: list[int] | None = None) -> DataFrame:
+        folders = list(map(self._folder, spans))
+        if buckets is not None:
+            folders = [f"{folder}/bucket={bucket}" for folder in folders for bucket in buckets]
+            folders = [folder for folder in folders if storage.exists(self._spark, folder)]
+        if not folders:
+            return small_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return (self._fold(rows) if self._fold else rows).selectExpr(*StructType.fromDDL(self._schema).names)
 
+    def _folder(self, span: range) -> str:
+        return f"{self._path}/{span[0]:012d}-{span[-1]:012d}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_key), BUCKETS)
+
 
 def latest_revision(*key: str) -> Fold:
     """The fold for tables whose rows are replaced whole: per ``key``, the row with the highest ``revision``."""
@@ -85,9 +116,11 @@ def latest_revision(*key: str) -> Fold:
     return fold
 
 
-def _number(name: str) -> int:
-    return int(name.partition("-")[0])
-
-
-def _since_last_whole(names: list[str]) -> list[str]:
-    return names[max((position for position, name in enumerate(names) if name.endswith("whole")), default=0) :]
+def _current(spans: list[range], before: int | None = None) -> list[range]:
+    """The spans of increments ``before`` a number that lie within no other such span."""
+    spans = [span for span in spans if before is None or span.stop <= before]
+    current: list[range] = []
+    for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
+        if not current or span.start >= current[-1].stop:
+            current.append(span)
+    return current

@@ -1,24 +1,100 @@
 """Flat photo folders as tables of ``file_name``, ``modified_at`` and ``file_bytes``."""
 
+import logging
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fakesift.kernels.files import locate
+from fakesift.kernels.png import SIGNATURE, encode
+from fakesift.operators.partitioning import task_count
 from fakesift.sources import storage
 from fakesift.sources.csv_files import source_file_name
-from fakesift.sources.frames import small_frame
+from fakesift.sources.file_streams import stream_reader
+from fakesift.sources.frames import arrow_schema
+from fakesift.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
+
+# Opening a file takes about as long as reading this much of one.
+OPENING_COST_BYTES = 256 << 10
 
-PHOTO_SCHEMA = "file_name string, modified_at timestamp, file_bytes binary"
+_LISTING_SCHEMA = "file_name string, modified_at timestamp, n_bytes bigint"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_BATCH = 64
 
 
-def read_photo_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_photo_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per file; an absent folder has none. Files are opened only if ``file_bytes`` is used.
 
-    Spark lists neither empty files nor names that start with a dot or an underscore. Where those must count,
-    keep the photos in a table.
+    Spark's file sources skip empty files and names that start with a dot or an underscore, all of which count here.
+    So the names are listed once and stored, and then dealt to tasks that read the files.
     """
-    if not streaming and not storage.exists(spark, path):
-        return small_frame(spark, [], PHOTO_SCHEMA)
-    reader = spark.readStream if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path)
+    folder = storage.qualified(spark, path)
+    schema = arrow_schema(_LISTING_SCHEMA)
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, location = locate(folder)
+        entries = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+        for some in batched((entry for entry in entries if entry.is_file), 10_000):
+            columns = [[getattr(entry, fact) for entry in some] for fact in ("base_name", "mtime", "size")]
+            yield pa.record_batch(columns, schema=schema)
+
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, location = locate(folder)
+
+        def read(name: str) -> bytes:
+            with file_system.open_input_file(f"{location}/{name}") as file:
+                return file.read()
+
+        for names in batches:
+            for some in batched(names.to_pylist(), _FILES_PER_BATCH):
+                yield pa.array(map(read, some), pa.binary())
+
+    listing = materialize(spark.range(0, 1, numPartitions=1).mapInArrow(list_files, _LISTING_SCHEMA), "file-names")
+    (n_bytes,) = listing.agg(F.sum(F.col("n_bytes") + OPENING_COST_BYTES)).first()
+    if n_bytes is None:
+        logger.warning("The photo folder %s is absent or empty", path)
+    dealt = listing.repartition(task_count(listing, n_bytes or 0, spark.sparkContext.defaultParallelism))
+    return dealt.select("file_name", "modified_at", read_files("file_name").alias("file_bytes"))
+
+
+def stream_photo_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder as they arrive, apart from empty and hidden ones."""
+    files = stream_reader(spark).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path)
     return files.select(source_file_name(), F.expr("modificationTime AS modified_at"), F.expr("content AS file_bytes"))
+
+
+def with_plain_pngs(files: DataFrame, path: str) -> DataFrame:
+    """The ``files`` of the folder at ``path``, with interlaced PNGs and those of other depths rewritten as 8-bit RGB.
+
+    Spark's image source decodes them. It garbles 16-bit grey, so such a file stays as it is, and fails where it is
+    used. A folder of plain files is returned as it is.
+    """
+    depth, colour, interlace = (f"hex(substr(file_bytes, {at}, 1))" for at in (25, 26, 29))
+    is_unusual = (
+        f"startswith(file_bytes, X'{SIGNATURE.hex()}') AND length(file_bytes) > 33"
+        f" AND ({depth} != '08' OR {interlace} != '00') AND NOT ({depth} = '10' AND {colour} IN ('00', '04'))"
+    )
+    if files.where(is_unusual).isEmpty():
+        return files
+
+    @F.arrow_udf("binary")
+    def rewrite(images: pa.Array) -> pa.Array:
+        def as_png(image: dict) -> bytes:
+            samples = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+            return encode(samples[:, :, [2, 1, 0] if image["nChannels"] > 1 else [0, 0, 0]])
+
+        return pa.array([as_png(image.as_py()) for image in images], pa.binary())
+
+    images = files.sparkSession.read.format("image").option("dropInvalid", True).load(path)
+    wanted = images.select(source_file_name(), "image").join(files.where(is_unusual), "file_name", "left_semi")
+    rewritten = materialize(wanted.select("file_name", rewrite("image").alias("plain")), "rewritten")
+    both = files.join(rewritten, "file_name", "left")
+    return both.select("file_name", "modified_at", F.coalesce("plain", "file_bytes").alias("file_bytes"))

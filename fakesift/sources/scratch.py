@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,5 +61,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fakesift-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_root().name}"
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in on a single machine whose session names no folder, and goes when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="fakesift-", ignore_cleanup_errors=True)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from fakesift.functions.signals import KEYWORDS
 from fakesift.operators.encoding import ENCODED_COLUMNS
 from fakesift.operators.features import PRICE_RATIO
-from fakesift.operators.partitioning import lookup, measured, sharing_key, spread
-from fakesift.operators.photo_files import item_photos, photos_of
+from fakesift.operators.partitioning import lookup, spread
+from fakesift.operators.photo_files import item_counts, item_photos, photos_of
 from fakesift.operators.versions import newest_versions
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.preprocessing import KeyStatistics
 from fakesift.plans.scoring import Scorer
 from fakesift.schema import ddl
 from fakesift.sources.scratch import materialize
-from fakesift.streaming.job import StreamJob
+from fakesift.streaming.job import StreamJob, first_deliveries
 
 MAX_PHOTO_WAIT_SECONDS = 24 * 60 * 60
 
@@ -34,7 +34,7 @@ class EditEvidence(StreamJob):
         self.evidence = self.table("evidence", ddl(columns))
 
     def source(self) -> DataFrame:
-        return self.catalog.table("listing_updates", streaming=True).dropDuplicates(["update_id"])
+        return first_deliveries(self.catalog.table("listing_updates", streaming=True), "update_id")
 
     def store(self, increment: DataFrame, number: int) -> None:
         # Lookups may pass over the edits more than once, and each pass would load the stream's state again.
@@ -64,7 +64,8 @@ class EditVerdicts(StreamJob):
         edits = materialize(newest_versions(increment), "edits")
         features = self._scorer.preprocessor.transform(spread(edits), self.catalog.cleaner)
         files = photos_of(edits, self.catalog.photos("test"))
-        self.verdicts.write(self._scorer.score(features, files, "id", "update_id", "updated_at"), number)
+        verdicts = self._scorer.score(features, files, "id", "update_id", "updated_at", items=item_counts(edits))
+        self.verdicts.write(verdicts, number)
 
     def result(self) -> DataFrame:
         """One verdict per listing."""
@@ -75,18 +76,19 @@ class PhotoReadiness(StreamJob):
     """Matches edits with photos by their timestamps, whichever of the two is delivered first.
 
     An edit without a photo is stored as timed out, and revised if a photo that was in time turns up later. The match
-    goes through stored tables, because a stream-stream join would put all edits of one product into one task.
+    goes through stored tables, because a stream-stream join would put all edits of one product into one task. New
+    photos meet only the edits that had to wait, and only the buckets of their own products are read.
     """
 
     _EDIT = ("update_id", "id", "item_id", "updated_at")
 
     def __init__(self, catalog: Catalog, folder: str):
         super().__init__(catalog, folder)
-        self.arrivals = self.table("photo_arrivals", "item_id bigint, modified_at timestamp", self._first_arrivals)
-        schema = (
-            "update_id bigint, id bigint, item_id bigint, updated_at timestamp, modified_at timestamp, "
-            "status string, wait_seconds bigint"
-        )
+        arrival = "item_id bigint, modified_at timestamp"
+        self.arrivals = self.table("photo_arrivals", arrival, self._first_arrivals, bucket_key="item_id")
+        edit = "update_id bigint, id bigint, item_id bigint, updated_at timestamp"
+        self.waiting = self.table("waiting", edit, bucket_key="item_id")
+        schema = f"{edit}, modified_at timestamp, status string, wait_seconds bigint"
         self.outcomes = self.table("outcomes", schema, self._outcomes)
 
     def source(self) -> DataFrame:
@@ -95,14 +97,15 @@ class PhotoReadiness(StreamJob):
         return edits.unionByName(photos, allowMissingColumns=True)
 
     def store(self, increment: DataFrame, number: int) -> None:
-        new_photos = measured(self._first_arrivals(increment.where("update_id IS NULL")))
-        new_edits = increment.where("update_id IS NOT NULL").select(*self._EDIT).distinct()
+        new_photos = materialize(self._first_arrivals(increment.where("update_id IS NULL")), "photos")
+        new_edits = materialize(increment.where("update_id IS NOT NULL").select(*self._EDIT).distinct(), "edits")
         self.arrivals.write(new_photos, number)
 
-        known_photos = self.arrivals.read(only=lambda stored: sharing_key(stored, new_edits, "item_id", "modified_at"))
-        matched = lookup(new_edits, known_photos, "item_id", spread_by="update_id")
-        waiting = self.outcomes.read(number, lambda stored: sharing_key(stored, new_photos, "item_id", "update_id"))
-        served = lookup(waiting.select(*self._EDIT), new_photos, "item_id", "inner", spread_by="update_id")
+        known_photos = self.arrivals.read_keys(new_edits.select("item_id").distinct())
+        matched = materialize(lookup(new_edits, known_photos, "item_id", spread_by="update_id"), "matched")
+        waiting = materialize(self.waiting.read_keys(new_photos.select("item_id"), before=number), "waiting")
+        served = lookup(waiting, new_photos, "item_id", "inner", spread_by="update_id")
+        self.waiting.write(matched.where("(modified_at <= updated_at) IS NOT TRUE"), number)
         self.outcomes.write(matched.unionByName(served), number)
 
     def result(self) -> DataFrame:

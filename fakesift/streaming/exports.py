@@ -8,7 +8,7 @@ from fakesift.operators.validation import accepted_rows, rejected_rows, validate
 from fakesift.plans.catalog import Catalog
 from fakesift.schema import CATEGORY, LABEL, LISTING_TYPES, ddl
 from fakesift.sources.scratch import cached
-from fakesift.streaming.job import StreamJob
+from fakesift.streaming.job import StreamJob, first_deliveries
 
 
 class ExportIngest(StreamJob):
@@ -32,7 +32,9 @@ class ExportIngest(StreamJob):
     def result(self) -> DataFrame:
         """Per file, empty ones included: its stored listings, the counterfeits among them, and its rejects."""
         stored = self.files.read()
-        for part in (self.listings.read().select("file_name", LABEL), self.quarantine.read().drop("record")):
+        parts = [self.listings.read().select("file_name", LABEL), self.quarantine.read().drop("record")]
+        # A stream over a folder hears nothing of a file without records.
+        for part in filter(None, [*parts, self.catalog.export_names()]):
             stored = stored.unionByName(part, allowMissingColumns=True)
         return stored.groupBy("file_name").agg(
             F.expr(f"count({LABEL}) AS n_accepted"),
@@ -54,7 +56,7 @@ class EncoderUpdate(StreamJob):
         values = [f"{name} + 0.0D AS {name}" if kind == "double" else name for name, kind in LISTING_TYPES.items()]
         digest = f"unhex(sha2(to_json(struct({', '.join(values)})), 256)) AS digest"
         records = accepted_rows(validate(self.catalog.exports(streaming=True)))
-        return records.selectExpr(digest, LABEL, "brand_name", "seller_id", CATEGORY).dropDuplicates(["digest"])
+        return first_deliveries(records.selectExpr(digest, LABEL, "brand_name", "seller_id", CATEGORY), "digest")
 
     def store(self, increment: DataFrame, number: int) -> None:
         counts = count_keys(increment)

@@ -1,7 +1,10 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +12,27 @@ from fakesift.plans.catalog import Catalog
 from fakesift.sources.merge_table import Fold, MergeTable
 from fakesift.sources.scratch import scratch_scope
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# Streams remember every key they have seen, which outgrows the executors' heaps. A session's own choice comes first.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
+    """The first row of a stream for each ``key``.
+
+    Spark's own step sends all copies of a key to one task, so each task first drops those within its own batches.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(places.group_by(key, use_threads=False).aggregate([("place", "min")])[-1].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 
 
 class StreamJob(ABC):
@@ -47,23 +70,25 @@ class StreamJob(ABC):
             .foreachBatch(self._store_and_tidy)
         )
         spark = self.catalog.spark
-        if spark.conf.get(_PARTITIONS, None) is not None:
-            return writer.start()
         # State partitions are fixed at the first start and never coalesced, so fit them to the cluster.
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+        wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
         try:
+            for name, value in unset.items():
+                spark.conf.set(name, value)
             return writer.start()
         finally:
-            spark.conf.unset(_PARTITIONS)
+            for name in unset:
+                spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, and return the :meth:`result`."""
         self.start().awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, fold: Fold | None = None) -> MergeTable:
+    def table(self, name: str, schema: str, fold: Fold | None = None, bucket_key: str | None = None) -> MergeTable:
         """One of the job's stored tables."""
-        return MergeTable(self.catalog.spark, f"{self.folder}/{name}", schema, fold)
+        return MergeTable(self.catalog.spark, f"{self.folder}/{name}", schema, fold, bucket_key)
 
     def _store_and_tidy(self, increment: DataFrame, number: int) -> None:
         with scratch_scope(self.catalog.spark):

@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.functions import logits
-from fakesift.operators.metrics import delivered_once, is_usable
-from fakesift.operators.partitioning import sharing_key
-from fakesift.operators.runs import IS_VALID_LOSS, PATIENCE, collapse_other_series, latest_steps, validation_progress
+from fakesift.operators import runs
+from fakesift.operators.metrics import is_usable
 from fakesift.plans.catalog import Catalog
 from fakesift.schema import LABEL, TABLE_SCHEMAS
 from fakesift.sources.merge_table import latest_revision
-from fakesift.streaming.job import StreamJob
+from fakesift.sources.scratch import materialize
+from fakesift.streaming.job import StreamJob, first_deliveries
 
 
 class RunMonitor(StreamJob):
-    """Keeps one status row per training run: its best validation loss, and whether it has stalled since."""
+    """Keeps one status row per training run: its best validation loss, and whether it has stalled since.
 
-    def __init__(self, catalog: Catalog, folder: str, patience: int = PATIENCE):
+    An increment revises the stored losses of just the epochs that it touches, and statuses follow from those losses.
+    """
+
+    def __init__(self, catalog: Catalog, folder: str, patience: int = runs.PATIENCE):
         super().__init__(catalog, folder)
         self._patience = patience
-        self.steps = self.table("steps", TABLE_SCHEMAS["batch_metrics"], latest_steps)
+        self.steps = self.table("steps", TABLE_SCHEMAS["batch_metrics"], runs.latest_steps, bucket_key="run_id")
+        epoch = "run_id bigint, epoch int, loss double, revision bigint"
+        self.epochs = self.table("epochs", epoch, latest_revision("run_id", "epoch"), bucket_key="run_id")
         schema = (
             "run_id bigint, last_epoch int, best_epoch int, best_valid_loss double, epochs_since_best int, "
             "stalled boolean, revision bigint"
@@ -27,13 +32,15 @@ class RunMonitor(StreamJob):
         self.statuses = self.table("statuses", schema, latest_revision("run_id"))
 
     def source(self) -> DataFrame:
-        return collapse_other_series(self.catalog.table("batch_metrics", streaming=True), IS_VALID_LOSS)
+        return runs.collapse_other_series(self.catalog.table("batch_metrics", streaming=True), runs.IS_VALID_LOSS)
 
     def store(self, increment: DataFrame, number: int) -> None:
+        revision = f"{number}L AS revision"
         self.steps.write(increment, number)
-        steps = self.steps.read(only=lambda stored: sharing_key(stored, increment, "run_id", spread_by="step"))
-        statuses = validation_progress(steps, self._patience)
-        self.statuses.write(statuses.selectExpr("*", f"{number}L AS revision"), number)
+        touched = materialize(increment.select("run_id", "epoch").distinct(), "touched")
+        self.epochs.write(runs.validation_losses(self.steps.read_keys(touched)).selectExpr("*", revision), number)
+        statuses = runs.validation_progress(self.epochs.read_keys(touched.select("run_id")), self._patience)
+        self.statuses.write(statuses.selectExpr("*", revision), number)
 
     def result(self) -> DataFrame:
         """One status per run."""
@@ -54,7 +61,7 @@ class HourlyQuality(StreamJob):
         self.hours = self.table("hours", schema, latest_revision("run_id", "hour_start"))
 
     def source(self) -> DataFrame:
-        predictions = delivered_once(self.catalog.table("run_predictions", streaming=True))
+        predictions = first_deliveries(self.catalog.table("run_predictions", streaming=True), "run_id", "id")
         hours = predictions.groupBy("run_id", F.window("scored_at", "1 hour")).agg(
             F.expr("count(*) AS n_scored"),
             F.count_if(logits.is_finite("logit") & F.expr("logit > 0")).alias("n_flagged"),

@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from fakesift.models import passes
 from fakesift.operators import cleaning, lookalikes, ordering, partitioning, photo_files
 from fakesift.session import local_session
 from tests import odd_market
@@ -52,7 +51,6 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "MIN_TASK_BYTES", 1)
     monkeypatch.setattr(photo_files, "MAX_NAMES_IN_FILTER", 2)
     monkeypatch.setattr(cleaning, "MAX_BROADCAST_ENTRIES", 2)
-    monkeypatch.setattr(passes, "FAN_IN", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

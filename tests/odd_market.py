@@ -38,6 +38,9 @@ DESCRIPTIONS = [
     *("emoji 😀 zero\u200bwidth \ufeff \uffff й й", "x" * 101 + " " + "ab" * 50, "K &K; объём"),
     "сумки для " * 700 + "<" * 3000 + " реплики",
 ]
+RULE_FIELDS = ("ending", "replacement", "min_stem", "frequency")
+RULES = [("и", "а", 2, 9), ("и", "а", 2, 9), ("и", "", 1, 9), ("и", "ь", 2, None), ("ки", "ка", 3, -1)]
+RULES += [("ки", "к", 4, 99), ("ии", "ия", 0, 5), ("был", "быть", 0, 1), ("И", "я", 0, 99), ("ем", "", 1, 1)]
 NUMBERS = ["1.5", " 2 ", "+3", "-.5", "4.", "1e3", "-0.0", "0", "", "NA", "nan", "#N/A N/A"]
 BAD_NUMBERS = ["1,5", "many", "1e999", "Infinity", "1.5d", "0x10", " ", "1 2", "--1", "1\n"]
 
@@ -186,6 +189,7 @@ def tables() -> dict[str, list[dict]]:
         "image_files": _photos(chance),
         "stop_words": [{"word": word, "lang": lang} for word, lang in [*stop_words, ("it's", "en")]],
         "word_parses": [{"token": token, "parse_rank": rank, "lemma": lemma} for token, rank, lemma in parses],
+        "suffix_rules": [dict(zip(RULE_FIELDS, rule, strict=True)) for rule in RULES],
         "subword_vocab": _vocabulary(),
         "head_weights": [
             {"unit_id": n, "weights": unit[2:], "bias": unit[0], "out_weight": unit[1]} for n, unit in enumerate(units)

@@ -7,6 +7,8 @@ import numpy as np
 
 MEANS = np.array([0.485, 0.456, 0.406])
 DEVIATIONS = np.array([0.229, 0.224, 0.225])
+# Tensors are 32-bit floats, so their summaries are this near to those worked out here in 64 bits.
+SINGLE_PRECISION = 2e-6
 CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
@@ -36,6 +38,11 @@ def encode(samples: np.ndarray, colour: int = 2, filters=(0, 1, 2, 3, 4), palett
     return SIGNATURE + b"".join([*parts, chunk(b"IDAT", packed[:5]), chunk(b"IDAT", packed[5:]), chunk(b"IEND")])
 
 
+def from_scanlines(width: int, height: int, depth: int, colour: int, interlace: int, lines: bytes) -> bytes:
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlace))
+    return SIGNATURE + header + chunk(b"IDAT", zlib.compress(lines, 1)) + chunk(b"IEND")
+
+
 def random_photo(random: np.random.Generator, height: int, width: int, colour: int = 2, **options) -> bytes:
     samples = random.integers(0, 256, (height, width, CHANNELS[colour]), np.uint8)
     palette = random.integers(0, 256, (256, 3), np.uint8) if colour == 3 else None

@@ -5,13 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
-from fakesift.operators.validation import accepted_rows, validate
+from fakesift.operators.validation import accepted_rows, outcome_counts, validate
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.ingestion import ListingTable, RollingScaler, ingest_exports
 from fakesift.queries import ingestion_sql
 from fakesift.schema import LISTING_TYPES
 from fakesift.sources import csv_files
 from fakesift.sources.csv_files import MISSING_MARKERS, write_csv
+from fakesift.sources.frames import small_frame
 from tests import odd_market
 from tests.comparing import assert_matches_sql
 
@@ -37,30 +38,28 @@ def test_fields_equal_those_of_the_standard_library_reader(spark, odd_dir):
     assert Counter((record.file_name, *record.fields) for record in records) == expected
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def either_reader(request, spark, monkeypatch):
-    if request.param == "split files":
-        monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 0)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "3001")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-@pytest.mark.usefixtures("either_reader")
-def test_a_quoted_field_may_span_many_lines_and_blocks(spark, tmp_path):
+def test_a_quoted_field_may_span_many_lines(spark, tmp_path):
     texts = ['a,"b"\r\n\n' * 2000, "plain", "\n", 'x\n"']
     with open(tmp_path / "long.csv", "w", newline="") as file:
         csv.writer(file).writerows([("id", "first", "second"), *[(n, text, text) for n, text in enumerate(texts)]])
-    records = csv_files.records_from_folder(spark, str(tmp_path), ["id", "first", "second"]).collect()
+    records = csv_files.records_from_folder(spark, str(tmp_path), ["id", "first", "second"]).dropna().collect()
     assert sorted(record.fields for record in records) == [[str(n), text, text] for n, text in enumerate(texts)]
 
 
-@pytest.mark.usefixtures("either_reader")
+def test_a_stray_quote_costs_no_record_in_a_folder_or_a_table(spark, tmp_path):
+    rows = [[str(number), 'tv 32" led' if number in (2, 50, 70) else "plain", "x"] for number in range(100)]
+    text = "".join(",".join(row) + "\n" for row in [["id", "name", "note"], *rows])
+    (tmp_path / "stray.csv").write_text(text)
+    from_folder = csv_files.records_from_folder(spark, str(tmp_path), ["id", "name", "note"])
+    from_table = csv_files.records_from_texts(small_frame(spark, [("a", text)], "file_name string, csv_text string"))
+    for records in (from_folder, from_table):
+        assert sorted(record.fields for record in records.dropna().collect()) == sorted(rows)
+
+
 def test_a_folder_of_files_reads_like_a_table_of_texts(spark, odd_dir, export_folder):
     checked = validate(Catalog(spark, exports=export_folder).exports())
     assert_matches_sql(accepted_rows(checked), ingestion_sql.ACCEPTED_RECORDS, odd_dir)
-    outcomes = checked.groupBy("file_name", "outcome").count().toDF("file_name", "outcome", "n_records")
-    assert_matches_sql(outcomes, f"FROM ({ingestion_sql.RECORD_OUTCOMES}) WHERE n_records > 0", odd_dir)
+    assert_matches_sql(outcome_counts(checked), ingestion_sql.RECORD_OUTCOMES, odd_dir)
 
 
 def test_ingesting_again_replaces_the_table_and_the_quarantine(spark, odd_dir, tmp_path):

@@ -31,11 +31,18 @@ def test_a_dictionary_is_built_from_the_distinct_words_of_both_tables(spark, tmp
     path = f"{tmp_path}/parses"
     parses = build_word_parses(Catalog(spark, folder), lambda: lambda word: [word.removesuffix("s"), word])
     expected = [("bags", 0, "bag"), ("bags", 1, "bags"), ("caps", 0, "cap"), ("caps", 1, "caps")]
-    assert sorted(parses.collect()) == expected
+    assert sorted(parses.collect()) == [(*parse, True) for parse in expected]
     parses.write.parquet(path)
     assert cleaned(Catalog(spark, folder, word_parses=path), "the CAPS hats") == "cap hats"
 
 
+def test_suffix_rules_rank_longer_endings_first_and_leave_other_words_alone(spark, tmp_path):
+    listings = [{"id": 1, "name_rus": "СУМКИ для tv", "description": "был и"}]
+    parses = build_word_parses(Catalog(spark, odd_market.write(tmp_path, train_listings=listings, test_listings=[])))
+    of_bags = [("сумки", rank, lemma, True) for rank, lemma in enumerate(["сумка", "сумк", "сумкь"])]
+    assert sorted(parses.collect()) == [("tv", 0, "tv", False), ("был", 0, "быть", True), *of_bags]
+
+
 def test_vocabulary_files_give_the_ids_of_their_own_tokenizer(spark, tmp_path):
     original = Tokenizer(models.WordPiece({piece: n for n, piece in enumerate(PIECES)}, unk_token="[UNK]"))
     original.pre_tokenizer = pre_tokenizers.WhitespaceSplit()

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fakesift import cli
 from fakesift.functions.file_names import stem
 from fakesift.kernels import distortions, png
 from fakesift.operators import augmentation, photos
@@ -17,7 +18,7 @@ from fakesift.sources.frames import small_frame
 from tests import pictures
 from tests.comparing import assert_same_rows, by_key, rows_of, run_sql
 
-NO_AUGMENTATION = {"crop_area": None, "dropout": False, "colour_jitter": False, "tone": "none", "noise": False}
+NO_AUGMENTATION = dict.fromkeys(["crop", "holes", "jitter", "clip_limit", "contrast", "gamma", "grain"])
 
 
 def listing_photos(folder: str) -> list[dict]:
@@ -97,7 +98,7 @@ def test_summaries_and_grids_equal_those_of_full_tensors(spark, folder):
         key = {"id": row["id"], "image_ok": pictures.decode(row["file_bytes"]) is not None}
         summaries.append({**key, **pictures.summary(pictures.model_tensor(row["file_bytes"]))})
         grids.append({**key, "image_vector": pictures.grid_means(row["file_bytes"])})
-    assert_same_rows(rows_of(queries.image_tensors(spark, folder)), summaries)
+    assert_same_rows(rows_of(queries.image_tensors(spark, folder)), summaries, pictures.SINGLE_PRECISION)
     assert_same_rows(rows_of(queries.image_grid_features(spark, folder)), grids)
 
 
@@ -109,7 +110,7 @@ def test_serving_tensors_cover_every_readable_png(spark, folder):
         for name, pixels in decoded.items()
         if pixels is not None
     ]
-    assert_same_rows(rows_of(queries.serving_image_tensors(spark, folder)), expected)
+    assert_same_rows(rows_of(queries.serving_image_tensors(spark, folder)), expected, pictures.SINGLE_PRECISION)
 
 
 def test_callers_get_full_pixels_and_tensors(spark, odd_dir):
@@ -121,24 +122,53 @@ def test_callers_get_full_pixels_and_tensors(spark, odd_dir):
         np.testing.assert_allclose(tensor.values.to_numpy(), pictures.model_tensor(content).ravel(), atol=1e-5)
 
 
-def test_thumbnails_are_the_resized_photos(spark, odd_dir):
-    catalog = Catalog(spark, odd_dir)
-    found = by_key(photos.describe_photos(catalog.listings("train"), catalog.photos("train"), photos.thumbnails(6)))
-    for row in listing_photos(odd_dir):
-        pixels = pictures.decode(row["file_bytes"])
-        expected = np.zeros(3 * 6 * 6) if pixels is None else pictures.resized(pixels, 6).ravel()
-        np.testing.assert_allclose(list(found[row["id"]]["thumbnail"]), expected, atol=0.501)
+def test_photos_that_no_listing_uses_are_not_decoded(spark):
+    one_bit = pictures.from_scanlines(1, 1, 1, 0, 0, bytes(2))
+    files = small_frame(spark, [("1.png", one_bit)], "file_name string, file_bytes binary")
+    listings = spark.range(2, 4).selectExpr("id", "id AS item_id")
+    described = photos.describe_photos(listings, files, photos.pixel_digest())
+    assert [row.status for row in described.collect()] == ["missing"] * 2
+
+
+def test_unusual_pngs_fail_loudly_until_their_folder_is_ingested(spark, tmp_path):
+    white_then_black = {
+        "1.png": pictures.from_scanlines(2, 1, 1, 0, 0, b"\0\x80"),
+        "2.png": pictures.from_scanlines(2, 1, 8, 2, 1, b"\0\xff\xff\xff" + bytes(4)),
+        "3.png": pictures.from_scanlines(2, 1, 16, 2, 0, b"\0" + b"\xff" * 6 + bytes(6)),
+    }
+    (tmp_path / "photos").mkdir()
+    for name, content in white_then_black.items():
+        (tmp_path / "photos" / name).write_bytes(content)
+        with pytest.raises(NotImplementedError, match="ingest-photos"):
+            list(png.decode([content]))
+    (tmp_path / "photos" / "4.png").touch()
+    cli.main(["ingest-photos", "--test-photos", f"{tmp_path}/photos", "--output", f"{tmp_path}/table"])
+    files = Catalog(spark, image_files=f"{tmp_path}/table").photos("test")
+    decoded = by_key(files.withColumn("photo", photos.rgb_pixels()), "file_name")
+    assert not decoded.pop("4.png")["photo"]["image_ok"]
+    assert [row["photo"]["pixels"] for row in decoded.values()] == [b"\xff" * 3 + bytes(3)] * 3
+
+
+@pytest.mark.slow
+def test_a_huge_photo_is_decoded_and_a_header_that_only_claims_to_be_is_damaged():
+    side = 11_600
+    (pixels,) = png.decode([pictures.from_scanlines(side, side, 8, 0, 0, (b"\0" + b"\x07" * side) * side)])
+    assert pixels.shape == (side, side, 3) and (pixels[-1] == 7).all()
+    assert list(png.decode([pictures.from_scanlines(2**31 - 1, 2**31 - 1, 8, 6, 0, bytes(9))])) == [None]
 
 
 def test_a_plain_folder_serves_as_the_photo_source(spark, tmp_path):
     (tmp_path / "1.png").write_bytes(pictures.random_photo(np.random.default_rng(0), 4, 5))
     (tmp_path / "2.jpg").write_bytes(b"x")
     (tmp_path / "3 +%.png").write_bytes(b"x")
+    for empty in ("4.png", "_0.png", ".0", "a:b"):
+        (tmp_path / empty).touch()
     files = Catalog(spark, train_photos=str(tmp_path)).photos("train")
     listings = keep_photographed(spark.range(5).selectExpr("id", "id AS item_id"), files)
     described = photos.describe_photos(listings, files, photos.pixel_digest())
-    assert {(row.id, row.status, row.width) for row in described.collect()} == {(1, "ok", 5), (2, "missing", 384)}
-    assert "3 +%.png" in {row.file_name for row in files.collect()}
+    expected = {(1, "ok", 5), (2, "missing", 384), (4, "unreadable", 384)}
+    assert {(row.id, row.status, row.width) for row in described.collect()} == expected
+    assert {row.file_name for row in files.collect()} == {path.name for path in tmp_path.iterdir()}
 
 
 @pytest.mark.usefixtures("either_size")
@@ -175,34 +205,66 @@ def test_draws_follow_the_recipe_independently(spark, sample_dir):
 
 
 def augmented(pixels: np.ndarray, **choices) -> np.ndarray:
-    tensor = distortions.Distorter(photos.MODEL_INPUT).tensor(pixels, {**NO_AUGMENTATION, "detail_seed": -1, **choices})
+    tensor = distortions.training_tensor(pixels, NO_AUGMENTATION | choices, photos.MODEL_INPUT)
     return 255 * (tensor * pictures.DEVIATIONS[:, None, None] + pictures.MEANS[:, None, None])
 
 
+def box(top: int, left: int, height: int, width: int) -> dict:
+    return {"top": top, "left": left, "height": height, "width": width}
+
+
 def test_each_augmentation_does_what_it_says():
     pixels = np.random.default_rng(0).integers(90, 160, (12, 9, 3), np.uint8)
     plain = pictures.resized(pixels, 384)
     np.testing.assert_allclose(augmented(pixels), plain, atol=1e-3)
-    np.testing.assert_allclose(augmented(pixels, tone="gamma", gamma=1.1), 255 * (plain / 255) ** 1.1, atol=1e-3)
-    toned = augmented(pixels, tone="brightness_contrast", brightness=0.1, contrast=-0.1)
-    np.testing.assert_allclose(toned, 0.9 * plain + 25.5, atol=1e-3)
-    assert 0.01 <= (augmented(pixels, dropout=True) < 1).mean() <= 0.081
-    assert 9.5 < (augmented(pixels, noise=True) - plain).var() < 51
-    assert augmented(pixels, tone="equalize").std() > plain.std()
-    assert np.abs(augmented(pixels, colour_jitter=True) - plain).mean() > 1
-    assert np.ptp(augmented(pixels[:, :, [0, 0, 0]], colour_jitter=True), axis=0).max() < 1e-2
-
-    ramps = np.stack([*np.indices((256, 256)), np.zeros((256, 256))], axis=2).astype(np.uint8)
-    cropped = augmented(ramps, crop_area=0.1)
-    assert np.ptp(cropped[0]) * np.ptp(cropped[1]) / 256**2 == pytest.approx(0.1, rel=0.05)
-
-
-def test_augmented_summaries_describe_repeatable_tensors(spark, odd_dir):
+    np.testing.assert_allclose(augmented(pixels, gamma=1.1), 255 * (plain / 255) ** 1.1, atol=1e-3)
+    np.testing.assert_allclose(augmented(pixels, brightness=0.1, contrast=-0.1), 0.9 * plain + 25.5, atol=1e-3)
+    assert (augmented(pixels, holes=[box(0, 0, 10, 10), box(5, 5, 10, 10)]) < 1).sum() == 3 * 175
+    assert augmented(pixels, clip_limit=2.0).std() > plain.std()
+    cropped = pictures.resized(plain[:, 10:110, 200:350].transpose(1, 2, 0), 384)
+    np.testing.assert_allclose(augmented(pixels, crop=box(10, 200, 100, 150)), cropped, atol=1e-3)
+
+    jitter = {"brightness": 1.1, "contrast": 0.9, "saturation": 1.2, "hue": 1.0}
+    assert np.abs(augmented(pixels, jitter=jitter) - plain).mean() > 1
+    assert np.ptp(augmented(pixels[:, :, [0, 0, 0]], jitter=jitter), axis=0).max() < 1e-2
+
+
+def test_noise_comes_from_each_rows_own_seed():
+    grey = np.full((1, 1, 3), 128, np.uint8)
+    first, second = ((augmented(grey, grain={"deviation": 5.0, "seed": seed}) - 128).ravel() for seed in (-1, 2))
+    assert first.std() == pytest.approx(5, rel=0.01)
+    at_any_shift = np.fft.irfft(np.fft.rfft(first) * np.fft.rfft(second).conj()) / (25 * len(first))
+    assert np.abs(at_any_shift).max() < 0.01
+
+
+def test_the_steps_are_applied_in_their_order():
+    halved = {"brightness": 1.0, "contrast": 0.5, "saturation": 1.0, "hue": 0.0}
+    steps = {"crop": box(0, 0, 100, 100), "holes": [box(0, 0, 192, 384)], "jitter": halved}
+    planes = augmented(np.full((2, 2, 3), 200, np.uint8), **steps, gamma=2.0, grain={"deviation": 2.0, "seed": 1})
+    # The hole blacks out half of the crop. Contrast then draws 0 and 200 to 50 and 150, which gamma squares.
+    for half, level in zip(np.split(planes, 2, axis=1), (50, 150), strict=True):
+        assert (half.mean(), half.std()) == pytest.approx((level**2 / 255, 2), abs=0.02)
+
+
+def test_drawn_boxes_lie_inside_the_photo_and_have_their_size(spark):
+    rows = [row["draws"] for row in rows_of(augmentation.with_draws(spark.range(500), 1, 2))]
+    for drawn in rows:
+        for found in filter(None, [drawn["crop"], *(drawn["holes"] or [])]):
+            assert 0 <= found["top"] <= 384 - found["height"] and 0 <= found["left"] <= 384 - found["width"]
+        area = drawn["crop"]["height"] * drawn["crop"]["width"] / 384**2 if drawn["crop"] else 0
+        assert area == pytest.approx(drawn["crop_area"] or 0, rel=0.02)
+        details = [drawn[name] is not None for name in ("holes", "jitter", "grain", "clip_limit")]
+        assert details == [drawn["dropout"], drawn["colour_jitter"], drawn["noise"], drawn["tone"] == "equalize"]
+    assert {len(drawn["holes"] or []) for drawn in rows} == {0, 1, 2}
+
+
+def test_augmented_summaries_describe_the_drawn_tensors(spark, odd_dir):
     summaries = by_key(queries.augmented_image_tensors(spark, odd_dir))
-    assert set(summaries) == {row["id"] for row in listing_photos(odd_dir)}
-    catalog = Catalog(spark, odd_dir)
-    listings = photos.with_photo_bytes(catalog.listings("train").where("id < 20"), catalog.photos("train"))
-    table = augmentation.with_draws(listings, 1, 1).select("id", augmentation.augmented_tensor()).toArrow()
-    for key, tensor in zip(table[0].to_pylist(), table[1], strict=True):
-        for name, values in pictures.summary(tensor.values.to_numpy().astype(float).reshape(3, 384, 384)).items():
-            assert summaries[key][name] == pytest.approx(values, abs=1e-4)
+    drawn = by_key(augmentation.with_draws(Catalog(spark, odd_dir).listings("train").select("id"), 1, 1))
+    assert summaries.keys() == drawn.keys()
+    for row in listing_photos(odd_dir):
+        pixels = pictures.decode(row["file_bytes"])
+        pixels = np.zeros((1, 1, 3), np.uint8) if pixels is None else pixels
+        tensor = distortions.training_tensor(pixels, drawn[row["id"]]["draws"], photos.MODEL_INPUT)
+        for name, values in pictures.summary(tensor.astype(float)).items():
+            assert summaries[row["id"]][name] == pytest.approx(values, abs=1e-4)

@@ -9,11 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
+from fakesift.operators import partitioning
 from fakesift.operators.narrowing import StoragePlan
-from fakesift.operators.photos import describe_photos, grid_features, thumbnails
+from fakesift.operators.photos import describe_photos, grid_features
 from fakesift.operators.scaling import Scaler
 from fakesift.plans.catalog import Catalog
-from fakesift.queries import features, photos, quality, reports, runs, text
+from fakesift.queries import classifiers, features, photos, quality, reports, runs, text
+from fakesift.sources import scratch
 from fakesift.sources.scratch import store_table
 
 
@@ -61,13 +63,38 @@ def test_a_salted_join_still_reads_only_the_needed_columns(spark, odd_dir):
     assert "price_discounted" in read and "name_rus" not in read
 
 
+def shuffles_of(node, column: str) -> int:
+    """How many shuffles at or below a physical plan's node carry a column."""
+    children = [node.children().apply(at) for at in range(node.children().size())]
+    is_one = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+    return is_one + sum(shuffles_of(child, column) for child in children)
+
+
+@pytest.mark.parametrize("query", [features.preprocess_train, classifiers.score_test_listings])
+def test_without_broadcasts_texts_cross_two_shuffles_and_hot_keys_need_no_join(spark, odd_dir, monkeypatch, query):
+    count_keys, counted, computed = partitioning._hot_keys, [], []
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(partitioning, "MIN_TASK_BYTES", 1)
+    monkeypatch.setattr(partitioning, "_hot_keys", lambda rows, key: counted.append(rows) or count_keys(rows, key))
+    monkeypatch.setattr(scratch, "store_table", lambda frame, path: computed.append(frame) or store_table(frame, path))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        computed.append(query(spark, odd_dir))
+        assert counted and not any("Join" in plan_of(counts) for counts in counted)
+        plans = [frame._jdf.queryExecution().executedPlan() for frame in computed]
+        adaptive = [plan.executedPlan() for plan in plans if plan.nodeName() == "AdaptiveSparkPlan"]
+        assert sum(shuffles_of(plan, "description") for plan in adaptive) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_photo_descriptions_are_broadcast_by_their_own_size_and_not_that_of_the_files(spark, odd_dir):
     catalog = Catalog(spark, odd_dir)
     small, large = (
-        plan_of(describe_photos(catalog.listings("train"), catalog.photos("train"), thumbnails(side)))
-        for side in (4, 512)
+        plan_of(describe_photos(catalog.listings("train"), catalog.photos("train"), grid_features(cells=cells)))
+        for cells in (4, 192)
     )
-    assert "BroadcastHashJoin" in small and "BroadcastHashJoin" not in large
+    assert re.search("BroadcastHashJoin.*LeftOuter", small) and not re.search("BroadcastHashJoin.*LeftOuter", large)
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):

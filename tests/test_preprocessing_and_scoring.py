@@ -1,14 +1,18 @@
 import logging
+import math
+from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from fakesift import cli
 from fakesift.operators.features import derive_row_features
+from fakesift.operators.roles import ColumnRoles
 from fakesift.plans import preprocessing, scoring
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.samples import ColumnRoles, samples_of
-from fakesift.queries import classifiers, features, features_sql, ingestion_sql, text_sql
+from fakesift.plans.samples import samples_of
+from fakesift.queries import classifiers, features, features_sql, ingestion_sql, photos, text_sql
 from tests import odd_market, pictures
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, rows_of, run_sql
 from tests.verdicts import fused_features, head_logits, verdict
@@ -29,6 +33,10 @@ def unlabelled_logits(folder):
     return head_logits(folder, fused_features(folder, features_sql.TEST_FEATURES, "test_listings", "test"))
 
 
+def channel_means(image: bytes) -> np.ndarray:
+    return np.frombuffer(image, np.float32).reshape(3, 384**2).mean(axis=1, dtype=float)
+
+
 def test_the_command_writes_narrowed_csv_and_reports_its_rows(spark, odd_dir, state, tmp_path, caplog):
     caplog.set_level(logging.INFO, "fakesift")
     cli.main(["preprocess", "--source", "test", "--data", odd_dir, "--state", state, "--output", str(tmp_path)])
@@ -68,7 +76,7 @@ def test_samples_hold_tokens_tabular_values_and_the_photo(spark, odd_dir):
         content = row.pop("file_bytes")
         means = pictures.summary(pictures.model_tensor(content))["channel_means"]
         rows.append({"id": row["id"], "image_ok": pictures.decode(content) is not None, "channel_means": means, **row})
-    assert_same_rows(rows_of(features.build_samples(spark, odd_dir)), rows)
+    assert_same_rows(rows_of(features.build_samples(spark, odd_dir)), rows, pictures.SINGLE_PRECISION)
 
 
 def test_samples_carry_their_full_tensor(spark, odd_dir, state):
@@ -77,7 +85,39 @@ def test_samples_carry_their_full_tensor(spark, odd_dir, state):
     assert samples["label"].null_count == samples.num_rows > 0
     assert [vector[1] for vector in samples["tabular"].to_pylist()] == samples["item_id"].to_pylist()
     for image, means in zip(samples["image"], samples["channel_means"].to_pylist(), strict=True):
-        assert image.values.to_numpy().reshape(3, 384**2).mean(axis=1, dtype=float) == pytest.approx(means, abs=1e-5)
+        assert channel_means(image.as_py()) == pytest.approx(means, abs=1e-5)
+
+
+def test_epochs_hold_the_training_samples_reshuffled_and_augmented(spark, odd_dir):
+    rows = rows_of(features.training_sample_batches(spark, odd_dir))
+    plain = by_key(features.build_samples(spark, odd_dir))
+    first_epoch = by_key(photos.augmented_image_tensors(spark, odd_dir))
+    orders = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["row_no"]):
+        assert (row["row_no"], row["batch_no"]) == (len(orders[row["epoch"]]), len(orders[row["epoch"]]) // 64)
+        orders[row["epoch"]].append(row["id"])
+        sample = plain[row["id"]]
+        assert row["phase"] == ("train" if row["epoch"] else "valid") and (row["epoch"] or not row["augmented"])
+        assert (row["label"], row["n_tokens"]) == (sample["label"], sum(sample["attention_mask"]))
+        np.testing.assert_array_equal(row["tabular"], sample["tabular"])
+        if not row["augmented"] or row["epoch"] == 1:
+            expected = first_epoch[row["id"]] if row["augmented"] else sample
+            assert row["channel_means"] == pytest.approx(expected["channel_means"], abs=1e-5)
+    validation = orders.pop(0)
+    assert validation == sorted(validation) and len(validation) == math.ceil(len(plain) / 10)
+    assert len(set(map(tuple, orders.values()))) == 10
+    assert all(sorted(validation + order) == sorted(plain) for order in orders.values())
+
+
+def test_exported_batches_lie_in_order_with_their_full_samples(spark, odd_dir, state, tmp_path):
+    settings = ["--epochs", "1", "--batch-size", "10", "--valid-share", "0.5"]
+    cli.main(["export-batches", "--data", odd_dir, "--state", state, "--output", str(tmp_path), *settings])
+    rows = [row for path in sorted(tmp_path.glob("part-*")) for row in pq.read_table(path).to_pylist()]
+    places = [(row["epoch"], row["row_no"]) for row in rows]
+    assert places == sorted(places) and len(by_key(rows)) == len(labelled_features(odd_dir))
+    for row in rows:
+        assert len(row["input_ids"]) == 512 and row["batch_no"] == row["row_no"] // 10
+        assert channel_means(row["image"]) == pytest.approx(row["channel_means"], abs=1e-5)
 
 
 def test_fused_features(spark, odd_dir):

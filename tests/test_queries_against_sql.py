@@ -35,6 +35,7 @@ SQL_OF = {
     text.strip_description_markup: text_sql.PLAIN_DESCRIPTIONS,
     text.remove_stop_words: text_sql.WORDS_WITHOUT_STOP_WORDS,
     text.corpus_lemma_table: text_sql.CORPUS_LEMMAS,
+    text.build_word_parses: text_sql.PARSES_BY_SUFFIX,
     text.clean_listing_text: text_sql.CLEANED_TEXTS,
     text.keyword_flags: text_sql.KEYWORD_FLAGS,
     text.brand_name_match: text_sql.BRAND_MATCHES,

@@ -11,11 +11,11 @@ from fakesift.sources.merge_table import MergeTable
 from fakesift.sources.scratch import materialize, scratch_folder, scratch_scope, store_table
 
 
-def totals_table(spark, path):
+def totals_table(spark, path, bucket_key=None):
     def add_up(rows):
         return rows.groupBy("key").agg(F.expr("sum(n) AS n"))
 
-    return MergeTable(spark, str(path), "key int, n bigint", add_up)
+    return MergeTable(spark, str(path), "key int, n bigint", add_up, bucket_key)
 
 
 def one_row(spark, n):
@@ -78,17 +78,33 @@ def test_replayed_and_half_written_increments_do_not_count(spark, tmp_path):
     assert not table.exists() and table.read().collect() == []
     for number, n in [(0, 1), (1, 10), (1, 10)]:
         table.write(one_row(spark, n), number)
-    one_row(spark, 100).write.parquet(f"{tmp_path}/000000000002-delta")
+    one_row(spark, 100).write.parquet(f"{tmp_path}/000000000002-000000000002")
     assert table.read().first().n == 11 and table.read(before=1).first().n == 1
 
 
-def test_compaction_keeps_the_result_and_bounds_the_folders(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("only_appends", [False, True])
+def test_compaction_keeps_the_result_and_bounds_the_folders(spark, tmp_path, monkeypatch, only_appends):
+    def reopened():
+        return MergeTable(spark, str(tmp_path), "key int, n bigint") if only_appends else totals_table(spark, tmp_path)
+
+    def total(rows):
+        return sum(row.n for row in rows.collect())
+
     monkeypatch.setattr(merge_table, "COMPACT_EVERY", 2)
-    totals_table(spark, tmp_path).write(one_row(spark, 1))
-    table = totals_table(spark, tmp_path)
-    for number in range(1, 7):
+    reopened().write(one_row(spark, 1))
+    table = reopened()
+    for number in range(1, 10):
         table.write(one_row(spark, 2**number))
-    table.write(one_row(spark, 64), 6)
-    assert table.read().first().n == 127 and table.read(before=6).first().n == 63
-    names = {folder.name for folder in tmp_path.iterdir()}
-    assert len(names) == 5 and "000000000000-delta" in names
+    reopened().write(one_row(spark, 512), 9)
+    assert total(table.read()) == 1023 and total(table.read(before=9)) == 511
+    spans = {tuple(map(int, folder.name.split("-"))) for folder in tmp_path.iterdir()}
+    assert spans == {(0, 0), (0, 7), (8, 8), (9, 9), (8, 9)} and len(table.superseded()) == 3
+
+
+def test_untouched_buckets_are_not_read(spark, tmp_path):
+    table = totals_table(spark, tmp_path, bucket_key="key")
+    for _ in range(2):
+        table.write(spark.range(200).selectExpr("int(id) AS key", "id AS n"))
+    found = table.read_keys(spark.sql("SELECT 7 AS key"))
+    assert found.collect() == [(7, 14)] and table.read().count() == 200
+    assert len(found.inputFiles()) == 2 and len(table.read().inputFiles()) == 2 * merge_table.BUCKETS

@@ -8,6 +8,7 @@ from fakesift.plans.catalog import Catalog
 from fakesift.plans.preprocessing import KeyStatistics, fit_preprocessor
 from fakesift.plans.scoring import Scorer
 from fakesift.queries import features_sql, ingestion_sql, streams, streams_sql
+from fakesift.sources import file_streams
 from fakesift.streaming.edits import EditEvidence, EditVerdicts, PhotoReadiness
 from fakesift.streaming.exports import EncoderUpdate, ExportIngest
 from fakesift.streaming.monitoring import HourlyQuality, RunMonitor
@@ -109,4 +110,18 @@ def test_the_command_ingests_a_folder_of_arriving_files(spark, odd_dir, tmp_path
         for export in TABLES["listing_files"][part::2]:
             (inbox / export["file_name"]).write_bytes(export["csv_text"].encode())
         cli.main(["stream", "exports", "--exports", str(inbox), "--folder", folder])
-    assert_matches_sql(ExportIngest(Catalog(spark), folder).listings.read(), ingestion_sql.ACCEPTED_RECORDS, odd_dir)
+    job = ExportIngest(Catalog(spark, exports=str(inbox)), folder)
+    assert_matches_sql(job.listings.read(), ingestion_sql.ACCEPTED_RECORDS, odd_dir)
+    assert_matches_sql(job.result(), streams_sql.INGESTED_FILES, odd_dir)
+
+
+def test_a_backlog_is_taken_in_bounded_increments_with_the_state_off_the_heap(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_streams, "BYTES_PER_CORE", 1)
+    for part in range(3):
+        odd_market.write_table("run_predictions", TABLES["run_predictions"][part::3], tmp_path / f"in/{part}.parquet")
+    job = HourlyQuality(Catalog(spark, run_predictions=f"{tmp_path}/in"), f"{tmp_path}/job")
+    stream = job.start()
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId == 2
+    assert all("rocksdbGetCount" in operator.customMetrics for operator in stream.lastProgress.stateOperators)
+    assert_matches_sql(job.result(), streams_sql.HOURLY_QUALITY, odd_dir)

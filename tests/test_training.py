@@ -8,18 +8,19 @@ import numpy as np
 import pytest
 
 from fakesift import cli
+from fakesift.models import neural
 from fakesift.models.checkpoints import Checkpoint, RunFolder
 from fakesift.models.config import TrainingConfig
-from fakesift.models.neural import NetworkTrainer
 from fakesift.plans import scoring, training
 from fakesift.plans.catalog import Catalog
-from fakesift.plans.fusion import fusion_for
 from fakesift.plans.preprocessing import TABULAR_FEATURES
 from fakesift.queries import classifiers, features_sql
+from fakesift.sources.csv_files import write_csv
+from fakesift.sources.scratch import store_table
 from tests import odd_market
 from tests.comparing import run_sql
 
-QUICK = TrainingConfig(epochs=4, save_topk=2, branch_units=(8,), head_units=(8,), batch_size=16, replicas=3)
+QUICK = TrainingConfig(epochs=4, save_topk=2, hidden_units=(8,), steps_per_epoch=3, batch_size=16)
 
 
 @pytest.fixture(scope="module")
@@ -48,13 +49,18 @@ def count(table: str, folder: str) -> int:
     return run_sql(f"SELECT count(*) FROM {table}", folder)[0][0].as_py()
 
 
+def assert_only_the_best_are_kept(run: RunFolder, finished: Checkpoint) -> None:
+    names = {path.name for path in Path(run.best).parent.glob("[!.]*")}
+    assert names == {"kept_1.npz", "kept_2.npz", "best.npz", "latest.npz"}
+    assert {Checkpoint.load(run.spark, run.kept(slot)).epoch for slot in (1, 2)} == set(finished.ranking()[:2])
+
+
 def test_a_run_keeps_its_settings_results_and_best_checkpoints(spark, odd_dir, quick_run):
     run, finished = quick_run
-    kept = {f"epoch_{epoch:04d}.npz" for epoch in finished.ranking()[:2]}
-    assert {path.name for path in Path(run.best).parent.glob("[!.]*")} == {*kept, "best.npz", "latest.npz"}
+    assert_only_the_best_are_kept(run, finished)
     assert Checkpoint.load(spark, run.best).epoch == finished.ranking()[0]
-    np.testing.assert_array_equal(Checkpoint.load(spark, run.latest).state, finished.state)
-    assert TrainingConfig().updated(json.loads(Path(run.config).read_text())) == QUICK
+    np.testing.assert_array_equal(Checkpoint.load(spark, run.latest).weights, finished.weights)
+    assert TrainingConfig().updated(json.loads(Path(run.config).read_text())) == QUICK.resolved(TABULAR_FEATURES)
     with pytest.raises(FileExistsError):
         training.train(Catalog(spark, odd_dir), run.path, QUICK)
 
@@ -75,30 +81,32 @@ def test_any_checkpoint_of_a_run_can_be_evaluated(spark, odd_dir, quick_run):
     assert [row.loss for row in metrics.collect()] == pytest.approx([expected, expected])
 
 
-def test_losing_the_cached_rows_changes_no_weight(spark, odd_dir, quick_run):
+def test_neither_the_partitioning_nor_losing_the_cached_rows_changes_a_weight(spark, quick_run, monkeypatch):
     run, finished = quick_run
-    fusion = fusion_for(Catalog(spark, odd_dir), QUICK)
-    with NetworkTrainer(fusion.network(), spark.read.parquet(run.examples), fusion.inputs, QUICK) as trainer:
-        checkpoint = trainer.untrained()
-        for epoch in range(1, QUICK.epochs + 1):
-            checkpoint = trainer.train_epoch(checkpoint, epoch)
+    monkeypatch.setattr(neural, "MIN_TASK_ROWS", 10)
+    examples = spark.read.parquet(run.examples).where("split = 'train'").repartition(7)
+    weights = None
+    with neural.NetworkTrainer(examples, len(examples.first().features), QUICK) as trainer:
+        for _ in range(QUICK.epochs):
+            weights = trainer.train_epoch(weights).weights.toArray()
             spark.catalog.clearCache()
-    np.testing.assert_array_equal(checkpoint.state, finished.state)
+    np.testing.assert_allclose(weights, finished.weights, rtol=1e-8)
 
 
 def test_a_resumed_run_ends_exactly_like_an_unbroken_one(spark, odd_dir, quick_run, tmp_path, caplog):
     run = RunFolder(spark, str(tmp_path))
     training.train(Catalog(spark, odd_dir), run.path, QUICK, stop_after=2)
     cli.main(["train", "--data", odd_dir, "--run", run.path, "--config", run.config, "--resume", run.latest])
-    np.testing.assert_array_equal(Checkpoint.load(spark, run.latest).state, quick_run[1].state)
+    np.testing.assert_array_equal(Checkpoint.load(spark, run.latest).weights, quick_run[1].weights)
+    assert_only_the_best_are_kept(run, quick_run[1])
     with open(run.epoch_results) as results:
         assert [row["epoch"] + row["attempt"] for row in csv.DictReader(results)] == ["11", "21", "32", "42"]
     assert "differ" not in caplog.text
 
-    frozen = replace(QUICK, epochs=20, early_stop=1, learning_rate=0.0, head_units=(9,), monitor="max accuracy/valid")
-    stopped = training.train(Catalog(spark, odd_dir), run.path, frozen, resume=run.latest)
+    changed = replace(QUICK, epochs=20, early_stop=1, steps_per_epoch=1, hidden_units=(9,), monitor="max f1/valid")
+    stopped = training.train(Catalog(spark, odd_dir), run.path, changed, resume=run.latest)
     assert stopped.epoch == max(4, stopped.ranking()[0] + 2)
-    assert "stay in force: head_units" in caplog.text and "replaced: learning_rate" in caplog.text
+    assert "stay in force: hidden_units" in caplog.text and "replaced: steps_per_epoch" in caplog.text
 
 
 def test_validation_labels_influence_no_weight(spark, odd_dir, quick_run, tmp_path, monkeypatch):
@@ -110,7 +118,7 @@ def test_validation_labels_influence_no_weight(spark, odd_dir, quick_run, tmp_pa
 
     monkeypatch.setattr(training.StratifiedSplit, "transform", split_and_flip)
     finished = training.train(Catalog(spark, odd_dir), str(tmp_path), QUICK)
-    np.testing.assert_allclose(finished.state, quick_run[1].state, atol=1e-6)
+    np.testing.assert_allclose(finished.weights, quick_run[1].weights, atol=1e-6)
     assert finished.history[0]["loss_valid"] != pytest.approx(quick_run[1].history[0]["loss_valid"])
 
 
@@ -135,23 +143,42 @@ def test_verdicts_from_raw_tables(spark, large_dir):
     assert unlabelled.probability.between(0, 1).all() and (rows.is_counterfeit == (rows.probability > 0.5)).all()
 
 
-def test_fine_tuning_moves_both_encoders_and_beats_the_label_rate(spark, large_dir, tmp_path):
-    catalog = Catalog(spark, large_dir)
-    finished = training.train(catalog, str(tmp_path), classifiers.FINE_TUNING)
-    assert min(record["loss_valid"] for record in finished.history) < 0.85 * constant_loss(large_dir)
-    network = fusion_for(catalog, finished.config).network()
-    untrained = network.initial_weights(finished.config.seed, 0)
-    for before, after in zip(network.parts(untrained), network.parts(finished.weights), strict=True):
-        assert np.abs(after - before).max() > 1e-3
-
-
-def test_a_fine_tuned_run_is_repeatable_and_scores_after_reloading(spark, odd_dir, tmp_path):
-    epochs = classifiers.finetune_multimodal_network(spark, odd_dir)
-    best = epochs.where("is_best AND phase = 'valid'").first()
-    run, output = f"{tmp_path}/run", f"{tmp_path}/out"
-    verdicts = training.train_then_score(Catalog(spark, odd_dir), run, output, classifiers.FINE_TUNING).toPandas()
-    assert verdicts.probability.between(0, 1).all()
-    assert held_out_loss(verdicts) == pytest.approx(best.loss, rel=1e-5)
+def test_training_from_the_saved_features_reads_just_the_chosen_columns(spark, large_dir):
+    rows = classifiers.train_from_feature_table(spark, large_dir).toPandas().set_index("id")
+    features = run_sql(features_sql.TRAIN_FEATURES, large_dir).to_pandas().set_index("id")
+    full, short = (rows[rows.config == name] for name in ("full", "short"))
+    assert set(full.index) == set(short.index) and roc_area(full) >= 0.8 and roc_area(short) >= 0.75
+    for found, columns in ((full, TABULAR_FEATURES), (short, classifiers.COLUMN_CHOICES["short"].tabular)):
+        expected = features.loc[found.index, list(columns)].fillna(0)
+        np.testing.assert_allclose(np.stack(found.tabular), expected, rtol=1e-3, atol=1e-6)
+
+
+def test_the_roles_of_a_feature_table_come_from_the_configuration(spark, odd_dir, tmp_path):
+    table = tmp_path / "features.csv"
+    table.write_text("id,photo,fake,title,weight\n" + "".join(f"{n},7,{n % 2},tv,{n % 2}.5\n" for n in range(40)))
+    roles = ["label=fake", "item=photo", 'texts=["title"]', "epochs=2", "hidden_units=[4]"]
+    command = ["train", "--data", odd_dir, "--features", str(table), "--run", f"{tmp_path}/run", *roles]
+    with pytest.raises(ValueError, match="feature table lacks .* colour"):
+        cli.main([*command, 'tabular=["weight","colour"]'])
+    cli.main([*command, 'tabular=["weight"]'])
+    assert Checkpoint.load(spark, RunFolder(spark, f"{tmp_path}/run").latest).history[-1]["accuracy_valid"] == 1
+
+
+@pytest.mark.parametrize("extension", ["parquet", "csv"])
+def test_an_added_measure_is_scaled_saved_and_trained_on(spark, odd_dir, tmp_path, extension):
+    usual, locations = Catalog(spark, odd_dir), {}
+    for side in ("train", "test"):
+        changed = usual.listings(side).selectExpr("id % 5 AS weight", "* EXCEPT (gmv_total7)", "'x' || id AS code")
+        locations[f"{side}_listings"] = f"{tmp_path}/{side}.{extension}"
+        (write_csv if extension == "csv" else store_table)(changed, locations[f"{side}_listings"])
+    catalog, run = Catalog(spark, odd_dir, **locations), f"{tmp_path}/run"
+    tabular = training.train(catalog, run, replace(QUICK, epochs=1)).config.tabular
+    assert set(tabular) ^ set(TABULAR_FEATURES) == {"weight_scaled", "gmv_total7_scaled"}
+    scorer = scoring.Scorer.from_run(catalog, run)
+    assert scorer.preprocessor.tabular_features == tabular
+    assert scoring.score_unlabelled(catalog, scorer).toPandas().probability.between(0, 1).all()
+    with pytest.raises(ValueError, match="lacks .* weight"):
+        scoring.score_unlabelled(usual, scorer)
 
 
 def test_the_linear_model_is_the_exact_minimizer(spark, sample_dir):
