@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fakesift.llm.rows import WHITE_SPACE, first_of_each, restored, set_aside, text_or_empty
+from fakesift.llm.rows import WHITE_SPACE, first_of_each, restored, row_key, set_aside, text_or_empty
+from fakesift.llm.sieve import sift
 from fakesift.operators.partitioning import spread
 from fakesift.sources.scratch import materialize
 
@@ -36,32 +37,29 @@ def mark_exact_duplicates(
     No text is shuffled, and other columns are ignored. ``heavy_share`` steers the plan and never the result.
     """
     marks = _marks(docs, id_column, text_column)
-    winners = F.broadcast(heavy_winners(marks, heavy_share))
-    group = Window.partitionBy("digest")
-    shuffled = marks.join(winners, "digest", "left_anti").withColumns(
-        {"winner": F.min("claim").over(group), "group_size": F.count("*").over(group)}
-    )
-    return (
-        marks.join(winners, "digest")
-        .unionByName(shuffled)
-        .select(
-            F.col("claim.rank.id").alias(id_column),
-            F.col("winner.rank.id").alias("keep_id"),
-            "group_size",
-            (F.col("claim") == F.col("winner")).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-        )
+    return _with_winners(marks, heavy_winners(marks, heavy_share)).select(
+        F.col("claim.rank.key.id").alias(id_column),
+        F.col("winner.rank.key.id").alias("keep_id"),
+        "group_size",
+        (F.col("claim") == F.col("winner")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", heavy_share: float = HEAVY_SHARE
 ) -> DataFrame:
-    """The rows that stay, with all their columns. The copies of frequent texts are gone before the one shuffle."""
-    winners = F.broadcast(heavy_winners(_marks(docs, id_column, text_column), heavy_share))
-    rows = set_aside(spread(docs), digest=text_digest(text_column), rank=_rank(id_column, text_column))
-    contenders = rows.join(winners, "digest", "left").where("winner IS NULL OR winner.rank = rank")
-    return restored(first_of_each(contenders, "digest", "rank"))
+    """The rows that stay, with all their columns.
+
+    Texts without a copy stay where they are read, and the copies of frequent ones are gone before the one shuffle.
+    """
+    marks = _marks(docs, id_column, text_column)
+    winners = heavy_winners(marks, heavy_share)
+    copied = materialize(_with_winners(marks, winners).where("group_size > 1").select("claim.rank.key"), "copied")
+    working = {"digest": text_digest(text_column), "rank": _rank(id_column, text_column)}
+    contested, others = sift(set_aside(docs, key=row_key(id_column, text_column), **working), copied, "key")
+    contenders = contested.join(F.broadcast(winners), "digest", "left").where("winner IS NULL OR winner.rank = rank")
+    return restored(others).union(restored(first_of_each(contenders, "digest", "rank")))
 
 
 def frequent_candidates(frame: DataFrame, item: Column, share: float) -> DataFrame:
@@ -91,6 +89,15 @@ def heavy_winners(marks: DataFrame, share: float) -> DataFrame:
     return marks.sparkSession.createDataFrame(verified.toArrow(), verified.schema)
 
 
+def _with_winners(marks: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add ``winner`` and ``group_size``: from the broadcast for frequent digests, and by a shuffle for the others."""
+    group = Window.partitionBy("digest")
+    shuffled = marks.join(F.broadcast(winners), "digest", "left_anti").withColumns(
+        {"winner": F.min("claim").over(group), "group_size": F.count("*").over(group)}
+    )
+    return marks.join(F.broadcast(winners), "digest").unionByName(shuffled)
+
+
 def _marks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each row's ``digest`` and its unique ``claim`` to stay; the least wins. Storing them fixes the row numbers."""
     claim = F.struct(_rank(id_column, text_column).alias("rank"), F.monotonically_increasing_id().alias("row_no"))
@@ -102,6 +109,5 @@ def _rank(id_column: str, text_column: str) -> Column:
     return F.struct(
         (-F.length(text_or_empty(text_column))).alias("shortness"),
         F.isnull(id_column).alias("lacks_id"),
-        F.col(id_column).alias("id"),
-        F.xxhash64(text_column).alias("content"),
+        row_key(id_column, text_column).alias("key"),
     )

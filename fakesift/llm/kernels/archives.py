@@ -4,14 +4,12 @@ import gzip
 import json
 import posixpath
 import re
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from io import BufferedReader
 from typing import BinaryIO
 
-from pyarrow import fs
+from fakesift.kernels.files import locate, published
 
 INDEX_SUFFIX = ".idx"
 RECORD_END = b"\r\n\r\n"
@@ -29,7 +27,7 @@ _INDEXED = {"record_type": b"warc-type", "url": b"warc-target-uri", "record_id":
 def write_stream(path: str, records: Iterable[bytes], level: int) -> None:
     """Write ``records`` as one gzip stream."""
     stream = zlib.compressobj(level, wbits=_GZIP)
-    with _published(path) as target:
+    with published(path) as target:
         for record in records:
             target.write(stream.compress(record))
         target.write(stream.flush())
@@ -43,7 +41,7 @@ def normalize(source_path: str, target_path: str, level: int) -> tuple[int, int,
     name = posixpath.basename(target_path)
     n_records = n_bytes = 0
     # The index is entered first and so appears last: where there is one, its archive is complete.
-    with _published(target_path + INDEX_SUFFIX) as index, _published(target_path) as target:
+    with published(target_path + INDEX_SUFFIX) as index, published(target_path) as target:
         try:
             for fields, chunks in _records(source_path):
                 member = zlib.compressobj(level, wbits=_GZIP)
@@ -60,7 +58,7 @@ def normalize(source_path: str, target_path: str, level: int) -> tuple[int, int,
 
 def read_members(path: str, places: Iterable[tuple[int, int]]) -> Iterator[bytes]:
     """The records at these offsets and lengths, each inflated on its own."""
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     with BufferedReader(file_system.open_input_file(location), _CHUNK // 4) as archive:
         for offset, length in places:
             archive.seek(offset)
@@ -69,7 +67,7 @@ def read_members(path: str, places: Iterable[tuple[int, int]]) -> Iterator[bytes
 
 def _records(path: str) -> Iterator[tuple[dict[bytes, bytes], Iterator[bytes]]]:
     """Each record's header fields, and its bytes in chunks that must be read before the next record is."""
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     with BufferedReader(file_system.open_input_stream(location, compression=None), _CHUNK) as raw:
         stream = gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2).startswith(_GZIP_MAGIC) else raw
         while line := stream.readline(MAX_HEADER_BYTES):
@@ -103,21 +101,3 @@ def _chunks(header: bytes, n_bytes: int, stream: BinaryIO) -> Iterator[bytes]:
         n_bytes -= len(chunk)
         yield chunk
     yield RECORD_END
-
-
-@contextmanager
-def _published(path: str) -> Iterator[BinaryIO]:
-    """Write under a name of this attempt's own and then rename, so that a lost task leaves no half file at ``path``."""
-    file_system, location = _locate(path)
-    folder = posixpath.dirname(location)
-    draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_CHUNK) as target:
-        yield target
-    file_system.move(draft, location)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system for a path as Spark spells it."""
-    local = re.fullmatch(r"(?:file:(?://)?)?(/.*)", path)
-    return (fs.LocalFileSystem(), local[1]) if local else fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))

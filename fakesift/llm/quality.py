@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from fakesift.llm import quantiles
 from fakesift.llm.rows import WORD, let, restored, row_key, set_aside, text_or_empty, words
-from fakesift.operators.partitioning import lookup, measured, spread
+from fakesift.llm.sieve import sift
+from fakesift.operators.partitioning import lookup, spread
 from fakesift.sources.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -72,10 +73,10 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, rules: QualityRules = DEFAULT_RULES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns."""
-    rejected = measured(_verdicts(docs, rules, id_column, text_column).where("NOT kept").select("key").distinct())
-    rows = set_aside(docs, key=row_key(id_column, text_column, *rules.group_by))
-    return restored(rows.join(rejected, "key", "left_anti"))
+    """The rows that :func:`judge_quality` keeps, with all their columns. Nearly all stay where they are read."""
+    rejected = materialize(_verdicts(docs, rules, id_column, text_column).where("NOT kept").select("key"), "rejected")
+    suspects, others = sift(set_aside(docs, key=row_key(id_column, text_column, *rules.group_by)), rejected, "key")
+    return restored(others.unionByName(suspects.join(rejected.distinct(), "key", "left_anti")))
 
 
 def measure(
