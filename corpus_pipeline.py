@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fakesift.llm import exact_dedup, mixing, near_dedup, packing, quality, queries
 from fakesift.llm.rows import restored, set_aside
-from fakesift.sources.scratch import materialize
+from fakesift.sources.scratch import scratch_folder, scratch_scope, store_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table in ``sf_dir`` through all :data:`STAGES`."""
+    """Take the ``documents`` table in ``sf_dir`` through all :data:`STAGES`. A stage's working tables go when it ends."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result_path = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = store_table(stage(spark, docs, sf_dir), result_path)
     return docs
