@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from fakesift.llm.components import connected_components
 from fakesift.llm.kernels.bags import band_keys, spanning_links
 from fakesift.llm.rows import first_of_each, restored, row_key, set_aside, words
-from fakesift.operators.partitioning import lookup, measured, spread
+from fakesift.llm.sieve import sift
+from fakesift.operators.partitioning import lookup, spread
 from fakesift.sources.scratch import materialize
 
 # A tile compares one or two blocks. On average a block holds at most this many texts, and this many shingles.
@@ -66,9 +67,10 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The one row of each class that stays, with all its columns."""
-    dropped = _verdicts(docs, similarity, id_column, text_column).where("key != keeper").select("key").distinct()
-    rows = first_of_each(set_aside(docs, key=row_key(id_column, text_column)), "key", "key")
-    return restored(rows.join(measured(dropped), "key", "left_anti"))
+    losers = materialize(_verdicts(docs, similarity, id_column, text_column).where("NOT kept"), "losers")
+    contested, others = sift(set_aside(docs, key=row_key(id_column, text_column)), losers, "key")
+    winners = first_of_each(contested, "key", "key").join(losers.where("key != keeper"), "key", "left_anti")
+    return restored(others.unionByName(winners))
 
 
 def with_bags(texts: DataFrame, width: int) -> DataFrame:
@@ -90,7 +92,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
 
     rooted = _with_root(nodes.drop("bands"), _classes(nodes, texts, similarity))
     totals = [F.min("claim").alias("winner"), F.sum("count").alias("class_size")]
-    shared = _with_totals(rooted, "root", totals, "class_size > 1")
+    shared = _in_groups(rooted, _totals(rooted, "root", totals, "class_size > 1"), "root")
     shared = materialize(shared.select("wording", "winner", "class_size", "count"), "classes")
     counts = shared.select("wording", "count")
     judged = lookup(signed.drop("bands"), shared.drop("count"), "wording", spread_by="claim", counts=counts)
@@ -119,9 +121,11 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to a lesser one."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    members = materialize(_with_totals(entries, "bucket", [F.min("node").alias("pivot")], "count > 1"), "buckets")
-    candidates = measured(nodes.join(members, "node", "left_semi").select("node", "claim.key"))
-    bags = with_bags(first_of_each(texts.join(candidates, "key"), "key", "node"), similarity.shingle_words)
+    buckets = _totals(entries, "bucket", [F.min("node").alias("pivot")], "count > 1")
+    members = materialize(_in_groups(sift(entries, buckets, "bucket")[0], buckets, "bucket"), "members")
+    candidates = materialize(nodes.join(members, "node", "left_semi").select("node", "claim.key"), "candidates")
+    wanted = first_of_each(sift(texts, candidates, "key")[0], "key", "key").join(candidates, "key")
+    bags = with_bags(wanted, similarity.shingle_words)
     share_of_block = F.greatest(F.size("bag") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
     bags = materialize(bags.select("node", "bag", share_of_block.alias("load")), "bags")
 
@@ -140,8 +144,8 @@ def _classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         return roots
 
     crowded = _with_root(lookup(members, crowds, "pivot", "left_semi", spread_by="node"), roots)
-    divided = _with_totals(crowded, "bucket", [F.expr("min(root) < max(root) AS is_divided")], "is_divided")
-    divided = materialize(divided.select("bucket", "node", "root"), "divided")
+    buckets = _totals(crowded, "bucket", [F.expr("min(root) < max(root) AS is_divided")], "is_divided")
+    divided = materialize(_in_groups(crowded, buckets, "bucket").select("bucket", "node", "root"), "divided")
     tiles = materialize(_tiles_across_classes(_within_reach(divided, bags, similarity.threshold)), "tiles")
     if tiles.isEmpty():
         return roots
@@ -161,7 +165,7 @@ def _within_reach(members: DataFrame, bags: DataFrame, threshold: float) -> Data
     private = owners.where("node = last").groupBy("node").agg(F.sum("n").alias("n_private"))
     sizes = bags.select("node", "load", F.size("bag").alias("n_shingles"))
     sized = materialize(members.join(sizes, "node").join(private, "node", "left").fillna(0, "n_private"), "private")
-    bounded = _with_totals(sized, "bucket", [F.min("n_private").alias("fewest")])
+    bounded = _in_groups(sized, _totals(sized, "bucket", [F.min("n_private").alias("fewest")]), "bucket")
     return bounded.where(F.expr("(n_shingles - n_private) / (n_shingles + fewest)") >= threshold)
 
 
@@ -194,7 +198,11 @@ def _with_root(frame: DataFrame, roots: DataFrame) -> DataFrame:
     return frame.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _with_totals(frame: DataFrame, key: str, totals: list[Column], condition: str = "true") -> DataFrame:
-    """The rows of the groups that meet ``condition``, with their ``totals``: a window for groups of any size."""
-    groups = materialize(frame.groupBy(key).agg(*totals, F.count("*").alias("count")).where(condition), key)
+def _totals(frame: DataFrame, key: str, totals: list[Column], condition: str = "true") -> DataFrame:
+    """The stored ``totals`` and ``count`` of each group that meets ``condition``."""
+    return materialize(frame.groupBy(key).agg(*totals, F.count("*").alias("count")).where(condition), key)
+
+
+def _in_groups(frame: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """The rows of the ``groups`` with their :func:`_totals`: what a window would give, but for groups of any size."""
     return lookup(frame, groups.drop("count"), key, "inner", spread_by="node", counts=groups.select(key, "count"))
