@@ -1,15 +1,19 @@
-"""Encoding texts with a ``tokenizers`` file, as little-endian 32-bit ids."""
+"""Encoding batches of texts with a ``tokenizers`` file, as little-endian 32-bit ids."""
 
 import struct
-from functools import cached_property
+from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A worker remembers the ids of this many words, of at most this many bytes each. Other words are encoded afresh.
-REMEMBERED_WORDS = 1 << 20
-REMEMBERED_BYTES = 48
+from fakesift.kernels.arrays import offsets_of, to_lists
 
-_SPACING_SAMPLE = " It's 12  o'clock,\tÜber-naïve café …\r\n\n中文 (ok)!\f?\v"
+# A plain word is made of these Latin and Cyrillic letters, and may end in these marks.
+_ALPHABETS = ("AZ", "az", "ÀÖ", "Øö", "øÿ", "Ѐџ")
+_LETTERS = "".join(chr(code) for first, last in _ALPHABETS for code in range(ord(first), ord(last) + 1))
+_MARKS = "!#$%&*,.:;?"
+_SAMPLE = " It's 12  o'clock,\tÜber-naïve café …\r\n\n中文 (ok)!\f?\vcamelCase Straße?! ЁЖИК, McÉlan... the"
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -17,38 +21,53 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class TextEncoder(dict):
-    """A tokenizer with a memory from words to their ids.
+class TextEncoder:
+    """Encodes each distinct word of a batch once.
 
-    A tokenizer that drops white space gives a text the ids of its words in turn, and a corpus repeats its words so
-    often that looking them up is several times faster than encoding them. Any other tokenizer gets whole texts.
+    A tokenizer that drops white space gives a text the ids of its words in turn, and most words of a batch are
+    repeats. Plain words go straight to the subword model, spelt as the tokenizer spells each letter. A tokenizer for
+    which these shortcuts change the ids of a sample text gets whole texts instead.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
-        self._definition = definition
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, without special tokens."""
-        return b"".join(map(self.__getitem__, text.split())) if self._drops_spaces else self._encode_afresh(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode_afresh(word)
-        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
-
-    def _encode_afresh(self, text: bytes) -> bytes:
-        return id_bytes(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _drops_spaces(self) -> bool:
-        sample = _SPACING_SAMPLE.encode()
-        return self._encode_afresh(sample) == b"".join(map(self._encode_afresh, sample.split()))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        sample = pa.array([_SAMPLE, *added, _LETTERS + _MARKS, " ".join(_LETTERS)])
+        self.goes_by_words = self._encode_by_words(sample) == self._encode_whole(sample)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, without special tokens."""
+        return self._encode_by_words(texts) if self.goes_by_words else self._encode_whole(texts)
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        return pc.binary_join(to_lists(offsets_of(words), _once_each(words.flatten(), self._encode_words)), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        after_letters = pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(after_letters, _MARKS), "")
+        of_letters = _once_each(pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), ""), self._encode_letters)
+        of_rest = _once_each(pc.if_else(is_plain, after_letters, words), self._encode_whole)
+        return pc.binary_join_element_wise(of_letters, of_rest, b"")
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        subwords = map(self._tokenizer.model.tokenize, (word.translate(self._spellings) for word in words.to_pylist()))
+        return pa.array([id_bytes([token.id for token in tokens]) for tokens in subwords], pa.binary())
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([id_bytes(encoding.ids) for encoding in encodings], pa.binary())
+
+    def _spelling(self, letter: str) -> str:
+        """What the subword model is given for a letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
+
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)

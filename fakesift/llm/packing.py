@@ -9,7 +9,6 @@ Ids are stored as little-endian unsigned 32-bit integers in a binary column, rea
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,20 +46,16 @@ def cut_pieces(
     own, even if its id is null or repeated. Other columns are ignored.
     """
     spark = docs.sparkSession
-    definition = storage.read_bytes(spark, tokenizer_file, MAX_TOKENIZER_BYTES).decode()
-    shared = spark.sparkContext.broadcast({"definition": definition})
-    end = id_bytes([end_id])
+    definition = spark.sparkContext.broadcast(storage.read_bytes(spark, tokenizer_file, MAX_TOKENIZER_BYTES).decode())
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # A worker keeps its copy of a broadcast from task to task, and so the encoder with the words that it has seen.
-        encode = shared.value.setdefault("encoder", TextEncoder(shared.value["definition"])).encode
-        for texts in batches:
-            for some in batched(texts, _TEXTS_PER_BATCH):
-                yield pa.array([encode(text.as_py()) + end for text in some], pa.binary())
+        for encoded in map(TextEncoder(definition.value).encode, batches):
+            yield from (encoded[at : at + _TEXTS_PER_BATCH] for at in range(0, len(encoded), _TEXTS_PER_BATCH))
 
     texts = spread(docs.select(id_column, text_column)).toDF("id", "text")
-    encoded = texts.select("id", token_ids(text_or_empty("text").cast("binary")).alias("ids"))
+    ids = F.concat(token_ids(F.make_valid_utf8(text_or_empty("text"))), F.lit(id_bytes([end_id])))
+    encoded = texts.select("id", ids.alias("ids"))
     piece_bytes = _ID_BYTES * max_tokens
     pieces = f"transform(sequence(1, length(ids), {piece_bytes}), at -> substr(ids, at, {piece_bytes}))"
     return encoded.selectExpr("id", f"posexplode({pieces}) AS (piece, token_ids)").select(

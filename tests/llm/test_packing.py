@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,16 +46,19 @@ def test_the_fullest_bin_closes_first():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_the_whole_text(name):
+def test_encoding_by_words_gives_the_ids_of_the_whole_text(name):
     tokenizer = load(name)
     encoder = TextEncoder(tokenizer.to_str())
     tricky = st.sampled_from([" ", "\n", "\x1c", "\x85", "\u00a0", "\u0301", "'s", "ΟΣ", "İ", "<|endoftext|>", "a"])
+    plain = st.from_regex(r" [A-Za-zÀ-ÿЀ-џ]{1,9}[!-/:-@]{0,3} ", fullmatch=True)
 
     @settings(deadline=None, max_examples=300)
-    @given(st.lists(tricky | st.text(max_size=5), max_size=12).map("".join))
-    def check(text):
-        assert encoder.encode(text.encode()) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    @given(st.lists(st.lists(tricky | plain | st.text(max_size=5), max_size=12).map("".join), max_size=3))
+    def check(texts):
+        expected = [id_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
+    assert encoder.goes_by_words == name.startswith("word")
     check()
 
 
