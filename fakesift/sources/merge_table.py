@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from fakesift.sources import storage
 from fakesift.sources.frames import small_frame
 
-COMMIT_MARKER = "_COMMITTED"
 COMPACT_EVERY = 16
 BUCKETS = 16
 
@@ -32,35 +31,35 @@ class MergeTable:
         self._schema = schema
         self._fold = fold
         self._bucket_key = bucket_key
+        self._record = f"{path}/folders.json"
         self._owned = storage.OwnedPaths(spark)
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         """Store ``rows`` as increment ``number``, by default the next. Writing the last one again changes nothing."""
-        committed = self._committed()
-        if number is None:
-            number = max((span.stop for span in committed), default=0)
-        if range(number, number + 1) in committed:
+        earlier = self._spans()
+        following = earlier[-1].stop if earlier else 0
+        number = following if number is None else number
+        if number < following:
             # A replayed stream saves its own state only if its rows are read.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._commit(rows, range(number, number + 1))
-        size = 1
-        while (number + 1) % (size * COMPACT_EVERY) == 0:
-            size *= COMPACT_EVERY
-        merged = range(number + 1 - size, number + 1)
-        if size > 1 and merged not in committed:
-            # The folders about to be merged may still have readers, so only those of earlier merges go now.
-            for folder in self.superseded():
-                self._owned.release(folder)
-            self._commit(self._scan([span for span in _current(self._committed()) if span.start in merged]), merged)
+            return
+        spans = [*earlier, self._store(rows, range(number, number + 1))]
+        while len(spans) >= COMPACT_EVERY and len(spans[-COMPACT_EVERY]) <= len(spans[-1]):
+            alike = spans[-COMPACT_EVERY:]
+            spans[-COMPACT_EVERY:] = [self._store(self._scan(alike), range(alike[0].start, number + 1))]
+        if len(spans[-1]) > 1:
+            # The folders just merged may still have readers, so only those that earlier merges replaced go now.
+            self._owned.release_all(sparing=map(self._folder, [*earlier, *spans]))
+        record = [[(span.start, span.stop) for span in version] for version in (earlier, spans)]
+        storage.write_json(self._spark, self._record, record)
 
     def exists(self) -> bool:
         """Whether any increment has been stored."""
-        return bool(self._committed())
+        return storage.exists(self._spark, self._record)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` an increment. Half-written increments are invisible."""
-        spans = _current(self._committed(), before)
+        """The table as it stands, or as it stood ``before`` its last increment. Half-written ones are invisible."""
+        spans = self._spans(before)
         return self._scan(spans) if len(spans) == 1 else self._folded(self._scan(spans))
 
     def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
@@ -68,25 +67,29 @@ class MergeTable:
 
         Only the buckets of those keys are read, and other keys are dropped ahead of the fold.
         """
-        buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
-        stored = self._scan(_current(self._committed(), before), buckets)
-        return self._folded(stored.join(keys, keys.columns, "left_semi"))
+        spans = self._spans(before)
+        buckets = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()] if spans else []
+        return self._folded(self._scan(spans, buckets).join(keys, keys.columns, "left_semi"))
 
     def superseded(self) -> list[str]:
-        """The folders that a merge has replaced. A writer removes only those that it made itself."""
-        committed = self._committed()
-        return sorted(map(self._folder, set(committed) - set(_current(committed))))
+        """The folders that no read uses any more. A writer removes only those that it made itself."""
+        names = storage.folders_holding(self._spark, self._path, "_SUCCESS")
+        spans = self._spans()
+        in_use = [*spans, *self._spans(before=spans[-1][-1])] if spans else []
+        return sorted({f"{self._path}/{name}" for name in names} - set(map(self._folder, in_use)))
 
-    def _commit(self, rows: DataFrame, span: range) -> None:
+    def _store(self, rows: DataFrame, span: range) -> range:
         folder, folded = self._owned.claim(self._folder(span)), self._folded(rows)
         if self._bucket_key:
             folded = folded.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         folded.write.parquet(folder, "overwrite", partitionBy="bucket" if self._bucket_key else None)
-        storage.write_bytes(self._spark, f"{folder}/{COMMIT_MARKER}", b"")
+        return span
 
-    def _committed(self) -> list[range]:
-        names = storage.folders_holding(self._spark, self._path, COMMIT_MARKER)
-        return [range(int(first), int(last) + 1) for first, last in (name.split("-") for name in names)]
+    def _spans(self, before: int | None = None) -> list[range]:
+        """The increments that each folder in use holds. Writing their record is what commits an increment."""
+        earlier, current = storage.read_json(self._spark, self._record) if self.exists() else ([], [])
+        is_too_new = before is not None and current and current[-1][1] > before
+        return [range(*bounds) for bounds in (earlier if is_too_new else current)]
 
     def _scan(self, spans: list[range], buckets: list[int] | None = None) -> DataFrame:
         folders = list(map(self._folder, spans))
@@ -114,13 +117,3 @@ def latest_revision(*key: str) -> Fold:
         return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "revision").alias("row")).select("row.*")
 
     return fold
-
-
-def _current(spans: list[range], before: int | None = None) -> list[range]:
-    """The spans of increments ``before`` a number that lie within no other such span."""
-    spans = [span for span in spans if before is None or span.stop <= before]
-    current: list[range] = []
-    for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
-        if not current or span.start >= current[-1].stop:
-            current.append(span)
-    return current

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -101,7 +102,7 @@ class OwnedPaths:
             file_system.delete(location, True)
             self._paths.remove(path)
 
-    def release_all(self) -> None:
-        """Remove everything that this run created."""
-        for path in list(self._paths):
+    def release_all(self, sparing: Iterable[str] = ()) -> None:
+        """Remove everything that this run created, ``sparing`` some paths."""
+        for path in self._paths - set(sparing):
             self.release(path)

@@ -97,8 +97,8 @@ def test_compaction_keeps_the_result_and_bounds_the_folders(spark, tmp_path, mon
         table.write(one_row(spark, 2**number))
     reopened().write(one_row(spark, 512), 9)
     assert total(table.read()) == 1023 and total(table.read(before=9)) == 511
-    spans = {tuple(map(int, folder.name.split("-"))) for folder in tmp_path.iterdir()}
-    assert spans == {(0, 0), (0, 7), (8, 8), (9, 9), (8, 9)} and len(table.superseded()) == 3
+    spans = {tuple(map(int, folder.name.split("-"))) for folder in tmp_path.glob("0*")}
+    assert spans == {(0, 0), (0, 7), (8, 8), (8, 9)} and table.superseded() == [f"{tmp_path}/{0:012}-{0:012}"]
 
 
 def test_untouched_buckets_are_not_read(spark, tmp_path):
