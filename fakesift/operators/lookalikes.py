@@ -89,15 +89,22 @@ def _rivals_by_deletion(brands: DataFrame) -> DataFrame:
     Brands that leave one rest by deleting the same positions differ only there, so whatever that alignment brings
     close to one of them, it brings as close to all. Only the most common of them can win, and only it is joined.
     However many brands share a rest, each therefore meets at most one rival per pair of positions.
+
+    A long brand has thousands of variants, so they carry only hashes and the deleted characters, which sort the
+    brands of one alignment as their whole spellings would.
     """
+    brands = brands.withColumn("own", F.xxhash64("brand"))
+    deleted = " || ".join(f"IF({position} = 0, '', substr(brand, {position}, 1))" for position in ("earlier", "later"))
     variants = (
         brands.selectExpr("*", "explode(sequence(0, length(brand))) AS later")
         .selectExpr("*", "explode(sequence(0, greatest(later - 1, 0))) AS earlier")
-        .selectExpr("*", f"{_without(_without('brand', 'later'), 'earlier')} AS rest")
+        .selectExpr("*", f"xxhash64({_without(_without('brand', 'later'), 'earlier')}) AS rest")
     )
     alignments = variants.where("n_listings > 1").groupBy("rest", "earlier", "later")
-    leaders = alignments.agg(F.expr(f"min({_RIVAL}) AS rival")).select("rest", "rival")
-    return variants.join(leaders.hint("merge"), "rest").select(*_OWN_COLUMNS, "rival")
+    leaders = alignments.agg(F.expr(f"min_by(own, (-n_listings, {deleted})) AS leader")).select("rest", "leader")
+    met = variants.join(leaders.hint("merge"), "rest").select("own", "leader").distinct()
+    rivals = brands.selectExpr("own AS leader", f"{_RIVAL} AS rival")
+    return met.join(rivals, "leader").join(brands, "own").select(*_OWN_COLUMNS, "rival")
 
 
 def _without(text: str, position: str) -> str:

@@ -1,7 +1,7 @@
 """Decoding listing photos into pixels, model tensors and compact features.
 
-Photos are by far the largest input. Whatever is smaller than a photo is computed once per file where the file is
-read, and only that result is joined to the listings (:func:`describe_photos`). Whatever is larger than a photo, such
+Photos are by far the largest input. Whatever is smaller than a photo is computed once per file that is in use,
+and only that result is joined to the listings (:func:`describe_photos`). Whatever is larger than a photo, such
 as a full tensor, is built after the join (:func:`with_photo_bytes`), a few rows at a time.
 """
 

@@ -51,6 +51,14 @@ def validate(records: DataFrame, types: Mapping[str, str] = LISTING_TYPES) -> Da
     return records.selectExpr("*", f"explode(array({outcome})) AS outcome")
 
 
+def lightened(checked: DataFrame) -> DataFrame:
+    """Checked records in half the memory: accepted ones without their raw text, and the others without fields."""
+    is_accepted = F.col("outcome") == ACCEPTED
+    return checked.withColumns(
+        {"record": F.when(~is_accepted, F.col("record")), "fields": F.when(is_accepted, F.col("fields"))}
+    )
+
+
 def accepted_rows(checked: DataFrame, types: Mapping[str, str] = LISTING_TYPES) -> DataFrame:
     """``file_name`` and the typed columns of every accepted record."""
     return checked.where(f"outcome = '{ACCEPTED}'").selectExpr("file_name", *_typed_columns(types))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fakesift.operators.partitioning import lookup
 from fakesift.operators.scaling import STATE_FILE, Scaler
-from fakesift.operators.validation import accepted_rows, rejected_rows, validate
+from fakesift.operators.validation import accepted_rows, lightened, rejected_rows, validate
 from fakesift.operators.versions import newest_versions
 from fakesift.schema import UNLABELLED_TYPES, ddl, require_columns
 from fakesift.sources import storage
@@ -17,7 +17,7 @@ from fakesift.sources.scratch import cached, store_table
 
 def ingest_exports(records: DataFrame, output: str) -> DataFrame:
     """Validate CSV records, replace ``output/listings`` and ``output/quarantine``, and return the stored listings."""
-    with cached(validate(records)) as checked:
+    with cached(lightened(validate(records))) as checked:
         store_table(rejected_rows(checked), f"{output}/quarantine")
         return store_table(accepted_rows(checked), f"{output}/listings")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.operators.encoding import COUNTS_SCHEMA, TargetEncoder, count_keys, sum_counts
-from fakesift.operators.validation import accepted_rows, rejected_rows, validate
+from fakesift.operators.validation import accepted_rows, lightened, rejected_rows, validate
 from fakesift.plans.catalog import Catalog
 from fakesift.schema import CATEGORY, LABEL, LISTING_TYPES, ddl
 from fakesift.sources.scratch import cached
@@ -24,7 +24,7 @@ class ExportIngest(StreamJob):
         return validate(self.catalog.exports(streaming=True))
 
     def store(self, increment: DataFrame, number: int) -> None:
-        with cached(increment) as checked:
+        with cached(lightened(increment)) as checked:
             self.listings.write(accepted_rows(checked), number)
             self.quarantine.write(rejected_rows(checked), number)
             self.files.write(checked.select("file_name").distinct(), number)
