@@ -54,6 +54,11 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, "lookup")
 
 
+def condensed(frame: DataFrame, label: str, at_most: DataFrame) -> DataFrame:
+    """Store a frame about as large as the stored table ``at_most``, or smaller, in no more files than that warrants."""
+    return materialize(frame.coalesce(task_count(frame, estimated_bytes(at_most), core_count(frame))), label)
+
+
 def spread(frame: DataFrame, is_uneven: bool = False) -> DataFrame:
     """Give every core a share of an input of a few files, ahead of costly per-row work.
 
