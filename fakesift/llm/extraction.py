@@ -36,7 +36,7 @@ def article_text(html: Column | str, sigma: float = SMOOTHING_LINES) -> Column:
 def extract_articles(pages: DataFrame, html_column: str = "html", sigma: float = SMOOTHING_LINES) -> DataFrame:
     """Every row, repeated or not, with its :func:`article_text` as ``text`` and the code points of that as ``n_chars``.
 
-    The two replace any columns of the same name. Pages are read where they lie.
+    The two replace any columns of the same name. Pages are read where they lie, and no pages give no rows.
     """
     rows = set_aside(spread(pages), text=article_text(html_column, sigma))
     return restored(rows.withColumn("n_chars", F.length("text").cast("bigint")), "text", "n_chars")

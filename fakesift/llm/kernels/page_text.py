@@ -4,9 +4,13 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 
+from fakesift.kernels.arrays import starts
+
 # HTML elements by what they do to the flow of text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -20,7 +24,8 @@ _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_ENDED_BY_SIBLINGS = {"a": {"a"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
+_LABELLED = _BLOCKS - _HEADINGS - {"html", "body", "main"} | {"ins", "small", "span"}
+_ENDED_BY_SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
 _ENDED_BY_SIBLINGS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}, **dict.fromkeys(_HEADINGS, _HEADINGS)}
 # Words in a class, id or role with which pages label what surrounds their article.
 _FURNITURE_WORDS = frozenset(
@@ -30,6 +35,8 @@ _FURNITURE_WORDS = frozenset(
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The parser fails on a character reference with more digits than Python converts.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A line with this share of its text inside links is a menu, unless it is a paragraph or heading.
@@ -38,7 +45,7 @@ LINK_SHARE = 0.6
 HEADLINE_WEIGHT = 4
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Element:
     """An element, with the numbers of its first line and of the first line after it."""
 
@@ -55,10 +62,10 @@ class _Element:
     is_link: bool = False
 
 
-@dataclass(frozen=True)
-class _Line:
+class _Line(NamedTuple):
     """The text between two block boundaries, with the number of tags since the line before."""
 
+    number: int
     text: str
     n_tags: int
     link_chars: int
@@ -80,12 +87,10 @@ class _LineReader(HTMLParser):
         self._n_tags = self._link_chars = 0
 
     def handle_starttag(self, tag, attrs):
-        if tag in _BLOCKS and not self._stack[-1].is_unread:
+        if tag in _BLOCKS and self._stack[-1].is_unread == self._stack[-1].block.is_unread:
             self._end_line()
-        if tag in _BLOCKS and tag != "br" and self._stack[-1].block.tag == "p":
-            self._close(self._stack[-1].block)
-        while self._stack[-1].block.tag in _ENDED_BY_SIBLINGS.get(tag, ()):
-            self._close(self._stack[-1].block)
+            while tag != "br" and self._stack[-1].block.tag in ("p", *_ENDED_BY_SIBLINGS.get(tag, ())):
+                self._close(self._stack[-1].block)
         self._n_tags += 1
         if tag not in _VOID:
             self._push(tag, dict(attrs))
@@ -111,17 +116,16 @@ class _LineReader(HTMLParser):
 
     def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._stack[-1]
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        is_labelled = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(labels)))
-        is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
-        is_article = tag in ("article", "main") or attributes.get("role") == "main"
         element = _Element(tag, parent, attributes.get("class") or "", len(self.lines), depth=len(self._stack))
         element.block = element if tag in _BLOCKS else parent.block
-        element.article = element if is_article else parent.article
+        element.article = element if tag in ("article", "main") or attributes.get("role") == "main" else parent.article
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        element.is_furniture = tag in _FURNITURE or (is_labelled and tag not in ("html", "body", "main", *_HEADINGS))
-        is_aside_in_line = element.is_furniture and tag in ("ins", "small", "span")
-        element.is_unread = parent.is_unread or tag in _UNREAD or is_hidden or is_aside_in_line
+        # An article within an article is, by the standard, a comment on it or something else related.
+        is_comment = tag == "article" and bool(self._open["article"])
+        element.is_furniture = tag in _FURNITURE or is_comment or _is_labelled_furniture(tag, attributes)
+        is_aside_in_line = element.is_furniture and tag not in _BLOCKS and not (self._open["pre"] or self._open["code"])
+        is_hidden = "hidden" in attributes or ("style" in attributes and _INVISIBLE.search(attributes["style"] or ""))
+        element.is_unread = bool(parent.is_unread or tag in _UNREAD or is_hidden or is_aside_in_line)
         if element.is_furniture and tag in _BLOCKS:
             self.furniture.append(element)
         self._stack.append(element)
@@ -137,7 +141,7 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.lines.append(_Line(text, self._n_tags, self._link_chars, self._stack[-1].block))
+            self.lines.append(_Line(len(self.lines), text, self._n_tags, self._link_chars, self._stack[-1].block))
             self._n_tags = 0
         self._texts, self._link_chars = [], 0
 
@@ -145,7 +149,7 @@ class _LineReader(HTMLParser):
 def main_text(html: str, sigma: float) -> str:
     """The lines of the page's article, smoothing the ratios over about ``sigma`` lines to either side."""
     reader = _LineReader()
-    reader.feed(html.removeprefix("\ufeff"))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     lines = reader.lines
     is_prose = _prose_lines(lines, reader.furniture)
@@ -153,9 +157,13 @@ def main_text(html: str, sigma: float) -> str:
         return ""
     ratios = np.array([max(len(line.text) - line.link_chars, 1) / max(line.n_tags, 1) for line in lines]) * is_prose
     # The square root keeps one very long paragraph from becoming a cluster of its own.
-    smoothed = smooth(np.sqrt(ratios), sigma)
-    is_dense = is_prose & (smoothed >= min(two_means_threshold(smoothed), smoothed[is_prose].max()))
-    return "\n".join(lines[at].text for at in np.flatnonzero(_content_regions(lines, is_dense) & is_prose))
+    densities = np.sqrt(ratios)
+    smoothed = smooth(densities, sigma)
+    threshold = min(two_means_threshold(smoothed), smoothed[is_prose].max())
+    prose = list(compress(lines, is_prose))
+    is_content = _content_regions(prose, smoothed[is_prose] >= threshold)
+    is_content &= ~_widgets(prose, is_content) | (densities[is_prose] >= threshold)
+    return "\n".join(line.text for line in compress(prose, is_content))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -175,11 +183,18 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + separation.argmax()]
 
 
+def _is_labelled_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+    if not attributes or tag not in _LABELLED:
+        return False
+    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(labels)))
+
+
 def _prose_lines(lines: list[_Line], furniture: list[_Element]) -> np.ndarray:
     """Which lines have text that counts: not menus, nor what the page itself labels as lying around its article."""
-    chars_before = np.cumsum([0, *(len(line.text) for line in lines)])
+    sizes = np.array([len(line.text) for line in lines], int)
     is_headline = np.array([line.block.tag == "h1" for line in lines], bool)
-    headlines_before = np.cumsum([0, *is_headline])
+    chars_before, headlines_before = starts(sizes), starts(is_headline)
     covers = np.zeros((2, len(lines) + 1), int)
     for element in furniture:
         share = (chars_before[element.end] - chars_before[element.first]) / max(chars_before[-1], 1)
@@ -195,7 +210,9 @@ def _prose_lines(lines: list[_Line], furniture: list[_Element]) -> np.ndarray:
     is_prose = ~(is_around | is_menu | (is_in_article_header & ~is_headline))
     for tags in (("article",), _CONTAINERS):
         is_declared = is_prose & np.array([getattr(line.block.article, "tag", "") in tags for line in lines], bool)
-        if is_declared.any():
+        # Teasers are often declared as articles too, but then the headline and most of the text lie elsewhere.
+        is_teaser = (is_headline & is_prose).any() and not (is_headline & is_declared).any()
+        if is_declared.any() and not (is_teaser and 2 * sizes[is_declared].sum() < sizes[is_prose].sum()):
             return is_declared
     return is_prose
 
@@ -203,43 +220,52 @@ def _prose_lines(lines: list[_Line], furniture: list[_Element]) -> np.ndarray:
 def _content_regions(lines: list[_Line], is_dense: np.ndarray) -> np.ndarray:
     """The dense lines of the article, widened to the elements that hold them so that short paragraphs stay.
 
-    The article is the container with the most dense text, and any others with dense text that look like it.
+    The article is the container with the most dense text, where all text just under a headline counts as dense and
+    several times over. If it is one of several parts, the other dense containers that look like it belong to it.
     """
-    headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1"]
-    votes = Counter()
-    for at in np.flatnonzero(is_dense):
-        votes[_container(lines[at].block)] += len(lines[at].text)
-
-    def weight(element: _Element) -> int:
-        n_before, n_through = np.searchsorted(headlines, [element.first - 2, element.end])
-        return votes[element] * (HEADLINE_WEIGHT if n_through > n_before else 1)
-
-    best = max(votes, key=weight)
-    is_repeatable = bool(best.names) or best.tag in ("article", "section")
-    regions = [other for other in votes if other is best or (is_repeatable and _look(other) == _look(best))]
-    chosen = np.zeros(len(lines), bool)
-    for region in regions:
-        chosen[region.first : region.end] = True
+    containers = [_container(line.block) for line in lines]
+    headlines = np.flatnonzero([line.block.tag == "h1" for line in lines])
+    headed = {container for at in headlines for container in containers[at + 1 : at + 2]}
+    chars = Counter()
+    for line, container, counts in zip(lines, containers, is_dense, strict=True):
+        chars[container] += len(line.text) * (counts or container in headed)
+    best = max(chars, key=lambda container: chars[container] * (HEADLINE_WEIGHT if container in headed else 1))
+    alike = [other for other in +chars if _look(other) == _look(best)]
+    is_repeatable = best.tag == "section" or (best.tag == "div" and best.names)
+    is_part = is_repeatable or 2 * chars[best] < sum(map(chars.get, alike))
+
+    covered = np.zeros(max(container.end for container in containers), bool)
+    for region in alike if is_part else [best]:
+        covered[region.first : region.end] = True
+    chosen = covered[[line.number for line in lines]]
     if best.tag in ("html", "body"):
         # Nothing encloses this article, so it ends where density does, apart from paragraphs on the same level.
-        first, last = np.flatnonzero(is_dense)[[0, -1]]
+        dense = np.flatnonzero(is_dense & ~_widgets(lines, chosen))
         chosen = np.array([_is_paragraph(line) and line.block.parent.block is best for line in lines])
-        chosen[first : last + 1] = True
+        for at in range(dense.min(initial=len(lines)), dense.max(initial=-1) + 1):
+            chosen[at] |= containers[at] is best
+    elif best.tag != "article" and best.parent.block.tag not in ("html", "body"):
+        chosen |= [_is_paragraph(line) and line.block.parent is best.parent for line in lines]
     start = chosen.argmax()
     if not chosen[headlines].any():
-        chosen[[at for at in headlines if start - 2 <= at < start][-1:]] = True
+        chosen[[at for at in headlines if 0 < lines[start].number - lines[at].number <= 2][-1:]] = True
     return chosen
 
 
+def _widgets(lines: list[_Line], is_content: np.ndarray) -> np.ndarray:
+    """The lines that are a ``div`` of their own in an article that is otherwise set in paragraphs."""
+    tags = np.array([line.block.tag if line.block.end - line.block.first == 1 else "" for line in lines])
+    sizes = np.array([len(line.text) for line in lines]) * is_content
+    return (tags == "div") & (2 * sizes[tags == "p"].sum() > sizes.sum())
+
+
 def _container(block: _Element) -> _Element:
-    """The declared article around a line's block, or else the nearest element that groups it with others."""
-    if block.article is not None:
+    """The ``article`` around a line's block, or else the nearest container that groups the line with others."""
+    if block.article is not None and block.article.tag == "article":
         return block.article
-    is_own_container = block.tag in _CONTAINERS and block.end - block.first > 1
-    element = block if is_own_container or block.parent is None else block.parent.block
-    while element.tag not in _CONTAINERS:
-        element = element.parent.block
-    return element
+    while block.parent is not None and (block.tag not in _CONTAINERS or block.end - block.first < 2):
+        block = block.parent.block
+    return block
 
 
 def _look(element: _Element) -> tuple:

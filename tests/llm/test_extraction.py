@@ -21,6 +21,8 @@ REMARKS = "".join(f"<div><b>Reader {number}</b><p>{prose(number, 45)}</p></div>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}<aside>{NOTE}</aside></article>"
     f"<section>{REMARKS}</section></main><footer>{NOTE}</footer>",
+    "nested": f"<article>{BODY}{REMARKS.replace('div', 'article')}</article><article><p>{prose(9, 70)}</article>",
+    "teasers": f"<div>{BODY}</div><div><article><h2>More</h2><p>{NOTE}</article></div>",
     "labelled": f'<div class="cookie-notice">{prose(9, 80)}</div><div id="topNav">{LINKS}</div><div class="post">{BODY}'
     f'<div class="ad">{NOTE}</div></div><div id="comments">{REMARKS}</div><div class="site-footer">{NOTE}</div>',
     "unlabelled": f"<div><ul>{LINKS}</ul></div><div>{NOTE}</div><div>{BODY}</div><div>{REMARKS}</div><div>{NOTE}</div>",
@@ -31,6 +33,11 @@ LAYOUTS = {
     "unclosed": f"<nav>{LINKS.replace('</a></li>', '')}</nav><article><header><h1>{BLOCKS[0]}</h1><p>By us</header>"
     + "".join(f"<p><b>{block}<br>" for block in BLOCKS[1:])
     + f"<form><p>{NOTE}<input></form><div hidden>{NOTE}</div><script>'</p>{NOTE}'</script><!-- {NOTE} -->",
+    "wrapped paragraphs": f"<div>{NOTE}</div><div>{BODY.replace('<p>', '<div><p>').replace('</p>', '</p></div>')}</div>"
+    f"<div>{REMARKS}</div><div><p>{NOTE}</p></div>",
+    "unlabelled advert": f"<main><div class=a>{BODY}<div class=b>Buy one now</div></div><div>{REMARKS}</div></main>",
+    "flat with remarks": f"<ul>{LINKS}</ul>{BODY}{REMARKS}<div>{NOTE}</div>",
+    "lead outside": f"<div>{NOTE}</div><div>{BODY.replace('</p>', '</p><div>', 1)}</div></div><div>{NOTE}</div>",
     "sections": f"<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1>"
     + "".join(f"<section><p>{BLOCKS[at]}<p>{BLOCKS[at + 1]}</section>" for at in (1, 3, 5))
     + f"</div><div>{NOTE}</div>",
@@ -43,8 +50,10 @@ def test_the_article_is_found_whole_and_alone(layout):
 
 
 def test_text_inside_blocks():
-    page = """<article><p> Fish &amp;\n chips&nbsp;cost &#8364;5, <a href=x>un</a><i>less</i> 1 < 2.</p>
-    <ul><li>one<li>two</ul><table><tr><td>a<td>b</table><pre>x\n  y</pre><p><a href=y>All link</a></article>"""
+    page = """<article><p> Fish &amp;\n chips&nbsp;cost &#8364;5,
+    <a href=x>un</a><noscript><div>x</div></noscript><i>less</i> 1 < 2.</p>
+    <ul><li>one<li>two<span class=ad>Buy</span></ul><table><tr><td>a<td>b</table>
+    <pre>x\n  <span class=comment>y</span></pre><p><a href=y>All link</a></article>"""
     assert main_text(page, 1) == "Fish & chips cost €5, unless 1 < 2.\none\ntwo\na\nb\nx y\nAll link"
 
 
@@ -67,7 +76,7 @@ def test_the_threshold_is_the_best_split(values):
 def test_any_markup_has_a_result(data):
     names = "p div a b td tr li h1 nav html body article main form script svg span br header".split()
     tags = [form.format(name) for name in names for form in ("<{}>", "</{}>", "<{} class=ad href>", "<{} role=main/>")]
-    pieces = st.sampled_from([*tags, "<![x", "<!--", "&#99999999999;", "<?", "text "]) | st.text(max_size=4)
+    pieces = st.sampled_from([*tags, "<![x", "<!--", f"&#{'9' * 5_000};", "<?", "text "]) | st.text(max_size=4)
     text = main_text("".join(data.draw(st.lists(pieces, max_size=30))), 1)
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
