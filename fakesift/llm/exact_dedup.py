@@ -5,7 +5,8 @@ few winners are broadcast, so the copies of a frequent text are settled where th
 shuffled, and none of them is frequent enough to overload a task.
 
 Texts are equal if they are identical without their ASCII white space; null counts as empty. The longest original
-stays, then the smallest id, null last. Of rows that are equal in id and text, exactly one stays.
+stays, then the smallest id, null last. Of rows that are equal in id and text, exactly one stays. Texts of any length
+are compared whole, and an empty table gives an empty result.
 """
 
 import math
@@ -85,8 +86,7 @@ def heavy_winners(marks: DataFrame, share: float) -> DataFrame:
     item = F.xxhash64("digest")
     nominated = marks.join(F.broadcast(frequent_candidates(marks, item, share)), item == F.col("item"), "left_semi")
     counted = nominated.groupBy("digest").agg(F.min("claim").alias("winner"), F.count("*").alias("group_size"))
-    verified = counted.where(F.col("group_size") >= max(share * marks.count(), 2))
-    return marks.sparkSession.createDataFrame(verified.toArrow(), verified.schema)
+    return materialize(counted.where(F.col("group_size") >= max(share * marks.count(), 2)), "winners")
 
 
 def _with_winners(marks: DataFrame, winners: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.functions.chance import DEFAULT_SEED, uniform
-from fakesift.llm.rows import let, restored, set_aside, stored_size
+from fakesift.llm.rows import constant, let, restored, set_aside, stored_size
 from fakesift.operators.partitioning import lookup, task_count
-from fakesift.sources.frames import small_frame
 from fakesift.sources.scratch import materialize
 
 # The copies of a document are made in runs of this many, and the runs of a much repeated one go to different tasks.
@@ -65,7 +64,8 @@ def source_rates(
     if weights is None:
         weighted = sizes.withColumn("weight", F.pow("n_bytes", exponent))
     else:
-        given = small_frame(docs.sparkSession, weights.items(), "name string, weight double")
+        listed = [{"name": name, "weight": weight} for name, weight in weights.items()]
+        given = docs.sparkSession.tvf.inline(constant(listed, "array<struct<name string, weight double>>"))
         weighted = sizes.join(given, F.expr("source <=> name"), "left")
     share = F.zeroifnull(F.try_divide("weight", weighted.agg(F.sum("weight")).scalar()))
     rate = F.col("target_share") * epochs * sizes.agg(F.sum("n_bytes")).scalar() / F.col("n_bytes")
@@ -85,6 +85,7 @@ def mix_sources(
     Adds the ``copy`` number from 0, the source's ``rate`` and ``target_share``, and the ``position`` from 0 up to 1
     that the rows are sorted by; they replace any columns of the same name. Draws depend only on the seed, the id and
     the text, any of which but the seed may be null, so repeated rows draw alike. A source without a rate is left out.
+    Texts are copied whole, be they empty or very long, and an empty table gives an empty mixture.
     """
     rates = materialize(rates.withColumn("source", F.array("source")), "rates")
     n_bytes, top_rate = rates.selectExpr("zeroifnull(sum(rate * n_bytes))", "zeroifnull(max(rate))").first()

@@ -11,13 +11,13 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from fakesift.llm.kernels.best_fit import pack_lanes
 from fakesift.llm.kernels.tokens import TextEncoder, id_bytes
-from fakesift.llm.rows import restored, set_aside, text_or_empty
+from fakesift.llm.rows import let, restored, set_aside, text_or_empty
 from fakesift.operators.partitioning import spread
 from fakesift.sources import storage
 
@@ -43,7 +43,7 @@ def cut_pieces(
 
     A document is its text's ids and then ``end_id``, so a null or empty text is one piece of one token. Only a
     document of more than ``max_tokens`` is cut, into pieces of that length and a rest. Every row is a document of its
-    own, even if its id is null or repeated. Other columns are ignored.
+    own, even if its id is null or repeated. Other columns are ignored, and an empty table has no pieces.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(storage.read_bytes(spark, tokenizer_file, MAX_TOKENIZER_BYTES).decode())
@@ -53,12 +53,14 @@ def cut_pieces(
         for encoded in map(TextEncoder(definition.value).encode, batches):
             yield from (encoded[at : at + _TEXTS_PER_BATCH] for at in range(0, len(encoded), _TEXTS_PER_BATCH))
 
+    def cut(ids: Column) -> Column:
+        piece_bytes = F.lit(_ID_BYTES * max_tokens)
+        return F.transform(F.sequence(F.lit(1), F.length(ids), piece_bytes), lambda at: F.substr(ids, at, piece_bytes))
+
     texts = spread(docs.select(id_column, text_column)).toDF("id", "text")
-    ids = F.concat(token_ids(F.make_valid_utf8(text_or_empty("text"))), F.lit(id_bytes([end_id])))
-    encoded = texts.select("id", ids.alias("ids"))
-    piece_bytes = _ID_BYTES * max_tokens
-    pieces = f"transform(sequence(1, length(ids), {piece_bytes}), at -> substr(ids, at, {piece_bytes}))"
-    return encoded.selectExpr("id", f"posexplode({pieces}) AS (piece, token_ids)").select(
+    encoded = texts.select("id", token_ids(F.make_valid_utf8(text_or_empty("text"))).alias("ids"))
+    pieces = let(F.concat("ids", F.lit(id_bytes([end_id]))), cut)
+    return encoded.select("id", F.posexplode(pieces).alias("piece", "token_ids")).select(
         F.col("id").alias(id_column),
         "piece",
         (F.col("piece").cast("bigint") * max_tokens).alias("start"),

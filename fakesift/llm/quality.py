@@ -5,7 +5,8 @@ signal is sketched per group, the group's quartiles give its thresholds, and the
 documents. A group too small to speak for itself uses the merged sketches of its language, or else of the corpus.
 
 A null text has no words, so it fails the base rule like an empty one. A null language or source is a group like any
-other. A value equal to a threshold passes. Repeated rows all count and share one verdict.
+other. A value equal to a threshold passes. Repeated rows all count and share one verdict. Texts of any length are
+measured whole, further columns play no part whatever their names, and an empty table gives an empty result.
 """
 
 from collections.abc import Sequence

@@ -22,6 +22,8 @@ from fakesift.sources.scratch import materialize
 FAN_OUT = 64
 # Shards are sorted in parts, whose sizes only steer the balance of the work and so may be off by this share.
 PART_TOLERANCE = 0.25
+# Beyond this many, parts grow in size and not in number, which bounds the histogram.
+MAX_PARTS = 1 << 15
 
 # A key is a pair of an order value and a tie-breaker below this number, and one integer while probes are chosen.
 _TIES = 1 << 63
@@ -64,8 +66,9 @@ def assign_shards(
     allow. Ties are broken by a hash of id and text, so a value that holds any share of the rows is cut like any other.
     Only rows equal in order value, id and text stay together, in consecutive slots.
 
-    A size is the text's UTF-8 bytes plus 1, so 1 for a null or empty text. With too few rows some shards stay empty.
-    The three columns replace any of the same name. Many tasks sort each shard, and no result depends on their number.
+    A size is the text's UTF-8 bytes plus 1, so 1 for a null or empty text. A very long one is never split, so with
+    too few rows some shards stay empty, and with none all do. The three columns replace any of the same name. Many
+    tasks sort each shard, and no result depends on their number.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -101,7 +104,7 @@ def _boundaries(keys: DataFrame, n_shards: int, tolerance: float) -> tuple[list[
     if not n_rows:
         return [], []
     shard_bytes = n_bytes / n_shards
-    parts_each = math.ceil(task_count(keys, n_bytes) / n_shards)
+    parts_each = math.ceil(min(task_count(keys, n_bytes), MAX_PARTS) / n_shards)
     part_bytes = shard_bytes / parts_each
     shard_goals = [_Goal(shard * shard_bytes, tolerance * shard_bytes) for shard in range(1, n_shards)]
     inner_parts = [part for part in range(n_shards * parts_each) if part % parts_each]

@@ -62,7 +62,8 @@ def judge_captures(
     first list name. So an allowance opens one part of a blocked site.
 
     A null or hostless URL matches nothing. A capture without a fetch time is judged by the intervals that are still
-    open. Repeated rows all stay. The :data:`VERDICT` columns replace any of the same name.
+    open. Repeated rows all stay. The :data:`VERDICT` columns replace any of the same name. URLs of any length are
+    read whole; without captures there are no rows, and without entries nothing is blocked.
     """
     timelines = materialize(_timelines(validity_intervals(entries)), "url-timelines")
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time_column).cast("timestamp")) / 86_400).cast("int"))

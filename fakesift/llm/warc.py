@@ -59,7 +59,8 @@ def page_records(
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest integer id is a response and the others
     are revisits, which refer to it and keep only their HTTP header. Rows that repeat the smallest id are all
     responses, and a null id is larger than any. Without ``fetched_at``, or where it is null, the date is 1970-01-01.
-    A null URL is written as empty, and control characters in one are left out. Other columns are ignored.
+    A null URL is written as empty, and control characters in one are left out. Other columns are ignored. Pages of
+    any length are written whole, and no pages give no records.
     """
     payload = text_or_empty(html_column).cast("binary")
     captures = spread(pages).select(

@@ -1,3 +1,5 @@
+"""The sites, lists and credentials in these tests are made up."""
+
 import random
 from datetime import UTC, date, datetime, timedelta
 
