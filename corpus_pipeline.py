@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table in ``sf_dir`` through all :data:`STAGES`. A stage's working tables go when it ends."""
+    """Take the ``documents`` table in ``sf_dir`` through all :data:`STAGES`, keeping only each one's result."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result_path = scratch_folder(spark, name)
