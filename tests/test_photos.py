@@ -1,11 +1,14 @@
 import hashlib
 import math
+import resource
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fakesift import cli
 from fakesift.functions.file_names import stem
@@ -268,3 +271,14 @@ def test_augmented_summaries_describe_the_drawn_tensors(spark, odd_dir):
         tensor = distortions.training_tensor(pixels, drawn[row["id"]]["draws"], photos.MODEL_INPUT)
         for name, values in pictures.summary(tensor.astype(float)).items():
             assert summaries[row["id"]][name] == pytest.approx(values, abs=1e-4)
+
+
+def test_a_worker_does_not_keep_the_tensors_that_it_has_built(spark):
+    @F.arrow_udf("bigint")
+    def peak_megabytes(flags: pa.Array) -> pa.Array:
+        return pa.array([resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10] * len(flags))
+
+    photo = F.expr("struct(true AS image_ok, 1 AS height, 1 AS width, unhex(lpad(hex(id), 6, '0')) AS pixels)")
+    built = spark.range(1_000, numPartitions=1).select(augmentation.sample_tensor(photo)["image_ok"])
+    assert all(is_ok for (is_ok,) in built.collect())
+    assert spark.range(64, numPartitions=64).select(F.max(peak_megabytes("id"))).first()[0] < 1_500
