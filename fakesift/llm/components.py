@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fakesift.operators.partitioning import lookup
+from fakesift.operators.partitioning import condensed, lookup
 from fakesift.sources.scratch import materialize
 
 _BYTES_PER_NODE = 16
@@ -16,22 +16,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     while its other edges are handed to the parents (Liu and Tarjan, 2019). Paths thus halve until only stars are
     left. No task gathers a node's neighbours, and each step is stored, so a lost executor costs at most one step.
     """
-    edges = _edges(links, F.col("node"), F.col("other"))
+    edges = materialize(_edges(links, F.col("node"), F.col("other")), "edges")
     while True:
         ends = edges.selectExpr("stack(2, high, low, 1, 0, low, low, 0, 1) AS (node, parent, as_high, as_low)")
         totals = [F.min("parent").alias("parent"), F.sum("as_high").alias("as_high"), F.sum("as_low").alias("as_low")]
-        nodes = materialize(ends.groupBy("node").agg(*totals), "nodes")
+        nodes = condensed(ends.groupBy("node").agg(*totals), "nodes", at_most=edges)
         n_nodes, n_unsettled = nodes.selectExpr("count(*)", "count_if(as_high > 0 AND as_high + as_low > 1)").first()
         if not n_unsettled:
             return edges.selectExpr("high AS node", "low AS root")
+        joined, n_bytes = edges, n_nodes * _BYTES_PER_NODE
         for end, far_end in (("high", "low"), ("low", "high")):
             parents = nodes.selectExpr(f"node AS {end}", f"parent AS {end}_parent")
             degrees = nodes.selectExpr(f"node AS {end}", f"as_{end} AS count")
-            n_bytes = n_nodes * _BYTES_PER_NODE
-            edges = lookup(edges, parents, end, "inner", spread_by=far_end, table_bytes=n_bytes, counts=degrees)
-        edges = _edges(edges, F.expr("if(low = high_parent, high, high_parent)"), F.col("low_parent"))
+            joined = lookup(joined, parents, end, "inner", spread_by=far_end, table_bytes=n_bytes, counts=degrees)
+        moved = _edges(joined, F.expr("if(low = high_parent, high, high_parent)"), F.col("low_parent"))
+        edges = condensed(moved, "edges", at_most=edges)
 
 
 def _edges(frame: DataFrame, one: Column, other: Column) -> DataFrame:
     oriented = frame.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return materialize(oriented.where("high != low").distinct(), "edges")
+    return oriented.where("high != low").distinct()

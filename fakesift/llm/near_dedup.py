@@ -23,14 +23,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.llm.components import connected_components
 from fakesift.llm.kernels.bags import band_keys, spanning_links
 from fakesift.llm.rows import first_of_each, restored, row_key, set_aside, words
 from fakesift.llm.sieve import sift
-from fakesift.operators.partitioning import lookup, spread
+from fakesift.operators.partitioning import condensed, lookup, spread
 from fakesift.sources.scratch import materialize
 
 # A tile compares one or two blocks. On average a block holds at most this many texts, and this many shingles.
@@ -85,15 +85,14 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
     texts = spread(docs.select(id_column, text_column))
     texts = texts.select(row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     signed = materialize(_signed(texts, similarity), "signatures")
-    wordings = signed.groupBy("wording").agg(
-        F.min("claim").alias("claim"), F.count("*").alias("count"), F.first("bands").alias("bands")
-    )
-    nodes = materialize(wordings.withColumn("node", F.monotonically_increasing_id()), "wordings")
-
-    rooted = _with_root(nodes.drop("bands"), _classes(nodes, texts, similarity))
-    totals = [F.min("claim").alias("winner"), F.sum("count").alias("class_size")]
-    shared = _in_groups(rooted, _totals(rooted, "root", totals, "class_size > 1"), "root")
-    shared = materialize(shared.select("wording", "winner", "class_size", "count"), "classes")
+    alike = [F.first(name).alias(name) for name in ("load", "bands")]
+    wordings = signed.groupBy("wording").agg(F.min("claim").alias("claim"), F.count("*").alias("count"), *alike)
+    nodes = condensed(wordings.withColumn("node", F.monotonically_increasing_id()), "wordings", at_most=signed)
+
+    rooted = _with_root(nodes.select("node", "wording", "claim", "count"), _classes(nodes, texts, similarity))
+    classes = _totals(rooted, "root", "min(claim) AS winner", "sum(count) AS class_size").where("class_size > 1")
+    shared = _in_groups(rooted, condensed(classes, "classes", at_most=nodes), "root")
+    shared = condensed(shared.select("wording", "winner", "class_size", "count"), "shared", at_most=nodes)
     counts = shared.select("wording", "count")
     judged = lookup(signed.drop("bands"), shared.drop("count"), "wording", spread_by="claim", counts=counts)
     return judged.selectExpr(
@@ -105,10 +104,14 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's unique ``claim`` to stay, of which the least wins, the digest of its ``wording``, and ``bands``."""
+    """Per row: its unique ``claim`` to stay, its ``wording`` as a digest, its ``load`` on a block, and ``bands``."""
     claim = F.struct(F.isnull("key.id").alias("lacks_id"), "key", F.monotonically_increasing_id().alias("row_no"))
-    wording = F.unhex(F.md5(F.array_join("words", " ")))
-    bags = with_bags(texts, similarity.shingle_words).select(claim.alias("claim"), wording.alias("wording"), "bag")
+    bags = with_bags(texts, similarity.shingle_words).select(
+        claim.alias("claim"),
+        F.unhex(F.md5(F.array_join("words", " "))).alias("wording"),
+        F.greatest(F.size("words") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS)).alias("load"),
+        "bag",
+    )
     banding = similarity.n_bands, similarity.band_width
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,69 +123,73 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to a lesser one."""
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = _totals(entries, "bucket", [F.min("node").alias("pivot")], "count > 1")
-    members = materialize(_in_groups(sift(entries, buckets, "bucket")[0], buckets, "bucket"), "members")
-    candidates = materialize(nodes.join(members, "node", "left_semi").select("node", "claim.key"), "candidates")
-    wanted = first_of_each(sift(texts, candidates, "key")[0], "key", "key").join(candidates, "key")
-    bags = with_bags(wanted, similarity.shingle_words)
-    share_of_block = F.greatest(F.size("bag") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
-    bags = materialize(bags.select("node", "bag", share_of_block.alias("load")), "bags")
-
-    followers = materialize(members.select("pivot", "node").distinct().join(bags.drop("bag"), "node"), "followers")
+    entries = nodes.select("node", "load", F.explode("bands").alias("bucket"))
+    buckets = condensed(_totals(entries, "bucket", "min(node) AS pivot").where("count > 1"), "buckets", at_most=nodes)
+    members = condensed(_in_groups(sift(entries, buckets, "bucket")[0], buckets, "bucket"), "members", at_most=nodes)
+    followers = condensed(members.drop("bucket").distinct(), "followers", at_most=members)
     crowds = followers.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_blocks")).where("n_blocks > 1")
-    crowds = materialize(crowds, "crowds")
-    blocks = "if(node = pivot, sequence(0, n_blocks - 1), array(pmod(xxhash64(pivot, node), n_blocks)))"
-    tiles = (
-        lookup(followers, crowds, "pivot", spread_by="node")
-        .fillna(1, "n_blocks")
-        .selectExpr("node", "pivot", f"explode({blocks}) AS block")
-        .select("node", F.xxhash64("pivot", "block").alias("tile"))
-    )
-    roots = connected_components(_verified_links(tiles, bags, similarity.threshold))
+    crowds = condensed(crowds, "crowds", at_most=followers)
+
+    candidates = nodes.join(followers, "node", "left_semi").select("node", "claim.key")
+    candidates = condensed(candidates, "candidates", at_most=followers)
+    wanted = first_of_each(sift(texts, candidates, "key")[0], "key", "key").join(candidates, "key")
+    bags = materialize(with_bags(wanted, similarity.shingle_words).select("node", "bag"), "bags")
+    roots = connected_components(_verified_links(_tiles_around_pivots(followers, crowds), bags, similarity.threshold))
     if crowds.isEmpty():
         return roots
 
     crowded = _with_root(lookup(members, crowds, "pivot", "left_semi", spread_by="node"), roots)
-    buckets = _totals(crowded, "bucket", [F.expr("min(root) < max(root) AS is_divided")], "is_divided")
-    divided = materialize(_in_groups(crowded, buckets, "bucket").select("bucket", "node", "root"), "divided")
-    tiles = materialize(_tiles_across_classes(_within_reach(divided, bags, similarity.threshold)), "tiles")
+    divided = _totals(crowded, "bucket", "min(root) < max(root) AS is_divided").where("is_divided")
+    unsettled = _in_groups(crowded, condensed(divided, "divided", at_most=members), "bucket")
+    unsettled = condensed(unsettled.select("bucket", "node", "root", "load"), "unsettled", at_most=members)
+    tiles = _tiles_across_classes(_within_reach(unsettled, bags, similarity.threshold))
     if tiles.isEmpty():
         return roots
     links = _verified_links(tiles, bags, similarity.threshold)
     return connected_components(links.unionByName(roots.withColumnRenamed("root", "other")))
 
 
+def _tiles_around_pivots(followers: DataFrame, crowds: DataFrame) -> DataFrame:
+    """``node`` and ``tile``: one tile for a pivot's followers, or ``n_blocks`` of them that each include the pivot."""
+    blocks = "if(node = pivot, sequence(0, n_blocks - 1), array(pmod(xxhash64(pivot, node), n_blocks)))"
+    return (
+        lookup(followers, crowds, "pivot", spread_by="node")
+        .fillna(1, "n_blocks")
+        .selectExpr("node", "pivot", f"explode({blocks}) AS block")
+        .select("node", F.xxhash64("pivot", "block").alias("tile"))
+    )
+
+
 def _within_reach(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The ``members`` that could be similar enough to another of their bucket, with their ``load``.
+    """The ``members`` that could be similar enough to another of their bucket.
 
     A shingle that no other member has adds to the union and not to the overlap. So no similarity of a text exceeds
     its other shingles over all of its own plus the fewest such private ones that anyone in the bucket has.
     """
     involved = bags.join(members, "node", "left_semi")
     shingles = involved.select("node", F.explode("bag").alias("shingle"))
-    owners = shingles.groupBy("shingle").agg(*map(F.expr, ["min(node) AS node", "max(node) AS last", "count(*) AS n"]))
-    private = owners.where("node = last").groupBy("node").agg(F.sum("n").alias("n_private"))
-    sizes = bags.select("node", "load", F.size("bag").alias("n_shingles"))
-    sized = materialize(members.join(sizes, "node").join(private, "node", "left").fillna(0, "n_private"), "private")
-    bounded = _in_groups(sized, _totals(sized, "bucket", [F.min("n_private").alias("fewest")]), "bucket")
-    return bounded.where(F.expr("(n_shingles - n_private) / (n_shingles + fewest)") >= threshold)
+    owners = _totals(shingles, "shingle", "min(node) AS node", "max(node) AS last")
+    private = owners.where("node = last").groupBy("node").agg(F.sum("count").alias("n_private"))
+    sizes = involved.select("node", F.size("bag").alias("n_shingles")).join(private, "node", "left").fillna(0)
+    sized = condensed(members.join(sizes, "node"), "sized", at_most=bags)
+    fewest = condensed(_totals(sized, "bucket", "min(n_private) AS fewest"), "fewest", at_most=sized)
+    bound = F.expr("(n_shingles - n_private) / (n_shingles + fewest)")
+    return condensed(_in_groups(sized, fewest, "bucket").where(bound >= threshold), "within-reach", at_most=sized)
 
 
 def _tiles_across_classes(members: DataFrame) -> DataFrame:
     """``node`` and ``tile``, such that two members of a bucket meet unless both are in its largest class."""
-    loads = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"), F.count("*").alias("count"))
-    plans = loads.groupBy("bucket").agg(
+    plans = _totals(members, ["bucket", "root"], "sum(load) AS load").groupBy("bucket")
+    plans = plans.agg(
         F.max_by("root", F.struct("load", "root")).alias("main_root"),
         F.expr("ceil(sum(load) - max(load)) AS n_stray"),
         F.expr("ceil(max(load)) AS n_main"),
         F.sum("count").alias("count"),
     )
-    plans = materialize(plans.where("n_stray > 0"), "tile-plans")
     block = "if(root = main_root, n_stray + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_stray))"
     partners = "array_remove(sequence(0, n_stray - 1 + if(root = main_root, 0, n_main)), block)"
     return (
-        lookup(members, plans, "bucket", "inner", spread_by="node", counts=plans.select("bucket", "count"))
+        _in_groups(members, condensed(plans.where("n_stray > 0"), "plans", at_most=members), "bucket")
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr("node", "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile")
@@ -198,11 +205,10 @@ def _with_root(frame: DataFrame, roots: DataFrame) -> DataFrame:
     return frame.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _totals(frame: DataFrame, key: str, totals: list[Column], condition: str = "true") -> DataFrame:
-    """The stored ``totals`` and ``count`` of each group that meets ``condition``."""
-    return materialize(frame.groupBy(key).agg(*totals, F.count("*").alias("count")).where(condition), key)
+def _totals(frame: DataFrame, key: str | list[str], *totals: str) -> DataFrame:
+    return frame.groupBy(key).agg(*map(F.expr, totals), F.count("*").alias("count"))
 
 
 def _in_groups(frame: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """The rows of the ``groups`` with their :func:`_totals`: what a window would give, but for groups of any size."""
+    """The rows of the stored ``groups`` with their totals: what a window would give, but for groups of any size."""
     return lookup(frame, groups.drop("count"), key, "inner", spread_by="node", counts=groups.select(key, "count"))

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fakesift.sources.scratch import materialize
-
 # The filter has at most this many 64-bit words, whatever the data. With more keys than that it would pass most rows.
 MAX_WORDS = 1 << 22
 MAX_KEYS_PER_WORD = 24
@@ -23,7 +21,7 @@ def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFra
         return rows, rows.limit(0)
     word = F.pmod(F.xxhash64(key), min(n_keys // KEYS_PER_WORD + 1, MAX_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}) >> {shift})" for shift in (0, 6, 12)))
-    bloom_filter = materialize(keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")), "filter")
+    bloom_filter = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
     probed = rows.withColumn("word", word).join(F.broadcast(bloom_filter), "word", "left")
     may_match = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
     return probed.where(may_match).drop("word", "bits"), probed.where(~may_match).drop("word", "bits")
