@@ -87,7 +87,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
     signed = materialize(_signed(texts, similarity), "signatures")
     alike = [F.first(name).alias(name) for name in ("load", "bands")]
     wordings = signed.groupBy("wording").agg(F.min("claim").alias("claim"), F.count("*").alias("count"), *alike)
-    nodes = condensed(wordings.withColumn("node", F.monotonically_increasing_id()), "wordings", at_most=signed)
+    nodes = materialize(wordings.withColumn("node", F.monotonically_increasing_id()), "wordings")
 
     rooted = _with_root(nodes.select("node", "wording", "claim", "count"), _classes(nodes, texts, similarity))
     classes = _totals(rooted, "root", "min(claim) AS winner", "sum(count) AS class_size").where("class_size > 1")
@@ -124,7 +124,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to a lesser one."""
     entries = nodes.select("node", "load", F.explode("bands").alias("bucket"))
-    buckets = condensed(_totals(entries, "bucket", "min(node) AS pivot").where("count > 1"), "buckets", at_most=nodes)
+    buckets = materialize(_totals(entries, "bucket", "min(node) AS pivot").where("count > 1"), "buckets")
     members = condensed(_in_groups(sift(entries, buckets, "bucket")[0], buckets, "bucket"), "members", at_most=nodes)
     followers = condensed(members.drop("bucket").distinct(), "followers", at_most=members)
     crowds = followers.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_blocks")).where("n_blocks > 1")

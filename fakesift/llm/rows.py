@@ -38,7 +38,9 @@ def constant(value: list, kind: str) -> Column:
 
 def row_key(id_column: str, *content: Column | str) -> Column:
     """A join key that leads from a verdict back to its rows, even where ids are null or repeat with other content."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(*content).alias("content"))
+    # Stored fields are nullable. Were these not, a join with stored keys would cast them and so shuffle once more.
+    parts = {"id": F.col(id_column), "content": F.xxhash64(*content)}
+    return F.struct(*[F.nullif(part, F.lit(None)).alias(name) for name, part in parts.items()])
 
 
 def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
