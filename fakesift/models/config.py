@@ -49,7 +49,7 @@ class TrainingConfig:
     modalities: tuple[str, ...] = MODALITIES
     text_encoder: str = ""
     image_encoder: str = ""
-    hidden_units: tuple[int, ...] = (64,)
+    hidden_units: tuple[int, ...] = (32,)
     epochs: int = 10
     steps_per_epoch: int = 6
     batch_size: int = BATCH_SIZE
