@@ -8,7 +8,7 @@ has one row for each bucket in use, which is about 115 for every factor of ten t
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -30,8 +30,15 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """``by``, the ``count`` of values, and for each share the least value that so many of them do not exceed."""
-    group = Window.partitionBy(*by)
-    reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
-    value = F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR)
-    found = [F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()]
-    return merge(sketches, by).withColumn("reached", reached).groupBy(*by).agg(F.sum("count").alias("count"), *found)
+
+    def value_at(share: float) -> Column:
+        def advance(so_far: Column, entry: Column) -> Column:
+            further = entry.withField("count", so_far["count"] + entry["count"])
+            return F.when(so_far["count"] / F.col("count") < share, further).otherwise(so_far)
+
+        reached = F.aggregate(F.slice("entries", 2, F.size("entries")), F.col("entries")[0], advance)
+        return F.pow(F.lit(_GROWTH), reached["bucket"]) * (1 - RELATIVE_ERROR)
+
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("entries")
+    whole = merge(sketches, by).groupBy(*by).agg(F.sum("count").alias("count"), entries)
+    return whole.select(*by, "count", *[value_at(share).alias(name) for name, share in shares.items()])
