@@ -52,6 +52,8 @@ def cut_pieces(
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for encoded in map(TextEncoder(definition.value).encode, batches):
             yield from (encoded[at : at + _TEXTS_PER_BATCH] for at in range(0, len(encoded), _TEXTS_PER_BATCH))
+            # A worker outlives its task, and would keep what the largest batch needed.
+            pa.default_memory_pool().release_unused()
 
     def cut(ids: Column) -> Column:
         piece_bytes = F.lit(_ID_BYTES * max_tokens)
