@@ -191,7 +191,9 @@ def _fit_on_key_columns(labelled: DataFrame, path: str, training_rows: str = "tr
 
 
 def _numeric_features(labelled: DataFrame) -> list[str]:
-    return [*(name for name in measure_columns(labelled) if name not in DERIVED_FEATURES), *DERIVED_FEATURES]
+    """The usual measures, further ones by name and then the derived ones, whatever the order of the table's columns."""
+    found = set(measure_columns(labelled)) - set(DERIVED_FEATURES)
+    return [*(name for name in MEASURES if name in found), *sorted(found - set(MEASURES)), *DERIVED_FEATURES]
 
 
 def _model_columns(features: DataFrame) -> DataFrame:

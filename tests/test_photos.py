@@ -278,7 +278,8 @@ def test_a_worker_does_not_keep_the_tensors_that_it_has_built(spark):
     def peak_megabytes(flags: pa.Array) -> pa.Array:
         return pa.array([resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10] * len(flags))
 
-    photo = F.expr("struct(true AS image_ok, 1 AS height, 1 AS width, unhex(lpad(hex(id), 6, '0')) AS pixels)")
-    built = spark.range(1_000, numPartitions=1).select(augmentation.sample_tensor(photo)["image_ok"])
-    assert all(is_ok for (is_ok,) in built.collect())
+    photo = "(true AS image_ok, 1 AS height, 1 AS width, unhex(lpad(hex(id), 6, '0')) AS pixels) AS photo"
+    rows = spark.range(1_000, numPartitions=1).selectExpr(photo)
+    built = rows.withColumn("tensor", augmentation.sample_tensor(F.col("photo")))
+    assert all(is_ok for (is_ok,) in built.select("tensor.image_ok").collect())
     assert spark.range(64, numPartitions=64).select(F.max(peak_megabytes("id"))).first()[0] < 1_500
