@@ -67,6 +67,12 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
+def test_a_single_machine_that_names_no_folder_gets_one_for_this_process():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    first, second = (Path(scratch_folder(session, "table").removeprefix("file://")) for _ in range(2))
+    assert first != second and first.parent == second.parent and first.parent.is_dir()
+
+
 def test_fetching_checks_the_size(spark):
     assert fetch_if_small(spark.range(5), 5).num_rows == 5 and fetch_if_small(spark.range(6), 5) is None
     with pytest.raises(ValueError, match="more than 5 rows"):
