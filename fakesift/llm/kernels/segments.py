@@ -1,131 +1,256 @@
-"""The candidate segments of texts, and the features of each as a whole."""
+"""Every segment of whole texts, and the features of each as a whole."""
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from fakesift.kernels.arrays import starts
 from fakesift.llm.kernels.hashing import draw
 from fakesift.llm.kernels.patterns import digits_of, is_ip_address, passes_luhn
 
 MAX_TOKENS = 12
 FEATURE_BITS = 18
-# Text is tokenized up to this many characters from an anchor.
-REACH = 120
-
-# Words that announce a name or a credential, in English, German, French and Spanish.
-_TITLES = "mr mrs ms miss dr prof herr frau mme monsieur madame señor señora".split()
-_CUES = [*_TITLES, "name", "nom", "nombre", "password", "passwd", "passwort", "secret", "token"]
-# A candidate holds a digit, an at sign or a spelt-out dot, or starts within CUE_TOKENS tokens after a cue.
-CUE_TOKENS = 2
-_ANCHOR = re.compile(rf"[0-9@]+|\b(?:dot|{'|'.join(_CUES)})\b", re.IGNORECASE)
+
+# Words that announce a name or a credential, in English, German, French and Spanish. They are features, not conditions.
+_TITLES = "mr mrs ms miss dr prof herr frau mme monsieur madame señor señora"
+_CUE_GROUPS = (_TITLES, "name nom nombre", "password passwd passwort secret token key")
+_CUES = {cue: number for number, group in enumerate(_CUE_GROUPS, 1) for cue in group.split()}
+_TELLING_WORDS = frozenset([*_CUES, "at", "dot"])
+_OTHER_SPACE = re.compile(r"[^\S ]")
+_WORD_BREAK = re.compile(r"[-._]|(?<=[a-z])(?=[A-Z])")
 _TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}\b|\w+(?:[-.%+@/']\w+)*|\S")
 _DOTTED_QUAD = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _ACCOUNT_NUMBER = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
-# Features look this many tokens back, so windows are kept apart by as many empty ones.
+# Features look this many tokens back, so texts are kept apart by as many empty ones.
 _CONTEXT = 3
+# An odd multiplier that folds the values of a feature into one.
+_FOLD = 0x2545F4914F6CDD1D
 
 
 class Tokens(NamedTuple):
-    """The tokens near the anchors of some texts, as parallel arrays. Those that part windows have ``text_no`` -1."""
+    """All tokens of some texts, as parallel arrays. Those that part texts have ``text_no`` -1.
+
+    Tokens of one ``sort`` agree in all the fields after it.
+    """
 
     text_no: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    opens_line: np.ndarray
     word: np.ndarray
+    sort: np.ndarray
     shape: np.ndarray
     exact_shape: np.ndarray
     n_digits: np.ndarray
-    is_word: np.ndarray
     is_plain: np.ndarray
-    opens: np.ndarray
     is_anchor: np.ndarray
-    is_cue: np.ndarray
+    cue: np.ndarray
+
+
+class _Forms(NamedTuple):
+    """What some segments are made of, as parallel arrays."""
+
+    shape: np.ndarray
+    exact_shape: np.ndarray
+    n_digits: np.ndarray
+    n_plain: np.ndarray
+    n_anchors: np.ndarray
+
+    @classmethod
+    def empty(cls, count: int) -> "_Forms":
+        return cls(*np.zeros((2, count), np.uint64), *np.zeros((3, count), np.int64))
+
+    def extended(self, rows: np.ndarray, tokens: Tokens, at: np.ndarray, step: int) -> "_Forms":
+        """The forms in ``rows``, of ``step`` tokens each, with the tokens ``at`` added to their ends."""
+        spacing = _is_glued(tokens, at) & (step > 0)
+        return _Forms(
+            draw(self.shape[rows], tokens.shape[at] + spacing),
+            draw(self.exact_shape[rows], tokens.exact_shape[at] + spacing),
+            self.n_digits[rows] + tokens.n_digits[at],
+            self.n_plain[rows] + tokens.is_plain[at],
+            self.n_anchors[rows] + tokens.is_anchor[at],
+        )
+
+    def has_checksum(self) -> np.ndarray:
+        return (self.n_digits >= 4) & (self.n_plain == 0)
 
 
 def tokenize(texts: Sequence[str]) -> Tokens:
-    """The tokens of every stretch of ``texts`` in which an entity may lie."""
-    gap = [(-1,) + (0,) * (len(Tokens._fields) - 1)] * _CONTEXT
-    rows, known = list(gap), {}
-    for text_no, text in enumerate(texts):
-        for low, high in _windows(text):
-            for token in _TOKEN.finditer(text, low, high):
-                if token[0] not in known:
-                    known[token[0]] = _traits(token[0])
-                rows.append((text_no, *token.span(), *known[token[0]]))
-            rows += gap
-    return Tokens(*np.ascontiguousarray(np.array(rows, np.int64).T))
+    """The tokens of the whole ``texts``."""
+    joined, text_start = " ".join(["", *texts]), starts([len(text) + 1 for text in texts]) + 1
+    spellings, spelling_no, start, end = _split(joined)
+    opens_line = np.frombuffer(joined.encode("utf-32-le"), np.uint32)[start - 1] == ord("\n")
+    first_token = np.searchsorted(start, text_start)
+    text_no = np.repeat(np.arange(len(texts)), np.diff(first_token))
+
+    stand_ins = pa.array([_stand_in(token) for token in spellings], pa.large_string()).dictionary_encode()
+    by_stand_in = np.array([_traits(token) for token in stand_ins.dictionary.to_pylist()], np.int64).reshape(-1, 6)
+    traits, sorts = np.unique(by_stand_in, axis=0, return_inverse=True)
+    sorts, words = sorts[stand_ins.indices.to_numpy()], np.fromiter(map(_word, spellings), np.int64, len(spellings))
+
+    gaps = np.repeat(first_token, _CONTEXT)
+    places = [np.insert(at, gaps, 0) for at in (start - text_start[text_no], end - text_start[text_no], opens_line)]
+    rows = np.insert(spelling_no, gaps, len(spellings))
+    by_spelling = [np.append(column, 0).take(rows) for column in (words, sorts + 1, *traits[sorts].T)]
+    return Tokens(np.insert(text_no, gaps, -1), *places, *by_spelling)
 
 
 def candidates(tokens: Tokens, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last token of each candidate that starts at one of the tokens ``first``, ordered by both."""
-    first = first[tokens.opens[first] > 0]
+    """The first and last token of every segment that starts at one of the tokens ``first``, ordered by both."""
     last = np.minimum(first[:, None] + np.arange(MAX_TOKENS), len(tokens.start) - 1)
-    follows_cue = tokens.is_cue[first[:, None] - 1 - np.arange(CUE_TOKENS)].any(axis=1, keepdims=True)
-    is_anchored = follows_cue | (tokens.is_anchor[last].cumsum(axis=1) > 0)
-    is_unbroken = np.minimum.accumulate(tokens.text_no[last], axis=1) >= 0
-    rows, lengths = np.nonzero(is_anchored & is_unbroken & (tokens.is_word[last] > 0))
+    rows, lengths = np.nonzero(np.minimum.accumulate(tokens.text_no[last], axis=1) >= 0)
     return first[rows], last[rows, lengths]
 
 
-def features(texts: Sequence[str], tokens: Tokens, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """For each candidate, the numbers of its features: its whole shape, its make-up, checksums and context."""
+def promising(tokens: Tokens, places: range, weights: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`candidates` that start at ``places`` and have a checksum to try or the ``needed`` score of a kind.
 
-    def is_glued(at: np.ndarray) -> np.ndarray:
-        return tokens.start[at] == tokens.end[at - 1]
+    Every segment is scored here by all its features but one, that of its size. Segments made of the same sorts of
+    tokens share a form, which is weighed once.
+    """
+    first = np.arange(max(places.start, _CONTEXT), min(places.stop, len(tokens.start) - _CONTEXT))
+    if not len(first):
+        return first, first
+    reached = np.minimum(np.arange(first[0], first[-1] + MAX_TOKENS), len(tokens.start) - _CONTEXT)
+    opening = weigh(weights, _opening_features(tokens, first)) - needed.astype(weights.dtype)
+    closing = weigh(weights, _closing_features(tokens, reached))
+    sorts = 2 * tokens.sort[reached] + _is_glued(tokens, reached)
 
-    shape = exact_shape = np.zeros(len(first), np.uint64)
-    n_digits = n_plain = 0
+    form_no, forms, levels = np.zeros(len(first), np.int64), _Forms.empty(1), []
     for step in range(MAX_TOKENS):
-        at, is_inside = np.minimum(first + step, last), first + step <= last
-        spacing = is_glued(at) & (step > 0)
-        shape = np.where(is_inside, draw(shape, tokens.shape[at] + spacing), shape)
-        exact_shape = np.where(is_inside, draw(exact_shape, tokens.exact_shape[at] + spacing), exact_shape)
-        n_digits, n_plain = n_digits + tokens.n_digits[at] * is_inside, n_plain + tokens.is_plain[at] * is_inside
-    checksum = np.zeros(len(first), np.int64)
-    for at in np.flatnonzero((n_digits >= 4) & (n_plain == 0)):
+        longer_no, examples = _distinct(form_no << 32 | sorts[step : step + len(first)])
+        form_no, forms = longer_no, forms.extended(form_no[examples], tokens, reached[examples + step], step)
+        levels.append((form_no, first[examples], reached[examples + step], *forms))
+    form_nos, *columns = zip(*levels, strict=True)
+    firsts, lasts, *fields = map(np.concatenate, columns)
+    forms = _Forms(*fields)
+    by_form = weigh(weights, _form_features(tokens, firsts, lasts, forms, np.zeros_like(firsts)))
+    by_form[forms.has_checksum()] = np.inf
+
+    kept = []
+    for step, offset in enumerate(starts([len(examples) for examples in columns[0]])[:-1]):
+        surplus = by_form[offset:].take(form_nos[step], axis=0)
+        surplus += opening
+        surplus += closing[step : step + len(first)]
+        kept.append(np.flatnonzero(surplus > 0) // len(needed) * MAX_TOKENS + step)
+    rows, steps = np.divmod(np.unique(np.concatenate(kept)), MAX_TOKENS)
+    first, last = first[rows], reached[rows + steps]
+    is_unbroken = (tokens.text_no[first] == tokens.text_no[last]) & (tokens.text_no[first] >= 0)
+    return first[is_unbroken], last[is_unbroken]
+
+
+def weigh(weights: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Per row and kind, the total weight of the features that the ``columns`` number."""
+    return sum(weights.take(column, axis=0) for column in columns)
+
+
+def features(texts: Sequence[str], tokens: Tokens, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For each candidate, the numbers of its features: its whole shape, its make-up, checksums and context."""
+    forms, checksum = _Forms.empty(len(first)), np.zeros(len(first), np.int64)
+    for step in range((last - first).max(initial=-1) + 1):
+        rows = np.flatnonzero(first + step <= last)
+        for field, values in zip(forms, forms.extended(rows, tokens, first[rows] + step, step), strict=True):
+            field[rows] = values
+    for at in np.flatnonzero(forms.has_checksum()):
         checksum[at] = _checksum(texts[tokens.text_no[first[at]]][tokens.start[first[at]] : tokens.end[last[at]]])
+    columns = _numbered("size", [(forms.shape.view(np.int64), np.frexp(tokens.end[last] - tokens.start[first])[1])])
+    columns += _form_features(tokens, first, last, forms, checksum)
+    return np.stack(columns + _opening_features(tokens, first) + _closing_features(tokens, last), axis=1)
+
+
+def _form_features(tokens: Tokens, first: np.ndarray, last: np.ndarray, forms: _Forms, checksum: np.ndarray) -> list:
     templates = [
         (last - first,),
-        (shape,),
-        (exact_shape, checksum),
+        (forms.shape,),
+        (forms.exact_shape.view(np.int64), checksum),
         (checksum,),
-        (n_plain,),
-        (np.minimum(n_digits, 24), n_plain > 0),
-        (shape, np.frexp(tokens.end[last] - tokens.start[first])[1]),
+        (forms.n_plain,),
+        (np.minimum(forms.n_digits, 24), forms.n_plain > 0),
+        (forms.n_anchors > 0, forms.n_plain > 0),
         (tokens.shape[first], tokens.shape[last]),
-        (tokens.word[first],),
+    ]
+    return _numbered("form", templates)
+
+
+def _opening_features(tokens: Tokens, first: np.ndarray) -> list[np.ndarray]:
+    templates = [(tokens.word[first - back],) for back in range(_CONTEXT + 1)]
+    templates += [
+        (tokens.shape[first - 1], _is_glued(tokens, first), tokens.shape[first]),
+        (tokens.opens_line[first], tokens.shape[first]),
+        (tokens.cue[first], tokens.cue[first - 1], tokens.shape[first]),
+        (tokens.cue[first - 2], tokens.shape[first - 1]),
+        (tokens.cue[first - 3], tokens.shape[first - 2], tokens.shape[first - 1]),
+    ]
+    return _numbered("opening", templates)
+
+
+def _closing_features(tokens: Tokens, last: np.ndarray) -> list[np.ndarray]:
+    templates = [
         (tokens.word[last],),
-        (tokens.word[first - 1],),
-        (tokens.word[first - 2],),
-        (tokens.word[first - 3],),
-        (tokens.shape[first - 1], is_glued(first), tokens.shape[first]),
-        (tokens.shape[last], is_glued(last + 1), tokens.shape[last + 1]),
+        (tokens.word[last + 1],),
+        (tokens.shape[last], _is_glued(tokens, last + 1), tokens.shape[last + 1]),
+        (tokens.shape[last], tokens.shape[last + 1], tokens.opens_line[last + 1], tokens.opens_line[last + 2]),
     ]
-    columns = []
-    for number, values in enumerate(templates):
-        hashed = draw(np.zeros(len(first), np.uint64), number)
-        for value in values:
-            hashed = draw(hashed, value)
-        columns.append((hashed >> (64 - FEATURE_BITS)).astype(np.int32))
-    return np.stack(columns, axis=1)
-
-
-def _windows(text: str) -> Iterator[tuple[int, int]]:
-    low = high = None
-    for anchor in _ANCHOR.finditer(text):
-        if high is not None and anchor.start() - REACH > high:
-            yield low, high
-            high = None
-        low, high = max(anchor.start() - REACH, 0) if high is None else low, anchor.end() + REACH
-    if high is not None:
-        yield low, high
+    return _numbered("closing", templates)
+
+
+def _numbered(family: str, templates: Sequence[tuple]) -> list[np.ndarray]:
+    seeds = draw(np.full(len(templates), zlib.crc32(family.encode()), np.uint64), np.arange(len(templates)))
+    keys = (reduce(lambda key, value: key * _FOLD + value, values) for values in templates)
+    return [(draw(seed, key) >> (64 - FEATURE_BITS)).astype(np.int32) for seed, key in zip(seeds, keys, strict=True)]
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number from 0 for each key, equal for equal keys, and for each number a place that has it."""
+    numbers = pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+    examples = np.empty(numbers.max() + 1, np.int64)
+    examples[numbers] = np.arange(len(keys))
+    return numbers, examples
+
+
+def _is_glued(tokens: Tokens, at: np.ndarray) -> np.ndarray:
+    return (tokens.start[at] == tokens.end[at - 1]) & (tokens.text_no[at] == tokens.text_no[at - 1])
+
+
+def _split(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens of a text, and for each token in turn its number among those, its start and its end.
+
+    Tokens fill the pieces between white space without gaps, so each distinct piece is read once.
+    """
+    spaced = pa.array([_OTHER_SPACE.sub(" ", text)], pa.large_string())
+    encoded = pc.split_pattern(spaced, " ").flatten().dictionary_encode()
+    pieces, piece_size = encoded.indices.to_numpy(), pc.utf8_length(encoded.dictionary).to_numpy()
+    found = pa.array(_TOKEN.findall(" ".join(encoded.dictionary.to_numpy(False))), pa.large_string())
+    spellings, size = found.dictionary_encode(), pc.utf8_length(found).to_numpy()
+    found_start, piece_start = starts(size), starts(piece_size)
+    first_found = np.searchsorted(found_start, piece_start)
+
+    counts = np.diff(first_found)[pieces]
+    rows = np.repeat(first_found[pieces] - starts(counts)[:-1], counts) + np.arange(counts.sum())
+    start = np.repeat(starts(piece_size[pieces] + 1)[:-1] - piece_start[pieces], counts) + found_start[rows]
+    return spellings.dictionary.to_numpy(False).tolist(), spellings.indices.to_numpy()[rows], start, start + size[rows]
+
+
+def _word(token: str) -> int:
+    is_code = len(token) > 12 and not token.isalpha() and any(map(str.isdigit, token))
+    return zlib.crc32((token[:4] if is_code else token).lower().encode())
+
+
+def _stand_in(token: str) -> str:
+    """A token with the same :func:`_traits`, which is one of two for nearly all words."""
+    if token.isalpha() and token[1:].islower() and token.lower() not in _TELLING_WORDS:
+        return "Word" if token[0].isupper() else "word"
+    return token
 
 
 def _traits(token: str) -> tuple[int, ...]:
-    """A token's values for the fields of :class:`Tokens` from ``word`` on."""
+    """A token's values for the fields of :class:`Tokens` from ``shape`` on."""
     word = token.lower()
     classes = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token)
     exact_shape = re.sub(r"([Aa])\1+", r"\1", classes)
@@ -138,11 +263,10 @@ def _traits(token: str) -> tuple[int, ...]:
         exact_shape = f"{shape}{len(token).bit_length()}"
     elif token.count(":") > 2 or "::" in token:
         shape = exact_shape = "x:"
-    n_digits, is_word = classes.count("9"), token[-1].isalnum()
-    spelling = word[:4] if n_digits and len(word) > 12 else word
-    hashes = [zlib.crc32(form.encode()) for form in (spelling, shape, exact_shape)]
+    n_digits, hashes = classes.count("9"), [zlib.crc32(form.encode()) for form in (shape, exact_shape)]
     is_plain, is_anchor = shape == "a" and word not in ("at", "dot"), n_digits > 0 or "@" in word or word == "dot"
-    return *hashes, n_digits, is_word, is_plain, is_word or token in "+(", is_anchor, word in _CUES
+    # The last part of a name such as DB_PASSWORD or accessToken says what it holds.
+    return *hashes, n_digits, is_plain, is_anchor, _CUES.get(_WORD_BREAK.split(token)[-1].lower(), 0)
 
 
 def _checksum(segment: str) -> int:

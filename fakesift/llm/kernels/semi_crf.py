@@ -8,10 +8,21 @@ of neighbouring labels. Tokens of label 0 and the steps between them score 0, so
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from fakesift.llm.kernels.segments import FEATURE_BITS, MAX_TOKENS, Tokens, candidates, features, tokenize
+from fakesift.kernels.arrays import reuse_freed_memory, starts
+from fakesift.llm.kernels.segments import (
+    FEATURE_BITS,
+    MAX_TOKENS,
+    Tokens,
+    candidates,
+    features,
+    promising,
+    tokenize,
+    weigh,
+)
 
 Span = tuple[str, int, int]
 
@@ -19,8 +30,12 @@ TEXTS_PER_STEP = 48
 LEARNING_RATE = 0.5
 # Candidates are scored for this many first tokens at a time, whatever the length of a text.
 TOKENS_AT_ONCE = 1 << 14
+# Whole texts are tokenized together until they have about this many characters.
+CHARS_AT_ONCE = 1 << 21
 
 _NEVER = -1e9
+# Far more than sums of weights can differ by when they are added in another order.
+_ROUNDING = 0.01
 
 
 @dataclass(frozen=True)
@@ -49,22 +64,28 @@ class SpanModel:
         return model
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The entities of the best segmentation of each text."""
+        """The entities of the best segmentation of each whole text."""
         found: list[list[Span]] = [[] for _ in texts]
-        if self.kinds:
-            tokens = tokenize(texts)
-            for first, last, label in best_segmentation(list(self._contenders(texts, tokens)), self.transitions):
+        if not self.kinds:
+            return found
+        reuse_freed_memory()
+        _, cuts = np.unique(starts([len(text) for text in texts])[:-1] // CHARS_AT_ONCE, return_index=True)
+        for low, high in pairwise([*cuts, len(texts)]):
+            tokens = tokenize(some := texts[low:high])
+            for first, last, label in best_segmentation(list(self._contenders(some, tokens)), self.transitions):
                 span = self.kinds[label - 1], int(tokens.start[first]), int(tokens.end[last])
-                found[tokens.text_no[first]].append(span)
+                found[low + tokens.text_no[first]].append(span)
         return found
 
     def _contenders(self, texts: Sequence[str], tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
         """The scored segments, except those that label 0 beats between any neighbours and so in any segmentation."""
         entering = (self.transitions[:, 1:] - self.transitions[:, :1]).max(axis=0)
         leaving = (self.transitions[1:] - self.transitions[:1]).max(axis=1)
+        # The one feature that is still missing from a segment's score adds at most the largest weight.
+        needed = -entering - leaving - self.weights.max(axis=0) - _ROUNDING
         for at in range(0, len(tokens.start), TOKENS_AT_ONCE):
-            first, last = candidates(tokens, np.arange(at, min(at + TOKENS_AT_ONCE, len(tokens.start))))
-            scores = sum(self.weights[column] for column in features(texts, tokens, first, last).T)
+            first, last = promising(tokens, range(at, at + TOKENS_AT_ONCE), self.weights, needed)
+            scores = weigh(self.weights, features(texts, tokens, first, last).T)
             for row, kind in zip(*np.nonzero(scores + entering + leaving > 0), strict=True):
                 yield int(first[row]), int(last[row]), int(kind) + 1, float(scores[row, kind])
 
@@ -97,7 +118,7 @@ def best_segmentation(segments: Sequence[tuple[int, int, int, float]], transitio
 
 
 class Lattice:
-    """All segmentations of the windows of a few annotated texts, side by side, and the true one."""
+    """All segmentations of a few annotated texts, side by side, and the true one."""
 
     def __init__(self, texts: Sequence[str], spans: Sequence[Sequence[Span]], kinds: Sequence[str]):
         tokens = tokenize(texts)

@@ -3,8 +3,9 @@
 Patterns with checks settle plain email and IP addresses, card numbers and international phone numbers. The model
 adds what they cannot see: whatever kinds its annotated passages teach, such as disguised addresses, local phone
 numbers, names and keys. It scores each candidate segment as a whole, by its shape, its checksums and the words around
-it, and dynamic programming chooses boundaries and kinds together. An entity has at most twelve tokens, and either
-holds a digit, an at sign or a spelt-out dot, or follows a cue such as a title.
+it, and dynamic programming chooses boundaries and kinds together. Every run of up to twelve tokens of the whole text
+is a candidate. Digits, at signs and cues such as titles are features, and a candidate is set aside only when a bound on
+its score shows that it cannot be part of the best segmentation.
 """
 
 import io

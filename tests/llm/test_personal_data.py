@@ -112,6 +112,48 @@ def test_dynamic_programming_agrees_with_trying_every_segmentation(seed, monkeyp
     assert likelihood == pytest.approx(scores[spans] - np.logaddexp.reduce(list(scores.values())), abs=1e-4)
 
 
+@given(st.lists(st.text("aZé😀1:.@_ \n\t\u00a0", max_size=40), max_size=4))
+@settings(deadline=None)
+def test_whole_texts_are_tokenized_and_every_segment_is_a_candidate(texts):
+    tokens = segments.tokenize(texts)
+    first, last = segments.candidates(tokens, np.arange(len(tokens.start)))
+    expected = []
+    for no, text in enumerate(texts):
+        hits = list(segments._TOKEN.finditer(text))
+        for at, hit in enumerate(hits):
+            expected += [(no, hit.start(), end.end()) for end in hits[at : at + segments.MAX_TOKENS]]
+    assert list(zip(tokens.text_no[first], tokens.start[first], tokens.end[last], strict=True)) == expected
+
+
+@pytest.mark.parametrize("shift", [0, 0.1, 0.2, 0.3])
+def test_pruning_and_batching_change_no_segmentation(shift, monkeypatch):
+    texts, model = ["", *(passage(seed)[0] for seed in range(150)), prose(1, 500)], random_model(1)
+    model.weights[:] -= shift
+    with monkeypatch.context() as patch:
+        patch.setattr(semi_crf, "promising", lambda read, *_: segments.candidates(read, np.arange(len(read.start))))
+        expected = model.find(texts)
+    monkeypatch.setattr(semi_crf, "TOKENS_AT_ONCE", 97)
+    monkeypatch.setattr(semi_crf, "CHARS_AT_ONCE", 1_000)
+    assert model.find(texts) == expected
+
+
+def test_entities_are_found_far_from_any_digit_or_cue():
+    leads = {"Contact ": "name", "Signed, ": "name"}
+    leads |= dict.fromkeys(["api_key=", "access_token=", "DB_PASSWORD="], "secret")
+
+    def planted(seed: int, n_words: int) -> tuple[str, list[tuple]]:
+        chance = random.Random(seed)
+        lead, kind = chance.choice(list(leads.items()))
+        # The names and credentials are made up for this test.
+        entity = prose(seed, 2).title() if kind == "name" else "".join(chance.choices("abcdefgh", k=24))
+        before = f"{prose(seed + 0.1, n_words)} {lead}"
+        return f"{before}{entity} {prose(seed + 0.2, n_words)}", [(kind, len(before), len(before) + len(entity))]
+
+    model = SpanModel.fit(*zip(*(planted(seed, 4) for seed in range(400)), strict=True), epochs=3)
+    texts, expected = zip(*(planted(seed, 100) for seed in range(1_000, 1_040)), strict=True)
+    assert model.find(texts) == list(expected)
+
+
 def test_the_slopes_are_those_of_the_likelihood():
     model = random_model(0)
     lattice = Lattice(["to 12 34 or 5", "a 7"], [[("a", 3, 5), ("b", 6, 11)], []], model.kinds)
