@@ -2,8 +2,9 @@
 
 The standard library's parser streams a page's events, which are cut into lines at block boundaries, since the line
 breaks of the source mean nothing. Each line gets its characters per tag, where links and what the page labels as
-menu, advert, form or comment count as no text. The ratios are smoothed with a Gaussian and split into two clusters.
-The dense cluster marks the content, which is widened to the elements that hold it.
+menu, advert, form or comment count as no text, and what it declares as its article weighs more. The ratios are smoothed
+with a Gaussian and split into two clusters. The dense cluster marks the content, which is widened to the elements that
+hold it.
 """
 
 import pyarrow as pa

@@ -43,6 +43,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 LINK_SHARE = 0.6
 # Text under the page's headline counts this many times when containers compete for being the article.
 HEADLINE_WEIGHT = 4
+# Text that the page declares as an article, or else as its main part, counts this many times, in its ratio too.
+ARTICLE_WEIGHT = 4
+MAIN_WEIGHT = 2
 
 
 @dataclass(eq=False, slots=True)
@@ -157,7 +160,7 @@ def main_text(html: str, sigma: float) -> str:
         return ""
     ratios = np.array([max(len(line.text) - line.link_chars, 1) / max(line.n_tags, 1) for line in lines]) * is_prose
     # The square root keeps one very long paragraph from becoming a cluster of its own.
-    densities = np.sqrt(ratios)
+    densities = np.sqrt(ratios * [_declared_weight(line) for line in lines])
     smoothed = smooth(densities, sigma)
     threshold = min(two_means_threshold(smoothed), smoothed[is_prose].max())
     prose = list(compress(lines, is_prose))
@@ -207,14 +210,14 @@ def _prose_lines(lines: list[_Line], furniture: list[_Element]) -> np.ndarray:
         covers[int(heads_article), element.end] -= 1
     is_around, is_in_article_header = covers.cumsum(axis=1)[:, :-1] > 0
     is_menu = np.fromiter(map(_is_menu, lines), bool)
-    is_prose = ~(is_around | is_menu | (is_in_article_header & ~is_headline))
-    for tags in (("article",), _CONTAINERS):
-        is_declared = is_prose & np.array([getattr(line.block.article, "tag", "") in tags for line in lines], bool)
-        # Teasers are often declared as articles too, but then the headline and most of the text lie elsewhere.
-        is_teaser = (is_headline & is_prose).any() and not (is_headline & is_declared).any()
-        if is_declared.any() and not (is_teaser and 2 * sizes[is_declared].sum() < sizes[is_prose].sum()):
-            return is_declared
-    return is_prose
+    return ~(is_around | is_menu | (is_in_article_header & ~is_headline))
+
+
+def _declared_weight(line: _Line) -> int:
+    """Tags only weigh in, because teasers and comments are often declared as articles too."""
+    if line.block.article is None:
+        return 1
+    return ARTICLE_WEIGHT if line.block.article.tag == "article" else MAIN_WEIGHT
 
 
 def _content_regions(lines: list[_Line], is_dense: np.ndarray) -> np.ndarray:
@@ -228,7 +231,7 @@ def _content_regions(lines: list[_Line], is_dense: np.ndarray) -> np.ndarray:
     headed = {container for at in headlines for container in containers[at + 1 : at + 2]}
     chars = Counter()
     for line, container, counts in zip(lines, containers, is_dense, strict=True):
-        chars[container] += len(line.text) * (counts or container in headed)
+        chars[container] += len(line.text) * _declared_weight(line) * (counts or container in headed)
     best = max(chars, key=lambda container: chars[container] * (HEADLINE_WEIGHT if container in headed else 1))
     alike = [other for other in +chars if _look(other) == _look(best)]
     is_repeatable = best.tag == "section" or (best.tag == "div" and best.names)

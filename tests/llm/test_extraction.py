@@ -49,6 +49,17 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout], extraction.SMOOTHING_LINES).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_declared_article_settles_a_close_call_but_loses_to_far_denser_text(tag):
+    def found(declared: list[str], other: list[str]) -> list[str]:
+        page = f"<{tag}><p>{'<p>'.join(declared)}</{tag}><ul>{LINKS}</ul><div><p>{'<p>'.join(other)}</div>"
+        return main_text(page, extraction.SMOOTHING_LINES).split("\n")
+
+    shorter, longer = [prose(seed, 60) for seed in range(3)], [prose(seed, 80) for seed in range(3, 6)]
+    assert found(["Read on", NOTE], longer) == longer
+    assert found(shorter, longer) == shorter
+
+
 def test_text_inside_blocks():
     page = """<article><p> Fish &amp;\n chips&nbsp;cost &#8364;5,
     <a href=x>un</a><noscript><div>x</div></noscript><i>less</i> 1 < 2.</p>
