@@ -1,5 +1,6 @@
 """Reaching files from inside a task, on any file system that PyArrow knows."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -16,6 +17,21 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), local[1]) if local else fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
 
 
+def files_in(path: str) -> Iterator[fs.FileInfo]:
+    """The files directly in a folder; an absent one has none.
+
+    A local or mounted folder is read entry by entry. For any other store, PyArrow only offers the whole list at once.
+    """
+    file_system, location = locate(path)
+    if file_system.type_name != "local":
+        entries = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+        yield from (entry for entry in entries if entry.is_file)
+    elif file_system.get_file_info(location).type != fs.FileType.NotFound:
+        with os.scandir(location) as found:
+            entries = (file_system.get_file_info(entry.path) for entry in found)
+            yield from (entry for entry in entries if entry.is_file)
+
+
 @contextmanager
 def published(path: str) -> Iterator[BinaryIO]:
     """Write under a name of this attempt's own and then rename, so that a lost task leaves no half file at ``path``."""

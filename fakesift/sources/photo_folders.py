@@ -6,11 +6,10 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fakesift.kernels.files import locate
+from fakesift.kernels.files import files_in, locate
 from fakesift.kernels.png import SIGNATURE, encode
 from fakesift.operators.partitioning import task_count
 from fakesift.sources import storage
@@ -39,9 +38,7 @@ def read_photo_folder(spark: SparkSession, path: str) -> DataFrame:
     schema = arrow_schema(_LISTING_SCHEMA)
 
     def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, location = locate(folder)
-        entries = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
-        for some in batched((entry for entry in entries if entry.is_file), 10_000):
+        for some in batched(files_in(folder), 10_000):
             columns = [[getattr(entry, fact) for entry in some] for fact in ("base_name", "mtime", "size")]
             yield pa.record_batch(columns, schema=schema)
 

@@ -1,6 +1,7 @@
 import hashlib
 import math
 import resource
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from fakesift import cli
 from fakesift.functions.file_names import stem
 from fakesift.kernels import distortions, png
+from fakesift.kernels.files import files_in
 from fakesift.operators import augmentation, photos
 from fakesift.operators.photo_files import keep_photographed, photos_of
 from fakesift.plans.catalog import Catalog
@@ -174,6 +176,19 @@ def test_a_plain_folder_serves_as_the_photo_source(spark, tmp_path):
     assert {row.file_name for row in files.collect()} == {path.name for path in tmp_path.iterdir()}
 
 
+def test_listing_a_folder_does_not_hold_all_its_entries(tmp_path):
+    (tmp_path / "inner").mkdir()
+    for number in range(5_000):
+        (tmp_path / f"{number}.png").touch()
+    tracemalloc.start()
+    try:
+        n_files = sum(1 for _ in files_in(str(tmp_path)))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_files == 5_000 and peak_bytes < 50_000
+
+
 @pytest.mark.usefixtures("either_size")
 def test_the_photos_of_some_listings(spark, odd_dir):
     listings = small_frame(spark, zip([7, 7, -1, 20, 23, 16]), "item_id bigint")
