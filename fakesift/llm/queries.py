@@ -6,7 +6,20 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fakesift.llm import exact_dedup, extraction, mixing, near_dedup, packing, personal_data, quality, sharding, warc
+from fakesift.llm import (
+    conversation_repair,
+    exact_dedup,
+    extraction,
+    jaccard_join,
+    mixing,
+    near_dedup,
+    packing,
+    periodic_runs,
+    personal_data,
+    quality,
+    sharding,
+    warc,
+)
 from fakesift.llm.kernels.patterns import PATTERN_KINDS
 from fakesift.llm.rows import text_or_empty
 from fakesift.sources.scratch import scratch_folder
@@ -16,7 +29,7 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, lang, source) or ``pages`` (page_id, url, html), with any further columns."""
+    """``documents``, ``pages`` or ``conversations``, with whatever columns the stored table has."""
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
@@ -46,6 +59,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.mark_near_duplicates(read_table(spark, folder, "documents"))
 
 
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the component of texts linked by a Jaccard similarity of 0.85 on four-word shingles."""
+    return jaccard_join.jaccard_components(read_table(spark, folder, "documents"))
+
+
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of at most 2,048 tokens of ``docs``, each with the ``ids_crc32`` of its ``token_ids``."""
     return packing.cut_pieces(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("token_ids"))
@@ -108,3 +126,35 @@ def personal_data_report(docs: DataFrame, annotated: DataFrame) -> DataFrame:
         F.sha2(personal_data.span_list(F.col("by_pattern")), 256).alias("base_sha256"),
         personal_data.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the one with the most periods, and digests of all and of the collapsed text."""
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return found.withColumn("best", periodic_runs.most_repeated("runs")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length DIV best.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def conversation_repair_report(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """For each ``conv_id`` that is ``expected``: the faults of its ``turns``, their cheapest repair, and its digest.
+
+    A conversation without any turn has nothing to repair.
+    """
+    repairs = conversation_repair.summarize_repairs(conversation_repair.repair_conversations(turns))
+    parts = repairs.unionByName(conversation_repair.turn_gaps(turns), allowMissingColumns=True)
+    return (
+        parts.unionByName(expected.select("conv_id").distinct(), allowMissingColumns=True)
+        .groupBy("conv_id")
+        .agg(
+            *[F.expr(f"zeroifnull(max({name})) AS {name}") for name in ("gaps", *conversation_repair.TOTALS)],
+            F.expr("coalesce(max(audit), '') AS audit"),
+            F.expr("coalesce(max(repaired_sha256), sha2('', 256)) AS repaired_sha256"),
+        )
+    )
