@@ -62,7 +62,8 @@ def find_periodic_runs(
         for batch in batches:
             yield from map(examine, in_portions(batch))
 
-    rows = set_aside(spread(docs), found=find_runs(text_or_empty(text_column)))
+    # As a generated column, the search stays a step of its own, whatever expression the texts come from.
+    rows = set_aside(spread(docs), found=F.explode(F.array(find_runs(text_or_empty(text_column)))))
     return restored(rows.select("*", "found.*"), "runs", "collapsed")
 
 
