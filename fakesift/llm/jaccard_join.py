@@ -11,7 +11,7 @@ T-occurrence search is divided twice, by Spark and then within tasks:
    a heap, probes its long ones by binary search, and keeps the sets that reach the required overlap.
 4. Connected components turn the links into groups, without ever listing all pairs of one.
 
-Nothing is sampled or capped, and shingles are compared by 64-bit hashes. Only a crowd of texts that fall just short of
+Nothing is left out or capped, and shingles are compared by 64-bit hashes. Only a crowd of texts that fall just short of
 the threshold and have hardly a shingle of their own costs the square of its size.
 """
 
@@ -32,13 +32,16 @@ from fakesift.llm.kernels.inverted_lists import shingle_sets, spanning_links
 from fakesift.llm.kernels.words import in_portions
 from fakesift.llm.rows import first_of_each, row_key, text_or_empty
 from fakesift.llm.sieve import sift
-from fakesift.operators.partitioning import condensed, lookup, spread
+from fakesift.operators.partitioning import condensed, lookup, spread, task_count
 from fakesift.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 THRESHOLD = 0.85
 # A set's head leaves out this share of the overlap that a link needs; a quarter of the set remains at the threshold.
 TAIL_SHARE = Fraction(7, 8)
+# This many postings per shuffle partition are drawn to find the hot lists, which are those drawn HOT_DRAWS times.
+DRAWS_PER_PARTITION = 400
+HOT_DRAWS = 10
 
 
 def jaccard_components(
@@ -110,7 +113,8 @@ class _Search:
             for batch in batches:
                 yield from map(describe, in_portions(batch))
 
-        return texts.withColumn("set", describe_sets("text")).selectExpr("* EXCEPT (text, set)", "set.*")
+        described = texts.withColumn("set", describe_sets("text"))
+        return described.selectExpr("* EXCEPT (text, set)", "set.*", "size(set.head) AS head_size")
 
     def roots(self, sets: DataFrame, keys: DataFrame) -> DataFrame:
         """``node`` and ``root`` for each of the distinct ``sets`` that links lead from to a lesser one."""
@@ -119,9 +123,10 @@ class _Search:
         texts = first_of_each(sift(self._texts, candidates, "key")[0], "key", "key").join(candidates, "key")
         texts = materialize(texts.select("node", "text"), "texts")
 
-        crowded = members.where("is_crowded").select("node").distinct()
-        if not members.where("is_crowded").isEmpty():
-            whole_sets = materialize(self.sets(texts.join(crowded, "node"), Fraction(0)), "whole-sets")
+        crowded = condensed(members.where("is_crowded").select("node").distinct(), "crowded", at_most=candidates)
+        if not crowded.isEmpty():
+            crowded_texts = sift(texts, crowded, "node")[0].join(crowded, "node")
+            whole_sets = materialize(self.sets(crowded_texts, Fraction(0)), "whole-sets")
             refined = self._short_lists(whole_sets, Fraction(0)).withColumn("bucket", F.xxhash64("bucket"))
             members = members.where("NOT is_crowded").union(refined)
 
@@ -130,7 +135,8 @@ class _Search:
         roots = connected_components(self._links(first_tiles, texts))
         if (unsettled := buckets.unsettled(roots)) is None:
             return roots
-        links = self._links(tiles_across_classes(merged_crowds(unsettled)), texts)
+        crowds = merged_crowds(unsettled)
+        links = self._links(tiles_across_classes(crowds), sift(texts, crowds, "node")[0])
         return connected_components(links.unionByName(roots.withColumnRenamed("root", "other")))
 
     def _short_lists(self, sets: DataFrame, tail_share: Fraction) -> DataFrame:
@@ -139,9 +145,7 @@ class _Search:
         Sets that overlap in T shingles have all but ``tail_share`` of those in both heads. Lists are ordered alike for
         all nodes, so the shortest one that two partners have in common is among neither's longest T - 1 of them.
         """
-        postings = sets.select("node", "n_shingles", F.explode("head").alias("bucket"))
-        lists = materialize(totals(postings, "bucket", "count(*) AS length").where("count > 1"), "lists")
-        shared = in_groups(sift(postings, lists, "bucket")[0], lists, "bucket")
+        shared = _shared_postings(sets).join(sets.select("node", "n_shingles"), "node")
         of_node = Window.partitionBy("node")
         rank = F.row_number().over(of_node.orderBy(F.desc("length"), "bucket"))
         ranked = shared.withColumns({"rank": rank, "likeness": F.count("*").over(of_node) / F.col("n_shingles")})
@@ -165,3 +169,19 @@ class _Search:
         threshold, width = self._threshold, self._width
         filled = tiles.select("tile", "node", "root").join(texts, "node").groupBy("tile")
         return filled.applyInArrow(lambda tile: spanning_links(tile, width, threshold), "node bigint, other bigint")
+
+
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """``node``, ``bucket`` and the list's ``length`` for each shingle that lies in several heads, by one shuffle.
+
+    A hot list is not gathered. Its length is an estimate, which serves as well because all its nodes get the same.
+    There is at most one such list for every :data:`HOT_DRAWS` draws.
+    """
+    postings = sets.select("node", F.explode("head").alias("bucket"))
+    n_postings = sets.agg(F.sum("head_size")).first()[0] or 0
+    stride = 1 + n_postings // (DRAWS_PER_PARTITION * task_count(sets))
+    drawn = postings.where(F.xxhash64("node", "bucket") % stride == 0).groupBy("bucket").count()
+    hot = materialize(drawn.where(F.col("count") >= HOT_DRAWS), "hot-lists")
+    salted = postings.join(F.broadcast(hot), "bucket", "left").withColumn("salt", F.expr("nvl2(count, node, NULL)"))
+    length = F.coalesce(F.col("count") * stride, F.count("*").over(Window.partitionBy("bucket", "salt")))
+    return salted.select("node", "bucket", length.alias("length")).where("length > 1")
