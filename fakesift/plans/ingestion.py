@@ -1,7 +1,5 @@
 """Bringing listings into stored tables: CSV exports, the feed of edits, and statistics that follow new exports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,7 @@ from fakesift.operators.validation import accepted_rows, lightened, rejected_row
 from fakesift.operators.versions import newest_versions
 from fakesift.schema import UNLABELLED_TYPES, ddl, require_columns
 from fakesift.sources import storage
-from fakesift.sources.merge_table import MergeTable
-from fakesift.sources.scratch import cached, store_table
+from fakesift.sources.scratch import cached, read_or_empty, store_table
 
 
 def ingest_exports(records: DataFrame, output: str) -> DataFrame:
@@ -23,26 +20,41 @@ def ingest_exports(records: DataFrame, output: str) -> DataFrame:
 
 
 class ListingTable:
-    """The current version of every unlabelled listing, kept up to date from a feed of late and repeated messages."""
+    """The current version of every unlabelled listing, kept up to date from a feed of late and repeated messages.
+
+    Versions are appended to a Parquet table and a read picks the newest of each id, so a merge costs as much as its
+    piece of the feed. A version that is stored twice, as after a broken merge, changes nothing.
+    """
+
+    _COLUMNS = {**UNLABELLED_TYPES, "update_id": "bigint", "updated_at": "timestamp", "was_loaded": "boolean"}
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{ddl(UNLABELLED_TYPES)}, update_id bigint, updated_at timestamp, was_loaded boolean"
-        self._table = MergeTable(spark, path, schema, partial(newest_versions, was_loaded=F.max("was_loaded")))
+        self._spark, self._path = spark, path
 
     def load(self, listings: DataFrame) -> None:
         """Store the listings that predate the feed. Any update is newer than these."""
         require_columns(listings, UNLABELLED_TYPES, "the listing table")
         unversioned = ["bigint(NULL) AS update_id", "timestamp(NULL) AS updated_at", "true AS was_loaded"]
-        self._table.write(listings.selectExpr(*UNLABELLED_TYPES, *unversioned))
+        listings.selectExpr(*UNLABELLED_TYPES, *unversioned).write.parquet(self._path, "append")
 
     def merge(self, updates: DataFrame) -> None:
         """Merge any piece of the feed. The order of pieces, and merging one twice, make no difference."""
-        self._table.write(updates.selectExpr("*", "false AS was_loaded"))
+        winners = newest_versions(updates).withColumn("was_loaded", F.lit(False))
+        winners.selectExpr(*self._COLUMNS).write.parquet(self._path, "append")
 
     def read(self) -> DataFrame:
         """The listings with their ``outcome`` (kept, updated or inserted) and the message that won."""
         outcome = "CASE WHEN update_id IS NULL THEN 'kept' WHEN was_loaded THEN 'updated' ELSE 'inserted' END"
-        return self._table.read().selectExpr(*UNLABELLED_TYPES, f"{outcome} AS outcome", "update_id", "updated_at")
+        return self._newest().selectExpr(*UNLABELLED_TYPES, f"{outcome} AS outcome", "update_id", "updated_at")
+
+    def compact(self, path: str) -> "ListingTable":
+        """Write the same table to a new ``path`` without its outdated versions."""
+        self._newest().write.parquet(path)
+        return ListingTable(self._spark, path)
+
+    def _newest(self) -> DataFrame:
+        versions = read_or_empty(self._spark, self._path, ddl(self._COLUMNS))
+        return newest_versions(versions, was_loaded=F.max("was_loaded"))
 
 
 class RollingScaler:

@@ -9,7 +9,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fakesift.sources.storage import OwnedPaths, require_replaceable
+from fakesift.sources.frames import small_frame
+from fakesift.sources.storage import OwnedPaths, exists, require_replaceable
 
 _scope: ContextVar[OwnedPaths | None] = ContextVar("scratch_scope", default=None)
 
@@ -42,13 +43,23 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def store_table(frame: DataFrame, path: str) -> DataFrame:
+def store_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet, replacing earlier output, and return the stored copy."""
     require_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.parquet(path, "overwrite", partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def overwrite_partitions(frame: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``frame`` into a partitioned Parquet table, replacing just the partitions for which it has rows."""
+    frame.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, which has no rows until it is first written."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else small_frame(spark, [], schema)
+
+
 def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``frame`` once and cut its lineage. Later passes read only the columns they need."""
     return store_table(frame, scratch_folder(frame.sparkSession, label))

@@ -2,10 +2,10 @@
 
 import json
 import uuid
-from collections.abc import Iterable
 from typing import Any
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_FILE_BYTES = 1 << 30
 
@@ -37,6 +37,15 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} holds files that are no earlier output, so it is not replaced")
 
 
+def require_apart(frame: DataFrame, path: str) -> None:
+    """Fail if ``frame`` is read from ``path``, where replacing the output would destroy the input."""
+    file_system, location = locate(frame.sparkSession, path)
+    folder = urlsplit(file_system.makeQualified(location).toUri().toString())
+    for file in map(urlsplit, frame.inputFiles()):
+        if file.netloc == folder.netloc and f"{file.path}/".startswith(f"{folder.path}/"):
+            raise ValueError(f"{path} is also the input, so it is not replaced")
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """Names of the folders directly under ``parent`` that hold ``file_name``, sorted."""
     file_system, pattern = locate(spark, f"{parent}/*/{file_name}")
@@ -102,7 +111,7 @@ class OwnedPaths:
             file_system.delete(location, True)
             self._paths.remove(path)
 
-    def release_all(self, sparing: Iterable[str] = ()) -> None:
-        """Remove everything that this run created, ``sparing`` some paths."""
-        for path in self._paths - set(sparing):
+    def release_all(self) -> None:
+        """Remove everything that this run created."""
+        for path in list(self._paths):
             self.release(path)

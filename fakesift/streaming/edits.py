@@ -13,6 +13,7 @@ from fakesift.plans.catalog import Catalog
 from fakesift.plans.preprocessing import KeyStatistics
 from fakesift.plans.scoring import Scorer
 from fakesift.schema import ddl
+from fakesift.sources.increments import BUCKETS
 from fakesift.sources.scratch import materialize
 from fakesift.streaming.job import StreamJob, first_deliveries
 
@@ -82,8 +83,8 @@ class PhotoReadiness(StreamJob):
 
     _EDIT = ("update_id", "id", "item_id", "updated_at")
 
-    def __init__(self, catalog: Catalog, folder: str):
-        super().__init__(catalog, folder)
+    def __init__(self, catalog: Catalog, folder: str, n_buckets: int = BUCKETS):
+        super().__init__(catalog, folder, n_buckets)
         arrival = "item_id bigint, modified_at timestamp"
         self.arrivals = self.table("photo_arrivals", arrival, self._first_arrivals, bucket_key="item_id")
         edit = "update_id bigint, id bigint, item_id bigint, updated_at timestamp"

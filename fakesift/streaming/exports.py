@@ -59,14 +59,12 @@ class EncoderUpdate(StreamJob):
         return first_deliveries(records.selectExpr(digest, LABEL, "brand_name", "seller_id", CATEGORY), "digest")
 
     def store(self, increment: DataFrame, number: int) -> None:
-        counts = count_keys(increment)
-        self.counts.write(counts.unionByName(self._saved.counts) if number == 0 else counts, number)
+        self.counts.write(count_keys(increment), number)
 
     def encoder(self) -> TargetEncoder:
         """The encoder for everything counted so far."""
-        if not self.counts.exists():
-            return self._saved
-        return TargetEncoder.from_counts(self.counts.read(), self._saved.smoothing)
+        counts = sum_counts(self._saved.counts.unionByName(self.counts.read()))
+        return TargetEncoder.from_counts(counts, self._saved.smoothing)
 
     def result(self) -> DataFrame:
         """Every key's counts and its rate under the current prior."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fakesift.plans.catalog import Catalog
-from fakesift.sources.merge_table import Fold, MergeTable
+from fakesift.sources.increments import BUCKETS, Fold, Increments
 from fakesift.sources.scratch import scratch_scope
 
 # Streams remember every key they have seen, which outgrows the executors' heaps. A session's own choice comes first.
@@ -39,14 +39,17 @@ class StreamJob(ABC):
     """Reads a stream from a catalog and keeps tables in ``folder`` current.
 
     Spark saves the stream's progress in that folder and replays an interrupted increment under its old number, and
-    the tables store each number once, so a restart loses and repeats nothing. No job sets a watermark: rows arrive
-    days late here, and every one of them counts.
+    a table replaces that number's partition, so a restart loses and repeats nothing. No job sets a watermark: rows
+    arrive days late here, and every one of them counts. Tables that are looked up by key get ``n_buckets``; choose
+    several times as many as there are keys in a usual increment.
     """
 
     output_mode = "append"
 
-    def __init__(self, catalog: Catalog, folder: str):
+    def __init__(self, catalog: Catalog, folder: str, n_buckets: int = BUCKETS):
         self.catalog, self.folder = catalog, folder
+        self._n_buckets = n_buckets
+        self._tables: dict[str, Increments] = {}
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -72,6 +75,8 @@ class StreamJob(ABC):
         spark = self.catalog.spark
         # State partitions are fixed at the first start and never coalesced, so fit them to the cluster.
         wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        # Otherwise a job with a Python source stops after a replayed increment, before it has caught up.
+        wanted["spark.sql.streaming.triggerAvailableNowWrapper.enabled"] = "true"
         unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
         try:
             for name, value in unset.items():
@@ -86,9 +91,16 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, fold: Fold | None = None, bucket_key: str | None = None) -> MergeTable:
+    def table(self, name: str, schema: str, fold: Fold | None = None, bucket_key: str | None = None) -> Increments:
         """One of the job's stored tables."""
-        return MergeTable(self.catalog.spark, f"{self.folder}/{name}", schema, fold, bucket_key)
+        path = f"{self.folder}/{name}"
+        self._tables[name] = Increments(self.catalog.spark, path, schema, fold, bucket_key, self._n_buckets)
+        return self._tables[name]
+
+    def compact(self, output: str) -> None:
+        """Write each table to ``output`` with its history folded, to take its place while the job is stopped."""
+        for name, table in self._tables.items():
+            table.compact(f"{output}/{name}")
 
     def _store_and_tidy(self, increment: DataFrame, number: int) -> None:
         with scratch_scope(self.catalog.spark):

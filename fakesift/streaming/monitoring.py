@@ -8,7 +8,7 @@ from fakesift.operators import runs
 from fakesift.operators.metrics import is_usable
 from fakesift.plans.catalog import Catalog
 from fakesift.schema import LABEL, TABLE_SCHEMAS
-from fakesift.sources.merge_table import latest_revision
+from fakesift.sources.increments import BUCKETS, latest_revision
 from fakesift.sources.scratch import materialize
 from fakesift.streaming.job import StreamJob, first_deliveries
 
@@ -19,8 +19,8 @@ class RunMonitor(StreamJob):
     An increment revises the stored losses of just the epochs that it touches, and statuses follow from those losses.
     """
 
-    def __init__(self, catalog: Catalog, folder: str, patience: int = runs.PATIENCE):
-        super().__init__(catalog, folder)
+    def __init__(self, catalog: Catalog, folder: str, patience: int = runs.PATIENCE, n_buckets: int = BUCKETS):
+        super().__init__(catalog, folder, n_buckets)
         self._patience = patience
         self.steps = self.table("steps", TABLE_SCHEMAS["batch_metrics"], runs.latest_steps, bucket_key="run_id")
         epoch = "run_id bigint, epoch int, loss double, revision bigint"

@@ -98,10 +98,12 @@ def test_a_bad_record_in_a_listing_file_fails_the_job(spark, tmp_path):
 
 def test_the_feed_may_be_merged_in_pieces_in_any_order_and_twice(spark, odd_dir, tmp_path):
     catalog = Catalog(spark, odd_dir)
-    ListingTable(spark, str(tmp_path)).load(catalog.listings("test"))
+    ListingTable(spark, f"{tmp_path}/table").load(catalog.listings("test"))
     for piece in ("updated_at >= '2025-03-01'", "updated_at < '2025-03-01'", "update_id < 500"):
-        ListingTable(spark, str(tmp_path)).merge(catalog.table("listing_updates").where(piece))
-    assert_matches_sql(ListingTable(spark, str(tmp_path)).read(), ingestion_sql.CURRENT_LISTINGS, odd_dir)
+        ListingTable(spark, f"{tmp_path}/table").merge(catalog.table("listing_updates").where(piece))
+    merged = ListingTable(spark, f"{tmp_path}/table")
+    for table in (merged, merged.compact(f"{tmp_path}/compacted")):
+        assert_matches_sql(table.read(), ingestion_sql.CURRENT_LISTINGS, odd_dir)
 
 
 def test_a_file_is_merged_into_the_scaler_only_once(spark, odd_dir, tmp_path):

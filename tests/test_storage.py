@@ -1,21 +1,23 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from fakesift.sources import merge_table, storage
+from fakesift.sources import increments, storage
 from fakesift.sources.csv_files import write_csv
 from fakesift.sources.frames import fetch_if_small, fetch_small
-from fakesift.sources.merge_table import MergeTable
+from fakesift.sources.increments import Increments
 from fakesift.sources.scratch import materialize, scratch_folder, scratch_scope, store_table
 
 
-def totals_table(spark, path, bucket_key=None):
+def totals_table(spark, path, **layout):
     def add_up(rows):
         return rows.groupBy("key").agg(F.expr("sum(n) AS n"))
 
-    return MergeTable(spark, str(path), "key int, n bigint", add_up, bucket_key)
+    return Increments(spark, str(path), "key int, n bigint", add_up, **layout)
 
 
 def one_row(spark, n):
@@ -80,37 +82,42 @@ def test_fetching_checks_the_size(spark):
 
 
 def test_replayed_and_half_written_increments_do_not_count(spark, tmp_path):
-    table = totals_table(spark, tmp_path)
-    assert not table.exists() and table.read().collect() == []
+    table = totals_table(spark, tmp_path / "table")
+    assert table.read().collect() == []
     for number, n in [(0, 1), (1, 10), (1, 10)]:
         table.write(one_row(spark, n), number)
-    one_row(spark, 100).write.parquet(f"{tmp_path}/000000000002-000000000002")
+    breaking_off = spark.range(4, numPartitions=4).selectExpr("1 AS key", "if(id < 3, 100, raise_error('lost')) AS n")
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        replace(table, fold=None).write(breaking_off, 2)
     assert table.read().first().n == 11 and table.read(before=1).first().n == 1
 
 
 @pytest.mark.parametrize("only_appends", [False, True])
-def test_compaction_keeps_the_result_and_bounds_the_folders(spark, tmp_path, monkeypatch, only_appends):
-    def reopened():
-        return MergeTable(spark, str(tmp_path), "key int, n bigint") if only_appends else totals_table(spark, tmp_path)
-
+def test_compaction_keeps_the_result_and_the_last_increment_replayable(spark, tmp_path, only_appends):
     def total(rows):
         return sum(row.n for row in rows.collect())
 
-    monkeypatch.setattr(merge_table, "COMPACT_EVERY", 2)
-    reopened().write(one_row(spark, 1))
-    table = reopened()
-    for number in range(1, 10):
-        table.write(one_row(spark, 2**number))
-    reopened().write(one_row(spark, 512), 9)
-    assert total(table.read()) == 1023 and total(table.read(before=9)) == 511
-    spans = {tuple(map(int, folder.name.split("-"))) for folder in tmp_path.glob("0*")}
-    assert spans == {(0, 0), (0, 7), (8, 8), (8, 9)} and table.superseded() == [f"{tmp_path}/{0:012}-{0:012}"]
-
-
-def test_untouched_buckets_are_not_read(spark, tmp_path):
-    table = totals_table(spark, tmp_path, bucket_key="key")
-    for _ in range(2):
-        table.write(spark.range(200).selectExpr("int(id) AS key", "id AS n"))
-    found = table.read_keys(spark.sql("SELECT 7 AS key"))
-    assert found.collect() == [(7, 14)] and table.read().count() == 200
-    assert len(found.inputFiles()) == 2 and len(table.read().inputFiles()) == 2 * merge_table.BUCKETS
+    table = totals_table(spark, tmp_path / "table")
+    table = replace(table, fold=None) if only_appends else table
+    for number in range(4):
+        table.write(one_row(spark, 2**number), number)
+    compacted = table.compact(f"{tmp_path}/compacted")
+    compacted.write(one_row(spark, 8), 3)
+    assert total(compacted.read()) == total(table.read()) == 15 and total(compacted.read(before=3)) == 7
+    assert {folder.name for folder in tmp_path.glob("compacted/batch=*")} == {"batch=2", "batch=3"}
+    with pytest.raises(FileExistsError):
+        table.compact(table.path)
+
+
+@pytest.mark.parametrize("keys_in_filter", [0, 10])
+def test_untouched_buckets_are_not_read_and_their_number_may_change(spark, tmp_path, monkeypatch, keys_in_filter):
+    monkeypatch.setattr(increments, "MAX_KEYS_IN_FILTER", keys_in_filter)
+    for number, n_buckets in enumerate([3, 8]):
+        table = totals_table(spark, tmp_path, bucket_key="key", n_buckets=n_buckets)
+        table.write(spark.range(200).selectExpr("int(id) AS key", "id AS n"), number)
+    assert table.read().count() == 200
+    own_bucket = spark.read.parquet(f"{tmp_path}/batch=1").where("key = 7").first().bucket
+    others = list(tmp_path.glob(f"batch=1/*/bucket=[!{own_bucket}]/part-*"))
+    for path in others:
+        path.write_text("made unreadable for this test")
+    assert len(others) == 7 and table.read_keys(spark.sql("SELECT 7 AS key")).collect() == [(7, 14)]
