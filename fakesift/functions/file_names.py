@@ -18,3 +18,8 @@ def named_item(file_name: Column | str) -> Column:
     """The product whose id, as plain decimal text, is the file's stem. ``007.png`` names none."""
     number = F.substring_index(file_name, ".", 1).try_cast("bigint")
     return F.when(F.rlike(file_name, F.lit(_NUMBER_AND_EXTENSION)), number)
+
+
+def photographed_item(file_name: Column | str) -> Column:
+    """The product for which the loader would open this file, which must be named exactly ``<item_id>.png``."""
+    return F.when(F.endswith(file_name, F.lit(PHOTO_EXTENSION)), named_item(file_name))

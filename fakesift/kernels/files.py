@@ -4,7 +4,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
 
@@ -17,18 +17,18 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), local[1]) if local else fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
 
 
-def files_in(path: str) -> Iterator[fs.FileInfo]:
-    """The files directly in a folder; an absent one has none.
+def files_in(path: str, is_wanted: Callable[[str], bool] = bool) -> Iterator[fs.FileInfo]:
+    """The files directly in a folder whose name ``is_wanted``; an absent folder has none.
 
     A local or mounted folder is read entry by entry. For any other store, PyArrow only offers the whole list at once.
     """
     file_system, location = locate(path)
     if file_system.type_name != "local":
         entries = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
-        yield from (entry for entry in entries if entry.is_file)
+        yield from (entry for entry in entries if entry.is_file and is_wanted(entry.base_name))
     elif file_system.get_file_info(location).type != fs.FileType.NotFound:
         with os.scandir(location) as found:
-            entries = (file_system.get_file_info(entry.path) for entry in found)
+            entries = (file_system.get_file_info(entry.path) for entry in found if is_wanted(entry.name))
             yield from (entry for entry in entries if entry.is_file)
 
 

@@ -15,6 +15,11 @@ class OnnxModel:
     def __getstate__(self) -> dict:
         return {"_content": self._content, "_session": None}
 
+    @property
+    def content(self) -> bytes:
+        """The model's file."""
+        return self._content.value
+
     def run(self, *in_order: np.ndarray, **by_name: np.ndarray) -> np.ndarray:
         """The model's first output. Named arrays that the model does not ask for are ignored."""
         if self._session is None:
@@ -22,7 +27,7 @@ class OnnxModel:
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = options.inter_op_num_threads = 1
-            self._session = onnxruntime.InferenceSession(self._content.value, options, ["CPUExecutionProvider"])
+            self._session = onnxruntime.InferenceSession(self.content, options, ["CPUExecutionProvider"])
         names = [wanted.name for wanted in self._session.get_inputs()]
         given = {**dict(zip(names, in_order, strict=False)), **by_name}
         return self._session.run(None, {name: given[name] for name in names})[0]

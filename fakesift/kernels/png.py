@@ -25,10 +25,7 @@ class _Scan(NamedTuple):
 
 
 def decode(files: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
-    """For each file in turn, its height x width x 3 bytes, or ``None`` unless it is a whole, valid PNG.
-
-    A sound file that is interlaced or has other than 8 bits per sample raises an error; it is never called damaged.
-    """
+    """For each file in turn, its height x width x 3 bytes, or ``None`` unless it is a valid 8-bit, uninterlaced PNG."""
     chunk, size = [], 0
     for content in files:
         try:
@@ -42,14 +39,6 @@ def decode(files: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
     yield from _finish(chunk)
 
 
-def encode(pixels: np.ndarray) -> bytes:
-    """Height x width x 3 bytes as the plainest PNG."""
-    height, width, _ = pixels.shape
-    rows = np.pad(pixels.reshape(height, -1), [(0, 0), (1, 0)]).tobytes()
-    chunks = [struct.pack(">4sII5B", b"IHDR", width, height, 8, 2, 0, 0, 0), b"IDAT" + zlib.compress(rows), b"IEND"]
-    return SIGNATURE + b"".join((len(part) - 4).to_bytes(4) + part + zlib.crc32(part).to_bytes(4) for part in chunks)
-
-
 def _inflate(content: bytes) -> _Scan:
     if not content.startswith(SIGNATURE) or content[12:16] != b"IHDR":
         raise ValueError("not a PNG file")
@@ -62,11 +51,9 @@ def _inflate(content: bytes) -> _Scan:
         parts.setdefault(kind, []).append(content[position + 8 : end])
         position = end + 4
 
-    width, height, depth, colour, *methods, interlace = struct.unpack(">IIBBBBB", parts[b"IHDR"][0])
-    if depth not in (1, 2, 4, 8, 16) or colour not in CHANNELS or any(methods) or interlace > 1 or not width * height:
-        raise ValueError("damaged header")
-    if depth != 8 or interlace:
-        raise NotImplementedError("a PNG is interlaced or not of 8 bits; convert its folder with ingest-photos")
+    width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", parts[b"IHDR"][0])
+    if depth != 8 or colour not in CHANNELS or any(methods) or not width * height:
+        raise ValueError("damaged or unusual header")
     stride = 1 + width * CHANNELS[colour]
     inflater = zlib.decompressobj()
     data = inflater.decompress(b"".join(parts[b"IDAT"]), min(height * stride + 1, sys.maxsize))

@@ -1,22 +1,33 @@
 """Bilinear resizing and normalizing of photos, and summaries of the resulting tensors."""
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
 
 from fakesift.kernels import png
-from fakesift.kernels.arrays import from_matrix, reuse_freed_memory
+from fakesift.kernels.arrays import from_matrix, reuse_freed_memory, starts
 
 # A missing or unreadable photo is black. One pixel resizes to the same tensor as any other black image.
 BLACK = np.zeros((1, 1, 3), np.uint8)
 
 
 def load(files: pa.Array) -> Iterator[tuple[bool, np.ndarray]]:
-    """For each file of a binary column: whether it could be decoded, and its pixels or black."""
+    """For each photo: whether it could be decoded, and its pixels or black. Copies in a row are decoded once.
+
+    A photo is the bytes of its file, or a struct of those and of what Spark's image source has ``decoded`` already.
+    """
     reuse_freed_memory()
-    for pixels in png.decode(content.as_py() for content in files):
-        yield (False, BLACK) if pixels is None else (True, pixels)
+    contents, decoded = files.flatten() if pa.types.is_struct(files.type) else (files, pa.nulls(len(files)))
+    bounds = starts([len(list(copies)) for _, copies in groupby(contents)])
+    firsts = bounds[:-1].tolist()
+    images = png.decode(contents[at].as_py() for at in firsts)
+    for at, n_copies, pixels in zip(firsts, np.diff(bounds), images, strict=True):
+        if image := decoded[at].as_py():
+            samples = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+            pixels = samples[:, :, [2, 1, 0] if samples.shape[2] > 1 else [0, 0, 0]]
+        yield from repeat((False, BLACK) if pixels is None else (True, pixels), n_copies)
 
 
 def flagged_vectors(rows: Sequence[tuple[bool, np.ndarray]], names: Sequence[str], width: int) -> pa.StructArray:
@@ -40,9 +51,9 @@ def resize(planes: np.ndarray, side: int) -> np.ndarray:
 
 def summarize_tensor(tensor: np.ndarray) -> np.ndarray:
     """Per channel: the mean, the mean square, and the value a quarter down and three quarters across."""
-    side = tensor.shape[1]
+    _, height, width = tensor.shape
     sums = [rows.sum(axis=1, dtype=np.float64) for rows in (np.einsum("chw->ch", tensor), np.vecdot(tensor, tensor))]
-    return np.stack([sums[0] / side**2, sums[1] / side**2, tensor[:, side // 4, 3 * side // 4]])
+    return np.stack([*np.divide(sums, height * width), tensor[:, height // 4, 3 * width // 4]])
 
 
 class TensorSpec:

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fakesift.functions import logits
+from fakesift.functions.scores import CONFIDENCE_BINS
 from fakesift.kernels.arrays import to_matrix
 from fakesift.kernels.temperature import SHARPNESS, best_temperatures
 from fakesift.schema import LABEL
 
-CONFIDENCE_BINS = 15
-
 
 def calibration_bins(predictions: DataFrame, by: Sequence[str], n_bins: int = CONFIDENCE_BINS) -> DataFrame:
     """Per group and confidence ``bin``: mean confidence and accuracy, beside the group's expected error ``ece``."""

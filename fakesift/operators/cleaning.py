@@ -4,13 +4,14 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fakesift.functions.text import BETWEEN_WORDS, strip_markup, words_outside_markup
 from fakesift.kernels.words import replace_words
 from fakesift.operators.partitioning import lookup, measured
 from fakesift.sources.frames import fetch_if_small, fetch_small
+from fakesift.sources.scratch import store_table
 
 # The largest dictionary that is handed to every task, about 50 MB. A larger one is joined.
 MAX_BROADCAST_ENTRIES = 1_000_000
@@ -40,6 +41,16 @@ class TextCleaner:
         if word_parses is not None:
             self._parses = self._parses.unionByName(word_parses.select("token", "parse_rank", "lemma"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TextCleaner":
+        """The cleaner saved at ``path``."""
+        parses = spark.read.parquet(path)
+        return cls(parses.where("lemma = ''").selectExpr("token AS word"), parses.where("lemma != ''"))
+
+    def save(self, path: str) -> None:
+        """Save the stop words and the dictionary as one table."""
+        store_table(self._parses, path)
+
     def clean(self, frame: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
         """Add, under each key of ``columns``, the cleaned form of its text. A null text gives the empty string.
 

@@ -72,9 +72,7 @@ class TargetEncoder:
         cls, labelled: DataFrame, path: str, keys: Mapping[str, Column] | None = None, smoothing: float = SMOOTHING
     ) -> "TargetEncoder":
         """Fit, save to ``path``, and return the saved encoder."""
-        fitted = cls.from_counts(store_table(count_keys(labelled, keys), f"{path}/counts"), smoothing)
-        settings = {"prior": fitted.prior, "field_bytes": fitted.field_bytes, "smoothing": smoothing}
-        storage.write_json(labelled.sparkSession, f"{path}/encoder.json", settings)
+        cls.from_counts(store_table(count_keys(labelled, keys), f"{path}/counts"), smoothing)._save_settings(path)
         return cls.load(labelled.sparkSession, path)
 
     @classmethod
@@ -83,6 +81,11 @@ class TargetEncoder:
         settings = storage.read_json(spark, f"{path}/encoder.json")
         return cls(spark.read.schema(COUNTS_SCHEMA).parquet(f"{path}/counts"), **settings)
 
+    def save(self, path: str) -> None:
+        """Save a copy to another ``path``."""
+        store_table(self.counts, f"{path}/counts")
+        self._save_settings(path)
+
     def encodings(self) -> DataFrame:
         """The counts with the ``prior`` and each key's ``encoded`` rate."""
         encoded = smoothed_rate("n_counterfeit", "n", "prior", self.smoothing)
@@ -111,5 +114,9 @@ class TargetEncoder:
         keyed = listings.withColumns({f"_{field}": key for field, key in keys.items()})
         return lookup_all(keyed, dimensions).withColumns(added).drop(*helpers)
 
+    def _save_settings(self, path: str) -> None:
+        settings = {"prior": self.prior, "field_bytes": self.field_bytes, "smoothing": self.smoothing}
+        storage.write_json(self.counts.sparkSession, f"{path}/encoder.json", settings)
+
     def _prior(self) -> Column:
         return F.lit(self.prior).cast("double")

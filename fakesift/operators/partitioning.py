@@ -5,7 +5,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.sources.scratch import materialize
@@ -110,6 +110,21 @@ def lookup(
     return rows.join(table if table_bytes is None else table.hint("merge"), on, how).drop("_salt")
 
 
+def lookup_in_buckets(rows: DataFrame, table: DataFrame, key: str, weight: Column) -> DataFrame:
+    """A left :func:`lookup` in a table that is bucketed by ``key``, and is neither shuffled nor sorted for it.
+
+    Each bucket streams past a hash table of its ``rows``. Hot keys would flood theirs, so their few table rows, whose
+    bytes ``weight`` gives, are copied out and looked up on their own.
+    """
+    counts = rows.groupBy(key).count()
+    if (hot_keys := _hot_keys(counts, key)) is None:
+        return rows.hint("shuffle_hash").join(table, key, "left")
+    hot_table = materialize(table.join(hot_keys, key, "left_semi"), "hot-keys")
+    n_bytes = hot_table.agg(F.zeroifnull(F.sum(weight))).first()[0]
+    hot = lookup(rows.join(hot_keys, key, "left_semi"), hot_table, key, table_bytes=n_bytes, counts=counts)
+    return rows.join(hot_keys, key, "left_anti").hint("shuffle_hash").join(table, key, "left").unionByName(hot)
+
+
 def lookup_all(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """A left :func:`lookup` of each dimension, for which wide ``rows`` with an ``id`` are shuffled at most once.
 

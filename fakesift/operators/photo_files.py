@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fakesift.functions.file_names import PHOTO_EXTENSION, named_item, stem
+from fakesift.functions.file_names import PHOTO_EXTENSION, named_item, photographed_item, stem
 from fakesift.operators.partitioning import fits_broadcast, lookup, measured, sharing_key, spread
 from fakesift.schema import quoted
 from fakesift.sources.frames import fetch_if_small
@@ -14,6 +14,12 @@ from fakesift.sources.frames import fetch_if_small
 logger = logging.getLogger(__name__)
 
 MAX_NAMES_IN_FILTER = 10_000
+ROW_COUNTS = {
+    "rows_before": "count(*)",
+    "rows_removed": "count_if(_has_png IS NULL)",
+    "rows_after": "count(_has_png)",
+    "kept_without_png": "count_if(NOT _has_png)",
+}
 
 
 def file_stems(files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -28,16 +34,39 @@ def keep_photographed(listings: DataFrame, files: DataFrame, strict: bool = Fals
     A folder without files more likely means a wrong path than no photos, so it removes nothing and logs a warning,
     or fails if ``strict``. ``balance`` gives every core a share of the result, unless the join shuffles it anyway.
     """
-    if files.select("file_name").isEmpty():
-        if strict:
-            raise FileNotFoundError("the photo folder is absent or empty")
-        logger.warning("The photo folder is absent or empty; keeping every listing")
+    if _is_absent(files, strict):
         return spread(listings) if balance else listings
     items = _items_with_a_file(files)
     kept = lookup(spread(listings) if balance and fits_broadcast(items) else listings, items, "item_id", "left_semi")
     return kept.selectExpr(*map(quoted, listings.columns))
 
 
+class PhotoFilter:
+    """:func:`keep_photographed` for a job that reports on it: rows are counted as the job reads the ``kept`` ones."""
+
+    def __init__(self, listings: DataFrame, files: DataFrame):
+        self._listings, self._files, self._observation = listings, files, Observation()
+        if _is_absent(files):
+            marked = spread(listings).withColumn("_has_png", F.lit(False))
+        else:
+            has_png = F.bool_or(F.endswith("file_name", F.lit(PHOTO_EXTENSION))).alias("_has_png")
+            items = materialize(files.groupBy(named_item("file_name").alias("item_id")).agg(has_png), "items")
+            marked = lookup(spread(listings) if fits_broadcast(items) else listings, items, "item_id")
+        counts = [F.expr(f"{count} AS {name}") for name, count in ROW_COUNTS.items()]
+        observed = marked.observe(self._observation, *counts)
+        self.kept = observed.where("_has_png IS NOT NULL").selectExpr(*map(quoted, listings.columns))
+
+    def row_counts(self, n_kept: int) -> dict[str, int]:
+        """The :data:`ROW_COUNTS`, once the job has gone through its ``n_kept`` rows.
+
+        Spark observes nothing of a pass that yields no row, and twice what it computes again for a lost executor. Only
+        then are the counts taken in a pass of their own.
+        """
+        if n_kept and (observed := self._observation.get)["rows_after"] == n_kept:
+            return observed
+        return audit_photo_filter(self._listings, self._files).select(*ROW_COUNTS).first().asDict()
+
+
 def without_photo_file(listings: DataFrame, files: DataFrame) -> DataFrame:
     """The listings that :func:`keep_photographed` removes, and so none if the folder is absent or empty."""
     if files.select("file_name").isEmpty():
@@ -90,10 +119,24 @@ def photos_of(listings: DataFrame, files: DataFrame) -> DataFrame:
 
 def item_photos(files: DataFrame) -> DataFrame:
     """The files named exactly ``<item_id>.png``, at most one per item, with that ``item_id`` in place of the name."""
-    named = files.where(F.endswith("file_name", F.lit(PHOTO_EXTENSION))).withColumn("item_id", named_item("file_name"))
+    named = files if is_bucketed(files) else files.withColumn("item_id", photographed_item("file_name"))
     return named.where("item_id IS NOT NULL").drop("file_name")
 
 
+def is_bucketed(files: DataFrame) -> bool:
+    """Whether ``files`` come from a photo store, which has them bucketed by their ``item_id``."""
+    return "item_id" in files.columns
+
+
+def _is_absent(files: DataFrame, strict: bool = False) -> bool:
+    if not files.select("file_name").isEmpty():
+        return False
+    if strict:
+        raise FileNotFoundError("the photo folder is absent or empty")
+    logger.warning("The photo folder is absent or empty; keeping every listing")
+    return True
+
+
 def _items_with_a_file(files: DataFrame) -> DataFrame:
     items = files.select(named_item("file_name").alias("item_id"))
     # A test for membership does not mind repeats, so a short list is spared the shuffle that would remove them.

@@ -2,7 +2,8 @@
 
 Photos are by far the largest input. Whatever is smaller than a photo is computed once per file that is in use,
 and only that result is joined to the listings (:func:`describe_photos`). Whatever is larger than a photo, such
-as a full tensor, is built after the join (:func:`with_photo_bytes`), a few rows at a time.
+as a full tensor, is built after the join (:func:`with_photo_bytes`), a few rows at a time. Photos that come
+from a bucketed store are never shuffled.
 """
 
 import base64
@@ -16,15 +17,16 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fakesift.functions.file_names import PHOTO_EXTENSION
+from fakesift.functions.png_headers import is_unusual_png
 from fakesift.kernels import tensors
 from fakesift.kernels.arrays import from_matrix
 from fakesift.kernels.tensors import TensorSpec
-from fakesift.operators.partitioning import fits_broadcast, lookup, spread
-from fakesift.operators.photo_files import item_counts, item_photos
+from fakesift.operators.partitioning import fits_broadcast, lookup, lookup_in_buckets, spread
+from fakesift.operators.photo_files import is_bucketed, item_counts, item_photos
 from fakesift.sources.frames import arrow_schema
 from fakesift.sources.scratch import scratch_folder, store_table
 
@@ -43,6 +45,8 @@ SUMMARY_FIELDS = ("channel_means", "channel_mean_squares", "probe")
 SUMMARY_SCHEMA = "image_ok boolean, " + ", ".join(f"{name} array<double>" for name in SUMMARY_FIELDS)
 # Full tensors cross from Python to the JVM this many at a time, about 7 MB.
 TENSORS_PER_BATCH = 4
+# Why a listing may get the black image: it has no PNG, a damaged one, or a sound one of a kind that is not decoded.
+FAILURES = ("missing", "unreadable", "unsupported")
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class PhotoDescription:
     describe: Callable[[pa.Array], pa.Array]
 
     def of(self, file_bytes: Column | str = "file_bytes") -> Column:
-        """The struct for each file of a binary column."""
+        """The struct for each file of a binary column, or of :func:`content_of`."""
         return F.arrow_udf(self.describe, self.schema)(file_bytes)
 
     @cached_property
@@ -70,6 +74,34 @@ class PhotoDescription:
         return F.from_json(F.lit(text), self.schema)
 
 
+class PhotoFailures:
+    """Counts the rows with each of the :data:`FAILURES` as their ``status`` while they are written, and logs them."""
+
+    def __init__(self, message: str = "The photo of %d listings is %s and was replaced by black; see %s"):
+        self._message, self._observation = message, Observation()
+
+    def counted(self, rows: DataFrame, among: Column | bool = True) -> DataFrame:
+        """The same ``rows``, to be written. Only those ``among`` some count."""
+        counts = [F.count_if((F.col("status") == status) & among).alias(status) for status in FAILURES]
+        return rows.observe(self._observation, *counts)
+
+    def report(self, path: str) -> None:
+        """Log the counts, once the rows have been written to ``path``."""
+        for status, count in self._observation.get.items():
+            if count:
+                logger.warning(self._message, count, status, path)
+
+
+def content_of(files: DataFrame) -> Column:
+    """What a decoder reads of each row: its ``file_bytes``, and the pixels that ingestion has ``decoded``, if any."""
+    return F.struct("file_bytes", "decoded") if "decoded" in files.columns else F.col("file_bytes")
+
+
+def file_status(is_decoded: Column) -> Column:
+    """For a row with ``file_bytes``: ok, unreadable or unsupported."""
+    return F.when(is_decoded, "ok").when(is_unusual_png(), "unsupported").otherwise("unreadable")
+
+
 def pixel_digest() -> PhotoDescription:
     """``image_ok``, the size, each channel's sum and the MD5 of the RGB bytes."""
     schema = f"{_SIZE_SCHEMA}, red_sum bigint, green_sum bigint, blue_sum bigint, pixels_md5 string"
@@ -87,6 +119,21 @@ def pixel_digest() -> PhotoDescription:
     return PhotoDescription(schema, digest_pixels)
 
 
+def image_digest() -> PhotoDescription:
+    """``image_ok`` and ``image_digest``, which is equal for photos of one size and the same pixels, in any files."""
+    schema = "image_ok boolean, image_digest binary"
+    struct = pa.struct(arrow_schema(schema))
+
+    def digest(pixels: np.ndarray) -> bytes:
+        return hashlib.sha256(b"%d %d " % pixels.shape[:2] + pixels.tobytes()).digest()
+
+    def digest_images(files: pa.Array) -> pa.Array:
+        black = digest(np.zeros((PLACEHOLDER_SIDE, PLACEHOLDER_SIDE, 3), np.uint8))
+        return pa.array([(is_ok, digest(pixels) if is_ok else black) for is_ok, pixels in tensors.load(files)], struct)
+
+    return PhotoDescription(schema, digest_images)
+
+
 def tensor_summary(spec: TensorSpec = MODEL_INPUT) -> PhotoDescription:
     """``image_ok`` and, per channel of the photo's tensor, its mean, its mean square and one probed value."""
 
@@ -110,30 +157,41 @@ def grid_features(spec: TensorSpec = MODEL_INPUT, cells: int = GRID_CELLS) -> Ph
 def describe_photos(
     listings: DataFrame, files: DataFrame, description: PhotoDescription, items: DataFrame | None = None
 ) -> DataFrame:
-    """Add the fields of ``description`` for each listing's photo, and its ``status``: ok, missing or unreadable.
+    """Add the fields of ``description`` for each listing's photo, and its ``status``: ok, or why it is black.
 
     Only photos that some listing uses are decoded. If ``listings`` are costly to compute, give the ``items``: the
     :func:`item_counts` of the raw listings that they come from.
     """
     items = item_counts(listings) if items is None else items
-    used = spread(item_photos(files)).join(items, "item_id", "left_semi")
-    described = used.select("item_id", description.of().alias("_photo"))
+    if is_bucketed(files):
+        wanted = items if fits_broadcast(items) else items.hint("shuffle_hash")
+        used = item_photos(files).join(wanted, "item_id", "left_semi")
+    else:
+        used = spread(item_photos(files)).join(items, "item_id", "left_semi")
+    described = used.withColumn("_photo", description.of(content_of(used)))
+    described = described.select("item_id", "_photo", file_status(F.col("_photo.image_ok")).alias("_status"))
     n_bytes = files.count() * description.of_black.nbytes
     joined = lookup(listings, described, "item_id", table_bytes=n_bytes, counts=items)
-    status = "CASE WHEN _photo IS NULL THEN 'missing' WHEN _photo.image_ok THEN 'ok' ELSE 'unreadable' END"
-    completed = {"status": F.expr(status), "_photo": F.coalesce("_photo", description.black_literal())}
-    return joined.withColumns(completed).selectExpr("* EXCEPT (_photo)", "_photo.*")
+    completed = {
+        "status": F.coalesce("_status", F.lit("missing")),
+        "_photo": F.coalesce("_photo", description.black_literal()),
+    }
+    return joined.withColumns(completed).selectExpr("* EXCEPT (_photo, _status)", "_photo.*")
 
 
 def describe_readable_files(files: DataFrame, description: PhotoDescription) -> DataFrame:
     """Every ``.png`` file that can be decoded, whether or not a listing uses it, with the fields of ``description``."""
     candidates = spread(files.where(F.endswith("file_name", F.lit(PHOTO_EXTENSION))))
     # As generated columns, the fields can be filtered on without Spark decoding each file a second time.
-    return candidates.select("*", F.inline(F.array(description.of()))).where("image_ok")
+    return candidates.select("*", F.inline(F.array(description.of(content_of(files))))).where("image_ok")
 
 
 def with_photo_bytes(listings: DataFrame, files: DataFrame) -> DataFrame:
     """Add the still compressed ``file_bytes`` of each listing's photo and ``has_file``; both null if it has none."""
+    if is_bucketed(files):
+        photos = item_photos(files).selectExpr("item_id", "file_bytes", "decoded", "true AS has_file")
+        weight = F.expr("length(file_bytes) + bigint(zeroifnull(length(decoded.data)))")
+        return lookup_in_buckets(listings, photos, "item_id", weight)
     photos = item_photos(files).selectExpr("item_id", "file_bytes", "true AS has_file")
     # Parquet stores a stock photo once for all its copies, so a table that looks small is weighed before a broadcast.
     n_bytes = photos.agg(F.sum(F.octet_length("file_bytes"))).first()[0] if fits_broadcast(photos) else None
@@ -168,10 +226,10 @@ def image_tensor(file_bytes: Column | str = "file_bytes", spec: TensorSpec = MOD
     return build_tensors(file_bytes)
 
 
-def report_failed_photos(described: DataFrame, path: str | None = None) -> DataFrame:
+def report_failed_photos(described: DataFrame, path: str | None = None, among: Column | bool = True) -> DataFrame:
     """Store rows that carry a photo ``status``, log how many got the black image and why, and return them as stored."""
     path = path or scratch_folder(described.sparkSession, "photos")
-    stored = store_table(described, path)
-    for status, count in sorted(stored.where("status != 'ok'").groupBy("status").count().collect()):
-        logger.warning("The photo of %d listings is %s and was replaced by black; see %s", count, status, path)
+    failures = PhotoFailures()
+    stored = store_table(failures.counted(described, among), path)
+    failures.report(path)
     return stored

@@ -15,12 +15,18 @@ from fakesift.operators.validation import infer_types, typed_or_fail
 from fakesift.schema import LISTING_TYPES, TABLE_SCHEMAS
 from fakesift.sources import csv_files, word_lists
 from fakesift.sources.file_streams import stream_reader
-from fakesift.sources.photo_folders import read_photo_folder, stream_photo_folder
+from fakesift.sources.photo_folders import PhotoFolders
+from fakesift.sources.photo_store import PhotoStore
 from fakesift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-INPUT_NAMES = ("train_listings", "test_listings", "train_photos", "test_photos", "exports", *TABLE_SCHEMAS)
+SIDES = ("train", "test")
+INPUT_NAMES = (
+    *(f"{side}_{kind}" for kind in ("listings", "photos", "manifests") for side in SIDES),
+    "exports",
+    *TABLE_SCHEMAS,
+)
 
 
 class Catalog:
@@ -28,7 +34,8 @@ class Catalog:
 
     ``train_listings`` and ``test_listings`` may be located at CSV files (a path ending in ``.csv``), in which
     further columns get the type that their values have.
-    ``train_photos`` and ``test_photos`` name plain photo folders to use in place of the ``image_files`` table, and
+    ``image_files`` may be a bucketed :class:`PhotoStore`. ``train_photos`` and ``test_photos`` name plain photo folders
+    to use in its place, and ``train_manifests`` and ``test_manifests`` the lists of their files, if they have any.
     ``exports`` names a folder of CSV files to use in place of the ``listing_files`` table. ``subword_vocab`` may be
     located at a pretrained model's ``vocab.txt`` or ``tokenizer.json``.
 
@@ -75,13 +82,23 @@ class Catalog:
     def photos(self, side: str, streaming: bool = False) -> DataFrame:
         """The files of the ``train`` or ``test`` photo folder."""
         if f"{side}_photos" in self._locations:
-            path = self._locations[f"{side}_photos"]
             if streaming:
-                return stream_photo_folder(self.spark, path)
-            if path not in self._photo_folders:
-                self._photo_folders[path] = read_photo_folder(self.spark, path)
-            return self._photo_folders[path]
-        return self.table("image_files", streaming).where(F.col("folder") == side).drop("folder")
+                return self.photo_folders(side).stream().drop("folder")
+            if side not in self._photo_folders:
+                self._photo_folders[side] = self.photo_folders(side).read().drop("folder")
+            return self._photo_folders[side]
+        files = self.table("image_files", streaming=True) if streaming else self._image_files
+        return files.where(F.col("folder") == side).drop("folder")
+
+    def photo_folders(self, *sides: str) -> PhotoFolders:
+        """The plain photo folders of ``sides``, by default all that are located."""
+
+        def located(kind: str) -> dict[str, str]:
+            return {side: path for side in sides or SIDES if (path := self._locations.get(f"{side}_{kind}"))}
+
+        if not located("photos"):
+            raise ValueError("no location is given for train_photos or test_photos")
+        return PhotoFolders(self.spark, located("photos"), located("manifests"))
 
     def exports(self, streaming: bool = False) -> DataFrame:
         """The records of the labelled CSV exports."""
@@ -93,8 +110,10 @@ class Catalog:
         """The ``file_name`` of everything in the ``exports`` folder, if the exports lie in one."""
         return csv_files.file_names(self.spark, self.location("exports")) if "exports" in self._locations else None
 
-    def encoder(self, name: str) -> OnnxModel:
-        """A pretrained network: a file if the name ends in ``.onnx``, or else a row of ``pretrained_encoders``."""
+    def encoder(self, name: str) -> OnnxModel | None:
+        """A pretrained network, if one is named: an ``.onnx`` file, or else a row of ``pretrained_encoders``."""
+        if not name:
+            return None
         if name.endswith(".onnx"):
             return load_onnx(self.spark, name)
         return stored_onnx(self.table("pretrained_encoders"), name)
@@ -113,12 +132,22 @@ class Catalog:
         return TextCleaner(self.stop_words)
 
     @cached_property
-    def tokenizer(self) -> SubwordTokenizer:
-        """The tokenizer for the subword vocabulary."""
+    def vocabulary(self) -> DataFrame:
+        """The subword vocabulary."""
         path = self.location("subword_vocab")
         if path.endswith(word_lists.VOCABULARY_EXTENSIONS):
-            return SubwordTokenizer(word_lists.read_vocabulary_file(self.spark, path))
-        return SubwordTokenizer(self.table("subword_vocab"))
+            return word_lists.read_vocabulary_file(self.spark, path)
+        return self.table("subword_vocab")
+
+    @cached_property
+    def tokenizer(self) -> SubwordTokenizer:
+        """The tokenizer for the subword vocabulary."""
+        return SubwordTokenizer(self.vocabulary)
+
+    @cached_property
+    def _image_files(self) -> DataFrame:
+        store = PhotoStore.open(self.spark, self.location("image_files"))
+        return store.read() if store else self.table("image_files")
 
     def _is_given(self, name: str) -> bool:
         return name in self._locations or self._folder is not None

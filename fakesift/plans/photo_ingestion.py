@@ -1,29 +1,53 @@
-"""Bringing photo folders into one stored table, which later jobs read far faster than millions of small files."""
+"""Bringing photos into one bucketed table, which later jobs read far faster than millions of small files."""
 
 import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fakesift.functions.file_names import stem
+from fakesift.functions.png_headers import is_unusual_png
 from fakesift.operators.partitioning import lookup, measured
-from fakesift.operators.photos import pixel_digest
-from fakesift.sources.photo_folders import read_photo_folder, with_plain_pngs
-from fakesift.sources.scratch import materialize, store_table
+from fakesift.operators.photos import content_of, file_status, pixel_digest
+from fakesift.sources import storage
+from fakesift.sources.photo_folders import PhotoFolders
+from fakesift.sources.photo_store import PhotoStore
+from fakesift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+NAMES_IN_A_WARNING = 20
 
-def ingest_photos(spark: SparkSession, directories: Mapping[str, str], output: str) -> DataFrame:
-    """Replace ``output`` with an ``image_files`` table of every file in the ``directories``, by ``folder`` name."""
-    folders = [
-        with_plain_pngs(read_photo_folder(spark, path), path).withColumn("folder", F.lit(name))
-        for name, path in directories.items()
-    ]
-    files = reduce(DataFrame.union, folders).select("file_name", "folder", "modified_at", "file_bytes")
-    return store_table(files, output)
+
+def ingest_photos(folders: PhotoFolders, output: str, n_buckets: int | None = None) -> DataFrame:
+    """Replace ``output`` with a :class:`PhotoStore` of every file in the ``folders``, byte for byte.
+
+    Names are dealt to their buckets before the files are opened, so a plain file is read once and never shuffled. An
+    interlaced PNG, or one of another depth, is held back and then stored with its pixels from Spark's image source.
+    """
+    listing = folders.names()
+    store = PhotoStore.create(output, listing, n_buckets)
+    for folder in folders.paths:
+        names, unusual = listing.where(F.col("folder") == folder), Observation()
+        files = folders.with_bytes(store.dealt(names)).observe(unusual, F.count_if(is_unusual_png()).alias("n_files"))
+        store.append(files.where(~is_unusual_png()))
+        if unusual.get["n_files"]:
+            held_back = folders.with_bytes(store.dealt(names.join(store.read(), ["folder", "file_name"], "left_anti")))
+            completed = folders.with_decoded(materialize(held_back, "unusual"), folder)
+            store.append(store.dealt(completed))
+            _name_files(completed.where("decoded IS NULL") if "decoded" in completed.columns else completed)
+    return store.read()
+
+
+def bucket_photos(files: DataFrame, output: str, n_buckets: int | None = None) -> DataFrame:
+    """Replace ``output`` with a :class:`PhotoStore` of an ``image_files`` table: the last shuffle of its photos."""
+    storage.require_apart(files, output)
+    store = PhotoStore.create(output, files.selectExpr("bigint(length(file_bytes)) AS n_bytes"), n_buckets)
+    for (folder,) in files.select("folder").distinct().collect():
+        store.append(store.dealt(files.where(F.col("folder").eqNullSafe(folder))))
+    return store.read()
 
 
 def photo_inventory(files: DataFrame, listings: Mapping[str, DataFrame]) -> DataFrame:
@@ -31,15 +55,27 @@ def photo_inventory(files: DataFrame, listings: Mapping[str, DataFrame]) -> Data
 
     Only the content decides whether a file is a PNG, and only the name which listings it has. Failures are logged.
     """
-    named = [rows.select(F.array(F.lit(name), F.expr("string(item_id)"))) for name, rows in listings.items()]
-    users = measured(reduce(DataFrame.union, named).toDF("key").groupBy("key").count())
-    decoded = files.select("*", stem("file_name").alias("stem"), pixel_digest().of().alias("photo")).selectExpr(
-        *("folder", "file_name", "stem", "array(folder, stem) AS key", "bigint(length(file_bytes)) AS n_bytes"),
+    digested = files.select("*", stem("file_name").alias("stem"), pixel_digest().of(content_of(files)).alias("photo"))
+    decoded = digested.withColumn("status", file_status(F.col("photo.image_ok"))).selectExpr(
+        *("folder", "file_name", "stem", "bigint(zeroifnull(length(file_bytes))) AS n_bytes"),
         "photo.image_ok AS is_png",
         *[f"if(photo.image_ok, photo.{fact}, NULL) AS {fact}" for fact in ("height", "width", "pixels_md5")],
+        "status",
     )
     decoded = materialize(decoded, "photos")
-    for folder, count in sorted(decoded.where("NOT is_png").groupBy("folder").count().collect()):
-        logger.warning("%d files of the %s folder are no valid PNG and cannot be loaded", count, folder)
-    counted = lookup(decoded, users, "key", spread_by="file_name")
+    for folder, status, count in sorted(decoded.where("NOT is_png").groupBy("folder", "status").count().collect()):
+        logger.warning("%d files of the %s folder are %s and cannot be loaded", count, folder, status)
+    return with_listing_counts(decoded.drop("status"), listings, spread_by="file_name")
+
+
+def with_listing_counts(stems: DataFrame, listings: Mapping[str, DataFrame], spread_by: str = "stem") -> DataFrame:
+    """Add ``n_listings``: how many of the listings of a row's ``folder`` have its ``stem`` as their product."""
+    named = [rows.select(F.array(F.lit(name), F.expr("string(item_id)"))) for name, rows in listings.items()]
+    users = measured(reduce(DataFrame.union, named).toDF("key").groupBy("key").count())
+    counted = lookup(stems.withColumn("key", F.array("folder", "stem")), users, "key", spread_by=spread_by)
     return counted.selectExpr("* EXCEPT (key, count)", "zeroifnull(count) AS n_listings")
+
+
+def _name_files(unsupported: DataFrame) -> None:
+    if rows := unsupported.select(F.concat_ws("/", "folder", "file_name")).sort("file_name").take(NAMES_IN_A_WARNING):
+        logger.warning("Some PNGs are sound but of an unsupported kind, first %s", ", ".join(name for (name,) in rows))

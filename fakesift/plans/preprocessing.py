@@ -16,12 +16,13 @@ from fakesift.operators.features import (
     with_price_ratio,
 )
 from fakesift.operators.narrowing import StoragePlan
-from fakesift.operators.photo_files import keep_photographed
+from fakesift.operators.photo_files import PhotoFilter, keep_photographed
 from fakesift.operators.roles import ColumnRoles, feature_columns
 from fakesift.operators.scaling import Scaler, scaled_name
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.ingestion import ingest_exports
 from fakesift.schema import CATEGORY, IDS, LABEL, MEASURES, PRICE, TEXTS, ddl, measure_columns, quoted, require_columns
+from fakesift.sources import storage
 from fakesift.sources.csv_files import read_csv, read_header, write_csv
 from fakesift.sources.scratch import cached, materialize, store_table
 
@@ -30,6 +31,8 @@ logger = logging.getLogger(__name__)
 # The features of listings that have just the usual measures.
 NUMERIC_FEATURES = (*MEASURES, *DERIVED_FEATURES)
 TABULAR_FEATURES = (*map(scaled_name, NUMERIC_FEATURES), *ENCODED_COLUMNS)
+# Lies beside an exported feature table, and accounts for the listings that the photo filter kept and removed.
+ROW_COUNTS_FILE = "_row_counts.json"
 _PASSED_THROUGH = ("id", "name_rus", "item_id", LABEL, "description")
 
 
@@ -99,6 +102,12 @@ class Preprocessor:
         """The preprocessor saved at ``path``. Fails if there is none."""
         return cls(scaler=Scaler.load(spark, path), statistics=KeyStatistics.load(spark, path))
 
+    def save(self, path: str) -> None:
+        """Save a copy to another ``path``."""
+        medians = store_table(self.statistics.medians, f"{path}/medians")
+        self.statistics.encoder.save(path)
+        self.scaler.save(medians.sparkSession, path)
+
     def transform(self, listings: DataFrame, cleaner: TextCleaner, medians: DataFrame | None = None) -> DataFrame:
         """The features of raw ``listings``. Prices are compared with ``medians``, by default those of training."""
         return self.scaler.transform(self.statistics.transform(listings, cleaner, medians))
@@ -106,10 +115,7 @@ class Preprocessor:
 
 def photographed(catalog: Catalog, side: str) -> DataFrame:
     """The catalog's ``train`` or ``test`` listings that have a file in the matching photo folder."""
-    listings = catalog.listings(side)
-    needed = [*IDS, *TEXTS, *NEEDED_MEASURES]
-    require_columns(listings, [*needed, LABEL] if side == "train" else needed, f"{side}_listings")
-    return keep_photographed(listings, catalog.photos(side), balance=True)
+    return keep_photographed(_checked_listings(catalog, side), catalog.photos(side), balance=True)
 
 
 def with_own_medians(catalog: Catalog, side: str) -> tuple[DataFrame, DataFrame]:
@@ -161,13 +167,16 @@ def labelled_features(catalog: Catalog, state: str) -> DataFrame:
 
 def preprocess_labelled(catalog: Catalog, state: str, output: str) -> DataFrame:
     """Save the preprocessor to ``state`` and the narrowed features to ``output`` as CSV; return them unnarrowed."""
-    return _export(catalog.listings("train"), labelled_features(catalog, state), output, fitted_state=state)
+    return _fit_and_export(catalog, _checked_listings(catalog, "train"), state, output)
 
 
 def preprocess_unlabelled(catalog: Catalog, state: str, output: str) -> DataFrame:
     """Like :func:`preprocess_labelled` for the unlabelled listings, with the preprocessor saved at ``state``."""
-    features = features_of(catalog, "test", Preprocessor.load(catalog.spark, state))
-    return _export(catalog.listings("test"), materialize(_model_columns(features), "features"), output)
+    preprocessor = Preprocessor.load(catalog.spark, state)
+    photo_filter = PhotoFilter(_checked_listings(catalog, "test"), catalog.photos("test"))
+    prices = materialize(photo_filter.kept.select(CATEGORY, PRICE), "prices")
+    features = preprocessor.transform(photo_filter.kept, catalog.cleaner, category_medians(prices))
+    return _export(photo_filter, materialize(_model_columns(features), "features"), output)
 
 
 def preprocess_both(catalog: Catalog, state: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -179,8 +188,20 @@ def preprocess_both(catalog: Catalog, state: str, output: str) -> tuple[DataFram
 def preprocess_exports(catalog: Catalog, state: str, output: str) -> DataFrame:
     """Like :func:`preprocess_labelled` from CSV exports; ``output`` gets features, typed listings and quarantine."""
     listings = ingest_exports(catalog.exports(), output).drop("file_name")
-    features = Preprocessor.fit_transform(keep_photographed(listings, catalog.photos("train")), catalog.cleaner, state)
-    return _export(listings, features, f"{output}/features", fitted_state=state)
+    return _fit_and_export(catalog, listings, state, f"{output}/features")
+
+
+def _checked_listings(catalog: Catalog, side: str) -> DataFrame:
+    listings = catalog.listings(side)
+    needed = [*IDS, *TEXTS, *NEEDED_MEASURES]
+    require_columns(listings, [*needed, LABEL] if side == "train" else needed, f"{side}_listings")
+    return listings
+
+
+def _fit_and_export(catalog: Catalog, labelled: DataFrame, state: str, output: str) -> DataFrame:
+    photo_filter = PhotoFilter(labelled, catalog.photos("train"))
+    features = Preprocessor.fit_transform(photo_filter.kept, catalog.cleaner, state)
+    return _export(photo_filter, features, output, fitted_state=state)
 
 
 def _fit_on_key_columns(labelled: DataFrame, path: str, training_rows: str = "true") -> KeyStatistics:
@@ -202,13 +223,13 @@ def _model_columns(features: DataFrame) -> DataFrame:
     return features.selectExpr(*passed_through, *map(quoted, feature_columns(features.columns)))
 
 
-def _export(listings: DataFrame, features: DataFrame, output: str, fitted_state: str | None = None) -> DataFrame:
+def _export(photo_filter: PhotoFilter, features: DataFrame, output: str, fitted_state: str | None = None) -> DataFrame:
     """If these very rows gave the ``fitted_state``, its scaler already knows the ranges that narrowing needs."""
     table = _model_columns(features)
     known = Scaler.load(table.sparkSession, fitted_state).scaled_moments() if fitted_state else None
     storage_plan = StoragePlan.fit(table, known)
-    n_read = listings.count()
-    n_kept = storage_plan.moments["id"].n_rows
-    logger.info("Read %d listings, removed %d for lack of a photo, kept %d", n_read, n_read - n_kept, n_kept)
+    counts = photo_filter.row_counts(n_kept=storage_plan.moments["id"].n_rows)
+    logger.info("Read %d listings, removed %d for lack of a photo, kept %d, %d of them without a PNG", *counts.values())
     write_csv(storage_plan.apply(table), output)
+    storage.write_json(table.sparkSession, f"{output}/{ROW_COUNTS_FILE}", counts)
     return table

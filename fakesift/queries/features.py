@@ -11,10 +11,12 @@ from fakesift.operators.roles import DEFAULT_ROLES
 from fakesift.operators.scaling import Scaler, scaled_name
 from fakesift.operators.splitting import IS_TRAIN, StratifiedSplit, ordered_batches, shuffled_batches
 from fakesift.plans import preprocessing
-from fakesift.plans.catalog import Catalog
+from fakesift.plans.catalog import SIDES, Catalog
 from fakesift.plans.fusion import FeatureFusion
 from fakesift.plans.samples import assemble_samples, export_batches
-from fakesift.schema import LABEL
+from fakesift.schema import LABEL, ddl
+from fakesift.sources import storage
+from fakesift.sources.frames import small_frame
 from fakesift.sources.scratch import scratch_folder
 
 
@@ -112,6 +114,15 @@ def preprocess_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlabelled
 
 
+def preprocessing_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per side, the listings that preprocessing read, removed and kept, as counted during its own pass over them."""
+    folder = scratch_folder(spark, "preprocess")
+    preprocessing.preprocess_both(Catalog(spark, data_dir), f"{folder}/state", folder)
+    saved = {side: storage.read_json(spark, f"{folder}/{side}/{preprocessing.ROW_COUNTS_FILE}") for side in SIDES}
+    schema = ddl({"folder": "string", **dict.fromkeys(saved["train"], "bigint")})
+    return small_frame(spark, [(side, *counts.values()) for side, counts in saved.items()], schema)
+
+
 def preprocess_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the valid records in the CSV exports, with a preprocessor fitted on them."""
     folder = scratch_folder(spark, "preprocess")
@@ -128,7 +139,8 @@ def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled listing's model sample, with channel means shown in place of its image tensor."""
     catalog = Catalog(spark, data_dir)
     table = preprocessing.labelled_features(catalog, scratch_folder(spark, "preprocessor"))
-    samples = report_failed_photos(assemble_samples(table, catalog.photos("train"), catalog.tokenizer).drop("image"))
+    assembled = assemble_samples(table, catalog.photos("train"), catalog.tokenizer, keep_image=False)
+    samples = report_failed_photos(assembled)
     return samples.select("id", "image_ok", "channel_means", "input_ids", "attention_mask", "tabular", "label")
 
 

@@ -40,3 +40,12 @@ LISTINGS_WITHOUT_A_FILE = f"""
     WHERE id NOT IN (SELECT id FROM {photographed("test_listings", "test")})"""
 
 PHOTO_FILTER_AUDIT = f"{_audit('train')} UNION ALL {_audit('test')}"
+
+PHOTO_FILTER_ROW_COUNTS = f"SELECT * EXCLUDE (n_files, orphan_files) FROM ({PHOTO_FILTER_AUDIT})"
+
+LISTING_PHOTO_FILES = """
+    SELECT listings.folder, id, item_id, file_name IS NOT NULL AS has_file,
+        octet_length(file_bytes) AS n_bytes, md5(file_bytes) AS file_md5
+    FROM (SELECT 'train' AS folder, id, item_id FROM train_listings
+          UNION ALL SELECT 'test', id, item_id FROM test_listings) AS listings
+    LEFT JOIN image_files ON image_files.folder = listings.folder AND file_name = item_id || '.png'"""

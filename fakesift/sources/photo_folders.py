@@ -1,97 +1,107 @@
-"""Flat photo folders as tables of ``file_name``, ``modified_at`` and ``file_bytes``."""
+"""Flat photo folders as tables of ``folder``, ``file_name``, ``modified_at``, ``n_bytes`` and ``file_bytes``."""
 
+import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fakesift.kernels.files import files_in, locate
-from fakesift.kernels.png import SIGNATURE, encode
-from fakesift.operators.partitioning import task_count
+from fakesift.functions.png_headers import is_deep_grey
+from fakesift.kernels.files import locate
+from fakesift.operators.partitioning import core_count, task_count
 from fakesift.sources import storage
 from fakesift.sources.csv_files import source_file_name
-from fakesift.sources.file_streams import stream_reader
-from fakesift.sources.frames import arrow_schema
+from fakesift.sources.folder_listing import FolderListing
+from fakesift.sources.frames import fetch_if_small
 from fakesift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 # Opening a file takes about as long as reading this much of one.
 OPENING_COST_BYTES = 256 << 10
+# Each task that lists a part of a mounted folder passes over all its names, which more tasks than this do not repay.
+MAX_LISTING_TASKS = 32
+MAX_NAMED_PATHS = 10_000
 
-_LISTING_SCHEMA = "file_name string, modified_at timestamp, n_bytes bigint"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_BATCH = 64
+# Names that Spark's file sources neither hide nor take for a pattern.
+_PLAIN_NAME = r"^[0-9A-Za-z-][\w.-]*\z"
 
 
-def read_photo_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file; an absent folder has none. Files are opened only if ``file_bytes`` is used.
+class PhotoFolders:
+    """Folders by name, with the ``manifests`` of any that have some; see :mod:`fakesift.sources.folder_listing`.
 
-    Spark's file sources skip empty files and names that start with a dot or an underscore, all of which count here.
-    So the names are listed once and stored, and then dealt to tasks that read the files.
+    Empty, hidden and extensionless files all count. Tasks list the names, and a file is opened only if its
+    ``file_bytes`` are used.
     """
-    folder = storage.qualified(spark, path)
-    schema = arrow_schema(_LISTING_SCHEMA)
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(files_in(folder), 10_000):
-            columns = [[getattr(entry, fact) for entry in some] for fact in ("base_name", "mtime", "size")]
-            yield pa.record_batch(columns, schema=schema)
-
-    @F.arrow_udf("binary")
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file_system, location = locate(folder)
-
-        def read(name: str) -> bytes:
-            with file_system.open_input_file(f"{location}/{name}") as file:
-                return file.read()
-
-        for names in batches:
-            for some in batched(names.to_pylist(), _FILES_PER_BATCH):
-                yield pa.array(map(read, some), pa.binary())
-
-    listing = materialize(spark.range(0, 1, numPartitions=1).mapInArrow(list_files, _LISTING_SCHEMA), "file-names")
-    (n_bytes,) = listing.agg(F.sum(F.col("n_bytes") + OPENING_COST_BYTES)).first()
-    if n_bytes is None:
-        logger.warning("The photo folder %s is absent or empty", path)
-    dealt = listing.repartition(task_count(listing, n_bytes or 0, spark.sparkContext.defaultParallelism))
-    return dealt.select("file_name", "modified_at", read_files("file_name").alias("file_bytes"))
-
-
-def stream_photo_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder as they arrive, apart from empty and hidden ones."""
-    files = stream_reader(spark).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path)
-    return files.select(source_file_name(), F.expr("modificationTime AS modified_at"), F.expr("content AS file_bytes"))
-
-
-def with_plain_pngs(files: DataFrame, path: str) -> DataFrame:
-    """The ``files`` of the folder at ``path``, with interlaced PNGs and those of other depths rewritten as 8-bit RGB.
-
-    Spark's image source decodes them. It garbles 16-bit grey, so such a file stays as it is, and fails where it is
-    used. A folder of plain files is returned as it is.
-    """
-    depth, colour, interlace = (f"hex(substr(file_bytes, {at}, 1))" for at in (25, 26, 29))
-    is_unusual = (
-        f"startswith(file_bytes, X'{SIGNATURE.hex()}') AND length(file_bytes) > 33"
-        f" AND ({depth} != '08' OR {interlace} != '00') AND NOT ({depth} = '10' AND {colour} IN ('00', '04'))"
-    )
-    if files.where(is_unusual).isEmpty():
-        return files
-
-    @F.arrow_udf("binary")
-    def rewrite(images: pa.Array) -> pa.Array:
-        def as_png(image: dict) -> bytes:
-            samples = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-            return encode(samples[:, :, [2, 1, 0] if image["nChannels"] > 1 else [0, 0, 0]])
-
-        return pa.array([as_png(image.as_py()) for image in images], pa.binary())
-
-    images = files.sparkSession.read.format("image").option("dropInvalid", True).load(path)
-    wanted = images.select(source_file_name(), "image").join(files.where(is_unusual), "file_name", "left_semi")
-    rewritten = materialize(wanted.select("file_name", rewrite("image").alias("plain")), "rewritten")
-    both = files.join(rewritten, "file_name", "left")
-    return both.select("file_name", "modified_at", F.coalesce("plain", "file_bytes").alias("file_bytes"))
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], manifests: Mapping[str, str] | None = None):
+        self.spark = spark
+        self.paths = {name: storage.qualified(spark, path) for name, path in paths.items()}
+        self._options = {
+            "folders": json.dumps(self.paths),
+            "manifests": json.dumps({name: storage.qualified(spark, path) for name, path in (manifests or {}).items()}),
+            "parts": min(spark.sparkContext.defaultParallelism, MAX_LISTING_TASKS),
+        }
+        self._may_repeat = bool(manifests)
+        spark.dataSource.register(FolderListing)
+
+    def names(self) -> DataFrame:
+        """The stored listing of all files, without their bytes. A folder that is absent or empty is warned of."""
+        listing = self.spark.read.load(format=FolderListing.name(), **self._options)
+        listing = materialize(listing.dropDuplicates(["folder", "file_name"]) if self._may_repeat else listing, "names")
+        for name in sorted(self.paths.keys() - {row.folder for row in listing.select("folder").distinct().collect()}):
+            logger.warning("The photo folder %s is absent or empty", self.paths[name])
+        return listing
+
+    def read(self) -> DataFrame:
+        """All files, dealt evenly to the tasks that open them."""
+        listing = self.names()
+        (n_bytes,) = listing.agg(F.sum(F.col("n_bytes") + OPENING_COST_BYTES)).first()
+        return self.with_bytes(listing.repartition(task_count(listing, n_bytes or 0, core_count(listing))))
+
+    def stream(self) -> DataFrame:
+        """Each file once, when it is first seen, however old it says it is. Files must be moved into place whole."""
+        listing = self.spark.readStream.load(format=FolderListing.name(), **self._options)
+        return self.with_bytes(listing.dropDuplicates(["folder", "file_name"]))
+
+    def with_bytes(self, listing: DataFrame) -> DataFrame:
+        """Add the ``file_bytes`` of listed files, null for one that cannot be read."""
+        paths = self.paths
+
+        @F.arrow_udf("binary")
+        def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            located = {name: locate(path) for name, path in paths.items()}
+
+            def read(folder: str, file_name: str) -> bytes | None:
+                file_system, location = located[folder]
+                try:
+                    with file_system.open_input_file(f"{location}/{file_name}") as file:
+                        return file.read()
+                except (FileNotFoundError, PermissionError):
+                    return None
+
+            for files in batches:
+                for some in batched(files.to_pylist(), _FILES_PER_BATCH):
+                    yield pa.array([read(**file) for file in some], pa.binary())
+
+        return listing.withColumn("file_bytes", read_files(F.struct("folder", "file_name")))
+
+    def with_decoded(self, files: DataFrame, folder: str) -> DataFrame:
+        """Add to some stored ``files`` of a ``folder`` what Spark's image source has ``decoded`` of them, if anything.
+
+        That source passes over hidden and oddly named files, and it garbles 16-bit grey, so those stay undecoded.
+        """
+        wanted = files.where(F.col("file_name").rlike(_PLAIN_NAME) & ~is_deep_grey()).select("file_name")
+        few = fetch_if_small(wanted, MAX_NAMED_PATHS)
+        if few is not None and not few.num_rows:
+            return files
+        path = self.paths[folder]
+        paths = [path] if few is None else [f"{path}/{name}" for name in few["file_name"].to_pylist()]
+        images = self.spark.read.load(paths, "image", dropInvalid=True)
+        decoded = images.select(source_file_name(), F.expr("struct(image.height, image.width, image.data) AS decoded"))
+        decoded = materialize(decoded.join(wanted, "file_name", "left_semi"), "decoded")
+        return files.join(decoded.hint("merge"), "file_name", "left")

@@ -11,12 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fakesift import cli
 from fakesift.functions.file_names import stem
 from fakesift.kernels import distortions, png
 from fakesift.kernels.files import files_in
 from fakesift.operators import augmentation, photos
 from fakesift.operators.photo_files import keep_photographed, photos_of
+from fakesift.operators.recipes import PLAIN_RECIPE
 from fakesift.plans.catalog import Catalog
 from fakesift.queries import photos as queries
 from fakesift.sources.frames import small_frame
@@ -128,32 +128,17 @@ def test_callers_get_full_pixels_and_tensors(spark, odd_dir):
 
 
 def test_photos_that_no_listing_uses_are_not_decoded(spark):
-    one_bit = pictures.from_scanlines(1, 1, 1, 0, 0, bytes(2))
-    files = small_frame(spark, [("1.png", one_bit)], "file_name string, file_bytes binary")
+    def refuse(files: pa.Array) -> pa.Array:
+        if files.null_count < len(files):
+            raise ValueError("a photo was opened")
+        return pa.array([{"image_ok": False}] * len(files))
+
+    files = small_frame(spark, [("1.png", b"unused")], "file_name string, file_bytes binary")
     listings = spark.range(2, 4).selectExpr("id", "id AS item_id")
-    described = photos.describe_photos(listings, files, photos.pixel_digest())
+    described = photos.describe_photos(listings, files, photos.PhotoDescription("image_ok boolean", refuse))
     assert [row.status for row in described.collect()] == ["missing"] * 2
 
 
-def test_unusual_pngs_fail_loudly_until_their_folder_is_ingested(spark, tmp_path):
-    white_then_black = {
-        "1.png": pictures.from_scanlines(2, 1, 1, 0, 0, b"\0\x80"),
-        "2.png": pictures.from_scanlines(2, 1, 8, 2, 1, b"\0\xff\xff\xff" + bytes(4)),
-        "3.png": pictures.from_scanlines(2, 1, 16, 2, 0, b"\0" + b"\xff" * 6 + bytes(6)),
-    }
-    (tmp_path / "photos").mkdir()
-    for name, content in white_then_black.items():
-        (tmp_path / "photos" / name).write_bytes(content)
-        with pytest.raises(NotImplementedError, match="ingest-photos"):
-            list(png.decode([content]))
-    (tmp_path / "photos" / "4.png").touch()
-    cli.main(["ingest-photos", "--test-photos", f"{tmp_path}/photos", "--output", f"{tmp_path}/table"])
-    files = Catalog(spark, image_files=f"{tmp_path}/table").photos("test")
-    decoded = by_key(files.withColumn("photo", photos.rgb_pixels()), "file_name")
-    assert not decoded.pop("4.png")["photo"]["image_ok"]
-    assert [row["photo"]["pixels"] for row in decoded.values()] == [b"\xff" * 3 + bytes(3)] * 3
-
-
 @pytest.mark.slow
 def test_a_huge_photo_is_decoded_and_a_header_that_only_claims_to_be_is_damaged():
     side = 11_600
@@ -293,8 +278,7 @@ def test_a_worker_does_not_keep_the_tensors_that_it_has_built(spark):
     def peak_megabytes(flags: pa.Array) -> pa.Array:
         return pa.array([resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10] * len(flags))
 
-    photo = "(true AS image_ok, 1 AS height, 1 AS width, unhex(lpad(hex(id), 6, '0')) AS pixels) AS photo"
-    rows = spark.range(1_000, numPartitions=1).selectExpr(photo)
-    built = rows.withColumn("tensor", augmentation.sample_tensor(F.col("photo")))
-    assert all(is_ok for (is_ok,) in built.select("tensor.image_ok").collect())
+    files = [(pictures.encode(np.array([[[0, *divmod(key, 256)]]], np.uint8)), True) for key in range(1_000)]
+    rows = small_frame(spark, files, "file_bytes binary, has_file boolean").coalesce(1)
+    assert all(is_ok for (is_ok,) in augmentation.transform_photos(rows, PLAIN_RECIPE).select("image_ok").collect())
     assert spark.range(64, numPartitions=64).select(F.max(peak_megabytes("id"))).first()[0] < 1_500

@@ -17,10 +17,7 @@ from fakesift.plans.catalog import Catalog
 from fakesift.queries import classifiers, features, photos, quality, reports, runs, text
 from fakesift.sources import scratch
 from fakesift.sources.scratch import store_table
-
-
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.physical import plan_of
 
 
 @pytest.mark.usefixtures("as_if_huge")

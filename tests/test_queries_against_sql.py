@@ -61,6 +61,8 @@ SQL_OF = {
     photos.listings_with_images: photos_sql.PHOTOGRAPHED_LISTINGS,
     photos.listings_without_images: photos_sql.LISTINGS_WITHOUT_A_FILE,
     photos.image_filter_audit: photos_sql.PHOTO_FILTER_AUDIT,
+    features.preprocessing_row_counts: photos_sql.PHOTO_FILTER_ROW_COUNTS,
+    photos.photos_from_bucketed_store: photos_sql.LISTING_PHOTO_FILES,
     quality.decide_classes: quality_sql.DECIDED_CLASSES,
     quality.classification_metrics: quality_sql.CLASSIFICATION_SCORES,
     quality.run_log_loss: quality_sql.LOG_LOSSES,
@@ -97,6 +99,7 @@ SIZE_DEPENDENT = [
     features.target_encode_test,
     features.preprocess_csv_files,
     photos.listings_with_images,
+    photos.photos_from_bucketed_store,
     quality.ranking_quality,
     quality.metrics_by_category,
     runs.running_metric_means,
