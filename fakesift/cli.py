@@ -8,14 +8,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from fakesift.models.config import DEFAULT_CONFIG
+from fakesift.operators.augmentation import PhotoTransform
 from fakesift.operators.photos import report_failed_photos
+from fakesift.operators.recipes import PLAIN_RECIPE, TRAINING_RECIPE, Recipe
 from fakesift.operators.roles import ColumnRoles
-from fakesift.plans import dictionary, embeddings, ingestion, photo_ingestion, preprocessing, samples, scoring, training
+from fakesift.plans import (
+    dictionary,
+    embeddings,
+    ingestion,
+    ml_pipeline,
+    photo_ingestion,
+    preprocessing,
+    samples,
+    scoring,
+    training,
+)
 from fakesift.plans.catalog import INPUT_NAMES, Catalog
 from fakesift.session import cluster_session
 from fakesift.sources import storage
+from fakesift.sources.increments import BUCKETS
 from fakesift.sources.scratch import scratch_scope, store_table
-from fakesift.streaming import edits, exports, monitoring
+from fakesift.streaming import edits, exports, monitoring, photos
 
 PREPROCESSING_JOBS = {
     "both": preprocessing.preprocess_both,
@@ -23,20 +36,16 @@ PREPROCESSING_JOBS = {
     "test": preprocessing.preprocess_unlabelled,
     "exports": preprocessing.preprocess_exports,
 }
-STREAMS = {
-    "exports": exports.ExportIngest,
-    "photo-readiness": edits.PhotoReadiness,
-    "runs": monitoring.RunMonitor,
-    "quality": monitoring.HourlyQuality,
-}
+STREAMS = {"exports": exports.ExportIngest, "quality": monitoring.HourlyQuality}
+STREAMS_WITH_BUCKETS = {"photo-readiness": edits.PhotoReadiness, "runs": monitoring.RunMonitor}
 STREAMS_WITH_STATE = {"encoder": exports.EncoderUpdate, "evidence": edits.EditEvidence}
 _BATCH_SETTINGS = {"valid_share": float, "batch_size": int, "epochs": int, "seed": int}
-_ROLES_HELP = "JSON file that names the key, item, label, texts and tabular columns"
 _ENCODER_HELP = "an ONNX file, or the name of a row of pretrained_encoders"
 _LOCATIONS = {
     "state": "folder of the saved preprocessor",
     "run": "folder of the training run",
     "checkpoint": "a checkpoint of the run; by default its best",
+    "model": "folder of the saved PipelineModel",
     "output": "folder for the result; earlier output is replaced",
     "folder": "folder for the stream's progress and tables",
 }
@@ -48,11 +57,11 @@ def ingest(catalog: Catalog, options: argparse.Namespace) -> None:
 
 
 def ingest_photos(catalog: Catalog, options: argparse.Namespace) -> None:
-    """Write an image_files table of everything in the photo folders."""
-    directories = {side: path for side in ("train", "test") if (path := getattr(options, f"{side}_photos"))}
-    if not directories:
-        raise SystemExit("name a folder with --train-photos or --test-photos")
-    photo_ingestion.ingest_photos(catalog.spark, directories, options.output)
+    """Store everything in the photo folders, or else an image_files table, bucketed by product."""
+    if options.train_photos or options.test_photos:
+        photo_ingestion.ingest_photos(catalog.photo_folders(), options.output, options.buckets)
+    else:
+        photo_ingestion.bucket_photos(catalog.table("image_files"), options.output, options.buckets)
 
 
 def build_dictionary(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -68,7 +77,8 @@ def preprocess(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def export_samples(catalog: Catalog, options: argparse.Namespace) -> None:
     """Write full model samples, image tensors included, for training elsewhere."""
-    assembled = samples.samples_of(catalog, options.state, options.side, _roles(catalog, options))
+    transform = _transform(catalog, options, PLAIN_RECIPE)
+    assembled = samples.samples_of(catalog, options.state, options.side, _roles(catalog, options), transform)
     report_failed_photos(assembled, options.output)
 
 
@@ -77,6 +87,7 @@ def export_batches(catalog: Catalog, options: argparse.Namespace) -> None:
     preprocessor = preprocessing.Preprocessor.load(catalog.spark, options.state)
     features = preprocessing.features_of(catalog, "train", preprocessor)
     settings = {name: getattr(options, name) for name in _BATCH_SETTINGS}
+    settings["transform"] = _transform(catalog, options, TRAINING_RECIPE)
     samples.export_batches(catalog, features, options.output, _roles(catalog, options), **settings)
 
 
@@ -102,6 +113,11 @@ def train(catalog: Catalog, options: argparse.Namespace) -> None:
     training.train(catalog, options.run, config, options.resume, feature_table=options.features)
 
 
+def export_model(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Save a training run's model, with all that it needs, as one Spark PipelineModel."""
+    ml_pipeline.model_of_run(catalog, options.run, options.checkpoint, options.state).save(options.model)
+
+
 def predict(catalog: Catalog, options: argparse.Namespace) -> None:
     """Write a training run's verdicts on its held-out listings and on the unlabelled ones."""
     training.score_with_run(catalog, options.run, options.output)
@@ -114,13 +130,21 @@ def evaluate(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def score(catalog: Catalog, options: argparse.Namespace) -> None:
     """Write a model's verdicts on the unlabelled listings."""
-    store_table(scoring.score_unlabelled(catalog, _scorer(catalog, options)), options.output)
+    if options.model:
+        verdicts = ml_pipeline.score_with_model(catalog, options.model)
+    else:
+        verdicts = scoring.score_unlabelled(catalog, _scorer(catalog, options))
+    store_table(verdicts, options.output)
 
 
 def stream(catalog: Catalog, options: argparse.Namespace) -> None:
     """Run a streaming job, going on from its saved progress."""
     if options.job in STREAMS:
         job = STREAMS[options.job](catalog, options.folder)
+    elif options.job in STREAMS_WITH_BUCKETS:
+        job = STREAMS_WITH_BUCKETS[options.job](catalog, options.folder, n_buckets=options.buckets)
+    elif options.job == "photos":
+        job = photos.PhotoArrivals(catalog, options.folder, options.output or f"{options.folder}/image_files")
     elif options.job == "verdicts":
         job = edits.EditVerdicts(catalog, options.folder, _scorer(catalog, options))
     elif options.state:
@@ -128,6 +152,8 @@ def stream(catalog: Catalog, options: argparse.Namespace) -> None:
     else:
         raise SystemExit(f"the {options.job} stream needs --state")
     job.start(options.interval).awaitTermination()
+    if options.compact_into:
+        job.compact(options.compact_into)
 
 
 def query(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -159,16 +185,16 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(ingest, "output")
-    add(ingest_photos, "output")
+    add(ingest_photos, "output").add_argument("--buckets", type=int, help="by default, one for each task's worth")
     command = add(build_dictionary, "output")
     command.add_argument("--analyser", metavar="MODULE:FUNCTION", help="returns the analyser")
     command = add(preprocess, "state", "output")
     command.add_argument("--source", choices=PREPROCESSING_JOBS, default="both")
     command = add(export_samples, "state", "output")
     command.add_argument("--side", choices=["train", "test"], default="train")
-    command.add_argument("--roles", help=_ROLES_HELP)
+    _add_sample_options(command)
     command = add(export_batches, "state", "output")
-    command.add_argument("--roles", help=_ROLES_HELP)
+    _add_sample_options(command)
     for name, kind in _BATCH_SETTINGS.items():
         command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=getattr(DEFAULT_CONFIG, name))
     command = add(store_embeddings, "output")
@@ -184,11 +210,17 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--config", help="JSON file of training settings")
     command.add_argument("--features", help="folder of a feature table that preprocess saved, to train on")
     command.add_argument("--resume", metavar="CHECKPOINT")
+    command = add(export_model, "run", "model")
+    for location in ("checkpoint", "state"):
+        command.add_argument(f"--{location}", help=_LOCATIONS[location])
     add(predict, "run", "output")
     add(evaluate, takes_model=True)
-    add(score, "output", takes_model=True)
+    add(score, "output", takes_model=True).add_argument("--model", help=_LOCATIONS["model"])
     command = add(stream, "folder", takes_model=True)
-    command.add_argument("job", choices=[*STREAMS, *STREAMS_WITH_STATE, "verdicts"])
+    command.add_argument("job", choices=[*STREAMS, *STREAMS_WITH_BUCKETS, *STREAMS_WITH_STATE, "photos", "verdicts"])
+    command.add_argument("--output", help="folder for the file table of the photos job")
+    command.add_argument("--buckets", type=int, default=BUCKETS, help="for the tables that are looked up by key")
+    command.add_argument("--compact-into", help="folder for compacted copies of the tables, once the job has caught up")
     command.add_argument("--interval", help="such as '1 minute'; without it the job stops once it has caught up")
     add(query, "output").add_argument("name", help="such as quality.ranking_quality")
     return parser
@@ -205,6 +237,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.action(Catalog(spark, options.data, **locations), options)
 
 
+def _add_sample_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--roles", help="JSON file that names the key, item, label, texts and tabular columns")
+    image = command.add_mutually_exclusive_group()
+    image.add_argument("--recipe", help="JSON file of a photo's size, normalization, chances and ranges")
+    image.add_argument("--transform", metavar="MODULE:FUNCTION", help="your own image transform, or 'none'")
+
+
+def _transform(catalog: Catalog, options: argparse.Namespace, default: Recipe) -> PhotoTransform:
+    if options.transform:
+        return None if options.transform == "none" else pkgutil.resolve_name(options.transform)
+    return Recipe(**storage.read_json(catalog.spark, options.recipe)) if options.recipe else default
+
+
 def _roles(catalog: Catalog, options: argparse.Namespace) -> ColumnRoles:
     return ColumnRoles(**(storage.read_json(catalog.spark, options.roles) if options.roles else {}))
 

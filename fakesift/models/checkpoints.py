@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 from pyspark.sql import SparkSession
 
-from fakesift.models.config import MONITORS, TrainingConfig
+from fakesift.models.config import TrainingConfig
 from fakesift.sources import storage
 
 
@@ -57,8 +57,8 @@ class Checkpoint:
         """The finished epochs, best first. The earlier wins a tie; without a monitor, the later is better."""
         if self.config.monitor == "off":
             return list(range(self.epoch, 0, -1))
-        sign, column = MONITORS[self.config.monitor]
-        costs = {record["epoch"]: sign * record[column] for record in self.history}
+        sign, metric, phase = self.config.monitored
+        costs = {record["epoch"]: sign * record[f"{metric}_{phase}"] for record in self.history}
         return sorted(costs, key=lambda epoch: math.inf if math.isnan(costs[epoch]) else costs[epoch])
 
     def kept_epochs(self) -> list[int]:
@@ -79,6 +79,8 @@ class RunFolder:
         self.config = f"{path}/config.json"
         self.preprocessor = f"{path}/preprocessor"
         self.examples = f"{path}/examples"
+        self.epoch_examples = f"{path}/epoch_examples"
+        self.predictions = f"{path}/predictions"
         self.epoch_results = f"{path}/epoch_results.csv"
         self.best = f"{path}/checkpoints/best.npz"
         self.latest = f"{path}/checkpoints/latest.npz"

@@ -1,26 +1,23 @@
 """The settings of a training run."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
 from fakesift.functions.chance import DEFAULT_SEED
+from fakesift.operators.recipes import TRAINING_RECIPE, Recipe
 from fakesift.operators.roles import DEFAULT_ROLES, ColumnRoles
 from fakesift.operators.runs import METRICS, PATIENCE, PHASES
 from fakesift.operators.splitting import BATCH_SIZE, VALID_SHARE
 
 MODALITIES = ("tabular", "text", "image")
-MONITORS = {
-    f"{mode} {metric}/{phase}": (sign, f"{metric}_{phase}")
-    for mode, sign in (("min", 1), ("max", -1))
-    for metric in METRICS
-    for phase in PHASES
-}
-
-# A checkpoint's examples and weights fix the model settings, whereas a resumed run may change the optimizer's.
-INPUT_SETTINGS = ("label", "item", "texts", "tabular", "modalities", "text_encoder", "image_encoder")
-MODEL_SETTINGS = ("seed", "valid_share", *INPUT_SETTINGS, "hidden_units")
+_MONITOR = re.compile(rf"(min|max) (\w+)/({'|'.join(PHASES)})")
+
+# A checkpoint's examples, weights and history fix the model settings, whereas a resumed run may change the optimizer's.
+INPUT_SETTINGS = ("label", "item", "texts", "tabular", "modalities", "text_encoder", "image_encoder", "recipe")
+MODEL_SETTINGS = ("seed", "valid_share", *INPUT_SETTINGS, "augment", "hidden_units", "metrics")
 OPTIMIZER_SETTINGS = ("batch_size", "steps_per_epoch")
 
 
@@ -33,9 +30,14 @@ class TrainingConfig:
         texts, tabular: the columns that the model reads, in order. Without ``tabular``, all scaled and encoded ones.
         text_encoder, image_encoder: pretrained encoders to use in place of the built-in ones, each an ONNX file or
             the name of a row of ``pretrained_encoders``.
+        embedding_store: a folder of stored embeddings to read and to extend, which any number of runs may share.
+        recipe: the size and normalization of photos, and the random steps that ``augment`` applies.
+        augment: whether training photos are augmented afresh in every epoch. Validation photos stay plain.
         hidden_units: the sizes of the network's hidden layers.
         steps_per_epoch: how often the optimizer steps, each time by all training rows, between two checkpoints.
-        monitor: what picks the best epoch, or ``off``.
+        metrics: what is logged per epoch and phase beside the loss; see :mod:`fakesift.functions.scores`.
+        monitor: what picks the best epoch, such as ``min ece/valid``, or ``off``.
+        keep_predictions: whether every listing's logit is stored after every epoch.
         save_topk: how many of the best checkpoints stay; all unless positive.
         early_stop: the patience, in epochs without improvement.
     """
@@ -49,19 +51,26 @@ class TrainingConfig:
     modalities: tuple[str, ...] = MODALITIES
     text_encoder: str = ""
     image_encoder: str = ""
+    embedding_store: str = ""
+    recipe: Recipe = TRAINING_RECIPE
+    augment: bool = False
     hidden_units: tuple[int, ...] = (32,)
     epochs: int = 10
     steps_per_epoch: int = 6
     batch_size: int = BATCH_SIZE
+    metrics: tuple[str, ...] = METRICS[1:]
     monitor: str = "min loss/valid"
+    keep_predictions: bool = False
     save_topk: int = 7
     early_stop: int = PATIENCE
 
     def __post_init__(self):
-        if self.monitor != "off" and self.monitor not in MONITORS:
+        if self.monitor != "off" and not _MONITOR.fullmatch(self.monitor):
             raise ValueError(f"monitor must be 'off' or read like 'min loss/valid', not {self.monitor!r}")
         if not self.modalities or not set(self.modalities) <= set(MODALITIES):
             raise ValueError(f"modalities must be some of {', '.join(MODALITIES)}")
+        if self.augment and "image" not in self.modalities:
+            raise ValueError("augment needs the image modality")
         if not 0 < self.valid_share < 1:
             raise ValueError("valid_share must be a proper fraction")
         if min(self.epochs, self.steps_per_epoch, self.batch_size, *self.hidden_units) < 1:
@@ -72,6 +81,13 @@ class TrainingConfig:
         """The columns that this configuration names."""
         return ColumnRoles(item=self.item, label=self.label, texts=self.texts, tabular=self.tabular)
 
+    @property
+    def monitored(self) -> tuple[int, str, str] | None:
+        """The sign under which less is better, and the metric and phase that the monitor names; unless it is off."""
+        if match := _MONITOR.fullmatch(self.monitor):
+            return 1 if match[1] == "min" else -1, match[2], match[3]
+        return None
+
     def resolved(self, available: Iterable[str]) -> "TrainingConfig":
         """A copy that lists its tabular columns: its own choice, or else all that are ``available``."""
         return replace(self, tabular=self.tabular or tuple(available))
@@ -81,7 +97,10 @@ class TrainingConfig:
         unknown = sorted(set(settings) - {field.name for field in fields(self)})
         if unknown:
             raise ValueError(f"unknown training setting(s): {', '.join(unknown)}")
-        return replace(self, **{key: tuple(item) if isinstance(item, list) else item for key, item in settings.items()})
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+        if isinstance(values.get("recipe"), Mapping):
+            values["recipe"] = Recipe(**values["recipe"])
+        return replace(self, **values)
 
     def overridden(self, assignments: Iterable[str]) -> "TrainingConfig":
         """A copy changed by command-line assignments such as ``epochs=3`` or ``hidden_units=[64,32]``."""

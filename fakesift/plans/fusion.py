@@ -1,15 +1,14 @@
 """What a classifier reads: each listing's tabular features, text vector and image vector, laid end to end."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fakesift.models import pretrained
-from fakesift.models.config import DEFAULT_CONFIG, TrainingConfig
+from fakesift.models.config import DEFAULT_CONFIG, MODALITIES, TrainingConfig
+from fakesift.models.encoders import ImageEncoder, TextEncoder
 from fakesift.operators import photos
 from fakesift.operators.features import pack_columns
 from fakesift.plans.catalog import Catalog
+from fakesift.plans.embedding_cache import EmbeddingCache
 from fakesift.plans.preprocessing import TABULAR_FEATURES
 
 
@@ -17,52 +16,57 @@ class FeatureFusion:
     """Fuses the configured modalities and columns; without a list of tabular columns, the usual features.
 
     Unless the configuration names pretrained encoders, a text is its mean token embedding and a photo its grid means.
-    ``positions`` tells where each modality lies among the ``width`` values.
+    With a ``cache``, or an ``embedding_store`` in the configuration, both come from stored embeddings, and only new
+    inputs are encoded. ``positions`` tells where each modality lies among the ``width`` values.
     """
 
-    def __init__(self, catalog: Catalog, config: TrainingConfig = DEFAULT_CONFIG):
+    def __init__(self, catalog: Catalog, config: TrainingConfig = DEFAULT_CONFIG, cache: EmbeddingCache | None = None):
         self.config = config = config.resolved(TABULAR_FEATURES)
         self.positions: dict[str, range] = {}
         self.width = 0
+        self.text_encoder = self.image_encoder = None
+        self._cache = cache or (config.embedding_store and EmbeddingCache(catalog.spark, config.embedding_store))
         if "tabular" in config.modalities:
             self._reserve("tabular", len(config.tabular))
         if "text" in config.modalities:
-            text_width, self._encode_text = _text_encoder(catalog, config.text_encoder)
-            self._reserve("text", text_width)
+            self.text_encoder = TextEncoder(catalog.tokenizer, catalog.encoder(config.text_encoder))
+            self._reserve("text", self.text_encoder.width)
         if "image" in config.modalities:
-            self._image_encoder = _image_encoder(catalog, config.image_encoder)
-            self._reserve("image", len(self._image_encoder.of_black[0]["image_vector"]))
+            self.image_encoder = ImageEncoder(catalog.encoder(config.image_encoder), config.recipe)
+            self._reserve("image", self.image_encoder.width)
 
     def transform(self, features: DataFrame, files: DataFrame, *keep: str, items: DataFrame | None = None) -> DataFrame:
         """The ``keep`` columns of a feature table and its fused ``features``, in which nothing is missing.
 
-        Unless the feature table is a stored one, give the ``items`` that :func:`describe_photos` asks for.
+        Unless the feature table is a stored one, give the ``items`` that :func:`describe_photos` asks for. With stored
+        embeddings, ``text_run`` and ``image_run`` can be kept too.
         """
-        vectors = []
+        columns = [name for name in dict.fromkeys(["id", "item_id", *keep]) if name in features.columns]
         if "tabular" in self.positions:
-            vectors.append(pack_columns(features, self.config.tabular, "double", 0.0).alias("tabular_vector"))
-        if "text" in self.positions:
-            vectors.append(self._encode_text(self.config.roles.text()).alias("text_vector"))
-        rows = features.select(*dict.fromkeys(["id", "item_id", *keep]), *vectors)
-        if "image" in self.positions:
-            rows = photos.describe_photos(rows, files, self._image_encoder, items)
-        return rows.select(*keep, F.concat(*[f"{modality}_vector" for modality in self.positions]).alias("features"))
+            columns.append(tabular_vector(features, self.config))
+        if self._cache:
+            texts = [self.config.roles.text().alias("text")] if self.text_encoder else []
+            rows = features.select(*columns, *texts)
+            rows = self._cache.with_vectors(rows, files, self.text_encoder, self.image_encoder, items)
+        else:
+            if self.text_encoder:
+                columns.append(self.text_encoder.encode(self.config.roles.text()).alias("text_vector"))
+            rows = features.select(*columns)
+            if self.image_encoder:
+                rows = photos.describe_photos(rows, files, self.image_encoder.description, items)
+        return rows.select(*keep, fused_vector(self.config))
 
     def _reserve(self, modality: str, width: int) -> None:
         self.positions[modality] = range(self.width, self.width + width)
         self.width += width
 
 
-def _text_encoder(catalog: Catalog, encoder: str) -> tuple[int, Callable[[Column], Column]]:
-    """The width of a text's vector, and the function that gives it."""
-    tokenizer = catalog.tokenizer
-    if not encoder:
-        return tokenizer.embeddings.shape[1], lambda text: tokenizer.mean_embedding(text)["text_vector"]
-    model = catalog.encoder(encoder)
-    padding_id = tokenizer.padding_id
-    width = pretrained.state_width(model, padding_id)
-    return width, lambda text: pretrained.first_token_state(model, tokenizer.unpadded_ids(text), padding_id)
+def tabular_vector(features: DataFrame, config: TrainingConfig) -> Column:
+    """The configured tabular columns as ``tabular_vector``, with 0 for a missing value."""
+    return pack_columns(features, config.tabular, "double", 0.0).alias("tabular_vector")
 
 
-def _image_encoder(catalog: Catalog, encoder: str) -> photos.PhotoDescription:
-    return pretrained.pooled_image_features(catalog.encoder(encoder)) if encoder else photos.grid_features()
+def fused_vector(config: TrainingConfig) -> Column:
+    """The ``<modality>_vector`` columns of the configured modalities as ``features``."""
+    vectors = [f"{modality}_vector" for modality in MODALITIES if modality in config.modalities]
+    return F.concat(*vectors).alias("features")

@@ -53,7 +53,7 @@ class Scorer:
         run = RunFolder(catalog.spark, folder)
         checkpoint = Checkpoint.load(catalog.spark, checkpoint_path or run.best)
         fusion = FeatureFusion(catalog, checkpoint.config)
-        network = neural.network_with(catalog.spark, fusion.width, checkpoint.config.hidden_units, checkpoint.weights)
+        network = neural.network_with(catalog.spark, fusion.width, checkpoint.config, checkpoint.weights)
         preprocessor = Preprocessor.load(catalog.spark, state or run.preprocessor)
         return cls(preprocessor, fusion, partial(neural.with_logits, network))
 

@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fakesift.models.checkpoints import RunFolder
 from fakesift.models.config import TrainingConfig
 from fakesift.operators.ranking import most_suspicious
 from fakesift.operators.splitting import IS_VALID
-from fakesift.plans import experiments, scoring, training
+from fakesift.plans import experiments, ml_pipeline, scoring, training
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.ingestion import ingest_exports
 from fakesift.plans.preprocessing import fit_preprocessor, labelled_features, preprocess_labelled
@@ -20,6 +20,8 @@ from fakesift.sources.scratch import scratch_folder
 
 QUEUE_LENGTH = 20
 WITH_PRETRAINED_ENCODERS = TrainingConfig(text_encoder="text", image_encoder="image")
+ON_AUGMENTED_PHOTOS = TrainingConfig(augment=True, keep_predictions=True)
+BY_CALIBRATION = TrainingConfig(metrics=("weighted_f1", "ece", "brier"), monitor="min ece/valid", keep_predictions=True)
 COLUMN_CHOICES = {
     "full": TrainingConfig(),
     "short": TrainingConfig(
@@ -60,6 +62,36 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.epoch_report(spark, training.train(Catalog(spark, data_dir), scratch_folder(spark, "run")))
 
 
+def train_on_augmented_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's logit after each epoch of a run whose training photos are augmented afresh in every epoch.
+
+    ``channel_means`` are those of the tensor that the model saw, and ``loss`` is that of the row's epoch and phase.
+    """
+    folder = scratch_folder(spark, "run")
+    training.train(Catalog(spark, data_dir), folder, ON_AUGMENTED_PHOTOS)
+    rows = training.epoch_predictions(spark, folder)
+    return rows.select("epoch", "id", "phase", LABEL, "channel_means", "logit", "loss", "is_best")
+
+
+def train_with_configured_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's logit after each epoch of a run whose checkpoints are chosen by their calibration error.
+
+    Each row has the loss and the listed metrics of its epoch and phase, among them a Brier score defined here.
+    """
+    folder = scratch_folder(spark, "run")
+    training.train(Catalog(spark, data_dir), folder, BY_CALIBRATION, own_metrics={"brier": _brier_score})
+    rows = training.epoch_predictions(spark, folder)
+    return rows.select("epoch", "id", "phase", LABEL, "logit", "loss", *BY_CALIBRATION.metrics, "is_best", "kept")
+
+
+def score_with_saved_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on the unlabelled listings by a fresh run's best model, saved and reloaded as one ``PipelineModel``."""
+    catalog, folder = Catalog(spark, data_dir), scratch_folder(spark, "run")
+    training.train(catalog, folder)
+    ml_pipeline.model_of_run(catalog, folder).save(f"{folder}/model")
+    return ml_pipeline.score_with_model(catalog, f"{folder}/model")
+
+
 def resume_training(spark: SparkSession, data_dir: str, stop_after: int = 4) -> DataFrame:
     """The losses of a training run that is stopped midway and finished from nothing but its saved files."""
     folder = scratch_folder(spark, "run")
@@ -129,6 +161,10 @@ def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.sweep_penalties(Catalog(spark, data_dir), scratch_folder(spark, "sweep"))
 
 
+def _brier_score(logit: Column, label: Column) -> Column:
+    return F.avg((1 / (1 + F.exp(-logit)) - label) ** 2)
+
+
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     return scoring.score_unlabelled(catalog, _head_scorer(catalog))

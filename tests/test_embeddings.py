@@ -7,9 +7,13 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from fakesift import cli
+from fakesift.models.config import TrainingConfig
 from fakesift.plans.catalog import Catalog
+from fakesift.plans.embedding_cache import EmbeddingCache
 from fakesift.plans.embeddings import EmbeddingStore, embed_photos, embed_texts
-from fakesift.queries import classifiers, embeddings, ingestion, text_sql
+from fakesift.plans.fusion import FeatureFusion
+from fakesift.plans.preprocessing import TABULAR_FEATURES
+from fakesift.queries import classifiers, embeddings, features_sql, ingestion, text_sql
 from tests import odd_market, pictures
 from tests.comparing import by_key, run_sql
 from tests.test_photos import listing_photos
@@ -104,3 +108,48 @@ def test_an_absent_encoder_is_named(spark, encoders, tmp_path):
     only_text = [row for row in encoders if row["encoder"] == "text"]
     with pytest.raises(ValueError, match="no pretrained encoder 'image'"):
         EmbeddingStore(Catalog(spark, odd_market.write(tmp_path, pretrained_encoders=only_text)))
+
+
+def test_three_runs_encode_each_distinct_input_once_per_encoder(spark, encoders, weights, tmp_path):
+    folder = odd_market.write(tmp_path, pretrained_encoders=encoders)
+    rows = embeddings.fuse_stored_embeddings(spark, folder).toArrow().to_pylist()
+    text_runs, photo_runs = {}, {}
+    for side, sql, *runs in (("train", features_sql.TRAIN_FEATURES, 1, 2), ("test", features_sql.TEST_FEATURES, 3, 3)):
+        found, listings = by_key([row for row in rows if row["source"] == side]), run_sql(sql, folder).to_pylist()
+        tokens = run_sql(text_sql.TOKEN_SEQUENCES.replace("train_listings", f"{side}_listings"), folder).to_pylist()
+        ids = {row["id"]: row["input_ids"][: sum(row["attention_mask"])] for row in tokens}
+        files = by_key(run_sql(f"FROM image_files WHERE folder = '{side}'", folder).to_pylist(), "file_name")
+        assert len(found) == len(listings)
+        for listing in listings:
+            row, content = found[listing["id"]], files.get(f"{listing['item_id']}.png", {}).get("file_bytes")
+            vectors = [*first_state(weights, ids[row["id"]]), *pooled(weights, pictures.model_tensor(content))]
+            tabular = [listing[name] or 0 for name in TABULAR_FEATURES]
+            np.testing.assert_allclose(row["features"], tabular + vectors, atol=1e-4)
+            photo = None if pictures.decode(content) is None else content
+            assert row["text_run"] == text_runs.setdefault(tuple(ids[row["id"]]), runs[0])
+            assert row["image_run"] == photo_runs.setdefault(photo, runs[1])
+    texts, photos = list(text_runs.values()), list(photo_runs.values())
+    assert rows[0]["texts_encoded"] == [texts.count(1), 0, texts.count(3)]
+    assert rows[0]["photos_encoded"] == [photos.count(2), photos.count(2), photos.count(3)]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_only_content_and_weights_decide_what_is_reused(spark, tmp_path):
+    stock = np.random.default_rng(0).integers(0, 256, (4, 6, 3), np.uint8)
+    contents = [pictures.encode(stock), pictures.encode(stock, filters=(0,)), pictures.encode(stock.reshape(6, 4, 3))]
+    contents += [pictures.from_scanlines(384, 384, 8, 0, 0, bytes(385 * 384)), b""]
+    files = [{"file_name": f"{n}.png", "folder": "train", "file_bytes": content} for n, content in enumerate(contents)]
+    config = TrainingConfig(modalities=("text", "image"), texts=("name",), embedding_store=f"{tmp_path}/store")
+
+    def fuse(first_id: int, **tables) -> list:
+        catalog = Catalog(spark, odd_market.write(tmp_path / str(first_id), image_files=files, **tables))
+        listings = spark.range(first_id, first_id + 12).selectExpr("id", "id % 6 AS item_id", "string(id % 2) AS name")
+        fused = FeatureFusion(catalog, config).transform(listings, catalog.photos("train"), "id")
+        return [row.features for row in sorted(fused.collect())]
+
+    first, again = fuse(0), fuse(600)
+    pieces = odd_market.tables()["subword_vocab"]
+    retrained = fuse(60, subword_vocab=[{**piece, "embedding": piece["embedding"][::-1]} for piece in pieces])
+    assert again == first and retrained == [[*row[31::-1], *row[32:]] for row in first]
+    added = EmbeddingCache(spark, config.embedding_store).additions().collect()
+    assert sorted(added) == [("image", 1, 3), ("text", 1, 2), ("text", 2, 2)]

@@ -109,7 +109,9 @@ def test_the_command_ingests_a_folder_of_arriving_files(spark, odd_dir, tmp_path
     for part in (0, 1):
         for export in TABLES["listing_files"][part::2]:
             (inbox / export["file_name"]).write_bytes(export["csv_text"].encode())
-        cli.main(["stream", "exports", "--exports", str(inbox), "--folder", folder])
+        cli.main(["stream", "exports", f"--exports={inbox}", f"--folder={folder}", f"--compact-into={folder}{part}"])
+    compacted = ExportIngest(Catalog(spark, exports=str(inbox)), f"{folder}1")
+    assert_matches_sql(compacted.result(), streams_sql.INGESTED_FILES, odd_dir)
     job = ExportIngest(Catalog(spark, exports=str(inbox)), folder)
     assert_matches_sql(job.listings.read(), ingestion_sql.ACCEPTED_RECORDS, odd_dir)
     assert_matches_sql(job.result(), streams_sql.INGESTED_FILES, odd_dir)
