@@ -32,7 +32,7 @@ from fakesift.llm.kernels.inverted_lists import shingle_sets, spanning_links
 from fakesift.llm.kernels.words import in_portions
 from fakesift.llm.rows import first_of_each, row_key, text_or_empty
 from fakesift.llm.sieve import sift
-from fakesift.operators.partitioning import condensed, lookup, spread, task_count
+from fakesift.operators.partitioning import condensed, core_count, lookup, spread, task_count
 from fakesift.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -70,7 +70,7 @@ def jaccard_components(
     worded = rows.where("n_shingles > 0")
     copied = condensed(totals(worded, "digest", "min(node) AS original").where("count > 1"), "copied", at_most=rows)
     maybe_copied, unique = sift(worded, copied, "digest")
-    roots = search.roots(unique.unionByName(first_of_each(maybe_copied, "digest", "node")), rows.select("node", "key"))
+    roots = search.roots(unique.unionByName(first_of_each(maybe_copied, "digest", "node")), rows)
 
     nodes = lookup(rows.drop("head"), copied.drop("count"), "digest", spread_by="node", counts=copied)
     nodes = nodes.selectExpr("key.id", "n_shingles", "node AS row_no", "coalesce(original, node) AS node")
@@ -116,10 +116,11 @@ class _Search:
         described = texts.withColumn("set", describe_sets("text"))
         return described.selectExpr("* EXCEPT (text, set)", "set.*", "size(set.head) AS head_size")
 
-    def roots(self, sets: DataFrame, keys: DataFrame) -> DataFrame:
-        """``node`` and ``root`` for each of the distinct ``sets`` that links lead from to a lesser one."""
-        members = self._short_lists(sets, TAIL_SHARE)
-        candidates = condensed(keys.join(members.select("node").distinct(), "node"), "candidates", at_most=members)
+    def roots(self, distinct: DataFrame, sets: DataFrame) -> DataFrame:
+        """``node`` and ``root`` for each ``distinct`` one of the stored ``sets`` that is connected to a lesser one."""
+        members = self._short_lists(distinct, sets, TAIL_SHARE)
+        candidates = sets.select("node", "key").join(members.select("node").distinct(), "node")
+        candidates = condensed(candidates, "candidates", at_most=members)
         texts = first_of_each(sift(self._texts, candidates, "key")[0], "key", "key").join(candidates, "key")
         texts = materialize(texts.select("node", "text"), "texts")
 
@@ -127,7 +128,7 @@ class _Search:
         if not crowded.isEmpty():
             crowded_texts = sift(texts, crowded, "node")[0].join(crowded, "node")
             whole_sets = materialize(self.sets(crowded_texts, Fraction(0)), "whole-sets")
-            refined = self._short_lists(whole_sets, Fraction(0)).withColumn("bucket", F.xxhash64("bucket"))
+            refined = self._short_lists(whole_sets, whole_sets, Fraction(0)).withColumn("bucket", F.xxhash64("bucket"))
             members = members.where("NOT is_crowded").union(refined)
 
         buckets = Buckets(members)
@@ -139,13 +140,13 @@ class _Search:
         links = self._links(tiles_across_classes(crowds), sift(texts, crowds, "node")[0])
         return connected_components(links.unionByName(roots.withColumnRenamed("root", "other")))
 
-    def _short_lists(self, sets: DataFrame, tail_share: Fraction) -> DataFrame:
+    def _short_lists(self, distinct: DataFrame, sets: DataFrame, tail_share: Fraction) -> DataFrame:
         """The members of the lists that remain once each node has set aside its longest, as buckets with a pivot.
 
         Sets that overlap in T shingles have all but ``tail_share`` of those in both heads. Lists are ordered alike for
-        all nodes, so the shortest one that two partners have in common is among neither's longest T - 1 of them.
+        all nodes, so the shortest one that two partners have in common is set aside by neither.
         """
-        shared = _shared_postings(sets).join(sets.select("node", "n_shingles"), "node")
+        shared = _shared_postings(distinct, sets).join(sets.select("node", "n_shingles"), "node")
         of_node = Window.partitionBy("node")
         rank = F.row_number().over(of_node.orderBy(F.desc("length"), "bucket"))
         ranked = shared.withColumns({"rank": rank, "likeness": F.count("*").over(of_node) / F.col("n_shingles")})
@@ -158,7 +159,7 @@ class _Search:
         with_any_partner = f"(({share} * n_shingles + {whole - 1}) DIV {whole})"
         with_the_smallest = f"(({share} * (n_shingles + smallest) + {share + whole - 1}) DIV {share + whole})"
         short = ranked.where(is_short(with_any_partner)).withColumn("load", load_of(F.col("n_shingles")))
-        short = materialize(short.drop("length"), "short-lists")
+        short = condensed(short.drop("length"), "short-lists", at_most=sets)
         # The node that has the least of its own is the likeliest to link with all the others.
         facts = ["max((likeness, node)).node AS pivot", "min(n_shingles) AS smallest", "sum(load) > 1 AS is_crowded"]
         buckets = condensed(totals(short, "bucket", *facts).where("count > 1"), "buckets", at_most=short)
@@ -171,17 +172,17 @@ class _Search:
         return filled.applyInArrow(lambda tile: spanning_links(tile, width, threshold), "node bigint, other bigint")
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """``node``, ``bucket`` and the list's ``length`` for each shingle that lies in several heads, by one shuffle.
+def _shared_postings(distinct: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node``, ``bucket`` and the list's ``length`` for each shingle in several ``distinct`` heads, by one shuffle.
 
     A hot list is not gathered. Its length is an estimate, which serves as well because all its nodes get the same.
     There is at most one such list for every :data:`HOT_DRAWS` draws.
     """
-    postings = sets.select("node", F.explode("head").alias("bucket"))
+    postings, with_copies = (frame.select("node", F.explode("head").alias("bucket")) for frame in (distinct, sets))
     n_postings = sets.agg(F.sum("head_size")).first()[0] or 0
     stride = 1 + n_postings // (DRAWS_PER_PARTITION * task_count(sets))
-    drawn = postings.where(F.xxhash64("node", "bucket") % stride == 0).groupBy("bucket").count()
-    hot = materialize(drawn.where(F.col("count") >= HOT_DRAWS), "hot-lists")
+    drawn = with_copies.where(F.xxhash64("node", "bucket") % stride == 0).groupBy("bucket").count()
+    hot = materialize(drawn.where(F.col("count") >= HOT_DRAWS).coalesce(core_count(sets)), "hot-lists")
     salted = postings.join(F.broadcast(hot), "bucket", "left").withColumn("salt", F.expr("nvl2(count, node, NULL)"))
     length = F.coalesce(F.col("count") * stride, F.count("*").over(Window.partitionBy("bucket", "salt")))
     return salted.select("node", "bucket", length.alias("length")).where("length > 1")
