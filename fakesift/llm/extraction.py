@@ -1,10 +1,10 @@
 """Extract the article from web pages by text-to-tag ratios.
 
 The standard library's parser streams a page's events, which are cut into lines at block boundaries, since the line
-breaks of the source mean nothing. Each line gets its characters per tag, where links and what the page labels as
-menu, advert, form or comment count as no text, and what it declares as its article weighs more. The ratios are smoothed
-with a Gaussian and split into two clusters. The dense cluster marks the content, which is widened to the elements that
-hold it.
+breaks of the source mean nothing. Each line gets its characters per tag. Links, menus and the elements that the
+standard reserves for navigation, sidebars and footers count as no text. What a page labels as an advert or a comment
+weighs less, and what it declares as its article weighs more. The ratios are smoothed with a Gaussian and split into two
+clusters. The heaviest run of lines in the dense cluster is the article, with the short lines between and beside them.
 """
 
 import pyarrow as pa

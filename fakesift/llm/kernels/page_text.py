@@ -1,172 +1,44 @@
 """The main text of one page by its text-to-tag ratios (Weninger, Hsu and Han, 2010)."""
 
-import re
-from collections import Counter, defaultdict
-from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import compress
-from typing import NamedTuple
+from collections import Counter
+from itertools import compress, pairwise
 
 import numpy as np
 
-from fakesift.kernels.arrays import starts
-
-# HTML elements by what they do to the flow of text.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article body center div html main section td".split())
-_BLOCKS = _HEADINGS.union(
-    _CONTAINERS,
-    "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer form header hgroup "
-    "hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split(),
-)
-_UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_LABELLED = _BLOCKS - _HEADINGS - {"html", "body", "main"} | {"ins", "small", "span"}
-_ENDED_BY_SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
-_ENDED_BY_SIBLINGS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}, **dict.fromkeys(_HEADINGS, _HEADINGS)}
-# Words in a class, id or role with which pages label what surrounds their article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# The parser fails on a character reference with more digits than Python converts.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from fakesift.llm.kernels.page_lines import CONTAINERS, HEADINGS, Element, Line, read_lines
 
 # A line with this share of its text inside links is a menu, unless it is a paragraph or heading.
 LINK_SHARE = 0.6
-# Text under the page's headline counts this many times when containers compete for being the article.
+# How many times text counts in its ratio: under the page's headline, in what the page declares as an article or else as
+# its main part, in a form, and in what it labels as an advert, a comment or the like.
 HEADLINE_WEIGHT = 4
-# Text that the page declares as an article, or else as its main part, counts this many times, in its ratio too.
 ARTICLE_WEIGHT = 4
 MAIN_WEIGHT = 2
+FORM_WEIGHT = 0.25
+LABEL_WEIGHT = 0.01
+# Where no element encloses a run, it goes on across at most this many lines that do not belong to it.
+MAX_GAP = 3
 
-
-@dataclass(eq=False, slots=True)
-class _Element:
-    """An element, with the numbers of its first line and of the first line after it."""
-
-    tag: str
-    parent: "_Element | None" = None
-    names: str = ""
-    first: int = 0
-    end: int = 0
-    depth: int = 0
-    block: "_Element | None" = None
-    article: "_Element | None" = None
-    is_furniture: bool = False
-    is_unread: bool = False
-    is_link: bool = False
-
-
-class _Line(NamedTuple):
-    """The text between two block boundaries, with the number of tags since the line before."""
-
-    number: int
-    text: str
-    n_tags: int
-    link_chars: int
-    block: _Element
-
-
-class _LineReader(HTMLParser):
-    """Turns parser events into lines, closing the elements whose end tags a page leaves out."""
-
-    def __init__(self):
-        super().__init__()
-        root = _Element("html")
-        root.block = root
-        self.lines: list[_Line] = []
-        self.furniture: list[_Element] = []
-        self._stack = [root]
-        self._open: dict[str, list[_Element]] = defaultdict(list)
-        self._texts: list[str] = []
-        self._n_tags = self._link_chars = 0
-
-    def handle_starttag(self, tag, attrs):
-        if tag in _BLOCKS and self._stack[-1].is_unread == self._stack[-1].block.is_unread:
-            self._end_line()
-            while tag != "br" and self._stack[-1].block.tag in ("p", *_ENDED_BY_SIBLINGS.get(tag, ())):
-                self._close(self._stack[-1].block)
-        self._n_tags += 1
-        if tag not in _VOID:
-            self._push(tag, dict(attrs))
-
-    def handle_endtag(self, tag):
-        if self._open[tag]:
-            element = self._open[tag][-1]
-            if tag in _BLOCKS or element.is_unread or element.is_link or element.block is self._stack[-1].block:
-                self._close(element)
-
-    def handle_data(self, data):
-        if not self._stack[-1].is_unread:
-            self._texts.append(data)
-            self._link_chars += len(data.strip()) * self._stack[-1].is_link
-
-    def parse_marked_section(self, i, report=True):
-        # The base class fails on any such section that it does not know; browsers read them all as comments.
-        return self.parse_bogus_comment(i)
-
-    def close(self):
-        super().close()
-        self._close(self._stack[0])
-
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent = self._stack[-1]
-        element = _Element(tag, parent, attributes.get("class") or "", len(self.lines), depth=len(self._stack))
-        element.block = element if tag in _BLOCKS else parent.block
-        element.article = element if tag in ("article", "main") or attributes.get("role") == "main" else parent.article
-        element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        # An article within an article is, by the standard, a comment on it or something else related.
-        is_comment = tag == "article" and bool(self._open["article"])
-        element.is_furniture = tag in _FURNITURE or is_comment or _is_labelled_furniture(tag, attributes)
-        is_aside_in_line = element.is_furniture and tag not in _BLOCKS and not (self._open["pre"] or self._open["code"])
-        is_hidden = "hidden" in attributes or ("style" in attributes and _INVISIBLE.search(attributes["style"] or ""))
-        element.is_unread = bool(parent.is_unread or tag in _UNREAD or is_hidden or is_aside_in_line)
-        if element.is_furniture and tag in _BLOCKS:
-            self.furniture.append(element)
-        self._stack.append(element)
-        self._open[tag].append(element)
-
-    def _close(self, element: _Element) -> None:
-        if self._stack[-1].block.depth >= element.depth and not element.is_unread:
-            self._end_line()
-        while len(self._stack) > element.depth:
-            closed = self._stack.pop()
-            closed.end = len(self.lines)
-            del self._open[closed.tag][-1:]
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._texts).split()):
-            self.lines.append(_Line(len(self.lines), text, self._n_tags, self._link_chars, self._stack[-1].block))
-            self._n_tags = 0
-        self._texts, self._link_chars = [], 0
+_PAGE = ("html", "body")
 
 
 def main_text(html: str, sigma: float) -> str:
     """The lines of the page's article, smoothing the ratios over about ``sigma`` lines to either side."""
-    reader = _LineReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    reader.close()
-    lines = reader.lines
-    is_prose = _prose_lines(lines, reader.furniture)
-    if not is_prose.any():
+    lines = read_lines(html)
+    containers = [_container(line.block) for line in lines]
+    weights = _weights(lines, containers)
+    if not weights.any():
         return ""
-    ratios = np.array([max(len(line.text) - line.link_chars, 1) / max(line.n_tags, 1) for line in lines]) * is_prose
+    chars = weights * [max(len(line.text) - line.link_chars, 1) for line in lines]
     # The square root keeps one very long paragraph from becoming a cluster of its own.
-    densities = np.sqrt(ratios * [_declared_weight(line) for line in lines])
-    smoothed = smooth(densities, sigma)
-    threshold = min(two_means_threshold(smoothed), smoothed[is_prose].max())
-    prose = list(compress(lines, is_prose))
-    is_content = _content_regions(prose, smoothed[is_prose] >= threshold)
-    is_content &= ~_widgets(prose, is_content) | (densities[is_prose] >= threshold)
-    return "\n".join(line.text for line in compress(prose, is_content))
+    ratios = np.sqrt(chars / [max(line.n_tags, 1) for line in lines])
+    smoothed = smooth(ratios, sigma)
+    threshold = two_means_threshold(smoothed)
+    dense_chars = chars * (smoothed >= threshold)
+    if not dense_chars.any():
+        return ""
+    is_content = _heaviest_run(lines, containers, dense_chars, ratios >= threshold, weights > 0)
+    return "\n".join(line.text for line in compress(lines, is_content))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -186,98 +58,85 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + separation.argmax()]
 
 
-def _is_labelled_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    if not attributes or tag not in _LABELLED:
-        return False
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(labels)))
-
-
-def _prose_lines(lines: list[_Line], furniture: list[_Element]) -> np.ndarray:
-    """Which lines have text that counts: not menus, nor what the page itself labels as lying around its article."""
-    sizes = np.array([len(line.text) for line in lines], int)
-    is_headline = np.array([line.block.tag == "h1" for line in lines], bool)
-    chars_before, headlines_before = starts(sizes), starts(is_headline)
-    covers = np.zeros((2, len(lines) + 1), int)
-    for element in furniture:
-        share = (chars_before[element.end] - chars_before[element.first]) / max(chars_before[-1], 1)
-        has_headline = headlines_before[element.end] > headlines_before[element.first]
-        # A form or a "with-sidebar" that holds the headline and most of the text is a wrapper around the whole page.
-        if share > 0.5 and has_headline and element.tag in (*_CONTAINERS, "form"):
-            continue
-        heads_article = element.article is not None and "head" in f"{element.tag} {element.names}"
-        covers[int(heads_article), element.first] += 1
-        covers[int(heads_article), element.end] -= 1
-    is_around, is_in_article_header = covers.cumsum(axis=1)[:, :-1] > 0
-    is_menu = np.fromiter(map(_is_menu, lines), bool)
-    return ~(is_around | is_menu | (is_in_article_header & ~is_headline))
+def _weights(lines: list[Line], containers: list[Element]) -> np.ndarray:
+    weights = np.array([_own_weight(line) for line in lines], float)
+    plain = [at for at, line in enumerate(lines) if weights[at] and not line.block.labelled]
+    headed = {containers[below] for above, below in pairwise(plain) if lines[above].block.tag == "h1"}
+    return weights * [HEADLINE_WEIGHT if container in headed else 1 for container in containers]
 
 
-def _declared_weight(line: _Line) -> int:
-    """Tags only weigh in, because teasers and comments are often declared as articles too."""
-    if line.block.article is None:
-        return 1
-    return ARTICLE_WEIGHT if line.block.article.tag == "article" else MAIN_WEIGHT
+def _own_weight(line: Line) -> float:
+    """Only furniture and menus count for nothing. Tags and labels merely weigh in, because pages misuse both."""
+    declared, labelled = line.block.declared, line.block.labelled
+    if line.block.is_furniture or (line.link_chars > LINK_SHARE * len(line.text) and not _is_paragraph(line)):
+        return 0
+    weight = 1 if not declared else ARTICLE_WEIGHT if declared.tag == "article" else MAIN_WEIGHT
+    if not labelled:
+        return weight
+    is_contradicted = declared and declared.depth > labelled.depth
+    return weight * (FORM_WEIGHT if labelled.tag == "form" else LABEL_WEIGHT) ** (0.5 if is_contradicted else 1)
 
 
-def _content_regions(lines: list[_Line], is_dense: np.ndarray) -> np.ndarray:
-    """The dense lines of the article, widened to the elements that hold them so that short paragraphs stay.
+def _heaviest_run(
+    lines: list[Line], containers: list[Element], dense_chars: np.ndarray, stands_out: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The run of lines around the most dense text in one container, or in the like containers that share an article.
 
-    The article is the container with the most dense text, where all text just under a headline counts as dense and
-    several times over. If it is one of several parts, the other dense containers that look like it belong to it.
+    The run bridges the sparse lines between its dense ones, and takes in those that continue its text at either end.
     """
-    containers = [_container(line.block) for line in lines]
-    headlines = np.flatnonzero([line.block.tag == "h1" for line in lines])
-    headed = {container for at in headlines for container in containers[at + 1 : at + 2]}
-    chars = Counter()
-    for line, container, counts in zip(lines, containers, is_dense, strict=True):
-        chars[container] += len(line.text) * _declared_weight(line) * (counts or container in headed)
-    best = max(chars, key=lambda container: chars[container] * (HEADLINE_WEIGHT if container in headed else 1))
-    alike = [other for other in +chars if _look(other) == _look(best)]
-    is_repeatable = best.tag == "section" or (best.tag == "div" and best.names)
-    is_part = is_repeatable or 2 * chars[best] < sum(map(chars.get, alike))
-
-    covered = np.zeros(max(container.end for container in containers), bool)
-    for region in alike if is_part else [best]:
-        covered[region.first : region.end] = True
-    chosen = covered[[line.number for line in lines]]
-    if best.tag in ("html", "body"):
-        # Nothing encloses this article, so it ends where density does, apart from paragraphs on the same level.
-        dense = np.flatnonzero(is_dense & ~_widgets(lines, chosen))
-        chosen = np.array([_is_paragraph(line) and line.block.parent.block is best for line in lines])
-        for at in range(dense.min(initial=len(lines)), dense.max(initial=-1) + 1):
-            chosen[at] |= containers[at] is best
-    elif best.tag != "article" and best.parent.block.tag not in ("html", "body"):
-        chosen |= [_is_paragraph(line) and line.block.parent is best.parent for line in lines]
-    start = chosen.argmax()
+    dense, masses = np.flatnonzero(dense_chars), Counter()
+    for at in dense:
+        masses[containers[at]] += dense_chars[at]
+    home = max(masses, key=masses.get)
+    alike = {container for container in masses if _look(container) == _look(home)}
+    is_part = (home.tag == "div" and home.names) or 2 * masses[home] < sum(map(masses.get, alike))
+    parts = alike if is_part else {home}
+    seeds = [at for at in dense if containers[at] in parts]
+    heaviest = max(seeds, key=dense_chars.__getitem__)
+    seeds = [at for at in seeds if stands_out[at] or at == heaviest]
+
+    is_enclosed = np.zeros(len(lines), bool)
+    for part in parts:
+        is_enclosed[part.first : part.end] = part.tag not in _PAGE
+    own_label, usual_looks = lines[heaviest].block.labelled, {_look(lines[at].block) for at in seeds}
+
+    def fits(at: int, line: Line) -> bool:
+        block, is_between = line.block, seeds[0] <= at <= seeds[-1]
+        if block.labelled not in (None, own_label):
+            return is_enclosed[at] and stands_out[at] and block.labelled.tag != "form"
+        if is_enclosed[at]:
+            is_widget = block.tag == "div" and block.names and block.end - block.first == 1
+            return is_between or not is_widget or home.tag == "article" or _look(block) in usual_looks
+        if containers[at] is home:
+            return is_between or (_is_paragraph(line) and _container(block, 1) is home)
+        is_lead = home.tag != "article" and block.parent is home.parent and containers[at].tag not in _PAGE
+        return is_lead and _is_paragraph(line)
+
+    fitting = np.flatnonzero([counts[at] and fits(at, line) for at, line in enumerate(lines)])
+    in_the_open = np.cumsum(~is_enclosed)[fitting]
+    is_break = (np.diff(in_the_open) > MAX_GAP + 1) & ((fitting[1:] <= seeds[0]) | (fitting[1:] > seeds[-1]))
+    run_no = np.concatenate([[0], np.cumsum(is_break)])
+    run = fitting[run_no == run_no[fitting.searchsorted(heaviest)]]
+
+    chosen = np.isin(np.arange(len(lines)), run)
+    headlines = [at for at in np.flatnonzero(counts) if lines[at].block.tag == "h1" and not lines[at].block.labelled]
     if not chosen[headlines].any():
-        chosen[[at for at in headlines if 0 < lines[start].number - lines[at].number <= 2][-1:]] = True
+        chosen[[at for at in headlines if 0 < run[0] - at < MAX_GAP][-1:]] = True
     return chosen
 
 
-def _widgets(lines: list[_Line], is_content: np.ndarray) -> np.ndarray:
-    """The lines that are a ``div`` of their own in an article that is otherwise set in paragraphs."""
-    tags = np.array([line.block.tag if line.block.end - line.block.first == 1 else "" for line in lines])
-    sizes = np.array([len(line.text) for line in lines]) * is_content
-    return (tags == "div") & (2 * sizes[tags == "p"].sum() > sizes.sum())
-
-
-def _container(block: _Element) -> _Element:
-    """The ``article`` around a line's block, or else the nearest container that groups the line with others."""
-    if block.article is not None and block.article.tag == "article":
-        return block.article
-    while block.parent is not None and (block.tag not in _CONTAINERS or block.end - block.first < 2):
+def _container(block: Element, min_lines: int = 2) -> Element:
+    """The ``article`` around a line's block, or else the nearest container that has ``min_lines``."""
+    if block.declared and block.declared.tag == "article":
+        return block.declared
+    while block.parent is not None and (block.tag not in CONTAINERS or block.end - block.first < min_lines):
         block = block.parent.block
     return block
 
 
-def _look(element: _Element) -> tuple:
+def _look(element: Element) -> tuple:
     return element.tag, element.names, element.depth
 
 
-def _is_menu(line: _Line) -> bool:
-    return line.link_chars > LINK_SHARE * len(line.text) and not _is_paragraph(line)
-
-
-def _is_paragraph(line: _Line) -> bool:
-    return line.block.tag == "p" or line.block.tag in _HEADINGS
+def _is_paragraph(line: Line) -> bool:
+    return line.block.tag == "p" or line.block.tag in HEADINGS

@@ -1,4 +1,5 @@
 import html
+import math
 import re
 
 import numpy as np
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fakesift.llm import extraction, queries
+from fakesift.llm.kernels import page_text
 from fakesift.llm.kernels.page_text import main_text, smooth, two_means_threshold
 from fakesift.sources.frames import small_frame
 from tests.comparing import by_key, rows_of
@@ -14,6 +16,7 @@ from tests.llm.corpora import prose, stored_rows, with_clashes
 
 BLOCKS = ["Headline", "Yes.", prose(1, 60), "No.", prose(2, 90), prose(3, 40), "End."]
 BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+UNTITLED = BODY.replace("h1>", "h2>")
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(6))
 NOTE = prose(4, 14)
 REMARKS = "".join(f"<div><b>Reader {number}</b><p>{prose(number, 45)}</p></div>" for number in range(5, 9))
@@ -41,6 +44,15 @@ LAYOUTS = {
     "sections": f"<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1>"
     + "".join(f"<section><p>{BLOCKS[at]}<p>{BLOCKS[at + 1]}</section>" for at in (1, 3, 5))
     + f"</div><div>{NOTE}</div>",
+    "tagged": f'<div>{NOTE}</div><article class="post tag-social">{UNTITLED}</article>',
+    "outweighed": f'<article class="post category-search">{BODY}</article><div id="comments">{REMARKS * 9}</div>',
+    "site headline": f'<header><h1>Site</h1></header><div class="content has-sidebar">{UNTITLED}</div><p>{NOTE}',
+    "form around": f"<form><div>{LINKS}</div><div>{UNTITLED}</div></form><div>{NOTE}</div>",
+    "mislabelled": f'<nav>{LINKS}</nav><div class="sidebar">{UNTITLED}</div><footer>{NOTE}</footer>',
+    "mislabelled wrapper": f'<div class="left-sidebar"><article>{UNTITLED}</article></div><div>{NOTE}</div>',
+    "named section": f"<article>{BODY.replace('<p>End.', '<section id=related-work><p>End.')}</section></article>",
+    "formula": f"<div>{BODY.replace('<p>No.</p>', '<div class=math>No.</div>')}</div><div>{NOTE}</div>",
+    "marked words": f"<article>{BODY.replace('Yes', '<span class=search-term>Yes</span>')}</article>",
 }
 
 
@@ -60,6 +72,34 @@ def test_a_declared_article_settles_a_close_call_but_loses_to_far_denser_text(ta
     assert found(shorter, longer) == shorter
 
 
+def test_on_a_page_without_labels_the_threshold_decides(monkeypatch):
+    sparse = "".join(f"<p><b>{number}</b> <i>{prose(number, 4)}</i></p>" for number in range(90))
+    page = f"<div>{sparse}</div><div>{UNTITLED}</div>"
+    assert main_text(page, 1).split("\n") == BLOCKS
+    monkeypatch.setattr(page_text, "two_means_threshold", lambda _: -math.inf)
+    assert len(main_text(page, 1).split("\n")) == 90
+    monkeypatch.setattr(page_text, "two_means_threshold", lambda _: math.inf)
+    assert main_text(page, 1) == ""
+
+
+@pytest.mark.parametrize("seed", range(100))
+def test_ratios_smoothing_and_clustering_agree_with_brute_force(seed):
+    sizes, tags = np.random.default_rng(seed).integers(1, [[900], [9]], (2, 3 + seed % 20)).tolist()
+    ratios = [math.sqrt(size / n_tags) for size, n_tags in zip(sizes, tags, strict=True)]
+    bells = [{to: math.exp(-((to - at) ** 2) / 2) for to in range(len(sizes)) if abs(to - at) < 4} for at in range(30)]
+    smoothed = [sum(bell[to] * ratios[to] for to in bell) / sum(bell.values()) for bell in bells[: len(sizes)]]
+
+    def error(cut: float) -> float:
+        sides = [[value for value in smoothed if (value >= cut) == is_upper] for is_upper in (False, True)]
+        return sum(len(side) * np.var(side) for side in sides if side)
+
+    threshold = min(smoothed, key=error)
+    dense = [at for at, value in enumerate(smoothed) if value >= threshold]
+    ends = [at for at in dense if ratios[at] >= threshold or at == max(dense, key=sizes.__getitem__)]
+    page = "".join(f"<div>{'<img>' * (n_tags - 1)}{'x' * size}</div>" for size, n_tags in zip(sizes, tags, strict=True))
+    assert list(map(len, main_text(page, 1).split("\n"))) == sizes[ends[0] : ends[-1] + 1]
+
+
 def test_text_inside_blocks():
     page = """<article><p> Fish &amp;\n chips&nbsp;cost &#8364;5,
     <a href=x>un</a><noscript><div>x</div></noscript><i>less</i> 1 < 2.</p>
