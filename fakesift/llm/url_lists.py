@@ -18,7 +18,10 @@ ACTIONS = ("block", "allow", "remove")
 VERDICT = ("host", "blocked", "pattern", "list_name", "valid_from", "valid_to")
 
 # Captures the host and the path; the scheme, user, port, query and fragment play no part.
-_URL = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_SCHEME = r"(?:(?i:https?):/*+|(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+"
+_URL = rf"^\s*+{_SCHEME}(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+# The full stop and its ideographic, full-width and half-width forms, all of which part the labels of a host.
+_DOTS = "[.。．｡]"
 _END_OF_TIME = "DATE '9999-12-31'"
 
 
@@ -61,6 +64,9 @@ def judge_captures(
     Among the active intervals the longest host wins, then the longest path, then a block over an allowance, then the
     first list name. So an allowance opens one part of a blocked site.
 
+    URLs and patterns are read as a browser reads them: a backslash is a slash, escapes are decoded, dot segments are
+    resolved, and a Unicode host is its ASCII form.
+
     A null or hostless URL matches nothing. A capture without a fetch time is judged by the intervals that are still
     open. Repeated rows all stay. The :data:`VERDICT` columns replace any of the same name. URLs of any length are
     read whole; without captures there are no rows, and without entries nothing is blocked.
@@ -106,12 +112,37 @@ def _covering_patterns(timelines: DataFrame) -> Column:
 
 
 def _labels(url: str) -> Column:
-    return F.array_remove(F.split(F.lower(F.regexp_extract(text_or_empty(url), _URL, 1)), r"\."), "")
+    def in_ascii(label: Column) -> Column:
+        converted = F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), label, F.lit(1))
+        return F.coalesce(F.when(F.octet_length(label) > F.length(label), converted), label)
+
+    return F.transform(F.array_remove(F.split(F.lower(_decoded(_part(url, 1))), _DOTS), ""), in_ascii)
 
 
 def _segments(url: str) -> Column:
-    path = F.regexp_extract(text_or_empty(url), _URL, 2)
-    return F.array_remove(F.split(let(path, lambda raw: F.coalesce(F.try_url_decode(raw), raw)), "/"), "")
+    def step_back(so_far: Column, segment: Column) -> Column:
+        pending = F.when(segment == "..", so_far["pending"] + 1).otherwise(F.greatest(so_far["pending"] - 1, F.lit(0)))
+        kept = F.when((segment != "..") & (so_far["pending"] == 0), segment)
+        return F.struct(pending.alias("pending"), F.concat_ws("/", kept, so_far["path"]).alias("path"))
+
+    def resolved(segments: Column) -> Column:
+        path = F.aggregate(F.reverse(segments), F.expr("(0 AS pending, '' AS path)"), step_back)["path"]
+        return F.when(F.array_contains(segments, ".."), F.split(path, "/")).otherwise(segments)
+
+    # An escaped slash stays within its segment.
+    decoded = F.transform(F.split(_part(url, 2), "/"), lambda raw: F.replace(_decoded(raw), F.lit("/"), F.lit("%2F")))
+    return F.array_remove(let(F.array_remove(decoded, "."), resolved), "")
+
+
+def _part(url: str, group: int) -> Column:
+    plain = F.replace(F.regexp_replace(F.trim(text_or_empty(url)), r"[\t\n\r]", ""), F.lit("\\"), F.lit("/"))
+    return F.regexp_extract(plain, _URL, group)
+
+
+def _decoded(text: Column) -> Column:
+    """Plus signs, and percent signs that begin no escape, stay as they are."""
+    escaped = F.replace(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return F.when(text.contains("%"), F.url_decode(escaped)).otherwise(text)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

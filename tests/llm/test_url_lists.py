@@ -70,6 +70,25 @@ def test_patterns_cover_subdomains_and_whole_segments_and_the_most_specific_wins
     assert blocked(spark, entries, [(url, at(1)) for url in expected]) == list(expected.values())
 
 
+def test_other_spellings_of_a_url_are_the_same_page_in_captures_and_in_lists(spark):
+    spellings = {
+        "http://bad.test/ok/../evil": "bad.test/evil",
+        "http://bad.test/ok/a b/%2e%2E/../../x+y": "bad.test/x+y",
+        "http://site.test/./adult/x": "site.test/adult/x",
+        "http://site.test/%61dult/100%": "site.test/adult/100%",
+        "http://bad.test\\@good.test/": "bad.test/@good.test",
+        "http:/b%61d。te\tst/ok%2Fx": "bad.test/ok%2Fx",
+        "http://xn--mnchen-3ya.test/": "xn--mnchen-3ya.test",
+        "http://www.MÜNCHEN.test/": "www.xn--mnchen-3ya.test",
+    }
+    listed = small_frame(spark, [(url, url, "block", day(0)) for url in spellings], ENTRIES)
+    assert {row["list_name"]: row["pattern"] for row in rows_of(url_lists.validity_intervals(listed))} == spellings
+    entries = [(pattern, "bad", "block", day(0)) for pattern in ("bad.test", "site.test/adult", "münchen.test")]
+    entries += [("bad.test/ok", "good", "allow", day(0))]
+    urls = [*spellings, "http://bad.test/evil/../ok/1", "http://site.test/adult/../news"]
+    assert blocked(spark, entries, [(url, at(1)) for url in urls]) == [True] * len(spellings) + [False] * 2
+
+
 def test_a_hot_host_with_a_long_history_matches_brute_force(spark, either_size):
     chance = random.Random(1)
     patterns = ["hot.test", "www.hot.test", "hot.test/a", "www.hot.test/a/b", "cold.test", "test"]
