@@ -3,6 +3,9 @@
 import re
 from collections.abc import Iterator
 
+# The digit sum of twice each digit.
+_DOUBLED = str.maketrans("0123456789", "0246813579")
+
 
 def digits_of(text: str) -> str:
     """The ASCII digits of a text."""
@@ -11,7 +14,8 @@ def digits_of(text: str) -> str:
 
 def passes_luhn(digits: str) -> bool:
     """Whether the last digit is the check digit of a card number."""
-    return sum(sum(divmod(int(digit) << (place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
+    weighed = (digits[::-2] + digits[-2::-2].translate(_DOUBLED)).encode()
+    return (sum(weighed) - ord("0") * len(weighed)) % 10 == 0
 
 
 def is_ip_address(dotted: str) -> bool:

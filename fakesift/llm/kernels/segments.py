@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from fakesift.kernels.arrays import starts
 from fakesift.llm.kernels.hashing import draw
-from fakesift.llm.kernels.patterns import digits_of, is_ip_address, passes_luhn
+from fakesift.llm.kernels.patterns import is_ip_address, passes_luhn
 
 MAX_TOKENS = 12
 FEATURE_BITS = 18
@@ -27,6 +27,7 @@ _WORD_BREAK = re.compile(r"[-._]|(?<=[a-z])(?=[A-Z])")
 _TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}\b|\w+(?:[-.%+@/']\w+)*|\S")
 _DOTTED_QUAD = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _ACCOUNT_NUMBER = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_ZEROED = str.maketrans("123456789", "0" * 9)
 # Features look this many tokens back, so texts are kept apart by as many empty ones.
 _CONTEXT = 3
 # An odd multiplier that folds the values of a feature into one.
@@ -50,6 +51,7 @@ class Tokens(NamedTuple):
     n_digits: np.ndarray
     is_plain: np.ndarray
     is_anchor: np.ndarray
+    opens_in_capital: np.ndarray
     cue: np.ndarray
 
 
@@ -77,8 +79,11 @@ class _Forms(NamedTuple):
             self.n_anchors[rows] + tokens.is_anchor[at],
         )
 
-    def has_checksum(self) -> np.ndarray:
-        return (self.n_digits >= 4) & (self.n_plain == 0)
+    def possible_checks(self, tokens: Tokens, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Whether each segment is even of a size to pass each check, in one row per :func:`_checksum` from 1."""
+        is_number = (self.n_digits >= 4) & (self.n_plain == 0)
+        is_of_card_length = (self.n_digits >= 13) & (self.n_digits <= 19)
+        return is_number & np.stack([first == last, is_of_card_length, tokens.opens_in_capital[first] > 0])
 
 
 def tokenize(texts: Sequence[str]) -> Tokens:
@@ -90,7 +95,7 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     text_no = np.repeat(np.arange(len(texts)), np.diff(first_token))
 
     stand_ins = pa.array([_stand_in(token) for token in spellings], pa.large_string()).dictionary_encode()
-    by_stand_in = np.array([_traits(token) for token in stand_ins.dictionary.to_pylist()], np.int64).reshape(-1, 6)
+    by_stand_in = np.array([_traits(token) for token in stand_ins.dictionary.to_pylist()], np.int64).reshape(-1, 7)
     traits, sorts = np.unique(by_stand_in, axis=0, return_inverse=True)
     sorts, words = sorts[stand_ins.indices.to_numpy()], np.fromiter(map(_word, spellings), np.int64, len(spellings))
 
@@ -109,10 +114,10 @@ def candidates(tokens: Tokens, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def promising(tokens: Tokens, places: range, weights: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The :func:`candidates` that start at ``places`` and have a checksum to try or the ``needed`` score of a kind.
+    """The :func:`candidates` that start at ``places`` and may have the ``needed`` score of a kind.
 
-    Every segment is scored here by all its features but one, that of its size. Segments made of the same sorts of
-    tokens share a form, which is weighed once.
+    Every segment is scored here by all its features but one, that of its size, and as if it passed whichever possible
+    check would help it most. Segments made of the same sorts of tokens share a form, which is weighed once.
     """
     first = np.arange(max(places.start, _CONTEXT), min(places.stop, len(tokens.start) - _CONTEXT))
     if not len(first):
@@ -131,7 +136,11 @@ def promising(tokens: Tokens, places: range, weights: np.ndarray, needed: np.nda
     firsts, lasts, *fields = map(np.concatenate, columns)
     forms = _Forms(*fields)
     by_form = weigh(weights, _form_features(tokens, firsts, lasts, forms, np.zeros_like(firsts)))
-    by_form[forms.has_checksum()] = np.inf
+    for checksum, is_possible in enumerate(forms.possible_checks(tokens, firsts, lasts), 1):
+        rows = np.flatnonzero(is_possible)
+        chosen = tokens, firsts[rows], lasts[rows], _Forms(*(field[rows] for field in forms))
+        passing = weigh(weights, _form_features(*chosen, np.full_like(rows, checksum)))
+        by_form[rows] = np.maximum(by_form[rows], passing)
 
     kept = []
     for step, offset in enumerate(starts([len(examples) for examples in columns[0]])[:-1]):
@@ -157,8 +166,11 @@ def features(texts: Sequence[str], tokens: Tokens, first: np.ndarray, last: np.n
         rows = np.flatnonzero(first + step <= last)
         for field, values in zip(forms, forms.extended(rows, tokens, first[rows] + step, step), strict=True):
             field[rows] = values
-    for at in np.flatnonzero(forms.has_checksum()):
-        checksum[at] = _checksum(texts[tokens.text_no[first[at]]][tokens.start[first[at]] : tokens.end[last[at]]])
+    is_possible = forms.possible_checks(tokens, first, last)
+    rows = np.flatnonzero(is_possible.any(axis=0))
+    extents = np.column_stack([tokens.text_no[first[rows]], tokens.start[first[rows]], tokens.end[last[rows]]])
+    checksum[rows] = [_checksum(texts[text_no][start:end]) for text_no, start, end in extents.tolist()]
+    checksum[rows] *= is_possible[checksum[rows] - 1, rows]
     columns = _numbered("size", [(forms.shape.view(np.int64), np.frexp(tokens.end[last] - tokens.start[first])[1])])
     columns += _form_features(tokens, first, last, forms, checksum)
     return np.stack(columns + _opening_features(tokens, first) + _closing_features(tokens, last), axis=1)
@@ -243,10 +255,10 @@ def _word(token: str) -> int:
 
 
 def _stand_in(token: str) -> str:
-    """A token with the same :func:`_traits`, which is one of two for nearly all words."""
+    """A token with the same :func:`_traits`, which is one of a few for nearly all words and numbers."""
     if token.isalpha() and token[1:].islower() and token.lower() not in _TELLING_WORDS:
         return "Word" if token[0].isupper() else "word"
-    return token
+    return token.translate(_ZEROED)
 
 
 def _traits(token: str) -> tuple[int, ...]:
@@ -266,15 +278,16 @@ def _traits(token: str) -> tuple[int, ...]:
     n_digits, hashes = classes.count("9"), [zlib.crc32(form.encode()) for form in (shape, exact_shape)]
     is_plain, is_anchor = shape == "a" and word not in ("at", "dot"), n_digits > 0 or "@" in word or word == "dot"
     # The last part of a name such as DB_PASSWORD or accessToken says what it holds.
-    return *hashes, n_digits, is_plain, is_anchor, _CUES.get(_WORD_BREAK.split(token)[-1].lower(), 0)
+    cue = _CUES.get(_WORD_BREAK.split(token)[-1].lower(), 0)
+    return *hashes, n_digits, is_plain, is_anchor, token[0].isupper(), cue
 
 
 def _checksum(segment: str) -> int:
     """Which check a segment passes: 1 that of an IP address, 2 of a card, 3 of a bank account, 0 none."""
-    compact = re.sub(r"[ .-]", "", segment)
+    compact = segment.replace(" ", "").replace(".", "").replace("-", "")
     if _DOTTED_QUAD.fullmatch(segment) and is_ip_address(segment):
         return 1
-    if 13 <= len(compact) <= 19 and compact == digits_of(compact):
+    if 13 <= len(compact) <= 19 and compact.isascii() and compact.isdigit():
         return 2 * passes_luhn(compact)
     if _ACCOUNT_NUMBER.fullmatch(compact):
         return 3 * (int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1)

@@ -5,6 +5,7 @@ stands for no entity. Its score is the weights of each entity's features under i
 of neighbouring labels. Tokens of label 0 and the steps between them score 0, so plain text costs nothing.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -30,9 +31,11 @@ TEXTS_PER_STEP = 48
 LEARNING_RATE = 0.5
 # Candidates are scored for this many first tokens at a time, whatever the length of a text.
 TOKENS_AT_ONCE = 1 << 14
-# Whole texts are tokenized together until they have about this many characters.
+# About this many characters are tokenized at once: several whole texts, or one window of a longer text.
 CHARS_AT_ONCE = 1 << 21
 
+# More words than any feature of a segment looks back or ahead. Windows overlap by this much on either side.
+_MARGIN = re.compile(rf"(?:\s*+\S*+){{{MAX_TOKENS + 4}}}")
 _NEVER = -1e9
 # Far more than sums of weights can differ by when they are added in another order.
 _ROUNDING = 0.01
@@ -69,13 +72,31 @@ class SpanModel:
         if not self.kinds:
             return found
         reuse_freed_memory()
-        _, cuts = np.unique(starts([len(text) for text in texts])[:-1] // CHARS_AT_ONCE, return_index=True)
+        short = [text if len(text) <= CHARS_AT_ONCE else "" for text in texts]
+        _, cuts = np.unique(starts([len(text) for text in short])[:-1] // CHARS_AT_ONCE, return_index=True)
         for low, high in pairwise([*cuts, len(texts)]):
-            tokens = tokenize(some := texts[low:high])
+            tokens = tokenize(some := short[low:high])
             for first, last, label in best_segmentation(list(self._contenders(some, tokens)), self.transitions):
                 span = self.kinds[label - 1], int(tokens.start[first]), int(tokens.end[last])
                 found[low + tokens.text_no[first]].append(span)
-        return found
+        return [found[no] if text is short[no] else self._find_in_windows(text) for no, text in enumerate(texts)]
+
+    def _find_in_windows(self, text: str) -> list[Span]:
+        """The same segmentation for a long text. Each window scores the segments that start in its middle part."""
+        segments, extents, n_before, begin, low = [], {}, 0, 0, 0
+        while low < len(text):
+            next_begin = _MARGIN.match(text, low + CHARS_AT_ONCE).end()
+            high = _MARGIN.match(text, next_begin).end()
+            tokens = tokenize(window := [text[begin : _MARGIN.match(text, high).end()]])
+            is_own = (tokens.text_no >= 0) & (tokens.start >= low - begin) & (tokens.start < high - begin)
+            shift = n_before - int(is_own.argmax())
+            for first, last, label, score in self._contenders(window, tokens):
+                if is_own[first]:
+                    segments.append((first + shift, last + shift, label, score))
+                    extents[segments[-1][:2]] = begin + int(tokens.start[first]), begin + int(tokens.end[last])
+            n_before, begin, low = n_before + int(is_own.sum()), next_begin, high
+        chosen = best_segmentation(segments, self.transitions)
+        return [(self.kinds[label - 1], *extents[first, last]) for first, last, label in chosen]
 
     def _contenders(self, texts: Sequence[str], tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
         """The scored segments, except those that label 0 beats between any neighbours and so in any segmentation."""

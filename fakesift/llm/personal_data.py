@@ -63,8 +63,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "te
 
     A span has the :data:`SPAN_FIELDS`, in code points with the end excluded. They are ordered by kind, first those
     that have a pattern, and then by start. Those found ``by_pattern`` all stay, and the model adds the ones that touch
-    none of them. A null or empty text has no spans, and an empty table no rows. Texts are read where they lie; the
-    model has a fixed size.
+    none of them. A null or empty text has no spans, and an empty table no rows. Texts are read where they lie, a very
+    long one in overlapping windows that give the same spans in bounded memory. The model has a fixed size.
     """
     struct = pa.struct(arrow_schema(SPAN_FIELDS))
     place_of = {kind: place for place, kind in enumerate(dict.fromkeys(PATTERN_KINDS + model.kinds))}

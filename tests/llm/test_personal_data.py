@@ -137,6 +137,19 @@ def test_pruning_and_batching_change_no_segmentation(shift, monkeypatch):
     assert model.find(texts) == expected
 
 
+@pytest.mark.parametrize("shift", [0.05, 0.15])
+def test_numbers_and_long_texts_are_segmented_as_if_nothing_were_pruned_or_cut(shift, monkeypatch):
+    chance, model = random.Random(3), random_model(2)
+    model.weights[:] -= shift
+    pieces = ["4111 1111 1111 1111", "10.0.0.1", "GB82 WEST 1234 5698 7654 32", "7", "12,", "907\n", "x", " " * 300]
+    text = " ".join(chance.choices(pieces, k=700))
+    with monkeypatch.context() as patch:
+        patch.setattr(semi_crf, "promising", lambda read, *_: segments.candidates(read, np.arange(len(read.start))))
+        expected = model.find([text])
+    monkeypatch.setattr(semi_crf, "CHARS_AT_ONCE", 200)
+    assert expected[0] and model.find([text]) == expected
+
+
 def test_entities_are_found_far_from_any_digit_or_cue():
     leads = {"Contact ": "name", "Signed, ": "name"}
     leads |= dict.fromkeys(["api_key=", "access_token=", "DB_PASSWORD="], "secret")
