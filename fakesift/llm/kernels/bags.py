@@ -11,7 +11,7 @@ from fakesift.llm.kernels.hashing import draw
 # Bags are signed in groups of about this many elements, which keeps the arrays in the processor's cache.
 ELEMENTS_AT_ONCE = 1 << 16
 # Overlaps are summed over this many shared elements at a time.
-COLUMNS_AT_ONCE = 1 << 13
+COLUMNS_AT_ONCE = 1 << 12
 
 
 def band_keys(bags: pa.Array, n_bands: int, band_width: int) -> pa.Array:
@@ -63,8 +63,11 @@ def signatures(bags: pa.Array, size: int) -> np.ndarray:
     return signature
 
 
-def similarities(bags: pa.Array) -> np.ndarray:
-    """The exact weighted Jaccard similarity of every two of a few ``bags``."""
+def similarities(bags: pa.Array, true_sizes: np.ndarray | None = None) -> np.ndarray:
+    """The exact weighted Jaccard similarity of every two of a few ``bags``.
+
+    With ``true_sizes`` they stand for bags of those sizes that differ from one another in just as many elements.
+    """
     elements, bag_of = _flattened(bags)
     # Numbering an element's repeats turns bags into sets with the same overlaps.
     _, which, holders = np.unique(
@@ -81,13 +84,17 @@ def similarities(bags: pa.Array) -> np.ndarray:
         overlaps += holds @ holds.T
     sizes = np.diff(offsets_of(bags))
     np.fill_diagonal(overlaps, sizes)
+    if true_sizes is not None:
+        left_out, sizes = (true_sizes - sizes) / 2, true_sizes
+        overlaps += left_out[:, None] + left_out
     return overlaps / (sizes[:, None] + sizes - overlaps)
 
 
 def spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For a tile of ``node`` and ``bag``: each ``node`` and the least ``other`` that similar bags connect it with."""
     nodes = tile["node"].to_numpy()
-    is_similar = similarities(tile["bag"].combine_chunks()) >= threshold
+    true_sizes = tile["size"].to_numpy() if "size" in tile.column_names else None
+    is_similar = similarities(tile["bag"].combine_chunks(), true_sizes) >= threshold
     least = nodes
     while ((reached := np.where(is_similar, least, nodes.max()).min(axis=1)) < least).any():
         least = reached

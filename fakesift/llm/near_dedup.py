@@ -9,6 +9,8 @@ reaches the threshold. A class is everything that links connect. The work goes i
    size. A tile returns one link per node, not its pairs. That settles every bucket whose pivot needed only one tile.
 4. Of the other, crowded buckets, those that are still not one class are finished exactly: nodes with too many
    shingles of their own to match anything are set aside, and the rest meet the largest class and each other in tiles.
+   Large crowds are merged across bands first, so that a pair meets once, and each bag travels only as its difference
+   from what most of its crowd has.
 5. Connected components turn the links into classes.
 
 So no link is false, and one is missed only if its texts agree in no band. Copies, near copies and a passage that many
@@ -16,7 +18,8 @@ texts share cost linear work however many they are. Only a crowd of texts just b
 
 Words are split at white space and compared in lower case. A text shorter than a shingle is one shingle, so it matches
 only the same words; null and empty texts form one class. The smallest id of a class stays, null last, and of rows
-that are equal in id and text exactly one.
+that are equal in id and text exactly one. A text of any length is read whole, at eight bytes a shingle, and an empty
+table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -27,15 +30,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fakesift.llm.components import connected_components
+from fakesift.llm.crowds import Buckets, in_groups, load_of, merged_crowds, tiles_across_classes, totals, with_root
 from fakesift.llm.kernels.bags import band_keys, spanning_links
 from fakesift.llm.rows import first_of_each, restored, row_key, set_aside, words
 from fakesift.llm.sieve import sift
 from fakesift.operators.partitioning import condensed, lookup, spread
 from fakesift.sources.scratch import materialize
 
-# A tile compares one or two blocks. On average a block holds at most this many texts, and this many shingles.
-BLOCK_TEXTS = 256
-BLOCK_SHINGLES = 1 << 19
+# Crowds whose tiles would hold more blocks than this are merged and stripped of their common shingles first.
+MAX_PLAIN_BLOCKS = 256
+# Bags without those shingles are small, so a block takes this many times as many.
+RESIDUAL_PACKING = 4
 
 
 @dataclass(frozen=True)
@@ -89,9 +94,9 @@ def _verdicts(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
     wordings = signed.groupBy("wording").agg(F.min("claim").alias("claim"), F.count("*").alias("count"), *alike)
     nodes = materialize(wordings.withColumn("node", F.monotonically_increasing_id()), "wordings")
 
-    rooted = _with_root(nodes.select("node", "wording", "claim", "count"), _classes(nodes, texts, similarity))
-    classes = _totals(rooted, "root", "min(claim) AS winner", "sum(count) AS class_size").where("class_size > 1")
-    shared = _in_groups(rooted, condensed(classes, "classes", at_most=nodes), "root")
+    rooted = with_root(nodes.select("node", "wording", "claim", "count"), _classes(nodes, texts, similarity))
+    classes = totals(rooted, "root", "min(claim) AS winner", "sum(count) AS class_size").where("class_size > 1")
+    shared = in_groups(rooted, condensed(classes, "classes", at_most=nodes), "root")
     shared = condensed(shared.select("wording", "winner", "class_size", "count"), "shared", at_most=nodes)
     counts = shared.select("wording", "count")
     judged = lookup(signed.drop("bands"), shared.drop("count"), "wording", spread_by="claim", counts=counts)
@@ -109,7 +114,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     bags = with_bags(texts, similarity.shingle_words).select(
         claim.alias("claim"),
         F.unhex(F.md5(F.array_join("words", " "))).alias("wording"),
-        F.greatest(F.size("words") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS)).alias("load"),
+        load_of(F.size("words")).alias("load"),
         "bag",
     )
     banding = similarity.n_bands, similarity.band_width
@@ -124,42 +129,30 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` for every node that is linked to a lesser one."""
     entries = nodes.select("node", "load", F.explode("bands").alias("bucket"))
-    buckets = materialize(_totals(entries, "bucket", "min(node) AS pivot").where("count > 1"), "buckets")
-    members = condensed(_in_groups(sift(entries, buckets, "bucket")[0], buckets, "bucket"), "members", at_most=nodes)
-    followers = condensed(members.drop("bucket").distinct(), "followers", at_most=members)
-    crowds = followers.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_blocks")).where("n_blocks > 1")
-    crowds = condensed(crowds, "crowds", at_most=followers)
-
-    candidates = nodes.join(followers, "node", "left_semi").select("node", "claim.key")
-    candidates = condensed(candidates, "candidates", at_most=followers)
+    buckets = materialize(totals(entries, "bucket", "min(node) AS pivot").where("count > 1"), "buckets")
+    members = condensed(in_groups(sift(entries, buckets, "bucket")[0], buckets, "bucket"), "members", at_most=nodes)
+    shared = Buckets(members)
+
+    candidates = nodes.join(shared.followers, "node", "left_semi").select("node", "claim.key")
+    candidates = condensed(candidates, "candidates", at_most=shared.followers)
     wanted = first_of_each(sift(texts, candidates, "key")[0], "key", "key").join(candidates, "key")
     bags = materialize(with_bags(wanted, similarity.shingle_words).select("node", "bag"), "bags")
-    roots = connected_components(_verified_links(_tiles_around_pivots(followers, crowds), bags, similarity.threshold))
-    if crowds.isEmpty():
+    roots = connected_components(_verified_links(shared.tiles_around_pivots().join(bags, "node"), similarity.threshold))
+    if (unsettled := shared.unsettled(roots)) is None:
         return roots
 
-    crowded = _with_root(lookup(members, crowds, "pivot", "left_semi", spread_by="node"), roots)
-    divided = _totals(crowded, "bucket", "min(root) < max(root) AS is_divided").where("is_divided")
-    unsettled = _in_groups(crowded, condensed(divided, "divided", at_most=members), "bucket")
-    unsettled = condensed(unsettled.select("bucket", "node", "root", "load"), "unsettled", at_most=members)
-    tiles = _tiles_across_classes(_within_reach(unsettled, bags, similarity.threshold))
-    if tiles.isEmpty():
+    rivals = _within_reach(unsettled, bags, similarity.threshold).select(unsettled.columns)
+    tiles = tiles_across_classes(rivals)
+    if not (n_blocks := tiles.agg(F.sum("load")).first()[0]):
         return roots
-    links = _verified_links(tiles, bags, similarity.threshold)
+    if n_blocks > MAX_PLAIN_BLOCKS:
+        filled = tiles_across_classes(_residuals(merged_crowds(rivals), bags)).select("tile", "node", "bag", "size")
+    else:
+        filled = tiles.select("tile", "node").join(bags, "node")
+    links = _verified_links(filled, similarity.threshold)
     return connected_components(links.unionByName(roots.withColumnRenamed("root", "other")))
 
 
-def _tiles_around_pivots(followers: DataFrame, crowds: DataFrame) -> DataFrame:
-    """``node`` and ``tile``: one tile for a pivot's followers, or ``n_blocks`` of them that each include the pivot."""
-    blocks = "if(node = pivot, sequence(0, n_blocks - 1), array(pmod(xxhash64(pivot, node), n_blocks)))"
-    return (
-        lookup(followers, crowds, "pivot", spread_by="node")
-        .fillna(1, "n_blocks")
-        .selectExpr("node", "pivot", f"explode({blocks}) AS block")
-        .select("node", F.xxhash64("pivot", "block").alias("tile"))
-    )
-
-
 def _within_reach(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The ``members`` that could be similar enough to another of their bucket.
 
@@ -168,47 +161,34 @@ def _within_reach(members: DataFrame, bags: DataFrame, threshold: float) -> Data
     """
     involved = bags.join(members, "node", "left_semi")
     shingles = involved.select("node", F.explode("bag").alias("shingle"))
-    owners = _totals(shingles, "shingle", "min(node) AS node", "max(node) AS last")
+    owners = totals(shingles, "shingle", "min(node) AS node", "max(node) AS last")
     private = owners.where("node = last").groupBy("node").agg(F.sum("count").alias("n_private"))
     sizes = involved.select("node", F.size("bag").alias("n_shingles")).join(private, "node", "left").fillna(0)
     sized = condensed(members.join(sizes, "node"), "sized", at_most=bags)
-    fewest = condensed(_totals(sized, "bucket", "min(n_private) AS fewest"), "fewest", at_most=sized)
+    fewest = condensed(totals(sized, "bucket", "min(n_private) AS fewest"), "fewest", at_most=sized)
     bound = F.expr("(n_shingles - n_private) / (n_shingles + fewest)")
-    return condensed(_in_groups(sized, fewest, "bucket").where(bound >= threshold), "within-reach", at_most=sized)
-
-
-def _tiles_across_classes(members: DataFrame) -> DataFrame:
-    """``node`` and ``tile``, such that two members of a bucket meet unless both are in its largest class."""
-    plans = _totals(members, ["bucket", "root"], "sum(load) AS load").groupBy("bucket")
-    plans = plans.agg(
-        F.max_by("root", F.struct("load", "root")).alias("main_root"),
-        F.expr("ceil(sum(load) - max(load)) AS n_stray"),
-        F.expr("ceil(max(load)) AS n_main"),
-        F.sum("count").alias("count"),
-    )
-    block = "if(root = main_root, n_stray + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_stray))"
-    partners = "array_remove(sequence(0, n_stray - 1 + if(root = main_root, 0, n_main)), block)"
-    return (
-        _in_groups(members, condensed(plans.where("n_stray > 0"), "plans", at_most=members), "bucket")
-        .withColumn("block", F.expr(block))
-        .withColumn("partner", F.explode(F.expr(partners)))
-        .selectExpr("node", "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile")
-    )
-
-
-def _verified_links(tiles: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    filled = tiles.join(bags.select("node", "bag"), "node").groupBy("tile")
-    return filled.applyInArrow(lambda tile: spanning_links(tile, threshold), "node bigint, other bigint")
-
+    return condensed(in_groups(sized, fewest, "bucket").where(bound >= threshold), "within-reach", at_most=sized)
 
-def _with_root(frame: DataFrame, roots: DataFrame) -> DataFrame:
-    return frame.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
+def _residuals(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """The ``members`` with the ``size`` of their bag, and as ``bag`` only its difference from their bucket's core.
 
-def _totals(frame: DataFrame, key: str | list[str], *totals: str) -> DataFrame:
-    return frame.groupBy(key).agg(*map(F.expr, totals), F.count("*").alias("count"))
-
-
-def _in_groups(frame: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """The rows of the stored ``groups`` with their totals: what a window would give, but for groups of any size."""
-    return lookup(frame, groups.drop("count"), key, "inner", spread_by="node", counts=groups.select(key, "count"))
+    The core is the shingles that most members have, and one that a bag lacks is marked by its complement. Two such
+    residuals differ in exactly as many elements as the bags do.
+    """
+    filled = materialize(members.join(bags, "node"), "crowd-bags")
+    sizes = condensed(totals(members, "bucket", "count(*) AS n_members"), "crowd-sizes", at_most=members)
+    held = totals(filled.select("bucket", F.explode(F.array_distinct("bag")).alias("shingle")), ["bucket", "shingle"])
+    sized = lookup(held.where("count > 1"), sizes.drop("count"), "bucket", spread_by="shingle", counts=sizes)
+    cores = sized.where("2 * count > n_members").groupBy("bucket").agg(F.collect_list("shingle").alias("core"))
+    paired = lookup(filled, condensed(cores, "cores", at_most=filled), "bucket", spread_by="node", counts=sizes)
+    repeats = "filter(bag, (shingle, at) -> shingle = get(bag, at - 1))"
+    lacking = "transform(array_except(core, bag), shingle -> ~shingle)"
+    residual = F.expr(f"coalesce(sort_array(concat(array_except(bag, core), {repeats}, {lacking})), bag)")
+    reduced = paired.select("bucket", "node", "root", F.size("bag").alias("size"), residual.alias("bag"))
+    return materialize(reduced.withColumn("load", load_of(F.size("bag"), RESIDUAL_PACKING)), "residuals")
+
+
+def _verified_links(filled: DataFrame, threshold: float) -> DataFrame:
+    tiles = filled.groupBy("tile")
+    return tiles.applyInArrow(lambda tile: spanning_links(tile, threshold), "node bigint, other bigint")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fakesift.llm import near_dedup, queries
+from fakesift.llm import crowds, near_dedup, queries
 from fakesift.llm.components import connected_components
 from fakesift.llm.kernels import bags
 from fakesift.sources.frames import small_frame
@@ -91,14 +91,19 @@ def test_the_threshold_counts_repeats_and_links_form_chains(spark):
     assert [found[number]["class_size"] for number in (2, 3, 8)] == [3, 1, 2]
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 4)
+@pytest.mark.parametrize("plain_blocks", [0, 10**9])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, plain_blocks):
+    monkeypatch.setattr(crowds, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(near_dedup, "MAX_PLAIN_BLOCKS", plain_blocks)
     template, passage = prose(1, 200), prose(2, 150)
     texts = [template] * 30 + [edited(prose(3, 200), 1, seed) for seed in range(40)]
     # Pairs that differ in one word, in crowds that share most of their words and so fill the same buckets.
     for seed in range(30):
         texts += [variant := edited(template, 6, seed), edited(variant, 2, -seed)]
         texts += [f"{passage} {prose(100 + seed, 10 + seed)}"]
+    # One template whose slots take few values, so that no text has a shingle of its own. Its refrain repeats shingles.
+    chance = random.Random(0)
+    texts += [" ".join(f"{prose(slot % 20, 16)} {chance.randrange(3)}" for slot in range(24)) for _ in range(60)]
     found = classes_of(near_dedup.mark_near_duplicates(documents(spark, texts)))
     assert found == brute_force(dict(enumerate(texts)))
 
@@ -108,7 +113,7 @@ def test_every_member_of_a_bucket_meets_every_other_class(spark):
     members += [(2, 0, 0, 0.4), (2, 1, 0, 0.4)]
     frame = small_frame(spark, members, "bucket long, node long, root long, load double")
     tiles = defaultdict(set)
-    for node, tile in near_dedup._tiles_across_classes(frame).collect():
+    for node, tile in crowds.tiles_across_classes(frame).select("node", "tile").collect():
         tiles[tile].add(node)
     met = {pair for tile in tiles.values() for pair in combinations(sorted(tile), 2)}
     assert met >= {pair for pair in combinations(range(27), 2) if pair[1] >= 20}
