@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from fakesift.llm import sieve
 from fakesift.sources.frames import small_frame
 from fakesift.sources.scratch import materialize
 from tests.comparing import rows_of
@@ -16,7 +17,9 @@ def storable(frame):
 
 
 @pytest.mark.slow
-def test_each_stage_acts_on_what_the_one_before_kept(spark):
+@pytest.mark.parametrize("filter_words", [sieve.MAX_WORDS, -1], ids=["with a Bloom filter", "without"])
+def test_each_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", filter_words)
     clean = [(number, prose(number, 200), "en", "web" if number % 5 else "books") for number in range(100, 300)]
     junk = [(400, prose(400).replace(" ", " | "), "en", "web"), (401, "spam " * 99, "en", "web")]
     exact = [(500, f"{prose(100, 200)}\n", "en", "web"), (501, prose(101, 200), "en", "web")]

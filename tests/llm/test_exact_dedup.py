@@ -1,12 +1,12 @@
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from fakesift.llm import exact_dedup, queries, queries_sql
 from tests.comparing import assert_matches_sql, by_key, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, no_documents, odd_documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, no_documents, odd_documents, prose, stored_rows
 
 
 def test_the_longest_spelling_stays_and_then_the_smallest_id(spark):
@@ -62,3 +62,12 @@ def test_odd_rows(spark):
 
 def test_the_query_matches_sql(spark, sample_dir):
     assert_matches_sql(queries.exact_duplicates(spark, sample_dir), queries_sql.EXACT_DUPLICATE_GROUPS, sample_dir)
+
+
+def test_the_query_matches_brute_force(spark, small_dir):
+    groups = defaultdict(list)
+    for doc in sorted(stored_rows(small_dir, "documents"), key=lambda doc: (-len(doc["text"]), doc["doc_id"])):
+        groups[hashlib.sha256(b"".join(doc["text"].encode().split())).hexdigest()].append(doc["doc_id"])
+    expected = [(key, ids[0], len(ids), key == ids[0], digest) for digest, ids in groups.items() for key in ids]
+    found = queries.exact_duplicates(spark, small_dir).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    assert sorted(found.collect()) == sorted(expected)

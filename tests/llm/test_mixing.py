@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fakesift.functions.chance import DEFAULT_SEED, uniform
 from fakesift.llm import mixing, queries
 from fakesift.sources.frames import small_frame
 from tests.comparing import by_key, rows_of
@@ -16,14 +17,15 @@ def skewed(spark):
     return spark.range(20_000).selectExpr("id AS doc_id", "repeat('x', 9) AS text", f"{source} AS source")
 
 
-def test_the_quantile_inverts_the_poisson_distribution(spark):
-    def quantile(share: float, mean: float) -> int:
-        count, total = -1, 0.0
-        while total <= share and mean:
-            count += 1
-            total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
-        return max(count, 0)
+def quantile(share: float, mean: float) -> int:
+    count, total = -1, 0.0
+    while total <= share and mean:
+        count += 1
+        total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
+    return max(count, 0)
+
 
+def test_the_quantile_inverts_the_poisson_distribution(spark):
     cases = [(share, mean) for share in (1e-9, 0.3, 0.5, 0.97, 1 - 1e-7) for mean in (0.0, 1e-4, 0.7, 3.0, 95.0, 5e3)]
     frame = small_frame(spark, cases, "share double, mean double")
     found = frame.select(mixing.poisson_quantile(F.col("share"), F.col("mean"))).collect()
@@ -81,8 +83,15 @@ def test_odd_rows(spark):
     assert mixing.mix_sources(no_documents(spark), mixing.source_rates(no_documents(spark))).count() == 0
 
 
-def test_the_query_repeats_whole_documents(spark, small_dir):
+def test_the_query_repeats_whole_documents_as_often_as_their_draws_say(spark, small_dir):
     docs = by_key(stored_rows(small_dir, "documents"), "doc_id")
     rows = rows_of(queries.mixed_sources(spark, small_dir))
-    assert len(rows) == pytest.approx(len(docs), rel=0.3)
+    sizes = Counter()
+    for doc in docs.values():
+        sizes[doc["source"]] += len(doc["text"].encode()) + 1
+    scale = sizes.total() / sum(map(math.sqrt, sizes.values()))
+    draw = uniform(DEFAULT_SEED, "copies", F.xxhash64("text", "doc_id"))
+    draws = queries.read_table(spark, small_dir, "documents").select("doc_id", "source", draw).collect()
+    expected = Counter({doc_id: quantile(share, scale / math.sqrt(sizes[source])) for doc_id, source, share in draws})
+    assert Counter(row["doc_id"] for row in rows) == expected != Counter(docs.keys())
     assert all(docs[row["doc_id"]].items() <= row.items() for row in rows)
