@@ -188,13 +188,14 @@ def describe_readable_files(files: DataFrame, description: PhotoDescription) ->
 
 def with_photo_bytes(listings: DataFrame, files: DataFrame) -> DataFrame:
     """Add the still compressed ``file_bytes`` of each listing's photo and ``has_file``; both null if it has none."""
+    contents, weight = ["file_bytes"], F.expr("bigint(length(file_bytes))")
+    if "decoded" in files.columns:
+        contents, weight = [*contents, "decoded"], weight + F.zeroifnull(F.length("decoded.data"))
+    photos = item_photos(files).selectExpr("item_id", *contents, "true AS has_file")
     if is_bucketed(files):
-        photos = item_photos(files).selectExpr("item_id", "file_bytes", "decoded", "true AS has_file")
-        weight = F.expr("length(file_bytes) + bigint(zeroifnull(length(decoded.data)))")
         return lookup_in_buckets(listings, photos, "item_id", weight)
-    photos = item_photos(files).selectExpr("item_id", "file_bytes", "true AS has_file")
     # Parquet stores a stock photo once for all its copies, so a table that looks small is weighed before a broadcast.
-    n_bytes = photos.agg(F.sum(F.octet_length("file_bytes"))).first()[0] if fits_broadcast(photos) else None
+    n_bytes = photos.agg(F.sum(weight)).first()[0] if fits_broadcast(photos) else None
     return lookup(listings, photos, "item_id", table_bytes=n_bytes)
 
 

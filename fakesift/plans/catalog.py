@@ -16,7 +16,7 @@ from fakesift.schema import LISTING_TYPES, TABLE_SCHEMAS
 from fakesift.sources import csv_files, word_lists
 from fakesift.sources.file_streams import stream_reader
 from fakesift.sources.photo_folders import PhotoFolders
-from fakesift.sources.photo_store import PhotoStore
+from fakesift.sources.photo_store import ArrivedFiles, PhotoStore
 from fakesift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -146,8 +146,11 @@ class Catalog:
 
     @cached_property
     def _image_files(self) -> DataFrame:
-        store = PhotoStore.open(self.spark, self.location("image_files"))
-        return store.read() if store else self.table("image_files")
+        path = self.location("image_files")
+        if store := PhotoStore.open(self.spark, path):
+            return store.read()
+        arrived = ArrivedFiles(self.spark, path).with_pixels()
+        return self.table("image_files") if arrived is None else arrived
 
     def _is_given(self, name: str) -> bool:
         return name in self._locations or self._folder is not None

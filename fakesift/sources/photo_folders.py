@@ -58,15 +58,22 @@ class PhotoFolders:
         return listing
 
     def read(self) -> DataFrame:
-        """All files, dealt evenly to the tasks that open them."""
-        listing = self.names()
-        (n_bytes,) = listing.agg(F.sum(F.col("n_bytes") + OPENING_COST_BYTES)).first()
-        return self.with_bytes(listing.repartition(task_count(listing, n_bytes or 0, core_count(listing))))
+        """All files with their bytes."""
+        return self.opened(self.names())
 
-    def stream(self) -> DataFrame:
-        """Each file once, when it is first seen, however old it says it is. Files must be moved into place whole."""
+    def arrivals(self) -> DataFrame:
+        """A stream that lists each file once, when it is first seen, however old it says it is."""
         listing = self.spark.readStream.load(format=FolderListing.name(), **self._options)
-        return self.with_bytes(listing.dropDuplicates(["folder", "file_name"]))
+        return listing.dropDuplicates(["folder", "file_name"])
+
+    def stream(self) -> DataFrame:
+        """The :meth:`arrivals` with their bytes. Files must be moved into place whole."""
+        return self.with_bytes(self.arrivals())
+
+    def opened(self, listing: DataFrame) -> DataFrame:
+        """Like :meth:`with_bytes`, with the files first dealt evenly to as many tasks as their sizes call for."""
+        (n_bytes,) = listing.agg(F.sum(F.col("n_bytes") + OPENING_COST_BYTES)).first()
+        return self.with_bytes(listing.repartition(task_count(listing, n_bytes or 0, core_count(listing))))
 
     def with_bytes(self, listing: DataFrame) -> DataFrame:
         """Add the ``file_bytes`` of listed files, null for one that cannot be read."""

@@ -1,4 +1,4 @@
-"""An ``image_files`` table bucketed by product, so that joins bring the listings to the photos and move no photo."""
+"""Two layouts of an ``image_files`` table: bucketed by product, so that joins move no photo, or in arrival order."""
 
 import hashlib
 from dataclasses import dataclass
@@ -12,10 +12,12 @@ from fakesift.operators.partitioning import core_count, task_count
 from fakesift.schema import TABLE_SCHEMAS
 from fakesift.sources import storage
 from fakesift.sources.frames import small_frame
-from fakesift.sources.scratch import store_table
+from fakesift.sources.scratch import overwrite_partitions, read_or_empty, store_table
 
 # ``decoded`` holds the pixels of a PNG that only Spark's image source can read, blue first as that source gives them.
-SCHEMA = f"{TABLE_SCHEMAS['image_files']}, decoded struct<height int, width int, data binary>, item_id bigint"
+FILE_SCHEMA = f"{TABLE_SCHEMAS['image_files']}, decoded struct<height int, width int, data binary>"
+SCHEMA = f"{FILE_SCHEMA}, item_id bigint"
+ARRIVAL_SCHEMA = f"{FILE_SCHEMA}, n_bytes bigint, status string, kind string, batch bigint"
 # A bucket's listings are held in memory while its photos stream past, so each file counts for this much more.
 LISTING_BYTES = 16 << 10
 MAX_BUCKETS = 100_000
@@ -78,3 +80,32 @@ class PhotoStore:
         statement = f"CREATE TABLE IF NOT EXISTS {name} ({SCHEMA}) USING parquet {layout} LOCATION :location"
         self.spark.sql(statement, {"location": location})
         return name
+
+
+@dataclass(frozen=True)
+class ArrivedFiles:
+    """The files that a stream has taken in, partitioned by their ``kind``, plain or unusual, and their ``batch``.
+
+    Only unusual PNGs have ``decoded`` pixels. Writing a partition again replaces it, so a replay repeats no file.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def write(self, files: DataFrame, number: int, are_unusual: bool) -> None:
+        """Store the ``files`` of one kind of batch ``number``."""
+        partition = {"kind": F.lit("unusual" if are_unusual else "plain"), "batch": F.lit(number)}
+        overwrite_partitions(files.withColumns(partition), self.path, *partition)
+
+    def read(self) -> DataFrame:
+        """All files so far."""
+        return read_or_empty(self.spark, self.path, ARRIVAL_SCHEMA)
+
+    def plain(self, number: int) -> DataFrame:
+        """The plain files of batch ``number``."""
+        return self.read().where((F.col("kind") == "plain") & (F.col("batch") == number))
+
+    def with_pixels(self) -> DataFrame | None:
+        """The table as ``image_files`` with ``decoded``, or ``None`` if no unusual PNG has arrived at this path."""
+        has_unusual = storage.exists(self.spark, f"{self.path}/kind=unusual")
+        return self.read().drop("n_bytes", "status", "kind", "batch") if has_unusual else None

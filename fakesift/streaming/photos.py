@@ -1,36 +1,45 @@
 """The job that follows photo folders as files arrive."""
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fakesift.functions.file_names import PHOTO_EXTENSION, stem
-from fakesift.operators.photos import PhotoFailures, file_status, pixel_digest
+from fakesift.functions.png_headers import is_unusual_png
+from fakesift.operators.photos import PhotoFailures, content_of, file_status, pixel_digest
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.photo_ingestion import with_listing_counts
-from fakesift.schema import TABLE_SCHEMAS
-from fakesift.sources.increments import Increments
+from fakesift.sources.photo_store import ArrivedFiles
+from fakesift.sources.scratch import materialize
 from fakesift.streaming.job import StreamJob
 
 
 class PhotoArrivals(StreamJob):
     """Extends an ``image_files`` table at ``output`` by every new file of the catalog's photo folders, each once.
 
-    A file is opened and tried only on arrival, and stored with its ``n_bytes`` and its ``status``.
+    Only names pass through the stream. An increment's files are dealt to as many tasks as their sizes call for, so a
+    backlog is no harder on a task than a trickle. Each is tried on arrival, and stored with its ``n_bytes`` and its
+    ``status``. An interlaced PNG, or one of another depth, is stored with its pixels from Spark's image source.
     """
 
     def __init__(self, catalog: Catalog, folder: str, output: str):
         super().__init__(catalog, folder)
         self._folders = catalog.photo_folders()
-        self.files = Increments(catalog.spark, output, f"{TABLE_SCHEMAS['image_files']}, n_bytes bigint, status string")
+        self.files = ArrivedFiles(catalog.spark, output)
 
     def source(self) -> DataFrame:
-        return self._folders.stream()
+        return self._folders.arrivals()
 
     def store(self, increment: DataFrame, number: int) -> None:
-        failures = PhotoFailures("%d arriving photos are %s and cannot be loaded; see %s")
-        tried = increment.withColumn("status", file_status(pixel_digest().of()["image_ok"]))
-        self.files.write(failures.counted(tried, F.endswith("file_name", F.lit(PHOTO_EXTENSION))), number)
-        failures.report(self.files.path)
+        names, unusual = materialize(increment, "arrivals"), Observation()
+        if names.isEmpty():
+            return
+        files = self._folders.opened(names).observe(unusual, F.count_if(is_unusual_png()).alias("n_files"))
+        self._try_and_write(files.where(~is_unusual_png()), number, are_unusual=False)
+        if unusual.get["n_files"]:
+            held_back = names.join(self.files.plain(number), ["folder", "file_name"], "left_anti")
+            self._try_and_write(self._decoded(held_back), number, are_unusual=True)
 
     def result(self) -> DataFrame:
         """Per ``folder`` and ``stem``: its files, their size, the ``status`` of its PNG, and its number of listings."""
@@ -46,3 +55,14 @@ class PhotoArrivals(StreamJob):
             )
         )
         return with_listing_counts(stems, {side: self.catalog.listings(side) for side in self._folders.paths})
+
+    def _decoded(self, names: DataFrame) -> DataFrame:
+        files = materialize(self._folders.opened(names), "unusual")
+        sides = [self._folders.with_decoded(files.where(F.col("folder") == side), side) for side in self._folders.paths]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+
+    def _try_and_write(self, files: DataFrame, number: int, are_unusual: bool) -> None:
+        failures = PhotoFailures("%d arriving photos are %s and cannot be loaded; see %s")
+        tried = files.withColumn("status", file_status(pixel_digest().of(content_of(files))["image_ok"]))
+        self.files.write(failures.counted(tried, F.endswith("file_name", F.lit(PHOTO_EXTENSION))), number, are_unusual)
+        failures.report(self.files.path)

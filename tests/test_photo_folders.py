@@ -26,6 +26,12 @@ FILES = {(row["folder"], row["file_name"]): row["file_bytes"] or b"" for row in
 FILES |= {("train", name): b"x" for name in ("a:b", "3 +%20.png", "Фото 😀.png", "Фото 😀.￿", "Фото 😀.😀", "x\ny")}
 
 
+class Crashing(PhotoArrivals):
+    def store(self, increment, number):
+        super().store(increment, number)
+        raise RuntimeError("stopped before the progress was saved")
+
+
 def deliver(root: Path, files) -> dict[str, str]:
     for folder, name in files:
         (root / folder).mkdir(exist_ok=True)
@@ -139,11 +145,6 @@ def test_joins_with_a_bucketed_store_move_no_photo_but_those_of_hot_products(spa
 
 
 def test_a_stream_takes_every_file_once_however_old_and_whatever_happens_between(spark, odd_dir, tmp_path, caplog):
-    class Crashing(PhotoArrivals):
-        def store(self, increment, number):
-            super().store(increment, number)
-            raise RuntimeError("stopped before the progress was saved")
-
     arguments = Catalog(spark, odd_dir, **deliver(tmp_path, [])), f"{tmp_path}/job", f"{tmp_path}/table"
     assert PhotoArrivals(*arguments).catch_up().collect() == []
     deliver(tmp_path, list(FILES)[::2])
@@ -165,3 +166,28 @@ def test_a_stream_takes_every_file_once_however_old_and_whatever_happens_between
     assert_matches_sql(kept, photos_sql.PHOTOGRAPHED_LISTINGS, odd_dir)
     assert loaded(stored, "test") == loaded(Catalog(spark, odd_dir), "test")
     assert stored.photos("test").agg(F.max(F.year("modified_at"))).first()[0] == 1970
+
+
+def test_a_stream_decodes_unusual_pngs_on_arrival_and_stores_them_once(spark, tmp_path):
+    red = pictures.from_scanlines(1, 1, 8, 2, 1, b"\0\xff\0\0")
+    contents = {
+        "1.png": pictures.from_scanlines(2, 1, 1, 0, 0, b"\0\x80"),
+        "2.png": red,
+        "3.png": pictures.from_scanlines(1, 1, 8, 2, 0, b"\0\0\xff\0"),
+        "4.png": pictures.from_scanlines(1, 1, 16, 0, 0, bytes(3)),
+        "5.png": red[:-9],
+    }
+    (tmp_path / "photos").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "photos" / name).write_bytes(content)
+    listings = spark.range(1, 6).selectExpr("id", "id AS item_id")
+    catalog = Catalog(spark, train_photos=f"{tmp_path}/photos").with_listings(train=listings)
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        Crashing(catalog, f"{tmp_path}/job", f"{tmp_path}/table").catch_up()
+
+    stems = rows_of(PhotoArrivals(catalog, f"{tmp_path}/job", f"{tmp_path}/table").catch_up().sort("stem"))
+    assert [row["status"] for row in stems] == ["ok", "ok", "ok", "unsupported", "unreadable"]
+    assert [(*row["file_names"], row["n_bytes"]) for row in stems] == [(name, len(contents[name])) for name in contents]
+    joined = photos.with_photo_bytes(listings, Catalog(spark, image_files=f"{tmp_path}/table").photos("train"))
+    found = by_key(joined.select("id", photos.rgb_pixels(photos.content_of(joined))["pixels"].alias("pixels")))
+    assert [found[key]["pixels"] for key in (1, 2, 3)] == [b"\xff" * 3 + bytes(3), b"\xff\0\0", b"\0\xff\0"]
