@@ -1,8 +1,10 @@
 import zlib
 from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fakesift.llm import queries, sharding
@@ -84,3 +86,18 @@ def test_the_query_places_every_document(spark, small_dir):
     }
     totals = [sum(row["size"] for row in shard) for shard in shards_of(rows).values()]
     assert len(totals) == 8 and max(totals) <= sum(totals) / 8 + max(row["size"] for row in rows)
+
+
+def test_the_query_cuts_a_plain_sort_where_the_bytes_balance(spark, small_dir):
+    def key(doc: dict) -> tuple[int, int]:
+        of_text = xxhash.xxh64_intdigest(doc["text"].encode(), 42)
+        with_id = xxhash.xxh64_intdigest(doc["doc_id"].to_bytes(8, "little", signed=True), of_text)
+        return of_text ^ (1 << 63), with_id
+
+    ordered = sorted(stored_rows(small_dir, "documents"), key=key)
+    shards = shards_of(rows_of(queries.balanced_shards(spark, small_dir))).values()
+    assert [row["doc_id"] for shard in shards for row in shard] == [doc["doc_id"] for doc in ordered]
+    below = [0, *accumulate(len(doc["text"].encode()) + 1 for doc in ordered)]
+    for number, n_rows in enumerate(accumulate(map(len, shards)), start=1):
+        misses = [abs(n_bytes - number * below[-1] / 8) for n_bytes in below]
+        assert misses[n_rows] <= max(min(misses), 0.001 * below[-1] / 8)

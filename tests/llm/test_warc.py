@@ -13,7 +13,7 @@ from fakesift.llm import queries, queries_sql, warc
 from fakesift.llm.kernels import archives
 from fakesift.sources.frames import small_frame
 from tests.comparing import assert_matches_sql, by_key, rows_of
-from tests.llm.corpora import prose, with_clashes
+from tests.llm.corpora import prose, stored_rows, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
 # A made-up payload that looks like the end of one record and the start of another.
@@ -119,3 +119,16 @@ def test_the_query_on_no_pages_and_on_repeated_ones(spark, tmp_path, htmls):
 
 def test_the_query_matches_sql(spark, small_dir):
     assert_matches_sql(queries.archived_pages(spark, small_dir), queries_sql.ARCHIVED_PAYLOADS, small_dir)
+
+
+def test_the_query_matches_brute_force(spark, small_dir, tmp_path):
+    pages = stored_rows(small_dir, "pages")
+    htmls = [None, "", "Größe 😀", IMPOSTOR, IMPOSTOR, pages[0]["html"]]
+    pages += [{"page_id": -number, "url": None, "html": html} for number, html in enumerate(htmls, start=1)]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    expected, firsts = [], {}
+    for page_id, payload in sorted((page["page_id"], (page["html"] or "").encode()) for page in pages):
+        first = firsts.setdefault(payload, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    assert sorted(tuple(row.values()) for row in rows_of(queries.archived_pages(spark, str(tmp_path)))) == expected
