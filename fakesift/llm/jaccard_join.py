@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +30,12 @@ from fakesift.kernels.arrays import reuse_freed_memory, starts, to_lists
 from fakesift.llm.components import connected_components
 from fakesift.llm.crowds import Buckets, in_groups, load_of, merged_crowds, tiles_across_classes, totals
 from fakesift.llm.kernels.inverted_lists import shingle_sets, spanning_links
+from fakesift.llm.kernels.postings import packed_postings, shared_postings
 from fakesift.llm.kernels.words import in_portions
 from fakesift.llm.rows import first_of_each, row_key, text_or_empty
 from fakesift.llm.sieve import sift
 from fakesift.operators.partitioning import condensed, core_count, lookup, spread, task_count
+from fakesift.sources.frames import fetch_small
 from fakesift.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -42,6 +45,8 @@ TAIL_SHARE = Fraction(7, 8)
 # This many postings per shuffle partition are drawn to find the hot lists, which are those drawn HOT_DRAWS times.
 DRAWS_PER_PARTITION = 400
 HOT_DRAWS = 10
+# Lists are measured in parts of about this many postings, at 16 bytes each.
+PART_POSTINGS = 1 << 19
 
 
 def jaccard_components(
@@ -146,7 +151,8 @@ class _Search:
         Sets that overlap in T shingles have all but ``tail_share`` of those in both heads. Lists are ordered alike for
         all nodes, so the shortest one that two partners have in common is set aside by neither.
         """
-        shared = _shared_postings(distinct, sets).join(sets.select("node", "n_shingles"), "node")
+        # Spark cannot tell how many rows the packed postings become, so it must not choose to broadcast them.
+        shared = _shared_postings(distinct, sets).hint("merge").join(sets.select("node", "n_shingles"), "node")
         of_node = Window.partitionBy("node")
         rank = F.row_number().over(of_node.orderBy(F.desc("length"), "bucket"))
         ranked = shared.withColumns({"rank": rank, "likeness": F.count("*").over(of_node) / F.col("n_shingles")})
@@ -175,14 +181,28 @@ class _Search:
 def _shared_postings(distinct: DataFrame, sets: DataFrame) -> DataFrame:
     """``node``, ``bucket`` and the list's ``length`` for each shingle in several ``distinct`` heads, by one shuffle.
 
-    A hot list is not gathered. Its length is an estimate, which serves as well because all its nodes get the same.
-    There is at most one such list for every :data:`HOT_DRAWS` draws.
+    Most postings are alone in their list, so they travel packed, and only the shared ones ever become rows.
     """
-    postings, with_copies = (frame.select("node", F.explode("head").alias("bucket")) for frame in (distinct, sets))
     n_postings = sets.agg(F.sum("head_size")).first()[0] or 0
-    stride = 1 + n_postings // (DRAWS_PER_PARTITION * task_count(sets))
-    drawn = with_copies.where(F.xxhash64("node", "bucket") % stride == 0).groupBy("bucket").count()
-    hot = materialize(drawn.where(F.col("count") >= HOT_DRAWS).coalesce(core_count(sets)), "hot-lists")
-    salted = postings.join(F.broadcast(hot), "bucket", "left").withColumn("salt", F.expr("nvl2(count, node, NULL)"))
-    length = F.coalesce(F.col("count") * stride, F.count("*").over(Window.partitionBy("bucket", "salt")))
-    return salted.select("node", "bucket", length.alias("length")).where("length > 1")
+    n_parts = max(core_count(sets), math.ceil(n_postings / PART_POSTINGS))
+    hot = _hot_lists(sets, n_postings)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (packed_postings(heads, n_parts, hot) for heads in batches)
+
+    packed = distinct.select("node", "head").mapInArrow(pack, "part bigint, nodes binary, buckets binary")
+    schema = "node bigint, bucket bigint, length bigint"
+    return packed.groupBy("part").applyInArrow(lambda part: shared_postings(part, hot), schema)
+
+
+def _hot_lists(sets: DataFrame, n_postings: int) -> pd.Series:
+    """The estimated length of each list that is too long to gather; there is at most one per :data:`HOT_DRAWS` draws.
+
+    An estimate serves as well as the true length, because all the nodes of a list get the same.
+    """
+    n_draws = DRAWS_PER_PARTITION * task_count(sets)
+    stride = 1 + n_postings // n_draws
+    postings = sets.select("node", F.explode("head").alias("bucket"))
+    drawn = postings.where(F.xxhash64("node", "bucket") % stride == 0).groupBy("bucket").count()
+    hot = fetch_small(drawn.where(F.col("count") >= HOT_DRAWS), n_draws, "the sample of hot lists")
+    return pd.Series(hot["count"].to_numpy() * stride, hot["bucket"].to_numpy())

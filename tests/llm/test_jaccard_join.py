@@ -4,6 +4,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from fakesift.llm import crowds, jaccard_join, queries
 from fakesift.llm.jaccard_join import jaccard_components
-from fakesift.llm.kernels import inverted_lists
+from fakesift.llm.kernels import inverted_lists, postings
 from tests.comparing import by_key, rows_of
 from tests.llm.corpora import documents, edited, no_documents, odd_documents, prose, stored_rows
 from tests.llm.test_near_dedup import roots_of
@@ -59,6 +60,26 @@ def test_a_tile_returns_a_spanning_forest_of_true_links(texts):
     assert roots_of(expected, links) == expected and len(links) == len(texts) - len(set(expected.values()))
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.sets(st.integers(-9, 9) | st.just(2**63 - 1)), max_size=12), st.integers(1, 300), st.booleans())
+def test_packed_postings_give_every_list_one_length(heads, n_parts, has_hot_lists):
+    hot = pd.Series({3: 70, 2**63 - 1: 50} if has_hot_lists else {}, dtype=np.int64)
+    rows = {"node": pa.array(range(len(heads)), pa.int64()), "head": pa.array(map(list, heads), pa.list_(pa.int64()))}
+    batches = [pa.record_batch(rows)[:5], pa.record_batch(rows)[5:]]
+    packed = pa.Table.from_batches([postings.packed_postings(batch, n_parts, hot) for batch in batches])
+    parts = [packed.filter(packed["part"].to_numpy() == part) for part in set(packed["part"].to_pylist())]
+    found = [tuple(row.values()) for part in parts for row in postings.shared_postings(part, hot).to_pylist()]
+    lengths = {**Counter(bucket for head in heads for bucket in head), **hot.to_dict()}
+    expected = [(node, bucket, lengths[bucket]) for node, head in enumerate(heads) for bucket in head]
+    assert sorted(found) == sorted(posting for posting in expected if posting[2] > 1)
+
+
+def test_a_hot_list_is_spread_over_all_parts():
+    heads = pa.record_batch({"node": range(800), "head": [[7]] * 800})
+    packed = postings.packed_postings(heads, 8, pd.Series({7: 800}))
+    assert [len(nodes) // 8 for nodes in packed["nodes"].to_pylist()] == [100] * 8
+
+
 def test_the_threshold_is_exact_and_links_form_chains(spark):
     words = prose(1, 103).split()
     texts = [" ".join(words[: size + 3]) for size in (100, 85, 73, 62)]
