@@ -3,6 +3,8 @@
 import re
 from collections.abc import Iterator
 
+import numpy as np
+
 # The digit sum of twice each digit.
 _DOUBLED = str.maketrans("0123456789", "0246813579")
 
@@ -18,6 +20,12 @@ def passes_luhn(digits: str) -> bool:
     return (sum(weighed) - ord("0") * len(weighed)) % 10 == 0
 
 
+def rows_passing_luhn(digits: np.ndarray) -> np.ndarray:
+    """:func:`passes_luhn` for each row of a matrix of digits, in which shorter numbers have leading zeros."""
+    doubled = 2 * digits[:, -2::-2]
+    return (digits[:, ::-2].sum(axis=1) + (doubled // 10 + doubled % 10).sum(axis=1)) % 10 == 0
+
+
 def is_ip_address(dotted: str) -> bool:
     """Whether every number of a dotted quad is at most 255."""
     return all((len(part), part) <= (3, "255") for part in (number.lstrip("0") for number in dotted.split(".")))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from fakesift.kernels.arrays import starts
 from fakesift.llm.kernels.hashing import draw
-from fakesift.llm.kernels.patterns import is_ip_address, passes_luhn
+from fakesift.llm.kernels.patterns import is_ip_address, rows_passing_luhn
 
 MAX_TOKENS = 12
 FEATURE_BITS = 18
@@ -25,8 +25,10 @@ _TELLING_WORDS = frozenset([*_CUES, "at", "dot"])
 _OTHER_SPACE = re.compile(r"[^\S ]")
 _WORD_BREAK = re.compile(r"[-._]|(?<=[a-z])(?=[A-Z])")
 _TOKEN = re.compile(r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}\b|\w+(?:[-.%+@/']\w+)*|\S")
-_DOTTED_QUAD = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
-_ACCOUNT_NUMBER = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_DOTTED_QUAD = r"[0-9]+(?:\.[0-9]+){3}"
+_MIN_CARD_DIGITS, _MAX_CARD_DIGITS = 13, 19
+_CARD_NUMBER = f"[0-9]{{{_MIN_CARD_DIGITS},{_MAX_CARD_DIGITS}}}"
+_ACCOUNT_NUMBER = r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}"
 _ZEROED = str.maketrans("123456789", "0" * 9)
 # Features look this many tokens back, so texts are kept apart by as many empty ones.
 _CONTEXT = 3
@@ -80,9 +82,9 @@ class _Forms(NamedTuple):
         )
 
     def possible_checks(self, tokens: Tokens, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Whether each segment is even of a size to pass each check, in one row per :func:`_checksum` from 1."""
+        """Whether each segment is even of a size to pass each check, in a row for each of the :func:`checksums`."""
         is_number = (self.n_digits >= 4) & (self.n_plain == 0)
-        is_of_card_length = (self.n_digits >= 13) & (self.n_digits <= 19)
+        is_of_card_length = (self.n_digits >= _MIN_CARD_DIGITS) & (self.n_digits <= _MAX_CARD_DIGITS)
         return is_number & np.stack([first == last, is_of_card_length, tokens.opens_in_capital[first] > 0])
 
 
@@ -168,14 +170,32 @@ def features(texts: Sequence[str], tokens: Tokens, first: np.ndarray, last: np.n
             field[rows] = values
     is_possible = forms.possible_checks(tokens, first, last)
     rows = np.flatnonzero(is_possible.any(axis=0))
-    extents = np.column_stack([tokens.text_no[first[rows]], tokens.start[first[rows]], tokens.end[last[rows]]])
-    checksum[rows] = [_checksum(texts[text_no][start:end]) for text_no, start, end in extents.tolist()]
+    extents = np.stack([tokens.text_no[first[rows]], tokens.start[first[rows]], tokens.end[last[rows]]]).tolist()
+    checksum[rows] = checksums([texts[text_no][start:end] for text_no, start, end in zip(*extents, strict=True)])
     checksum[rows] *= is_possible[checksum[rows] - 1, rows]
     columns = _numbered("size", [(forms.shape.view(np.int64), np.frexp(tokens.end[last] - tokens.start[first])[1])])
     columns += _form_features(tokens, first, last, forms, checksum)
     return np.stack(columns + _opening_features(tokens, first) + _closing_features(tokens, last), axis=1)
 
 
+def checksums(segments: Sequence[str]) -> np.ndarray:
+    """Which check each segment passes: 1 that of an IP address, 2 of a card, 3 of a bank account, 0 none.
+
+    In a table of numbers nearly every token starts a run as long as a card number, so those are checked all at once.
+    """
+    written = compact = pa.array(segments, pa.large_string())
+    for mark in " .-":
+        compact = pc.replace_substring(compact, mark, "")
+    passed = np.zeros(len(segments), np.int64)
+    if len(rows := _matching(compact, _CARD_NUMBER)):
+        *_, padded = pc.ascii_lpad(compact.take(rows), _MAX_CARD_DIGITS, "0").buffers()
+        digits = np.frombuffer(padded, np.uint8, len(rows) * _MAX_CARD_DIGITS).reshape(len(rows), -1) - ord("0")
+        passed[rows] = 2 * rows_passing_luhn(digits)
+    passed[[row for row in _matching(compact, _ACCOUNT_NUMBER) if _is_account_number(compact[row].as_py())]] = 3
+    passed[[row for row in _matching(written, _DOTTED_QUAD) if is_ip_address(segments[row])]] = 1
+    return passed
+
+
 def _form_features(tokens: Tokens, first: np.ndarray, last: np.ndarray, forms: _Forms, checksum: np.ndarray) -> list:
     templates = [
         (last - first,),
@@ -282,13 +302,9 @@ def _traits(token: str) -> tuple[int, ...]:
     return *hashes, n_digits, is_plain, is_anchor, token[0].isupper(), cue
 
 
-def _checksum(segment: str) -> int:
-    """Which check a segment passes: 1 that of an IP address, 2 of a card, 3 of a bank account, 0 none."""
-    compact = segment.replace(" ", "").replace(".", "").replace("-", "")
-    if _DOTTED_QUAD.fullmatch(segment) and is_ip_address(segment):
-        return 1
-    if 13 <= len(compact) <= 19 and compact.isascii() and compact.isdigit():
-        return 2 * passes_luhn(compact)
-    if _ACCOUNT_NUMBER.fullmatch(compact):
-        return 3 * (int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1)
-    return 0
+def _matching(strings: pa.Array, pattern: str) -> np.ndarray:
+    return np.flatnonzero(pc.match_substring_regex(strings, f"^{pattern}$").to_numpy(False))
+
+
+def _is_account_number(compact: str) -> bool:
+    return int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1

@@ -150,6 +150,19 @@ def test_numbers_and_long_texts_are_segmented_as_if_nothing_were_pruned_or_cut(s
     assert expected[0] and model.find([text]) == expected
 
 
+def test_numbers_checked_all_at_once_pass_as_they_do_one_by_one():
+    chance = random.Random(5)
+    numbers = ["".join(chance.choices("0123456789 .-", k=chance.randint(14, 28))) + " 7" for _ in range(3_000)]
+    digits = [re.sub(r"\D", "", number) for number in numbers]
+    expected = [2 * (13 <= len(compact) <= 19 and passes_luhn(compact)) for compact in digits]
+    assert expected.count(2) > 100 and segments.checksums(numbers).tolist() == expected
+    # Addresses, cards and accounts are made up for this test.
+    known = {"10.0.0.1": 1, "10.0.0.256": 0, "0000.0000.0000.0000": 1, "4111 1111 1111 1111": 2, "": 0}
+    known |= {"4111111111111111\n": 0, "٤" * 16: 0, "GB82 WEST 1234 5698 7654 32": 3, "GB83 WEST 1234 5698 7654 32": 0}
+    assert segments.checksums(list(known)).tolist() == list(known.values())
+    assert segments.checksums([]).tolist() == []
+
+
 def test_entities_are_found_far_from_any_digit_or_cue():
     leads = {"Contact ": "name", "Signed, ": "name"}
     leads |= dict.fromkeys(["api_key=", "access_token=", "DB_PASSWORD="], "secret")
