@@ -16,6 +16,8 @@ from fakesift.llm.kernels.patterns import is_ip_address, rows_passing_luhn
 
 MAX_TOKENS = 12
 FEATURE_BITS = 18
+# The columns of :func:`features` that spell out a segment's whole shape.
+WHOLE_SHAPE_COLUMNS = (0, 2, 3)
 
 # Words that announce a name or a credential, in English, German, French and Spanish. They are features, not conditions.
 _TITLES = "mr mrs ms miss dr prof herr frau mme monsieur madame señor señora"

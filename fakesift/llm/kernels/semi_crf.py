@@ -9,7 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 
@@ -17,6 +17,7 @@ from fakesift.kernels.arrays import reuse_freed_memory, starts
 from fakesift.llm.kernels.segments import (
     FEATURE_BITS,
     MAX_TOKENS,
+    WHOLE_SHAPE_COLUMNS,
     Tokens,
     candidates,
     features,
@@ -29,6 +30,9 @@ Span = tuple[str, int, int]
 
 TEXTS_PER_STEP = 48
 LEARNING_RATE = 0.5
+# Whole shapes explain the training spans so well that the other features would learn too little to carry a shape never
+# seen before (Sutton, Sindelar and McCallum, 2006). So one step in this many does without them.
+STEPS_PER_BLIND_ONE = 4
 # Candidates are scored for this many first tokens at a time, whatever the length of a text.
 TOKENS_AT_ONCE = 1 << 14
 # About this many characters are tokenized at once: several whole texts, or one window of a longer text.
@@ -57,8 +61,9 @@ class SpanModel:
         steps = [slice(at, at + TEXTS_PER_STEP) for at in range(0, len(texts) if kinds else 0, TEXTS_PER_STEP)]
         lattices = [Lattice(texts[step], spans[step], kinds) for step in steps]
         weight_squares, transition_squares = np.full_like(model.weights, 0.1), np.full_like(model.transitions, 0.1)
-        for lattice in lattices * epochs:
-            _, by_weight, by_transition = lattice.log_likelihood(model)
+        for epoch, (step, lattice) in product(range(epochs), enumerate(lattices)):
+            hidden = () if (epoch + step) % STEPS_PER_BLIND_ONE else WHOLE_SHAPE_COLUMNS
+            _, by_weight, by_transition = lattice.log_likelihood(model, hidden)
             by_transition[0, 0] = 0
             weight_squares[lattice.used] += by_weight**2
             transition_squares += by_transition**2
@@ -162,10 +167,14 @@ class Lattice:
                 np.add.at(self._true_transitions, ([before, before, label], [0, label, 0]), [-(before > 0), 1, 1])
                 free_from, label_before = last[at] + 1, label
 
-    def log_likelihood(self, model: SpanModel) -> tuple[float, np.ndarray, np.ndarray]:
-        """That of the true segmentation, and its slopes by the :attr:`used` weights and by the transitions."""
+    def log_likelihood(self, model: SpanModel, hidden: tuple[int, ...] = ()) -> tuple[float, np.ndarray, np.ndarray]:
+        """That of the true segmentation, and its slopes by the :attr:`used` weights and by the transitions.
+
+        The ``hidden`` columns of the features play no part.
+        """
         steps = np.exp(model.transitions)
-        scores = np.pad(model.weights[self.used][self._features].sum(axis=1), [(0, 0), (1, 0)], constant_values=_NEVER)
+        shown = np.delete(self._features, hidden, axis=1) if hidden else self._features
+        scores = np.pad(model.weights[self.used][shown].sum(axis=1), [(0, 0), (1, 0)], constant_values=_NEVER)
         n_tokens, n_windows = (self._start + self._length).max(initial=0) + 1, self._window.max(initial=0) + 1
         grid = np.full((n_tokens, MAX_TOKENS, n_windows, len(steps)), _NEVER, np.float32)
         grid[self._start, self._length - 1, self._window] = scores
@@ -189,7 +198,7 @@ class Lattice:
         surprises = (self._true_segments - np.exp(around + scores - totals[self._window]))[:, 1:]
         by_weight = np.zeros((len(self.used), len(model.kinds)))
         for kind, surprise in enumerate(surprises.T):
-            by_weight[:, kind] = np.bincount(self._features.ravel(), np.repeat(surprise, self._features.shape[1]))
+            by_weight[:, kind] = np.bincount(shown.ravel(), np.repeat(surprise, shown.shape[1]), len(self.used))
         pairs = (ended[:-1] - totals)[..., None] + model.transitions + remaining[:-1, :, None]
         true_score = (self._true_segments * scores).sum() + (self._true_transitions * model.transitions).sum()
         return true_score - totals.sum(), by_weight, self._true_transitions - np.exp(pairs).sum(axis=(0, 1))

@@ -180,15 +180,24 @@ def test_entities_are_found_far_from_any_digit_or_cue():
     assert model.find(texts) == list(expected)
 
 
-def test_the_slopes_are_those_of_the_likelihood():
+def test_only_the_whole_shape_columns_tell_apart_segments_of_one_make_up():
+    texts = ["call 212-555 / 0100 now", "call 212-555 : 0100 now"]
+    tokens = segments.tokenize(texts)
+    first = np.flatnonzero(tokens.start == len("call "))
+    one, other = segments.features(texts, tokens, first, first + 2)
+    assert tuple(np.flatnonzero(one != other)) == segments.WHOLE_SHAPE_COLUMNS
+
+
+@pytest.mark.parametrize("hidden", [(), segments.WHOLE_SHAPE_COLUMNS])
+def test_the_slopes_are_those_of_the_likelihood(hidden):
     model = random_model(0)
     lattice = Lattice(["to 12 34 or 5", "a 7"], [[("a", 3, 5), ("b", 6, 11)], []], model.kinds)
-    before, by_weight, by_transition = lattice.log_likelihood(model)
+    before, by_weight, by_transition = lattice.log_likelihood(model, hidden)
     nudges = [(model.weights, (lattice.used[row], row % 2), by_weight[row, row % 2]) for row in range(0, 60, 7)]
     nudges += [(model.transitions, pair, by_transition[pair]) for pair in [(0, 1), (1, 2), (1, 0)]]
     for values, place, slope in nudges:
         values[place] += 1e-2
-        assert (lattice.log_likelihood(model)[0] - before) / 1e-2 == pytest.approx(slope, abs=0.01)
+        assert (lattice.log_likelihood(model, hidden)[0] - before) / 1e-2 == pytest.approx(slope, abs=0.01)
         values[place] -= 1e-2
 
 
