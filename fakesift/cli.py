@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from fakesift.models.checkpoints import RunFolder
 from fakesift.models.config import DEFAULT_CONFIG
 from fakesift.operators.augmentation import PhotoTransform
 from fakesift.operators.photos import report_failed_photos
@@ -24,6 +25,8 @@ from fakesift.plans import (
     training,
 )
 from fakesift.plans.catalog import INPUT_NAMES, Catalog
+from fakesift.plans.embedding_cache import EmbeddingCache
+from fakesift.plans.fusion import FeatureFusion
 from fakesift.session import cluster_session
 from fakesift.sources import storage
 from fakesift.sources.increments import BUCKETS
@@ -106,6 +109,17 @@ def store_embeddings(catalog: Catalog, options: argparse.Namespace) -> None:
         store.build(catalog.listings("test"), options.output)
 
 
+def compact_embeddings(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Report what each encoder takes up in a training embedding_store, and copy the part that some runs still use."""
+    spark = catalog.spark
+    configs = [DEFAULT_CONFIG.updated(storage.read_json(spark, RunFolder(spark, run).config)) for run in options.runs]
+    encoders = [encoder for config in configs for encoder in FeatureFusion(catalog, config).encoders]
+    store = EmbeddingCache(spark, options.store)
+    store.usage(encoders).show()
+    if options.into:
+        store.compact(options.into, encoders)
+
+
 def train(catalog: Catalog, options: argparse.Namespace) -> None:
     """Train the multimodal classifier, or resume a stopped run."""
     saved = storage.read_json(catalog.spark, options.config) if options.config else {}
@@ -201,6 +215,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--earlier", help="folder of the store to start from")
     for modality in ("text", "image"):
         command.add_argument(f"--{modality}-encoder", default=modality, help=_ENCODER_HELP)
+    command = add(compact_embeddings)
+    command.add_argument("runs", nargs="+", metavar="RUN", help="folder of a training run whose encoders stay")
+    command.add_argument("--store", required=True, help="folder of the embedding_store")
+    command.add_argument("--into", help="a new folder for the compacted store; without it, only report")
     command = add(embed, "output")
     command.add_argument("modality", choices=["text", "image"])
     command.add_argument("--model", help=_ENCODER_HELP)

@@ -2,14 +2,15 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fakesift.models.encoders import ImageEncoder, TextEncoder
 from fakesift.operators import photos
-from fakesift.operators.partitioning import core_count, fits_broadcast, lookup
+from fakesift.operators.partitioning import core_count, fits_broadcast, lookup, task_count
+from fakesift.sources import storage
 from fakesift.sources.scratch import materialize, read_or_empty
 
 logger = logging.getLogger(__name__)
@@ -41,6 +42,32 @@ class EmbeddingCache:
         """The ``count`` of embeddings that each ``run`` added, by ``modality``."""
         return self.read().groupBy("modality", "run").count()
 
+    def usage(self, encoders: Sequence[Encoder]) -> DataFrame:
+        """Per ``modality`` and ``encoder``: what its embeddings take up, and whether ``encoders`` leave them stale."""
+        by_encoder = self.read().groupBy("modality", "encoder")
+        totals = by_encoder.agg(
+            F.expr("max(size(embedding)) AS width"),
+            F.expr("count(*) AS n_embeddings"),
+            F.expr("sum(4 * size(embedding)) AS n_bytes"),
+            F.expr("min(run) AS first_run"),
+            F.expr("max(run) AS last_run"),
+        )
+        return totals.withColumn("is_stale", ~_is_by(encoders))
+
+    def compact(self, output: str, encoders: Sequence[Encoder]) -> "EmbeddingCache":
+        """A new store at ``output`` with just the embeddings of ``encoders``, in files of ascending digests.
+
+        Every run leaves small files of its own, so all rows now count as added by one, this store's next. The old
+        store stays as it is, for the caller to drop once no job reads it.
+        """
+        if storage.exists(self._spark, output):
+            raise FileExistsError(f"{output} exists already; a store is compacted only into a new folder")
+        for encoder in {encoder.digest: encoder for encoder in encoders}.values():
+            rows = self.read().where(_is_by([encoder]))
+            dealt = rows.repartitionByRange(task_count(rows, 4 * encoder.width * rows.count(), 1), "input_digest")
+            _append(dealt.sortWithinPartitions("input_digest"), output, encoder, self.run)
+        return EmbeddingCache(self._spark, output, self.run + 1)
+
     def with_vectors(
         self,
         listings: DataFrame,
@@ -76,31 +103,30 @@ class EmbeddingCache:
                 key = f"{encoder.modality}_digest"
                 inputs = keyed.groupBy(key).agg(F.count("*").alias("count"), F.min("item_id").alias("item_id"))
                 inputs = materialize(inputs, "distinct-inputs")
-                self._complete(encoder, inputs, encode)
-                joined = self._joined(joined, encoder, inputs).drop(key)
+                few = inputs if fits_broadcast(inputs) else None
+                self._add(encoder, inputs.join(self._entries(encoder, few), key, "left_anti"), encode)
+                n_bytes = None if few is None else 4 * encoder.width * few.count()
+                joined = lookup(joined, self._entries(encoder, few), key, table_bytes=n_bytes, counts=inputs).drop(key)
         return joined
 
-    def _complete(self, encoder: Encoder, inputs: DataFrame, encode: Callable[[DataFrame, int], DataFrame]) -> None:
-        key = f"{encoder.modality}_digest"
-        lacking = materialize(inputs.join(self._entries(encoder), key, "left_anti"), "lacking")
+    def _add(self, encoder: Encoder, lacking: DataFrame, encode: Callable[[DataFrame, int], DataFrame]) -> None:
+        lacking = materialize(lacking, "lacking")
         n_lacking = lacking.count()
         logger.info("Run %d encodes %d new %s inputs", self.run, n_lacking, encoder.modality)
         if n_lacking:
-            origin = {"modality": encoder.modality, "encoder": encoder.digest, "run": self.run}
-            rows = encode(lacking, n_lacking).toDF("input_digest", "embedding")
-            rows = rows.withColumn("embedding", F.col("embedding").cast("array<float>"))
-            labelled = rows.withColumns({name: F.lit(value) for name, value in origin.items()})
-            labelled.write.parquet(self._path, "append", partitionBy=list(origin))
-
-    def _joined(self, listings: DataFrame, encoder: Encoder, inputs: DataFrame) -> DataFrame:
-        """A few listings take their rows out of a large table where it lies, without shuffling it."""
-        key, entries, n_bytes = f"{encoder.modality}_digest", self._entries(encoder), None
-        if fits_broadcast(inputs):
-            entries = entries.join(F.broadcast(inputs), key, "left_semi")
-            n_bytes = 4 * encoder.width * inputs.count()
-        return lookup(listings, entries, key, table_bytes=n_bytes, counts=inputs)
-
-    def _entries(self, encoder: Encoder) -> DataFrame:
-        rows = self.read().where((F.col("modality") == encoder.modality) & (F.col("encoder") == encoder.digest))
-        names = [f"{encoder.modality}_{name}" for name in ("digest", "vector", "run")]
-        return rows.select("input_digest", "embedding", "run").toDF(*names)
+            _append(encode(lacking, n_lacking).toDF("input_digest", "embedding"), self._path, encoder, self.run)
+
+    def _entries(self, encoder: Encoder, few: DataFrame | None) -> DataFrame:
+        """The encoder's rows. A ``few`` inputs take theirs out of a large table where it lies, without shuffling it."""
+        key, *others = [f"{encoder.modality}_{name}" for name in ("digest", "vector", "run")]
+        entries = self.read().where(_is_by([encoder])).select("input_digest", "embedding", "run").toDF(key, *others)
+        return entries if few is None else entries.join(F.broadcast(few.select(key)), key, "left_semi")
+
+
+def _is_by(encoders: Sequence[Encoder]) -> Column:
+    return F.col("encoder").isin([encoder.digest for encoder in encoders])
+
+
+def _append(rows: DataFrame, path: str, encoder: Encoder, run: int) -> None:
+    partition = f"{path}/modality={encoder.modality}/encoder={encoder.digest}/run={run}"
+    rows.select("input_digest", F.col("embedding").cast("array<float>")).write.parquet(partition, "append")

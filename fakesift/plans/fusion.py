@@ -35,6 +35,11 @@ class FeatureFusion:
             self.image_encoder = ImageEncoder(catalog.encoder(config.image_encoder), config.recipe)
             self._reserve("image", self.image_encoder.width)
 
+    @property
+    def encoders(self) -> list[TextEncoder | ImageEncoder]:
+        """Those of the configured modalities."""
+        return [encoder for encoder in (self.text_encoder, self.image_encoder) if encoder]
+
     def transform(self, features: DataFrame, files: DataFrame, *keep: str, items: DataFrame | None = None) -> DataFrame:
         """The ``keep`` columns of a feature table and its fused ``features``, in which nothing is missing.
 

@@ -7,15 +7,20 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from fakesift import cli
+from fakesift.models.checkpoints import RunFolder
 from fakesift.models.config import TrainingConfig
+from fakesift.plans import embedding_cache
 from fakesift.plans.catalog import Catalog
 from fakesift.plans.embedding_cache import EmbeddingCache
 from fakesift.plans.embeddings import EmbeddingStore, embed_photos, embed_texts
 from fakesift.plans.fusion import FeatureFusion
 from fakesift.plans.preprocessing import TABULAR_FEATURES
 from fakesift.queries import classifiers, embeddings, features_sql, ingestion, text_sql
+from fakesift.sources import storage
+from fakesift.sources.scratch import materialize
 from tests import odd_market, pictures
 from tests.comparing import by_key, run_sql
+from tests.physical import nodes_of
 from tests.test_photos import listing_photos
 
 
@@ -153,3 +158,41 @@ def test_only_content_and_weights_decide_what_is_reused(spark, tmp_path):
     assert again == first and retrained == [[*row[31::-1], *row[32:]] for row in first]
     added = EmbeddingCache(spark, config.embedding_store).additions().collect()
     assert sorted(added) == [("image", 1, 3), ("text", 1, 2), ("text", 2, 2)]
+
+
+def test_a_compacted_store_serves_the_same_vectors_and_sheds_the_stale_ones(spark, odd_dir, tmp_path, monkeypatch):
+    settings, plans = {"modalities": ("text",), "texts": ("name",)}, {}
+    pieces = [{**piece, "embedding": piece["embedding"][::-1]} for piece in odd_market.tables()["subword_vocab"]]
+
+    def fuse(folder: str, store: str, n_texts: int) -> list:
+        catalog, config = Catalog(spark, folder), TrainingConfig(**settings, embedding_store=f"{tmp_path}/{store}")
+        listings = spark.range(n_texts).selectExpr("id", "id AS item_id", "repeat('1 ', id) AS name")
+        return sorted(FeatureFusion(catalog, config).transform(listings, catalog.photos("train"), "id").collect())
+
+    def watched(frame, label):
+        plans[label] = frame
+        return materialize(frame, label)
+
+    fuse(odd_market.write(tmp_path / "retired", subword_vocab=pieces), "old", 4)
+    fuse(odd_dir, "old", 2)
+    expected = fuse(odd_dir, "old", 5)
+    run = RunFolder(spark, f"{tmp_path}/run")
+    storage.write_json(spark, run.config, settings)
+    command = ["compact-embeddings", run.path, run.path, "--data", odd_dir, "--store", f"{tmp_path}/old"]
+    cli.main([*command, "--into", f"{tmp_path}/new"])
+    with pytest.raises(FileExistsError):
+        cli.main([*command, "--into", f"{tmp_path}/old"])
+
+    monkeypatch.setattr(embedding_cache, "materialize", watched)
+    assert fuse(odd_dir, "new", 5) == expected and not nodes_of(plans["lacking"], "Exchange")
+    old, new = (sorted(EmbeddingCache(spark, f"{tmp_path}/{name}").additions().collect()) for name in ("old", "new"))
+    assert old == [("text", 1, 4), ("text", 2, 2), ("text", 3, 3)] and new == [("text", 4, 5)]
+    assert len(list((tmp_path / "new").rglob("*.parquet"))) == 1
+
+
+def test_the_usage_report_marks_the_replaced_encoder(spark, encoders, tmp_path):
+    report = embeddings.embedding_store_usage(spark, odd_market.write(tmp_path, pretrained_encoders=encoders))
+    photos, means, states = report.sort("modality", "first_run").collect()
+    assert [(row.last_run, row.is_stale) for row in (photos, means, states)] == [(1, False), (1, True), (2, False)]
+    assert (photos.n_kept, means.n_kept, states.n_kept) == (photos.n_embeddings, 0, means.n_embeddings)
+    assert (photos.width, states.width, states.n_bytes) == (48, 312, 4 * 312 * states.n_embeddings)
