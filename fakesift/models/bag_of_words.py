@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +45,15 @@ class TextModel:
         stages = [
             HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_weights, binary=True),
             IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            logistic_regression(penalty, TOLERANCE),
+            Normalizer(inputCol="weights", outputCol="normalized"),
         ]
-        pipeline = Pipeline(stages=stages).fit(examples)
-        report_convergence(pipeline.stages[-1])
+        vectorizer = Pipeline(stages=stages).fit(examples)
+        # Every step of the fit sends a dense gradient to the driver. A weight that no term hashes to would stay 0.
+        used = [slot for slot, frequency in enumerate(vectorizer.stages[1].docFreq) if frequency]
+        slicer = VectorSlicer(inputCol="normalized", outputCol="features", indices=used or [0])
+        classifier = logistic_regression(penalty, TOLERANCE).fit(slicer.transform(vectorizer.transform(examples)))
+        report_convergence(classifier)
+        pipeline = PipelineModel([*vectorizer.stages, slicer, classifier])
         pipeline.save(f"{path}/pipeline")
         TermWeights.fit(term_counts(examples, F.col("terms")), n_rows, f"{path}/vocabulary")
         return cls.load(examples.sparkSession, path)
