@@ -23,3 +23,26 @@ def test_enlarging_makes_only_one_array_of_the_full_size():
     finally:
         tracemalloc.stop()
     assert peak < 1.5 * enlarged.nbytes and (enlarged == 1).all()
+
+
+@pytest.mark.parametrize("side", [9, 50, 200, 384])
+@pytest.mark.parametrize("shape", [(1, 1), (2, 7), (8, 3)])
+def test_sides_that_no_band_divides_are_enlarged_like_any_other(shape, side):
+    expected = planes = np.random.default_rng(0).random((3, *shape), np.float32)
+    for _ in shape:
+        lower, upper, weight = taps(expected.shape[2], side)
+        expected = (expected[:, :, lower] * (1 - weight) + expected[:, :, upper] * weight).swapaxes(1, 2)
+    enlarged = resize(planes, side)
+    assert enlarged.flags.c_contiguous
+    np.testing.assert_allclose(enlarged, expected, atol=1e-6)
+
+
+def test_enlarging_by_a_small_factor_holds_no_second_result():
+    planes = np.ones((3, 300, 384), np.float32)
+    tracemalloc.start()
+    try:
+        enlarged = resize(planes, 384)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * enlarged.nbytes and (enlarged == 1).all()
