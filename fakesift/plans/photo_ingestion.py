@@ -12,7 +12,7 @@ from fakesift.functions.png_headers import is_unusual_png
 from fakesift.operators.partitioning import lookup, measured
 from fakesift.operators.photos import content_of, file_status, pixel_digest
 from fakesift.sources import storage
-from fakesift.sources.photo_folders import PhotoFolders
+from fakesift.sources.photo_folders import PhotoFolders, reading_tasks
 from fakesift.sources.photo_store import PhotoStore
 from fakesift.sources.scratch import materialize
 
@@ -31,7 +31,8 @@ def ingest_photos(folders: PhotoFolders, output: str, n_buckets: int | None = No
     store = PhotoStore.create(output, listing, n_buckets)
     for folder in folders.paths:
         names, unusual = listing.where(F.col("folder") == folder), Observation()
-        files = folders.with_bytes(store.dealt(names)).observe(unusual, F.count_if(is_unusual_png()).alias("n_files"))
+        dealt = store.dealt(names, reading_tasks(names))
+        files = folders.with_bytes(dealt).observe(unusual, F.count_if(is_unusual_png()).alias("n_files"))
         store.append(files.where(~is_unusual_png()))
         if unusual.get["n_files"]:
             held_back = folders.with_bytes(store.dealt(names.join(store.read(), ["folder", "file_name"], "left_anti")))
