@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fakesift.operators.partitioning import pass_task_count
 from fakesift.schema import LABEL
 from fakesift.sources import storage
 from fakesift.sources.scratch import cached
@@ -78,11 +79,15 @@ def fit_logistic(
         weights = [0.0] * inputs.start + model.coefficients.toArray().tolist() + [0.0] * (width - inputs.stop)
         return LinearModel(model.intercept, weights, penalty, report_convergence(model), model.summary.totalIterations)
 
-    with cached(examples.select("features", LABEL)) as rows, ThreadPoolExecutor(len(settings)) as pool:
-        n_rows, n_positive = rows.agg(F.count("*"), F.sum(LABEL)).first()
-        if not n_rows:
-            raise ValueError("there are no rows to train on")
-        if n_positive in (0, n_rows):
-            log_odds = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
-            return [LinearModel(log_odds, [0.0] * width, penalty, False, 0) for _, penalty in settings]
+    n_rows, n_positive = examples.agg(F.count("*"), F.sum(LABEL)).first()
+    if not n_rows:
+        raise ValueError("there are no rows to train on")
+    if n_positive in (0, n_rows):
+        log_odds = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
+        return [LinearModel(log_odds, [0.0] * width, penalty, False, 0) for _, penalty in settings]
+    # The fits take hundreds of passes, in each of which starting a task costs more than a small file's arithmetic.
+    gathered = examples.select("features", LABEL).coalesce(pass_task_count(examples, n_rows, 8 * width))
+    with cached(gathered) as rows, ThreadPoolExecutor(len(settings)) as pool:
+        # Filled by one job, the cache lies evenly on the executors, and so do the tasks of all later passes.
+        rows.count()
         return list(pool.map(lambda setting: fit(*setting), settings))
