@@ -9,6 +9,8 @@ from fakesift.kernels.arrays import row_products, to_matrix
 from fakesift.sources.frames import fetch_small
 
 MAX_UNITS = 16_384
+# How many hidden values a task holds at once, whatever the size of its batch and of the head.
+VALUES_AT_ONCE = 1 << 16
 
 
 class StoredHead:
@@ -35,7 +37,11 @@ class StoredHead:
         @F.arrow_udf("double")
         def head_logit(vectors: pa.Array) -> pa.Array:
             weights, bias, out_weight = layers.value
-            hidden = np.maximum(row_products(to_matrix(vectors, width), weights) + bias, 0)
-            return pa.array((hidden * out_weight).sum(axis=1))
+            rows, logits = to_matrix(vectors, width), np.empty(len(vectors))
+            step = VALUES_AT_ONCE // len(bias)
+            for start in range(0, len(rows), step):
+                hidden = np.maximum(row_products(rows[start : start + step], weights) + bias, 0)
+                logits[start : start + step] = (hidden * out_weight).sum(axis=1)
+            return pa.array(logits)
 
         return head_logit(features)
