@@ -281,7 +281,7 @@ def _describe_after_join(
     contents = item_photos(files).select(
         "item_id", content_of(files).alias("_content"), file_status(F.lit(False)).alias("_failure")
     )
-    n_tasks = task_count(files, n_bytes, 2 * core_count(files))
+    n_tasks = in_whole_waves(files, task_count(files, n_bytes, 2 * core_count(files)))
     joined = lookup(listings, contents, "item_id", table_bytes=n_bytes, counts=items, n_tasks=n_tasks)
     photo = description.once_per(F.when(F.isnotnull("_failure"), F.col("item_id")), F.col("_content"))
     status = "if(_photo.image_ok, 'ok', coalesce(_failure, 'missing')) AS status"
