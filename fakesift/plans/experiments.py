@@ -11,7 +11,7 @@ from fakesift.models.bag_of_words import TextModel, listing_terms
 from fakesift.models.checkpoints import Checkpoint, RunFolder
 from fakesift.models.config import DEFAULT_CONFIG, TrainingConfig
 from fakesift.models.linear import LinearModel, fit_logistic
-from fakesift.models.neural import NetworkTrainer
+from fakesift.models.packed_training import fit_weights
 from fakesift.operators.partitioning import spread
 from fakesift.operators.ranking import ranking_scores
 from fakesift.operators.splitting import IS_TRAIN, IS_VALID, StratifiedSplit
@@ -58,10 +58,7 @@ def tabular_network(catalog: Catalog, folder: str, config: TrainingConfig = TABU
     run = RunFolder(catalog.spark, folder)
     fusion = _fusion(catalog, config)
     examples = split_examples(catalog, run, fusion)
-    weights = None
-    with NetworkTrainer(examples.where(IS_TRAIN), fusion.width, config) as trainer:
-        for _ in range(config.epochs):
-            weights = trainer.train_epoch(weights).weights.toArray()
+    weights = fit_weights(examples.where(IS_TRAIN), fusion.width, config)
     storage.write_bytes(catalog.spark, run.best, Checkpoint(fusion.config, weights).to_bytes())
     scored = Scorer.from_run(catalog, folder).verdicts(examples.where(IS_VALID), "id", LABEL)
     return scored.select("id", LABEL, "probability")
