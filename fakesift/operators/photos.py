@@ -171,8 +171,11 @@ def grid_features(spec: TensorSpec = MODEL_INPUT, cells: int = GRID_CELLS) -> Ph
     """``image_ok`` and ``image_vector``: the tensor's block means by channel, then row, then column."""
 
     def pool_photos(files: pa.Array) -> pa.Array:
-        means = [(is_ok, spec.grid_means(pixels, cells)) for is_ok, pixels in tensors.load(files)]
-        return tensors.flagged_vectors(means, ["image_vector"], 3 * cells**2)
+        flags, means = np.empty(len(files), bool), np.empty((len(files), 3, cells, cells))
+        for at, (is_ok, pixels) in enumerate(tensors.load(files)):
+            flags[at], means[at] = is_ok, spec.raw_grid_means(pixels, cells)
+        vectors = from_matrix(spec.normalize(means).reshape(len(files), 3 * cells**2))
+        return pa.StructArray.from_arrays([flags, vectors], ["image_ok", "image_vector"])
 
     return PhotoDescription("image_ok boolean, image_vector array<double>", pool_photos)
 
