@@ -22,13 +22,17 @@ def assert_same_rows(found, expected, *order: str) -> None:
     pd.testing.assert_frame_equal(found.sort(*order).toPandas(), expected.sort(*order).toPandas(), rtol=0, atol=1e-9)
 
 
+def treat_as_large(monkeypatch) -> None:
+    monkeypatch.setattr(packed_training, "MIN_PACKED_ROWS", 1, raising=False)
+    monkeypatch.setattr(neural.NetworkTrainer, "train_epoch", lambda *_: pytest.fail("an epoch stacked the rows"))
+    monkeypatch.setattr(training, "with_logits", lambda *_: pytest.fail("an epoch read the stored rows"))
+
+
 def test_a_large_run_resumes_to_the_same_results_without_stacking_its_rows_again(spark, odd_dir, tmp_path, monkeypatch):
     catalog, plain, packed = Catalog(spark, odd_dir), f"{tmp_path}/plain", f"{tmp_path}/packed"
     expected = training.train(catalog, plain, CONFIG)
 
-    monkeypatch.setattr(packed_training, "MIN_PACKED_ROWS", 1, raising=False)
-    monkeypatch.setattr(neural.NetworkTrainer, "train_epoch", lambda *_: pytest.fail("an epoch stacked the rows"))
-    monkeypatch.setattr(training, "with_logits", lambda *_: pytest.fail("an epoch read the stored rows"))
+    treat_as_large(monkeypatch)
     training.train(catalog, packed, CONFIG, stop_after=1)
     found = training.train(catalog, packed, CONFIG, resume=RunFolder(spark, packed).latest)
 
@@ -36,6 +40,14 @@ def test_a_large_run_resumes_to_the_same_results_without_stacking_its_rows_again
     assert_same_rows(training.epoch_predictions(spark, packed), training.epoch_predictions(spark, plain), "epoch", "id")
 
 
+def test_the_reloaded_best_model_of_a_large_run_scores_like_the_trained_one(spark, odd_dir, tmp_path, monkeypatch):
+    treat_as_large(monkeypatch)
+    verdicts = training.train_then_score(Catalog(spark, odd_dir), f"{tmp_path}/run", f"{tmp_path}/verdicts", CONFIG)
+    best = training.epoch_predictions(spark, f"{tmp_path}/run").where("is_best AND phase = 'valid'")
+    expected = best.selectExpr("id", "1 / (1 + exp(-logit)) AS probability")
+    assert_same_rows(verdicts.where("source = 'valid'").select("id", "probability"), expected, "id")
+
+
 @pytest.mark.parametrize("n_singles", [0, 3, 5])
 def test_tasks_blocks_and_single_precision_change_no_weight_or_logit(spark, monkeypatch, n_singles):
     values = np.random.default_rng(0).normal(size=(120, 5))
